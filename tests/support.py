@@ -1,19 +1,35 @@
 """Comparing results, and reading the tables without Spark."""
 
+import importlib
+import inspect
 import math
-from collections.abc import Iterable
+import pkgutil
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tablegate import queries
 from tablegate.queries import sql
 from tablegate.rulebook import RULE_TABLES
 
 DATA_TABLES = ("facilities", "facilities_prior", "uploads", "upload_rows", "csv_files", "run_reports")
 
 
+def all_queries() -> dict[str, Callable]:
+    """Every public function of (spark, data_dir) in ``tablegate.queries``."""
+    found = {}
+    for info in pkgutil.iter_modules(queries.__path__):
+        module = importlib.import_module(f"{queries.__name__}.{info.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            parameters = list(inspect.signature(function).parameters)
+            if not name.startswith("_") and parameters == ["spark", "data_dir"]:
+                found[name] = function
+    return found
+
+
 def records(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
