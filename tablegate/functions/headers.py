@@ -25,11 +25,19 @@ LAT_NAMES = ("Lat", "lat", "latitude", "Latitude")
 LON_NAMES = ("Lon", "lon", "longitude", "Longitude", "Lng", "lng")
 
 
+def field_names(header: ColumnOrName) -> Column:
+    """The names in a header, each once and in order; a null header has none."""
+    names = F.array_except(as_column(header)["field_name"], F.array(F.lit(None)))
+    return F.coalesce(names, F.array())
+
+
 def named_fields(header: ColumnOrName) -> Column:
     """The header without nameless fields and later repeats of a name; null is empty."""
-    header = F.coalesce(as_column(header), F.array().cast(HEADER_TYPE))
+    header = as_column(header)
     names = header["field_name"]
-    return F.filter(header, lambda field, i: F.array_position(names, field["field_name"]) == i + 1)
+    firsts = F.filter(header, lambda field, i: F.array_position(names, field["field_name"]) == i + 1)
+    is_tidy = F.size(field_names(header)) == F.array_size(header)
+    return F.coalesce(F.when(is_tidy, header), firsts, F.array())
 
 
 def first_present(names: Column, wanted: Sequence[str]) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablegate.functions.columns import ColumnOrName, as_column
+from tablegate.functions.columns import ColumnOrName, as_column, quoted
 
 # Unicode's White_Space set. The zero-width space U+200B is not in it.
 WHITE_SPACE = (
@@ -18,6 +18,7 @@ SPECIAL_CHARACTERS = {
     "en_dash": "\u2013",
     "em_dash": "\u2014",
 }
+_PLAIN_CHARACTERS = {"nbsp": " ", "zero_width": "", "en_dash": "-", "em_dash": "-"}
 
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
 
@@ -37,20 +38,27 @@ def is_blank(text: ColumnOrName) -> Column:
     return ~as_column(text).rlike(r"(?U)\S").eqNullSafe(True)
 
 
-def is_padded(text: ColumnOrName) -> Column:
-    """True if the text starts or ends with white space."""
-    text = as_column(text)
-    return text != trimmed(text)
+def is_padded(name: str) -> Column:
+    """True if the named column's text starts or ends with white space."""
+    # Most cells start and end with visible ASCII, which is several times cheaper to rule out.
+    text = quoted(name)
+    last_byte = f"substring(binary({text}), -1)"
+    is_plain = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return F.expr(f"if({is_plain}, false, {text} != btrim({text}, '{WHITE_SPACE}'))")
 
 
-def has_special_character(text: ColumnOrName) -> Column:
-    """True if the text holds one of ``SPECIAL_CHARACTERS``."""
-    return as_column(text).rlike("[" + "".join(SPECIAL_CHARACTERS.values()) + "]")
+def has_special_character(name: str) -> Column:
+    """True if the named column's text holds one of ``SPECIAL_CHARACTERS``."""
+    tests = (f"contains({quoted(name)}, '{character}')" for character in SPECIAL_CHARACTERS.values())
+    return F.expr(" OR ".join(tests))
 
 
-def without_special_characters(text: ColumnOrName) -> Column:
-    """No-break spaces become spaces, long dashes become hyphens, zero-width spaces go."""
-    return F.translate(as_column(text), "\xa0\u2013\u2014\u200b", " --")
+def without_special_characters(name: str) -> Column:
+    """The named column with ordinary spaces and hyphens, and without zero-width spaces."""
+    text = quoted(name)
+    for kind, character in SPECIAL_CHARACTERS.items():
+        text = f"replace({text}, '{character}', '{_PLAIN_CHARACTERS[kind]}')"
+    return F.expr(text)
 
 
 def without_white_space(text: ColumnOrName) -> Column:

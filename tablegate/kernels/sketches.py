@@ -1,0 +1,85 @@
+"""Finding the rows of a tile whose 128-bit sketches differ in few bits."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+# How many bits two sketches may differ in, given the lengths of their texts. Negative rules out.
+BitLimit = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+_FEW_PAIRS = 2**11
+_PAIRS_AT_ONCE = 2**17
+
+
+def close_pairs(
+    batches: Iterator[pa.RecordBatch], limit: BitLimit, payload: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by ``tile``, the payloads of each close pair of an is_left and an is_right.
+
+    Within a tile either no row is on both sides or all are; then a pair is given only once.
+    """
+    names = [name + suffix for suffix in ("_a", "_b") for name in payload]
+    for rows in _whole_tiles(batches):
+        low, high = (rows[name].to_numpy().view(np.uint64) for name in ("sketch_low", "sketch_high"))
+        lengths = rows["length"].to_numpy().astype(np.int64)
+        is_right = rows["is_right"].to_numpy()
+        for a, b in _in_chunks(_candidates(rows, low ^ high, lengths, limit)):
+            apart = np.bitwise_count(low[a] ^ low[b]) + np.bitwise_count(high[a] ^ high[b])
+            close = (apart <= limit(lengths[a], lengths[b])) & ((a < b) | ~is_right[a])
+            sides = (rows.select(payload).take(side[close]) for side in (a, b))
+            yield from pa.table([c for side in sides for c in side.columns], names).to_batches()
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut the batches anew, so that no tile is split."""
+    held = []
+    for batch in batches:
+        tile = batch["tile"].to_numpy()
+        if cut := int(np.searchsorted(tile, tile[-1])):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks()
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _candidates(
+    rows: pa.Table, folded: np.ndarray, lengths: np.ndarray, limit: BitLimit
+) -> Iterator[np.ndarray]:
+    """Index pairs to test: all of the small tiles together, and a first sifting of each large one."""
+    tile = rows["tile"].to_numpy()
+    bounds = np.append(np.flatnonzero(np.diff(tile, prepend=~tile[0])), len(tile))
+    left, right = (np.flatnonzero(rows[name].to_numpy()) for name in ("is_left", "is_right"))
+    left_at, right_at = np.searchsorted(left, bounds), np.searchsorted(right, bounds)
+    widths = np.diff(right_at)
+    sizes = np.diff(left_at) * widths
+
+    few = np.where(sizes <= _FEW_PAIRS, sizes, 0)
+    owner = np.repeat(np.arange(len(few)), few)
+    down, across = np.divmod(np.arange(len(owner)) - (np.cumsum(few) - few)[owner], widths[owner])
+    yield np.stack([left[left_at[owner] + down], right[right_at[owner] + across]])
+
+    for t in np.flatnonzero(sizes > _FEW_PAIRS):
+        a, b = left[left_at[t] : left_at[t + 1]], right[right_at[t] : right_at[t + 1]]
+        kinds, kind_of = np.unique(lengths[a], return_inverse=True)
+        ceilings = np.clip(limit(kinds[:, None], lengths[b]) + 1, 0, 255).astype(np.uint8)
+        others, step, mirrored = folded[b], max(1, _PAIRS_AT_ONCE // len(b)), a[0] == b[0]
+        for start in range(0, len(a), step):
+            some, rest = slice(start, start + step), slice(start if mirrored else 0, None)
+            apart = np.bitwise_count(folded[a[some], None] ^ others[rest])
+            close = np.flatnonzero(apart < ceilings[kind_of[some], rest])
+            down, across = np.divmod(close, apart.shape[1])
+            yield np.stack([a[some][down], b[rest][across]])
+
+
+def _in_chunks(pairs: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    held, n_held = [], 0
+    for some in pairs:
+        held.append(some)
+        n_held += some.shape[1]
+        if n_held >= _PAIRS_AT_ONCE:
+            yield np.hstack(held)
+            held, n_held = [], 0
+    if held:
+        yield np.hstack(held)

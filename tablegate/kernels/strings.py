@@ -1,22 +1,50 @@
 """Join keys for similar texts, and the exact score of a candidate pair."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass
 from difflib import SequenceMatcher
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SIGNED_TYPE = "struct<sketch_low: bigint, sketch_high: bigint, signatures: array<bigint>>"
-
-# A signature keeps its level, modulo this, in its lowest bits.
-LEVEL_TAGS = 256
 SKETCH_BITS = 128
 
 _N_CLASSES = 64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+@dataclass(frozen=True)
+class EditBudget:
+    """How many insertions and deletions can part two texts whose similarity is at least 1 - slack.
+
+    The slack is a share of both lengths together, or, if a ``substitutes`` measure counts changing a
+    character as one edit, of the longer length. The arithmetic is in whole numbers, so that a pair
+    exactly at the threshold is kept.
+    """
+
+    slack: Fraction
+    substitutes: bool
+
+    def between(self, length_a: np.ndarray, length_b: np.ndarray) -> np.ndarray:
+        """The budget for two lengths; -1 if their difference alone exceeds it."""
+        top, bottom = self.slack.as_integer_ratio()
+        gap = abs(length_a - length_b)
+        if self.substitutes:
+            edits = np.maximum(length_a, length_b) * top // bottom * 2 - gap
+        else:
+            edits = (length_a + length_b) * top // bottom
+        return np.where(edits >= gap, edits, -1)
+
+    def levels(self, length: int) -> list[int]:
+        """Budgets such that any two similar texts have one in common that covers their edits."""
+        shortest = length if self.substitutes else length / (1 + self.slack)
+        halves = range(int(self.slack * shortest), int(self.slack * length / (1 - self.slack)) + 1)
+        return [2 * half + (not self.substitutes) for half in halves]
+
+
 class Alphabet:
     """Characters sorted into 64 classes, and views of them that survive a number of edits.
 
@@ -76,42 +104,36 @@ def _covering_code(edits: int, sharpness: int) -> np.ndarray:
 
 
 def edit_signatures(
-    texts: pa.Array,
-    first_levels: pa.Array,
-    last_levels: pa.Array,
-    sharpness: pa.Array,
-    alphabet: Alphabet,
-    spare_edits: int,
+    texts: pa.Array, sharpness: pa.Array, alphabet: Alphabet, budget: EditBudget
 ) -> pa.Array:
     """For each text a sketch of its characters, and one hash per view of each of its levels.
 
-    Texts at most ``2 * level + spare_edits`` insertions and deletions apart share a signature of
-    that level, and their sketches differ in at most as many bits as there are edits.
+    Texts within the budget and of equal sharpness share a signature, and their sketches differ in
+    at most one bit per insertion or deletion. Sharpness 0 gives all texts one signature.
     """
     code_points, starts, lengths = _code_points(texts)
     classes = alphabet.classes(code_points)
-    traits = np.column_stack([lengths, first_levels, last_levels, sharpness])
-    kinds, kind_of = np.unique(traits, axis=0, return_inverse=True)
+    kinds, kind_of = np.unique(np.column_stack([lengths, sharpness]), axis=0, return_inverse=True)
     parts = []
-    for kind, (length, first, last, sharp) in enumerate(kinds.tolist()):
+    for kind, (length, sharp) in enumerate(kinds.tolist()):
         members = np.flatnonzero(kind_of.ravel() == kind)
         grid = classes[starts[members, None] + np.arange(length)]
-        views = [alphabet.views(2 * level + spare_edits, sharp) for level in range(first, last + 1)]
-        parts.append(_signed(_character_sketch(grid), _view_hashes(grid, views, first)))
+        levels = budget.levels(length) if sharp else [0]
+        views = {edits: alphabet.views(edits, sharp) for edits in levels}
+        parts.append(_signed(_character_sketch(grid), _view_hashes(grid, views)))
     return pa.concat_arrays(parts).take(np.argsort(np.argsort(kind_of.ravel(), kind="stable")))
 
 
-def _view_hashes(grid: np.ndarray, views: Sequence[np.ndarray], first_level: int) -> np.ndarray:
-    keeps = np.hstack(views)
-    names = [(first_level + i, j) for i, view in enumerate(views) for j in range(view.shape[1])]
-    levels, numbers = np.array(names, dtype=np.uint64).T
+def _view_hashes(grid: np.ndarray, views: Mapping[int, np.ndarray]) -> np.ndarray:
+    keeps = np.hstack(list(views.values()))
+    names = [edits << 32 | i for edits, matrix in views.items() for i in range(matrix.shape[1])]
     factors = np.where(keeps, _MIX, np.uint64(1))
     terms = keeps * _scrambled(np.arange(1, _N_CLASSES + 1, dtype=np.uint64))[:, None]
-    hashes = np.tile(_scrambled((levels << np.uint64(32)) + numbers + _MIX), (len(grid), 1))
+    hashes = np.tile(_scrambled(np.array(names, dtype=np.uint64) + _MIX), (len(grid), 1))
     for classes in grid.T if keeps.any() else ():
         hashes *= factors[classes]
         hashes += terms[classes]
-    return _scrambled(hashes) * np.uint64(LEVEL_TAGS) + levels % np.uint64(LEVEL_TAGS)
+    return hashes
 
 
 def _character_sketch(grid: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from tablegate.functions.columns import as_column, names_where
 from tablegate.functions.numbers import comparable
 from tablegate.functions.text import without_white_space
 from tablegate.operators.cells import cells_of, with_every_column
-from tablegate.operators.ordering import lowest, range_slabs, total, with_folds
+from tablegate.operators.ordering import lowest, total, with_folds, with_slabs
 from tablegate.operators.ranking import totals_and_leaders
 from tablegate.operators.skew import attach
 
@@ -27,10 +27,9 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataF
 def repeated_key_rows(rows: DataFrame, key: str, id_column: str) -> DataFrame:
     """The holders of repeated non-null keys, with n_holders, first_id and their occurrence from 1."""
     numbered = with_folds(
-        rows.where(F.isnotnull(key)),
+        with_slabs(rows, [id_column]).where(F.isnotnull(key)),
         [key],
         [id_column],
-        range_slabs(rows, [id_column]),
         before={"occurrence": total(F.lit(1))},
         overall={"n_holders": total(F.lit(1)), "first_id": lowest(F.col(id_column))},
     )

@@ -4,7 +4,6 @@ The order is cut into consecutive ranges, called slabs. A window runs within eac
 a summary of the earlier slabs, which is one row per slab, carries the result across the cuts.
 """
 
-import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -30,7 +29,7 @@ class Fold:
 
 
 def total(value: Column) -> Fold:
-    return Fold(value, F.sum, lambda a, b: operator.add(F.zeroifnull(a), F.zeroifnull(b)))
+    return Fold(value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 
 def lowest(value: Column) -> Fold:
@@ -41,38 +40,38 @@ def highest(value: Column) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
-def range_slabs(rows: DataFrame, order: Sequence[str], n_slabs: int | None = None) -> Column:
-    """A slab number from 0 that never falls along ``order`` and splits the rows about evenly.
+def with_slabs(
+    rows: DataFrame, order: Sequence[str], n_slabs: int | None = None, name: str = "slab"
+) -> DataFrame:
+    """Add a slab number from 0 that never falls along ``order`` and splits the rows about evenly.
 
-    The cuts come from a sample of fixed size and are constants of the expression, so a task that
-    is run again puts every row in the same slab.
+    The cuts come from a sample of fixed size and are constants of the plan, so a task that is run
+    again puts every row in the same slab.
     """
     n_slabs = n_slabs or min(4 * shuffle_width(rows.sparkSession), _MAX_SLABS)
-    keys = rows.select(*order)
-    key = F.struct(*order)
+    key = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    keys = rows.select(key.alias("key"))
     fraction = min(1.0, n_slabs * _SAMPLES_PER_SLAB / max(keys.count(), 1))
-    sample = F.sort_array(F.collect_list(key))
-    cuts = F.transform(
-        F.sequence(F.lit(1), F.lit(max(n_slabs - 1, 1))),
-        lambda i: F.get("sample", (i / n_slabs * F.size("sample")).cast("int")),
+    sample = keys.sample(fraction, seed=1).agg(F.sort_array(F.collect_list("key")).alias("sample"))
+    picks = F.transform(
+        literal([i / n_slabs for i in range(1, n_slabs)], "array<double>"),
+        lambda share: F.get("sample", (share * F.size("sample")).cast("int")),
     )
-    summary = keys.sample(fraction, seed=1).agg(sample.alias("sample"))
-    cuts_json = summary.select(F.to_json(F.array_compact(cuts))).first()[0]
-    fixed_cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(keys.schema)))
-
-    def halve(slab: Column, step: Column) -> Column:
-        passed = key >= F.try_element_at(fixed_cuts, slab + step)
-        return F.when(passed, slab + step).otherwise(slab)
+    cuts_json = sample.select(F.to_json(F.array_compact(picks))).first()[0]
+    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(keys.schema["key"].dataType)))
 
-    steps = [2**power for power in reversed(range((n_slabs - 1).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), halve) if steps else F.lit(0)
+    # A binary search, with one projection for each step so that it stays in generated code.
+    rows, slab = rows.withColumn(name, F.lit(0)), F.col(name)
+    for power in reversed(range((n_slabs - 1).bit_length())):
+        passed = key >= F.get(cuts, slab + (2**power - 1))
+        rows = rows.withColumn(name, slab + F.when(passed, 2**power).otherwise(0))
+    return rows
 
 
 def with_folds(
     rows: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
-    slab: Column,
     *,
     before: Mapping[str, Fold] | None = None,
     after: Mapping[str, Fold] | None = None,
@@ -80,8 +79,8 @@ def with_folds(
 ) -> DataFrame:
     """Add aggregates over the rows before each row, the rows after it, or its whole group.
 
-    ``by`` must not be null, ``order`` must have no ties within a group, and ``slab`` must never
-    fall along ``order``. The input is read twice.
+    ``by`` must not be null and ``order`` must have no ties within a group. The rows need a column
+    ``slab`` that never falls along the order, such as ``with_slabs`` adds. They are read twice.
     """
     start, end = Window.unboundedPreceding, Window.unboundedFollowing
     overall = overall or {}
@@ -95,32 +94,31 @@ def with_folds(
             keys, frame = [F.desc(key) for key in keys], (start, -1)
         return Window.partitionBy(*partition).orderBy(*keys).rowsBetween(*frame)
 
-    slabbed = rows.withColumn("_slab", slab)
-    per_slab = slabbed.groupBy(*by, "_slab").agg(
+    per_slab = rows.groupBy(*by, "slab").agg(
         *(fold.aggregate(fold.value).alias(name) for name, (fold, _) in folds.items())
     )
     from_other_slabs = per_slab.withColumns(
         {
-            name: fold.aggregate(F.col(name)).over(window(by, ["_slab"], frame))
+            name: fold.aggregate(F.col(name)).over(window(by, ["slab"], frame))
             for name, (fold, frame) in folds.items()
         }
     )
     # Listing the overall values in the partition lets a filter on them move below the window.
-    within_slab = [*by, "_slab", *overall]
+    within_slab = [*by, "slab", *overall]
     completed = {
         name: fold.merge(
             F.col(name), fold.aggregate(fold.value).over(window(within_slab, order, frame))
         )
         for name, (fold, frame) in running.items()
     }
-    return slabbed.join(from_other_slabs, [*by, "_slab"]).withColumns(completed).drop("_slab")
+    return rows.join(from_other_slabs, [*by, "slab"]).withColumns(completed).drop("slab")
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 along ``order``, which must have no ties."""
-    slabbed = rows.withColumn("_slab", range_slabs(rows, order))
-    sizes = dict(slabbed.groupBy("_slab").count().collect())
+    slabbed = with_slabs(rows, order)
+    sizes = dict(slabbed.groupBy("slab").count().collect())
     starts = list(accumulate((sizes.get(slab, 0) for slab in range(max(sizes, default=0))), initial=0))
-    within_slab = F.row_number().over(Window.partitionBy("_slab").orderBy(*order))
-    position = F.get(literal(starts, "array<bigint>"), "_slab") + within_slab
-    return slabbed.withColumn(name, position).drop("_slab")
+    within_slab = F.row_number().over(Window.partitionBy("slab").orderBy(*order))
+    position = F.get(literal(starts, "array<bigint>"), "slab") + within_slab
+    return slabbed.withColumn(name, position).drop("slab")

@@ -5,62 +5,68 @@ share of the pairs for a search that also suits long texts.
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tablegate.functions.columns import ColumnOrName
-from tablegate.kernels import strings
-from tablegate.operators.skew import attach, suffixed, tiled_join
+from tablegate.functions.columns import ColumnOrName, once
+from tablegate.kernels import sketches, strings
+from tablegate.operators.skew import attach, suffixed, tiled_sides
 from tablegate.session import shuffle_width
 from tablegate.sources.workspace import materialize
 
-# A block with no more texts than this on one side is cheaper to compare by length alone.
-SMALL_BLOCK = 256
+# Chance meetings grow with the square of a block, so larger blocks get sharper signatures:
+# (from this many texts on each side, this sharpness). Smaller blocks are sifted by sketch alone.
+SHARPNESS = ((200_000_000, 8), (2_000_000, 4), (2_000, 2))
 
-_ALPHABET_SAMPLE = 2_000
+# With more slack than this, unrelated texts share signatures so often that these save nothing.
+_MAX_SIGNED_SLACK = Fraction(1, 7)
 
+TILE_ROWS = 8_000
+_ALPHABET_SAMPLE = 2_000
 
-class _EditMeasure:
-    """A similarity threshold that limits how many insertions and deletions part two texts.
 
-    A pair's level follows from its lengths and allows ``2 * level + spare_edits`` of them. The
-    arithmetic is in whole numbers, so that a pair exactly at the threshold is kept.
-    """
+class Measure(ABC):
+    """A way to score two texts, and the score from which they count as similar."""
 
-    spare_edits = 0
+    substitutes: bool
 
     def __init__(self, threshold: float):
         if not 0 < threshold <= 1:
             raise ValueError(f"a similarity threshold lies in (0, 1], not at {threshold}")
         self.threshold = threshold
-        self.slack = 1 - Fraction(str(threshold))
-
-    def last_level(self, length: Column) -> Column:
-        return _floor_times(length, self.slack / (1 - self.slack))
+        self.budget = strings.EditBudget(1 - Fraction(str(threshold)), self.substitutes)
 
+    @abstractmethod
+    def score(self, a: ColumnOrName, b: ColumnOrName) -> Column:
+        """The similarity, or null below the threshold."""
 
-class SequenceRatio(_EditMeasure):
-    """Twice the characters matched by longest common substrings, over both lengths together."""
+    def may_hold(self, a: ColumnOrName, b: ColumnOrName) -> Column:
+        """A fast test that every similar pair passes."""
+        return F.call_function("levenshtein", a, b, self._max_distance(a, b)) >= 0
 
-    spare_edits = 1
+    def _max_distance(self, a: ColumnOrName, b: ColumnOrName) -> Column:
+        a, b = F.length(a).cast("bigint"), F.length(b)
+        top, bottom = self.budget.slack.as_integer_ratio()
+        scaled = (F.greatest(a, b) if self.substitutes else a + b) * top
+        return F.call_function("div", scaled, F.lit(bottom)).cast("int")
 
-    def first_level(self, length: Column) -> Column:
-        return _floor_times(length, self.slack / (1 + self.slack))
 
-    def level(self, length_a: Column, length_b: Column) -> Column:
-        return _floor_times(length_a + length_b, self.slack / 2)
+class SequenceRatio(Measure):
+    """Twice the characters matched by longest common substrings, over both lengths together.
 
-    def max_indels(self, length_a: Column, length_b: Column) -> Column:
-        return _floor_times(length_a + length_b, self.slack)
+    The order of the two texts can matter.
+    """
 
-    max_distance = max_indels
+    substitutes = False
 
     def score(self, a: ColumnOrName, b: ColumnOrName) -> Column:
-        """The similarity, or null below the threshold. The order of the texts can matter."""
         # Marked so that a filter on the score is not given a second run of the function.
         matched = F.arrow_udf(strings.matching_characters, "int").asNondeterministic()
         total = F.length(a) + F.length(b)
@@ -68,34 +74,15 @@ class SequenceRatio(_EditMeasure):
         return F.get(F.filter(F.array(ratio), lambda value: value >= self.threshold), 0)
 
 
-class Levenshtein(_EditMeasure):
+class Levenshtein(Measure):
     """One minus the Levenshtein distance over the longer length."""
 
-    def first_level(self, length: Column) -> Column:
-        return _floor_times(length, self.slack)
-
-    def level(self, length_a: Column, length_b: Column) -> Column:
-        return _floor_times(F.greatest(length_a, length_b), self.slack)
-
-    max_distance = level
-
-    def max_indels(self, length_a: Column, length_b: Column) -> Column:
-        return self.level(length_a, length_b) * 2 - F.abs(length_a - length_b)
+    substitutes = True
 
     def score(self, a: ColumnOrName, b: ColumnOrName) -> Column:
-        """The similarity, or null below the threshold."""
-        length_a, length_b, distance = F.length(a), F.length(b), F.levenshtein(a, b)
-        similarity = 1 - distance / F.greatest(length_a, length_b, F.lit(1))
-        return F.when(distance <= self.max_distance(length_a, length_b), similarity)
-
-
-Measure = SequenceRatio | Levenshtein
-
-
-def may_be_similar(a: ColumnOrName, b: ColumnOrName, measure: Measure) -> Column:
-    """A fast test that every similar pair passes."""
-    limit = measure.max_distance(F.length(a), F.length(b))
-    return F.call_function("levenshtein", a, b, limit) >= 0
+        distance = F.levenshtein(a, b)
+        similarity = 1 - distance / F.greatest(F.length(a), F.length(b), F.lit(1))
+        return F.when(distance <= self._max_distance(a, b), similarity)
 
 
 def similar_pairs(texts: DataFrame, measure: Measure, block: Sequence[str] = ()) -> DataFrame:
@@ -103,11 +90,12 @@ def similar_pairs(texts: DataFrame, measure: Measure, block: Sequence[str] = ())
 
     Returns id_a < id_b, text_a, text_b and similarity.
     """
-    texts = materialize(texts.select("id", "text", *block).withColumn("is_probe", F.lit(True)))
-    signed = _signed(texts.where("text IS NOT NULL"), measure, block, self_join=True)
-    return _scored_pairs(signed, signed, measure, block, F.col("id_a") < F.col("id_b")).select(
-        "id_a", "id_b", "text_a", "text_b", "similarity"
-    )
+    texts = materialize(texts.select("id", "text", *block)).where("text IS NOT NULL")
+    signed = _with_edit_signatures(texts, measure, block, n_partners=F.count("*") - 1)
+    pairs = _pairs_of_texts(_close_pairs(signed, None, ["id"], measure.budget.between), texts)
+    for name in block:
+        pairs = pairs.where(F.col(f"{name}_a") == F.col(f"{name}_b"))
+    return _scored(pairs.select("id_a", "id_b", "text_a", "text_b"), measure)
 
 
 def best_matches(
@@ -128,14 +116,18 @@ def best_matches(
         both.dropna(subset=keys)
         .groupBy(keys)
         .agg(F.min("id").alias("id"), F.sum("n_probes").alias("n_probes"))
-        .withColumn("is_probe", F.isnull("id"))
     )
 
-    signed = _signed(texts.drop("n_probes"), measure, block, self_join=False)
-    pairs = _scored_pairs(signed.where("is_probe"), signed.where("NOT is_probe"), measure, block)
-    nearest = pairs.groupBy(*(F.col(f"{key}_a").alias(key) for key in keys)).agg(
-        F.min_by("id_b", F.struct(-F.col("similarity"), "id_b")).alias("nearest_id"),
-        F.max("similarity").alias("similarity"),
+    is_open = F.isnull("id")
+    signed = _with_edit_signatures(texts, measure, block, F.least(F.count_if(is_open), F.count("id")))
+    sides = signed.where(is_open), signed.where(~is_open)
+    nearest = (
+        _scored(_close_pairs(*sides, ["id", *keys], measure.budget.between), measure)
+        .groupBy(*(F.col(f"{name}_b").alias(name) for name in block), F.col("text_a").alias("text"))
+        .agg(
+            F.min_by("id_b", F.struct(-F.col("similarity"), "id_b")).alias("nearest_id"),
+            F.max("similarity").alias("similarity"),
+        )
     )
     answers = (
         texts.where("n_probes > 0")
@@ -144,86 +136,13 @@ def best_matches(
             *keys,
             "n_probes",
             F.coalesce("id", "nearest_id").alias("matched_id"),
-            F.when(F.col("is_probe"), F.col("similarity")).otherwise(1.0).alias("similarity"),
+            F.when(is_open, F.col("similarity")).otherwise(1.0).alias("similarity"),
         )
     )
     answered = attach(probes, materialize(answers), keys, "n_probes", keep_unmatched=True)
     return answered.drop("n_probes")
 
 
-def _signed(texts: DataFrame, measure: Measure, block: Sequence[str], self_join: bool) -> DataFrame:
-    """The texts that have someone to be compared with, with length, sketch and signatures."""
-    n_texts = texts.count()
-    alphabet = strings.Alphabet(_character_counts(texts, n_texts))
-    spare_edits = measure.spare_edits
-
-    @F.arrow_udf(strings.SIGNED_TYPE)
-    def sign(text: pa.Array, first: pa.Array, last: pa.Array, sharpness: pa.Array) -> pa.Array:
-        return strings.edit_signatures(text, first, last, sharpness, alphabet, spare_edits)
-
-    if block:
-        n_probes, n_all = F.count_if("is_probe"), F.count("*")
-        n_partners = n_all - 1 if self_join else F.least(n_probes, n_all - n_probes)
-        sizes = texts.groupBy(*block).agg(n_all.alias("n"), n_partners.alias("n_partners"))
-        sized = attach(texts, sizes, block, "n").where("n_partners > 0")
-    else:
-        sized = texts.withColumn("n_partners", F.lit(n_texts))
-
-    # Chance meetings grow with the square of a block, so larger blocks get sharper signatures.
-    by_size = F.least(F.greatest(F.floor(F.log10("n_partners")) - 2, F.lit(2)), F.lit(7))
-    sharpness = F.when(F.col("n_partners") > SMALL_BLOCK, by_size).otherwise(0)
-    length = F.length("text")
-    signed = sign("text", measure.first_level(length), measure.last_level(length), sharpness)
-    return materialize(
-        sized.repartition(shuffle_width(texts.sparkSession), "text", *block)
-        .select(*texts.columns, length.alias("length"), signed.alias("signed"))
-        .select(*texts.columns, "length", "signed.*")
-    )
-
-
-def _character_counts(texts: DataFrame, n_texts: int) -> dict[str, int]:
-    """The commonest characters in a sample. They steer the speed of a join, never its result."""
-    sample = texts.sample(min(1.0, _ALPHABET_SAMPLE / max(n_texts, 1)), seed=1)
-    counts = sample.select(F.explode(F.split("text", "")).alias("c")).groupBy("c").count()
-    return dict(counts.where("length(c) = 1").orderBy(F.desc("count")).limit(64).collect())
-
-
-def _scored_pairs(
-    left: DataFrame,
-    right: DataFrame,
-    measure: Measure,
-    block: Sequence[str],
-    condition: Column | None = None,
-) -> DataFrame:
-    def bucketed(signed: DataFrame, suffix: str) -> DataFrame:
-        rows = signed.withColumn("bucket", F.explode("signatures"))
-        if block:
-            # Mixing the block into the high bits leaves the level in the low ones.
-            salt = F.xxhash64(*block).bitwiseAND(-strings.LEVEL_TAGS)
-            rows = rows.withColumn("bucket", F.col("bucket").bitwiseXOR(salt))
-        return suffixed(rows.drop("signatures", "is_probe"), suffix, ["bucket"])
-
-    length_a, length_b = F.col("length_a"), F.col("length_b")
-    tag = F.col("bucket").bitwiseAND(strings.LEVEL_TAGS - 1)
-    plausible = _sketch_distance() <= measure.max_indels(length_a, length_b)
-    plausible &= measure.level(length_a, length_b) % strings.LEVEL_TAGS == tag
-    plausible &= may_be_similar("text_a", "text_b", measure)
-    candidates = tiled_join(
-        bucketed(left, "_a"),
-        bucketed(right, "_b"),
-        "bucket",
-        plausible if condition is None else condition & plausible,
-    )
-    for name in block:
-        candidates = candidates.where(F.col(f"{name}_a") == F.col(f"{name}_b"))
-    return (
-        candidates.select("id_a", "id_b", "text_a", "text_b", *(f"{name}_a" for name in block))
-        .distinct()
-        .withColumn("similarity", measure.score("text_a", "text_b"))
-        .where(F.isnotnull("similarity"))
-    )
-
-
 def similar_trigram_pairs(texts: DataFrame, threshold: float, recall: float = 0.98) -> DataFrame:
     """Pairs id_a < id_b of distinct texts whose trigram sets have a Jaccard index of ``threshold``.
 
@@ -233,46 +152,101 @@ def similar_trigram_pairs(texts: DataFrame, threshold: float, recall: float = 0.
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall lie strictly between 0 and 1")
     texts = materialize(texts.select("id", "text")).where(F.length("text") >= 3)
-    # Longer bands keep the chance meetings per text about level as the texts grow in number.
-    band_size = max(1, round(math.log(max(texts.count(), 10_000)) / (7 * -math.log(threshold))))
+    # Longer bands hold down the chance meetings per text as the texts grow in number.
+    band_size = max(1, round(math.log(max(texts.count(), 10_000)) / (10 * -math.log(threshold))))
     n_bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**band_size))
 
     @F.arrow_udf(strings.SIGNED_TYPE)
     def sign(text: pa.Array) -> pa.Array:
         return strings.minhash_signatures(text, n_bands, band_size)
 
-    spread = texts.repartition(shuffle_width(texts.sparkSession), "id")
-    signed = materialize(spread.select("id", sign("text").alias("signed")).select("id", "signed.*"))
-    bands = signed.withColumn("bucket", F.explode("signatures")).drop("signatures")
+    expected_bits = strings.SKETCH_BITS * (1 - threshold) / 2
+    max_bits = int(expected_bits + 4 * math.sqrt(expected_bits))
+    signed = materialize(_signed_by(texts, sign("text")).drop("text"))
+    candidates = _close_pairs(signed, None, ["id"], lambda a, b: np.full_like(a + b, max_bits))
 
-    flip = (1 - threshold) / 2
-    mean, deviation = strings.SKETCH_BITS * flip, math.sqrt(strings.SKETCH_BITS * flip * (1 - flip))
-    plausible = (F.col("id_a") < F.col("id_b")) & (_sketch_distance() <= mean + 4 * deviation)
-    candidates = tiled_join(
-        suffixed(bands, "_a", ["bucket"]), suffixed(bands, "_b", ["bucket"]), "bucket", plausible
+    def trigrams(text: str) -> Column:
+        return F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1)
+
+    jaccard = "size(array_intersect(a, b)) / size(array_union(a, b))"
+    return (
+        _pairs_of_texts(candidates, texts)
+        .select("id_a", "id_b", trigrams("text_a").alias("a"), trigrams("text_b").alias("b"))
+        .select("id_a", "id_b", once(F.expr(jaccard)).alias("similarity"))
+        .where(F.col("similarity") >= threshold)
     )
 
-    def trigrams(text: str) -> Column:
-        return F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1).alias(text)
 
-    jaccard = F.size(F.array_intersect("text_a", "text_b")) / F.size(
-        F.array_union("text_a", "text_b")
+def _with_edit_signatures(
+    texts: DataFrame, measure: Measure, block: Sequence[str], n_partners: Column
+) -> DataFrame:
+    """Sign the texts of the blocks for which the aggregate ``n_partners`` is positive."""
+    alphabet, budget = strings.Alphabet(_character_counts(texts)), measure.budget
+
+    @F.arrow_udf(strings.SIGNED_TYPE)
+    def sign(text: pa.Array, sharpness: pa.Array) -> pa.Array:
+        return strings.edit_signatures(text, sharpness, alphabet, budget)
+
+    sizes = texts.groupBy(*block).agg(F.count("*").alias("n"), n_partners.alias("n_partners"))
+    if block:
+        sized = attach(texts, sizes, block, "n")
+    else:
+        sized = texts.withColumn("n_partners", F.lit(sizes.first()["n_partners"]))
+    sharpness = F.when(F.lit(budget.slack > _MAX_SIGNED_SLACK), 0)
+    for size, value in SHARPNESS:
+        sharpness = sharpness.when(F.col("n_partners") >= size, value)
+    signed = _signed_by(sized.where("n_partners > 0"), sign("text", sharpness.otherwise(0)), block)
+    return materialize(signed.drop("n", "n_partners"))
+
+
+def _character_counts(texts: DataFrame) -> dict[str, int]:
+    """The commonest characters in a sample. They steer the speed of a join, never its result."""
+    sample = texts.sample(min(1.0, _ALPHABET_SAMPLE / max(texts.count(), 1)), seed=1)
+    counts = sample.select(F.explode(F.split("text", "")).alias("c")).groupBy("c").count()
+    return dict(counts.where("length(c) = 1").orderBy(F.desc("count")).take(64))
+
+
+def _signed_by(texts: DataFrame, sign: Column, block: Sequence[str] = ()) -> DataFrame:
+    block_key = F.xxhash64(F.lit(0), *block).alias("block_key")
+    return (
+        texts.repartition(shuffle_width(texts.sparkSession), "text", *block)
+        .withColumn("signed", sign)
+        .select(*texts.columns, F.length("text").alias("length"), block_key, "signed.*")
     )
+
+
+def _close_pairs(
+    left: DataFrame, right: DataFrame | None, payload: list[str], limit: sketches.BitLimit
+) -> DataFrame:
+    """The payloads (_a, _b) of rows with close sketches, once for each signature that they share.
+
+    Nearly all rows that share a signature do so by chance. Sifting them tile by tile with array
+    operations takes a nanosecond or two per pair, some thirty times less than a join condition.
+    """
+
+    def bucketed(signed: DataFrame) -> DataFrame:
+        bucket = F.xxhash64("block_key", "signature").alias("bucket")
+        rows = signed.withColumn("signature", F.explode("signatures"))
+        return rows.select(*payload, "length", "sketch_low", "sketch_high", bucket)
+
+    carried = left.select(payload)
+    schema = StructType([*suffixed(carried, "_a").schema, *suffixed(carried, "_b").schema])
     return (
-        candidates.select("id_a", "id_b")
-        .distinct()
-        .join(suffixed(texts, "_a"), "id_a")
-        .join(suffixed(texts, "_b"), "id_b")
-        .select("id_a", "id_b", trigrams("text_a"), trigrams("text_b"))
-        .select("id_a", "id_b", jaccard.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
+        tiled_sides(bucketed(left), None if right is None else bucketed(right), "bucket", TILE_ROWS)
+        .repartition(shuffle_width(left.sparkSession), "tile")
+        .sortWithinPartitions("tile")
+        .mapInArrow(lambda batches: sketches.close_pairs(batches, limit, payload), schema.toNullable())
     )
 
 
-def _sketch_distance() -> Column:
-    return F.expr("bit_count(sketch_low_a ^ sketch_low_b) + bit_count(sketch_high_a ^ sketch_high_b)")
+def _pairs_of_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    ordered = candidates.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
+    return ordered.distinct().join(suffixed(texts, "_a"), "id_a").join(suffixed(texts, "_b"), "id_b")
 
 
-def _floor_times(number: Column, factor: Fraction) -> Column:
-    product = number.cast("bigint") * factor.numerator
-    return F.call_function("div", product, F.lit(factor.denominator)).cast("int")
+def _scored(pairs: DataFrame, measure: Measure) -> DataFrame:
+    return (
+        pairs.where(measure.may_hold("text_a", "text_b"))
+        .withColumn("similarity", measure.score("text_a", "text_b"))
+        .where("similarity IS NOT NULL")
+    )

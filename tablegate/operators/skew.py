@@ -10,6 +10,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,10 @@ from tablegate.session import shuffle_width
 HOT_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
 
+# A bucket is cut into tiles with sides of about TILE_ROWS. Once there are enough tiles to keep all
+# tasks busy they grow instead, which copies fewer rows, but never beyond _MAX_TILE_GROWTH times.
 TILE_ROWS = 2_000
+_MAX_TILE_GROWTH = 250
 _SAMPLES_PER_TILE = 20
 
 
@@ -69,63 +73,83 @@ def tiled_join(
     join, except that ``how="left_semi"`` may repeat a row. Apart from the key the sides must share
     no column name. Both are read once more, to find the crowded buckets from a sample.
     """
-    tilings = _tilings(left, right, key)
-    right = right.withColumnRenamed(key, "_other_key")
+    tilings = _tilings(key, left, right, TILE_ROWS)
     on = [F.col(key) == F.col("_other_key")]
     if tilings is not None:
-        left = _into_tiles(left, tilings, key, own="rows", other="columns")
-        right = _into_tiles(right, tilings, "_other_key", own="columns", other="rows")
-        right = right.withColumnRenamed("_tile", "_other_tile")
-        on.append(F.col("_tile") == F.col("_other_tile"))
-    if condition is not None:
-        on.append(condition)
+        left = _into_tiles(left, key, tilings, "row").drop("_row", "_column")
+        right = _into_tiles(right, key, tilings, "column").drop("_row", "_column")
+        on.append(F.col("tile") == F.col("_other_tile"))
+    right = right.withColumnsRenamed({key: "_other_key", "tile": "_other_tile"})
     # The sides are usually exploded, which Spark's size estimate overlooks: never broadcast them.
-    joined = left.hint("merge").join(right, on, how)
-    return joined.drop("_other_key", "_tile", "_other_tile")
+    joined = left.hint("merge").join(right, on if condition is None else [*on, condition], how)
+    return joined.drop("_other_key", "tile", "_other_tile")
 
 
-def _tilings(left: DataFrame, right: DataFrame, key: str) -> DataFrame | None:
+def tiled_sides(left: DataFrame, right: DataFrame | None, key: str, tile_rows: int) -> DataFrame:
+    """Two sides with the same columns as one table with ``tile``, ``is_left`` and ``is_right``.
+
+    This is the layout of ``tiled_join`` for code that pairs the rows of a tile itself. Without a
+    right side the left one meets itself, and of two mirrored tiles only one is made.
+    """
+    tilings = _tilings(key, left, right, tile_rows)
+    kept = [name for name in left.columns if name != key]
+
+    def placed(side: DataFrame, axis: str, is_left: str, is_right: str) -> DataFrame:
+        if tilings is None:
+            tiled = side.selectExpr("*", f"{key} AS tile", "0 AS _row", "0 AS _column")
+        else:
+            tiled = _into_tiles(side, key, tilings, axis, mirrored=right is None)
+        return tiled.selectExpr(*kept, "tile", f"{is_left} AS is_left", f"{is_right} AS is_right")
+
+    if right is None:
+        return placed(left, "row", "_row <= _column", "_row >= _column")
+    return placed(left, "row", "true", "false").union(placed(right, "column", "false", "true"))
+
+
+def _tilings(
+    key: str, left: DataFrame, right: DataFrame | None, tile_rows: int
+) -> DataFrame | None:
     """Into how many rows and columns of tiles to cut each crowded bucket; None if there is none."""
     spark = left.sparkSession
-    fraction = min(1.0, _SAMPLES_PER_TILE / TILE_ROWS)
-    max_tiles = 4 * shuffle_width(spark)
+    fraction = min(1.0, _SAMPLES_PER_TILE / tile_rows)
+    marked = left.select(key, F.lit(True).alias("is_left"), F.lit(right is None).alias("is_right"))
+    if right is not None:
+        marked = marked.union(right.select(key, F.lit(False), F.lit(True)))
 
-    def sampled(side: DataFrame, is_left: bool) -> DataFrame:
-        return side.select(key, F.lit(is_left).alias("is_left")).sample(fraction, seed=1)
+    def wanted(side: str) -> Column:
+        return F.greatest(F.count_if(side) / (fraction * tile_rows), F.lit(1.0))
 
-    def cuts(on_side: Column) -> Column:
-        return F.least(F.count_if(on_side) / (fraction * TILE_ROWS), F.lit(max_tiles))
-
-    wanted = (
-        sampled(left, True)
-        .union(sampled(right, False))
-        .groupBy(F.col(key).alias("_bucket"))
-        .agg(cuts(F.col("is_left")).alias("rows"), cuts(~F.col("is_left")).alias("columns"))
-    )
-    rows, columns = F.greatest("rows", F.lit(1)), F.greatest("columns", F.lit(1))
-    shrink = F.greatest(F.sqrt(rows * columns) / math.sqrt(max_tiles), F.lit(1))
     crowded = (
-        wanted.where(rows * columns >= 2)
-        .orderBy((rows * columns).desc())
-        .limit(MAX_HOT_KEYS)
-        .select(
-            "_bucket",
-            F.ceil(rows / shrink).cast("int").alias("_n_rows"),
-            F.ceil(columns / shrink).cast("int").alias("_n_columns"),
-        )
-        .toArrow()
+        marked.sample(fraction, seed=1)
+        .groupBy(key)
+        .agg(wanted("is_left").alias("down"), wanted("is_right").alias("across"))
+        .where("down * across >= 2")
+        .orderBy(F.expr("-down * across"))
+        .take(MAX_HOT_KEYS)
     )
-    return F.broadcast(spark.createDataFrame(crowded)) if crowded.num_rows else None
+    enough = 16 * shuffle_width(spark)
+
+    def cuts(own: float, other: float) -> int:
+        fair_share = min(own, math.sqrt(enough * own / other), enough)
+        return math.ceil(max(fair_share, own / _MAX_TILE_GROWTH))
 
+    table = [{"_bucket": k, "_n_row": cuts(a, b), "_n_column": cuts(b, a)} for k, a, b in crowded]
+    return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(table))) if table else None
 
-def _into_tiles(side: DataFrame, tilings: DataFrame, key: str, own: str, other: str) -> DataFrame:
-    """Send each row to one line of tiles along its ``own`` axis, and to every tile of that line."""
+
+def _into_tiles(
+    side: DataFrame, key: str, tilings: DataFrame, own: str, mirrored: bool = False
+) -> DataFrame:
+    """Deal the rows out along the axis that is their ``own``, and copy them along the other."""
+    other = "column" if own == "row" else "row"
     own_count, other_count = (F.coalesce(f"_n_{axis}", F.lit(1)) for axis in (own, other))
+    place = ["_row", "_column"]
+    tile = F.xxhash64(key, *([F.least(*place), F.greatest(*place)] if mirrored else place))
     return (
         side.join(tilings, F.col(key) == F.col("_bucket"), "left")
         .withColumn(f"_{own}", F.pmod(F.hash(*side.columns), own_count))
         .withColumn(f"_{other}", F.explode(F.sequence(F.lit(0), other_count - 1)))
-        .select(*side.columns, F.xxhash64("_rows", "_columns").alias("_tile"))
+        .select(*side.columns, *place, tile.alias("tile"))
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablegate.functions.geo import EARTH_RADIUS_KM, WORLD, distance_km, position_km
 from tablegate.operators.cells import cells_of
 from tablegate.operators.components import connected_components, with_component
-from tablegate.operators.ordering import range_slabs
+from tablegate.operators.ordering import with_slabs
 from tablegate.operators.quantiles import exact_quantiles
 from tablegate.operators.skew import attach, suffixed, tiled_join
 from tablegate.sources.workspace import materialize
@@ -106,7 +106,7 @@ def _searches(points: DataFrame) -> DataFrame:
 
     bound = F.sqrt(F.least(squared_gap(1), squared_gap(-1), F.lit(4 * EARTH_RADIUS_KM**2)))
     return (
-        points.withColumn("slab", range_slabs(points, ["curve"]))
+        with_slabs(points, ["curve"])
         .withColumn("reach", bound + _ROUNDING_KM)
         .where("n_rows = 1")
         .select("id", "lat", "lon", *_AXES, "reach")

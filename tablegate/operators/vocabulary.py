@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.columns import as_column, lookup
 from tablegate.functions.text import folded, matches_at_start, trimmed
-from tablegate.operators.similarity import Measure, SequenceRatio, may_be_similar
+from tablegate.operators.similarity import Measure, SequenceRatio
 from tablegate.rulebook import Vocabulary
 
 _CELLS = "array<struct<column_name: string, value: string>>"
@@ -61,7 +61,7 @@ def suggestions(
         lookup(allowed, "column_name", "array<string>"),
         lambda entry: F.struct(entry.alias("spelling"), folded(entry).alias("form")),
     )
-    near = F.filter(entries, lambda entry: may_be_similar(F.col("form"), entry["form"], measure))
+    near = F.filter(entries, lambda entry: measure.may_hold(F.col("form"), entry["form"]))
     preference = F.when(F.isnotnull("similarity"), F.struct("similarity", -F.col("entry_no")))
     return (
         unlisted_cells(rows, vocabularies, trim=True)

@@ -96,7 +96,7 @@ def repair_and_recheck(release: DataFrame, box: Box, output: str) -> DataFrame:
     located = nan_as_null("lat").isNotNull() & nan_as_null("lon").isNotNull()
     flaws = {
         "padded_text": reduce(operator.or_, map(is_padded, texts)),
-        "special_characters": has_special_character(F.concat_ws("", *texts)),
+        "special_characters": reduce(operator.or_, map(has_special_character, texts)),
         "code_format": ~F.col("unit_code").rlike(register.SEVEN_DIGITS),
         "code_missing": F.isnull("unit_code"),
         "out_of_bounds": located & ~box.holds(),

@@ -14,11 +14,11 @@ from tablegate import register
 from tablegate.checks import CONTENT_CHECKS, strict
 from tablegate.checks.dataset import Dataset
 from tablegate.functions.columns import literal, lookup, once
-from tablegate.functions.headers import named_fields
+from tablegate.functions.headers import field_names, named_fields
 from tablegate.functions.numbers import is_number_text
 from tablegate.functions.text import blank_as_null, is_blank, nfc
 from tablegate.operators.cells import cells_of
-from tablegate.operators.ordering import highest, range_slabs, with_folds
+from tablegate.operators.ordering import highest, with_folds, with_slabs
 from tablegate.plans.suite import Suite, passed
 from tablegate.rulebook import ColumnSpec, Rulebook
 from tablegate.sources.store import ReplacedTable
@@ -123,7 +123,7 @@ def against_expectations(
     """Each announced file against its declared row count and the expected set of columns."""
     counts = register.distinct_lines(lines).groupBy("upload_id").count()
     expected = literal([spec.column_name for spec in specs], "array<string>")
-    names = named_fields("header_fields")["field_name"]
+    names = field_names("header_fields")
     gap = F.abs("row_difference")
     return (
         uploads.join(counts, "upload_id", "left")
@@ -144,11 +144,10 @@ def against_expectations(
 def header_changes(uploads: DataFrame) -> DataFrame:
     """The uploads whose columns, their order or their types differ from the sender's previous one."""
     order = ["received_at", "upload_id"]
-    headers = uploads.dropna(subset=["sender", "header_fields"]).select(
-        "sender", *order, once(named_fields("header_fields")).alias("fields")
-    )
-    previous = {"previous": highest(F.struct(*order, "fields"))}
-    paired = with_folds(headers, ["sender"], order, range_slabs(uploads, order), before=previous)
+    known = with_slabs(uploads, order).dropna(subset=["sender", "header_fields"])
+    headers = known.select("sender", *order, "slab", once(named_fields("header_fields")).alias("fields"))
+    previous = highest(F.struct(*order, "fields"))
+    paired = with_folds(headers, ["sender"], order, before={"previous": previous})
 
     names, earlier_names = F.col("fields.field_name"), F.col("previous.fields.field_name")
     new_or_retyped = F.array_except("fields", "previous.fields")["field_name"]

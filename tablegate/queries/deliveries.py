@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.functions.headers import LAT_NAMES, LON_NAMES, first_present, named_fields, resolved_names
+from tablegate.functions.headers import LAT_NAMES, LON_NAMES, field_names, first_present, resolved_names
 from tablegate.plans import deliveries, raw_files
 from tablegate.queries.tables import load, load_spread
 from tablegate.rulebook import Rulebook, Settings
@@ -56,8 +56,8 @@ def resolve_header_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = Rulebook.from_tables(spark, data_dir).column_specs
     names = F.col("names")
     return (
-        load(spark, data_dir, "uploads")
-        .withColumn("names", named_fields("header_fields")["field_name"])
+        load_spread(spark, data_dir, "uploads")
+        .withColumn("names", field_names("header_fields"))
         .withColumn("resolved_names", resolved_names(names, specs))
         .select(
             "upload_id",

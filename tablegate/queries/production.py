@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablegate.operators.ordering import range_slabs
+from tablegate.operators.ordering import with_slabs
 from tablegate.plans import cleaning, imports, monitoring
 from tablegate.queries.tables import load, load_spread
 from tablegate.rulebook import Rulebook, Settings
@@ -44,10 +44,9 @@ def upsert_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register after all delivered lines were merged into it, in batches by their arrival."""
     merged = imports.MergedRegister(spark, new_folder(spark, "upsert_register"))
     merged.start_from(load(spark, data_dir, "facilities"))
-    lines = load(spark, data_dir, "upload_rows")
-    batch = range_slabs(lines, ["received_at"], _MERGE_BATCHES)
+    lines = with_slabs(load(spark, data_dir, "upload_rows"), ["received_at"], _MERGE_BATCHES, "batch")
     for number in range(_MERGE_BATCHES):
-        merged.merge(lines.where(batch == number), batch_id=number + 1)
+        merged.merge(lines.where(lines["batch"] == number), batch_id=number + 1)
     return merged.publish().select(
         "code_key", "outcome", "upload_id", "line_no", "unit_name", "state_code", "phone", "lat", "lon"
     )

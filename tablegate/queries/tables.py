@@ -8,6 +8,7 @@ from tablegate.sources.splits import spread
 _ROW_KEYS = {
     "facilities": ("row_id",),
     "facilities_prior": ("row_id",),
+    "uploads": ("upload_id",),
     "upload_rows": LINE_KEY,
     "run_reports": ("report_id",),
 }

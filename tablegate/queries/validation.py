@@ -103,7 +103,7 @@ def smoke_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The absent, aliased, mistyped and unexpected columns in the header of every delivered file."""
-    uploads = load(spark, data_dir, "uploads")
+    uploads = load_spread(spark, data_dir, "uploads")
     no_lines = uploads.selectExpr("upload_id", "0L AS line_no").where(F.lit(False))
     data = Dataset(no_lines, "line_no", ["upload_id"], headers=uploads)
     findings = Suite(Rulebook.from_tables(spark, data_dir)).only("schema").findings(data)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablegate import register
 from tablegate.checks.coherence import region_rule, state_name_rule
 from tablegate.checks.dataset import Dataset
-from tablegate.functions.columns import lookup
+from tablegate.functions.columns import lookup, once
 from tablegate.functions.phones import formatted_phone, phone_pieces
 from tablegate.functions.text import (
     clean_code,
@@ -49,7 +49,7 @@ def standardize_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = F.slice("pieces", 1, F.col("pos"))
     return (
         load_spread(spark, data_dir, "facilities")
-        .select("row_id", phone_pieces("phone").alias("pieces"))
+        .select("row_id", once(phone_pieces("phone")).alias("pieces"))
         .select("*", F.posexplode("pieces").alias("pos", "digits"))
         .select(
             "row_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablegate.checks.rules import SEVERITIES
 from tablegate.functions.columns import lookup
-from tablegate.operators.ordering import lowest, range_slabs, with_folds
+from tablegate.operators.ordering import lowest, with_folds, with_slabs
 from tablegate.reports.stored import all_findings, check_outcomes, check_results
 from tablegate.sources.workspace import materialize
 
@@ -112,7 +112,7 @@ def failure_streaks(parsed: DataFrame) -> DataFrame:
     passing_run = F.when(~F.col("failed"), F.struct(*order))
     first_run = F.min(F.struct(*order))
     return (
-        with_folds(runs, series, order, range_slabs(runs, order), after={"recovery": lowest(passing_run)})
+        with_folds(with_slabs(runs, order), series, order, after={"recovery": lowest(passing_run)})
         .where("failed")
         .groupBy(*series, "recovery")
         .agg(

@@ -24,7 +24,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    return system.getFileStatus(location).getLen()
+
+
+def row_group_count(spark: SparkSession, path: str) -> int:
+    """Into how many pieces a Parquet file can be split, by its footer."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _locate(spark, path)[1])
+    return footer.getBlocks().size()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from tablegate.session import core_count
 from tablegate.sources import files
 
-_WORTH_SPREADING_BYTES = 2**19
-_ROW_GROUP_BYTES = 2**26
+_WORTH_SPREADING_BYTES = 2**17
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -16,11 +15,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Tables of any size that matters are in many pieces and pass through untouched.
     """
     spark = rows.sparkSession
-    paths, n_cores = rows.inputFiles(), core_count(spark)
-    if 2 * len(paths) > n_cores:
+    uris, n_cores = rows.inputFiles(), core_count(spark)
+    if 2 * len(uris) >= n_cores:
         return rows
-    sizes = [files.size_in_bytes(spark, files.from_uri(path)) for path in paths]
-    n_pieces = sum(1 + size // _ROW_GROUP_BYTES for size in sizes)
-    if 2 * n_pieces > n_cores or sum(sizes) < _WORTH_SPREADING_BYTES:
+    paths = [files.from_uri(uri) for uri in uris]
+    if sum(files.size_in_bytes(spark, path) for path in paths) < _WORTH_SPREADING_BYTES:
         return rows
-    return rows.repartition(n_cores, *keys)
+    pieces = (files.row_group_count(spark, p) if p.endswith(".parquet") else 1 for p in paths)
+    return rows.repartition(n_cores, *keys) if 2 * sum(pieces) < n_cores else rows

@@ -144,11 +144,11 @@ class UploadCompleteness(Monitor):
         self._events.append(_per_moment(events), batch_id)
         touched = self._events.read_batch(batch_id).select("upload_id").distinct()
         moments = _per_moment(self._events.read().join(touched, "upload_id", "left_semi"))
+        minute = F.expr("timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', received_at)")
         counted = with_folds(
-            moments,
+            moments.withColumn("slab", minute),
             ["upload_id"],
             ["received_at"],
-            F.expr("timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', received_at)"),
             before={"n_before": total(F.col("n"))},
             overall={"expected": highest(F.col("declared"))},
         )

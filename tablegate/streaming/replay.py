@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tablegate.operators.ordering import range_slabs
+from tablegate.operators.ordering import with_slabs
 from tablegate.sources import files
 from tablegate.streaming.monitor import Monitor
 
@@ -27,7 +27,7 @@ def replay(
     spark = monitor.spark
     folders = [f"{monitor.path}/replay/{number}" for number in range(len(tables))]
     for folder, (rows, arrival) in zip(folders, tables):
-        batched = rows.withColumn("batch", range_slabs(rows, [arrival], n_batches))
+        batched = with_slabs(rows, [arrival], n_batches, name="batch")
         batched.write.partitionBy("batch").parquet(f"{folder}/waiting")
 
     for batch in range(n_batches):
