@@ -2,6 +2,7 @@
 
 import io
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -17,6 +18,9 @@ UNREADABLE = (
     ValueError,
 )
 
+# How a workbook spells the control characters that XML forbids, and an underscore before an x.
+_ESCAPE = re.compile("_x(00[0-9A-Fa-f]{2})_")
+
 
 def read_cells(content: bytes, sheet: int | str) -> tuple[list[dict], list[dict[int, str]]]:
     """A sheet's header fields, and each non-empty row below them as text by column index.
@@ -75,12 +79,13 @@ def _sheet_part(book: zipfile.ZipFile, sheet: int | str) -> str:
 
 
 def _text(item: ElementTree.Element) -> str:
-    """A plain or rich string, without its phonetic hints."""
-    return "".join(
+    """A plain or rich string, without its phonetic hints and with its escapes decoded."""
+    text = "".join(
         part.text or "" if part.tag.endswith("}t") else part.findtext("{*}t", "")
         for part in item
         if part.tag.endswith(("}t", "}r"))
     )
+    return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
 def _column_index(cell_name: str) -> int:

@@ -64,13 +64,20 @@ class DailyHistory:
     those had are kept in a table of their own. Give a run only days that are over.
     """
 
+    _SCHEMA = (
+        "received_on date, n_rows bigint, n_bad_code bigint, n_bad_state bigint,"
+        " n_bad_location bigint, n_new_codes bigint"
+    )
+
     def __init__(self, spark: SparkSession, path: str, rulebook: Rulebook):
         self.rulebook = rulebook
         self._results = AppendedTable(spark, f"{path}/results")
         self._codes = AppendedTable(spark, f"{path}/codes")
 
     def read(self) -> DataFrame:
-        return self._results.read()
+        if self._results.exists():
+            return self._results.read()
+        return self._results.spark.createDataFrame([], self._SCHEMA)
 
     def done_days(self) -> list[date]:
         return _days(self.read(), F.col("received_on")) if self._results.exists() else []

@@ -45,29 +45,34 @@ class _CommittedFolder:
         return bool(self.numbers())
 
     def _write(self, rows: DataFrame, number: int, audit: Audit | None = None) -> DataFrame:
-        name = files.unique_name(f"{number:06d}")
+        marker = {
+            "folder": files.unique_name(f"{number:06d}"),
+            "format": self.file_format,
+            "partitioned": bool(self.partition_by),
+            "schema": rows.schema.jsonValue(),
+        }
         writer = rows.write.format(self.file_format).partitionBy(self.partition_by)
-        writer.option("ignoreNullFields", False).save(f"{self.path}/{name}")
-        stored = self._load([name], rows.schema)
+        writer.option("ignoreNullFields", False).save(f"{self.path}/{marker['folder']}")
+        stored = self._load([marker])
         if audit:
             audit(stored)
-        marker = json.dumps({"folder": name, "schema": rows.schema.jsonValue()})
-        files.write_text(self.spark, self._marker(number), marker)
+        files.write_text(self.spark, self._marker(number), json.dumps(marker))
         return stored
 
     def _read(self, numbers: Sequence[int]) -> DataFrame:
         if not numbers:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        markers = [json.loads(files.read_text(self.spark, self._marker(n))) for n in numbers]
-        schema = StructType.fromJson(markers[-1]["schema"])
-        return self._load([marker["folder"] for marker in markers], schema)
-
-    def _load(self, names: Sequence[str], schema: StructType) -> DataFrame:
-        folders = [f"{self.path}/{name}" for name in names]
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        if not self.partition_by:
+        texts = (files.read_text(self.spark, self._marker(number)) for number in numbers)
+        return self._load([json.loads(text) for text in texts])
+
+    def _load(self, markers: Sequence[dict]) -> DataFrame:
+        latest, folders = markers[-1], [f"{self.path}/{marker['folder']}" for marker in markers]
+        schema = StructType.fromJson(latest["schema"])
+        reader = self.spark.read.format(latest["format"]).schema(schema)
+        if not latest["partitioned"]:
             return reader.load(folders)
-        return reduce(DataFrame.union, map(reader.load, folders)).select(*map(quoted, schema.names))
+        columns = [quoted(name) for name in schema.names]
+        return reduce(DataFrame.union, (reader.load(folder).select(columns) for folder in folders))
 
     def _marker(self, number: int) -> str:
         return f"{self.path}/_commits/{number}.json"

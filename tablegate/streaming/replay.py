@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablegate.operators.ordering import with_slabs
@@ -10,9 +10,9 @@ from tablegate.sources import files
 from tablegate.streaming.monitor import Monitor
 
 
-def inbox_stream(monitor: Monitor, inbox: str, schema: StructType) -> DataFrame:
+def inbox_stream(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """The Parquet files that appear anywhere below a folder, in batches of bounded size."""
-    reader = monitor.spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema)
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=2**36).parquet(inbox)
 
 
@@ -38,6 +38,6 @@ def replay(
                 files.move(spark, waiting, delivered)
             else:
                 rows.limit(0).write.parquet(delivered)
-            streams.append(inbox_stream(monitor, f"{folder}/inbox", rows.schema))
+            streams.append(inbox_stream(spark, f"{folder}/inbox", rows.schema))
         monitor.start(*streams).awaitTermination()
     return monitor.result()

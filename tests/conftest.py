@@ -1,10 +1,12 @@
 import os
+from types import SimpleNamespace
 
 import pytest
 
 from tablegate.rulebook import Rulebook
 from tablegate.session import get_session
 from tests import odd_tables
+from tests.support import DATA_TABLES
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +52,21 @@ def data_dir(request) -> str:
 @pytest.fixture(scope="session")
 def rulebook(spark, small_dir) -> Rulebook:
     return Rulebook.from_tables(spark, small_dir)
+
+
+@pytest.fixture(scope="session")
+def odd(spark, odd_dir) -> SimpleNamespace:
+    """The awkward tables as DataFrames, and their rulebook."""
+    tables = {name: spark.read.parquet(f"{odd_dir}/{name}.parquet") for name in DATA_TABLES}
+    return SimpleNamespace(**tables, rulebook=Rulebook.from_tables(spark, odd_dir))
+
+
+@pytest.fixture
+def shuffles_only(spark):
+    """Plan as for large tables: nothing is broadcast unasked, and no partitions are merged."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)

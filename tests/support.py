@@ -8,8 +8,11 @@ from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tablegate import queries
 from tablegate.queries import sql
@@ -30,6 +33,13 @@ def all_queries() -> dict[str, Callable]:
     return found
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows as a DataFrame that, coming by way of Arrow, needs no Python worker to be read."""
+    fields = StructType.fromDDL(schema)
+    dicts = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(dicts, to_arrow_schema(fields)), fields)
+
+
 def records(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
