@@ -2,12 +2,14 @@
 
 from collections.abc import Iterator
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.checks.dataset import Dataset
 from tablegate.checks.rules import Grade, RowRule, Rule
 from tablegate.functions.columns import lookup
 from tablegate.functions.text import list_length
+from tablegate.operators.ranking import first_rows
 from tablegate.rulebook import Rulebook
 
 
@@ -35,13 +37,13 @@ def state_name_rule(data: Dataset, rulebook: Rulebook) -> RowRule:
     """The name must be an accepted one of the code, so an unknown code breaks this rule."""
     code = data.text(rulebook.settings.state_code_column)
     name = data.text(rulebook.settings.state_name_column)
-    accepted = lookup(rulebook.state_names, code, "array<string>")
+    is_accepted = F.array_contains(lookup(rulebook.state_names, code, "array<string>"), name)
     return RowRule(
         name="state_name_mismatch",
         grades=[Grade("error", "MAJOR")],
         message="{n} state names do not belong to their state code",
         column=rulebook.settings.state_name_column,
-        broken=code.isNotNull() & name.isNotNull() & ~F.array_contains(accepted, name).eqNullSafe(True),
+        broken=code.isNotNull() & name.isNotNull() & ~is_accepted.eqNullSafe(True),
         value=F.concat_ws(" -> ", code, name),
         samples=50,
     )
@@ -60,3 +62,26 @@ def region_rule(data: Dataset, rulebook: Rulebook) -> RowRule:
         value=F.concat_ws(" -> ", code, region),
         samples=50,
     )
+
+
+def commonest_mismatches(data: Dataset, rulebook: Rulebook, limit: int) -> DataFrame:
+    """For the two rules on state codes, the wrong pairs on most rows and the value expected."""
+    code = data.text(rulebook.settings.state_code_column)
+    expectations = {
+        state_name_rule(data, rulebook): rulebook.proper_state_names,
+        region_rule(data, rulebook): rulebook.state_regions,
+    }
+    mismatches = (
+        F.when(rule.broken, F.struct(F.lit(rule.name), code, rule.column, lookup(expected, code)))
+        for rule, expected in expectations.items()
+    )
+    pair = ["state_code", "found_value", "expected_value"]
+    shape = "struct<" + ", ".join(f"{name}: string" for name in ("rule_name", *pair)) + ">"
+    pairs = (
+        data.rows.select(*data.row_key, F.inline(F.array(*(m.cast(shape) for m in mismatches))))
+        .where("rule_name IS NOT NULL")
+        .groupBy(*data.by, "rule_name", *pair)
+        .agg(F.count("*").alias("n"), F.min(data.id_column).alias("first_id"))
+    )
+    ranked = first_rows(pairs, [-F.col("n"), "first_id"], limit, by=[*data.by, "rule_name"])
+    return ranked.select(*data.by, "rule_name", "place", *pair, "n")

@@ -57,11 +57,13 @@ def format_rule(data: Dataset, rule: FieldRule) -> RowRule:
 
 def format_violations(data: Dataset, rules: Sequence[FieldRule]) -> DataFrame:
     """Every cell that breaks its declared format, with the reason. Unusable rules are left out."""
-    verdicts = [
-        F.struct(F.lit(rule.column_name), breach(rule), as_column(rule.column_name), F.lit(rule.severity))
-        for rule in rules
-        if rule.column_name in data.text_columns
-        and not regex_error(data.rows.sparkSession, rule.regex)
-    ]
-    typed = F.array(*(verdict.cast(_VIOLATION) for verdict in verdicts)).cast(f"array<{_VIOLATION}>")
-    return data.rows.select(*data.row_key, F.inline(typed)).where("reason IS NOT NULL")
+
+    def verdict(rule: FieldRule) -> Column:
+        name = rule.column_name
+        parts = F.lit(name), breach(rule), as_column(name), F.lit(rule.severity)
+        return F.struct(*parts).cast(_VIOLATION)
+
+    applicable = (rule for rule in rules if rule.column_name in data.text_columns)
+    usable = (rule for rule in applicable if not regex_error(data.rows.sparkSession, rule.regex))
+    verdicts = F.array(*map(verdict, usable)).cast(f"array<{_VIOLATION}>")
+    return data.rows.select(*data.row_key, F.inline(verdicts)).where("reason IS NOT NULL")

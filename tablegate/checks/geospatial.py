@@ -22,7 +22,9 @@ from tablegate.rulebook import Rulebook
 def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
     if not data.has(data.lat, data.lon):
         message = "the table has no coordinate columns"
-        yield TableRule(name="no_coordinates", grades=[ALWAYS_NOTE], message=message, aggregate=F.lit(0))
+        yield TableRule(
+            name="no_coordinates", grades=[ALWAYS_NOTE], message=message, aggregate=F.lit(0)
+        )
         return
 
     settings = rulebook.settings

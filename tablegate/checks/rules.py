@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.checks.dataset import Dataset
-from tablegate.functions.headers import header_problems, named_fields
+from tablegate.functions.headers import header_problems
 from tablegate.operators.cells import cells_of
 from tablegate.operators.quantiles import outlying_cells
 from tablegate.operators.ranking import first_rows, totals_and_leaders
-from tablegate.operators.skew import attach
+from tablegate.operators.skew import attach, look_up
 from tablegate.rulebook import ColumnSpec
 
 SEVERITIES = ("BLOCKER", "MAJOR", "MINOR", "INFO")
@@ -51,7 +51,7 @@ class Rule:
     """What all rules have. The first grade that applies counts; with none there is no finding.
 
     ``{n}`` in the message stands for the measure. A finding lists the lowest ``samples`` ids of the
-    rows concerned.
+    rows concerned. The suite fills in ``check``.
     """
 
     name: str
@@ -59,6 +59,7 @@ class Rule:
     message: str = "{n} rows break this rule"
     column: str | None = None
     samples: int = 0
+    check: str = ""
 
     @property
     def shared_pass(self) -> Hashable:
@@ -93,8 +94,8 @@ def tally(data: Dataset, hits: DataFrame, samples: int = 0) -> DataFrame:
 class TableRule(Rule):
     """A rule whose n is an ``aggregate`` over the table, such as its size in bytes.
 
-    ``inputs`` are columns to compute for each row beforehand, and ``details`` is a struct of further
-    aggregates to report.
+    ``inputs`` are columns to compute for each row beforehand, and ``details`` is a struct of
+    further aggregates to report.
     """
 
     aggregate: Column
@@ -255,8 +256,7 @@ class LookupRule(Rule):
         columns = rule.accepted.columns
         rows = data.rows.select(*data.row_key, *columns).dropna(subset=columns)
         listed = rule.accepted.distinct().withColumn("_listed", F.lit(True))
-        values = rows.groupBy(columns).agg(F.count("*").alias("_n")).join(listed, columns, "left")
-        unlisted = attach(rows, values, columns, "_n").where("_listed IS NULL")
+        unlisted = look_up(rows, listed, columns).where("_listed IS NULL")
         return unlisted.select(*data.row_key, F.lit(number).alias("rule_no"))
 
 
@@ -276,8 +276,7 @@ class HeaderRule(Rule):
         numbers = F.create_map(*(F.lit(x) for no, rule in rules.items() for x in (rule.name, no)))
         return (
             data.headers()
-            .select(*data.by, named_fields("header_fields").alias("fields"))
-            .select(*data.by, F.inline(header_problems(F.col("fields"), specs)))
+            .select(*data.by, F.inline(header_problems("header_fields", specs)))
             .select(
                 *data.by,
                 F.try_element_at(numbers, "rule_name").alias("rule_no"),

@@ -1,10 +1,16 @@
 """Are the expected columns there, under their own names and with the right types?"""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablegate.checks.dataset import Dataset
 from tablegate.checks.rules import NOTE, Grade, HeaderRule, Rule
-from tablegate.rulebook import Rulebook
+from tablegate.functions.columns import lookup
+from tablegate.functions.headers import header_problems
+from tablegate.rulebook import ColumnSpec, Rulebook
 
 PROBLEMS = {
     "required_absent": (Grade("error", "BLOCKER"), "a required column is absent"),
@@ -19,3 +25,16 @@ def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
     specs = rulebook.column_specs
     for name, (grade, message) in PROBLEMS.items():
         yield HeaderRule(name=name, grades=[grade], message=message, specs=specs)
+
+
+def header_findings(
+    headers: DataFrame, specs: Sequence[ColumnSpec], keep: Sequence[str]
+) -> DataFrame:
+    """This check alone on each row's ``header_fields``, for files whose lines are not at hand."""
+    grades = {name: asdict(grade) for name, (grade, _) in PROBLEMS.items()}
+    grade = lookup(grades, "rule_name", "struct<channel: string, severity: string>")
+    return (
+        headers.select(*keep, F.inline(header_problems("header_fields", specs)))
+        .withColumn("grade", grade)
+        .select(*keep, "rule_name", "column_name", "grade.*", "detail")
+    )

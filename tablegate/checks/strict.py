@@ -1,45 +1,62 @@
 """The strict profile for parsed deliveries, in which any single breach closes the gate."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablegate.checks.dataset import Dataset
 from tablegate.checks.rules import Grade, RowRule, Rule
-from tablegate.functions.geo import WORLD
+from tablegate.functions.geo import WORLD, Box
 from tablegate.functions.text import digits_only
 from tablegate.register import PLAUSIBLE_BOX, SEVEN_DIGITS
 from tablegate.rulebook import Rulebook
 
-REQUIRED_COLUMNS = (
-    "region_name",
-    "state_name",
-    "state_code",
-    "town",
-    "unit_name",
-    "unit_code",
-    "services",
-    "lat",
-    "lon",
-    "layer",
-)
-PHONE_DIGITS = (8, 15)
-
-
-def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
-    """Every rule reports its count, also when that is 0."""
-
-    def rule(name: str, severity: str, broken: Column) -> RowRule:
-        return RowRule(name=name, grades=[Grade("error", severity), Grade("info", severity, above=-1)], broken=broken)
-
-    yield rule("code_format", "BLOCKER", ~F.col("unit_code").rlike(SEVEN_DIGITS))
-    for given, needed in (("lat", "lon"), ("lon", "lat")):
-        half = ~data.is_missing(given) & data.is_missing(needed)
-        yield rule(f"{given}_without_{needed}", "BLOCKER", half)
-    n_digits = F.length(digits_only("phone"))
-    yield rule("phone_digits", "MAJOR", F.isnotnull("phone") & ~n_digits.between(*PHONE_DIGITS))
-    yield rule("outside_world", "MAJOR", ~WORLD.holds())
-    yield rule("outside_box", "MAJOR", ~PLAUSIBLE_BOX.holds())
-    for name in REQUIRED_COLUMNS:
-        yield rule(f"required_{name}", "MAJOR", data.is_missing(name))
+
+@dataclass(frozen=True)
+class StrictProfile:
+    """A check whose rules all report their count, also when that is 0.
+
+    Each pair in ``required_if`` names a column and another that must be given along with it.
+    """
+
+    required: Sequence[str] = (
+        "region_name",
+        "state_name",
+        "state_code",
+        "town",
+        "unit_name",
+        "unit_code",
+        "services",
+        "lat",
+        "lon",
+        "layer",
+    )
+    required_if: Sequence[tuple[str, str]] = (("lat", "lon"), ("lon", "lat"))
+    code_pattern: str = SEVEN_DIGITS
+    phone_digits: tuple[int, int] = (8, 15)
+    box: Box = PLAUSIBLE_BOX
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns that the rules read."""
+        paired = (name for pair in self.required_if for name in pair)
+        return list(dict.fromkeys([*self.required, *paired, "unit_code", "phone", "lat", "lon"]))
+
+    def rules(self, data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
+        yield _rule("code_format", "BLOCKER", ~F.col("unit_code").rlike(self.code_pattern))
+        for given, needed in self.required_if:
+            half = ~data.is_missing(given) & data.is_missing(needed)
+            yield _rule(f"{given}_without_{needed}", "BLOCKER", half)
+        enough_digits = F.length(digits_only("phone")).between(*self.phone_digits)
+        yield _rule("phone_digits", "MAJOR", F.isnotnull("phone") & ~enough_digits)
+        yield _rule("outside_world", "MAJOR", ~WORLD.holds())
+        yield _rule("outside_box", "MAJOR", ~self.box.holds())
+        for name in self.required:
+            yield _rule(f"required_{name}", "MAJOR", data.is_missing(name))
+
+
+def _rule(name: str, severity: str, broken: Column) -> RowRule:
+    grades = [Grade("error", severity), Grade("info", severity, above=-1)]
+    return RowRule(name=name, grades=grades, broken=broken)

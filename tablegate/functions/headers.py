@@ -33,46 +33,45 @@ def field_names(header: ColumnOrName) -> Column:
 
 def named_fields(header: ColumnOrName) -> Column:
     """The header without nameless fields and later repeats of a name; null is empty."""
-    header = as_column(header)
-    names = header["field_name"]
-    firsts = F.filter(header, lambda field, i: F.array_position(names, field["field_name"]) == i + 1)
-    is_tidy = F.size(field_names(header)) == F.array_size(header)
-    return F.coalesce(F.when(is_tidy, header), firsts, F.array())
+    header, names = as_column(header), field_names(header)
+    firsts = F.transform(names, lambda name: _field_named(header, name))
+    return F.when(F.size(names) == F.array_size(header), header).otherwise(firsts)
 
 
-def first_present(names: Column, wanted: Sequence[str]) -> Column:
+def first_present(names: Column, wanted: Column | Sequence[str]) -> Column:
     """The first of the wanted names that is among ``names``, or null."""
-    return F.get(F.array_intersect(literal(wanted, "array<string>"), names), 0)
+    wanted = wanted if isinstance(wanted, Column) else literal(wanted, "array<string>")
+    return F.get(F.filter(wanted, lambda name: F.array_contains(names, name)), 0)
 
 
-def header_problems(fields: Column, specs: Sequence[ColumnSpec]) -> Column:
-    """How ``named_fields`` departs from the specs, as (rule_name, column_name, detail) structs."""
-    names = fields["field_name"]
+def header_problems(header: ColumnOrName, specs: Sequence[ColumnSpec]) -> Column:
+    """How a header departs from the specs, as (rule_name, column_name, detail) structs."""
+    header = as_column(header)
 
     def problem(rule_name: Column, column_name: Column, detail: Column) -> Column:
         return F.struct(
             rule_name.alias("rule_name"), column_name.alias("column_name"), detail.alias("detail")
         )
 
-    def against_spec(spec: Column) -> Column:
-        present = F.array_contains(names, spec["name"])
-        field_type = F.get(fields["field_type"], _index_of(names, spec["name"]))
-        fits = F.array_contains(spec["types"], field_type).eqNullSafe(True)
-        alias = F.get(F.array_intersect(spec["aliases"], names), 0)
-        rule_name = (
-            F.when(present, F.when(~fits, "type_differs"))
-            .when(alias.isNotNull(), "found_by_alias")
+    def against_spec(spec: Column, field: Column) -> Column:
+        fits = F.array_contains(spec["types"], field["field_type"]).eqNullSafe(True)
+        mistyped = problem(F.when(~fits, "type_differs"), spec["name"], field["field_type"])
+        alias = first_present(header["field_name"], spec["aliases"])
+        absence = (
+            F.when(alias.isNotNull(), "found_by_alias")
             .when(spec["required"], "required_absent")
             .otherwise("optional_absent")
         )
-        return problem(rule_name, spec["name"], F.when(present, field_type).otherwise(alias))
+        return F.when(field.isNull(), problem(absence, spec["name"], alias)).otherwise(mistyped)
 
     known = literal([name for spec in specs for name in spec.spellings], "array<string>")
-    unknown = F.sort_array(F.array_except(names, known))
-    unexpected = problem(
-        F.when(F.size(unknown) > 0, "unexpected_columns"), F.lit(""), F.array_join(unknown, ",")
-    )
-    problems = F.array_append(F.transform(_spec_table(specs), against_spec), unexpected)
+    unknown = F.sort_array(F.array_except(field_names(header), known))
+    unexpected = problem(F.lit("unexpected_columns"), F.lit(""), F.array_join(unknown, ","))
+
+    expected = _spec_table(specs)
+    fields = F.transform(expected, lambda spec: _field_named(header, spec["name"]))
+    problems = F.zip_with(expected, fields, against_spec)
+    problems = F.array_append(problems, F.when(F.size(unknown) > 0, unexpected))
     return F.filter(problems, lambda found: found["rule_name"].isNotNull())
 
 
@@ -84,7 +83,7 @@ def resolved_names(names: Column, specs: Sequence[ColumnSpec]) -> Column:
 
     def claim(resolved: Column, spec: Column) -> Column:
         unclaimed = F.zip_with(names, resolved, lambda old, new: F.when(old == new, old))
-        alias = F.get(F.array_intersect(spec["aliases"], unclaimed), 0)
+        alias = first_present(unclaimed, spec["aliases"])
         place = _index_of(names, alias)
         renamed = F.concat(
             F.slice(resolved, 1, place),
@@ -101,9 +100,11 @@ def resolved_names(names: Column, specs: Sequence[ColumnSpec]) -> Column:
 def field_indexes(names: Column, columns: Sequence[str], specs: Sequence[ColumnSpec]) -> Column:
     """For each column the index, from 0, of the field with its name or else its best alias."""
     wanted = literal(spellings_of(columns, specs), "array<array<string>>")
-    return F.transform(
-        wanted, lambda options: _index_of(names, F.get(F.array_intersect(options, names), 0))
-    )
+    return F.transform(wanted, lambda options: _index_of(names, first_present(names, options)))
+
+
+def _field_named(header: Column, name: Column) -> Column:
+    return F.get(header, _index_of(header["field_name"], name))
 
 
 def _index_of(names: Column, name: Column) -> Column:

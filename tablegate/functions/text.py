@@ -49,7 +49,9 @@ def is_padded(name: str) -> Column:
 
 def has_special_character(name: str) -> Column:
     """True if the named column's text holds one of ``SPECIAL_CHARACTERS``."""
-    tests = (f"contains({quoted(name)}, '{character}')" for character in SPECIAL_CHARACTERS.values())
+    tests = (
+        f"contains({quoted(name)}, '{character}')" for character in SPECIAL_CHARACTERS.values()
+    )
     return F.expr(" OR ".join(tests))
 
 

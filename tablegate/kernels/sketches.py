@@ -21,7 +21,9 @@ def close_pairs(
     """
     names = [name + suffix for suffix in ("_a", "_b") for name in payload]
     for rows in _whole_tiles(batches):
-        low, high = (rows[name].to_numpy().view(np.uint64) for name in ("sketch_low", "sketch_high"))
+        low, high = (
+            rows[name].to_numpy().view(np.uint64) for name in ("sketch_low", "sketch_high")
+        )
         lengths = rows["length"].to_numpy().astype(np.int64)
         is_right = rows["is_right"].to_numpy()
         for a, b in _in_chunks(_candidates(rows, low ^ high, lengths, limit)):
@@ -47,7 +49,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _candidates(
     rows: pa.Table, folded: np.ndarray, lengths: np.ndarray, limit: BitLimit
 ) -> Iterator[np.ndarray]:
-    """Index pairs to test: all of the small tiles together, and a first sifting of each large one."""
+    """Index pairs to test: all of the small tiles at once, and a first sifting of large ones."""
     tile = rows["tile"].to_numpy()
     bounds = np.append(np.flatnonzero(np.diff(tile, prepend=~tile[0])), len(tile))
     left, right = (np.flatnonzero(rows[name].to_numpy()) for name in ("is_left", "is_right"))

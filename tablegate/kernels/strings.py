@@ -20,9 +20,9 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 class EditBudget:
     """How many insertions and deletions can part two texts whose similarity is at least 1 - slack.
 
-    The slack is a share of both lengths together, or, if a ``substitutes`` measure counts changing a
-    character as one edit, of the longer length. The arithmetic is in whole numbers, so that a pair
-    exactly at the threshold is kept.
+    The slack is a share of both lengths together, or, if a ``substitutes`` measure counts changing
+    a character as one edit, of the longer length. The arithmetic is in whole numbers, so that a
+    pair exactly at the threshold is kept.
     """
 
     slack: Fraction
@@ -196,4 +196,6 @@ def _signed(sketch_bits: np.ndarray, signatures: np.ndarray) -> pa.StructArray:
     low, high = packed.view(np.int64).T
     offsets = np.arange(len(signatures) + 1, dtype=np.int32) * signatures.shape[1]
     lists = pa.ListArray.from_arrays(offsets, signatures.ravel().view(np.int64))
-    return pa.StructArray.from_arrays([low, high, lists], ["sketch_low", "sketch_high", "signatures"])
+    return pa.StructArray.from_arrays(
+        [low, high, lists], ["sketch_low", "sketch_high", "signatures"]
+    )

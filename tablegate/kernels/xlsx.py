@@ -46,7 +46,9 @@ def read_cells(content: bytes, sheet: int | str) -> tuple[list[dict], list[dict[
 def _rows(book: zipfile.ZipFile, sheet: int | str) -> Iterator[tuple[dict[int, str], set[int]]]:
     shared = []
     if "xl/sharedStrings.xml" in book.namelist():
-        shared = [_text(item) for item in ElementTree.parse(book.open("xl/sharedStrings.xml")).getroot()]
+        shared = [
+            _text(item) for item in ElementTree.parse(book.open("xl/sharedStrings.xml")).getroot()
+        ]
     for _, row in ElementTree.iterparse(book.open(_sheet_part(book, sheet))):
         if not row.tag.endswith("}row"):
             continue

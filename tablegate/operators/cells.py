@@ -21,6 +21,6 @@ def cells_of(
 
 
 def with_every_column(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add a row of nulls for each column_name, so that a table without rows still reports on all."""
+    """Add a row of nulls for each column_name, so that an empty table still reports on all."""
     names = F.explode(literal(list(columns), "array<string>")).alias("column_name")
     return cells.unionByName(one_row(cells.sparkSession).select(names), allowMissingColumns=True)

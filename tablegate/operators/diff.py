@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablegate.functions.columns import as_column, literal, names_where
 from tablegate.functions.numbers import comparable
 from tablegate.operators.ordering import with_position
-from tablegate.operators.skew import attach, suffixed, tiled_join
+from tablegate.operators.skew import attach, look_up, suffixed, tiled_join
 from tablegate.sources.workspace import materialize
 
 
@@ -30,7 +30,7 @@ def changed_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
 
 def changed_cells(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """Per shared column, how many cells of the rows in both tables were filled, emptied or altered."""
+    """Per shared column, how many cells of the rows in both were filled, emptied or altered."""
     columns = _shared_columns(old, new, key)
     pairs = _side(old, key, columns, "_old").join(_side(new, key, columns, "_new"), key)
 
@@ -88,7 +88,7 @@ def compare_by_position(old: DataFrame, new: DataFrame, order: str) -> DataFrame
 
 
 def multiset_differences(members: DataFrame, comparisons: DataFrame) -> DataFrame:
-    """For each comparison (id, other_id), by how many items each of two multisets exceeds the other.
+    """For each comparison (id, other_id), by how many items each multiset exceeds the other.
 
     ``members`` has a row (id, item) for each time that a set holds an item, and each id is compared
     at most once. Adds n_only_own and n_only_other. Only the overlap is joined, so a large set that
@@ -110,9 +110,8 @@ def multiset_differences(members: DataFrame, comparisons: DataFrame) -> DataFram
         .groupBy("id")
         .agg(F.sum(F.least("n", "n_b")).alias("overlap"))
     )
-    others = compared.groupBy("other_id").count().join(sizes.toDF("other_id", "other_size"), "other_id", "left")
     return (
-        attach(compared, others, ["other_id"], "count")
+        look_up(compared, sizes.toDF("other_id", "other_size"), ["other_id"])
         .join(overlaps, "id", "left")
         .selectExpr(
             "id",

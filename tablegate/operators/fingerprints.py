@@ -17,8 +17,9 @@ from tablegate.functions.numbers import comparable
 from tablegate.operators.cells import cells_of
 from tablegate.operators.skew import attach
 
-# Fifteen hex digits fit a bigint, and decimal(38) holds the sum of 10**19 of those.
+# Fifteen hex digits fit a bigint, and a sum of this decimal type holds 10**19 bigints.
 _LIMB_DIGITS = 15
+_SUMMAND = "decimal(28, 0)"
 
 
 def row_digest(fields: Iterable[T.StructField]) -> Column:
@@ -35,7 +36,7 @@ def row_digest(fields: Iterable[T.StructField]) -> Column:
 def content_digest(row_digests: str, column_names: Iterable[str]) -> Column:
     """The aggregate that turns a column of ``row_digest`` values into 64 hex digits."""
     header = F.lit(json.dumps(sorted(column_names)))
-    return F.sha2(F.concat_ws(":", header, F.count("*"), *_limb_sums(row_digests, 4)), 256)
+    return F.sha2(F.concat_ws(":", header, F.count("*"), *_limb_sums(row_digests)), 256)
 
 
 def fingerprints(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -89,18 +90,15 @@ def column_digests(
     """
     ids = [id_column] if id_column else []
     cells = cells_of(rows, {name: _as_text(rows.schema[name]) for name in columns}, [*by, *ids])
-    # concat_ws leaves out a null together with its separator, which keeps null apart from "".
-    cell_digest = F.md5(F.concat_ws(":", *(ids or [F.lit("")]), "value"))
-    return (
-        cells.select(*by, "column_name", cell_digest.alias("_digest"))
-        .groupBy(*by, "column_name")
-        .agg(F.md5(F.concat_ws(":", F.count("*"), *_limb_sums("_digest", 2))).alias("digest"))
-    )
+    # xxhash64 passes over a null, which keeps it apart from empty text.
+    cell_hash = F.xxhash64(*ids, "value").cast(_SUMMAND)
+    digest = F.md5(F.concat_ws(":", F.count("*"), F.sum(cell_hash)))
+    return cells.groupBy(*by, "column_name").agg(digest.alias("digest"))
 
 
-def _limb_sums(hex_column: str, n_limbs: int) -> list[Column]:
-    limbs = (F.substring(hex_column, 1 + i * _LIMB_DIGITS, _LIMB_DIGITS) for i in range(n_limbs))
-    return [F.sum(F.conv(limb, 16, 10).cast("bigint").cast("decimal(28, 0)")) for limb in limbs]
+def _limb_sums(hex_column: str) -> list[Column]:
+    limbs = (F.substring(hex_column, 1 + i * _LIMB_DIGITS, _LIMB_DIGITS) for i in range(4))
+    return [F.sum(F.conv(limb, 16, 10).cast("bigint").cast(_SUMMAND)) for limb in limbs]
 
 
 def _as_text(field: T.StructField) -> Column:

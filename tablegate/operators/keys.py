@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.functions.columns import as_column, names_where
@@ -25,7 +25,7 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataF
 
 
 def repeated_key_rows(rows: DataFrame, key: str, id_column: str) -> DataFrame:
-    """The holders of repeated non-null keys, with n_holders, first_id and their occurrence from 1."""
+    """The holders of repeated non-null keys, with n_holders, first_id and occurrence from 1."""
     numbered = with_folds(
         with_slabs(rows, [id_column]).where(F.isnotnull(key)),
         [key],
@@ -72,12 +72,12 @@ def key_statistics(
 
 
 def key_conflicts(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Each repeated non-null key with n_rows, n_versions and the differing_columns of its holders."""
+    """Each repeated non-null key with n_rows, n_versions and its holders' differing_columns."""
     values = rows.select(key, *(comparable(rows.schema[name]).alias(name) for name in columns))
     repeated = values.groupBy(key).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
     versions = attach(values, repeated, [key], "n_rows").distinct()
 
-    def differs(name: str):
+    def differs(name: str) -> Column:
         value = as_column(name)
         return (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)
 
@@ -90,11 +90,12 @@ def key_conflicts(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
 def with_survivor(
     rows: DataFrame, key: str, id_column: str, prefer_lowest: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``survivor_id``, the row that stands for all holders of this row's key, and ``n_holders``.
+    """Add ``survivor_id``, the row that stands for all holders of a key, and their ``n_holders``.
 
     The survivor is lowest by ``prefer_lowest`` and then by id. A row without a key is its own.
     """
-    best = F.min_by(id_column, F.struct(*prefer_lowest, id_column)) if prefer_lowest else F.min(id_column)
+    preferred = F.min_by(id_column, F.struct(*prefer_lowest, id_column))
+    best = preferred if prefer_lowest else F.min(id_column)
     survivors = rows.groupBy(key).agg(best.alias("survivor_id"), F.count("*").alias("n_holders"))
     marked = attach(rows, survivors.where("n_holders > 1"), [key], "n_holders", keep_unmatched=True)
     return marked.withColumns(

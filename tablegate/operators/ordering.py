@@ -118,7 +118,7 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     """Number all rows from 1 along ``order``, which must have no ties."""
     slabbed = with_slabs(rows, order)
     sizes = dict(slabbed.groupBy("slab").count().collect())
-    starts = list(accumulate((sizes.get(slab, 0) for slab in range(max(sizes, default=0))), initial=0))
+    starts = [0, *accumulate(sizes.get(slab, 0) for slab in range(max(sizes, default=0)))]
     within_slab = F.row_number().over(Window.partitionBy("slab").orderBy(*order))
     position = F.get(literal(starts, "array<bigint>"), "slab") + within_slab
     return slabbed.withColumn(name, position).drop("slab")

@@ -1,4 +1,4 @@
-"""What the columns of a table look like: sizes, gaps, distinct and dominant values, stray characters."""
+"""What columns look like: sizes, gaps, distinct and dominant values, and stray characters."""
 
 from collections.abc import Sequence
 
@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablegate.functions.columns import as_column, lookup
-from tablegate.functions.numbers import comparable
 from tablegate.functions.text import SPECIAL_CHARACTERS, nfc, trimmed
 from tablegate.operators.cells import cells_of, with_every_column
-from tablegate.session import core_count
+from tablegate.sources.splits import for_sketching
 
 # The bytes that one value of a fixed-width type takes.
 _WIDTHS = {
@@ -35,8 +34,9 @@ def column_bytes(field: T.StructField) -> Column:
     value = as_column(field.name)
     if width := _WIDTHS.get(field.dataType.simpleString()):
         return F.count(value) * width
-    as_bytes = value if isinstance(field.dataType, T.StringType | T.BinaryType) else value.cast("string")
-    return F.zeroifnull(F.sum(F.octet_length(as_bytes)))
+    if not isinstance(field.dataType, T.BinaryType):
+        value = value.cast("string")
+    return F.zeroifnull(F.sum(F.octet_length(value)))
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -47,8 +47,13 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         name: (as_column(name) + 0.0 if name in floating else as_column(name)).cast("string")
         for name in columns
     }
-    values = cells_of(rows, texts).groupBy("column_name", "value").agg(F.count("*").alias("n"))
-    values = with_every_column(values, columns).withColumn("data_type", lookup(types, "column_name"))
+    values = (
+        cells_of(rows, texts)
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("n"))
+        .transform(with_every_column, columns)
+        .withColumn("data_type", lookup(types, "column_name"))
+    )
 
     value, n = F.col("value"), F.zeroifnull("n")
     is_missing = value.isNull() | (F.col("column_name").isin(floating) & (value == "NaN"))
@@ -88,14 +93,14 @@ def text_hygiene(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approximate_cardinality(rows: DataFrame, columns: Sequence[str], period: str) -> DataFrame:
-    """``approx_distinct`` values of each column per period, and over all periods where that is null.
+    """``approx_distinct`` values of each column per period, and overall where the period is null.
 
     The periods' sketches are merged for the total, so the rows are read once.
     """
     # The sketch ignores empty text, but not its hash.
     item = F.when(F.isnotnull("value"), F.xxhash64("value"))
     sketches = (
-        cells_of(rows.coalesce(2 * core_count(rows.sparkSession)), columns, [period])
+        cells_of(for_sketching(rows), columns, [period])
         .groupBy("column_name", period)
         .agg(F.hll_sketch_agg(item, _HLL_LOG_REGISTERS).alias("sketch"))
     )
@@ -110,13 +115,11 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     column has one sketch of fixed size, whose error stays below a tenth of the share.
     """
     most, tracked = int(2 / share) + 1, int(80 / share)
+    top = F.call_function("approx_top_k", trimmed("value"), F.lit(most), F.lit(tracked))
     sketches = (
-        cells_of(rows.coalesce(2 * core_count(rows.sparkSession)), columns)
+        cells_of(for_sketching(rows), columns)
         .groupBy("column_name")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.call_function("approx_top_k", trimmed("value"), F.lit(most), F.lit(tracked)).alias("top"),
-        )
+        .agg(F.count("*").alias("n_rows"), top.alias("top"))
     )
     return (
         sketches.select("column_name", "n_rows", F.inline("top").alias("value", "approx_rows"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.numbers import nan_as_null
 from tablegate.operators.skew import attach, hottest
-from tablegate.session import core_count
+from tablegate.sources.splits import for_sketching
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 
@@ -32,7 +32,7 @@ def exact_quantiles(
     values = cells.where(nan_as_null("value").isNotNull()).select(*by, "value")
     ends = [min(max(p + d, 0.0), 1.0) for p in probabilities.values() for d in (-_MARGIN, _MARGIN)]
     sketches = (
-        values.coalesce(2 * core_count(cells.sparkSession))
+        for_sketching(values)
         .groupBy(by)
         .agg(F.count("*").alias("_n"), F.percentile_approx("value", ends, _ACCURACY).alias("_ends"))
     )
@@ -95,7 +95,7 @@ def approximate_fences(cells: DataFrame, factor: float = 3.0, min_values: int =
     """Per ``column_name`` the fences from sketched quartiles, and the exact count outside them."""
     sketch = F.percentile_approx("value", list(QUARTILES.values()), _ACCURACY)
     quartiles = (
-        cells.coalesce(2 * core_count(cells.sparkSession))
+        for_sketching(cells)
         .groupBy("column_name")
         .agg(F.count("value").alias("n_values"), sketch[0].alias("q1"), sketch[1].alias("q3"))
         .where(F.col("n_values") >= min_values)

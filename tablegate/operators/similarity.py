@@ -119,7 +119,8 @@ def best_matches(
     )
 
     is_open = F.isnull("id")
-    signed = _with_edit_signatures(texts, measure, block, F.least(F.count_if(is_open), F.count("id")))
+    smaller_side = F.least(F.count_if(is_open), F.count("id"))
+    signed = _with_edit_signatures(texts, measure, block, n_partners=smaller_side)
     sides = signed.where(is_open), signed.where(~is_open)
     nearest = (
         _scored(_close_pairs(*sides, ["id", *keys], measure.budget.between), measure)
@@ -235,13 +236,16 @@ def _close_pairs(
         tiled_sides(bucketed(left), None if right is None else bucketed(right), "bucket", TILE_ROWS)
         .repartition(shuffle_width(left.sparkSession), "tile")
         .sortWithinPartitions("tile")
-        .mapInArrow(lambda batches: sketches.close_pairs(batches, limit, payload), schema.toNullable())
+        .mapInArrow(
+            lambda batches: sketches.close_pairs(batches, limit, payload), schema.toNullable()
+        )
     )
 
 
 def _pairs_of_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     ordered = candidates.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
-    return ordered.distinct().join(suffixed(texts, "_a"), "id_a").join(suffixed(texts, "_b"), "id_b")
+    with_first = ordered.distinct().join(suffixed(texts, "_a"), "id_a")
+    return with_first.join(suffixed(texts, "_b"), "id_b")
 
 
 def _scored(pairs: DataFrame, measure: Measure) -> DataFrame:

@@ -60,6 +60,13 @@ def attach(
     return matched.select(*own_columns, "_facts.*")
 
 
+def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``attach`` of facts that do not know their rows; these are read once more to count."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    sized = sizes.join(facts, list(keys), "left")
+    return attach(rows, sized, keys, "_size", keep_unmatched=True).drop("_size")
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,

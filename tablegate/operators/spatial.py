@@ -6,7 +6,6 @@ great circle does and is much cheaper to compare.
 """
 
 import math
-from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
 
@@ -14,10 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.functions.geo import EARTH_RADIUS_KM, WORLD, distance_km, position_km
-from tablegate.operators.cells import cells_of
 from tablegate.operators.components import connected_components, with_component
 from tablegate.operators.ordering import with_slabs
-from tablegate.operators.quantiles import exact_quantiles
 from tablegate.operators.skew import attach, suffixed, tiled_join
 from tablegate.sources.workspace import materialize
 
@@ -98,7 +95,7 @@ def nearest_neighbours(rows: DataFrame, id_column: str) -> DataFrame:
 
 
 def _searches(points: DataFrame) -> DataFrame:
-    """The points held by one row, each with a ``reach`` that holds another point and a grid side."""
+    """The points held by one row, each with its grid side and a reach that holds another point."""
     along_curve = Window.partitionBy("slab").orderBy("curve", "lat", "lon")
 
     def squared_gap(offset: int) -> Column:
@@ -200,7 +197,7 @@ def _across_components(pairs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _touching(pairs: DataFrame, patches: DataFrame, points: DataFrame, reach: float) -> DataFrame:
-    """The pairs of patches in which some point of one is within reach of some point of the other."""
+    """The pairs of patches in which a point of one is within reach of a point of the other."""
     arcs = pairs.toDF("own", "id").union(pairs.select("id_b", "id_a"))
     partners = (
         arcs.join(patches, "id")
@@ -226,32 +223,6 @@ def _touching(pairs: DataFrame, patches: DataFrame, points: DataFrame, reach: fl
     ).select("id_a", F.col("partner_a").alias("id_b"))
 
 
-def far_from_group_centre(
-    rows: DataFrame, by: Sequence[str], limit_km: float, min_rows: int = 10
-) -> DataFrame:
-    """The located rows over ``limit_km`` from the exact median point of their group.
-
-    Adds centre_lat, centre_lon, n_group_rows and distance_km. Small groups have no centre.
-    """
-    rows = materialize(located(rows))
-    cells = cells_of(rows, ["lat", "lon"], by)
-    medians = exact_quantiles(cells, [*by, "column_name"], {"median": 0.5})
-
-    def centre(name: str) -> Column:
-        return F.max(F.when(F.col("column_name") == name, F.col("median"))).alias(f"centre_{name}")
-
-    centres = (
-        medians.where(F.col("n_values") >= min_rows)
-        .groupBy(*by)
-        .agg(centre("lat"), centre("lon"), F.max("n_values").alias("n_group_rows"))
-    )
-    return (
-        attach(rows, centres, by, "n_group_rows")
-        .withColumn("distance_km", distance_km("lat", "lon", "centre_lat", "centre_lon"))
-        .where(F.col("distance_km") > limit_km)
-    )
-
-
 def _chord_km(arc_km: float) -> float:
     return 2 * EARTH_RADIUS_KM * math.sin(min(arc_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
 

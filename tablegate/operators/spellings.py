@@ -25,17 +25,19 @@ def standard_spellings(
         .agg(F.count("*").alias("n_rows"), F.min(id_column).alias("first_id"))
         .withColumn("text", folded(column))
     )
-    forms = spellings.groupBy(*block, "text").agg(
-        F.min("first_id").alias("id"),
-        F.count("*").alias("n_forms"),
-        F.min(F.struct(-F.col("n_rows"), column)).alias("best"),
+    forms = materialize(
+        spellings.groupBy(*block, "text").agg(
+            F.min("first_id").alias("id"),
+            F.count("*").alias("n_of_form"),
+            F.min(F.struct(-F.col("n_rows"), column)).alias("best"),
+        )
     )
-    forms = materialize(forms)
-    labelled = with_component(forms, "id", connected_components(similar_pairs(forms, measure, block)))
+    labels = connected_components(similar_pairs(forms, measure, block))
+    labelled = with_component(forms, "id", labels)
     clusters = labelled.groupBy("component").agg(
-        F.min("best")[column].alias("standard"), F.sum("n_forms").alias("n_spellings")
+        F.min("best")[column].alias("standard"), F.sum("n_of_form").alias("n_spellings")
     )
     verdicts = materialize(attach(labelled.drop("best"), clusters, ["component"], "n_spellings"))
-    return attach(spellings, verdicts, [*block, "text"], "n_forms").select(
+    return attach(spellings, verdicts, [*block, "text"], "n_of_form").select(
         *block, column, "n_rows", "standard", "n_spellings"
     )

@@ -68,7 +68,7 @@ def suggestions(
         .distinct()
         .withColumn("form", folded("value"))
         .withColumn("near", near)
-        .select("column_name", "value", "form", F.posexplode_outer("near").alias("entry_no", "entry"))
+        .select("*", F.posexplode_outer("near").alias("entry_no", "entry"))
         .withColumn("similarity", measure.score("form", "entry.form"))
         .groupBy("column_name", "value")
         .agg(

@@ -1,4 +1,4 @@
-"""Jobs that turn an archive of stored reports into tables. Unreadable reports go to a quarantine."""
+"""Turning an archive of stored reports into tables. Unreadable reports go to a quarantine."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ def load_findings(reports: DataFrame, output: str) -> DataFrame:
     """Store every finding of the readable reports in ``findings``, with one folder per check."""
     spark = reports.sparkSession
     parsed = parse_reports(reports, ["severity", "message", "column", "row_indices"])
-    parsed = stage(parsed.withColumn("report_json", F.when(~F.col("readable"), F.col("report_json"))))
+    text_if_unreadable = F.when(~F.col("readable"), F.col("report_json"))
+    parsed = stage(parsed.withColumn("report_json", text_if_unreadable))
     ReplacedTable(spark, f"{output}/quarantine").replace(unreadable_reports(parsed))
     findings = flat_findings(parsed, ["report_id"]).select(
         "report_id",
@@ -33,20 +34,19 @@ def load_findings(reports: DataFrame, output: str) -> DataFrame:
 
 
 def merge_reports(reports: DataFrame, output: str) -> DataFrame:
-    """Store the readable reports as JSON lines in ``reports``, and their totals in ``summary``.
+    """Store all reports as JSON lines, and return their stored ``summary``.
 
-    The summary, which is returned, has a row for each dataset and one with scope ``all``.
+    ``reports`` holds the readable ones under outcome=merged and the rest under outcome=quarantined.
+    The summary has a row for each dataset and one with scope ``all``.
     """
     spark = reports.sparkSession
-
-    def n_findings(name: str):
-        return list_size(F.flatten(f"results.{name}")).alias(f"n_{name}")
-
-    outcome = F.when(F.col("readable"), "merged").otherwise("quarantined").alias("outcome")
     counted = parse_reports(reports).select(
-        *reports.columns, n_findings("errors"), n_findings("warnings"), outcome
+        *reports.columns,
+        list_size(F.flatten("results.errors")).alias("n_errors"),
+        list_size(F.flatten("results.warnings")).alias("n_warnings"),
+        F.expr("if(readable, 'merged', 'quarantined') AS outcome"),
     )
-    table = ReplacedTable(spark, f"{output}/reports", "json", partition_by=["outcome"])
+    merged = ReplacedTable(spark, f"{output}/reports", "json", ["outcome"]).replace(counted)
 
     counts = {
         "n_reports": F.count_if(F.col("outcome") == "merged"),
@@ -54,11 +54,11 @@ def merge_reports(reports: DataFrame, output: str) -> DataFrame:
         "total_errors": F.sum("n_errors"),
         "total_warnings": F.sum("n_warnings"),
     }
-    per_dataset = table.replace(counted).groupBy("dataset").agg(*(c.alias(n) for n, c in counts.items()))
-    overall = per_dataset.agg(F.lit("all"), F.lit(""), *(F.zeroifnull(F.sum(name)) for name in counts))
+    per_dataset = merged.groupBy("dataset").agg(*counts.values()).toDF("dataset", *counts)
+    totals = (F.zeroifnull(F.sum(name)) for name in counts)
     summary = (
         per_dataset.select(F.lit("dataset").alias("scope"), "*")
-        .union(overall)
+        .union(per_dataset.agg(F.lit("all"), F.lit(""), *totals))
         .withColumn("all_passed", F.when(F.col("n_reports") > 0, F.col("total_errors") == 0))
     )
     return ReplacedTable(spark, f"{output}/summary", "json").replace(summary)

@@ -23,6 +23,7 @@ from tablegate.functions.text import (
     without_white_space,
 )
 from tablegate.operators.keys import require_unique, with_survivor
+from tablegate.operators.territories import TerritoryMap
 from tablegate.rulebook import Rulebook
 from tablegate.session import one_row
 from tablegate.sources.store import ReplacedTable
@@ -74,14 +75,15 @@ def deduplicate(release: DataFrame, output: str) -> DataFrame:
 def repaired(release: DataFrame, box: Box) -> DataFrame:
     """The release with tidy text, placeholder codes emptied, and swapped coordinates put right."""
     texts = [name for name in register.TEXT_COLUMNS if name in release.columns]
-    code = F.col("unit_code")
+    tidy = {name: blank_as_null(without_special_characters(name)) for name in texts}
+    is_placeholder = F.col("unit_code").startswith(_PLACEHOLDER_PREFIX)
     swapped = ~box.holds() & box.holds("lon", "lat")
     return (
-        release.withColumns({name: blank_as_null(without_special_characters(name)) for name in texts})
+        release.withColumns(tidy)
         .withColumns({name: nfc(name) for name in texts})
         .withColumns(
             {
-                "unit_code": F.when(~code.startswith(_PLACEHOLDER_PREFIX), without_white_space(code)),
+                "unit_code": F.when(~is_placeholder, without_white_space("unit_code")),
                 "lat": F.when(swapped, F.col("lon")).otherwise(F.col("lat")),
                 "lon": F.when(swapped, F.col("lat")).otherwise(F.col("lon")),
             }
@@ -90,8 +92,10 @@ def repaired(release: DataFrame, box: Box) -> DataFrame:
 
 
 def repair_and_recheck(release: DataFrame, box: Box, output: str) -> DataFrame:
-    """Store the ``repaired`` release, check what was stored, and count each flaw before and after."""
-    stored = ReplacedTable(release.sparkSession, output).replace(repaired(release, box))
+    """Store the ``repaired`` release, check it again, and count each flaw before and after.
+
+    Each stored row also says in ``flaws_before`` what was wrong with it, so nothing is shuffled.
+    """
     texts = [name for name in register.TEXT_COLUMNS if name in release.columns]
     located = nan_as_null("lat").isNotNull() & nan_as_null("lon").isNotNull()
     flaws = {
@@ -101,16 +105,14 @@ def repair_and_recheck(release: DataFrame, box: Box, output: str) -> DataFrame:
         "code_missing": F.isnull("unit_code"),
         "out_of_bounds": located & ~box.holds(),
     }
-    flags = F.struct(*(flaw.eqNullSafe(True).alias(name) for name, flaw in flaws.items()))
-    both = release.select("row_id", flags.alias("before")).join(
-        stored.select("row_id", flags.alias("after")), "row_id"
-    )
+    mended = repaired(release.withColumn("flaws_before", names_where(flaws)), box)
+    stored = ReplacedTable(release.sparkSession, output).replace(mended)
 
     def counts(name: str) -> Column:
-        before, after = F.col(f"before.{name}"), F.col(f"after.{name}")
+        before, after = F.array_contains("flaws_before", name), F.col(name).eqNullSafe(True)
         return F.struct(F.lit(name), *map(F.count_if, (before, after, before & ~after)))
 
-    totals = both.agg(F.array(*map(counts, flaws)).alias("rules"))
+    totals = stored.withColumns(flaws).agg(F.array(*map(counts, flaws)).alias("rules"))
     return totals.select(F.inline("rules").alias("rule_name", "n_before", "n_after", "n_fixed"))
 
 
@@ -138,8 +140,30 @@ def with_agreeing_state(release: DataFrame, rulebook: Rulebook) -> DataFrame:
     return release.withColumns(found).withColumns(proper | marks).drop(*found)
 
 
+def states_by_location(
+    prior: DataFrame, current: DataFrame, rulebook: Rulebook, output: str
+) -> DataFrame:
+    """Each located row's stated_code, the predicted_code of its point, and whether they disagree.
+
+    This fills missing codes and exposes wrong ones. The map is learned from the prior release
+    alone, and the agreement on the rows that are new since then is stored as a measure of it.
+    """
+    code = trimmed("state_code")
+    stated = F.when(code.isin(list(rulebook.state_names)), code)
+    prior, current = (release.withColumn("stated_code", stated) for release in (prior, current))
+    territories = TerritoryMap.learn(prior, "stated_code", rulebook.settings.box)
+    predictions = territories.predict(current, "predicted_code").selectExpr(
+        "row_id", "stated_code", "predicted_code", "stated_code != predicted_code AS disagrees"
+    )
+    agreement = predictions.join(prior, "row_id", "left_anti").selectExpr(
+        "count(disagrees) AS n_new_rows", "avg(int(NOT disagrees)) AS agreement"
+    )
+    ReplacedTable(current.sparkSession, output, "json").replace(agreement)
+    return predictions
+
+
 def _states_by_folded_name(release: DataFrame, rulebook: Rulebook) -> dict[str, str]:
-    """Folded by Spark, so that the rulebook's names and the rows' follow the same Unicode tables."""
+    """Folded by Spark, so that these names and the rows' follow the same Unicode tables."""
     names = literal(rulebook.state_names, "map<string, array<string>>")
     spellings = (
         one_row(release.sparkSession)

@@ -11,15 +11,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate import register
-from tablegate.checks import CONTENT_CHECKS, strict
+from tablegate.checks import CONTENT_CHECKS
 from tablegate.checks.dataset import Dataset
+from tablegate.checks.evaluation import passed
+from tablegate.checks.strict import StrictProfile
 from tablegate.functions.columns import literal, lookup, once
-from tablegate.functions.headers import field_names, named_fields
+from tablegate.functions.headers import (
+    LAT_NAMES,
+    LON_NAMES,
+    field_names,
+    first_present,
+    named_fields,
+    resolved_names,
+)
 from tablegate.functions.numbers import is_number_text
 from tablegate.functions.text import blank_as_null, is_blank, nfc
 from tablegate.operators.cells import cells_of
 from tablegate.operators.ordering import highest, with_folds, with_slabs
-from tablegate.plans.suite import Suite, passed
+from tablegate.plans.suite import Suite
 from tablegate.rulebook import ColumnSpec, Rulebook
 from tablegate.sources.store import ReplacedTable
 
@@ -45,7 +54,8 @@ def validate_each(lines: DataFrame, rulebook: Rulebook, output: str) -> DataFram
     Stores ``findings`` as JSON with one folder per check, and ``verdicts`` with a row per upload.
     """
     spark = lines.sparkSession
-    data = Dataset(register.distinct_lines(lines, *register.COLUMNS), "line_no", ["upload_id"], staged=True)
+    once_each = register.distinct_lines(lines, *register.COLUMNS)
+    data = Dataset(once_each, "line_no", by=["upload_id"], staged=True)
     findings = Suite(rulebook).only(*CONTENT_CHECKS).findings(data, samples=False)
     stored = ReplacedTable(spark, f"{output}/findings", "json", ["check_name"]).replace(
         findings.drop("sample_ids").withColumn("upload_passed", passed("upload_id"))
@@ -58,14 +68,16 @@ def validate_each(lines: DataFrame, rulebook: Rulebook, output: str) -> DataFram
     return stored
 
 
-def validate_strictly(lines: DataFrame, output: str) -> GateResult:
-    """Parse all lines as one table, hold it to the strict profile and store a JSON ``summary``."""
-    needed = dict.fromkeys([*strict.REQUIRED_COLUMNS, "phone"])
-    texts = {name: blank_as_null(name) for name in needed if name in register.TEXT_COLUMNS}
-    parsed = register.with_parsed_coordinates(register.distinct_lines(lines, *needed))
+def validate_strictly(
+    lines: DataFrame, output: str, profile: StrictProfile = StrictProfile()
+) -> GateResult:
+    """Parse all lines as one table, hold it to the profile and store a JSON ``summary``."""
+    texts = {name: blank_as_null(name) for name in profile.columns if name in register.TEXT_COLUMNS}
+    parsed = register.with_parsed_coordinates(register.distinct_lines(lines, *profile.columns))
     data = Dataset(parsed.withColumns(texts), "line_no")
-    findings = Suite(Rulebook.of(), {"strict": strict.rules}).findings(data, samples=False)
-    summary = findings.select("rule_name", "severity", "n", passed("check_name").alias("gate_passed"))
+    findings = Suite(Rulebook.of(), {"strict": profile.rules}).findings(data, samples=False)
+    gate = passed("check_name").alias("gate_passed")
+    summary = findings.select("rule_name", "severity", "n", gate)
     stored = ReplacedTable(lines.sparkSession, f"{output}/summary", "json").replace(summary)
     return GateResult(stored, stored.first()["gate_passed"])
 
@@ -101,7 +113,10 @@ def missing_rates(lines: DataFrame, uploads: DataFrame, limits: Mapping[str, flo
     per_upload = (
         register.distinct_lines(lines, *blanks)
         .groupBy("upload_id")
-        .agg(F.count("*").alias("n_rows"), *(F.count_if(name).alias(name) for name in register.COLUMNS))
+        .agg(
+            F.count("*").alias("n_rows"),
+            *(F.count_if(name).alias(name) for name in register.COLUMNS),
+        )
     )
     per_sender = (
         per_upload.join(uploads.select("upload_id", "sender"), "upload_id", "left")
@@ -117,6 +132,22 @@ def missing_rates(lines: DataFrame, uploads: DataFrame, limits: Mapping[str, flo
     )
 
 
+def resolved_headers(uploads: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:
+    """Each upload's field names with aliases renamed, and the fields that hold its coordinates."""
+    names = F.col("names")
+    return (
+        uploads.withColumn("names", field_names("header_fields"))
+        .withColumn("resolved_names", resolved_names(names, specs))
+        .select(
+            "upload_id",
+            "resolved_names",
+            F.expr("size(filter(resolved_names, (name, i) -> name != names[i])) AS n_renamed"),
+            first_present(names, LAT_NAMES).alias("lat_field"),
+            first_present(names, LON_NAMES).alias("lon_field"),
+        )
+    )
+
+
 def against_expectations(
     lines: DataFrame, uploads: DataFrame, specs: Sequence[ColumnSpec]
 ) -> DataFrame:
@@ -142,10 +173,10 @@ def against_expectations(
 
 
 def header_changes(uploads: DataFrame) -> DataFrame:
-    """The uploads whose columns, their order or their types differ from the sender's previous one."""
+    """The uploads whose columns, order or types differ from their sender's previous upload."""
     order = ["received_at", "upload_id"]
     known = with_slabs(uploads, order).dropna(subset=["sender", "header_fields"])
-    headers = known.select("sender", *order, "slab", once(named_fields("header_fields")).alias("fields"))
+    headers = known.withColumn("fields", once(named_fields("header_fields")))
     previous = highest(F.struct(*order, "fields"))
     paired = with_folds(headers, ["sender"], order, before={"previous": previous})
 

@@ -24,15 +24,12 @@ def import_passing_uploads(
     spark = lines.sparkSession
     production = AppendedTable(spark, f"{output}/production")
     typed = register.with_parsed_coordinates(lines)
-    decisions = _decisions(uploads, typed, rulebook).withColumn("is_due", F.expr("decision = 'imported'"))
-    if production.exists():
-        decisions = _with_imported(decisions, production)
-        decisions = decisions.withColumn("is_due", F.expr("is_due AND n_imported = 0")).drop("n_imported")
-    decisions = materialize(decisions)
-
-    flagged = attach(typed, decisions.select("upload_id", "n_rows", "is_due"), ["upload_id"], "n_rows")
-    production.append(flagged.where("is_due").select(lines.columns).distinct())
-    recorded = _with_imported(decisions.drop("is_due"), production)
+    decisions = materialize(_decisions(uploads, typed, rulebook))
+
+    earlier = _with_imported(decisions, production)
+    due = attach(typed, earlier, ["upload_id"], "n_rows").where("decision = 'imported'")
+    production.append(due.where("n_imported = 0").select(lines.columns).distinct())
+    recorded = _with_imported(decisions, production)
     return ReplacedTable(spark, f"{output}/decisions").replace(recorded)
 
 
@@ -58,6 +55,8 @@ def _decisions(uploads: DataFrame, typed: DataFrame, rulebook: Rulebook) -> Data
 
 
 def _with_imported(decisions: DataFrame, production: AppendedTable) -> DataFrame:
+    if not production.exists():
+        return decisions.withColumn("n_imported", F.lit(0))
     held = production.read().groupBy("upload_id").agg(F.count("*").alias("n_imported"))
     return decisions.join(held, "upload_id", "left").fillna(0, ["n_imported"])
 
@@ -89,11 +88,11 @@ class MergedRegister:
 
     def merge(self, lines: DataFrame, batch_id: int) -> None:
         """Apply a batch of delivered lines. Ids rise from 1, and a repeated one changes nothing."""
-        rows = register.with_parsed_coordinates(lines).withColumn("row_id", F.lit(None).cast("bigint"))
+        rows = register.with_parsed_coordinates(lines).selectExpr("*", "bigint(NULL) AS row_id")
         self._table.upsert(self._set_uncoded_aside(rows, batch_id), batch_id)
 
     def publish(self) -> DataFrame:
-        """Fold the batches into one table, check its key, and return it with each row's ``outcome``."""
+        """Fold the batches into one table, check its key, and return it with an ``outcome``."""
         self._table.compact()
         rows = self._table.read()
         require_unique(rows, "code_key")

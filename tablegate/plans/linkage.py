@@ -16,7 +16,8 @@ from tablegate import register
 from tablegate.functions.columns import literal
 from tablegate.functions.geo import WORLD, distance_km
 from tablegate.functions.text import digits_only, folded
-from tablegate.operators.skew import attach, suffixed, tiled_join
+from tablegate.operators.skew import look_up, suffixed, tiled_join
+from tablegate.sources.store import ReplacedTable
 from tablegate.sources.workspace import materialize
 
 _MATCH_KEYS = (
@@ -48,15 +49,16 @@ class Linker:
 
     @classmethod
     def train(cls, prior: DataFrame, current: DataFrame) -> "Linker":
-        """Index the current release, and learn from linking the prior one, where row_id is the truth."""
+        """Index the current release, and learn by linking the prior one, with row_id as truth."""
         entries = materialize(_records(current, ["row_id"]))
         keys = _match_keys(entries, ["row_id"])
         holders = materialize(keys.groupBy("key").agg(F.min("row_id").alias("matched_row_id")))
 
         pairs = _compared(materialize(_records(prior, ["row_id"])), ["row_id"], entries, holders)
         # There are only a few thousand combinations of levels, and they are all the fit needs.
-        patterns = pairs.groupBy(*_LEVELS).agg(F.count("*"), F.expr("count_if(row_id = matched_row_id)"))
-        return cls(entries, holders, *_fit(np.array(patterns.collect()).reshape(-1, len(_LEVELS) + 2)))
+        n_true = F.count_if(F.col("row_id") == F.col("matched_row_id"))
+        patterns = pairs.groupBy(*_LEVELS).agg(F.count("*"), n_true).collect()
+        return cls(entries, holders, *_fit(np.reshape(sorted(patterns), (-1, len(_LEVELS) + 2))))
 
     def link(self, rows: DataFrame, ids: Sequence[str], min_confidence: float = 0.5) -> DataFrame:
         """The ``ids`` of each row with its matched_row_id and confidence, or nulls."""
@@ -76,18 +78,27 @@ class Linker:
         return records.select(*ids).join(best, list(ids), "left")
 
 
+def link_lines(lines: DataFrame, prior: DataFrame, current: DataFrame, output: str) -> DataFrame:
+    """Train on two releases, and store and return the ``links`` of the delivered lines.
+
+    The codes, which the model never sees, then serve as a test whose result goes to ``accuracy``.
+    """
+    spark = lines.sparkSession
+    records = register.with_parsed_coordinates(register.distinct_lines(lines, *Linker.COLUMNS))
+    links = Linker.train(prior, current).link(records, register.LINE_KEY)
+    stored = ReplacedTable(spark, f"{output}/links").replace(links)
+    accuracy = accuracy_on_coded_lines(stored, lines, current)
+    ReplacedTable(spark, f"{output}/accuracy", "json").replace(accuracy)
+    return stored
+
+
 def accuracy_on_coded_lines(links: DataFrame, lines: DataFrame, release: DataFrame) -> DataFrame:
     """The shares of right and wrong links among lines whose code and town name exactly one row."""
     keys = ["code_key", "town"]
     code = register.valid_code().alias("code_key")
     coded = register.distinct_lines(lines, code, "town")
-    truths = (
-        release.select(code, "town", "row_id")
-        .unionByName(coded.select(keys), allowMissingColumns=True)
-        .groupBy(keys)
-        .agg(F.expr("if(count(row_id) = 1, min(row_id), NULL) AS true_id"), F.count("*").alias("n"))
-    )
-    known = attach(coded, truths, keys, "n").where("true_id IS NOT NULL")
+    holders = release.groupBy(code, "town").agg(F.min("row_id"), F.count("*"))
+    known = look_up(coded, holders.toDF(*keys, "true_id", "n"), keys).where("n = 1")
     return known.join(links, list(register.LINE_KEY)).selectExpr(
         "count(*) AS n_known",
         "try_divide(count_if(matched_row_id = true_id), count(*)) AS right_share",
@@ -123,7 +134,9 @@ def _match_keys(records: DataFrame, ids: Sequence[str]) -> DataFrame:
         return f"if({given}, xxhash64({number}, {', '.join(fields)}), NULL)"
 
     keys = ", ".join(key(number, fields) for number, fields in enumerate(_MATCH_KEYS))
-    identifiable = records.where("coalesce(name, string(lat), string(address), string(phone)) IS NOT NULL")
+    identifiable = records.where(
+        "coalesce(name, string(lat), string(address), string(phone)) IS NOT NULL"
+    )
     return identifiable.selectExpr(*ids, f"explode(array({keys})) AS key").where("key IS NOT NULL")
 
 
@@ -133,12 +146,16 @@ def _compared(
     """Each record with each of its candidates, as the level to which every field agrees."""
     proposed = tiled_join(_match_keys(records, ids), holders, "key")
     candidates = proposed.groupBy(*ids).agg(F.collect_set("matched_row_id").alias("candidates"))
-    wanted = suffixed(records, "_a", ids).join(candidates, list(ids))
-    wanted = materialize(wanted.withColumn("matched_row_id", F.explode("candidates")).drop("candidates"))
+    wanted = materialize(
+        suffixed(records, "_a", ids)
+        .join(candidates, list(ids))
+        .withColumn("matched_row_id", F.explode("candidates"))
+        .drop("candidates")
+    )
     offered = suffixed(entries, "_b").withColumnRenamed("row_id_b", "matched_row_id")
 
     def level(name: str, *tests: Column) -> Column:
-        """Level 1 for a pair that passes no test, and one more for each; the strictest comes last."""
+        """Level 1 for a pair that passes no test, and one more for each; the strictest is last."""
         cases = F.when(F.isnull(f"{name}_a") | F.isnull(f"{name}_b"), 0)
         for number, test in reversed(list(enumerate(tests, 2))):
             cases = cases.when(test, number)
@@ -163,7 +180,8 @@ def _compared(
 def _fit(patterns: np.ndarray) -> tuple[float, dict[str, list[float]]]:
     """Ridge logistic regression, by Newton's method, on rows of (levels..., pairs, true pairs)."""
     n_pairs, n_true = patterns[:, -2], patterns[:, -1]
-    indicators = [patterns[:, [i]] == np.arange(1, top + 1) for i, top in enumerate(_LEVELS.values())]
+    tops = enumerate(_LEVELS.values())
+    indicators = [patterns[:, [field]] == np.arange(1, top + 1) for field, top in tops]
     features = np.hstack([np.ones((len(patterns), 1)), *indicators])
     penalty = _RIDGE * np.eye(features.shape[1])
 

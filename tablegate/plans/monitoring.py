@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate import register
@@ -115,15 +115,17 @@ class DailyHistory:
         if done := self.done_days():
             # Codes left by a run that stopped before storing its results do not count as seen.
             seen = self._codes.read().where(_is_among(done)).toDF("seen_key", "seen_on")
-            codes = codes.join(seen, F.expr("code_key = seen_key AND seen_on < received_on"), "left_anti")
+            earlier = F.expr("code_key = seen_key AND seen_on < received_on")
+            codes = codes.join(seen, earlier, "left_anti")
         batch_id = self._codes.next_number()
         self._codes.append(codes, batch_id)
         return self._codes.read_batch(batch_id)
 
 
-def _days(rows: DataFrame, day) -> list[date]:
+def _days(rows: DataFrame, day: Column) -> list[date]:
     return sorted(row[0] for row in rows.select(day).distinct().collect())
 
 
-def _is_among(days: list[date]):
-    return F.array_contains(literal([str(day) for day in days], "array<date>"), F.col("received_on"))
+def _is_among(days: list[date]) -> Column:
+    listed = literal([day.isoformat() for day in days], "array<date>")
+    return F.array_contains(listed, F.col("received_on"))

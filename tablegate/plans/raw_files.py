@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tablegate import register
 from tablegate.checks.dataset import Dataset
+from tablegate.checks.evaluation import passed
 from tablegate.functions.columns import literal
 from tablegate.functions.numbers import is_number_text
 from tablegate.functions.text import without_white_space
-from tablegate.plans.suite import Suite, passed
+from tablegate.plans.suite import Suite
 from tablegate.rulebook import ColumnSpec, spellings_of
 from tablegate.sources.csv_text import csv_headers, csv_records, has_csv_suffix
 from tablegate.sources.store import ReplacedTable
@@ -57,13 +58,14 @@ def gate_csv(csv_files: DataFrame, specs: Sequence[ColumnSpec], output: str) ->
     measured["n_required_absent"] = F.size(absent).cast("bigint")
     faults = ["n_overlong", "n_required_absent", "n_non_numeric", "n_repeated"]
     readable, clean = F.isnotnull("header"), F.greatest(*faults) == 0
+    status = F.when(clean, "passed").when(readable, "failed").otherwise("unreadable")
     results = (
         csv_headers(csv_files)
         .join(per_file, "file_id", "left")
         .withColumns({name: F.when(readable, value) for name, value in measured.items()})
         .select(
             "file_id",
-            F.when(clean, "passed").when(readable, "failed").otherwise("unreadable").alias("status"),
+            status.alias("status"),
             F.when(clean, 0).when(readable, 2).otherwise(1).alias("exit_code"),
             "n_rows",
             *faults,

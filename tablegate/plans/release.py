@@ -18,7 +18,7 @@ from tablegate.reports.stored import FINDING_MEMBERS, parse_reports
 from tablegate.rulebook import Pin, Rulebook
 from tablegate.session import one_row
 from tablegate.sources import files
-from tablegate.sources.tables import ReadOptions, read_table
+from tablegate.sources.tables import ReadOptions, read_table, with_proper_names
 
 REPORT_FORMATS = ("json", "markdown", "junit")
 
@@ -26,10 +26,15 @@ REPORT_FORMATS = ("json", "markdown", "junit")
 def open_release(
     spark: SparkSession, path: str, rulebook: Rulebook, options: ReadOptions = ReadOptions()
 ) -> Dataset:
-    """A release as a dataset, with the columns that are expected to be numbers read as such."""
-    floats = [spec for spec in rulebook.column_specs if spec.expected_type == "float"]
-    numeric = [name for spec in floats for name in spec.spellings]
-    return Dataset(read_table(spark, path, options, numeric), options.id_column)
+    """A release as a dataset, with the columns that are expected to be numbers read as such.
+
+    The schema check sees the header as it is, and the others see the columns' proper names.
+    """
+    specs = rulebook.column_specs
+    numeric = [name for spec in specs if spec.expected_type == "float" for name in spec.spellings]
+    rows = read_table(spark, path, options, numeric)
+    header = Dataset(rows, options.id_column).headers()
+    return Dataset(with_proper_names(rows, specs), options.id_column, headers=header)
 
 
 def write_pin(data: Dataset, rulebook: Rulebook, path: str) -> Pin:
@@ -47,12 +52,8 @@ def validate(data: Dataset, suite: Suite, name: str, top_values: int = 0) -> Run
     """Run the suite on one table. ``top_values`` costs a further pass to name the worst values."""
     started_at, clock = datetime.now(UTC), time.monotonic()
     findings = suite.run(data)
-    worst = {}
-    if top_values:
-        could_not_run = {f.check_name for f in findings if f.rule_name == FAILED_CHECK}
-        for row in suite.without(*could_not_run).offenders(data, top_values).collect():
-            listed = [{"value": entry.value, "n": entry.n} for entry in row.top_values]
-            worst[row.check_name, row.rule_name] = {"n_distinct": row.n_distinct, "top_values": listed}
+    could_not_run = {f.check_name for f in findings if f.rule_name == FAILED_CHECK}
+    worst = _worst_values(data, suite.without(*could_not_run), top_values) if top_values else {}
     return RunReport(
         data_file=name,
         started_at=started_at,
@@ -66,14 +67,18 @@ def validate(data: Dataset, suite: Suite, name: str, top_values: int = 0) -> Run
 
 
 def write_reports(
-    spark: SparkSession, report: RunReport, output: str, formats: Sequence[str] = ("json", "markdown")
+    spark: SparkSession,
+    report: RunReport,
+    output: str,
+    formats: Sequence[str] = ("json", "markdown"),
 ) -> str:
     """Write a run's reports to a new folder below ``output``, and return that folder."""
     if unknown := [name for name in formats if name not in REPORT_FORMATS]:
         raise ValueError(f"unknown report format {unknown[0]}")
     report_json = report.to_json()
     documents = {"report.json": report_json} if "json" in formats else {}
-    parsed = parse_reports(one_row(spark).select(F.lit(report_json).alias("report_json")), FINDING_MEMBERS)
+    as_table = one_row(spark).select(F.lit(report_json).alias("report_json"))
+    parsed = parse_reports(as_table, FINDING_MEMBERS)
     if "markdown" in formats:
         documents |= dict(markdown_pages(parsed).select("file_name", "markdown").collect())
     if "junit" in formats:
@@ -83,3 +88,13 @@ def write_reports(
     for file_name, text in documents.items():
         files.write_text(spark, f"{folder}/{file_name}", text)
     return folder
+
+
+def _worst_values(data: Dataset, suite: Suite, limit: int) -> dict[tuple[str, str], dict]:
+    return {
+        (row.check_name, row.rule_name): {
+            "n_distinct": row.n_distinct,
+            "top_values": [{"value": entry.value, "n": entry.n} for entry in row.top_values],
+        }
+        for row in suite.offenders(data, limit).collect()
+    }

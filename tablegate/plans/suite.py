@@ -1,36 +1,20 @@
-"""Running checks together, in as few passes over the data as their rules allow."""
+"""A suite of named checks: choosing them, running them together and containing their failures."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from dataclasses import dataclass, field, replace
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablegate.checks import STANDARD_CHECKS, Check
+from tablegate.checks import STANDARD_CHECKS, Check, evaluation
 from tablegate.checks.dataset import Dataset
-from tablegate.checks.rules import Grade, RowRule, Rule, TableRule, tally
-from tablegate.functions.columns import literal
-from tablegate.operators.ranking import totals_and_leaders
-from tablegate.operators.skew import attach
+from tablegate.checks.rules import Grade, Rule, TableRule
 from tablegate.rulebook import Rulebook
-from tablegate.sources.workspace import materialize
 
 FAILED_CHECK = "check_failed"
 
-_GRADES = "array<struct<channel: string, severity: string, above: bigint, above_share: double>>"
-_CATALOG = (
-    "array<struct<check_name: string, rule_name: string, column_name: string, message: string,"
-    f" samples: int, grades: {_GRADES}>>"
-)
-_BLAME = "struct<check_name: string, rule_name: string, column_name: string, value: string>"
-_OPTIONAL_MEASURES = {"subject": "string", "sample_ids": "array<bigint>", "details": "string"}
-_ROW_COUNT = -1
-
-_NamedRules = Sequence[tuple[str, Rule]]
 _Result = TypeVar("_Result")
 _log = logging.getLogger(__name__)
 
@@ -39,8 +23,8 @@ _log = logging.getLogger(__name__)
 class Suite:
     """Named checks and the rulebook that they go by.
 
-    A check that cannot run does not stop the others. It gets the BLOCKER error ``check_failed``,
-    whose message says why.
+    Among findings, a check that cannot run does not stop the others. It gets the BLOCKER error
+    ``check_failed``, whose message says why.
     """
 
     rulebook: Rulebook
@@ -70,182 +54,74 @@ class Suite:
         After the dataset's ``by`` columns come check_name, rule_name, channel, severity, n, n_rows
         (of the table), column_name, message, sample_ids and details (JSON).
         """
-        return self._isolating(data, lambda rules: _findings(data, rules, samples))
+        return self._isolating(data, lambda rules: evaluation.findings(data, rules, samples))
 
     def run(self, data: Dataset, samples: bool = True) -> list[Row]:
-        """The ``findings`` of a single table, computed now; also isolates checks that fail late."""
+        """The ``findings`` of one table, computed now. This also contains failures at run time."""
         if data.by:
             raise ValueError("the findings of many tables belong in a DataFrame: use findings()")
-        return self._isolating(data, lambda rules: _findings(data, rules, samples).collect())
-
-    def violations(self, data: Dataset, among: Callable[[Rule], bool] = lambda rule: True) -> DataFrame:
-        """Every row with each rule that it breaks, and the channel and severity of that finding."""
-        rules = [(name, rule) for name, rule in self._all_rules(data) if among(rule)]
-        passes = (kind.hits(data, members) for kind, members in _passes(dict(enumerate(r for _, r in rules))))
-        nothing = data.rows.select(*data.row_key, F.lit(0).alias("rule_no")).where(F.lit(False))
-        hits = materialize(_union([nothing, *(found for found in passes if found is not None)]))
-        measures = _union([tally(data, hits), TableRule.measure(data, _row_count())])
-        labels = ["check_name", "rule_name", "channel", "severity"]
-        keys = [*data.by, "rule_no"]
-        graded = _graded(data, rules, measures).select(*keys, *labels, "n")
-        return attach(hits, graded, keys, "n").select(*data.row_key, *labels)
+        return self._isolating(
+            data, lambda rules: evaluation.findings(data, rules, samples).collect()
+        )
+
+    def violations(self, data: Dataset, ignoring: Sequence[str] = ()) -> DataFrame:
+        """Each row's key with the check_name, rule_name, channel and severity of what it breaks."""
+        rules = [rule for rule in self._all_rules(data) if rule.name not in ignoring]
+        return evaluation.violations(data, rules)
 
     def offenders(self, data: Dataset, limit: int = 10) -> DataFrame:
         """The values that break each row rule most often.
 
-        Per table and rule: n, n_distinct, and ``top_values`` with at most ``limit`` entries of value,
-        n and first_id, by falling count and then by first row.
+        Per table and rule: n, n_distinct, and ``top_values`` with at most ``limit`` entries of
+        value, n and first_id, by falling count and then by first row.
         """
-        blamed = [
-            F.when(rule.broken, F.struct(*map(F.lit, (name, rule.name, rule.column)), rule.value).cast(_BLAME))
-            for name, rule in self._all_rules(data)
-            if isinstance(rule, RowRule) and rule.value is not None
-        ]
-        groups = [*data.by, "check_name", "rule_name", "column_name"]
-        values = (
-            data.rows.select(*data.row_key, F.inline(F.array(*blamed).cast(f"array<{_BLAME}>")))
-            .where("rule_name IS NOT NULL")
-            .groupBy(*groups, "value")
-            .agg(F.count("*").alias("n"), F.min(data.id_column).alias("first_id"))
-        )
-        entry = F.struct("value", "n", "first_id").alias("entry")
-        ranked = F.struct(-F.col("n"), "first_id", entry)
-        totals = {"n": F.col("n"), "n_distinct": F.lit(1)}
-        return totals_and_leaders(values, groups, totals, ranked, limit).select(
-            *groups, *totals, F.col("leaders.entry").alias("top_values")
-        )
+        return evaluation.offenders(data, self._all_rules(data), limit)
 
     def _require(self, names: Iterable[str]) -> None:
         if unknown := [name for name in names if name not in self.checks]:
             raise ValueError(f"unknown check {unknown[0]}; there are {', '.join(self.checks)}")
 
-    def _rules(self, name: str, data: Dataset) -> _NamedRules:
+    def _rules(self, check: str, data: Dataset) -> list[Rule]:
         overrides = self.rulebook.settings.severity_overrides
 
-        def overridden(rule: Rule) -> Rule:
-            if rule.name not in overrides:
-                return rule
-            grades = [replace(grade, severity=overrides[rule.name]) for grade in rule.grades]
-            return replace(rule, grades=grades)
+        def adopted(rule: Rule) -> Rule:
+            severity = overrides.get(rule.name)
+            grades = [replace(grade, severity=severity or grade.severity) for grade in rule.grades]
+            return replace(rule, check=check, grades=grades)
 
-        return [(name, overridden(rule)) for rule in self.checks[name](data, self.rulebook)]
+        return [adopted(rule) for rule in self.checks[check](data, self.rulebook)]
 
-    def _all_rules(self, data: Dataset) -> _NamedRules:
-        return [pair for name in self.check_names for pair in self._rules(name, data)]
+    def _all_rules(self, data: Dataset) -> list[Rule]:
+        return [rule for check in self.check_names for rule in self._rules(check, data)]
+
+    def _isolating(self, data: Dataset, evaluate: Callable[[list[Rule]], _Result]) -> _Result:
+        """Evaluate all checks at once; if that fails, find the culprits by trying each alone."""
+
+        def usable_rules(trial: Callable[[list[Rule]], object]) -> list[Rule]:
+            usable = []
+            for check in self.check_names:
+                try:
+                    trial(rules := self._rules(check, data))
+                except Exception as error:
+                    rules = [_failure(check, error)]
+                usable += rules
+            return usable
 
-    def _isolating(self, data: Dataset, evaluate: Callable[[_NamedRules], _Result]) -> _Result:
-        """Evaluate all checks at once. If that fails, try each alone and go on without the culprits."""
         try:
-            return evaluate(self._all_rules(data))
+            return evaluate(usable_rules(trial=lambda rules: None))
         except Exception:
             _log.warning("the checks failed together and are now tried one by one")
-        usable = []
-        for name in self.check_names:
-            try:
-                rules = self._rules(name, data)
-                evaluate(rules)
-            except Exception as error:
-                _log.warning("check %s could not run", name, exc_info=True)
-                rules = [(name, _failure(error))]
-            usable.extend(rules)
-        return evaluate(usable)
-
-
-def passed(*by: str) -> Column:
-    """For findings: true where no finding with the same ``by`` values is in channel error."""
-    return ~F.bool_or(F.col("channel").eqNullSafe("error")).over(Window.partitionBy(*by))
-
+        return evaluate(usable_rules(trial=evaluate))
 
-def detail(name: str, data_type: str = "string") -> Column:
-    """For findings: one member of ``details``, or null."""
-    return F.from_json("details", f"{name} {data_type}")[name].alias(name)
 
-
-def grade_of(grades: Column | Sequence[Grade], n: Column, n_rows: Column) -> Column:
-    """The first of the grades whose limits n exceeds, as a struct; null if there is none."""
-    if not isinstance(grades, Column):
-        grades = literal([asdict(grade) for grade in grades], _GRADES)
-
-    def applies(grade: Column) -> Column:
-        share = grade["above_share"]
-        return (n > grade["above"]) & (share.isNull() | (F.try_divide(n, n_rows) > share))
-
-    return F.get(F.filter(grades, applies), 0)
-
-
-def _failure(error: Exception) -> Rule:
-    reason = str(error).strip().partition("\n")[0]
+def _failure(check: str, error: Exception) -> Rule:
+    reason = f"{type(error).__name__}: " + str(error).strip().partition("\n")[0]
+    _log.warning("check %s could not run: %s", check, reason)
+    _log.debug("where check %s failed", check, exc_info=error)
     return TableRule(
+        check=check,
         name=FAILED_CHECK,
         grades=[Grade("error", "BLOCKER")],
-        message=f"the check could not run: {type(error).__name__}: {reason}",
+        message=f"the check could not run: {reason}",
         aggregate=F.lit(1),
     )
-
-
-def _row_count() -> dict[int, TableRule]:
-    return {_ROW_COUNT: TableRule(name="n_rows", grades=[], aggregate=F.count("*"))}
-
-
-def _passes(rules: Mapping[int, Rule]) -> list[tuple[type[Rule], dict[int, Rule]]]:
-    together = defaultdict(dict)
-    for number, rule in rules.items():
-        together[type(rule), rule.shared_pass][number] = rule
-    return [(kind, members) for (kind, _), members in together.items()]
-
-
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def _findings(data: Dataset, rules: _NamedRules, samples: bool) -> DataFrame:
-    numbered = _row_count()
-    for number, (_, rule) in enumerate(rules):
-        numbered[number] = rule if samples and rule.samples else rule.without_samples()
-    measures = _union(kind.measure(data, members) for kind, members in _passes(numbered))
-    return _graded(data, rules, measures).drop("rule_no")
-
-
-def _graded(data: Dataset, rules: _NamedRules, measures: DataFrame) -> DataFrame:
-    """Turn measures into findings. A table has only as many measures as there are rules."""
-    catalog = [
-        {
-            "check_name": name,
-            "rule_name": rule.name,
-            "column_name": rule.column,
-            "message": rule.message,
-            "samples": rule.samples,
-            "grades": [asdict(grade) for grade in rule.grades],
-        }
-        for name, rule in rules
-    ]
-    optional = [
-        name if name in measures.columns else F.lit(None).cast(data_type).alias(name)
-        for name, data_type in _OPTIONAL_MEASURES.items()
-    ]
-    n = F.col("n")
-    return (
-        measures.groupBy(*data.by)
-        .agg(
-            F.max(F.when(F.col("rule_no") == _ROW_COUNT, n)).alias("n_rows"),
-            F.collect_list(F.struct("rule_no", "n", *optional)).alias("measures"),
-        )
-        .select(*data.by, "n_rows", F.inline(F.sort_array("measures")))
-        .withColumn("rule", F.get(literal(catalog, _CATALOG), "rule_no"))
-        .withColumn("grade", grade_of(F.col("rule.grades"), n, F.col("n_rows")))
-        .where("grade IS NOT NULL")
-        .selectExpr(
-            *data.by,
-            "rule_no",
-            "rule.check_name",
-            "concat_ws(':', rule.rule_name, subject) AS rule_name",
-            "grade.channel",
-            "grade.severity",
-            "n",
-            "n_rows",
-            "coalesce(subject, rule.column_name) AS column_name",
-            "replace(rule.message, '{n}', string(n)) AS message",
-            "coalesce(slice(sample_ids, 1, rule.samples), array()) AS sample_ids",
-            "details",
-        )
-    )

@@ -1,4 +1,4 @@
-"""Ready-made jobs on the facility register. Each takes ``(spark, data_dir)`` and returns a DataFrame.
+"""Ready-made jobs on the facility register, as functions of ``(spark, data_dir)`` to a DataFrame.
 
 ``data_dir`` holds one ``<table>.parquet`` for each table that the README describes. Jobs that store
 something do so in a new folder below ``spark.checkpoint.dir``; to choose the place, call the

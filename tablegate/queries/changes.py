@@ -1,87 +1,53 @@
 """Jobs that tell whether and where data has changed: fingerprints and differences."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablegate import register
-from tablegate.operators import diff, fingerprints
-from tablegate.operators.skew import attach
-from tablegate.queries.tables import load, load_spread
-from tablegate.sources.store import ReplacedTable
-from tablegate.sources.workspace import materialize, new_folder
+from tablegate.operators import diff
+from tablegate.operators.fingerprints import changed_groups
+from tablegate.plans import resends
+from tablegate.queries.tables import Tables
+from tablegate.register import STABLE_COLUMNS
+from tablegate.sources.workspace import new_folder
 
 
 def compare_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two releases compared by row position: change in rows and columns, and differing cells."""
-    return diff.compare_by_position(*_releases(spark, data_dir), "row_id")
+    """The two releases compared by row position: added rows and columns, and differing cells."""
+    tables = Tables(spark, data_dir, light=True)
+    return diff.compare_by_position(tables.prior_release, tables.release, "row_id")
 
 
 def release_diff_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows added, removed and changed since the release before, with the changed columns."""
-    return diff.changed_rows(*_releases(spark, data_dir), "row_id")
+    tables = Tables(spark, data_dir, light=True)
+    return diff.changed_rows(tables.prior_release, tables.release, "row_id")
 
 
 def release_diff_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column, how many cells were filled, emptied or altered since the release before."""
-    return diff.changed_cells(*_releases(spark, data_dir), "row_id")
+    tables = Tables(spark, data_dir, light=True)
+    return diff.changed_cells(tables.prior_release, tables.release, "row_id")
 
 
 def stable_field_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stable fields of both releases fingerprinted by state, to show which need checking again."""
-    prior, current = (load_spread(spark, data_dir, name) for name in ("facilities_prior", "facilities"))
-    return fingerprints.changed_groups(prior, current, register.STABLE_COLUMNS, ["state_code"])
+    """The stable fields of both releases fingerprinted by state, to show which to check again."""
+    tables = Tables(spark, data_dir)
+    return changed_groups(tables.prior_release, tables.release, STABLE_COLUMNS, ["state_code"])
 
 
 def upload_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored fingerprint of each delivered file, and the first file with the same content."""
-    prints = fingerprints.fingerprints_of_digests(_line_digests(spark, data_dir), register.COLUMNS, ["upload_id"])
-    stored = ReplacedTable(spark, new_folder(spark, "upload_fingerprints")).replace(prints)
-    compared = fingerprints.with_first_equal(stored, "upload_id")
-    return compared.select("upload_id", "n_rows", "first_equal_id", "digest")
+    output = new_folder(spark, "upload_fingerprints")
+    prints = resends.fingerprint_uploads(Tables(spark, data_dir).lines, output)
+    return prints.select("upload_id", "n_rows", "first_equal_id", "digest")
 
 
 def verify_resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file sent again equals its original, and by how many rows the two differ."""
-    lines = _line_digests(spark, data_dir).selectExpr("upload_id AS id", "unhex(row_digest) AS item")
-    claims = load(spark, data_dir, "uploads").selectExpr("upload_id AS id", "resend_of AS other_id")
-    return diff.multiset_differences(lines, claims.where("other_id IS NOT NULL")).selectExpr(
-        "id AS upload_id",
-        "other_id AS resend_of",
-        "n_only_own AS n_only_resent",
-        "n_only_other AS n_only_original",
-        "n_only_own + n_only_other = 0 AS identical",
-        "if(n_only_own + n_only_other = 0, NULL, 'BLOCKER') AS severity",
-    )
+    tables = Tables(spark, data_dir)
+    return resends.verify_resends(tables.lines, tables.uploads)
 
 
 def column_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short digest of each column of each file, and whether it is the same as in its original."""
-    lines = register.distinct_lines(load_spread(spark, data_dir, "upload_rows"), *register.COLUMNS)
-    per_upload = materialize(
-        fingerprints.column_digests(lines, register.COLUMNS, ["upload_id"], "line_no")
-        .groupBy("upload_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("column_name", "digest"))).alias("digests"))
-    )
-    claims = load(spark, data_dir, "uploads").select("upload_id", "resend_of").dropna()
-    originals = claims.groupBy("resend_of").count().join(per_upload.toDF("resend_of", "original"), "resend_of", "left")
-    # The full digests are compared, since among millions of files eight digits would collide.
-    return (
-        per_upload.join(attach(claims, originals, ["resend_of"], "count"), "upload_id", "left")
-        .selectExpr("upload_id", "original", "explode(digests) AS (column_name, full_digest)")
-        .selectExpr(
-            "upload_id",
-            "column_name",
-            "left(full_digest, 8) AS digest",
-            "full_digest = original[column_name] AS same_as_original",
-        )
-    )
-
-
-def _releases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load(spark, data_dir, "facilities_prior"), load(spark, data_dir, "facilities")
-
-
-def _line_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = load_spread(spark, data_dir, "upload_rows")
-    digest = fingerprints.row_digest(lines.schema[name] for name in register.COLUMNS)
-    return register.distinct_lines(lines, digest.alias("row_digest"))
+    tables = Tables(spark, data_dir)
+    return resends.compare_columns(tables.lines, tables.uploads)

@@ -1,81 +1,64 @@
 """Jobs on delivered files: their headers, their lines and their raw CSV text."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablegate.functions.headers import LAT_NAMES, LON_NAMES, field_names, first_present, resolved_names
 from tablegate.plans import deliveries, raw_files
-from tablegate.queries.tables import load, load_spread
-from tablegate.rulebook import Rulebook, Settings
+from tablegate.queries.tables import Tables
 from tablegate.sources.workspace import new_folder
 
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content checks on every delivered file at once, with findings and a verdict per file."""
-    lines, rulebook = load_spread(spark, data_dir, "upload_rows"), Rulebook.from_tables(spark, data_dir)
-    findings = deliveries.validate_each(lines, rulebook, new_folder(spark, "validate_uploads"))
-    return findings.select(
+    tables, output = Tables(spark, data_dir), new_folder(spark, "validate_uploads")
+    return deliveries.validate_each(tables.lines, tables.rulebook, output).select(
         "upload_id", "check_name", "rule_name", "channel", "severity", "n", "upload_passed"
     )
 
 
 def validate_strict_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delivered lines, parsed, against the strict rules; any breach closes the gate."""
-    lines = load_spread(spark, data_dir, "upload_rows")
-    return deliveries.validate_strictly(lines, new_folder(spark, "validate_strict_profile")).summary
+    output = new_folder(spark, "validate_strict_profile")
+    return deliveries.validate_strictly(Tables(spark, data_dir).lines, output).summary
 
 
 def normalize_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines as a clean table: trimmed text in form NFC, and numeric coordinates."""
-    lines = load_spread(spark, data_dir, "upload_rows")
-    return deliveries.normalize(lines, new_folder(spark, "normalize_uploads"))
+    output = new_folder(spark, "normalize_uploads")
+    return deliveries.normalize(Tables(spark, data_dir).lines, output)
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV files with differing headers and separators as one table with the proper column names."""
-    specs = Rulebook.from_tables(spark, data_dir).column_specs
-    output = new_folder(spark, "ingest_csv_files")
-    return raw_files.ingest_csv(load(spark, data_dir, "csv_files"), specs, output)
+    tables, output = Tables(spark, data_dir), new_folder(spark, "ingest_csv_files")
+    return raw_files.ingest_csv(tables.csv_files, tables.rulebook.column_specs, output)
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV file judged as unreadable, failed or passed, with an exit code and its faults."""
-    specs = Rulebook.from_tables(spark, data_dir).column_specs
-    output = new_folder(spark, "validate_csv_files")
-    return raw_files.gate_csv(load(spark, data_dir, "csv_files"), specs, output)
+    tables, output = Tables(spark, data_dir), new_folder(spark, "validate_csv_files")
+    return raw_files.gate_csv(tables.csv_files, tables.rulebook.column_specs, output)
 
 
 def missing_rates_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's share of missing values per column, against the declared limits."""
-    lines, uploads = load_spread(spark, data_dir, "upload_rows"), load(spark, data_dir, "uploads")
-    return deliveries.missing_rates(lines, uploads, {**Settings().max_missing, "phone": 0.6})
+    tables = Tables(spark, data_dir, light=True)
+    limits = {**tables.rulebook.settings.max_missing, "phone": 0.6}
+    return deliveries.missing_rates(tables.lines, tables.uploads, limits)
 
 
 def resolve_header_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's header with aliases renamed, and the fields that hold its coordinates."""
-    specs = Rulebook.from_tables(spark, data_dir).column_specs
-    names = F.col("names")
-    return (
-        load_spread(spark, data_dir, "uploads")
-        .withColumn("names", field_names("header_fields"))
-        .withColumn("resolved_names", resolved_names(names, specs))
-        .select(
-            "upload_id",
-            "resolved_names",
-            F.expr("size(filter(resolved_names, (name, i) -> name != names[i])) AS n_renamed"),
-            first_present(names, LAT_NAMES).alias("lat_field"),
-            first_present(names, LON_NAMES).alias("lon_field"),
-        )
-    )
+    tables = Tables(spark, data_dir)
+    return deliveries.resolved_headers(tables.uploads, tables.rulebook.column_specs)
 
 
 def upload_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file against its declared row count and the expected set of columns."""
-    lines, uploads = load(spark, data_dir, "upload_rows"), load(spark, data_dir, "uploads")
-    specs = Rulebook.from_tables(spark, data_dir).column_specs
-    return deliveries.against_expectations(lines, uploads, specs)
+    tables = Tables(spark, data_dir, light=True)
+    specs = tables.rulebook.column_specs
+    return deliveries.against_expectations(tables.lines, tables.uploads, specs)
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files with other columns, order or types than their sender's previous file."""
-    return deliveries.header_changes(load(spark, data_dir, "uploads"))
+    return deliveries.header_changes(Tables(spark, data_dir, light=True).uploads)

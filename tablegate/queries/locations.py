@@ -1,53 +1,29 @@
 """Jobs on coordinates: ranges, outliers, repeats and distances."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tablegate.functions.geo import WORLD, distance_km
-from tablegate.functions.numbers import is_finite, nan_as_null
-from tablegate.functions.text import folded, is_blank, trimmed, without_white_space
-from tablegate.operators import spatial
+from tablegate.functions.numbers import is_finite
+from tablegate.functions.text import folded, is_blank, without_white_space
+from tablegate.operators import coordinates, spatial
 from tablegate.operators.cells import cells_of
 from tablegate.operators.quantiles import approximate_fences, outlying_cells
-from tablegate.operators.skew import suffixed
-from tablegate.operators.territories import TerritoryMap
-from tablegate.queries.tables import load, load_spread
+from tablegate.plans.cleaning import states_by_location
+from tablegate.queries.tables import Tables
 from tablegate.register import COORDINATES, PLAUSIBLE_BOX
-from tablegate.rulebook import Rulebook
-from tablegate.sources.store import ReplacedTable
-from tablegate.sources.workspace import materialize, new_folder
+from tablegate.sources.workspace import new_folder
 
 # Points this close are taken for one site.
 _SITE_RADIUS_KM = 0.1
 
 
 def coordinate_range_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows without a plausible point: how bad it is, and the repair if lat and lon are swapped."""
-    lat, lon = nan_as_null("lat"), nan_as_null("lon")
-    tier = (
-        F.when(lat.isNull() & lon.isNull(), "absent")
-        .when(lat.isNull() | lon.isNull(), "half")
-        .when(~WORLD.holds(), "impossible")
-        .otherwise("implausible")
-    )
-    swapped = PLAUSIBLE_BOX.holds("lon", "lat")
-    return (
-        load(spark, data_dir, "facilities")
-        .where(~PLAUSIBLE_BOX.holds().eqNullSafe(True))
-        .select(
-            "row_id",
-            tier.alias("tier"),
-            (~PLAUSIBLE_BOX.holds_lat(lat)).alias("lat_outside"),
-            (~PLAUSIBLE_BOX.holds_lon(lon)).alias("lon_outside"),
-            F.when(swapped, lon).alias("repaired_lat"),
-            F.when(swapped, lat).alias("repaired_lon"),
-        )
-    )
+    """The rows without a plausible point: how bad it is, and the repair if it is only swapped."""
+    return coordinates.outside_box(_release(spark, data_dir), PLAUSIBLE_BOX, keep=["row_id"])
 
 
 def coordinate_outliers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coordinates far outside the exact interquartile range of their own state's rows."""
-    rows = load(spark, data_dir, "facilities").where("state_code IS NOT NULL")
+    rows = _release(spark, data_dir).where("state_code IS NOT NULL")
     cells = cells_of(rows, COORDINATES, ["row_id", "state_code"]).where(is_finite("value"))
     return outlying_cells(cells, ["state_code"]).selectExpr(
         "row_id", "column_name", "state_code", "value AS coordinate", "lower_fence", "upper_fence"
@@ -56,118 +32,60 @@ def coordinate_outliers_by_state(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlier fences for lat and lon from sketched quartiles, and the exact count outside them."""
-    cells = cells_of(load(spark, data_dir, "facilities"), COORDINATES)
+    cells = cells_of(_release(spark, data_dir), COORDINATES)
     return approximate_fences(cells.where(is_finite("value")))
 
 
 def repeated_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that several rows share exactly, with the number of different codes on each."""
-    point = [(nan_as_null(name) + 0.0).alias(name) for name in COORDINATES]
-    repeated = materialize(
-        load(spark, data_dir, "facilities")
-        .select("row_id", *point, without_white_space("unit_code").alias("code"))
-        .dropna(subset=COORDINATES)
-        .groupBy(*COORDINATES)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("row_id").alias("first_row_id"),
-            F.count_distinct("code").alias("n_codes"),
-        )
-        .where("n_rows > 1")
-    )
-    reported = repeated.orderBy(*COORDINATES).limit(10).selectExpr("first_row_id", "true AS listed")
-    return repeated.join(F.broadcast(reported), "first_row_id", "left").select(
-        *repeated.columns, F.isnotnull("listed").alias("in_report")
-    )
+    code_key = without_white_space("unit_code")
+    points = coordinates.repeated_points(_release(spark, data_dir), "row_id", code_key)
+    return points.withColumnsRenamed({"first_id": "first_row_id", "n_keys": "n_codes"})
 
 
 def repeated_locations_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that repeat once their coordinates are rounded to six decimals."""
-
-    def millionths(name: str) -> Column:
-        # The cast goes by the shortest decimal form, so a typed ...5 is a true half.
-        return (F.col(name).cast("decimal(9, 6)") * 1_000_000).cast("bigint").alias(f"{name}_e6")
-
-    return (
-        spatial.distinct_points(load(spark, data_dir, "facilities"), "row_id")
-        .groupBy(*map(millionths, COORDINATES))
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.count("*").alias("n_exact_points"),
-            F.min("id").alias("first_row_id"),
-        )
-        .where("n_rows > 1")
-    )
+    points = coordinates.repeated_rounded_points(_release(spark, data_dir), "row_id", decimals=6)
+    return points.toDF("lat_e6", "lon_e6", "n_rows", "n_exact_points", "first_row_id")
 
 
 def nearby_point_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of different points within 100 metres of each other: likely double entries."""
-    return spatial.pairs_within(load(spark, data_dir, "facilities"), "row_id", _SITE_RADIUS_KM)
+    return spatial.pairs_within(_release(spark, data_dir), "row_id", _SITE_RADIUS_KM)
 
 
 def nearest_facility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each located row's nearest other row and the distance, which shows crowded and lone entries."""
-    return spatial.nearest_neighbours(load(spark, data_dir, "facilities"), "row_id")
+    """Each located row's nearest other row and the distance, to show crowded and lone entries."""
+    return spatial.nearest_neighbours(_release(spark, data_dir), "row_id")
 
 
 def site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites of two or more rows that are chained by steps of at most 100 metres."""
-    sites = spatial.sites(load(spark, data_dir, "facilities"), "row_id", _SITE_RADIUS_KM)
-    return sites.where("n_rows > 1")
+    return spatial.sites(_release(spark, data_dir), "row_id", _SITE_RADIUS_KM).where("n_rows > 1")
 
 
 def town_location_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows more than 100 km from the median point of their town."""
     place = ["state_code", "town"]
-    rows = (
-        load_spread(spark, data_dir, "facilities")
-        .where(~is_blank("state_code") & ~is_blank("town"))
-        .select("row_id", *COORDINATES, *(folded(name).alias(name) for name in place))
-    )
-    return spatial.far_from_group_centre(rows, place, limit_km=100).selectExpr(
+    named = Tables(spark, data_dir).release.where(~is_blank("state_code") & ~is_blank("town"))
+    rows = named.select("row_id", *COORDINATES, *(folded(name).alias(name) for name in place))
+    return coordinates.far_from_group_centre(rows, place, limit_km=100).selectExpr(
         "row_id", "centre_lat", "centre_lon", "distance_km", "n_group_rows AS n_town_rows"
     )
 
 
 def moved_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries whose point has moved by more than a kilometre since the release before."""
-
-    def located(name: str, suffix: str) -> DataFrame:
-        rows = load(spark, data_dir, name).select("row_id", "town", *COORDINATES)
-        return suffixed(spatial.located(rows), suffix, ["row_id"])
-
-    return (
-        located("facilities_prior", "_a")
-        .join(located("facilities", "_b"), "row_id")
-        .select(
-            "row_id",
-            distance_km("lat_a", "lon_a", "lat_b", "lon_b").alias("distance_km"),
-            F.expr("town_a IS DISTINCT FROM town_b AS town_changed"),
-        )
-        .where("distance_km > 1")
-    )
+    tables = Tables(spark, data_dir, light=True)
+    moved = coordinates.moved_points(tables.prior_release, tables.release, "row_id", limit_km=1)
+    return moved.selectExpr("row_id", "distance_km", "NOT town_old <=> town_new AS town_changed")
 
 
 def state_from_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state that each located row lies in, as learned from the release before.
-
-    This fills missing codes and exposes those that contradict the point. The agreement on the rows
-    that are new, and so were not learned from, is stored as ``agreement``.
-    """
-    rulebook = Rulebook.from_tables(spark, data_dir)
-    code = trimmed("state_code")
-    stated = F.when(code.isin(list(rulebook.state_names)), code).alias("stated_code")
-    prior, current = (
-        load(spark, data_dir, name).select("row_id", *COORDINATES, stated)
-        for name in ("facilities_prior", "facilities")
-    )
-    territories = TerritoryMap.learn(prior, "stated_code", rulebook.settings.box)
-    predictions = territories.predict(current, "predicted_code").selectExpr(
-        "row_id", "stated_code", "predicted_code", "stated_code != predicted_code AS disagrees"
-    )
-    agreement = predictions.join(prior, "row_id", "left_anti").selectExpr(
-        "count(disagrees) AS n_new_rows", "avg(int(NOT disagrees)) AS agreement"
-    )
-    output = new_folder(spark, "state_from_coordinates")
-    ReplacedTable(spark, f"{output}/agreement", "json").replace(agreement)
-    return predictions
+    """The state that each located row lies in, as learned from the release before."""
+    tables, output = Tables(spark, data_dir, light=True), new_folder(spark, "state_agreement")
+    return states_by_location(tables.prior_release, tables.release, tables.rulebook, output)
+
+
+def _release(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir, light=True).release

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.operators.ordering import with_slabs
 from tablegate.plans import cleaning, imports, monitoring
-from tablegate.queries.tables import load, load_spread
-from tablegate.rulebook import Rulebook, Settings
+from tablegate.queries.tables import Tables
 from tablegate.sources.workspace import new_folder
 
 _MERGE_BATCHES = 3
@@ -13,63 +12,59 @@ _MERGE_BATCHES = 3
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release split into accepted rows and a quarantine, with the reasons for each row."""
-    rows, rulebook = load_spread(spark, data_dir, "facilities"), Rulebook.from_tables(spark, data_dir)
-    stored = cleaning.quarantine(rows, rulebook, new_folder(spark, "quarantine_bad_rows"))
+    tables, output = Tables(spark, data_dir), new_folder(spark, "quarantine_bad_rows")
+    stored = cleaning.quarantine(tables.release, tables.rulebook, output)
     return stored.selectExpr("row_id", "outcome = 'accepted' AS accepted", "reasons")
 
 
 def deduplicate_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register reduced to the most complete row of each valid code."""
-    rows = load_spread(spark, data_dir, "facilities")
-    stored = cleaning.deduplicate(rows, new_folder(spark, "deduplicate_by_code"))
-    return stored.where("outcome = 'kept'").selectExpr(
-        "row_id", "code_key", "unit_name", "n_missing", "n_holders AS n_merged"
-    )
+    output = new_folder(spark, "deduplicate_by_code")
+    kept = cleaning.deduplicate(Tables(spark, data_dir).release, output).where("outcome = 'kept'")
+    return kept.selectExpr("row_id", "code_key", "unit_name", "n_missing", "n_holders AS n_merged")
 
 
 def clean_and_revalidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommended repairs applied to the release, and what each of them achieved."""
-    rows = load_spread(spark, data_dir, "facilities")
-    return cleaning.repair_and_recheck(rows, Settings().box, new_folder(spark, "repaired_release"))
+    tables, output = Tables(spark, data_dir), new_folder(spark, "repaired_release")
+    return cleaning.repair_and_recheck(tables.release, tables.rulebook.settings.box, output)
 
 
 def gated_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision on every delivered file, after importing those that pass as a whole."""
-    uploads, lines = load(spark, data_dir, "uploads"), load_spread(spark, data_dir, "upload_rows")
-    rulebook = Rulebook.from_tables(spark, data_dir)
-    return imports.import_passing_uploads(uploads, lines, rulebook, new_folder(spark, "gated_import"))
+    tables, output = Tables(spark, data_dir), new_folder(spark, "gated_import")
+    return imports.import_passing_uploads(tables.uploads, tables.lines, tables.rulebook, output)
 
 
 def upsert_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register after all delivered lines were merged into it, in batches by their arrival."""
+    tables = Tables(spark, data_dir, light=True)
     merged = imports.MergedRegister(spark, new_folder(spark, "upsert_register"))
-    merged.start_from(load(spark, data_dir, "facilities"))
-    lines = with_slabs(load(spark, data_dir, "upload_rows"), ["received_at"], _MERGE_BATCHES, "batch")
+    merged.start_from(tables.release)
+    lines = with_slabs(tables.lines, ["received_at"], _MERGE_BATCHES, name="batch")
     for number in range(_MERGE_BATCHES):
         merged.merge(lines.where(lines["batch"] == number), batch_id=number + 1)
-    return merged.publish().select(
-        "code_key", "outcome", "upload_id", "line_no", "unit_name", "state_code", "phone", "lat", "lon"
-    )
+    shown = ["unit_name", "state_code", "phone", "lat", "lon"]
+    return merged.publish().select("code_key", "outcome", "upload_id", "line_no", *shown)
 
 
 def resume_daily_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily history of the deliveries, built in two runs of which the second resumes the first."""
-    lines, rulebook = load(spark, data_dir, "upload_rows"), Rulebook.from_tables(spark, data_dir)
-    path = new_folder(spark, "daily_history")
-    first_run = monitoring.DailyHistory(spark, path, rulebook)
-    first_run.catch_up(lines, max_days=len(first_run.pending_days(lines)) // 2)
-    restart = monitoring.DailyHistory(spark, path, rulebook)
-    restart.catch_up(lines)
+    """The daily history of the deliveries, built in two runs: the second resumes the first."""
+    tables, output = Tables(spark, data_dir, light=True), new_folder(spark, "daily_history")
+    first_run = monitoring.DailyHistory(spark, output, tables.rulebook)
+    first_run.catch_up(tables.lines, max_days=len(first_run.pending_days(tables.lines)) // 2)
+    restart = monitoring.DailyHistory(spark, output, tables.rulebook)
+    restart.catch_up(tables.lines)
     return restart.read()
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of the release by state, by region and overall."""
-    rows = load_spread(spark, data_dir, "facilities")
-    return monitoring.scorecard(rows, Rulebook.from_tables(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return monitoring.scorecard(tables.release, tables.rulebook)
 
 
 def violation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which violations are new, fixed or still open since the release before."""
-    prior, current = (load_spread(spark, data_dir, name) for name in ("facilities_prior", "facilities"))
-    return monitoring.violation_trends(prior, current, Rulebook.from_tables(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return monitoring.violation_trends(tables.prior_release, tables.release, tables.rulebook)

@@ -3,45 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate import register
 from tablegate.operators import profile
 from tablegate.operators.ranking import first_rows, repeatable_sample
-from tablegate.queries.tables import load, load_spread
+from tablegate.queries.tables import Tables
+from tablegate.register import COLUMNS, TEXT_COLUMNS
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of both releases: type, missing cells, distinct values, lengths and bytes."""
 
-    def profile_of(name: str) -> DataFrame:
-        rows = load_spread(spark, data_dir, name).drop("row_id")
-        return profile.column_profile(rows, rows.columns).select(F.lit(name).alias("table_name"), "*")
+    def profile_of(name: str, rows: DataFrame) -> DataFrame:
+        columns = profile.column_profile(rows, rows.drop("row_id").columns)
+        return columns.select(F.lit(name).alias("table_name"), "*")
 
-    return profile_of("facilities").union(profile_of("facilities_prior"))
+    tables = Tables(spark, data_dir)
+    current = profile_of("facilities", tables.release)
+    return current.union(profile_of("facilities_prior", tables.prior_release))
 
 
 def text_hygiene_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The padded, blank, unnormalised and special-character cells of each text column."""
-    return profile.text_hygiene(load_spread(spark, data_dir, "facilities"), register.TEXT_COLUMNS)
+    return profile.text_hygiene(Tables(spark, data_dir).release, TEXT_COLUMNS)
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distinct values of each delivered column, per month and overall."""
     month = F.expr("left(string(to_date(received_at)), 7)")
-    lines = load(spark, data_dir, "upload_rows").withColumn("time_span", month)
-    estimates = profile.approximate_cardinality(lines, register.COLUMNS, "time_span")
-    return estimates.fillna("all", ["time_span"])
+    lines = Tables(spark, data_dir).lines.withColumn("time_span", month)
+    return profile.approximate_cardinality(lines, COLUMNS, "time_span").fillna("all", "time_span")
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values on at least 1% of the rows of a text column: placeholders and defaults show here."""
-    rows = load_spread(spark, data_dir, "facilities")
-    frequent = profile.frequent_values(rows, register.TEXT_COLUMNS, share=0.01)
+    """The values on at least 1% of the rows of a text column, such as placeholders and defaults."""
+    frequent = profile.frequent_values(Tables(spark, data_dir).release, TEXT_COLUMNS, share=0.01)
     return frequent.withColumnRenamed("value", "frequent_value")
 
 
 def probe_filter_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each state, and how many of them lie in the region of the release's first row."""
-    rows = load(spark, data_dir, "facilities")
+    rows = Tables(spark, data_dir, light=True).release
     probe_region = rows.orderBy("row_id").limit(1).select("region_name").scalar()
     return (
         rows.where("state_code IS NOT NULL")
@@ -54,12 +54,12 @@ def probe_filter_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def probe_sorted_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first hundred rows of the release when it is sorted by region, nulls last."""
     columns = ["row_id", "region_name", "unit_code", "unit_name"]
-    rows = load(spark, data_dir, "facilities").select(columns)
+    rows = Tables(spark, data_dir, light=True).release.select(columns)
     head = first_rows(rows, [F.isnull("region_name"), "region_name", "row_id"], 100)
     return head.select("place", *columns)
 
 
 def smoke_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same 10,000 rows on every run, for a quick trial of new rules."""
-    rows = load(spark, data_dir, "facilities").select("row_id", "state_code", "unit_code", "lat", "lon")
-    return repeatable_sample(rows, "row_id", 10_000)
+    sample = repeatable_sample(Tables(spark, data_dir, light=True).release, "row_id", 10_000)
+    return sample.select("row_id", "state_code", "unit_code", "lat", "lon")

@@ -1,11 +1,9 @@
 """Jobs on the stored JSON reports of past runs."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.plans import archive
-from tablegate.queries.tables import load_spread
+from tablegate.queries.tables import Tables
 from tablegate.reports import analysis, pages
 from tablegate.reports.stored import FINDING_MEMBERS, parse_reports
 from tablegate.sources.workspace import new_folder
@@ -23,13 +21,13 @@ _LENIENT_POLICY = analysis.SeverityPolicy(
 
 def merge_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reports merged into totals and one verdict, per dataset and overall."""
-    reports = load_spread(spark, data_dir, "run_reports")
+    reports = Tables(spark, data_dir).reports
     return archive.merge_reports(reports, new_folder(spark, "merge_run_reports"))
 
 
 def load_run_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings of all readable reports as one flat table."""
-    reports = load_spread(spark, data_dir, "run_reports")
+    reports = Tables(spark, data_dir).reports
     return archive.load_findings(reports, new_folder(spark, "load_run_findings"))
 
 
@@ -45,7 +43,7 @@ def severity_override_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leading_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three error messages of every failed check, and the count of the rest."""
-    return analysis.first_errors(_parsed(spark, data_dir, ["message"]), ["report_id"])
+    return analysis.first_errors(_parsed(spark, data_dir, "message"), ["report_id"])
 
 
 def failing_check_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +53,13 @@ def failing_check_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable report as Markdown: one summary and one page for each check."""
-    return pages.markdown_pages(_parsed(spark, data_dir, list(FINDING_MEMBERS)), ["report_id"])
+    return pages.markdown_pages(_parsed(spark, data_dir, *FINDING_MEMBERS), ["report_id"])
 
 
 def render_junit_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable report as JUnit XML, so that a build server can show its checks as tests."""
-    return pages.junit_documents(_parsed(spark, data_dir, ["severity", "message"]), ["report_id"])
+    return pages.junit_documents(_parsed(spark, data_dir, "severity", "message"), ["report_id"])
 
 
-def _parsed(spark: SparkSession, data_dir: str, members: Sequence[str] = ("severity",)) -> DataFrame:
-    return parse_reports(load_spread(spark, data_dir, "run_reports"), members)
+def _parsed(spark: SparkSession, data_dir: str, *members: str) -> DataFrame:
+    return parse_reports(Tables(spark, data_dir).reports, members or ["severity"])

@@ -1,8 +1,8 @@
 """What the jobs must return, stated plainly in DuckDB SQL over views named like the tables.
 
 The tests compare each job with the statement of the same name. ``{{name}}`` stands for the
-statement in ``name.sql``, and ``{{macro expression}}`` for one of the macros below. Files that start
-with an underscore are only parts of other statements.
+statement in ``name.sql``, and ``{{macro expression}}`` for one of the macros below. Files that
+start with an underscore are only parts of other statements.
 """
 
 import re
@@ -11,11 +11,13 @@ from importlib.resources import files
 
 _SPACE = r"[\t-\r\x85\pZ]"
 _TRIM = f"regexp_replace(@, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+_ITEM = _TRIM.replace("@", "item")
 _SQUEEZE = f"regexp_replace(@, '{_SPACE}', '', 'g')"
 _DIGITS = "[0-9]+(_[0-9]+)*"
 _NUMBER = rf"[+-]?(inf|infinity|nan|({_DIGITS}\.?({_DIGITS})?|\.{_DIGITS})(e[+-]?{_DIGITS})?)"
 _POINTED = f"lower(replace({_TRIM}, ',', '.'))"
 
+# @ is the argument. "km" measures from the point of the table a to that of the table given.
 _MACROS = {
     "trim": _TRIM,
     "squeeze": _SQUEEZE,
@@ -26,7 +28,7 @@ _MACROS = {
         f" THEN replace({_POINTED}, '_', '')::DOUBLE END"
     ),
     "given": "nullif(@, 'nan'::DOUBLE)",
-    "items": f"[{_TRIM} FOR item IN string_split(#, ',') IF {_TRIM} != '']".replace("@", "item").replace("#", "@"),
+    "items": f"[{_ITEM} FOR item IN string_split(@, ',') IF {_ITEM} != '']",
     "km": (
         "2 * 6371 * asin(sqrt(least(1, sin(radians(@.lat - a.lat) / 2) ** 2"
         " + cos(radians(a.lat)) * cos(radians(@.lat)) * sin(radians(@.lon - a.lon) / 2) ** 2)))"

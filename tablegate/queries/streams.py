@@ -1,49 +1,44 @@
-"""The streaming monitors, filled from the stored tables in several batches with restarts between."""
+"""The streaming monitors, filled from the stored tables in batches with restarts between them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablegate.queries.tables import load
-from tablegate.rulebook import Rulebook
+from tablegate.queries.tables import Tables
 from tablegate.sources.workspace import new_folder
-from tablegate.streaming.lines import DailyViolations, RepeatedCodes, RowQuarantine, UploadCompleteness
-from tablegate.streaming.monitor import Monitor
+from tablegate.streaming import lines, verdicts
 from tablegate.streaming.replay import replay
-from tablegate.streaming.verdicts import LatestVerdicts
-
-_ARRIVAL = {"uploads": "received_at", "upload_rows": "received_at", "run_reports": "report_id"}
 
 
 def stream_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered line sent on or quarantined as it arrives, exactly once."""
-    rulebook = Rulebook.from_tables(spark, data_dir)
-    monitor = RowQuarantine(spark, new_folder(spark, "row_quarantine"), rulebook)
-    lines = _replay(monitor, data_dir, "upload_rows")
-    return lines.selectExpr("upload_id", "line_no", "outcome = 'accepted' AS accepted", "reasons")
+    tables = Tables(spark, data_dir, light=True)
+    monitor = lines.RowQuarantine(spark, new_folder(spark, "row_quarantine"), tables.rulebook)
+    stored = replay(monitor, (tables.lines, "received_at"))
+    return stored.selectExpr("upload_id", "line_no", "outcome = 'accepted' AS accepted", "reasons")
 
 
 def stream_daily_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of violations per day of editing, with late lines counted apart."""
-    rulebook = Rulebook.from_tables(spark, data_dir)
-    monitor = DailyViolations(spark, new_folder(spark, "daily_violations"), rulebook)
-    days = _replay(monitor, data_dir, "upload_rows")
-    return days.select("edited_on", "n_rows", "n_late", "n_bad_code", "n_bad_state", "n_bad_location")
+    tables = Tables(spark, data_dir, light=True)
+    monitor = lines.DailyViolations(spark, new_folder(spark, "daily_violations"), tables.rulebook)
+    return replay(monitor, (tables.lines.select(*monitor.LINE_COLUMNS), "received_at"))
 
 
 def stream_repeated_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that have come more than once, within or across files."""
-    return _replay(RepeatedCodes(spark, new_folder(spark, "repeated_codes")), data_dir, "upload_rows")
+    tables = Tables(spark, data_dir, light=True)
+    monitor = lines.RepeatedCodes(spark, new_folder(spark, "repeated_codes"))
+    return replay(monitor, (tables.lines.select(*monitor.LINE_COLUMNS), "received_at"))
 
 
 def stream_upload_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and when each announced file has received all of its lines."""
-    monitor = UploadCompleteness(spark, new_folder(spark, "upload_completeness"))
-    return _replay(monitor, data_dir, "uploads", "upload_rows")
+    tables = Tables(spark, data_dir, light=True)
+    monitor = lines.UploadCompleteness(spark, new_folder(spark, "upload_completeness"))
+    arrivals = tables.lines.select(*monitor.LINE_COLUMNS)
+    return replay(monitor, (tables.uploads, "received_at"), (arrivals, "received_at"))
 
 
 def stream_latest_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest verdict of every check on every dataset, kept current as reports arrive."""
-    return _replay(LatestVerdicts(spark, new_folder(spark, "latest_verdicts")), data_dir, "run_reports")
-
-
-def _replay(monitor: Monitor, data_dir: str, *names: str) -> DataFrame:
-    return replay(monitor, [(load(monitor.spark, data_dir, name), _ARRIVAL[name]) for name in names])
+    monitor = verdicts.LatestVerdicts(spark, new_folder(spark, "latest_verdicts"))
+    return replay(monitor, (Tables(spark, data_dir).reports, "report_id"))

@@ -1,27 +1,58 @@
 """The tables of a data folder."""
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.register import LINE_KEY
+from tablegate.rulebook import Rulebook
 from tablegate.sources.splits import spread
 
-_ROW_KEYS = {
-    "facilities": ("row_id",),
-    "facilities_prior": ("row_id",),
-    "uploads": ("upload_id",),
-    "upload_rows": LINE_KEY,
-    "run_reports": ("report_id",),
-}
 
+@dataclass(frozen=True)
+class Tables:
+    """Each table is opened when it is first used.
+
+    A table that is stored in too few pieces is dealt out to all cores, unless the job is ``light``:
+    one that does too little with each row to pay for that.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    light: bool = False
+
+    def path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"
+
+    @cached_property
+    def release(self) -> DataFrame:
+        return self._read("facilities", "row_id")
+
+    @cached_property
+    def prior_release(self) -> DataFrame:
+        return self._read("facilities_prior", "row_id")
+
+    @cached_property
+    def uploads(self) -> DataFrame:
+        return self._read("uploads", "upload_id")
 
-def path_of(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self._read("upload_rows", *LINE_KEY)
 
+    @cached_property
+    def csv_files(self) -> DataFrame:
+        return self._read("csv_files", "file_id")
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(path_of(data_dir, name))
+    @cached_property
+    def reports(self) -> DataFrame:
+        return self._read("run_reports", "report_id")
 
+    @cached_property
+    def rulebook(self) -> Rulebook:
+        return Rulebook.from_tables(self.spark, self.data_dir)
 
-def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``load`` for jobs that do much work on each row before their first shuffle."""
-    return spread(load(spark, data_dir, name), *_ROW_KEYS[name])
+    def _read(self, name: str, *key: str) -> DataFrame:
+        rows = self.spark.read.parquet(self.path(name))
+        return rows if self.light else spread(rows, *key)

@@ -9,19 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate import cli, register
-from tablegate.checks import STANDARD_CHECKS
 from tablegate.checks.dataset import Dataset
-from tablegate.checks.formats import format_rule, format_violations
+from tablegate.checks.evaluation import detail, passed
+from tablegate.checks.formats import format_violations
 from tablegate.checks.rules import RowRule
-from tablegate.functions.columns import literal
+from tablegate.checks.schema import header_findings
 from tablegate.functions.text import is_blank
 from tablegate.operators.ranking import repeatable_sample
 from tablegate.plans import release
-from tablegate.plans.suite import FAILED_CHECK, Suite, detail, passed
-from tablegate.queries.tables import load, load_spread, path_of
+from tablegate.plans.declared_rules import apply_field_rules
+from tablegate.plans.suite import Suite
+from tablegate.queries.tables import Tables
 from tablegate.reports.stored import flat_findings, parse_reports, read_report_files
-from tablegate.rulebook import Rulebook
-from tablegate.session import one_row
 from tablegate.sources import files
 from tablegate.sources.store import ReplacedTable
 from tablegate.sources.workspace import new_folder
@@ -31,22 +30,21 @@ _FINDING = ["rule_name", "channel", "severity", "n"]
 # These rules describe rows and do not fault them.
 _DESCRIPTIVE_RULES = ("code_special", "phone_empty", "repeated_points")
 
-_LIGHT = ["--skip", *(name for name in STANDARD_CHECKS if name not in ("schema", "parsing", "perf"))]
+_HEAVY = ["constraints", "vocab", "coherence", "geospatial", "uniqueness", "reproducibility"]
 _GATE_RUNS = {
     "full": [],
     "quick": ["--skip", "perf", "reproducibility"],
-    "light": _LIGHT,
-    "light_strict": [*_LIGHT, "--fail-on-warning"],
+    "light": ["--skip", *_HEAVY],
+    "light_strict": ["--skip", *_HEAVY, "--fail-on-warning"],
 }
 
 
 def validate_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all nine checks, write the reports, and return the findings as read back from the JSON."""
-    output, path = new_folder(spark, "validate_release"), path_of(data_dir, "facilities")
-    rulebook = Rulebook.from_tables(spark, data_dir)
-    pin = release.read_pin(spark, _pin_prior_release(spark, data_dir, rulebook, output))
-    suite = Suite(rulebook.with_settings(pin=pin))
-    report = release.validate(release.open_release(spark, path, rulebook), suite, path)
+    """Run all nine checks, write the reports, and return the findings as the JSON has them."""
+    tables, output = Tables(spark, data_dir), new_folder(spark, "validate_release")
+    path = tables.path("facilities")
+    data = release.open_release(spark, path, tables.rulebook)
+    report = release.validate(data, _pinned_suite(tables, output), path)
     folder = release.write_reports(spark, report, output)
 
     stored = parse_reports(read_report_files(spark, folder), ["rule", "count", "severity"])
@@ -62,15 +60,14 @@ def validate_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_command_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call the ``gate`` command in four ways, as a scheduler would, and return what each reported."""
-    output = new_folder(spark, "validate_command_gate")
-    pin_path = _pin_prior_release(spark, data_dir, Rulebook.from_tables(spark, data_dir), output)
-    command = ["gate", path_of(data_dir, "facilities"), "--rules", data_dir, "--pin", pin_path]
+    """Call the ``gate`` command in four ways, as a scheduler would, and return what each found."""
+    tables, output = Tables(spark, data_dir), new_folder(spark, "validate_command_gate")
+    command = ["gate", tables.path("facilities"), "--rules", data_dir, "--format", "json"]
+    command += ["--pin", _pin_prior_release(tables, output), "--quiet"]
 
     @inheritable_thread_target(spark)
     def gate(name: str) -> dict:
-        options = ["--output", f"{output}/{name}", "--format", "json", "--quiet", *_GATE_RUNS[name]]
-        exit_code = cli.main([*command, *options], spark)
+        exit_code = cli.main([*command, "--output", f"{output}/{name}", *_GATE_RUNS[name]], spark)
         [run] = files.child_names(spark, f"{output}/{name}")
         report = json.loads(files.read_text(spark, f"{output}/{name}/{run}/report.json"))
         summary = report["summary"]
@@ -94,157 +91,136 @@ def validate_command_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smoke_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try the content checks on a repeatable sample of 10,000 rows, before paying for a full run."""
-    sample = repeatable_sample(load(spark, data_dir, "facilities"), "row_id", 10_000)
-    suite = Suite(Rulebook.from_tables(spark, data_dir)).without("reproducibility", "perf")
-    findings = suite.findings(Dataset(sample, staged=True), samples=False)
-    return findings.select("check_name", *_FINDING, "n_rows")
+    """Try the rules on a repeatable sample of 10,000 rows, before paying for a full run."""
+    tables = Tables(spark, data_dir, light=True)
+    sample = Dataset(repeatable_sample(tables.release, "row_id", 10_000), staged=True)
+    suite = Suite(tables.rulebook).without("reproducibility", "perf")
+    return suite.findings(sample, samples=False).select("check_name", *_FINDING, "n_rows")
 
 
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The absent, aliased, mistyped and unexpected columns in the header of every delivered file."""
-    uploads = load_spread(spark, data_dir, "uploads")
-    no_lines = uploads.selectExpr("upload_id", "0L AS line_no").where(F.lit(False))
-    data = Dataset(no_lines, "line_no", ["upload_id"], headers=uploads)
-    findings = Suite(Rulebook.from_tables(spark, data_dir)).only("schema").findings(data)
-    rule_name = F.substring_index("rule_name", ":", 1).alias("rule_name")
-    return findings.select("upload_id", rule_name, "column_name", "channel", "severity", detail("detail"))
+    """The absent, aliased, mistyped and unexpected columns in each delivered file's header."""
+    tables = Tables(spark, data_dir)
+    return header_findings(tables.uploads, tables.rulebook.column_specs, keep=["upload_id"])
 
 
 def check_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Padded text, special characters and coordinates that are no numbers, in release and lines."""
+    tables = Tables(spark, data_dir)
+    suite = Suite(tables.rulebook).only("parsing")
+    columns = F.coalesce(detail("column_names", "array<string>"), F.array("column_name"))
 
-    def findings(name: str, id_column: str) -> DataFrame:
-        rows = load_spread(spark, data_dir, name).select(id_column, *register.COLUMNS)
-        found = Suite(Rulebook.of()).only("parsing").findings(Dataset(rows, id_column), samples=False)
-        names = F.coalesce(detail("column_names", "array<string>"), F.array("column_name"))
-        return found.select(F.lit(name).alias("table_name"), *_FINDING, names.alias("column_names"))
+    def findings(name: str, rows: DataFrame, id_column: str) -> DataFrame:
+        data = Dataset(rows.select(id_column, *register.COLUMNS), id_column)
+        return suite.findings(data, samples=False).select(
+            F.lit(name).alias("table_name"), *_FINDING, columns.alias("column_names")
+        )
 
-    return findings("facilities", "row_id").union(findings("upload_rows", "line_no"))
+    of_release = findings("facilities", tables.release, "row_id")
+    return of_release.union(findings("upload_rows", tables.lines, "line_no"))
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes and phones in the wrong format, placeholders, and columns with too many gaps."""
-    return _check(spark, data_dir, "constraints", samples=True).select(*_FINDING, "sample_ids")
+    return _check(Tables(spark, data_dir), "constraints").select(*_FINDING, "sample_ids")
 
 
 def check_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns with values outside their vocabulary, with the rows and distinct values concerned."""
-    data = Dataset(load_spread(spark, data_dir, "facilities"))
-    suite = Suite(Rulebook.from_tables(spark, data_dir)).only("vocab")
+    """The columns with values outside their vocabulary: how many rows, and how many values."""
+    tables = Tables(spark, data_dir)
+    data, suite = Dataset(tables.release), Suite(tables.rulebook).only("vocab")
     distinct = suite.offenders(data, limit=1).select("rule_name", "n_distinct")
-    return suite.findings(data).join(distinct, "rule_name").select(*_FINDING, "n_distinct", "sample_ids")
+    findings = suite.findings(data).join(distinct, "rule_name")
+    return findings.select(*_FINDING, "n_distinct", "sample_ids")
 
 
 def check_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose state code, state name and region, or whose two service lists, disagree."""
-    return _check(spark, data_dir, "coherence", samples=True).select(*_FINDING, "sample_ids")
+    return _check(Tables(spark, data_dir), "coherence").select(*_FINDING, "sample_ids")
 
 
 def check_geospatial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates that are missing, abroad, repeated, in whole degrees or statistical outliers."""
-    return _check(spark, data_dir, "geospatial").select(_FINDING)
+    return _check(Tables(spark, data_dir, light=True), "geospatial", samples=False).select(_FINDING)
 
 
 def check_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the facility code is a key; the severity rises with the share of repeats."""
-    percent = F.when(F.col("channel") == "error", F.col("n") * 100 / F.col("n_rows")).otherwise(0.0)
-    return _check(spark, data_dir, "uniqueness").select(
+    return _check(Tables(spark, data_dir, light=True), "uniqueness", samples=False).select(
         *_FINDING,
         F.zeroifnull(detail("n_repeated_keys", "bigint")).alias("n_repeated_keys"),
-        percent.alias("repeated_percent"),
+        F.expr("if(channel = 'error', 100 * n / n_rows, 0) AS repeated_percent"),
     )
 
 
 def check_reproducibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release against the fingerprint, row count and columns pinned from the one before."""
-    rulebook = Rulebook.of()
-    pin_path = _pin_prior_release(spark, data_dir, rulebook, new_folder(spark, "pins"))
-    suite = Suite(rulebook.with_settings(pin=release.read_pin(spark, pin_path)))
-    data = Dataset(load_spread(spark, data_dir, "facilities"))
-    return suite.only("reproducibility").findings(data).select(*_FINDING, detail("digest"))
+    tables = Tables(spark, data_dir)
+    suite = _pinned_suite(tables, new_folder(spark, "pins")).only("reproducibility")
+    return suite.findings(Dataset(tables.release)).select(*_FINDING, detail("digest"))
 
 
 def check_perf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data volume of the release, in all and per column, against the size limits."""
-    return _check(spark, data_dir, "perf").select(*_FINDING, detail("per_column", "array<bigint>"))
+    findings = _check(Tables(spark, data_dir, light=True), "perf")
+    return findings.select(*_FINDING, detail("per_column", "array<bigint>"))
 
 
 def row_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row with each rule of the suite that it breaks, stored with one folder per check."""
-    rulebook = Rulebook.from_tables(spark, data_dir).with_settings(max_missing={})
-    suite = Suite(rulebook).only("constraints", "vocab", "coherence", "geospatial", "uniqueness")
-    data = Dataset(load_spread(spark, data_dir, "facilities"))
-    violations = suite.violations(data, among=lambda rule: rule.name not in _DESCRIPTIVE_RULES)
-    table = ReplacedTable(spark, new_folder(spark, "row_violations"), partition_by=["check_name"])
-    return table.replace(violations)
+    tables = Tables(spark, data_dir)
+    suite = Suite(tables.rulebook.with_settings(max_missing={}))
+    suite = suite.only("constraints", "vocab", "coherence", "geospatial", "uniqueness")
+    violations = suite.violations(Dataset(tables.release), ignoring=_DESCRIPTIVE_RULES)
+    output = ReplacedTable(spark, new_folder(spark, "row_violations"), partition_by=["check_name"])
+    return output.replace(violations)
 
 
 def top_offending_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten texts that break each rule most often: the corrections that would pay most."""
-    suite = Suite(Rulebook.from_tables(spark, data_dir)).only("constraints", "vocab", "coherence")
-    offenders = suite.offenders(Dataset(load_spread(spark, data_dir, "facilities")), limit=10)
+    tables = Tables(spark, data_dir)
+    suite = Suite(tables.rulebook).only("constraints", "vocab", "coherence")
+    offenders = suite.offenders(Dataset(tables.release), limit=10)
     return offenders.select("*", F.posexplode("top_values")).selectExpr(
         "check_name", "rule_name", "pos + 1 AS place", "col.value", "col.n", "col.n / n AS share"
     )
 
 
 def field_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells that break the pattern and length rules declared in field_rules, with the reason."""
-    data = Dataset(load_spread(spark, data_dir, "facilities"))
-    return format_violations(data, Rulebook.from_tables(spark, data_dir).field_rules)
+    """The cells that break the pattern and length rules in field_rules, with the reason."""
+    tables = Tables(spark, data_dir)
+    return format_violations(Dataset(tables.release), tables.rulebook.field_rules)
 
 
 def field_rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One result per declared rule: skipped, broken, fired or clean.
-
-    Each rule is a check of its own, so one that cannot run spoils no other. The stored results also
-    have a ``message``, which for such a rule says why.
-    """
-    data = Dataset(load_spread(spark, data_dir, "facilities"))
-    rulebook = Rulebook.from_tables(spark, data_dir)
-    checks = {
-        rule.column_name: lambda data, _, rule=rule: [format_rule(data, rule)]
-        for rule in rulebook.field_rules
-        if rule.column_name in data.text_columns
-    }
-    findings = Suite(rulebook, checks).findings(data).withColumn("column_name", F.col("check_name"))
-    declared = literal([rule.column_name for rule in rulebook.field_rules], "array<string>")
-    status = (
-        F.when(~F.col("column_name").isin(list(checks)), "skipped")
-        .when(F.col("rule_name") == FAILED_CHECK, "broken")
-        .when(F.isnotnull("rule_name"), "fired")
-        .otherwise("clean")
-    )
-    results = (
-        one_row(spark)
-        .select(F.explode(declared).alias("column_name"))
-        .join(findings, "column_name", "left")
-        .withColumns({"status": status, "n": F.when(status == "fired", F.col("n")).otherwise(0)})
-        .select("column_name", "status", "channel", "severity", "n", "sample_ids", "message")
-        .withColumn("sample_ids", F.coalesce("sample_ids", F.array()))
-    )
-    return ReplacedTable(spark, new_folder(spark, "field_rule_results")).replace(results).drop("message")
+    """One result for each rule in field_rules; one that cannot run spoils no other."""
+    tables, output = Tables(spark, data_dir), new_folder(spark, "field_rule_results")
+    return apply_field_rules(Dataset(tables.release), tables.rulebook, output).drop("message")
 
 
 def custom_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three conditions of a user's own, run as an added check with counts and sample rows."""
-    rules = [
-        RowRule.requiring("reachable", ~is_blank("phone") | ~is_blank("address"), "MINOR"),
-        RowRule.requiring("serum_has_service", "serum_type IS NULL OR services IS NOT NULL", "MAJOR"),
-        RowRule.requiring("layer_in_path", "contains(source_path, layer)", "INFO"),
+    conditions = [
+        ("reachable", ~is_blank("phone") | ~is_blank("address"), "MINOR"),
+        ("serum_has_service", "serum_type IS NULL OR services IS NOT NULL", "MAJOR"),
+        ("layer_in_path", "contains(source_path, layer)", "INFO"),
     ]
-    suite = Suite(Rulebook.of()).with_check("custom", rules).only("custom")
-    findings = suite.findings(Dataset(load(spark, data_dir, "facilities")))
+    tables = Tables(spark, data_dir, light=True)
+    suite = Suite(tables.rulebook).with_check("custom", [RowRule.requiring(*c) for c in conditions])
+    findings = suite.only("custom").findings(Dataset(tables.release))
     return findings.select("rule_name", "severity", "n", "sample_ids")
 
 
-def _check(spark: SparkSession, data_dir: str, name: str, samples: bool = False) -> DataFrame:
-    rows = (load_spread if samples else load)(spark, data_dir, "facilities")
-    return Suite(Rulebook.from_tables(spark, data_dir)).only(name).findings(Dataset(rows), samples)
+def _check(tables: Tables, name: str, samples: bool = True) -> DataFrame:
+    return Suite(tables.rulebook).only(name).findings(Dataset(tables.release), samples)
 
 
-def _pin_prior_release(spark: SparkSession, data_dir: str, rulebook: Rulebook, folder: str) -> str:
+def _pin_prior_release(tables: Tables, folder: str) -> str:
     path = f"{folder}/pin.json"
-    release.write_pin(Dataset(load_spread(spark, data_dir, "facilities_prior")), rulebook, path)
+    release.write_pin(Dataset(tables.prior_release), tables.rulebook, path)
     return path
+
+
+def _pinned_suite(tables: Tables, folder: str) -> Suite:
+    pin = release.read_pin(tables.spark, _pin_prior_release(tables, folder))
+    return Suite(tables.rulebook.with_settings(pin=pin))

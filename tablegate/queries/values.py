@@ -1,32 +1,17 @@
 """Jobs on the values of the release: cleaned forms, vocabularies, mappings and parallel lists."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate import register
-from tablegate.checks.coherence import region_rule, state_name_rule
+from tablegate.checks.coherence import commonest_mismatches
 from tablegate.checks.dataset import Dataset
-from tablegate.functions.columns import lookup, once
-from tablegate.functions.phones import formatted_phone, phone_pieces
-from tablegate.functions.text import (
-    clean_code,
-    digits_only,
-    folded,
-    list_items,
-    list_length,
-    nfc,
-    without_white_space,
-)
-from tablegate.operators import vocabulary
-from tablegate.operators.ranking import first_rows
-from tablegate.operators.skew import attach
+from tablegate.functions.text import clean_code, digits_only, folded, without_white_space
+from tablegate.operators import lists, vocabulary
 from tablegate.plans.cleaning import with_agreeing_state
 from tablegate.plans.suite import Suite
-from tablegate.queries.tables import load, load_spread
-from tablegate.rulebook import Rulebook, Vocabulary
-from tablegate.sources.workspace import materialize
+from tablegate.queries.tables import Tables
+from tablegate.rulebook import Vocabulary
 
 # A serum code, or two joined by a slash.
 _SERUM_PATTERN = r"SA[A-Z]{1,3}(/SA[A-Z]{1,3})?\z"
@@ -34,7 +19,7 @@ _SERUM_PATTERN = r"SA[A-Z]{1,3}(/SA[A-Z]{1,3})?\z"
 
 def derive_comparison_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned codes, phone digits and accent-free names by which other data is joined."""
-    return load_spread(spark, data_dir, "facilities").select(
+    return Tables(spark, data_dir).release.select(
         "row_id",
         clean_code("unit_code").alias("clean_code"),
         without_white_space("unit_code").alias("code_key"),
@@ -46,57 +31,31 @@ def derive_comparison_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each number in a phone cell on a row of its own, as digits and in one format."""
-    earlier = F.slice("pieces", 1, F.col("pos"))
-    return (
-        load_spread(spark, data_dir, "facilities")
-        .select("row_id", once(phone_pieces("phone")).alias("pieces"))
-        .select("*", F.posexplode("pieces").alias("pos", "digits"))
-        .select(
-            "row_id",
-            (F.col("pos") + 1).alias("piece_no"),
-            "digits",
-            formatted_phone(F.col("digits"), earlier).alias("formatted"),
-        )
-    )
+    return lists.phone_numbers(Tables(spark, data_dir).release, "phone", keep=["row_id"])
 
 
 def service_list_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose two service lists differ in length, and whether they differ by only one."""
-    lengths = F.struct(list_length("services"), list_length("service_abbrs"))
-    return (
-        load_spread(spark, data_dir, "facilities")
-        .select("row_id", F.inline(F.array(lengths)).alias("n_services", "n_abbrs"))
-        .where("n_services != n_abbrs")
-        .withColumn("within_tolerance", F.expr("abs(n_services - n_abbrs) = 1"))
+    rows = Tables(spark, data_dir).release
+    return lists.unequal_lists(rows, "services", "service_abbrs", keep=["row_id"]).selectExpr(
+        "row_id",
+        "n_first AS n_services",
+        "n_second AS n_abbrs",
+        "abs(n_first - n_second) = 1 AS within_tolerance",
     )
 
 
 def service_abbreviation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each service is paired with each abbreviation, and which one is usual for it."""
-    # The lists repeat a great deal, so each distinct pair of them is split only once.
-    lists = load(spark, data_dir, "facilities").groupBy("services", "service_abbrs").count()
-    pairs = materialize(
-        lists.select(list_items("services").alias("service"), list_items("service_abbrs").alias("abbr"), "count")
-        .where("array_size(service) = array_size(abbr)")
-        .select(F.inline(F.arrays_zip("service", "abbr")), "count")
-        .withColumns({"service": nfc("service"), "abbr": nfc("abbr")})
-        .groupBy("service", "abbr")
-        .agg(F.sum("count").alias("n"))
-    )
-    services = pairs.groupBy("service").agg(
-        F.min_by("abbr", F.struct(-F.col("n"), "abbr")).alias("usual_abbr"),
-        F.sum("n").alias("n_pairings"),
-        F.count("*").alias("n_abbrs"),
-    )
-    return attach(pairs, services, ["service"], "n_abbrs").selectExpr(
-        "service", "abbr", "n", "usual_abbr", "n / n_pairings AS pair_share"
-    )
+    rows = Tables(spark, data_dir, light=True).release
+    pairings = lists.item_pairings(rows, "services", "service_abbrs")
+    return pairings.toDF("service", "abbr", "n", "usual_abbr", "pair_share")
 
 
 def invalid_value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent values outside each vocabulary."""
-    suite = Suite(Rulebook.from_tables(spark, data_dir)).only("vocab")
-    offenders = suite.offenders(Dataset(load_spread(spark, data_dir, "facilities")), limit=20)
+    tables = Tables(spark, data_dir)
+    offenders = Suite(tables.rulebook).only("vocab").offenders(Dataset(tables.release), limit=20)
     return offenders.select("column_name", F.posexplode("top_values")).selectExpr(
         "column_name",
         "pos + 1 AS place",
@@ -108,9 +67,10 @@ def invalid_value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw value outside a vocabulary that a delivery has used, and when it first came."""
-    lines, vocabularies = load(spark, data_dir, "upload_rows"), _vocabularies(spark, data_dir)
+    tables = Tables(spark, data_dir, light=True)
+    vocabularies = _of_text_columns(tables)
     return (
-        vocabulary.unlisted_cells(lines, vocabularies, trim=False, keep=["received_at"])
+        vocabulary.unlisted_cells(tables.lines, vocabularies, trim=False, keep=["received_at"])
         .groupBy("column_name", F.col("value").alias("raw_value"))
         .agg(F.min("received_at").alias("first_received_at"))
     )
@@ -118,56 +78,33 @@ def distinct_invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest allowed entry for each misspelt value, where one is close enough."""
-    rows, vocabularies = load_spread(spark, data_dir, "facilities"), _vocabularies(spark, data_dir)
-    return vocabulary.suggestions(rows, vocabularies).withColumnRenamed("value", "invalid_value")
+    tables = Tables(spark, data_dir)
+    suggestions = vocabulary.suggestions(tables.release, _of_text_columns(tables))
+    return suggestions.withColumnRenamed("value", "invalid_value")
 
 
 def canonical_serum_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each serum type with its long name replaced by the code, judged by list and by pattern."""
-    rulebook = Rulebook.from_tables(spark, data_dir)
-    listed = {v.column_name: v for v in rulebook.vocabularies}.get("serum_type", Vocabulary("serum_type"))
-    serums = replace(listed, case_sensitive=True, patterns=[_SERUM_PATTERN])
-    rows = load_spread(spark, data_dir, "facilities")
-    judged = vocabulary.with_canonical_value(rows, serums, rulebook.serum_aliases)
+    tables = Tables(spark, data_dir)
+    allowed = {entry.column_name: entry.allowed for entry in tables.rulebook.vocabularies}
+    serums = Vocabulary("serum_type", allowed.get("serum_type", ()), patterns=[_SERUM_PATTERN])
+    judged = vocabulary.with_canonical_value(tables.release, serums, tables.rulebook.serum_aliases)
     return judged.select("row_id", "canonical", "aliased", "verdict")
 
 
 def mismatch_pairs_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent wrong pairs of state code and name, and of state code and region."""
-    rulebook = Rulebook.from_tables(spark, data_dir)
-    combinations = (
-        load(spark, data_dir, "facilities")
-        .groupBy("state_code", "state_name", "region_name")
-        .agg(F.count("*").alias("n"), F.min("row_id").alias("row_id"))
-    )
-    data = Dataset(combinations)
-    expectations = {
-        state_name_rule(data, rulebook): rulebook.proper_state_names,
-        region_rule(data, rulebook): rulebook.state_regions,
-    }
-    mismatches = [
-        F.when(rule.broken, F.array(F.lit(rule.name), rule.column, lookup(expected, "state_code")))
-        for rule, expected in expectations.items()
-    ]
-    pairs = (
-        combinations.withColumn("pair", F.explode(F.array_compact(F.array(*mismatches))))
-        .selectExpr("pair[0] AS rule_name", "pair[1] AS found_value", "pair[2] AS expected_value", "*")
-        .groupBy("rule_name", "state_code", "found_value", "expected_value")
-        .agg(F.sum("n").alias("n"), F.min("row_id").alias("first_id"))
-    )
-    return first_rows(pairs, [-F.col("n"), "first_id"], 10, by=["rule_name"]).select(
-        "rule_name", "place", "state_code", "found_value", "expected_value", "n"
-    )
+    tables = Tables(spark, data_dir, light=True)
+    return commonest_mismatches(Dataset(tables.release), tables.rulebook, limit=10)
 
 
 def repair_state_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """State code, state name and region made to agree with the mappings, marking what changed."""
-    rows, rulebook = load_spread(spark, data_dir, "facilities"), Rulebook.from_tables(spark, data_dir)
-    return with_agreeing_state(rows, rulebook).select(
+    tables = Tables(spark, data_dir)
+    return with_agreeing_state(tables.release, tables.rulebook).select(
         "row_id", "found_by", "state_code", "state_name", "region_name", "changed"
     )
 
 
-def _vocabularies(spark: SparkSession, data_dir: str) -> list[Vocabulary]:
-    vocabularies = Rulebook.from_tables(spark, data_dir).vocabularies
-    return [v for v in vocabularies if v.column_name in register.TEXT_COLUMNS]
+def _of_text_columns(tables: Tables) -> list[Vocabulary]:
+    return [v for v in tables.rulebook.vocabularies if v.column_name in register.TEXT_COLUMNS]

@@ -1,6 +1,6 @@
 """Summaries, gates and trends over parsed reports."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +29,7 @@ def summaries(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Each readable report's checks passed, pass rate, findings by severity and worst severity."""
     severities = F.flatten(F.transform("results", lambda result: all_findings(result)["severity"]))
     n_checks, n_passed = F.col("n_checks"), F.col("n_passed")
+    worst = F.get(F.array_intersect(F.lit(list(SEVERITIES)), "severities"), 0)
 
     def n_findings(severity: str) -> Column:
         return _count("severities", lambda s: s == severity).alias(f"n_{severity.lower()}")
@@ -49,7 +50,7 @@ def summaries(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
             F.zeroifnull(F.try_divide(n_passed, n_checks)).alias("pass_rate"),
             (n_passed == n_checks).alias("passed"),
             *map(n_findings, SEVERITIES),
-            F.get(F.array_intersect(F.lit(list(SEVERITIES)), "severities"), 0).alias("worst_severity"),
+            worst.alias("worst_severity"),
         )
     )
 
@@ -60,13 +61,12 @@ def judge_by_policy(parsed: DataFrame, keep: Sequence[str], policy: SeverityPoli
     def rated(result: Column) -> Column:
         counts = ~result["category"].isin(list(policy.disabled_checks)).eqNullSafe(True)
         changes = lookup(policy.overrides, result["category"], "map<string, string>")
-        return F.transform(
-            all_findings(result)["severity"],
-            lambda stated: F.struct(
-                stated.alias("stated"),
-                F.when(counts, F.coalesce(F.try_element_at(changes, stated), stated)).alias("final"),
-            ),
-        )
+
+        def rating(stated: Column) -> Column:
+            final = F.when(counts, F.coalesce(F.try_element_at(changes, stated), stated))
+            return F.struct(stated.alias("stated"), final.alias("final"))
+
+        return F.transform(all_findings(result)["severity"], rating)
 
     def none_failing(severities: str) -> Column:
         return _count(severities, lambda severity: severity.isin(list(policy.failing))) == 0
@@ -125,5 +125,5 @@ def failure_streaks(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _count(items: str, test) -> Column:
+def _count(items: str, test: Callable[[Column], Column]) -> Column:
     return F.size(F.filter(items, test)).cast("bigint")

@@ -12,6 +12,8 @@ from tablegate.reports.stored import CHANNEL_LISTS
 
 _ROWS_SHOWN = 10
 _ERRORS_SHOWN = 3
+_MEMBERS_SHOWN = ("message", "rule", "column", "expected", "actual")
+_NOT_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]"
 
 _RUN = """\
 - Run at: %s
@@ -46,7 +48,9 @@ _TEST_SUITE = """\
 <testsuite name="%s" timestamp="%s" tests="%d" failures="%d">
 %s</testsuite>
 """
-_TEST_CASE = '  <testcase classname="tablegate" name="%s">%s<system-out>%s</system-out></testcase>\n'
+_TEST_CASE = (
+    '  <testcase classname="tablegate" name="%s">%s<system-out>%s</system-out></testcase>\n'
+)
 _FAILURE = '<failure message="%d errors">%s</failure>'
 
 
@@ -74,17 +78,17 @@ def markdown_pages(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def junit_documents(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """For each readable report a ``junit_xml`` test suite with one test case per check."""
 
-    def listed(findings: Column) -> Column:
-        line = "%s: %s\n"
-        return _each(findings, lambda f: F.format_string(line, _xml(f["severity"]), _xml(f["message"])))
+    def line(finding: Column) -> Column:
+        return F.format_string("%s: %s\n", _xml(finding["severity"]), _xml(finding["message"]))
 
     def test_case(result: Column) -> Column:
-        failure = F.format_string(_FAILURE, F.size(result["errors"]), listed(result["errors"]))
+        errors = result["errors"]
+        failure = F.format_string(_FAILURE, F.size(errors), _each(errors, line))
         return F.format_string(
             _TEST_CASE,
             _xml(result["category"]),
             F.when(_failed(result), failure).otherwise(""),
-            listed(F.concat(result["warnings"], result["info"])),
+            _each(F.concat(result["warnings"], result["info"]), line),
         )
 
     document = F.format_string(
@@ -101,7 +105,8 @@ def junit_documents(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def _summary_page(run: Column) -> Column:
     def check_row(result: Column) -> Column:
         counts = (F.size(result[name]) for name in CHANNEL_LISTS.values())
-        return F.format_string(_CHECK_ROW, _markdown(result["category"]), _status(_failed(result)), *counts)
+        name, status = _markdown(result["category"]), _status(_failed(result))
+        return F.format_string(_CHECK_ROW, name, status, *counts)
 
     def leading_errors(result: Column) -> Column:
         shown = F.slice(result["errors"], 1, _ERRORS_SHOWN)
@@ -155,7 +160,7 @@ def _finding(finding: Column, index: Column) -> Column:
     return F.concat_ws(
         "",
         F.format_string("\n### %d. %s\n\n", index + 1, _markdown(finding["severity"])),
-        *(_fact(m.capitalize(), finding[m]) for m in ("message", "rule", "column", "expected", "actual")),
+        *(_fact(member.capitalize(), finding[member]) for member in _MEMBERS_SHOWN),
         _fact("Rows", F.when(F.size(rows) > 0, shown)),
         F.concat(F.lit("\n```json\n"), details, F.lit("\n```\n")),
     )
@@ -180,7 +185,8 @@ def _more(template: str, items: Column, shown: int) -> Column:
 
 def _fact(label: str, value: Column) -> Column:
     """A list item, or nothing if there is no value."""
-    return F.when(value.isNull(), "").otherwise(F.format_string(f"- {label}: %s\n", _markdown(value)))
+    item = F.format_string(f"- {label}: %s\n", _markdown(value))
+    return F.when(value.isNull(), "").otherwise(item)
 
 
 def _markdown(text: Column) -> Column:
@@ -190,7 +196,7 @@ def _markdown(text: Column) -> Column:
 
 
 def _xml(text: Column) -> Column:
-    escaped = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]", " ")
+    escaped = F.regexp_replace(F.coalesce(text, F.lit("")), _NOT_IN_XML, " ")
     for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):
         escaped = F.replace(escaped, F.lit(character), F.lit(entity))
     return escaped

@@ -45,7 +45,8 @@ def parse_reports(reports: DataFrame, members: Sequence[str] = ("severity",)) ->
     lists = ", ".join(f"{name}: array<{finding}>" for name in CHANNEL_LISTS.values())
     result = f"struct<category: string, duration_seconds: string, {lists}>"
     metadata = "struct<" + ", ".join(f"{name}: string" for name in _METADATA) + ">"
-    schema = f"report struct<metadata: {metadata}, results: array<{result}>>, whole boolean, fault string"
+    report = f"struct<metadata: {metadata}, results: array<{result}>>"
+    schema = f"report {report}, whole boolean, fault string"
 
     # from_json salvages cut-off text and ignores what follows the first value. Inside an envelope,
     # the member after the report is reached only if the report is exactly one value.
@@ -58,7 +59,9 @@ def parse_reports(reports: DataFrame, members: Sequence[str] = ("severity",)) ->
         "transform(array_compact(_json.report.results),"
         f" r -> struct(r.category, r.duration_seconds, {tidy_lists}))"
     )
-    readable = F.expr("_json.whole <=> true AND _json.fault IS NULL AND _json.report.results IS NOT NULL")
+    readable = F.expr(
+        "_json.whole <=> true AND _json.fault IS NULL AND _json.report.results IS NOT NULL"
+    )
     return (
         reports.withColumn("_json", once(F.from_json(envelope, schema, options)))
         .withColumns(

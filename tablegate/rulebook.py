@@ -13,7 +13,7 @@ from tablegate.sources import files
 
 # Rule tables become constants of the plan, so their size is checked on reading. A longer list of
 # accepted values stays a DataFrame and is joined: see ``checks.rules.LookupRule``.
-MAX_RULE_ROWS = 10_000
+MAX_RULE_ENTRIES = 100_000
 
 RULE_TABLES = {
     "column_specs": (
@@ -150,7 +150,7 @@ class Rulebook:
 
     @classmethod
     def of(cls, settings: Settings | None = None, **tables: Sequence[Mapping]) -> "Rulebook":
-        """A rulebook from lists of dicts, named like ``RULE_TABLES``; the other tables are empty."""
+        """A rulebook from lists of dicts, named like ``RULE_TABLES``; other tables are empty."""
         if unknown := sorted(tables.keys() - RULE_TABLES.keys()):
             raise ValueError(f"unknown rule tables: {', '.join(unknown)}")
         return cls(lambda name: tables.get(name, ()), settings or Settings())
@@ -162,9 +162,10 @@ class Rulebook:
         @cache
         def load(name: str) -> list[dict]:
             table = spark.read.schema(RULE_TABLES[name]).parquet(f"{folder}/{name}.parquet")
-            rows = table.limit(MAX_RULE_ROWS + 1).collect()
-            if len(rows) > MAX_RULE_ROWS:
-                raise ValueError(f"{name} has over {MAX_RULE_ROWS} rows; join it by a LookupRule")
+            rows = table.limit(MAX_RULE_ENTRIES + 1).collect()
+            lists = (value for row in rows for value in row if isinstance(value, list))
+            if len(rows) + sum(map(len, lists)) > MAX_RULE_ENTRIES:
+                raise ValueError(f"{name} is too large to be a constant; join it by a LookupRule")
             return [row.asDict() for row in rows]
 
         return cls(load)

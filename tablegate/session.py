@@ -10,6 +10,11 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python line behind every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A full suite generates more classes than the default cache holds, and a class loader of the
+    # session's own makes each of them slower to compile.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -22,7 +22,7 @@ _FIELD = r'((?:"(?:[^"]++|"")*+")?+[^\Q%1$s\E]*+)\Q%1$s\E'
 
 
 def read_csv_files(spark: SparkSession, path: str, field_sep: str = ",") -> DataFrame:
-    """The UTF-8 files below a path as rows for this module, with ids that follow from their paths."""
+    """The UTF-8 files below a path as rows for this module, with ids hashed from their paths."""
     return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         "_metadata.file_name",
@@ -52,12 +52,13 @@ def csv_records(
     with its text in ``overlong_record``.
     """
     header = F.transform(_fields(F.get("records", 0)), _unquoted)
+    layout = {"indexes": field_indexes(F.col("header"), columns, specs), "width": F.size("header")}
     records = (
-        spread(csv_files.where(has_csv_suffix()), "file_id")
+        csv_files.where(has_csv_suffix())
         .withColumn("records", once(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)))
         .withColumn("header", once(header))
-        .withColumns({"indexes": field_indexes(F.col("header"), columns, specs), "width": F.size("header")})
-        .select("file_id", "field_sep", "indexes", "width", F.posexplode("records").alias("record_no", "record"))
+        .withColumns(layout)
+        .selectExpr("file_id", "field_sep", *layout, "posexplode(records) AS (record_no, record)")
         .where("record_no > 0")
     )
     values = F.transform("indexes", lambda index: _unquoted(F.get("fields", index)))

@@ -1,8 +1,8 @@
-"""Keeping all cores busy on input that is stored in too few pieces."""
+"""Suiting the number of tasks to the work, where the number of input splits does not."""
 
 from pyspark.sql import DataFrame
 
-from tablegate.session import core_count
+from tablegate.session import core_count, shuffle_width
 from tablegate.sources import files
 
 _WORTH_SPREADING_BYTES = 2**17
@@ -23,3 +23,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
         return rows
     pieces = (files.row_group_count(spark, p) if p.endswith(".parquet") else 1 for p in paths)
     return rows.repartition(n_cores, *keys) if 2 * sum(pieces) < n_cores else rows
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Merge splits without a shuffle, since every task makes a sketch and one task merges them."""
+    return rows.coalesce(2 * shuffle_width(rows.sparkSession))

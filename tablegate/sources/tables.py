@@ -7,8 +7,11 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.functions.columns import as_column
+from tablegate.functions.columns import as_column, literal
+from tablegate.functions.headers import resolved_names
 from tablegate.functions.numbers import is_number_text, parse_number
+from tablegate.rulebook import ColumnSpec
+from tablegate.session import one_row
 from tablegate.sources import files
 from tablegate.sources.splits import spread
 from tablegate.sources.workbooks import read_sheet
@@ -50,9 +53,17 @@ def read_table(
         case suffix:
             raise ValueError(f"cannot read {path}: {suffix!r} is not .parquet, .csv or .xlsx")
 
-    has_id = options.id_column in rows.columns
-    row_id = as_column(options.id_column).cast("bigint") if has_id else F.monotonically_increasing_id()
-    return spread(rows.withColumn(options.id_column, row_id), options.id_column)
+    name = options.id_column
+    row_id = as_column(name) if name in rows.columns else F.monotonically_increasing_id()
+    return spread(rows.withColumn(name, row_id.cast("bigint")), name)
+
+
+def with_proper_names(rows: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:
+    """Rename the columns that are present only under an alias."""
+    if not any(alias in rows.columns for spec in specs for alias in spec.aliases):
+        return rows
+    resolved = resolved_names(literal(rows.columns, "array<string>"), specs)
+    return rows.toDF(*one_row(rows.sparkSession).select(resolved).first()[0])
 
 
 def _read_csv(spark: SparkSession, path: str, options: ReadOptions) -> DataFrame:

@@ -14,6 +14,7 @@ from tablegate.functions.headers import HEADER_TYPE
 from tablegate.kernels import xlsx
 from tablegate.sources.workspace import stage
 
+_RECORD = f"record_no bigint, header_fields {HEADER_TYPE}, error string, values array<string>"
 _BATCH_ROWS = 10_000
 
 
@@ -29,8 +30,7 @@ def sheet_records(
     others have ``values``: all cells, or for each list of ``spellings`` the cell under the first of
     those names that the header has.
     """
-    record_type = f"record_no bigint, header_fields {HEADER_TYPE}, error string, values array<string>"
-    schema = StructType([workbooks.schema[key], *StructType.fromDDL(record_type)])
+    schema = StructType([workbooks.schema[key], *StructType.fromDDL(_RECORD)])
     arrow_schema = to_arrow_schema(schema)
 
     def records(name: object, content: bytes | None) -> Iterator[dict]:

@@ -7,7 +7,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablegate.sources.files import unique_name
+from tablegate.sources.files import discard_at_exit, unique_name
 
 _SETTING = "spark.checkpoint.dir"
 _choosing = threading.Lock()
@@ -45,6 +45,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """``materialize`` as Parquet, for wide rows of which each reader needs only a few columns."""
     path = new_folder(rows.sparkSession, "staged")
     rows.write.parquet(path)
+    discard_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1 +1 @@
-"""Monitors that validate deliveries and follow reports as they arrive, with Structured Streaming."""
+"""Structured Streaming jobs that validate deliveries and follow reports as they arrive."""

@@ -12,7 +12,6 @@ from tablegate.operators.ordering import highest, total, with_folds
 from tablegate.operators.ranking import totals_and_leaders
 from tablegate.rulebook import Rulebook
 from tablegate.sources.store import AppendedTable, KeyedTable
-from tablegate.sources.workspace import materialize
 from tablegate.streaming.monitor import Monitor, appending, upserting
 
 _LINE_KEY = list(register.LINE_KEY)
@@ -30,7 +29,8 @@ class RowQuarantine(Monitor):
         return self._lines.read()
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        failures = register.admission_failures(self.rulebook, parse_number("lat"), parse_number("lon"))
+        point = parse_number("lat"), parse_number("lon")
+        failures = register.admission_failures(self.rulebook, *point)
         judged = (
             lines.dropDuplicates(_LINE_KEY)
             .withColumn("reasons", names_where(failures))
@@ -45,6 +45,8 @@ class DailyViolations(Monitor):
     Lateness is read off the line itself and not off a watermark, so no line is ever dropped.
     """
 
+    LINE_COLUMNS = (*_LINE_KEY, "received_at", "edited_at", "unit_code", "state_code", "lat", "lon")
+
     def __init__(self, spark: SparkSession, path: str, rulebook: Rulebook, late_hours: int = 168):
         super().__init__(spark, path)
         self.rulebook = rulebook
@@ -57,12 +59,13 @@ class DailyViolations(Monitor):
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
         late = F.expr(f"received_at > edited_at + INTERVAL {self.late_hours} HOURS").alias("late")
         day = F.to_date("edited_at").alias("edited_on")
+        n_rows, *n_bad = register.failure_counts(among=~F.col("late"))
         counts = (
             register.with_parsed_coordinates(lines.where("edited_at IS NOT NULL"))
             .select(*_LINE_KEY, day, late, *register.failure_flags(self.rulebook))
             .dropDuplicates(_LINE_KEY)
             .groupBy("edited_on")
-            .agg(F.count_if("late").alias("n_late"), *register.failure_counts(~F.col("late")))
+            .agg(n_rows, F.count_if("late").alias("n_late"), *n_bad)
         )
         return counts.writeStream.outputMode("update").foreachBatch(upserting(self._days))
 
@@ -70,52 +73,54 @@ class DailyViolations(Monitor):
 class RepeatedCodes(Monitor):
     """Keeps for each code its lines, its uploads and its two earliest arrivals."""
 
+    LINE_COLUMNS = (*_LINE_KEY, "received_at", "unit_code")
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._codes = KeyedTable(spark, f"{path}/codes", ["code_key"])
+        self._sightings = AppendedTable(spark, f"{path}/sightings")
 
     def result(self) -> DataFrame:
         """The codes that have come on more than one line."""
         return (
             self._codes.read()
             .where("n_lines > 1")
-            .withColumns({"first_seen_at": F.get("arrivals", 0), "repeated_at": F.get("arrivals", 1)})
+            .withColumn("first_seen_at", F.get("arrivals", 0))
+            .withColumn("repeated_at", F.get("arrivals", 1))
             .drop("arrivals")
         )
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        # A line tells two facts: that it exists, and (with line_no null) that its upload has its
-        # code. Letting each fact through once makes both counts sums, with no set kept per code.
-        facts = (
-            lines.where("unit_code IS NOT NULL")
-            .select(
-                without_white_space("unit_code").alias("code_key"),
-                "upload_id",
-                F.explode(F.array("line_no", F.lit(None))).alias("line_no"),
-                "received_at",
-            )
-            .dropDuplicates(["code_key", *_LINE_KEY])
-        )
-        return facts.writeStream.foreachBatch(upserting(self._codes, self._updated))
-
-    def _updated(self, facts: DataFrame, batch_id: int) -> DataFrame:
-        parts = facts.selectExpr(
-            "code_key",
-            "nvl2(line_no, 1L, 0L) AS n_lines",
-            "nvl2(line_no, 0L, 1L) AS n_uploads",
-            "nvl2(line_no, received_at, NULL) AS arrival",
-        )
+        code_key = without_white_space("unit_code").alias("code_key")
+        coded = lines.where("unit_code IS NOT NULL").select(*_LINE_KEY, code_key, "received_at")
+        sink = upserting(self._codes, self._updated)
+        return coded.dropDuplicates(_LINE_KEY).writeStream.foreachBatch(sink)
+
+    def _updated(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """Add up, for the codes of a batch, its lines, its new sightings and what is stored."""
+        parts = lines.selectExpr("code_key", "1L AS n_lines", "0L AS n_uploads", "received_at")
+        sightings = self._store_new_sightings(lines, batch_id)
+        parts = parts.union(sightings.selectExpr("code_key", "0L", "1L", "NULL"))
         if self._codes.exists():
-            parts = materialize(parts)
-            stored = self._codes.read(only_keys=parts.select("code_key").distinct())
+            stored = self._codes.read(only_keys=lines.select("code_key").distinct())
             earlier = stored.select("*", F.posexplode("arrivals")).selectExpr(
                 "code_key", "if(pos = 0, n_lines, 0)", "if(pos = 0, n_uploads, 0)", "col"
             )
             parts = parts.union(earlier)
         totals = {name: F.col(name) for name in ("n_lines", "n_uploads")}
-        merged = totals_and_leaders(parts, ["code_key"], totals, F.col("arrival"), 2)
+        merged = totals_and_leaders(parts, ["code_key"], totals, F.col("received_at"), 2)
         return merged.withColumnRenamed("leaders", "arrivals")
 
+    def _store_new_sightings(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """The pairs of code and upload that no earlier batch had, so that no code keeps a set."""
+        pair = ["code_key", "upload_id"]
+        sightings = lines.select(pair).distinct()
+        if self._sightings.exists():
+            known = self._sightings.read().join(sightings, pair, "left_semi")
+            sightings = sightings.join(known, pair, "left_anti")
+        self._sightings.append(sightings, batch_id)
+        return self._sightings.read_batch(batch_id)
+
 
 class UploadCompleteness(Monitor):
     """Matches announced files with their lines, whichever comes first, and keeps each one's status.
@@ -124,6 +129,8 @@ class UploadCompleteness(Monitor):
     side may be waited for.
     """
 
+    LINE_COLUMNS = (*_LINE_KEY, "received_at")
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._events = AppendedTable(spark, f"{path}/events")
@@ -133,10 +140,12 @@ class UploadCompleteness(Monitor):
         return self._statuses.read()
 
     def _writer(self, uploads: DataFrame, lines: DataFrame) -> DataStreamWriter:
-        arrivals = lines.select(*_LINE_KEY, "received_at").dropDuplicates(_LINE_KEY)
-        events = arrivals.selectExpr("upload_id", "received_at", "1L AS n", "bigint(NULL) AS declared").union(
-            uploads.selectExpr("upload_id", "received_at", "0L", "greatest(expected_rows, 0L)")
+        arrivals = lines.select(*self.LINE_COLUMNS).dropDuplicates(_LINE_KEY)
+        # An announcement is an event without a line; one without a usable count declares 0.
+        announced = uploads.selectExpr(
+            "upload_id", "received_at", "0L AS n", "greatest(expected_rows, 0L) AS declared"
         )
+        events = announced.union(arrivals.selectExpr("upload_id", "received_at", "1L", "NULL"))
         return events.writeStream.foreachBatch(upserting(self._statuses, self._updated))
 
     def _updated(self, events: DataFrame, batch_id: int) -> DataFrame:

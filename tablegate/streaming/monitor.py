@@ -1,12 +1,13 @@
 """What all monitors share: one folder for checkpoint and outputs, and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tablegate.session import core_count
 from tablegate.sources.store import AppendedTable, KeyedTable
 
 BatchSink = Callable[[DataFrame, int], None]
@@ -33,7 +34,9 @@ class Monitor(ABC):
         """Start or resume: at an interval like "1 minute", or just for what has arrived by now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(*streams).option("checkpointLocation", f"{self.path}/checkpoint")
-        with _state_on_disk(self.spark):
+        # State partitions are never merged at run time, and each of them is a database.
+        width = {"spark.sql.shuffle.partitions": str(core_count(self.spark))}
+        with _unless_set(self.spark, _STATE_ON_DISK | width):
             return writer.trigger(**trigger).start()
 
     @abstractmethod
@@ -51,10 +54,19 @@ def appending(table: AppendedTable) -> BatchSink:
 
 
 def upserting(
-    table: KeyedTable, changes: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch
+    table: KeyedTable, changes: Callable[[DataFrame, int], DataFrame] | None = None
 ) -> BatchSink:
-    """A ``foreachBatch`` function that merges the changes from each batch, exactly once."""
-    return _unless_stored(table.has_batch, lambda batch, i: table.upsert(changes(batch, i), i))
+    """A ``foreachBatch`` function that merges each batch, or the changes from it, exactly once."""
+
+    def store_changes(batch: DataFrame, batch_id: int) -> None:
+        # Computed whole and once, however often and however partly ``changes`` reads it.
+        batch.persist().count()
+        try:
+            table.upsert(changes(batch, batch_id), batch_id)
+        finally:
+            batch.unpersist()
+
+    return _unless_stored(table.has_batch, store_changes if changes else table.upsert)
 
 
 def _unless_stored(is_stored: Callable[[int], bool], store: BatchSink) -> BatchSink:
@@ -69,9 +81,9 @@ def _unless_stored(is_stored: Callable[[int], bool], store: BatchSink) -> BatchS
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query takes a copy of the settings when it starts, so the session gets its own back."""
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:

@@ -1,7 +1,5 @@
 """Feeding stored tables to a monitor, to fill its state and outputs from history."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -16,9 +14,7 @@ def inbox_stream(spark: SparkSession, inbox: str, schema: StructType) -> DataFra
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=2**36).parquet(inbox)
 
 
-def replay(
-    monitor: Monitor, tables: Sequence[tuple[DataFrame, str]], n_batches: int = 3
-) -> DataFrame:
+def replay(monitor: Monitor, *tables: tuple[DataFrame, str], n_batches: int = 3) -> DataFrame:
     """Deliver each (table, arrival column) in order of arrival, and return the monitor's result.
 
     The monitor stops after every delivery and resumes from its checkpoint for the next, as it would

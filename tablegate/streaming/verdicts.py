@@ -27,7 +27,8 @@ class LatestVerdicts(Monitor):
         return self._verdicts.read()
 
     def _writer(self, reports: DataFrame) -> DataStreamWriter:
-        return parse_reports(reports).writeStream.foreachBatch(upserting(self._verdicts, self._outcomes))
+        sink = upserting(self._verdicts, self._outcomes)
+        return parse_reports(reports).writeStream.foreachBatch(sink)
 
     def _outcomes(self, parsed: DataFrame, batch_id: int) -> DataFrame:
         self.quarantine.append(unreadable_reports(parsed), batch_id)

@@ -222,7 +222,9 @@ def _deliveries(rng: random.Random) -> tuple[list, list]:
         sender = rng.choice([None, "unknown", "a", "a", "a", "A"])
         received_at = START + timedelta(days=rng.randrange(3))
         header = _header(rng)
-        uploads.append((upload_id, sender, "f.csv", received_at, declared, claims.get(upload_id), header))
+        uploads.append(
+            (upload_id, sender, "f.csv", received_at, declared, claims.get(upload_id), header)
+        )
     return uploads, lines
 
 

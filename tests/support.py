@@ -18,7 +18,14 @@ from tablegate import queries
 from tablegate.queries import sql
 from tablegate.rulebook import RULE_TABLES
 
-DATA_TABLES = ("facilities", "facilities_prior", "uploads", "upload_rows", "csv_files", "run_reports")
+DATA_TABLES = (
+    "facilities",
+    "facilities_prior",
+    "uploads",
+    "upload_rows",
+    "csv_files",
+    "run_reports",
+)
 
 
 def all_queries() -> dict[str, Callable]:

@@ -31,7 +31,12 @@ def test_a_failing_run_writes_all_reports(main, tmp_path, capsys):
 
     report = json.loads((folder / "report.json").read_text("utf-8"))
     assert (report["metadata"]["row_count"], report["metadata"]["column_count"]) == (3, 8)
-    assert report["summary"]["errors_by_severity"] == {"BLOCKER": 0, "MAJOR": 1, "MINOR": 0, "INFO": 0}
+    assert report["summary"]["errors_by_severity"] == {
+        "BLOCKER": 0,
+        "MAJOR": 1,
+        "MINOR": 0,
+        "INFO": 0,
+    }
     [error] = [error for result in report["results"] for error in result["errors"]]
     assert error["row_indices"] == [2]
     assert error["details"]["top_values"] == [{"value": "TR -> Upland", "n": 1}]

@@ -87,4 +87,6 @@ def test_nan_lies_in_no_box(spark):
 
 
 def test_empty_constants(spark):
-    assert tuple(spark.range(1).select(lookup({}, F.lit("a")), names_where({})).first()) == (None, [])
+    assert tuple(
+        spark.range(1).select(lookup({}, F.lit("a")), names_where({})).first()
+    ) == (None, [])

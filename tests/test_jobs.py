@@ -8,13 +8,15 @@ from tablegate.plans import archive, cleaning, deliveries, imports, raw_files
 from tablegate.plans.linkage import Linker, accuracy_on_coded_lines
 from tablegate.plans.monitoring import DailyHistory
 from tablegate.sources.store import AppendedTable, ReplacedTable
-from tests import odd_tables, plain
-from tests.support import assert_agrees_with_sql, assert_same_rows, connect, distinct_lines
+from tests import odd_tables
+from tests.support import assert_agrees_with_sql, assert_same_rows, connect
 
 
 def test_a_rerun_replaces_the_findings_of_uploads(spark, odd, tmp_path):
     deliveries.validate_each(odd.upload_rows, odd.rulebook, str(tmp_path))
-    again = deliveries.validate_each(odd.upload_rows.where("upload_id > 16"), odd.rulebook, str(tmp_path))
+    again = deliveries.validate_each(
+        odd.upload_rows.where("upload_id > 16"), odd.rulebook, str(tmp_path)
+    )
     assert_same_rows(ReplacedTable(spark, f"{tmp_path}/findings").read(), again.collect())
     verdicts = ReplacedTable(spark, f"{tmp_path}/verdicts").read()
     assert sorted(row.upload_id for row in verdicts.collect()) == [17, 18, 19]
@@ -25,14 +27,18 @@ def test_unparsed_coordinates_are_kept_and_normalising_twice_changes_nothing(spa
     normal = deliveries.normalize(odd.upload_rows, f"{tmp_path}/first")
     unparsed = ReplacedTable(spark, f"{tmp_path}/first/unparsed").read()
     assert unparsed.count() == normal.agg(F.sum("n_unparsed")).first()[0] > 0
-    as_text = normal.withColumns({name: F.col(name).cast("string") for name in register.COORDINATES})
+    as_text = normal.withColumns(
+        {name: F.col(name).cast("string") for name in register.COORDINATES}
+    )
     again = deliveries.normalize(as_text, f"{tmp_path}/second")
     assert_same_rows(again.drop("n_unparsed"), normal.drop("n_unparsed").collect())
 
 
 def test_refused_files_and_overlong_records_are_listed(spark, odd, tmp_path):
     raw_files.ingest_csv(odd.csv_files, odd.rulebook.column_specs, str(tmp_path))
-    assert_same_rows(ReplacedTable(spark, f"{tmp_path}/refused").read(), [(3, "a.txt"), (4, "a.csv.bak")])
+    assert_same_rows(
+        ReplacedTable(spark, f"{tmp_path}/refused").read(), [(3, "a.txt"), (4, "a.csv.bak")]
+    )
     held = ReplacedTable(spark, f"{tmp_path}/records").read().where("outcome = 'quarantined'")
     expected = [(7, 3, "12;a;1;2;3"), (8, 2, "1\t2\t3\t")]
     assert_same_rows(held.select("file_id", "record_no", "overlong_record"), expected)
@@ -43,7 +49,10 @@ def test_the_quarantine_and_the_accepted_rows_add_up_to_the_input(spark, odd, tm
         cleaning.quarantine(odd.facilities, odd.rulebook, str(tmp_path))
     stored = ReplacedTable(spark, str(tmp_path)).read()
     assert_same_rows(stored.select(odd.facilities.columns), odd.facilities.collect())
-    assert {path.name for path in tmp_path.glob("*/outcome=*")} == {"outcome=accepted", "outcome=quarantined"}
+    assert {path.name for path in tmp_path.glob("*/outcome=*")} == {
+        "outcome=accepted",
+        "outcome=quarantined",
+    }
 
 
 def test_each_dropped_row_names_a_kept_row_with_its_code(odd, tmp_path):
@@ -57,7 +66,9 @@ def test_unreadable_reports_are_quarantined(spark, odd, tmp_path):
     archive.load_findings(odd.run_reports, str(tmp_path))
     archive.merge_reports(odd.run_reports, str(tmp_path))
     expected = list(zip([*odd_tables.BROKEN_REPORTS, "{"]))
-    assert_same_rows(ReplacedTable(spark, f"{tmp_path}/quarantine").read().select("report_json"), expected)
+    assert_same_rows(
+        ReplacedTable(spark, f"{tmp_path}/quarantine").read().select("report_json"), expected
+    )
     merged = ReplacedTable(spark, f"{tmp_path}/reports").read()
     assert_same_rows(merged.where("outcome = 'quarantined'").select("report_json"), expected)
 
@@ -105,6 +116,8 @@ def test_the_linker_needs_no_codes_and_reports_its_accuracy(spark, small_dir):
     )
     linker = Linker.train(prior.drop("unit_code"), current.drop("unit_code"))
     records = register.with_parsed_coordinates(lines.drop("unit_code").distinct())
-    accuracy = accuracy_on_coded_lines(linker.link(records, register.LINE_KEY), lines, current).first()
+    accuracy = (
+        accuracy_on_coded_lines(linker.link(records, register.LINE_KEY), lines, current).first()
+    )
     assert accuracy.n_known > 100 and accuracy.right_share > 0.9 and accuracy.wrong_share < 0.05
     assert linker.weights["name"][-1] > linker.weights["name"][1]

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from tablegate.operators import components, diff, skew, spatial
 from tablegate.operators.fingerprints import column_digests, fingerprints
 from tablegate.operators.keys import require_unique
-from tablegate.operators.ordering import highest, lowest, total, with_folds, with_position, with_slabs
+from tablegate.operators.ordering import (
+    highest,
+    lowest,
+    total,
+    with_folds,
+    with_position,
+    with_slabs,
+)
 from tablegate.operators.profile import frequent_values
 from tablegate.operators.quantiles import exact_quantiles, outlying_cells
 from tablegate.operators.ranking import repeatable_sample, totals_and_leaders
@@ -67,7 +74,9 @@ class TestSkew:
 
 class TestOrdering:
     def test_folds_cross_slabs(self, spark, rng):
-        rows = [(rng.choice("aaab"), rng.randrange(3), i, rng.choice([None, i])) for i in range(500)]
+        rows = [
+            (rng.choice("aaab"), rng.randrange(3), i, rng.choice([None, i])) for i in range(500)
+        ]
         table = with_slabs(frame(spark, rows, "g string, t long, id long, v long"), ["t", "id"])
         folded = with_folds(
             table,
@@ -80,13 +89,20 @@ class TestOrdering:
         expected = []
         for group in plain.grouped(sorted(rows), lambda row: row[0]).values():
             for k, row in enumerate(group):
-                before, after = ([r[3] for r in part if r[3] is not None] for part in (group[:k], group[k + 1 :]))
-                expected.append((row[2], k, max(before, default=None), min(after, default=None), len(group)))
+                before, after = (
+                    [r[3] for r in part if r[3] is not None] for part in (group[:k], group[k + 1 :])
+                )
+                expected.append(
+                    (row[2], k, max(before, default=None), min(after, default=None), len(group))
+                )
         assert_same_rows(folded.select("id", "rank", "high", "low", "size"), expected)
 
     def test_slabs_are_even_despite_ties_and_wild_values(self, spark):
         rows = spark.range(20_000).selectExpr("if(id % 3 = 0, 0, id * id * id) AS t", "id")
-        sizes = [row["count"] for row in with_slabs(rows, ["t", "id"], 10).groupBy("slab").count().collect()]
+        sizes = [
+            row["count"]
+            for row in with_slabs(rows, ["t", "id"], 10).groupBy("slab").count().collect()
+        ]
         assert len(sizes) == 10 and max(sizes) < 4_000
 
     def test_positions(self, spark, rng):
@@ -122,11 +138,15 @@ class TestQuantiles:
         rows = [(name, v) for name, values in groups.items() for v in [*values, None, math.nan]]
         shares = {"least": 0.0, "q1": 0.25, "median": 0.5, "top": 0.9999}
         found = exact_quantiles(frame(spark, rows, "g string, value double"), ["g"], shares)
-        expected = [(g, len(v), *np.quantile(v, list(shares.values())).tolist()) for g, v in groups.items()]
+        expected = [
+            (g, len(v), *np.quantile(v, list(shares.values())).tolist()) for g, v in groups.items()
+        ]
         assert_same_rows(found, expected)
 
     def test_infinite_quartiles_make_no_outliers(self, spark):
-        rows = [("a", v) for v in [math.inf] * 9 + [1.0]] + [("b", v) for v in [1.0] * 9 + [math.inf]]
+        rows = (
+            [("a", v) for v in [math.inf] * 9 + [1.0]] + [("b", v) for v in [1.0] * 9 + [math.inf]]
+        )
         found = outlying_cells(frame(spark, rows, "column_name string, value double"))
         assert_same_rows(found.select("column_name", "value"), [("b", math.inf)])
 
@@ -137,8 +157,13 @@ def test_components_of_chains_and_stars_by_contraction(spark, monkeypatch, rng):
     edges = [(i, i + 1) for i in range(400)] + list(zip(shuffled, shuffled[1:]))
     edges += [(2100, leaf) for leaf in range(2000, 2200)] + [(-1, -2), (-2, -1)]
     labels = components.connected_components(frame(spark, edges, "id_a long, id_b long")).collect()
-    found = [sorted(row.node for row in rows) for rows in plain.grouped(labels, lambda r: r.component).values()]
-    assert sorted(found) == sorted(map(sorted, plain.components({n for e in edges for n in e}, edges)))
+    found = [
+        sorted(row.node for row in rows)
+        for rows in plain.grouped(labels, lambda r: r.component).values()
+    ]
+    assert sorted(found) == sorted(
+        map(sorted, plain.components({n for e in edges for n in e}, edges))
+    )
 
 
 class TestSpatial:
@@ -147,7 +172,9 @@ class TestSpatial:
     @pytest.fixture
     def points(self, rng):
         def around(lat, lon, spread, count):
-            return [(lat + rng.uniform(0, spread), lon + rng.uniform(0, spread)) for _ in range(count)]
+            return [
+                (lat + rng.uniform(0, spread), lon + rng.uniform(0, spread)) for _ in range(count)
+            ]
 
         polar = [(90 - rng.uniform(0, 0.004), rng.uniform(-180, 180)) for _ in range(40)]
         crowds = around(-10, -50, 1e-5, 80) + around(-10, -50, 0.012, 200) + around(0, 0, 1e-13, 5)
@@ -163,7 +190,9 @@ class TestSpatial:
     def test_pairs(self, spark, points):
         holders = {ids[0]: len(ids) for ids in plain.grouped(points, points.get).values()}
         pairs = self.close_pairs({i: points[i] for i in holders})
-        expected = [(a, b, plain.km(points[a], points[b]), holders[a] * holders[b]) for a, b in pairs]
+        expected = [
+            (a, b, plain.km(points[a], points[b]), holders[a] * holders[b]) for a, b in pairs
+        ]
         assert_same_rows(spatial.pairs_within(self.table(spark, points), "row_id", 0.1), expected)
 
     def test_sites(self, spark, points):
@@ -175,7 +204,9 @@ class TestSpatial:
     def test_nearest(self, spark, monkeypatch, points, broadcast):
         monkeypatch.setattr(spatial, "MAX_BROADCAST_SEARCHES", broadcast)
         found = spatial.nearest_neighbours(self.table(spark, points), "row_id")
-        expected = [(a, min(plain.km(p, q) for b, q in points.items() if a != b)) for a, p in points.items()]
+        expected = [
+            (a, min(plain.km(p, q) for b, q in points.items() if a != b)) for a, p in points.items()
+        ]
         assert_same_rows(found.drop("nearest_id"), expected)
 
     @pytest.mark.parametrize(
@@ -212,10 +243,10 @@ class TestFingerprints:
         assert fingerprints(table.where("t = 0"), "cba").first().digest == digests[0]
 
     def test_columns_of_any_type(self, spark):
-        rows = spark.range(2).selectExpr(
-            "id", "array(id) AS a", "struct(id) AS s", "binary(string(id)) AS b", "timestamp(id) AS t"
-        )
-        assert column_digests(rows, "asbt", ["id"]).select("column_name", "digest").distinct().count() == 8
+        kinds = ["array(id)", "struct(id)", "binary(string(id))", "timestamp(id)"]
+        rows = spark.range(2).selectExpr("id", *kinds).toDF("id", *"abcd")
+        digests = column_digests(rows, "abcd", ["id"]).select("column_name", "digest")
+        assert digests.distinct().count() == 8
 
 
 def test_a_table_does_not_differ_from_itself(spark, odd_dir):
@@ -226,7 +257,9 @@ def test_a_table_does_not_differ_from_itself(spark, odd_dir):
 
 
 def test_frequent_values_among_many_rare_ones(spark):
-    value = "CASE WHEN id % 100 = 0 THEN 'often' WHEN id % 250 = 1 THEN 'seldom' ELSE string(id) END"
+    value = (
+        "CASE WHEN id % 100 = 0 THEN 'often' WHEN id % 250 = 1 THEN 'seldom' ELSE string(id) END"
+    )
     [found] = frequent_values(spark.range(400_000).selectExpr(f"{value} AS c"), ["c"]).collect()
     assert found.value == "often" and abs(found.approx_rows - 4_000) <= 400
 

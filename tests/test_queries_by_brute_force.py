@@ -1,4 +1,4 @@
-"""The jobs that have no SQL, against plain Python or against the error that they allow themselves."""
+"""The jobs that have no SQL, against plain Python or against the error that they may make."""
 
 import csv
 import io
@@ -10,7 +10,15 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tablegate.queries import changes, deliveries, duplicates, locations, profiles, validation, values
+from tablegate.queries import (
+    changes,
+    deliveries,
+    duplicates,
+    locations,
+    profiles,
+    validation,
+    values,
+)
 from tablegate.register import COLUMNS, STABLE_COLUMNS, TEXT_COLUMNS
 from tests import plain
 from tests.support import assert_same_rows, distinct_lines, records
@@ -82,7 +90,9 @@ class TestCsvFiles:
     @staticmethod
     def parsed(data_dir):
         """Each file's id, header, aligned records by number, and number of overlong records."""
-        aliases = {s["column_name"]: entries(s["aliases"]) for s in records(data_dir, "column_specs")}
+        aliases = {
+            s["column_name"]: entries(s["aliases"]) for s in records(data_dir, "column_specs")
+        }
         for file in records(data_dir, "csv_files"):
             text = (file["csv_text"] or "").removeprefix("\ufeff")
             # The csv module would take a lone carriage return for the end of a record.
@@ -99,8 +109,12 @@ class TestCsvFiles:
             for number, row in enumerate(rows[1:], 1):
                 if len(row) <= len(header):
                     cells = dict(reversed(list(zip(header, row + [""] * len(header)))))
-                    options = {c: [n for n in (c, *aliases.get(c, ())) if n in cells] for c in COLUMNS}
-                    aligned[number] = {c: cells[n[0]] or None if n else None for c, n in options.items()}
+                    options = {
+                        c: [n for n in (c, *aliases.get(c, ())) if n in cells] for c in COLUMNS
+                    }
+                    aligned[number] = {
+                        c: cells[n[0]] or None if n else None for c, n in options.items()
+                    }
             yield file["file_id"], header, aligned, len(rows) - 1 - len(aligned)
 
     def test_ingest(self, spark, data_dir):
@@ -135,7 +149,9 @@ def test_resolve_header_aliases(spark, data_dir):
     specs = sorted(records(data_dir, "column_specs"), key=lambda spec: spec["column_name"])
     expected = []
     for upload in records(data_dir, "uploads"):
-        names = list(dict.fromkeys(entries(f["field_name"] for f in entries(upload["header_fields"]))))
+        names = list(
+            dict.fromkeys(entries(f["field_name"] for f in entries(upload["header_fields"])))
+        )
         renames = {}
         for spec in specs:
             free = [a for a in entries(spec["aliases"]) if a in names and a not in renames]
@@ -158,7 +174,9 @@ class TestSimilarText:
             case = str if vocabulary["case_sensitive"] else str.lower
             found = {plain.trim(row[name]) for row in rows if name in TEXT_COLUMNS} - {None}
             for value in (v for v in found if case(v) not in map(case, allowed)):
-                scores = [(e, plain.sequence_ratio(plain.fold(value), plain.fold(e))) for e in allowed]
+                scores = [
+                    (e, plain.sequence_ratio(plain.fold(value), plain.fold(e))) for e in allowed
+                ]
                 good = [pair for pair in scores if pair[1] >= 0.8]
                 expected.append((name, value, *max(good, key=lambda p: p[1], default=(None, None))))
         assert_same_rows(values.vocabulary_suggestions(spark, data_dir), expected)
@@ -220,7 +238,10 @@ class TestSimilarText:
         grams = {i: {t[k : k + 3] for k in range(len(t) - 2)} for t, i in ids.items()}
         frequency = Counter(gram for own in grams.values() for gram in own)
         # Two sets with 80% in common share one of the rarest fifth of each.
-        rare = {i: sorted(g, key=lambda x: (frequency[x], x))[: len(g) // 5 + 1] for i, g in grams.items()}
+        rare = {
+            i: sorted(g, key=lambda x: (frequency[x], x))[: len(g) // 5 + 1]
+            for i, g in grams.items()
+        }
         holders = plain.grouped(((g, i) for i in rare for g in rare[i]), lambda pair: pair[0])
         pairs = {(a, b) for group in holders.values() for (_, a), (_, b) in combinations(group, 2)}
         jaccard = {(a, b): len(grams[a] & grams[b]) / len(grams[a] | grams[b]) for a, b in pairs}
@@ -317,8 +338,12 @@ class TestApproximations:
 
     def test_frequent_values(self, spark, data_dir):
         rows = records(data_dir, "facilities")
-        truth = Counter((c, plain.trim(r[c])) for r in rows for c in TEXT_COLUMNS if r[c] is not None)
-        found = {row[:2]: row[2] for row in profiles.approx_frequent_values(spark, data_dir).collect()}
+        truth = Counter(
+            (c, plain.trim(r[c])) for r in rows for c in TEXT_COLUMNS if r[c] is not None
+        )
+        found = {
+            row[:2]: row[2] for row in profiles.approx_frequent_values(spark, data_dir).collect()
+        }
         assert {cell for cell, n in truth.items() if n >= 0.01 * len(rows)} <= found.keys()
         for cell, estimate in found.items():
             assert truth[cell] >= 0.005 * len(rows)
@@ -372,7 +397,9 @@ class TestModels:
             return plain.valid_code(row["unit_code"]), row["town"]
 
         holders = plain.grouped(records(usual_dir, "facilities"), key)
-        links = {row[:2]: row[2] for row in duplicates.link_uploads_model(spark, usual_dir).collect()}
+        links = {
+            row[:2]: row[2] for row in duplicates.link_uploads_model(spark, usual_dir).collect()
+        }
         judged = [
             (links[line["upload_id"], line["line_no"]], holders[key(line)][0]["row_id"])
             for line in distinct_lines(usual_dir)

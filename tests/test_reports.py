@@ -29,16 +29,22 @@ def tidy(result: dict) -> dict:
 
 def test_markdown_pages(spark, data_dir):
     expected = stored_results(data_dir)
-    pages = plain.grouped(sorted(reports.render_report_pages(spark, data_dir).collect()), lambda p: p[0])
+    pages = plain.grouped(
+        sorted(reports.render_report_pages(spark, data_dir).collect()), lambda p: p[0]
+    )
     assert pages.keys() == expected.keys()
     for report_id, (summary, *checks) in pages.items():
         results = expected[report_id]
         assert len({page.file_name for page in pages[report_id]}) == 1 + len(results)
         assert ("Status: **FAILED**" in summary.markdown) == any(r["errors"] for r in results)
-        assert len(re.findall(r"^\| .* \| (?:PASSED|FAILED) \|", summary.markdown, re.M)) == len(results)
+        assert len(
+            re.findall(r"^\| .* \| (?:PASSED|FAILED) \|", summary.markdown, re.M)
+        ) == len(results)
         for page, result in zip(checks, results, strict=True):
             findings = result["errors"] + result["warnings"] + result["info"]
-            messages = [f["message"].replace("\n", " ") for f in findings if f.get("message") is not None]
+            messages = [
+                f["message"].replace("\n", " ") for f in findings if f.get("message") is not None
+            ]
             shown = re.findall("^- Message: (.*)$", page.markdown, re.M)
             assert [re.sub(r"\\(.)", r"\1", line) for line in shown] == messages
             assert page.markdown.count("\n### ") == len(findings)
@@ -52,5 +58,7 @@ def test_junit_documents(spark, data_dir):
     for report_id, results in expected.items():
         suite = ElementTree.fromstring(documents[report_id])
         cases = [(case.get("name"), case.find("failure") is not None) for case in suite]
-        assert cases == [(result.get("category") or "", bool(result["errors"])) for result in results]
+        assert cases == [
+            (result.get("category") or "", bool(result["errors"])) for result in results
+        ]
         assert int(suite.get("failures")) == sum(failed for _, failed in cases)

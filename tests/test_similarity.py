@@ -50,8 +50,12 @@ def sharpness(request, monkeypatch, spark):
 
 
 def test_all_pairs_by_sequence_ratio(spark, sharpness, names):
-    scored = [(i, j, plain.sequence_ratio(a, b)) for (i, a), (j, b) in combinations(enumerate(names), 2)]
-    found = similarity.similar_pairs(frame(spark, enumerate(names), "id long, text string"), SequenceRatio(0.9))
+    scored = [
+        (i, j, plain.sequence_ratio(a, b)) for (i, a), (j, b) in combinations(enumerate(names), 2)
+    ]
+    found = similarity.similar_pairs(
+        frame(spark, enumerate(names), "id long, text string"), SequenceRatio(0.9)
+    )
     assert_same_rows(found.drop("text_a", "text_b"), [pair for pair in scored if pair[2] >= 0.9])
 
 
@@ -60,7 +64,11 @@ def test_best_matches_by_levenshtein(spark, sharpness, names):
     probes = [(block, name) for name in [*names, None] for block in (0, 5, None)]
     expected = []
     for block, name in probes:
-        scores = [(i, edit_similarity(name, text)) for i, b, text in entries if b == block and name is not None]
+        scores = [
+            (i, edit_similarity(name, text))
+            for i, b, text in entries
+            if b == block and name is not None
+        ]
         good = [(i, float(score)) for i, score in scores if score >= Fraction(9, 10)]
         expected.append((block, name, *max(good, key=lambda pair: pair[1], default=(None, None))))
     found = similarity.best_matches(
@@ -87,7 +95,9 @@ def test_similar_texts_always_share_a_signature(text, edits, slack, substitutes,
     if float(score(text, other)) < float(1 - slack):
         return
     budget, alphabet = strings.EditBudget(slack, substitutes), strings.Alphabet(Counter(text[:5]))
-    a, b = strings.edit_signatures(pa.array([text, other]), pa.array([sharp] * 2), alphabet, budget).to_pylist()
+    a, b = strings.edit_signatures(
+        pa.array([text, other]), pa.array([sharp] * 2), alphabet, budget
+    ).to_pylist()
     apart = sum(((a[half] ^ b[half]) % 2**64).bit_count() for half in ("sketch_low", "sketch_high"))
     assert set(a["signatures"]) & set(b["signatures"])
     assert apart <= budget.between(np.array(len(text)), np.array(len(other)))

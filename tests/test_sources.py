@@ -19,8 +19,10 @@ from tests.support import assert_same_rows, frame
 
 _NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _SHEET = """
-<row r="2"><c r="A2" t="s"><v>0</v></c><c r="C2" t="s"><v>1</v></c><c r="AB2" t="s"><v>2</v></c></row>
-<row><c t="inlineStr"><is><t>0012345</t></is></c><c/><c><v>-10.5</v></c><c r="AB3" t="s"><v>3</v></c></row>
+<row r="2"><c r="A2" t="s"><v>0</v></c><c r="C2" t="s"><v>1</v></c>
+<c r="AB2" t="s"><v>2</v></c></row>
+<row><c t="inlineStr"><is><t>0012345</t></is></c><c/><c><v>-10.5</v></c>
+<c r="AB3" t="s"><v>3</v></c></row>
 <row><c r="A4" s="1"/></row>
 <row><c r="A5" t="str"><f>A3</f><v>12</v></c></row>
 """
@@ -51,7 +53,9 @@ def workbook() -> bytes:
 class TestReading:
     def test_csv_keeps_codes_as_text_and_numbers_its_rows(self, spark, tmp_path):
         path = tmp_path / "a b%.CSV"
-        path.write_bytes('code;lat;lon;name\n007;1.5;2,5;"São ""A"";\nB"\n008;;3;\n'.encode("latin-1"))
+        path.write_bytes(
+            'code;lat;lon;name\n007;1.5;2,5;"São ""A"";\nB"\n008;;3;\n'.encode("latin-1")
+        )
         options = ReadOptions(delimiter=";", encoding="ISO-8859-1")
         rows = read_table(spark, str(path), options, numeric_columns=["lat", "lon"])
         assert_same_rows(rows, [("007", 1.5, "2,5", 'São "A";\nB', 0), ("008", None, "3", None, 1)])
@@ -95,7 +99,7 @@ class TestReading:
         assert spread(many, "id") is many
 
     def test_an_oversized_rule_table_is_refused(self, spark, small_dir, monkeypatch):
-        monkeypatch.setattr(rulebooks, "MAX_RULE_ROWS", 3)
+        monkeypatch.setattr(rulebooks, "MAX_RULE_ENTRIES", 3)
         with pytest.raises(ValueError, match="LookupRule"):
             assert Rulebook.from_tables(spark, small_dir).state_names
 
@@ -109,7 +113,9 @@ class TestStore:
         table.replace(spark.range(5))
         table.replace(spark.range(2))
         with pytest.raises(Exception, match="on purpose"):
-            table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('on purpose')) AS id"))
+            table.replace(
+                spark.range(9).selectExpr("if(id < 8, id, raise_error('on purpose')) AS id")
+            )
         with pytest.raises(ValueError, match="7 rows"):
             table.replace(spark.range(7), audit=refuse)
         assert_same_rows(table.read(), [(0,), (1,)])
@@ -122,7 +128,11 @@ class TestStore:
 
     def test_upserts_before_and_after_compaction(self, spark, tmp_path):
         table = KeyedTable(spark, str(tmp_path), ["k"], ["age"], compact_every=2)
-        batches = [[("a", 5, "first"), ("b", None, "first")], [("a", 4, "stale")], [("b", None, "later")]]
+        batches = [
+            [("a", 5, "first"), ("b", None, "first")],
+            [("a", 4, "stale")],
+            [("b", None, "later")],
+        ]
         for batch_id in (0, 1, 2, 1):
             table.upsert(frame(spark, batches[batch_id], "k string, age int, v string"), batch_id)
         assert_same_rows(table.read(), [("a", 5, "first"), ("b", None, "later")])

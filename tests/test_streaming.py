@@ -4,7 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablegate.queries import sql
-from tablegate.streaming.lines import DailyViolations, RepeatedCodes, RowQuarantine, UploadCompleteness
+from tablegate.streaming.lines import (
+    DailyViolations,
+    RepeatedCodes,
+    RowQuarantine,
+    UploadCompleteness,
+)
 from tablegate.streaming.replay import inbox_stream
 from tablegate.streaming.verdicts import LatestVerdicts
 from tests import odd_tables
@@ -18,7 +23,9 @@ def deliver_badly(monitor, folder, *tables):
         streams = []
         for number, (rows, may_repeat) in enumerate(tables):
             early = F.xxhash64(*rows.columns[:2]) % 2 == 0
-            chosen = rows.where(early) if share == "half" else rows.where(~early | F.lit(may_repeat))
+            chosen = rows.where(early) if share == "half" else rows.where(
+                ~early | F.lit(may_repeat)
+            )
             chosen.write.parquet(f"{folder}/inbox{number}/{share}")
             streams.append(inbox_stream(monitor.spark, f"{folder}/inbox{number}", rows.schema))
         monitor.start(*streams).awaitTermination()
@@ -32,7 +39,9 @@ def deliver_badly(monitor, folder, *tables):
 
 def assert_as_in_one_batch(result, data_dir, name):
     connection = connect(data_dir)
-    assert_agrees_with_sql(result.select(connection.sql(sql.statement(name)).columns), connection, name)
+    assert_agrees_with_sql(
+        result.select(connection.sql(sql.statement(name)).columns), connection, name
+    )
 
 
 def test_row_quarantine(spark, odd, odd_dir, tmp_path):

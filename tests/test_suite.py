@@ -16,8 +16,12 @@ def outcome(rows, check, rulebook=None, **settings) -> dict:
 
 class TestGrades:
     def severities(self, rows, check, rule_name) -> dict:
-        findings = Suite(Rulebook.of()).only(check).findings(Dataset(rows, "id", ["n_bad"]), samples=False)
-        return dict(findings.where(F.col("rule_name") == rule_name).select("n_bad", "severity").collect())
+        findings = Suite(Rulebook.of()).only(check).findings(
+            Dataset(rows, "id", ["n_bad"]), samples=False
+        )
+        return dict(
+            findings.where(F.col("rule_name") == rule_name).select("n_bad", "severity").collect()
+        )
 
     @pytest.fixture
     def tables(self, spark):
@@ -30,7 +34,9 @@ class TestGrades:
         found = self.severities(rows, "uniqueness", "key_repeated")
         assert found == {2: "MINOR", 3: "MAJOR", 10: "MAJOR", 11: "BLOCKER"}
 
-    @pytest.mark.parametrize(("rule_name", "lat"), [("out_of_bounds", "80.5"), ("missing_coordinates", "NULL")])
+    @pytest.mark.parametrize(
+        ("rule_name", "lat"), [("out_of_bounds", "80.5"), ("missing_coordinates", "NULL")]
+    )
     def test_coordinate_findings_rise_with_their_count(self, tables, rule_name, lat):
         rows = tables.selectExpr("*", f"if(bad, {lat}, -10.5) AS Latitude", "-50.5 AS Lng")
         found = self.severities(rows, "geospatial", rule_name)
@@ -48,20 +54,31 @@ class TestGrades:
 class TestSettings:
     @pytest.fixture
     def rows(self, spark):
-        values = [(1, "a", None, "x;y", "X"), (2, "a", None, "x;y;z", "X"), (3, "B7", "c", "x", "X")]
+        values = [
+            (1, "a", None, "x;y", "X"),
+            (2, "a", None, "x;y;z", "X"),
+            (3, "B7", "c", "x", "X"),
+        ]
         return frame(spark, values, "row_id long, `odd.name` string, b string, p string, q string")
 
     def test_further_keys(self, rows):
         found = outcome(rows, "uniqueness", extra_keys=[["odd.name", "b"], ["b"], ["absent"]])
-        assert found == {"key_repeated:odd.name+b": ("error", "MAJOR", 2), "key_unique:b": ("info", "INFO", 1)}
+        assert found == {
+            "key_repeated:odd.name+b": ("error", "MAJOR", 2),
+            "key_unique:b": ("info", "INFO", 1),
+        }
 
     def test_list_tolerance(self, rows):
-        found = outcome(rows, "coherence", list_columns=["p", "q"], list_separator=";", list_tolerance=1)
+        found = outcome(
+            rows, "coherence", list_columns=["p", "q"], list_separator=";", list_tolerance=1
+        )
         assert found == {"list_lengths": ("warning", "MINOR", 1)}
 
     def test_declared_formats_and_overrides(self, rows):
         formats = [FieldRule("odd.name", "[a-z]"), FieldRule("b", severity="INFO")]
-        found = outcome(rows, "constraints", formats=formats, severity_overrides={"format_b": "MINOR"})
+        found = outcome(
+            rows, "constraints", formats=formats, severity_overrides={"format_b": "MINOR"}
+        )
         assert found == {"format_odd.name": ("error", "MAJOR", 1), "format_b": ("info", "MINOR", 2)}
 
     def test_a_vocabulary_may_have_patterns(self, rows):
@@ -76,7 +93,10 @@ class TestSettings:
 
     def test_pins(self, rows):
         pin, changed = pin_of(Dataset(rows)), rows.withColumn("q", F.lit("Y"))
-        assert outcome(rows.repartition(3), "reproducibility", pin=pin).keys() == {"fingerprint", "profile"}
+        assert outcome(rows.repartition(3), "reproducibility", pin=pin).keys() == {
+            "fingerprint",
+            "profile",
+        }
         assert "hash_differs" in outcome(changed, "reproducibility", pin=pin)
         stable = {"pin": pin_of(Dataset(rows), ["p"]), "stable_columns": ["p"]}
         assert "hash_differs" not in outcome(changed, "reproducibility", **stable)
