@@ -176,7 +176,10 @@ class KeyRule(Rule):
         return cls(
             key=key,
             aggregate=F.sum(F.when(repeated, F.col("n_holders"))),
-            details=F.struct(F.count_if(repeated).alias("n_repeated_keys")),
+            details=F.struct(
+                F.count_if(repeated).alias("n_repeated_keys"),
+                F.min(F.when(repeated, F.col("first_id"))).alias("first_id"),
+            ),
             marks_rows=True,
             **attributes,
         )

@@ -102,7 +102,7 @@ def far_from_group_centre(
     """
     rows = materialize(located(rows))
     cells = cells_of(rows, ["lat", "lon"], by)
-    medians = exact_quantiles(cells, [*by, "column_name"], {"median": 0.5})
+    medians = exact_quantiles(cells, by, {"median": 0.5})
 
     def centre(name: str) -> Column:
         return F.max(F.when(F.col("column_name") == name, F.col("median"))).alias(f"centre_{name}")

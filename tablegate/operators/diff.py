@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.columns import as_column, literal, names_where
 from tablegate.functions.numbers import comparable
-from tablegate.operators.ordering import with_position
+from tablegate.operators.ordering import paired_by_position
 from tablegate.operators.skew import attach, look_up, suffixed, tiled_join
 from tablegate.sources.workspace import materialize
 
@@ -67,15 +67,13 @@ def compare_by_position(old: DataFrame, new: DataFrame, order: str) -> DataFrame
     """
     columns = _shared_columns(old, new, order)
     names_old, names_new = ([c for c in rows.columns if c != order] for rows in (old, new))
-
-    def numbered(rows: DataFrame, suffix: str) -> DataFrame:
-        return _side(with_position(rows, [order], "_position"), "_position", columns, suffix)
+    sides = _side(old, order, columns, "_old"), _side(new, order, columns, "_new")
+    pairs = paired_by_position(*sides, order)
 
     cell_pairs = _cell_pairs(columns).values()
     n_equal = sum((F.count_if(a == b) for a, b in cell_pairs), F.lit(0))
     n_given = sum((F.count(F.coalesce(a, b)) for a, b in cell_pairs), F.lit(0))
     n_cells = F.count("*") * len(columns)
-    pairs = numbered(old, "_old").join(numbered(new, "_new"), "_position")
     return pairs.agg(
         F.lit(new.count() - old.count()).cast("bigint").alias("rows_added"),
         F.lit(names_old == names_new).alias("columns_match"),

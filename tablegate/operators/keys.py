@@ -71,11 +71,12 @@ def key_statistics(
     )
 
 
-def key_conflicts(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def key_conflicts(rows: DataFrame, key: str, id_column: str, columns: Sequence[str]) -> DataFrame:
     """Each repeated non-null key with n_rows, n_versions and its holders' differing_columns."""
-    values = rows.select(key, *(comparable(rows.schema[name]).alias(name) for name in columns))
-    repeated = values.groupBy(key).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
-    versions = attach(values, repeated, [key], "n_rows").distinct()
+    cells = (comparable(rows.schema[name]).alias(name) for name in columns)
+    repeated = rows.groupBy(key).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    holders = attach(rows.select(key, id_column, *cells), repeated, [key], "n_rows")
+    versions = holders.drop(id_column).distinct()
 
     def differs(name: str) -> Column:
         value = as_column(name)

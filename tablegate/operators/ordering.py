@@ -10,12 +10,12 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tablegate.functions.columns import literal
 from tablegate.session import shuffle_width
 
-_MAX_SLABS = 2**14
+_SLABS_PER_TASK = 8
+_MAX_SLABS = 2**16
 _SAMPLES_PER_SLAB = 20
 
 
@@ -40,32 +40,42 @@ def highest(value: Column) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
-def with_slabs(
-    rows: DataFrame, order: Sequence[str], n_slabs: int | None = None, name: str = "slab"
-) -> DataFrame:
-    """Add a slab number from 0 that never falls along ``order`` and splits the rows about evenly.
+class Slabs:
+    """Cuts along ``order`` that split some rows about evenly.
 
-    The cuts come from a sample of fixed size and are constants of the plan, so a task that is run
-    again puts every row in the same slab.
+    They come from a sample of fixed size and are constants of the plan, so a task that is run again
+    puts every row in the same slab.
     """
-    n_slabs = n_slabs or min(4 * shuffle_width(rows.sparkSession), _MAX_SLABS)
-    key = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    keys = rows.select(key.alias("key"))
-    fraction = min(1.0, n_slabs * _SAMPLES_PER_SLAB / max(keys.count(), 1))
-    sample = keys.sample(fraction, seed=1).agg(F.sort_array(F.collect_list("key")).alias("sample"))
-    picks = F.transform(
-        literal([i / n_slabs for i in range(1, n_slabs)], "array<double>"),
-        lambda share: F.get("sample", (share * F.size("sample")).cast("int")),
-    )
-    cuts_json = sample.select(F.to_json(F.array_compact(picks))).first()[0]
-    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(keys.schema["key"].dataType)))
 
-    # A binary search, with one projection for each step so that it stays in generated code.
-    rows, slab = rows.withColumn(name, F.lit(0)), F.col(name)
-    for power in reversed(range((n_slabs - 1).bit_length())):
-        passed = key >= F.get(cuts, slab + (2**power - 1))
-        rows = rows.withColumn(name, slab + F.when(passed, 2**power).otherwise(0))
-    return rows
+    def __init__(self, rows: DataFrame, order: Sequence[str], count: int | None = None):
+        self.count = count or min(_SLABS_PER_TASK * shuffle_width(rows.sparkSession), _MAX_SLABS)
+        self._key = F.struct(*order) if len(order) > 1 else F.col(order[0])
+        keys = rows.select(self._key.alias("key"))
+        fraction = min(1.0, self.count * _SAMPLES_PER_SLAB / max(keys.count(), 1))
+        sample = keys.sample(fraction, seed=1).selectExpr("sort_array(collect_list(key)) AS keys")
+        cuts = F.transform(
+            literal([i / self.count for i in range(1, self.count)], "array<double>"),
+            lambda share: F.get("keys", (share * F.size("keys")).cast("int")),
+        )
+        text = sample.select(F.to_json(F.array_compact(cuts))).first()[0]
+        # JSON may shorten a timestamp, which moves a cut harmlessly but may put two out of order.
+        self._cuts = F.sort_array(F.from_json(F.lit(text), sample.schema["keys"].dataType))
+
+    def assign(self, rows: DataFrame, name: str = "slab") -> DataFrame:
+        """Add the slab's number from 0, which never falls along the order."""
+        # A binary search, with one projection for each step so that it stays in generated code.
+        rows, slab = rows.withColumn(name, F.lit(0)), F.col(name)
+        for power in reversed(range((self.count - 1).bit_length())):
+            passed = self._key >= F.get(self._cuts, slab + (2**power - 1))
+            rows = rows.withColumn(name, slab + F.when(passed, 2**power).otherwise(0))
+        return rows
+
+
+def with_slabs(
+    rows: DataFrame, order: Sequence[str], count: int | None = None, name: str = "slab"
+) -> DataFrame:
+    """Add the number of each row's slab, with ``Slabs`` made for these rows."""
+    return Slabs(rows, order, count).assign(rows, name)
 
 
 def with_folds(
@@ -114,11 +124,37 @@ def with_folds(
     return rows.join(from_other_slabs, [*by, "slab"]).withColumns(completed).drop("slab")
 
 
-def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 along ``order``, which must have no ties."""
-    slabbed = with_slabs(rows, order)
-    sizes = dict(slabbed.groupBy("slab").count().collect())
-    starts = [0, *accumulate(sizes.get(slab, 0) for slab in range(max(sizes, default=0)))]
-    within_slab = F.row_number().over(Window.partitionBy("slab").orderBy(*order))
-    position = F.get(literal(starts, "array<bigint>"), "slab") + within_slab
-    return slabbed.withColumn(name, position).drop("slab")
+def paired_by_position(first: DataFrame, second: DataFrame, order: str) -> DataFrame:
+    """The k-th rows of two tables side by side, for every k that both have.
+
+    The tables share only the column ``order``, which has no ties within either. Each task pairs one
+    range of positions and is sent the slabs that reach into it, so the rows are shuffled only once.
+    """
+    slabs = Slabs(first.select(order).union(second.select(order)), [order])
+    tables = slabs.assign(first), slabs.assign(second)
+    starts = [_slab_starts(rows, slabs.count) for rows in tables]
+    n_tasks = slabs.count // _SLABS_PER_TASK
+    per_task = -(-max(starts[0][-1], starts[1][-1], 1) // n_tasks)
+
+    def positioned(rows: DataFrame, slab_starts: list[int]) -> DataFrame:
+        bounds = literal(slab_starts, "array<bigint>")
+        within_slab = F.row_number().over(Window.partitionBy("task", "slab").orderBy(order))
+        tasks = F.expr(f"sequence(int(start DIV {per_task}), int((stop - 1) DIV {per_task}))")
+        return (
+            rows.withColumn("start", F.get(bounds, "slab"))
+            .withColumn("stop", F.get(bounds, F.col("slab") + 1))
+            .withColumn("task", F.explode(tasks))
+            .repartitionById(n_tasks, "task")
+            .withColumn("position", F.get(bounds, "slab") + within_slab)
+            .where(f"(position - 1) DIV {per_task} = task")
+            .drop(order, "slab", "start", "stop")
+        )
+
+    left, right = map(positioned, tables, starts)
+    return left.hint("merge").join(right, ["task", "position"]).drop("task")
+
+
+def _slab_starts(rows: DataFrame, n_slabs: int) -> list[int]:
+    """How many rows come before each slab, and last how many there are in all."""
+    sizes = dict(rows.groupBy("slab").count().collect())
+    return [0, *accumulate(sizes.get(slab, 0) for slab in range(n_slabs))]

@@ -1,6 +1,6 @@
 """Exact quantiles of groups of any size, and outliers by the interquartile range."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,52 +21,59 @@ _MARGIN = 0.0005
 def exact_quantiles(
     cells: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]
 ) -> DataFrame:
-    """Per group ``n_values`` and the named quantiles of ``value``, interpolated linearly.
+    """Per group and column_name, ``n_values`` and the named quantiles of ``value``.
 
-    Spark's ``percentile`` holds a whole group in the memory of one task. Here a sketch first
-    brackets each quantile of a large group, and values outside the bracket are moved onto its ends.
-    That leaves the quantile as it is, but all except a thousandth of the group collapses into two
-    counts before the shuffle. Null and NaN are left out.
+    They are interpolated linearly, and null and NaN are left out. Spark's ``percentile`` holds a
+    whole group in the memory of one task. Here a sketch first brackets each quantile of a large
+    group, and the values between the brackets are moved onto their ends. No value crosses a
+    quantile, but all except about a thousandth per bracket collapse before the shuffle.
     """
-    by = list(by)
-    values = cells.where(nan_as_null("value").isNotNull()).select(*by, "value")
-    ends = [min(max(p + d, 0.0), 1.0) for p in probabilities.values() for d in (-_MARGIN, _MARGIN)]
-    sketches = (
-        for_sketching(values)
-        .groupBy(by)
-        .agg(F.count("*").alias("_n"), F.percentile_approx("value", ends, _ACCURACY).alias("_ends"))
-    )
-    clamped = [
-        F.least(F.greatest("value", F.get("_ends", 2 * i)), F.get("_ends", 2 * i + 1))
-        for i in range(len(probabilities))
-    ]
+    keys = [*by, "column_name"]
+    values = cells.where(nan_as_null("value").isNotNull()).select(*keys, "value")
     counts = (
-        values.join(hottest(sketches, F.col("_n"), _SKETCH_FROM), by, "left")
-        .select(*by, F.posexplode(F.array(*clamped)).alias("_target", "value"))
-        .groupBy(*by, "_target", "value")
+        values.join(_brackets(values, by, probabilities.values()), keys, "left")
+        .groupBy(*keys, _onto_brackets(len(probabilities)).alias("value"))
         .count()
     )
-
-    ascending = Window.partitionBy(*by, "_target").orderBy("value")
-    start = Window.unboundedPreceding
-    ranked = counts.repartition(*by).withColumns(
+    ascending = Window.partitionBy(keys).orderBy("value")
+    start, end = Window.unboundedPreceding, Window.unboundedFollowing
+    ranked = counts.withColumns(
         {
             "_up_to": F.sum("count").over(ascending.rowsBetween(start, Window.currentRow)),
-            "_n": F.sum("count").over(ascending.rowsBetween(start, Window.unboundedFollowing)),
+            "n_values": F.sum("count").over(ascending.rowsBetween(start, end)),
         }
     )
-    return ranked.groupBy(by).agg(
-        F.max("_n").alias("n_values"),
-        *(_interpolated(i, p).alias(name) for i, (name, p) in enumerate(probabilities.items())),
-    )
+    quantiles = (_interpolated(p).alias(name) for name, p in probabilities.items())
+    return ranked.groupBy(*keys, "n_values").agg(*quantiles)
+
+
+def _brackets(values: DataFrame, by: Sequence[str], probabilities: Iterable[float]) -> DataFrame:
+    """For the large groups ``_ends``: a value below and one above each quantile, in turn."""
+    keys = [*by, "column_name"]
+    if by:
+        # Counting first is much cheaper than a sketch for each of millions of small groups.
+        large = hottest(values.groupBy(keys).count(), F.col("count"), _SKETCH_FROM)
+        values = values.join(large, keys, "left_semi")
+    ends = [min(max(p + d, 0.0), 1.0) for p in sorted(probabilities) for d in (-_MARGIN, _MARGIN)]
+    sketch = F.percentile_approx("value", ends, _ACCURACY).alias("_ends")
+    sketches = for_sketching(values).groupBy(keys).agg(F.count("*").alias("_n"), sketch)
+    return hottest(sketches, F.col("_n"), _SKETCH_FROM)
+
+
+def _onto_brackets(n_brackets: int) -> Column:
+    """The value, or the end of the last bracket below it. ``least`` passes over null ends."""
+    value, ends = F.col("value"), [F.get("_ends", i) for i in range(2 * n_brackets)]
+    moved = F.least(F.greatest(value, ends[0]), ends[1])
+    for low, high in zip(ends[2::2], ends[3::2]):
+        moved = F.when(value >= low, F.least(value, high)).otherwise(moved)
+    return moved
 
 
-def _interpolated(target: int, probability: float) -> Column:
-    rank = (F.col("_n") - 1) * probability
-    up_to = F.when(F.col("_target") == target, F.col("_up_to"))
-    below = F.min(F.when(up_to > F.floor(rank), F.col("value")))
-    above = F.min(F.when(up_to > F.ceil(rank), F.col("value")))
-    return F.when(below == above, below).otherwise(below + (above - below) * F.max(rank % 1))
+def _interpolated(probability: float) -> Column:
+    rank = (F.col("n_values") - 1) * probability
+    below = F.min(F.when(F.col("_up_to") > F.floor(rank), F.col("value")))
+    above = F.min(F.when(F.col("_up_to") > F.ceil(rank), F.col("value")))
+    return F.when(below == above, below).otherwise(below + (above - below) * (rank % 1))
 
 
 def with_fences(quartiles: DataFrame, factor: float) -> DataFrame:
@@ -83,7 +90,7 @@ def outlying_cells(
 ) -> DataFrame:
     """The cells strictly outside the exact fences of their ``column_name`` within their group."""
     keys = [*by, "column_name"]
-    quartiles = exact_quantiles(cells, keys, QUARTILES).where(F.col("n_values") >= min_values)
+    quartiles = exact_quantiles(cells, by, QUARTILES).where(F.col("n_values") >= min_values)
     fences = with_fences(quartiles, factor).drop("q1", "q3")
     if by:
         return attach(cells, fences, keys, "n_values").where(_is_outside())

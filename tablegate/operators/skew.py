@@ -39,7 +39,7 @@ def attach(
 
     ``facts`` has one row per key, and its column ``size`` tells how many rows hold that key. Rows
     of the hottest keys get their facts by broadcast and are scattered over the shuffle that serves
-    the others, as are rows without a key.
+    the others, as are rows without a key. They are scattered by content, so give them an id.
     """
     keys = list(keys)
     values = [name for name in facts.columns if name not in keys]

@@ -9,11 +9,12 @@ from tablegate import register
 from tablegate.checks.dataset import Dataset
 from tablegate.checks.evaluation import passed
 from tablegate.functions.columns import literal
+from tablegate.functions.headers import first_present
 from tablegate.functions.numbers import is_number_text
 from tablegate.functions.text import without_white_space
 from tablegate.plans.suite import Suite
 from tablegate.rulebook import ColumnSpec, spellings_of
-from tablegate.sources.csv_text import csv_headers, csv_records, has_csv_suffix
+from tablegate.sources.csv_text import csv_records, has_csv_suffix
 from tablegate.sources.store import ReplacedTable
 from tablegate.sources.workbooks import sheet_records
 from tablegate.sources.workspace import stage
@@ -30,46 +31,37 @@ def ingest_csv(csv_files: DataFrame, specs: Sequence[ColumnSpec], output: str) -
     ReplacedTable(spark, f"{output}/refused").replace(refused)
 
     outcome = F.when(F.isnull("overlong_record"), "loaded").otherwise("quarantined")
-    records = csv_records(csv_files, register.COLUMNS, specs).withColumn("outcome", outcome)
-    stored = ReplacedTable(spark, f"{output}/records", partition_by=["outcome"]).replace(records)
+    records = csv_records(csv_files, register.COLUMNS, specs).where("record_no > 0").drop("header")
+    table = ReplacedTable(spark, f"{output}/records", partition_by=["outcome"])
+    stored = table.replace(records.withColumn("outcome", outcome))
     return stored.where("outcome = 'loaded'").drop("outcome", "overlong_record")
 
 
 def gate_csv(csv_files: DataFrame, specs: Sequence[ColumnSpec], output: str) -> DataFrame:
     """Judge each CSV file as unreadable, failed or passed, and store one JSON record for it."""
-    aligned = F.isnull("overlong_record")
+    required = literal([s.spellings for s in specs if s.is_required], "array<array<string>>")
+    absent = F.filter(required, lambda names: first_present(F.col("header"), names).isNull())
+    aligned = F.expr("record_no > 0 AND overlong_record IS NULL")
     non_numeric = ~is_number_text("lat") | ~is_number_text("lon")
     per_code = (
         csv_records(csv_files, ["unit_code", "lat", "lon"], specs)
+        .withColumn("n_absent", F.when(F.isnotnull("header"), F.size(absent)))
         .groupBy("file_id", without_white_space("unit_code").alias("code"))
         .agg(
             F.count_if(aligned).alias("n_rows"),
-            F.count_if(~aligned).alias("n_overlong"),
+            F.count("overlong_record").alias("n_overlong"),
+            F.sum("n_absent").alias("n_required_absent"),
             F.count_if(aligned & non_numeric).alias("n_non_numeric"),
         )
         .withColumn("n_repeated", F.expr("if(code IS NOT NULL AND n_rows > 1, n_rows, 0)"))
     )
-    counts = ["n_rows", "n_overlong", "n_non_numeric", "n_repeated"]
-    per_file = per_code.groupBy("file_id").agg(*(F.sum(name).alias(name) for name in counts))
-
-    required = literal([s.spellings for s in specs if s.is_required], "array<array<string>>")
-    absent = F.filter(required, lambda names: F.size(F.array_intersect(names, "header")) == 0)
-    measured = {name: F.zeroifnull(name) for name in counts}
-    measured["n_required_absent"] = F.size(absent).cast("bigint")
     faults = ["n_overlong", "n_required_absent", "n_non_numeric", "n_repeated"]
-    readable, clean = F.isnotnull("header"), F.greatest(*faults) == 0
-    status = F.when(clean, "passed").when(readable, "failed").otherwise("unreadable")
-    results = (
-        csv_headers(csv_files)
-        .join(per_file, "file_id", "left")
-        .withColumns({name: F.when(readable, value) for name, value in measured.items()})
-        .select(
-            "file_id",
-            status.alias("status"),
-            F.when(clean, 0).when(readable, 2).otherwise(1).alias("exit_code"),
-            "n_rows",
-            *faults,
-        )
+    readable = F.count("n_required_absent") > 0
+    clean = readable & (F.greatest(*map(F.sum, faults)) == 0)
+    results = per_code.groupBy("file_id").agg(
+        F.when(clean, "passed").when(readable, "failed").otherwise("unreadable").alias("status"),
+        F.when(clean, 0).when(readable, 2).otherwise(1).alias("exit_code"),
+        *(F.when(readable, F.sum(name)).alias(name) for name in ("n_rows", *faults)),
     )
     return ReplacedTable(csv_files.sparkSession, f"{output}/results", "json").replace(results)
 

@@ -32,7 +32,7 @@ _DESCRIPTIVE_RULES = ("code_special", "phone_empty", "repeated_points")
 
 _HEAVY = ["constraints", "vocab", "coherence", "geospatial", "uniqueness", "reproducibility"]
 _GATE_RUNS = {
-    "full": [],
+    "full": ["--format", "both"],
     "quick": ["--skip", "perf", "reproducibility"],
     "light": ["--skip", *_HEAVY],
     "light_strict": ["--skip", *_HEAVY, "--fail-on-warning"],
@@ -62,7 +62,7 @@ def validate_release(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_command_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call the ``gate`` command in four ways, as a scheduler would, and return what each found."""
     tables, output = Tables(spark, data_dir), new_folder(spark, "validate_command_gate")
-    command = ["gate", tables.path("facilities"), "--rules", data_dir, "--format", "json"]
+    command = ["gate", tables.path("facilities"), "--rules", str(data_dir), "--format", "json"]
     command += ["--pin", _pin_prior_release(tables, output), "--quiet"]
 
     @inheritable_thread_target(spark)

@@ -35,40 +35,35 @@ def has_csv_suffix() -> Column:
     return F.col("file_name").rlike(r"(?i)\.csv\z")
 
 
-def csv_headers(csv_files: DataFrame) -> DataFrame:
-    """Each file_id with the names in its ``header``; null for another suffix or an empty file."""
-    first_record = F.regexp_substr("csv_text", F.lit(_RECORD))
-    header = F.when(has_csv_suffix(), F.transform(_fields(first_record), _unquoted))
-    return csv_files.select("file_id", once(header).alias("header"))
-
-
 def csv_records(
     csv_files: DataFrame, columns: Sequence[str], specs: Sequence[ColumnSpec]
 ) -> DataFrame:
-    """The data records of the .csv files: file_id, record_no from 1, and the wanted columns.
+    """The files record by record: file_id, record_no, header, the columns and overlong_record.
 
-    A column is found by its name or else by an alias in the specs. Values stay text; empty and
-    absent fields are null. A record with more fields than its header cannot be aligned and comes
-    with its text in ``overlong_record``.
+    Every file has a record 0 with the names in its ``header``, which is null if the file is empty
+    or has another suffix than .csv. The records from 1 have the wanted columns, found by name or
+    else by an alias in the specs. Values stay text; empty and absent fields are null. A record with
+    more fields than its header cannot be aligned and comes with its text in ``overlong_record``.
     """
+    split = F.when(has_csv_suffix(), F.regexp_extract_all("csv_text", F.lit(_RECORD), 0))
     header = F.transform(_fields(F.get("records", 0)), _unquoted)
     layout = {"indexes": field_indexes(F.col("header"), columns, specs), "width": F.size("header")}
     records = (
-        csv_files.where(has_csv_suffix())
-        .withColumn("records", once(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)))
+        csv_files.withColumn("records", once(split))
         .withColumn("header", once(header))
         .withColumns(layout)
-        .selectExpr("file_id", "field_sep", *layout, "posexplode(records) AS (record_no, record)")
-        .where("record_no > 0")
+        .selectExpr("file_id", "field_sep", *layout, "posexplode_outer(records) AS (pos, record)")
     )
     values = F.transform("indexes", lambda index: _unquoted(F.get("fields", index)))
     return (
-        spread(records, "file_id", "record_no")
+        spread(records, "file_id", "pos")
         .withColumn("fields", once(_fields(F.col("record"))))
         .withColumn("values", once(values))
+        .withColumn("header", F.when(F.col("pos") == 0, F.transform("fields", _unquoted)))
         .selectExpr(
             "file_id",
-            "bigint(record_no) AS record_no",
+            "coalesce(pos, 0L) AS record_no",
+            "header",
             *(f"values[{i}] AS {quoted(name)}" for i, name in enumerate(columns)),
             "if(size(fields) > width, record, NULL) AS overlong_record",
         )

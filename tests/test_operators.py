@@ -15,9 +15,9 @@ from tablegate.operators.keys import require_unique
 from tablegate.operators.ordering import (
     highest,
     lowest,
+    paired_by_position,
     total,
     with_folds,
-    with_position,
     with_slabs,
 )
 from tablegate.operators.profile import frequent_values
@@ -105,10 +105,14 @@ class TestOrdering:
         ]
         assert len(sizes) == 10 and max(sizes) < 4_000
 
-    def test_positions(self, spark, rng):
-        ids = [-(2**63), 2**63 - 1, *rng.sample(range(10**6), 2000)]
-        numbered = with_position(frame(spark, zip(ids), "id long"), ["id"], "k")
-        assert_same_rows(numbered, [(i, k) for k, i in enumerate(sorted(ids), 1)])
+    def test_pairing_by_position(self, spark, rng):
+        first, second = [-(2**63), 2**63 - 1, *rng.sample(range(10**6), 2000)], range(1500)
+        pairs = paired_by_position(
+            frame(spark, zip(first, first), "id long, a long"),
+            frame(spark, zip(second, second), "id long, b long"),
+            "id",
+        )
+        assert_same_rows(pairs.drop("position"), zip(sorted(first), second))
 
 
 class TestRanking:
@@ -126,7 +130,8 @@ class TestRanking:
 
 
 class TestQuantiles:
-    def test_large_and_small_groups_are_exact(self, spark, rng):
+    @pytest.mark.parametrize("by", [[], ["g"]])
+    def test_large_and_small_groups_are_exact(self, spark, rng, by):
         groups = {
             "large": [rng.lognormvariate(0, 3) for _ in range(40_002)],
             "sorted": [float(i) for i in range(10_000)],
@@ -137,7 +142,8 @@ class TestQuantiles:
         }
         rows = [(name, v) for name, values in groups.items() for v in [*values, None, math.nan]]
         shares = {"least": 0.0, "q1": 0.25, "median": 0.5, "top": 0.9999}
-        found = exact_quantiles(frame(spark, rows, "g string, value double"), ["g"], shares)
+        cells = frame(spark, rows, "g string, value double").withColumn("column_name", F.col("g"))
+        found = exact_quantiles(cells, by, shares).drop("g")
         expected = [
             (g, len(v), *np.quantile(v, list(shares.values())).tolist()) for g, v in groups.items()
         ]

@@ -79,7 +79,7 @@ class TestReading:
         (tmp_path / "a.csv").write_text("x,y\n1,2\n")
         (tmp_path / "b.csv").write_text("y\n3\n")
         records = csv_records(read_csv_files(spark, str(tmp_path)), ["x", "y"], [])
-        assert_same_rows(records.select("x", "y"), [("1", "2"), (None, "3")])
+        assert_same_rows(records.where("record_no > 0").select("x", "y"), [("1", "2"), (None, "3")])
 
     def test_an_unreadable_workbook_stops_no_other(self, spark, tmp_path, rulebook):
         (tmp_path / "good.xlsx").write_bytes(workbook())
