@@ -176,10 +176,7 @@ class KeyRule(Rule):
         return cls(
             key=key,
             aggregate=F.sum(F.when(repeated, F.col("n_holders"))),
-            details=F.struct(
-                F.count_if(repeated).alias("n_repeated_keys"),
-                F.min(F.when(repeated, F.col("first_id"))).alias("first_id"),
-            ),
+            details=F.struct(F.count_if(repeated).alias("n_repeated_keys")),
             marks_rows=True,
             **attributes,
         )
@@ -198,9 +195,11 @@ class KeyRule(Rule):
     @classmethod
     def measure(cls, data: Dataset, rules: Mapping[int, "KeyRule"]) -> DataFrame:
         keyed, values = cls._keyed_rows_and_values(data, rules)
-        measures = _aggregated(values, data.by, rules)
         if not (samples := max(rule.samples for rule in rules.values())):
-            return measures
+            return _aggregated(values, data.by, rules)
+        # The filter drops nothing. It gives both uses of the values the same columns, and with
+        # that one shuffle between them.
+        measures = _aggregated(values.where("first_id IS NOT NULL"), data.by, rules)
         # The k lowest holders all belong to the k repeated values whose first holder is lowest.
         earliest = first_rows(values.where("n_holders > 1"), ["first_id"], samples, data.by)
         sampled = tally(data, cls._holders(data, rules, keyed, earliest), samples)

@@ -15,6 +15,7 @@ from tablegate.plans import release
 from tablegate.plans.deliveries import validate_strictly
 from tablegate.plans.suite import Suite
 from tablegate.reports.document import RunReport
+from tablegate.reports.stored import CHANNEL_LISTS
 from tablegate.rulebook import Rulebook
 from tablegate.session import get_session
 from tablegate.sources.tables import ReadOptions
@@ -63,7 +64,8 @@ def _validate(spark: SparkSession, arguments: argparse.Namespace) -> RunReport:
         rulebook = rulebook.with_settings(pin=release.read_pin(spark, arguments.pin))
     suite = Suite(rulebook).without(*arguments.skip)
     data = _open(spark, arguments, rulebook)
-    report = release.validate(data, suite, arguments.input, arguments.top_values)
+    reuse = release.read_report(spark, arguments.reuse) if arguments.reuse else None
+    report = release.validate(data, suite, arguments.input, arguments.top_values, reuse)
     folder = release.write_reports(spark, report, arguments.output, _FORMATS[arguments.format])
     if not arguments.quiet:
         _show(report, folder, arguments.verbose)
@@ -90,9 +92,9 @@ def _open(spark: SparkSession, arguments: argparse.Namespace, rulebook: Rulebook
 
 
 def _show(report: RunReport, folder: str, verbose: bool) -> None:
-    for finding in report.findings if verbose else report.in_channel("error"):
-        name = f"{finding.check_name}/{finding.rule_name}"
-        print(f"{finding.channel:<8}{finding.severity:<8}{name}: {finding.message}")
+    for channel in CHANNEL_LISTS if verbose else ["error"]:
+        for finding in report.findings(channel):
+            print(f"{channel:<8}" + "{severity:<8}{category}/{rule}: {message}".format(**finding))
     summary = report.summary()
     counts = ", ".join(f"{channel} {n}" for channel, n in summary["by_channel"].items())
     verdict = "PASSED" if report.passed else "FAILED"
@@ -127,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--format", choices=_FORMATS, default="both", help="both means json and markdown")
     add("--skip", nargs="+", default=[], choices=STANDARD_CHECKS, metavar="CHECK")
     add("--pin", help="a file from the pin command, to compare with")
+    add("--reuse", metavar="REPORT", help="take over the checks of a report.json on this input")
     add("--top-values", type=int, default=0, metavar="N", help="list each rule's worst N values")
     add("-q", "--quiet", action="store_true", help="print no summary")
 

@@ -47,12 +47,11 @@ def is_padded(name: str) -> Column:
     return F.expr(f"if({is_plain}, false, {text} != btrim({text}, '{WHITE_SPACE}'))")
 
 
-def has_special_character(name: str) -> Column:
-    """True if the named column's text holds one of ``SPECIAL_CHARACTERS``."""
-    tests = (
-        f"contains({quoted(name)}, '{character}')" for character in SPECIAL_CHARACTERS.values()
-    )
-    return F.expr(" OR ".join(tests))
+def has_special_character(*names: str) -> Column:
+    """True if the text of one of the named columns holds one of ``SPECIAL_CHARACTERS``."""
+    columns = ", ".join(map(quoted, names))
+    text = f"concat_ws('', {columns})" if len(names) > 1 else columns
+    return F.expr(" OR ".join(f"contains({text}, '{c}')" for c in SPECIAL_CHARACTERS.values()))
 
 
 def without_special_characters(name: str) -> Column:
@@ -100,7 +99,8 @@ def list_length(text: ColumnOrName, separator: str = ",") -> Column:
 
 def nfc(text: ColumnOrName) -> Column:
     """The text in Unicode form NFC. Select it before grouping or joining on it."""
-    return _normalized(as_column(text), "compose")
+    text = as_column(text)
+    return F.when(_is_beyond_ascii(text), _normalized(text, "compose")).otherwise(text)
 
 
 def folded(text: ColumnOrName) -> Column:
@@ -108,15 +108,19 @@ def folded(text: ColumnOrName) -> Column:
 
     Select it before grouping or joining on it.
     """
-    return F.lower(F.regexp_replace(_normalized(trimmed(text), "decompose"), r"\p{Mn}+", ""))
+    text, bare = as_column(text), trimmed(text)
+    unaccented = F.regexp_replace(_normalized(bare, "decompose"), r"\p{Mn}+", "")
+    return F.lower(F.when(_is_beyond_ascii(text), unaccented).otherwise(bare))
+
+
+def _is_beyond_ascii(text: Column) -> Column:
+    return F.octet_length(text) > F.length(text)
 
 
 def _normalized(text: Column, method: str) -> Column:
-    """Normalise inside the JVM with the ICU library that Spark ships; ASCII text skips the call.
+    """Normalise non-null text inside the JVM, with the ICU library that Spark ships.
 
     Spark takes any ``reflect`` call for non-deterministic and so allows it only in projections
     and filters.
     """
-    beyond_ascii = F.octet_length(text) > F.length(text)
-    normal = F.reflect(F.lit(_NORMALIZER), F.lit(method), text, F.lit(False))
-    return F.when(beyond_ascii, normal).otherwise(text)
+    return F.reflect(F.lit(_NORMALIZER), F.lit(method), text, F.lit(False))

@@ -244,7 +244,9 @@ def _close_pairs(
 
 def _pairs_of_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     ordered = candidates.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
-    with_first = ordered.distinct().join(suffixed(texts, "_a"), "id_a")
+    # Pairs are small but costly to score, so their partitions must not be merged by size.
+    dealt = ordered.repartition(shuffle_width(texts.sparkSession), "id_a", "id_b")
+    with_first = dealt.distinct().join(suffixed(texts, "_a"), "id_a")
     return with_first.join(suffixed(texts, "_b"), "id_b")
 
 

@@ -1,8 +1,6 @@
 """Making a release fit for production: setting rows aside, repairing them and merging them."""
 
-import operator
 from collections import defaultdict
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +14,6 @@ from tablegate.functions.text import (
     folded,
     has_special_character,
     is_blank,
-    is_padded,
     nfc,
     trimmed,
     without_special_characters,
@@ -99,8 +96,8 @@ def repair_and_recheck(release: DataFrame, box: Box, output: str) -> DataFrame:
     texts = [name for name in register.TEXT_COLUMNS if name in release.columns]
     located = nan_as_null("lat").isNotNull() & nan_as_null("lon").isNotNull()
     flaws = {
-        "padded_text": reduce(operator.or_, map(is_padded, texts)),
-        "special_characters": reduce(operator.or_, map(has_special_character, texts)),
+        "padded_text": F.array(*texts) != F.array(*map(trimmed, texts)),
+        "special_characters": has_special_character(*texts),
         "code_format": ~F.col("unit_code").rlike(register.SEVEN_DIGITS),
         "code_missing": F.isnull("unit_code"),
         "out_of_bounds": located & ~box.holds(),

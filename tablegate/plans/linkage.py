@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablegate import register
 from tablegate.functions.columns import literal
 from tablegate.functions.geo import WORLD, distance_km
-from tablegate.functions.text import digits_only, folded
+from tablegate.functions.text import digits_only, folded, trimmed
 from tablegate.operators.skew import look_up, suffixed, tiled_join
 from tablegate.sources.store import ReplacedTable
 from tablegate.sources.workspace import materialize
@@ -111,7 +111,7 @@ def _records(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
     texts = {
         "name": folded("unit_name"),
         "town": folded("town"),
-        "address": folded("address") if "address" in rows.columns else F.lit(""),
+        "address": F.lower(trimmed("address")) if "address" in rows.columns else F.lit(""),
         "phone": digits_only("phone"),
         "services": F.col("services"),
         "source": F.col("source_path"),

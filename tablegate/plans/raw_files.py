@@ -77,15 +77,15 @@ def validate_workbooks(
     ``unreadable`` and stops no other.
     """
     spellings = spellings_of(register.COLUMNS, suite.rulebook.column_specs)
-    records = stage(sheet_records(workbooks, key, sheet, spellings))
-    heads = records.where("record_no = 0")
     cells = (f"values[{i}] AS {name}" for i, name in enumerate(register.COLUMNS))
+    sheets = sheet_records(workbooks, key, sheet, spellings)
+    records = stage(sheets.selectExpr("*", *cells).drop("values"))
+    heads = records.where("record_no = 0")
     data = Dataset(
-        records.where("record_no > 0").selectExpr(key, "record_no", *cells),
+        records.where("record_no > 0").select(key, "record_no", *register.COLUMNS),
         "record_no",
         by=[key],
         headers=heads.where("error IS NULL").select(key, "header_fields"),
-        staged=True,
     )
     reading = heads.selectExpr(
         key,

@@ -2,17 +2,18 @@
 
 import json
 import time
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.checks.dataset import Dataset
 from tablegate.checks.reproducibility import pin_of
 from tablegate.plans.suite import FAILED_CHECK, Suite
-from tablegate.reports.document import RunReport
+from tablegate.reports.document import RunReport, result_of
 from tablegate.reports.pages import junit_documents, markdown_pages
 from tablegate.reports.stored import FINDING_MEMBERS, parse_reports
 from tablegate.rulebook import Pin, Rulebook
@@ -48,24 +49,42 @@ def read_pin(spark: SparkSession, path: str) -> Pin:
     return Pin(**json.loads(files.read_text(spark, path)))
 
 
-def validate(data: Dataset, suite: Suite, name: str, top_values: int = 0) -> RunReport:
-    """Run the suite on one table. ``top_values`` costs a further pass to name the worst values."""
+def validate(
+    data: Dataset, suite: Suite, name: str, top_values: int = 0, reuse: RunReport | None = None
+) -> RunReport:
+    """Run the suite on one table. ``top_values`` costs a further pass to name the worst values.
+
+    ``reuse`` is a report on the same, unchanged file under the same rules. The checks that ran
+    then are not run again, so changing the selection of checks or the gate costs no second scan.
+    """
+    if reuse and reuse.data_file != name:
+        raise ValueError(f"the report to reuse is about {reuse.data_file} and not {name}")
     started_at, clock = datetime.now(UTC), time.monotonic()
-    findings = suite.run(data)
-    could_not_run = {f.check_name for f in findings if f.rule_name == FAILED_CHECK}
-    worst = _worst_values(data, suite.without(*could_not_run), top_values) if top_values else {}
+    results = {r["category"]: r for r in (reuse.results if reuse else ()) if _could_run(r)}
+
+    remaining = suite.only(*(check for check in suite.check_names if check not in results))
+    findings = remaining.run(data) if remaining.checks else []
+    sound = remaining.without(*(f.check_name for f in findings if f.rule_name == FAILED_CHECK))
+    worst = _worst_values(data, sound, top_values) if top_values and sound.checks else {}
+    for check in remaining.checks:
+        own = [finding for finding in findings if finding.check_name == check]
+        results[check] = result_of(check, own, worst.get(check, {}))
+
+    counted = findings[0] if findings else reuse
     return RunReport(
         data_file=name,
         started_at=started_at,
         seconds=time.monotonic() - clock,
-        n_rows=findings[0].n_rows if findings else data.rows.count(),
+        n_rows=counted.n_rows if counted else data.rows.count(),
         n_columns=len(data.fields),
-        checks=suite.check_names,
-        findings=findings,
-        top_values=worst,
+        results=[results[check] for check in suite.check_names],
     )
 
 
+def read_report(spark: SparkSession, path: str) -> RunReport:
+    return RunReport.from_json(files.read_text(spark, path))
+
+
 def write_reports(
     spark: SparkSession,
     report: RunReport,
@@ -77,12 +96,15 @@ def write_reports(
         raise ValueError(f"unknown report format {unknown[0]}")
     report_json = report.to_json()
     documents = {"report.json": report_json} if "json" in formats else {}
-    as_table = one_row(spark).select(F.lit(report_json).alias("report_json"))
-    parsed = parse_reports(as_table, FINDING_MEMBERS)
+
+    def parsed() -> DataFrame:
+        as_table = one_row(spark).select(F.lit(report_json).alias("report_json"))
+        return parse_reports(as_table, list(FINDING_MEMBERS))
+
     if "markdown" in formats:
-        documents |= dict(markdown_pages(parsed).select("file_name", "markdown").collect())
+        documents |= dict(markdown_pages(parsed()).select("file_name", "markdown").collect())
     if "junit" in formats:
-        documents["junit.xml"] = junit_documents(parsed).first()["junit_xml"]
+        documents["junit.xml"] = junit_documents(parsed()).first()["junit_xml"]
 
     folder = f"{output}/{files.unique_name('run')}"
     for file_name, text in documents.items():
@@ -90,11 +112,13 @@ def write_reports(
     return folder
 
 
-def _worst_values(data: Dataset, suite: Suite, limit: int) -> dict[tuple[str, str], dict]:
-    return {
-        (row.check_name, row.rule_name): {
-            "n_distinct": row.n_distinct,
-            "top_values": [{"value": entry.value, "n": entry.n} for entry in row.top_values],
-        }
-        for row in suite.offenders(data, limit).collect()
-    }
+def _could_run(result: dict) -> bool:
+    return all(error["rule"] != FAILED_CHECK for error in result["errors"])
+
+
+def _worst_values(data: Dataset, suite: Suite, limit: int) -> dict[str, dict[str, dict]]:
+    worst = defaultdict(dict)
+    for row in suite.offenders(data, limit).collect():
+        values = [{"value": entry.value, "n": entry.n} for entry in row.top_values]
+        worst[row.check_name][row.rule_name] = {"n_distinct": row.n_distinct, "top_values": values}
+    return worst

@@ -1,10 +1,6 @@
 """The standard suite and each of its checks, on the current release."""
 
-import json
-from concurrent.futures import ThreadPoolExecutor
-
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,20 +56,26 @@ def validate_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_command_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call the ``gate`` command in four ways, as a scheduler would, and return what each found."""
+    """Call the ``gate`` command in four ways, as a scheduler would, and return what each found.
+
+    The full run comes first, and the others take their checks over from its report.
+    """
     tables, output = Tables(spark, data_dir), new_folder(spark, "validate_command_gate")
     command = ["gate", tables.path("facilities"), "--rules", str(data_dir), "--format", "json"]
     command += ["--pin", _pin_prior_release(tables, output), "--quiet"]
 
-    @inheritable_thread_target(spark)
-    def gate(name: str) -> dict:
-        exit_code = cli.main([*command, "--output", f"{output}/{name}", *_GATE_RUNS[name]], spark)
+    def report_path(name: str) -> str:
         [run] = files.child_names(spark, f"{output}/{name}")
-        report = json.loads(files.read_text(spark, f"{output}/{name}/{run}/report.json"))
-        summary = report["summary"]
+        return f"{output}/{name}/{run}/report.json"
+
+    def gate(name: str, options: list[str]) -> dict:
+        reuse = [] if name == "full" else ["--reuse", report_path("full")]
+        exit_code = cli.main([*command, *options, *reuse, "--output", f"{output}/{name}"], spark)
+        report = release.read_report(spark, report_path(name))
+        summary = report.summary()
         return {
             "run_name": name,
-            "n_rows": report["metadata"]["row_count"],
+            "n_rows": report.n_rows,
             "n_checks": summary["total_checks"],
             "n_passed": summary["passed"],
             "n_errors": summary["by_channel"]["error"],
@@ -85,8 +87,7 @@ def validate_command_gate(spark: SparkSession, data_dir: str) -> DataFrame:
             "exit_code": exit_code,
         }
 
-    with ThreadPoolExecutor() as pool:
-        runs = pa.Table.from_pylist(list(pool.map(gate, _GATE_RUNS)))
+    runs = pa.Table.from_pylist([gate(name, options) for name, options in _GATE_RUNS.items()])
     return spark.createDataFrame(runs).withColumn("exit_code", F.col("exit_code").cast("int"))
 
 

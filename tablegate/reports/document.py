@@ -3,7 +3,7 @@
 import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Row
@@ -12,48 +12,78 @@ from tablegate.checks.rules import SEVERITIES
 from tablegate.reports.stored import CHANNEL_LISTS
 
 
+def result_of(check: str, findings: Sequence[Row], more_details: Mapping[str, dict]) -> dict:
+    """One check's part of a report, from its rows of ``Suite.run`` and further details by rule."""
+    lists = {name: [] for name in CHANNEL_LISTS.values()}
+    for finding in findings:
+        details = json.loads(finding.details or "{}") | more_details.get(finding.rule_name, {})
+        lists[CHANNEL_LISTS[finding.channel]].append(
+            {
+                "rule": finding.rule_name,
+                "count": finding.n,
+                "severity": finding.severity,
+                "category": check,
+                "message": finding.message,
+                "row_indices": finding.sample_ids,
+                "column": finding.column_name or None,
+                "expected": details.pop("expected", None),
+                "actual": details.pop("actual", None),
+                "details": details or None,
+            }
+        )
+    return {"category": check, "passed": not lists["errors"], **lists}
+
+
 @dataclass(frozen=True)
 class RunReport:
-    """``findings`` are rows of ``Suite.run``; ``top_values`` adds details by (check, rule)."""
+    """``results`` has the ``result_of`` each check, in order."""
 
     data_file: str
     started_at: datetime
     seconds: float
     n_rows: int
     n_columns: int
-    checks: Sequence[str]
-    findings: Sequence[Row]
-    top_values: Mapping[tuple[str, str], dict] = field(default_factory=dict)
-
-    @property
-    def failed_checks(self) -> list[str]:
-        failed = {finding.check_name for finding in self.in_channel("error")}
-        return [name for name in self.checks if name in failed]
+    results: Sequence[dict]
+
+    @classmethod
+    def from_json(cls, text: str) -> "RunReport":
+        document = json.loads(text)
+        metadata = document["metadata"]
+        return cls(
+            data_file=metadata["data_file"],
+            started_at=datetime.fromisoformat(metadata["timestamp"]),
+            seconds=metadata["duration_seconds"],
+            n_rows=metadata["row_count"],
+            n_columns=metadata["column_count"],
+            results=document["results"],
+        )
 
     @property
     def passed(self) -> bool:
-        return not self.failed_checks
+        return not self.findings("error")
 
-    def in_channel(self, channel: str) -> list[Row]:
-        return [finding for finding in self.findings if finding.channel == channel]
+    def findings(self, *channels: str) -> list[dict]:
+        """The findings of all checks in the given channels, or in any."""
+        lists = [CHANNEL_LISTS[channel] for channel in channels or CHANNEL_LISTS]
+        return [finding for result in self.results for name in lists for finding in result[name]]
 
     def exit_code(self, fail_on_warning: bool = False, fail_on: Sequence[str] = ()) -> int:
         """2 for a failed check or a severity in ``fail_on``, 1 for a warning if asked, else 0."""
-        if not self.passed or any(finding.severity in fail_on for finding in self.findings):
+        if not self.passed or any(finding["severity"] in fail_on for finding in self.findings()):
             return 2
-        return 1 if fail_on_warning and self.in_channel("warning") else 0
+        return 1 if fail_on_warning and self.findings("warning") else 0
 
     def summary(self) -> dict:
-        n_passed = len(self.checks) - len(self.failed_checks)
+        n_checks, n_passed = len(self.results), sum(result["passed"] for result in self.results)
         return {
             "all_passed": self.passed,
-            "total_checks": len(self.checks),
+            "total_checks": n_checks,
             "passed": n_passed,
-            "failed": len(self.failed_checks),
-            "pass_rate": n_passed / len(self.checks) if self.checks else 0.0,
-            "by_channel": {channel: len(self.in_channel(channel)) for channel in CHANNEL_LISTS},
-            "by_severity": _by_severity(self.findings),
-            "errors_by_severity": _by_severity(self.in_channel("error")),
+            "failed": n_checks - n_passed,
+            "pass_rate": n_passed / n_checks if n_checks else 0.0,
+            "by_channel": {channel: len(self.findings(channel)) for channel in CHANNEL_LISTS},
+            "by_severity": _by_severity(self.findings()),
+            "errors_by_severity": _by_severity(self.findings("error")),
         }
 
     def to_json(self) -> str:
@@ -65,33 +95,9 @@ class RunReport:
             "column_count": self.n_columns,
             "duration_seconds": round(self.seconds, 3),
         }
-        results = [self._result(name) for name in self.checks]
-        document = {"metadata": metadata, "summary": self.summary(), "results": results}
+        document = {"metadata": metadata, "summary": self.summary(), "results": self.results}
         return json.dumps(document, indent=2, ensure_ascii=False)
 
-    def _result(self, check: str) -> dict:
-        lists = {
-            name: [self._entry(f) for f in self.in_channel(channel) if f.check_name == check]
-            for channel, name in CHANNEL_LISTS.items()
-        }
-        return {"category": check, "passed": not lists["errors"], **lists}
-
-    def _entry(self, finding: Row) -> dict:
-        details = json.loads(finding.details or "{}")
-        details |= self.top_values.get((finding.check_name, finding.rule_name), {})
-        return {
-            "rule": finding.rule_name,
-            "count": finding.n,
-            "severity": finding.severity,
-            "category": finding.check_name,
-            "message": finding.message,
-            "row_indices": finding.sample_ids,
-            "column": finding.column_name or None,
-            "expected": details.pop("expected", None),
-            "actual": details.pop("actual", None),
-            "details": details or None,
-        }
-
 
-def _by_severity(findings: Sequence[Row]) -> dict[str, int]:
-    return dict.fromkeys(SEVERITIES, 0) | Counter(finding.severity for finding in findings)
+def _by_severity(findings: Sequence[dict]) -> dict[str, int]:
+    return dict.fromkeys(SEVERITIES, 0) | Counter(finding["severity"] for finding in findings)

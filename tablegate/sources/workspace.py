@@ -4,6 +4,7 @@ import atexit
 import shutil
 import tempfile
 import threading
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,10 +42,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """``materialize`` as Parquet, for wide rows of which each reader needs only a few columns."""
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``materialize`` as Parquet, for rows of which each reader needs few columns or partitions."""
     path = new_folder(rows.sparkSession, "staged")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     discard_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -1,5 +1,6 @@
 """What all monitors share: one folder for checkpoint and outputs, and how they are started."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -21,6 +22,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 class Monitor(ABC):
@@ -36,7 +38,7 @@ class Monitor(ABC):
         writer = self._writer(*streams).option("checkpointLocation", f"{self.path}/checkpoint")
         # State partitions are never merged at run time, and each of them is a database.
         width = {"spark.sql.shuffle.partitions": str(core_count(self.spark))}
-        with _unless_set(self.spark, _STATE_ON_DISK | width):
+        with _starting, _unless_set(self.spark, _STATE_ON_DISK | width):
             return writer.trigger(**trigger).start()
 
     @abstractmethod

@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from types import SimpleNamespace
 
 import pytest
@@ -6,7 +8,7 @@ import pytest
 from tablegate.rulebook import Rulebook
 from tablegate.session import get_session
 from tests import odd_tables
-from tests.support import DATA_TABLES
+from tests.support import DATA_TABLES, all_queries
 
 
 @pytest.fixture(scope="session")
@@ -70,3 +72,26 @@ def shuffles_only(spark):
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture(scope="module")
+def outcome_of(request, spark):
+    """A job's DataFrame and rows, for modules whose tests are parametrised by a job's ``name``.
+
+    On small tables a job mostly waits for Spark to plan, so the jobs of all selected tests are
+    started a few at a time as soon as one of them is asked for.
+    """
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = list(dict.fromkeys(item.callspec.params["name"] for item in selected))
+    pool, queries = ThreadPoolExecutor(4), all_queries()
+
+    def run(name, data_dir):
+        result = queries[name](spark, data_dir)
+        return result, result.collect()
+
+    @cache
+    def start_all(data_dir):
+        return {name: pool.submit(run, name, data_dir) for name in names}
+
+    yield lambda name, data_dir: start_all(data_dir)[name].result()
+    pool.shutdown(cancel_futures=True)

@@ -52,6 +52,20 @@ def test_exit_codes_and_earlier_reports_stay(spark, main, tmp_path):
     assert [run.passed for run in sorted(runs.collect())] == [False, True, True, True]
 
 
+def test_a_report_is_reused_only_for_its_own_checks_and_input(main, tmp_path, capsys):
+    assert main("gate", *CLINICS, *PASSING) == 0
+    [earlier] = tmp_path.rglob("report.json")
+    marked = tmp_path / "marked.json"
+    marked.write_bytes(earlier.read_bytes().replace(b"phone numbers", b"taken over"))
+    assert main("gate", *CLINICS, "--reuse", str(marked), "--format", "json", "--verbose") == 2
+    shown = capsys.readouterr().out
+    assert "1 taken over" in shown and "coherence/region_mismatch" in shown
+
+    other = tmp_path / "other.csv"
+    other.write_text("Code\n1\n")
+    assert main("gate", str(other), "--reuse", str(earlier)) == 1
+
+
 def test_a_release_must_equal_its_pin(spark, main, tmp_path):
     pin, edited = f"{tmp_path}/pin.json", tmp_path / "edited.csv"
     edited.write_bytes((EXAMPLES / "clinics.csv").read_bytes().replace(b"Dois", b"Doze"))
