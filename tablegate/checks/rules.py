@@ -161,7 +161,8 @@ class Key:
 class KeyRule(Rule):
     """A rule whose n is an ``aggregate`` over the distinct values of a key and their ``n_holders``.
 
-    A rule that ``marks_rows`` is broken by every holder of a repeated value.
+    The rows to which the key does not apply make one more value, without holders. A rule that
+    ``marks_rows`` is broken by every holder of a repeated value.
     """
 
     key: Key
@@ -212,9 +213,9 @@ class KeyRule(Rule):
         key = next(iter(rules.values())).key
         # Inside a struct null equals null, in a join as in a grouping.
         parts = F.struct(*(part.alias(f"part_{i}") for i, part in enumerate(key.parts)))
-        keyed = data.rows.where(key.applies).select(*data.row_key, parts.alias("_key"))
+        keyed = data.rows.select(*data.row_key, F.when(key.applies, parts).alias("_key"))
         values = keyed.groupBy(*data.by, "_key").agg(
-            F.count("*").alias("n_holders"), F.min(data.id_column).alias("first_id")
+            F.count("_key").alias("n_holders"), F.min(data.id_column).alias("first_id")
         )
         return keyed, values
 

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import functions as F
 
 from tablegate.checks.dataset import Dataset
-from tablegate.checks.rules import ALWAYS_NOTE, NOTE, Grade, Key, KeyRule, Rule, TableRule
+from tablegate.checks.rules import ALWAYS_NOTE, NOTE, Grade, Key, KeyRule, Rule
 from tablegate.functions.numbers import comparable
 from tablegate.functions.text import without_white_space
 from tablegate.rulebook import Rulebook
@@ -52,12 +52,13 @@ def _column_key(data: Dataset, name: str, suffix: str = "") -> Iterator[Rule]:
         message="all {n} keys are different",
         column=name,
         key=key,
-        aggregate=F.when(F.max("n_holders") == 1, F.count("*")),
+        aggregate=F.when(F.max("n_holders") == 1, F.sum("n_holders")),
     )
-    yield TableRule(
+    yield KeyRule(
         name=f"key_empty{suffix}",
         grades=[ALWAYS_NOTE],
         message="no row has a key",
         column=name,
-        aggregate=F.when(F.count_if(key.applies) == 0, 0),
+        key=key,
+        aggregate=F.when(F.zeroifnull(F.sum("n_holders")) == 0, 0),
     )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.kernels.graph import label_components
@@ -76,17 +76,15 @@ def _simple(edges: DataFrame) -> DataFrame:
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
     """Each node with its degree and its leader, which is itself or one of its neighbours."""
 
-    def standing(node: str):
+    def rank(node: str) -> Column:
         # The first step goes by id, which collapses a star around its lowest id at once.
-        luck = F.xxhash64(node, F.lit(step)) if step else F.lit(0)
-        return F.struct(luck.alias("luck"), F.col(node).alias("node"))
+        return F.xxhash64(node, F.lit(step)) if step else F.col(node)
 
     arcs = edges.toDF("node", "other").union(edges.select("id_b", "id_a"))
     best = arcs.groupBy("node").agg(
-        F.min_by("other", F.xxhash64("other", F.lit(step)) if step else "other").alias("other"),
-        F.count("*").alias("degree"),
+        F.min_by("other", rank("other")).alias("other"), F.count("*").alias("degree")
     )
-    leader = F.least(standing("node"), standing("other"))["node"]
+    leader = F.when(rank("other") < rank("node"), F.col("other")).otherwise(F.col("node"))
     return best.select("node", "degree", leader.alias("leader"))
 
 

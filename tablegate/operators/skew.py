@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.functions.columns import as_column
+from tablegate.functions.columns import as_column, quoted
 from tablegate.session import shuffle_width
 
 HOT_ROWS = 10_000
@@ -49,7 +49,7 @@ def attach(
 
     own_columns = [as_column(name) for name in rows.columns]
     home = F.xxhash64(*keys)
-    route = F.when(has_key & F.isnull("_hot"), home).otherwise(F.xxhash64(*own_columns))
+    route = F.when(has_key & F.isnull("_hot"), home).otherwise(_content_hash(rows))
     joined = (
         rows.join(hot, keys, "left")
         .withColumn("_route", route)
@@ -113,6 +113,11 @@ def tiled_sides(left: DataFrame, right: DataFrame | None, key: str, tile_rows: i
     return placed(left, "row", "true", "false").union(placed(right, "column", "false", "true"))
 
 
+def suffixed(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows with a suffix on every column name but those to keep: one side of a pair."""
+    return rows.toDF(*(name if name in keep else name + suffix for name in rows.columns))
+
+
 def _tilings(
     key: str, left: DataFrame, right: DataFrame | None, tile_rows: int
 ) -> DataFrame | None:
@@ -154,12 +159,12 @@ def _into_tiles(
     tile = F.xxhash64(key, *([F.least(*place), F.greatest(*place)] if mirrored else place))
     return (
         side.join(tilings, F.col(key) == F.col("_bucket"), "left")
-        .withColumn(f"_{own}", F.pmod(F.hash(*side.columns), own_count))
+        .withColumn(f"_{own}", F.pmod(_content_hash(side), own_count).cast("int"))
         .withColumn(f"_{other}", F.explode(F.sequence(F.lit(0), other_count - 1)))
         .select(*side.columns, *place, tile.alias("tile"))
     )
 
 
-def suffixed(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
-    """The rows with a suffix on every column name but those to keep: one side of a pair."""
-    return rows.toDF(*(name if name in keep else name + suffix for name in rows.columns))
+def _content_hash(rows: DataFrame) -> Column:
+    """The same in a task that is run again, which a random number would not be."""
+    return F.xxhash64(*(quoted(name) for name, kind in rows.dtypes if "map<" not in kind))

@@ -26,8 +26,8 @@ def load_findings(reports: DataFrame, output: str) -> DataFrame:
         "message",
         F.col("column").alias("column_name"),
         list_size(F.array_compact("row_indices")).alias("n_sample_rows"),
-        # A folder name cannot tell an empty name from none, so check_name also stays in the files.
-        F.col("check_name").alias("check"),
+        # Not every name can be that of a folder, so check_name itself stays in the files.
+        F.regexp_replace(F.substring("check_name", 1, 200), r"\W", "_").alias("check"),
     )
     table = ReplacedTable(spark, f"{output}/findings", partition_by=["check"])
     return table.replace(findings).drop("check")

@@ -29,7 +29,7 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 def row_group_count(spark: SparkSession, path: str) -> int:
     """Into how many pieces a Parquet file can be split, by its footer."""
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
     footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _locate(spark, path)[1])
     return footer.getBlocks().size()
 
@@ -85,5 +85,9 @@ def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

@@ -15,7 +15,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Tables of any size that matters are in many pieces and pass through untouched.
     """
     spark = rows.sparkSession
-    uris, n_cores = rows.inputFiles(), core_count(spark)
+    # Left in the JVM, since a large table's million names would come to Python one by one.
+    uris, n_cores = rows._jdf.inputFiles(), core_count(spark)
     if 2 * len(uris) >= n_cores:
         return rows
     paths = [files.from_uri(uri) for uri in uris]

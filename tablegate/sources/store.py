@@ -7,6 +7,7 @@ superseded is left to whoever owns the storage.
 """
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -97,16 +98,17 @@ class ReplacedTable(_CommittedFolder):
 class AppendedTable(_CommittedFolder):
     """A table that grows by numbered batches, each of them stored wholly and once."""
 
-    def has_batch(self, batch_id: int | None) -> bool:
-        return batch_id in self.numbers()
+    def has_batch(self, batch_id: int) -> bool:
+        return files.exists(self.spark, self._marker(batch_id))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add the rows, unless a batch with this id is stored already."""
+        batch_id = self.next_number() if batch_id is None else batch_id
         if not self.has_batch(batch_id):
-            self._write(rows, self.next_number() if batch_id is None else batch_id)
+            self._write(rows, batch_id)
 
-    def read(self, after_batch: int = -1) -> DataFrame:
-        return self._read([number for number in self.numbers() if number > after_batch])
+    def read(self) -> DataFrame:
+        return self._read(self.numbers())
 
     def read_batch(self, batch_id: int) -> DataFrame:
         return self._read([batch_id])
@@ -117,7 +119,8 @@ class KeyedTable:
 
     Of the rows with one key the highest by ``precedence`` wins, nulls being lowest, and then the
     one from the later batch. A batch writes only its own rows, so its cost does not grow with the
-    table; every ``compact_every`` batches they are folded into a new snapshot.
+    table; every ``compact_every`` batches they are folded into a new snapshot. Without a
+    precedence, a batch must hold each key once.
     """
 
     def __init__(
@@ -128,55 +131,57 @@ class KeyedTable:
         precedence: Sequence[str] = (),
         compact_every: int = 16,
     ):
+        self.spark = spark
+        self.path = path
         self.keys = list(keys)
         self.precedence = list(precedence)
         self.compact_every = compact_every
         self._snapshot = ReplacedTable(spark, f"{path}/snapshot")
-        self._changes = AppendedTable(spark, f"{path}/changes")
 
     def exists(self) -> bool:
-        return self._changes.exists()
+        return self._changes(0).exists()
 
     def has_batch(self, batch_id: int) -> bool:
-        return self._changes.has_batch(batch_id)
+        return self._changes(batch_id).has_batch(batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch into the table; applying it again changes nothing."""
         if self.has_batch(batch_id):
             return
-        if batch_id < self._changes.next_number():
+        changes = self._changes()
+        if batch_id < max(changes.next_number(), self._snapshot.next_number()):
             raise ValueError(f"batch {batch_id} is older than a batch that is stored already")
         batch = rows.withColumn("_batch_id", F.lit(batch_id).cast("long"))
-        self._changes.append(self._winners(batch) if self.precedence else batch, batch_id)
-        if len(self._unfolded()) >= self.compact_every:
+        changes.append(self._winners(batch) if self.precedence else batch, batch_id)
+        if len(changes.numbers()) >= self.compact_every:
             self.compact()
 
     def compact(self) -> None:
         """Fold all batches into one snapshot, after which reading needs no shuffle."""
-        if unfolded := self._unfolded():
+        if unfolded := self._changes().numbers():
             self._snapshot.replace(self._winners(self._versions()), version=unfolded[-1])
 
     def read(self, only_keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those of them whose key is in ``only_keys``."""
+        """The current rows, or those of them whose key, or part of it, is in ``only_keys``."""
         rows = self._versions()
         if only_keys is not None:
-            rows = rows.join(only_keys, self.keys, "left_semi")
-        return (self._winners(rows) if self._unfolded() else rows).drop("_batch_id")
+            rows = rows.join(only_keys, only_keys.columns, "left_semi")
+        return (self._winners(rows) if self._changes().exists() else rows).drop("_batch_id")
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch brought, whether or not they are still current."""
-        return self._changes.read_batch(batch_id).drop("_batch_id")
+        return self._changes(batch_id).read_batch(batch_id).drop("_batch_id")
 
-    def _unfolded(self) -> list[int]:
-        first = self._snapshot.next_number()
-        return [number for number in self._changes.numbers() if number >= first]
+    def _changes(self, batch_id: float = math.inf) -> AppendedTable:
+        """The batches between two snapshots that include this one; by default the newest."""
+        folded = max((n for n in self._snapshot.numbers() if n < batch_id), default=-1)
+        return AppendedTable(self.spark, f"{self.path}/changes-from-{folded + 1}")
 
     def _versions(self) -> DataFrame:
-        if not self._snapshot.exists():
-            return self._changes.read()
-        rows = self._snapshot.read()
-        unfolded = self._unfolded()
-        return rows.unionByName(self._changes.read(unfolded[0] - 1)) if unfolded else rows
+        parts = [table for table in (self._snapshot, self._changes()) if table.exists()]
+        if not parts:
+            raise FileNotFoundError(f"nothing has been stored in {self.path}")
+        return reduce(DataFrame.unionByName, (table.read() for table in parts))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self.keys]

@@ -78,7 +78,7 @@ class RepeatedCodes(Monitor):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._codes = KeyedTable(spark, f"{path}/codes", ["code_key"])
-        self._sightings = AppendedTable(spark, f"{path}/sightings")
+        self._sightings = KeyedTable(spark, f"{path}/sightings", ["code_key", "upload_id"])
 
     def result(self) -> DataFrame:
         """The codes that have come on more than one line."""
@@ -113,12 +113,11 @@ class RepeatedCodes(Monitor):
 
     def _store_new_sightings(self, lines: DataFrame, batch_id: int) -> DataFrame:
         """The pairs of code and upload that no earlier batch had, so that no code keeps a set."""
-        pair = ["code_key", "upload_id"]
+        pair = self._sightings.keys
         sightings = lines.select(pair).distinct()
         if self._sightings.exists():
-            known = self._sightings.read().join(sightings, pair, "left_semi")
-            sightings = sightings.join(known, pair, "left_anti")
-        self._sightings.append(sightings, batch_id)
+            sightings = sightings.join(self._sightings.read(only_keys=sightings), pair, "left_anti")
+        self._sightings.upsert(sightings, batch_id)
         return self._sightings.read_batch(batch_id)
 
 
@@ -133,7 +132,7 @@ class UploadCompleteness(Monitor):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._events = AppendedTable(spark, f"{path}/events")
+        self._events = KeyedTable(spark, f"{path}/events", ["upload_id", "received_at", "batch"])
         self._statuses = KeyedTable(spark, f"{path}/statuses", ["upload_id"])
 
     def result(self) -> DataFrame:
@@ -150,9 +149,9 @@ class UploadCompleteness(Monitor):
 
     def _updated(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's events, and judge the uploads that it touches from all of theirs."""
-        self._events.append(_per_moment(events), batch_id)
+        self._events.upsert(_per_moment(events).withColumn("batch", F.lit(batch_id)), batch_id)
         touched = self._events.read_batch(batch_id).select("upload_id").distinct()
-        moments = _per_moment(self._events.read().join(touched, "upload_id", "left_semi"))
+        moments = _per_moment(self._events.read(only_keys=touched))
         minute = F.expr("timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', received_at)")
         counted = with_folds(
             moments.withColumn("slab", minute),

@@ -259,7 +259,7 @@ def _reports(rng: random.Random) -> list:
         ]
 
     def result() -> dict | None:
-        category = rng.choice(["vocab", "geospatial", "uniqueness", "reproducibility", "a/b=c", ""])
+        category = rng.choice(["vocab", "geospatial", "uniqueness", "reproducibility", "ã/b=c", ""])
         lists = {name: findings() for name in ("errors", "warnings", "info")}
         return some({"category": category, **lists}) if rng.random() < 0.95 else None
 

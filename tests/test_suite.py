@@ -1,5 +1,7 @@
 """Rules, grades, settings and the isolation of checks that cannot run."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,7 +160,7 @@ def test_row_and_table_rules_share_one_scan(spark, small_dir, rulebook):
     assert physical_plan(suite.findings(data, samples=False)).count("FileScan") == 1
 
 
-def test_a_check_reads_only_its_own_columns(spark, small_dir, rulebook):
+def test_a_check_reads_only_its_own_column_and_that_once(spark, small_dir, rulebook):
     data = Dataset(spark.read.parquet(f"{small_dir}/facilities.parquet"))
     plan = physical_plan(Suite(rulebook).only("uniqueness").findings(data, samples=False))
-    assert plan.count("FileScan") == plan.count("ReadSchema: struct<unit_code:string>")
+    assert re.findall("ReadSchema: struct<(.+)>", plan) == ["unit_code:string"]
