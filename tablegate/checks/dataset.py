@@ -45,6 +45,7 @@ class Dataset:
         self.row_key = [*by, id_column]
         if absent := [name for name in self.row_key if name not in rows.columns]:
             raise ValueError(f"the rows lack the identifying column {absent[0]}")
+        self.row_id = as_column(id_column).cast("bigint")
         self.fields = {f.name: f for f in rows.schema if f.name not in self.row_key}
         self.lat = next((name for name in LAT_NAMES if name in self.fields), None)
         self.lon = next((name for name in LON_NAMES if name in self.fields), None)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tablegate.checks.dataset import Dataset
 from tablegate.checks.rules import Grade, RowRule, Rule, TableRule, tally
 from tablegate.functions.columns import literal, once
-from tablegate.operators.ranking import totals_and_leaders
+from tablegate.operators.ranking import lowest_items
 from tablegate.operators.skew import attach
+from tablegate.sources.splits import spread
 from tablegate.sources.workspace import materialize
 
 _GRADES = "array<struct<channel: string, severity: string, above: bigint, above_share: double>>"
@@ -28,16 +29,17 @@ def findings(data: Dataset, rules: Sequence[Rule], samples: bool) -> DataFrame:
     """One row per table and rule that fired."""
     numbered = _row_count()
     for number, rule in enumerate(rules):
-        numbered[number] = rule if samples and rule.samples else rule.without_samples()
+        numbered[number] = rule if samples else rule.without_samples()
     measures = _union(kind.measure(data, members) for kind, members in _passes(numbered))
     return _graded(data, rules, measures).drop("rule_no")
 
 
 def violations(data: Dataset, rules: Sequence[Rule]) -> DataFrame:
     """Each row with each rule that it breaks. The hits are kept, as their count sets the grade."""
-    found = (kind.hits(data, members) for kind, members in _passes(dict(enumerate(rules))))
+    marking = {number: rule for number, rule in enumerate(rules) if rule.marks_rows}
+    found = (kind.hits(data, members) for kind, members in _passes(marking))
     nothing = data.rows.select(*data.row_key, F.lit(0).alias("rule_no")).where(F.lit(False))
-    hits = materialize(_union([nothing, *(some for some in found if some is not None)]))
+    hits = materialize(_union([nothing, *found]))
 
     keys, labels = [*data.by, "rule_no"], ["check_name", "rule_name", "channel", "severity"]
     measures = _union([tally(data, hits), TableRule.measure(data, _row_count())])
@@ -56,18 +58,23 @@ def offenders(data: Dataset, rules: Sequence[Rule], limit: int) -> DataFrame:
     ]
     entries = F.array(*blamed).cast("array<struct<rule_no: int, value: string>>")
     values = (
-        data.rows.select(*data.row_key, F.inline(entries))
+        spread(data.rows, *data.row_key)
+        .select(*data.row_key, F.inline(entries))
         .where("rule_no IS NOT NULL")
         .groupBy(*data.by, "rule_no", "value")
         .agg(F.count("*").alias("n"), F.min(data.id_column).alias("first_id"))
     )
     ranked = F.expr("struct(-n, first_id, struct(value, n, first_id) AS entry)")
-    totals = {"n": F.col("n"), "n_distinct": F.lit(1)}
     labels = ["rule.check_name", "rule.rule_name", "rule.column_name"]
     return (
-        totals_and_leaders(values, [*data.by, "rule_no"], totals, ranked, limit)
+        values.groupBy(*data.by, "rule_no")
+        .agg(
+            F.sum("n").alias("n"),
+            F.count("*").alias("n_distinct"),
+            lowest_items(ranked, limit)["entry"].alias("top_values"),
+        )
         .withColumn("rule", _description(rules))
-        .selectExpr(*data.by, *labels, *totals, "leaders.entry AS top_values")
+        .select(*data.by, *labels, "n", "n_distinct", "top_values")
     )
 
 
@@ -100,8 +107,8 @@ def _row_count() -> dict[int, Rule]:
 def _passes(rules: Mapping[int, Rule]) -> list[tuple[type[Rule], dict[int, Rule]]]:
     together = defaultdict(dict)
     for number, rule in rules.items():
-        together[type(rule), rule.shared_pass][number] = rule
-    return [(kind, members) for (kind, _), members in together.items()]
+        together[rule.shared_pass][number] = rule
+    return [(type(next(iter(members.values()))), members) for members in together.values()]
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:

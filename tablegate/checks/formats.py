@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablegate.checks.dataset import Dataset
 from tablegate.checks.rules import Grade, RowRule
 from tablegate.functions.columns import as_column
-from tablegate.functions.text import matches_at_start, trimmed
+from tablegate.functions.text import matches_at_start
 from tablegate.rulebook import FieldRule
 
 _VIOLATION = "struct<column_name: string, reason: string, raw_value: string, severity: string>"
@@ -27,7 +27,7 @@ def regex_error(spark: SparkSession, pattern: str | None) -> str | None:
 def breach(rule: FieldRule) -> Column:
     """The first of missing, too_short, too_long and pattern that a cell is guilty of, or null."""
     raw = as_column(rule.column_name)
-    value = trimmed(raw, rule.strip_chars) if rule.strip_chars else raw
+    value = F.btrim(raw, F.lit(rule.strip_chars)) if rule.strip_chars else raw
     reason = F.when(raw.isNull(), None if rule.allow_empty else "missing")
     if special := list(rule.special_values):
         reason = reason.when(raw.isin(special) | value.isin(special), None)

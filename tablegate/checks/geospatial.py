@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablegate.checks.dataset import Dataset
@@ -29,12 +30,14 @@ def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
 
     settings = rulebook.settings
     lat, lon = data.number(data.lat), data.number(data.lon)
-    incomplete = data.is_missing(data.lat) | data.is_missing(data.lon)
+    no_lat, no_lon = data.is_missing(data.lat), data.is_missing(data.lon)
+    incomplete = no_lat | no_lon
     yield RowRule(
         name="missing_coordinates",
         grades=[Grade("warning", "MAJOR", above_share=0.05), Grade("warning", "MINOR")],
         message="{n} rows lack a coordinate",
         broken=incomplete,
+        details=_counts(n_without_lat=no_lat, n_without_lon=no_lon),
         samples=50,
     )
     yield RowRule(
@@ -42,6 +45,10 @@ def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
         grades=[Grade("error", "MAJOR", above=10), Grade("error", "MINOR")],
         message="{n} points lie outside the national box",
         broken=~incomplete & ~settings.box.holds(lat, lon).eqNullSafe(True),
+        details=_counts(
+            n_lat_outside=~incomplete & ~settings.box.holds_lat(lat),
+            n_lon_outside=~incomplete & ~settings.box.holds_lon(lon),
+        ),
         samples=50,
     )
     yield RowRule(
@@ -70,3 +77,7 @@ def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
         min_values=settings.outlier_min_values,
         samples=30,
     )
+
+
+def _counts(**conditions: Column) -> Column:
+    return F.struct(*(F.count_if(holds).alias(name) for name, holds in conditions.items()))

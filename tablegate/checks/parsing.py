@@ -1,35 +1,20 @@
 """Does the text hold things that trip up whoever reads it: padding, odd characters, no number?"""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablegate.checks.dataset import Dataset
 from tablegate.checks.rules import NOTE, Grade, RowRule, Rule, TableRule
-from tablegate.functions.columns import names_where
-from tablegate.functions.text import has_special_character, is_padded
+from tablegate.functions.columns import literal
+from tablegate.functions.text import is_padded, special_character_bits, special_character_names
 from tablegate.rulebook import Rulebook
 
 
 def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
-    def columns_with(test: Callable[[str], Column], **attributes) -> TableRule:
-        names = names_where({name: F.bool_or(test(name)) for name in sorted(data.string_columns)})
-        details = F.struct(names.alias("column_names"))
-        return TableRule(aggregate=F.size(names), details=details, **attributes)
-
-    yield columns_with(
-        is_padded,
-        name="padded_text",
-        grades=[Grade("warning", "MINOR")],
-        message="{n} columns hold text that starts or ends with white space",
-    )
-    yield columns_with(
-        has_special_character,
-        name="special_characters",
-        grades=[NOTE],
-        message="{n} columns hold no-break spaces, zero-width spaces or long dashes",
-    )
+    if columns := sorted(data.string_columns):
+        yield _padding_rule(columns)
+        yield _special_character_rule(columns)
     for role, name in (("lat", data.lat), ("lon", data.lon)):
         if name in data.string_columns:
             yield RowRule(
@@ -41,3 +26,32 @@ def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
                 value=data.text(name),
                 samples=50,
             )
+
+
+def _padding_rule(columns: Sequence[str]) -> TableRule:
+    inputs = {f"_padded_{i}": is_padded(name) for i, name in enumerate(columns)}
+    found = F.map_from_arrays(literal(columns, "array<string>"), F.array(*map(F.bool_or, inputs)))
+    names = F.map_keys(F.map_filter(found, lambda _, padded: padded))
+    return TableRule(
+        name="padded_text",
+        grades=[Grade("warning", "MINOR")],
+        message="{n} columns hold text that starts or ends with white space",
+        inputs=inputs,
+        aggregate=F.size(names),
+        details=F.struct(names.alias("column_names")),
+    )
+
+
+def _special_character_rule(columns: Sequence[str]) -> TableRule:
+    inputs = {f"_special_{i}": special_character_bits(name) for i, name in enumerate(columns)}
+    kinds = F.transform(F.array(*map(F.bit_or, inputs)), special_character_names)
+    by_column = F.map_from_arrays(literal(columns, "array<string>"), kinds)
+    found = F.map_filter(by_column, lambda _, names: F.size(names) > 0)
+    return TableRule(
+        name="special_characters",
+        grades=[NOTE],
+        message="{n} columns hold no-break spaces, zero-width spaces or long dashes",
+        inputs=inputs,
+        aggregate=F.size(found),
+        details=F.struct(F.map_keys(found).alias("column_names"), found.alias("characters")),
+    )

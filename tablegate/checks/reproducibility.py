@@ -9,11 +9,13 @@ from tablegate.checks.rules import ALWAYS_NOTE, Grade, Rule, TableRule
 from tablegate.functions.columns import literal
 from tablegate.operators.fingerprints import content_digest, fingerprints, row_digest
 from tablegate.rulebook import Pin, Rulebook
+from tablegate.sources.splits import spread
 
 
 def pin_of(data: Dataset, stable_columns: Sequence[str] | None = None) -> Pin:
     """What a later release has to equal to pass this check."""
-    measured = fingerprints(data.rows, stable_columns or list(data.fields)).first()
+    rows = spread(data.rows, *data.row_key)
+    measured = fingerprints(rows, stable_columns or list(data.fields)).first()
     return Pin(measured["digest"], measured["n_rows"], list(data.fields))
 
 
@@ -34,13 +36,15 @@ def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
     )
     n_missing = sum((F.count_if(data.is_missing(name)) for name in data.fields), F.lit(0))
     types = {name: field.dataType.simpleString() for name, field in data.fields.items()}
+    n_cells = n_rows * len(types)
     yield TableRule(
         name="profile",
         grades=[ALWAYS_NOTE],
         message="{n} cells are missing",
         aggregate=n_missing,
         details=F.struct(
-            (n_rows * len(types)).alias("n_cells"),
+            n_cells.alias("n_cells"),
+            F.try_divide(n_missing * 100, n_cells).alias("missing_percent"),
             literal(types, "map<string, string>").alias("column_types"),
         ),
     )

@@ -5,19 +5,23 @@ a finding. Rules with the same ``shared_pass`` are measured together, so adding
 scan. Within a pass the rules are known by a ``rule_no``.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.checks.dataset import Dataset
+from tablegate.functions.columns import literal
 from tablegate.functions.headers import header_problems
 from tablegate.operators.cells import cells_of
 from tablegate.operators.quantiles import outlying_cells
-from tablegate.operators.ranking import first_rows, totals_and_leaders
+from tablegate.operators.ranking import lowest_items
 from tablegate.operators.skew import attach, look_up
 from tablegate.rulebook import ColumnSpec
+from tablegate.sources.splits import spread
 
 SEVERITIES = ("BLOCKER", "MAJOR", "MINOR", "INFO")
 
@@ -54,6 +58,9 @@ class Rule:
     rows concerned. The suite fills in ``check``.
     """
 
+    # Whether single rows are to blame, so that the rule has ``hits``.
+    marks_rows: ClassVar[bool] = True
+
     name: str
     grades: Sequence[Grade]
     message: str = "{n} rows break this rule"
@@ -70,9 +77,9 @@ class Rule:
         return replace(self, samples=0)
 
     @classmethod
-    def hits(cls, data: Dataset, rules: Mapping[int, "Rule"]) -> DataFrame | None:
-        """The key of each row with the ``rule_no`` that it breaks; None if no row is to blame."""
-        return None
+    def hits(cls, data: Dataset, rules: Mapping[int, "Rule"]) -> DataFrame:
+        """The key of each row with the ``rule_no`` that it breaks."""
+        raise NotImplementedError(f"a {cls.__name__} marks no rows")
 
     @classmethod
     def measure(cls, data: Dataset, rules: Mapping[int, "Rule"]) -> DataFrame:
@@ -82,38 +89,63 @@ class Rule:
 
 def tally(data: Dataset, hits: DataFrame, samples: int = 0) -> DataFrame:
     """Count the hits of each rule and keep the lowest ids among them."""
-    groups = [*data.by, "rule_no"]
-    if not samples:
-        return hits.groupBy(groups).agg(F.count("*").alias("n"))
-    row_id = F.col(data.id_column).cast("bigint")
-    counted = totals_and_leaders(hits, groups, {"n": F.lit(1)}, row_id, samples)
-    return counted.withColumnRenamed("leaders", "sample_ids")
+    sampled = [lowest_items(data.row_id, samples).alias("sample_ids")] if samples else []
+    return hits.groupBy(*data.by, "rule_no").agg(F.count("*").alias("n"), *sampled)
+
+
+@dataclass(frozen=True, eq=False)
+class Aggregates:
+    """One rule's part in a shared grouping, and the ``inputs`` that it needs of each row."""
+
+    n: Column
+    sample_ids: Column | None = None
+    details: Column | None = None
+    inputs: Mapping[str, Column] = field(default_factory=dict)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
-class TableRule(Rule):
-    """A rule whose n is an ``aggregate`` over the table, such as its size in bytes.
+class ScanRule(Rule, ABC):
+    """A rule that aggregates the rows as they come. All of these share one scan of the data.
 
-    ``inputs`` are columns to compute for each row beforehand, and ``details`` is a struct of
-    further aggregates to report.
+    ``details`` is a struct of further aggregates to report.
     """
 
-    aggregate: Column
     details: Column | None = None
-    inputs: Mapping[str, Column] = field(default_factory=dict)
 
     @property
     def shared_pass(self) -> Hashable:
-        return TableRule
+        return ScanRule
+
+    @abstractmethod
+    def aggregates(self, data: Dataset, rule_no: int) -> Aggregates:
+        """What the scan has to compute for this rule."""
 
     @classmethod
-    def measure(cls, data: Dataset, rules: Mapping[int, "TableRule"]) -> DataFrame:
-        inputs = {name: value for rule in rules.values() for name, value in rule.inputs.items()}
-        return _aggregated(data.rows.withColumns(inputs), data.by, rules)
+    def measure(cls, data: Dataset, rules: Mapping[int, "ScanRule"]) -> DataFrame:
+        parts = {number: rule.aggregates(data, number) for number, rule in rules.items()}
+        inputs = {name: value for part in parts.values() for name, value in part.inputs.items()}
+        rows = spread(data.rows, *data.row_key).withColumns(inputs) if inputs else data.rows
+        return _aggregated(rows, data.by, parts)
+
+
+@dataclass(frozen=True, eq=False, kw_only=True)
+class TableRule(ScanRule):
+    """A rule whose n is an ``aggregate`` over the table, such as its size in bytes.
+
+    ``inputs`` are columns to compute for each row beforehand.
+    """
+
+    marks_rows = False
+
+    aggregate: Column
+    inputs: Mapping[str, Column] = field(default_factory=dict)
+
+    def aggregates(self, data: Dataset, rule_no: int) -> Aggregates:
+        return Aggregates(self.aggregate, details=self.details, inputs=self.inputs)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
-class RowRule(Rule):
+class RowRule(ScanRule):
     """A rule whose n counts the rows where ``broken`` is true. ``value`` is the text to blame."""
 
     broken: Column
@@ -129,24 +161,23 @@ class RowRule(Rule):
             name=name, grades=[Grade.of(severity)], broken=~met.eqNullSafe(True), samples=samples
         )
 
-    @property
-    def shared_pass(self) -> Hashable:
-        return RowRule
-
-    def without_samples(self) -> TableRule:
-        return TableRule(
-            name=self.name,
-            grades=self.grades,
-            message=self.message,
-            column=self.column,
-            aggregate=F.count_if(self.broken),
+    def aggregates(self, data: Dataset, rule_no: int) -> Aggregates:
+        hit = f"_hit_{rule_no}"
+        return Aggregates(
+            n=F.count(hit),
+            sample_ids=lowest_items(hit, self.samples) if self.samples else None,
+            details=self.details,
+            inputs={hit: F.when(self.broken, data.row_id)},
         )
 
     @classmethod
     def hits(cls, data: Dataset, rules: Mapping[int, "RowRule"]) -> DataFrame:
         numbers = F.array(*(F.when(rule.broken, number) for number, rule in rules.items()))
-        marked = data.rows.select(*data.row_key, F.explode(numbers).alias("rule_no"))
-        return marked.where("rule_no IS NOT NULL")
+        return (
+            spread(data.rows, *data.row_key)
+            .select(*data.row_key, F.explode(numbers).alias("rule_no"))
+            .where("rule_no IS NOT NULL")
+        )
 
 
 @dataclass(frozen=True, eq=False)
@@ -156,76 +187,75 @@ class Key:
     parts: Sequence[Column]
     applies: Column
 
+    def of(self, data: Dataset) -> DataFrame:
+        """Each row's identity and its ``_key``, which is null where the key does not apply."""
+        # Inside a struct null equals null, in a join as in a grouping.
+        parts = F.struct(*(part.alias(f"part_{i}") for i, part in enumerate(self.parts)))
+        return data.rows.select(*data.row_key, F.when(self.applies, parts).alias("_key"))
+
+    def as_texts(self) -> Column:
+        """The parts of ``_key``, for a report."""
+        return F.array(*(F.col(f"_key.part_{i}").cast("string") for i in range(len(self.parts))))
+
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class KeyRule(Rule):
     """A rule whose n is an ``aggregate`` over the distinct values of a key and their ``n_holders``.
 
     The rows to which the key does not apply make one more value, without holders. A rule that
-    ``marks_rows`` is broken by every holder of a repeated value.
+    ``marks_rows`` is broken by every holder of a repeated value. Its details count those values
+    and name the ``top_keys`` most repeated ones.
     """
 
     key: Key
     aggregate: Column
-    details: Column | None = None
     marks_rows: bool = False
+    top_keys: int = 0
 
     @classmethod
-    def repeats(cls, key: Key, **attributes) -> "KeyRule":
+    def repeats(cls, key: Key, top_keys: int = 10, **attributes) -> "KeyRule":
         """The rule whose n counts all holders of repeated values."""
-        repeated = F.col("n_holders") > 1
-        return cls(
-            key=key,
-            aggregate=F.sum(F.when(repeated, F.col("n_holders"))),
-            details=F.struct(F.count_if(repeated).alias("n_repeated_keys")),
-            marks_rows=True,
-            **attributes,
-        )
+        n_repeated = F.expr("sum(n_holders) FILTER (WHERE n_holders > 1)")
+        return cls(key=key, aggregate=n_repeated, marks_rows=True, top_keys=top_keys, **attributes)
 
     @property
     def shared_pass(self) -> Hashable:
         return self.key
 
+    def without_samples(self) -> "KeyRule":
+        return replace(self, samples=0, top_keys=0)
+
     @classmethod
-    def hits(cls, data: Dataset, rules: Mapping[int, "KeyRule"]) -> DataFrame | None:
-        if not any(rule.marks_rows for rule in rules.values()):
-            return None
-        keyed, values = cls._keyed_rows_and_values(data, rules)
-        return cls._holders(data, rules, keyed, values.where("n_holders > 1"))
+    def hits(cls, data: Dataset, rules: Mapping[int, "KeyRule"]) -> DataFrame:
+        keyed, keys = next(iter(rules.values())).key.of(data), [*data.by, "_key"]
+        holders = attach(keyed, keyed.groupBy(keys).count().where("count > 1"), keys, "count")
+        return holders.select(*data.row_key, F.explode(F.lit(list(rules))).alias("rule_no"))
 
     @classmethod
     def measure(cls, data: Dataset, rules: Mapping[int, "KeyRule"]) -> DataFrame:
-        keyed, values = cls._keyed_rows_and_values(data, rules)
-        if not (samples := max(rule.samples for rule in rules.values())):
-            return _aggregated(values, data.by, rules)
-        # The filter drops nothing. It gives both uses of the values the same columns, and with
-        # that one shuffle between them.
-        measures = _aggregated(values.where("first_id IS NOT NULL"), data.by, rules)
-        # The k lowest holders all belong to the k repeated values whose first holder is lowest.
-        earliest = first_rows(values.where("n_holders > 1"), ["first_id"], samples, data.by)
-        sampled = tally(data, cls._holders(data, rules, keyed, earliest), samples)
-        return measures.join(sampled.drop("n"), [*data.by, "rule_no"], "left")
-
-    @staticmethod
-    def _keyed_rows_and_values(
-        data: Dataset, rules: Mapping[int, "KeyRule"]
-    ) -> tuple[DataFrame, DataFrame]:
-        key = next(iter(rules.values())).key
-        # Inside a struct null equals null, in a join as in a grouping.
-        parts = F.struct(*(part.alias(f"part_{i}") for i, part in enumerate(key.parts)))
-        keyed = data.rows.select(*data.row_key, F.when(key.applies, parts).alias("_key"))
+        keyed = next(iter(rules.values())).key.of(data)
+        samples = max(1, *(rule.samples for rule in rules.values()))
         values = keyed.groupBy(*data.by, "_key").agg(
-            F.count("_key").alias("n_holders"), F.min(data.id_column).alias("first_id")
+            F.count("_key").alias("n_holders"),
+            F.min(data.row_id).alias("first_id"),
+            lowest_items(data.row_id, samples).alias("first_ids"),
         )
-        return keyed, values
-
-    @staticmethod
-    def _holders(
-        data: Dataset, rules: Mapping[int, "KeyRule"], keyed: DataFrame, values: DataFrame
-    ) -> DataFrame:
-        numbers = F.lit([number for number, rule in rules.items() if rule.marks_rows])
-        holders = attach(keyed, values, [*data.by, "_key"], "n_holders")
-        return holders.select(*data.row_key, F.explode(numbers).alias("rule_no"))
+        return _aggregated(values, data.by, {no: rule._aggregates() for no, rule in rules.items()})
+
+    def _aggregates(self) -> Aggregates:
+        if not self.marks_rows:
+            return Aggregates(self.aggregate)
+        n, sample_ids = F.col("n_holders"), None
+        details = [F.count_if(n > 1).alias("n_repeated_keys")]
+        if self.top_keys:
+            entry = F.struct(self.key.as_texts().alias("key"), n.alias("n"))
+            ranked = F.when(n > 1, F.struct(-n, "first_id", entry.alias("entry")))
+            details.append(lowest_items(ranked, self.top_keys)["entry"].alias("top_keys"))
+        if self.samples:
+            # The k lowest holders all belong to the k repeated values whose first holder is lowest.
+            earliest = lowest_items(F.when(n > 1, F.col("first_ids")), self.samples)
+            sample_ids = F.slice(F.sort_array(F.flatten(earliest)), 1, self.samples)
+        return Aggregates(self.aggregate, sample_ids, F.struct(*details))
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -267,6 +297,8 @@ class LookupRule(Rule):
 class HeaderRule(Rule):
     """One kind of ``header_problems``. It gives a finding, with n 1, for each column concerned."""
 
+    marks_rows = False
+
     specs: Sequence[ColumnSpec]
 
     @property
@@ -290,15 +322,16 @@ class HeaderRule(Rule):
         )
 
 
-def _aggregated(
-    rows: DataFrame, by: Sequence[str], rules: Mapping[int, TableRule | KeyRule]
-) -> DataFrame:
+def _aggregated(rows: DataFrame, by: Sequence[str], parts: Mapping[int, Aggregates]) -> DataFrame:
     """All the rules' aggregates in one grouping, turned into one row for each rule."""
-    no_details = F.lit(None).cast("string")
-    details = [no_details if r.details is None else F.to_json(r.details) for r in rules.values()]
+    null = F.lit(None)
+    counts = [part.n for part in parts.values()]
+    samples = [null if part.sample_ids is None else part.sample_ids for part in parts.values()]
+    details = [null if part.details is None else F.to_json(part.details) for part in parts.values()]
     wide = rows.groupBy(*by).agg(
-        F.array(*(rule.aggregate for rule in rules.values())).cast("array<bigint>").alias("n"),
-        F.array(*details).alias("details"),
+        F.array(counts).cast("array<bigint>").alias("n"),
+        F.array(samples).cast("array<array<bigint>>").alias("sample_ids"),
+        F.array(details).cast("array<string>").alias("details"),
     )
-    numbers = F.lit(list(rules)).alias("rule_no")
-    return wide.select(*by, F.inline(F.arrays_zip(numbers, "n", "details")))
+    numbers = literal(list(parts), "array<int>").alias("rule_no")
+    return wide.select(*by, F.inline(F.arrays_zip(numbers, "n", "sample_ids", "details")))

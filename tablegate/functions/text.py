@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablegate.functions.columns import ColumnOrName, as_column, quoted
+from tablegate.functions.columns import ColumnOrName, as_column, literal, quoted
 
 # Unicode's White_Space set. The zero-width space U+200B is not in it.
 WHITE_SPACE = (
@@ -23,9 +23,12 @@ _PLAIN_CHARACTERS = {"nbsp": " ", "zero_width": "", "en_dash": "-", "em_dash": "
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
-def trimmed(text: ColumnOrName, characters: str = WHITE_SPACE) -> Column:
-    """The text without the given characters, taken literally, at both ends."""
-    return F.btrim(as_column(text), F.lit(characters))
+def trimmed(text: ColumnOrName) -> Column:
+    """The text without white space at both ends."""
+    if isinstance(text, Column):
+        return F.btrim(text, F.lit(WHITE_SPACE))
+    cell = quoted(text)
+    return F.expr(f"if({_has_plain_ends(cell)}, {cell}, btrim({cell}, '{WHITE_SPACE}'))")
 
 
 def blank_as_null(text: ColumnOrName) -> Column:
@@ -35,16 +38,14 @@ def blank_as_null(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """True for null, empty and white-space-only text."""
-    return ~as_column(text).rlike(r"(?U)\S").eqNullSafe(True)
+    text = as_column(text)
+    return ~(text.between("!", "~") | text.rlike(r"(?U)\S")).eqNullSafe(True)
 
 
 def is_padded(name: str) -> Column:
     """True if the named column's text starts or ends with white space."""
-    # Most cells start and end with visible ASCII, which is several times cheaper to rule out.
-    text = quoted(name)
-    last_byte = f"substring(binary({text}), -1)"
-    is_plain = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
-    return F.expr(f"if({is_plain}, false, {text} != btrim({text}, '{WHITE_SPACE}'))")
+    cell = quoted(name)
+    return F.expr(f"NOT ({_has_plain_ends(cell)}) AND {cell} != btrim({cell}, '{WHITE_SPACE}')")
 
 
 def has_special_character(*names: str) -> Column:
@@ -54,6 +55,19 @@ def has_special_character(*names: str) -> Column:
     return F.expr(" OR ".join(f"contains({text}, '{c}')" for c in SPECIAL_CHARACTERS.values()))
 
 
+def special_character_bits(name: str) -> Column:
+    """One bit for each of ``SPECIAL_CHARACTERS`` in the named column's text, for ``bit_or``."""
+    characters = enumerate(SPECIAL_CHARACTERS.values())
+    bits = (f"if(contains({quoted(name)}, '{c}'), {2**i}, 0)" for i, c in characters)
+    return F.expr(" | ".join(bits))
+
+
+def special_character_names(bits: Column) -> Column:
+    """The names that ``special_character_bits`` stand for."""
+    names = literal(list(SPECIAL_CHARACTERS), "array<string>")
+    return F.filter(names, lambda _, position: F.bit_get(bits, position) == 1)
+
+
 def without_special_characters(name: str) -> Column:
     """The named column with ordinary spaces and hyphens, and without zero-width spaces."""
     text = quoted(name)
@@ -113,6 +127,12 @@ def folded(text: ColumnOrName) -> Column:
     return F.lower(F.when(_is_beyond_ascii(text), unaccented).otherwise(bare))
 
 
+def _has_plain_ends(cell: str) -> str:
+    """SQL for visible ASCII at both ends, as most cells have: far cheaper to test than to trim."""
+    last_byte = f"string(substring(binary({cell}), -1))"
+    return f"{cell} >= '!' AND {cell} < '~' AND {last_byte} >= '!' AND {last_byte} <= '~'"
+
+
 def _is_beyond_ascii(text: Column) -> Column:
     return F.octet_length(text) > F.length(text)
 

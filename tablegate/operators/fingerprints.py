@@ -17,8 +17,7 @@ from tablegate.functions.numbers import comparable
 from tablegate.operators.cells import cells_of
 from tablegate.operators.skew import attach
 
-# Fifteen hex digits fit a bigint, and a sum of this decimal type holds 10**19 bigints.
-_LIMB_DIGITS = 15
+# A sum of this decimal type holds 10**19 bigints.
 _SUMMAND = "decimal(28, 0)"
 
 
@@ -36,7 +35,7 @@ def row_digest(fields: Iterable[T.StructField]) -> Column:
 def content_digest(row_digests: str, column_names: Iterable[str]) -> Column:
     """The aggregate that turns a column of ``row_digest`` values into 64 hex digits."""
     header = F.lit(json.dumps(sorted(column_names)))
-    return F.sha2(F.concat_ws(":", header, F.count("*"), *_limb_sums(row_digests)), 256)
+    return F.sha2(F.concat_ws(":", header, F.count("*"), *_sums_of_halves(row_digests)), 256)
 
 
 def fingerprints(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -96,9 +95,10 @@ def column_digests(
     return cells.groupBy(*by, "column_name").agg(digest.alias("digest"))
 
 
-def _limb_sums(hex_column: str) -> list[Column]:
-    limbs = (F.substring(hex_column, 1 + i * _LIMB_DIGITS, _LIMB_DIGITS) for i in range(4))
-    return [F.sum(F.conv(limb, 16, 10).cast("bigint").cast(_SUMMAND)) for limb in limbs]
+def _sums_of_halves(digests: str) -> list[Column]:
+    """Each half of the digests added up as 64 bits, which hashing gives faster than parsing."""
+    halves = (F.substring(digests, start, 32) for start in (1, 33))
+    return [F.sum(F.xxhash64(half).cast(_SUMMAND)) for half in halves]
 
 
 def _as_text(field: T.StructField) -> Column:

@@ -10,7 +10,7 @@ from tablegate.functions.numbers import comparable
 from tablegate.functions.text import without_white_space
 from tablegate.operators.cells import cells_of, with_every_column
 from tablegate.operators.ordering import lowest, total, with_folds, with_slabs
-from tablegate.operators.ranking import totals_and_leaders
+from tablegate.operators.ranking import lowest_items
 from tablegate.operators.skew import attach
 
 
@@ -49,25 +49,20 @@ def key_statistics(
         .groupBy("column_name", without_white_space("value").alias("key"))
         .agg(F.count("*").alias("n"), F.min(id_column).alias("first_id"))
     )
-    n, has_key = F.col("n"), F.isnotnull("key")
-    # All keys that do not repeat share the entry null, and so collapse before the next shuffle.
-    entry = F.when(has_key & (n > 1), F.struct(-n, "first_id", "key", "n"))
-    counts = {
-        "n_rows": F.sum(n),
-        "n_values": F.sum(F.when(has_key, n).otherwise(0)),
-        "n_keys": F.count("key"),
-        "n_repeated_rows": F.sum(F.when(has_key & (n > 1), n).otherwise(0)),
-    }
-    entries = keys.groupBy("column_name", entry.alias("entry")).agg(
-        *(count.alias(name) for name, count in counts.items())
-    )
-    entries = with_every_column(entries, columns)
-    totals = {name: F.zeroifnull(name) for name in counts}
-    return totals_and_leaders(entries, ["column_name"], totals, F.col("entry"), limit).select(
-        "column_name",
-        *totals,
-        F.col("leaders.key").alias("top_keys"),
-        F.col("leaders.n").alias("top_counts"),
+    n, has_key = F.zeroifnull("n"), F.isnotnull("key")
+    repeated = has_key & (n > 1)
+    top = lowest_items(F.when(repeated, F.struct(-n, "first_id", "key", "n")), limit)
+    return (
+        with_every_column(keys, columns)
+        .groupBy("column_name")
+        .agg(
+            F.sum(n).alias("n_rows"),
+            F.sum(F.when(has_key, n).otherwise(0)).alias("n_values"),
+            F.count("key").alias("n_keys"),
+            F.sum(F.when(repeated, n).otherwise(0)).alias("n_repeated_rows"),
+            top["key"].alias("top_keys"),
+            top["n"].alias("top_counts"),
+        )
     )
 
 

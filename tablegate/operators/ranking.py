@@ -1,14 +1,22 @@
 """The first few rows of a table or of each group, without gathering the rest anywhere."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
-from tablegate.functions.columns import ColumnOrName
-from tablegate.session import shuffle_width
+from tablegate.functions.columns import ColumnOrName, as_column
 
-_MAX_SHARDS = 4096
+
+def lowest_items(item: ColumnOrName, limit: int) -> Column:
+    """The aggregate for a group's ``limit`` lowest non-null items, ascending.
+
+    Each task keeps a heap of that size and passes on no more, however large the group. Unlike a
+    ranking window, it can share its scan and its shuffle with other aggregates.
+    """
+    # Spark 4.1 ships this aggregate for its own libraries but not yet in pyspark.sql.functions.
+    return InternalFunction.collect_top_k(as_column(item), limit, reverse=True)
 
 
 def first_rows(
@@ -28,38 +36,6 @@ def first_rows(
     return numbered.select("col.row.*", (F.col("pos") + 1).alias("place"))
 
 
-def totals_and_leaders(
-    rows: DataFrame, by: Sequence[str], totals: Mapping[str, Column], item: Column, limit: int
-) -> DataFrame:
-    """Per group the sum of each of ``totals``, and ``leaders``: its lowest non-null items in order.
-
-    This reads its input once. A group is dealt out to shards, each of which passes on only its
-    subtotals and its own leaders.
-    """
-    n_shards = min(4 * shuffle_width(rows.sparkSession), _MAX_SHARDS)
-    amounts = [amount.alias(name) for name, amount in totals.items()]
-    dealt = rows.select(*by, item.alias("_item"), *amounts).withColumn(
-        "_shard", F.pmod(F.hash("_item"), F.lit(n_shards))
-    )
-    shard = Window.partitionBy(*by, "_shard").orderBy(F.asc_nulls_last("_item"))
-    whole_shard = shard.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = dealt.select(
-        *by,
-        "_item",
-        F.row_number().over(shard).alias("_place"),
-        *(F.sum(name).over(whole_shard).alias(name) for name in totals),
-    )
-    speaks_for_shard = F.col("_place") == 1
-    return (
-        ranked.where(F.col("_place") <= limit)
-        .groupBy(*by)
-        .agg(
-            *(F.sum(F.when(speaks_for_shard, F.col(name))).alias(name) for name in totals),
-            F.slice(F.sort_array(F.collect_list("_item")), 1, limit).alias("leaders"),
-        )
-    )
-
-
 def repeatable_sample(rows: DataFrame, id_column: str, size: int, seed: int = 0) -> DataFrame:
     """Exactly ``size`` rows (or all), drawn evenly and the same under any storage order.
 

@@ -15,7 +15,7 @@ class Tables:
     """Each table is opened when it is first used.
 
     A table that is stored in too few pieces is dealt out to all cores, unless the job is ``light``:
-    one that does too little with each row to pay for that.
+    one that does too little with each row to pay for that, or that leaves it to the suite.
     """
 
     spark: SparkSession

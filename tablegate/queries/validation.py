@@ -37,7 +37,7 @@ _GATE_RUNS = {
 
 def validate_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all nine checks, write the reports, and return the findings as the JSON has them."""
-    tables, output = Tables(spark, data_dir), new_folder(spark, "validate_release")
+    tables, output = Tables(spark, data_dir, light=True), new_folder(spark, "validate_release")
     path = tables.path("facilities")
     data = release.open_release(spark, path, tables.rulebook)
     report = release.validate(data, _pinned_suite(tables, output), path)
@@ -60,7 +60,7 @@ def validate_command_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The full run comes first, and the others take their checks over from its report.
     """
-    tables, output = Tables(spark, data_dir), new_folder(spark, "validate_command_gate")
+    tables, output = Tables(spark, data_dir, light=True), new_folder(spark, "command_gate")
     command = ["gate", tables.path("facilities"), "--rules", str(data_dir), "--format", "json"]
     command += ["--pin", _pin_prior_release(tables, output), "--quiet"]
 
@@ -107,7 +107,7 @@ def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Padded text, special characters and coordinates that are no numbers, in release and lines."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, light=True)
     suite = Suite(tables.rulebook).only("parsing")
     columns = F.coalesce(detail("column_names", "array<string>"), F.array("column_name"))
 
@@ -123,12 +123,12 @@ def check_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes and phones in the wrong format, placeholders, and columns with too many gaps."""
-    return _check(Tables(spark, data_dir), "constraints").select(*_FINDING, "sample_ids")
+    return _check(spark, data_dir, "constraints").select(*_FINDING, "sample_ids")
 
 
 def check_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns with values outside their vocabulary: how many rows, and how many values."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, light=True)
     data, suite = Dataset(tables.release), Suite(tables.rulebook).only("vocab")
     distinct = suite.offenders(data, limit=1).select("rule_name", "n_distinct")
     findings = suite.findings(data).join(distinct, "rule_name")
@@ -137,17 +137,17 @@ def check_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose state code, state name and region, or whose two service lists, disagree."""
-    return _check(Tables(spark, data_dir), "coherence").select(*_FINDING, "sample_ids")
+    return _check(spark, data_dir, "coherence").select(*_FINDING, "sample_ids")
 
 
 def check_geospatial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates that are missing, abroad, repeated, in whole degrees or statistical outliers."""
-    return _check(Tables(spark, data_dir, light=True), "geospatial", samples=False).select(_FINDING)
+    return _check(spark, data_dir, "geospatial", samples=False).select(_FINDING)
 
 
 def check_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the facility code is a key; the severity rises with the share of repeats."""
-    return _check(Tables(spark, data_dir, light=True), "uniqueness", samples=False).select(
+    return _check(spark, data_dir, "uniqueness", samples=False).select(
         *_FINDING,
         F.zeroifnull(detail("n_repeated_keys", "bigint")).alias("n_repeated_keys"),
         F.expr("if(channel = 'error', 100 * n / n_rows, 0) AS repeated_percent"),
@@ -156,20 +156,20 @@ def check_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_reproducibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release against the fingerprint, row count and columns pinned from the one before."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, light=True)
     suite = _pinned_suite(tables, new_folder(spark, "pins")).only("reproducibility")
     return suite.findings(Dataset(tables.release)).select(*_FINDING, detail("digest"))
 
 
 def check_perf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data volume of the release, in all and per column, against the size limits."""
-    findings = _check(Tables(spark, data_dir, light=True), "perf")
+    findings = _check(spark, data_dir, "perf")
     return findings.select(*_FINDING, detail("per_column", "array<bigint>"))
 
 
 def row_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row with each rule of the suite that it breaks, stored with one folder per check."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, light=True)
     suite = Suite(tables.rulebook.with_settings(max_missing={}))
     suite = suite.only("constraints", "vocab", "coherence", "geospatial", "uniqueness")
     violations = suite.violations(Dataset(tables.release), ignoring=_DESCRIPTIVE_RULES)
@@ -179,7 +179,7 @@ def row_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_offending_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten texts that break each rule most often: the corrections that would pay most."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, light=True)
     suite = Suite(tables.rulebook).only("constraints", "vocab", "coherence")
     offenders = suite.offenders(Dataset(tables.release), limit=10)
     return offenders.select("*", F.posexplode("top_values")).selectExpr(
@@ -195,7 +195,7 @@ def field_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result for each rule in field_rules; one that cannot run spoils no other."""
-    tables, output = Tables(spark, data_dir), new_folder(spark, "field_rule_results")
+    tables, output = Tables(spark, data_dir, light=True), new_folder(spark, "field_rule_results")
     return apply_field_rules(Dataset(tables.release), tables.rulebook, output).drop("message")
 
 
@@ -212,7 +212,8 @@ def custom_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.select("rule_name", "severity", "n", "sample_ids")
 
 
-def _check(tables: Tables, name: str, samples: bool = True) -> DataFrame:
+def _check(spark: SparkSession, data_dir: str, name: str, samples: bool = True) -> DataFrame:
+    tables = Tables(spark, data_dir, light=True)
     return Suite(tables.rulebook).only(name).findings(Dataset(tables.release), samples)
 
 

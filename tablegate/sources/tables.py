@@ -13,7 +13,6 @@ from tablegate.functions.numbers import is_number_text, parse_number
 from tablegate.rulebook import ColumnSpec
 from tablegate.session import one_row
 from tablegate.sources import files
-from tablegate.sources.splits import spread
 from tablegate.sources.workbooks import read_sheet
 
 
@@ -55,7 +54,7 @@ def read_table(
 
     name = options.id_column
     row_id = as_column(name) if name in rows.columns else F.monotonically_increasing_id()
-    return spread(rows.withColumn(name, row_id.cast("bigint")), name)
+    return rows.withColumn(name, row_id.cast("bigint"))
 
 
 def with_proper_names(rows: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:

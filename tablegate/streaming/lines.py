@@ -9,7 +9,7 @@ from tablegate.functions.columns import names_where
 from tablegate.functions.numbers import parse_number
 from tablegate.functions.text import without_white_space
 from tablegate.operators.ordering import highest, total, with_folds
-from tablegate.operators.ranking import totals_and_leaders
+from tablegate.operators.ranking import lowest_items
 from tablegate.rulebook import Rulebook
 from tablegate.sources.store import AppendedTable, KeyedTable
 from tablegate.streaming.monitor import Monitor, appending, upserting
@@ -107,9 +107,11 @@ class RepeatedCodes(Monitor):
                 "code_key", "if(pos = 0, n_lines, 0)", "if(pos = 0, n_uploads, 0)", "col"
             )
             parts = parts.union(earlier)
-        totals = {name: F.col(name) for name in ("n_lines", "n_uploads")}
-        merged = totals_and_leaders(parts, ["code_key"], totals, F.col("received_at"), 2)
-        return merged.withColumnRenamed("leaders", "arrivals")
+        return parts.groupBy("code_key").agg(
+            F.sum("n_lines").alias("n_lines"),
+            F.sum("n_uploads").alias("n_uploads"),
+            lowest_items("received_at", 2).alias("arrivals"),
+        )
 
     def _store_new_sightings(self, lines: DataFrame, batch_id: int) -> DataFrame:
         """The pairs of code and upload that no earlier batch had, so that no code keeps a set."""

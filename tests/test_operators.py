@@ -22,7 +22,7 @@ from tablegate.operators.ordering import (
 )
 from tablegate.operators.profile import frequent_values
 from tablegate.operators.quantiles import exact_quantiles, outlying_cells
-from tablegate.operators.ranking import repeatable_sample, totals_and_leaders
+from tablegate.operators.ranking import lowest_items, repeatable_sample
 from tests import plain
 from tests.support import assert_same_rows, frame
 
@@ -116,9 +116,9 @@ class TestOrdering:
 
 
 class TestRanking:
-    def test_totals_and_leaders(self, spark):
+    def test_lowest_items_beside_another_aggregate(self, spark):
         rows = spark.range(1000).selectExpr("least(id, 2) AS g", "nullif(id % 500, 0) AS item")
-        found = totals_and_leaders(rows, ["g"], {"n": F.lit(1)}, F.col("item"), 3)
+        found = rows.groupBy("g").agg(F.count("*"), lowest_items("item", 3))
         assert_same_rows(found, [(0, 1, []), (1, 1, [1]), (2, 998, [1, 2, 2])])
 
     def test_a_sample_is_exact_even_and_repeatable(self, spark):
