@@ -1,15 +1,15 @@
 """The command line: ``python -m tablegate``."""
 
 import argparse
+import hashlib
 import logging
 import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tablegate import __version__
+from tablegate import __version__, queries
 from tablegate.checks import STANDARD_CHECKS
-from tablegate.checks.dataset import Dataset
 from tablegate.checks.rules import SEVERITIES
 from tablegate.plans import release
 from tablegate.plans.deliveries import validate_strictly
@@ -18,7 +18,9 @@ from tablegate.reports.document import RunReport
 from tablegate.reports.stored import CHANNEL_LISTS
 from tablegate.rulebook import Rulebook
 from tablegate.session import get_session
+from tablegate.sources import files
 from tablegate.sources.tables import ReadOptions
+from tablegate.sources.workspace import OUTPUT_SETTING
 
 _FORMATS = {
     "json": ["json"],
@@ -50,7 +52,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _pin(spark: SparkSession, arguments: argparse.Namespace) -> int:
     rulebook = _rulebook(spark, arguments.rules)
-    print(release.write_pin(_open(spark, arguments, rulebook), rulebook, arguments.to).digest)
+    data = release.open_release(spark, arguments.input, rulebook, _read_options(arguments))
+    print(release.write_pin(data, rulebook, arguments.to).digest)
     return 0
 
 
@@ -58,14 +61,27 @@ def _strict(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return validate_strictly(spark.read.parquet(arguments.input), arguments.output).exit_code
 
 
+def _job(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    folder = f"{arguments.output}/{files.unique_name('run')}"
+    spark.conf.set(OUTPUT_SETTING, folder)
+    try:
+        arguments.job(spark, arguments.data_dir).write.parquet(f"{folder}/result")
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)
+    print(folder)
+    return 0
+
+
 def _validate(spark: SparkSession, arguments: argparse.Namespace) -> RunReport:
     rulebook = _rulebook(spark, arguments.rules)
     if arguments.pin:
         rulebook = rulebook.with_settings(pin=release.read_pin(spark, arguments.pin))
     suite = Suite(rulebook).without(*arguments.skip)
-    data = _open(spark, arguments, rulebook)
+    options = _read_options(arguments)
+    data = release.open_release(spark, arguments.input, rulebook, options)
     reuse = release.read_report(spark, arguments.reuse) if arguments.reuse else None
-    report = release.validate(data, suite, arguments.input, arguments.top_values, reuse)
+    basis = _basis(spark, arguments.input, arguments.rules, arguments.pin, options=options)
+    report = release.validate(data, suite, arguments.input, arguments.top_values, reuse, basis)
     folder = release.write_reports(spark, report, arguments.output, _FORMATS[arguments.format])
     if not arguments.quiet:
         _show(report, folder, arguments.verbose)
@@ -80,15 +96,20 @@ def _rulebook(spark: SparkSession, path: str | None) -> Rulebook:
     return Rulebook.from_tables(spark, path)
 
 
-def _open(spark: SparkSession, arguments: argparse.Namespace, rulebook: Rulebook) -> Dataset:
-    options = ReadOptions(
+def _read_options(arguments: argparse.Namespace) -> ReadOptions:
+    return ReadOptions(
         id_column=arguments.id_column,
         delimiter=arguments.delimiter,
         encoding=arguments.encoding,
         multiline=not arguments.one_line_records,
         sheet=int(arguments.sheet) if arguments.sheet.isdigit() else arguments.sheet,
     )
-    return release.open_release(spark, arguments.input, rulebook, options)
+
+
+def _basis(spark: SparkSession, *paths: str | None, options: ReadOptions) -> str:
+    """A short mark that changes when one of a run's files, or the way to read them, does."""
+    versions = [path and files.version_of(spark, path) for path in paths]
+    return hashlib.sha256(repr((paths, versions, options)).encode()).hexdigest()[:16]
 
 
 def _show(report: RunReport, folder: str, verbose: bool) -> None:
@@ -150,4 +171,17 @@ def _parser() -> argparse.ArgumentParser:
     add("--to", required=True, help="the file to write")
     add = command("strict", _strict, common, "hold delivered lines to the strict profile")
     add("-o", "--output", default="reports", help="where the summary goes")
+    _add_jobs(commands.add_parser("job", help="run a ready-made job; job --help lists them"))
     return parser
+
+
+def _add_jobs(parser: argparse.ArgumentParser) -> None:
+    common = _Parser(add_help=False)
+    common.add_argument("data_dir", help="the folder with the tables")
+    common.add_argument("-o", "--output", default="outputs", help="each run adds a folder here")
+    common.add_argument("-v", "--verbose", action="store_true", help="show traces")
+    jobs = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in queries.catalog().items():
+        summary = (job.__doc__ or "").partition("\n")[0].replace("%", "%%")
+        subparser = jobs.add_parser(name, parents=[common], help=summary, description=job.__doc__)
+        subparser.set_defaults(command=_job, job=job)

@@ -11,7 +11,7 @@ from tablegate.functions.text import without_white_space
 from tablegate.operators.cells import cells_of, with_every_column
 from tablegate.operators.ordering import lowest, total, with_folds, with_slabs
 from tablegate.operators.ranking import lowest_items
-from tablegate.operators.skew import attach
+from tablegate.operators.skew import attach_in_place
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
@@ -70,7 +70,7 @@ def key_conflicts(rows: DataFrame, key: str, id_column: str, columns: Sequence[s
     """Each repeated non-null key with n_rows, n_versions and its holders' differing_columns."""
     cells = (comparable(rows.schema[name]).alias(name) for name in columns)
     repeated = rows.groupBy(key).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
-    holders = attach(rows.select(key, id_column, *cells), repeated, [key], "n_rows")
+    holders = attach_in_place(rows.select(key, id_column, *cells), repeated, [key], "n_rows")
     versions = holders.drop(id_column).distinct()
 
     def differs(name: str) -> Column:
@@ -93,7 +93,8 @@ def with_survivor(
     preferred = F.min_by(id_column, F.struct(*prefer_lowest, id_column))
     best = preferred if prefer_lowest else F.min(id_column)
     survivors = rows.groupBy(key).agg(best.alias("survivor_id"), F.count("*").alias("n_holders"))
-    marked = attach(rows, survivors.where("n_holders > 1"), [key], "n_holders", keep_unmatched=True)
+    repeated = survivors.where("n_holders > 1")
+    marked = attach_in_place(rows, repeated, [key], "n_holders", keep_unmatched=True)
     return marked.withColumns(
         {
             "survivor_id": F.coalesce("survivor_id", id_column),

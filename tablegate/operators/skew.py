@@ -15,11 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.functions.columns import as_column, quoted
-from tablegate.session import shuffle_width
+from tablegate.session import broadcast_budget, shuffle_width
+from tablegate.sources.workspace import materialize
 
 HOT_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
 
+# Whatever the heaps allow, no more than this is broadcast. A row is reckoned at the length of its
+# JSON, which exceeds that of its values, and the overhead of its place in a hash table.
+MAX_BROADCAST_BYTES = 3 * 2**29
+_HASHED_ROW_OVERHEAD = 64
+
 # A bucket is cut into tiles with sides of about TILE_ROWS. Once there are enough tiles to keep all
 # tasks busy they grow instead, which copies fewer rows, but never beyond _MAX_TILE_GROWTH times.
 TILE_ROWS = 2_000
@@ -60,6 +66,22 @@ def attach(
     return matched.select(*own_columns, "_facts.*")
 
 
+def attach_in_place(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], size: str, keep_unmatched: bool = False
+) -> DataFrame:
+    """``attach`` for wide rows, which are not shuffled at all if the facts are few enough.
+
+    The facts are computed and measured first, and are broadcast only if they fit.
+    """
+    facts = materialize(facts)
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASHED_ROW_OVERHEAD
+    n_bytes = facts.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    if n_bytes > min(broadcast_budget(rows.sparkSession), MAX_BROADCAST_BYTES):
+        return attach(rows, facts, keys, size, keep_unmatched)
+    joined = rows.join(F.broadcast(facts), list(keys), "left" if keep_unmatched else "inner")
+    return joined.select([quoted(name) for name in dict.fromkeys(rows.columns + facts.columns)])
+
+
 def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left ``attach`` of facts that do not know their rows; these are read once more to count."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))

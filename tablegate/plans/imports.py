@@ -7,7 +7,7 @@ from tablegate import register
 from tablegate.functions.numbers import nan_as_null
 from tablegate.operators.keys import require_unique
 from tablegate.operators.ranking import first_rows
-from tablegate.operators.skew import attach
+from tablegate.operators.skew import attach_in_place
 from tablegate.rulebook import Rulebook
 from tablegate.sources.store import AppendedTable, KeyedTable, ReplacedTable
 from tablegate.sources.workspace import materialize
@@ -26,9 +26,9 @@ def import_passing_uploads(
     typed = register.with_parsed_coordinates(lines)
     decisions = materialize(_decisions(uploads, typed, rulebook))
 
-    earlier = _with_imported(decisions, production)
-    due = attach(typed, earlier, ["upload_id"], "n_rows").where("decision = 'imported'")
-    production.append(due.where("n_imported = 0").select(lines.columns).distinct())
+    due = _with_imported(decisions, production).where("decision = 'imported' AND n_imported = 0")
+    due_lines = attach_in_place(typed, due.select("upload_id", "n_rows"), ["upload_id"], "n_rows")
+    production.append(due_lines.drop("n_rows").distinct())
     recorded = _with_imported(decisions, production)
     return ReplacedTable(spark, f"{output}/decisions").replace(recorded)
 

@@ -50,15 +50,23 @@ def read_pin(spark: SparkSession, path: str) -> Pin:
 
 
 def validate(
-    data: Dataset, suite: Suite, name: str, top_values: int = 0, reuse: RunReport | None = None
+    data: Dataset,
+    suite: Suite,
+    name: str,
+    top_values: int = 0,
+    reuse: RunReport | None = None,
+    basis: str | None = None,
 ) -> RunReport:
     """Run the suite on one table. ``top_values`` costs a further pass to name the worst values.
 
-    ``reuse`` is a report on the same, unchanged file under the same rules. The checks that ran
-    then are not run again, so changing the selection of checks or the gate costs no second scan.
+    The checks that ran for the report to ``reuse`` are not run again, so changing the selection of
+    checks or the gate costs no second scan. That report must have the same ``basis``, which is any
+    text that changes along with the table or the rules.
     """
     if reuse and reuse.data_file != name:
         raise ValueError(f"the report to reuse is about {reuse.data_file} and not {name}")
+    if reuse and reuse.basis != basis:
+        raise ValueError(f"{name} or its rules have changed since the report to reuse was written")
     started_at, clock = datetime.now(UTC), time.monotonic()
     results = {r["category"]: r for r in (reuse.results if reuse else ()) if _could_run(r)}
 
@@ -73,6 +81,7 @@ def validate(
     counted = findings[0] if findings else reuse
     return RunReport(
         data_file=name,
+        basis=basis,
         started_at=started_at,
         seconds=time.monotonic() - clock,
         n_rows=counted.n_rows if counted else data.rows.count(),

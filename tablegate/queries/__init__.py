@@ -1,6 +1,30 @@
 """Ready-made jobs on the facility register, as functions of ``(spark, data_dir)`` to a DataFrame.
 
 ``data_dir`` holds one ``<table>.parquet`` for each table that the README describes. Jobs that store
-something do so in a new folder below ``spark.checkpoint.dir``; to choose the place, call the
-function from ``tablegate.plans`` that the job calls.
+something do so in a new folder below ``spark.tablegate.output.dir``, or else below
+``spark.checkpoint.dir``. To keep one output up to date from run to run, call the function from
+``tablegate.plans`` that the job calls.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Job]:
+    """Every job of this package by its name."""
+    modules = (import_module(f"{__name__}.{info.name}") for info in pkgutil.iter_modules(__path__))
+    return {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
+
+
+def _is_job(member: object) -> bool:
+    return (
+        inspect.isfunction(member)
+        and not member.__name__.startswith("_")
+        and list(inspect.signature(member).parameters) == ["spark", "data_dir"]
+    )

@@ -17,6 +17,7 @@ from tablegate.plans.declared_rules import apply_field_rules
 from tablegate.plans.suite import Suite
 from tablegate.queries.tables import Tables
 from tablegate.reports.stored import flat_findings, parse_reports, read_report_files
+from tablegate.rulebook import Rulebook
 from tablegate.sources import files
 from tablegate.sources.store import ReplacedTable
 from tablegate.sources.workspace import new_folder
@@ -34,6 +35,20 @@ _GATE_RUNS = {
     "light_strict": ["--skip", *_HEAVY, "--fail-on-warning"],
 }
 
+# A consumer of the register who takes short codes and any phone, but needs usable, unique names.
+_CONSUMER_SETTINGS = {
+    "disabled_checks": ["schema", "parsing", "reproducibility", "perf"],
+    "code_pattern": r"^\d{6,8}$",
+    "phone_pattern": r"^[\d\s\-()/+]+$",
+    "phone_placeholders": ["Sem contato"],
+    "formats": [{"column_name": "unit_name", "min_length": 5, "max_length": 120}],
+    "max_missing": {"phone": 0.6, "serum_type": 0.25},
+    "list_tolerance": 1,
+    "box": {"lat_min": -34, "lat_max": 6, "lon_min": -74, "lon_max": -34},
+    "extra_keys": [["state_code", "town", "unit_name"]],
+    "severity_overrides": {"whole_degrees": "MAJOR"},
+}
+
 
 def validate_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all nine checks, write the reports, and return the findings as the JSON has them."""
@@ -91,6 +106,14 @@ def validate_command_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(runs).withColumn("exit_code", F.col("exit_code").cast("int"))
 
 
+def validate_by_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The release under one consumer's manifest: its own checks, formats, limits and keys."""
+    rulebook = Rulebook.from_dict(spark, {"rule_tables": data_dir, "settings": _CONSUMER_SETTINGS})
+    data = Dataset(Tables(spark, data_dir, light=True).release)
+    findings = Suite(rulebook).findings(data, samples=False)
+    return findings.select("check_name", *_FINDING, passed("check_name").alias("check_passed"))
+
+
 def smoke_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try the rules on a repeatable sample of 10,000 rows, before paying for a full run."""
     tables = Tables(spark, data_dir, light=True)

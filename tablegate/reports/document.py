@@ -39,6 +39,7 @@ class RunReport:
     """``results`` has the ``result_of`` each check, in order."""
 
     data_file: str
+    basis: str | None
     started_at: datetime
     seconds: float
     n_rows: int
@@ -51,6 +52,7 @@ class RunReport:
         metadata = document["metadata"]
         return cls(
             data_file=metadata["data_file"],
+            basis=metadata.get("basis"),
             started_at=datetime.fromisoformat(metadata["timestamp"]),
             seconds=metadata["duration_seconds"],
             n_rows=metadata["row_count"],
@@ -91,6 +93,7 @@ class RunReport:
         metadata = {
             "timestamp": self.started_at.isoformat(timespec="seconds"),
             "data_file": self.data_file,
+            "basis": self.basis,
             "row_count": self.n_rows,
             "column_count": self.n_columns,
             "duration_seconds": round(self.seconds, 3),

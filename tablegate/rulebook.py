@@ -172,10 +172,22 @@ class Rulebook:
 
     @classmethod
     def from_manifest(cls, spark: SparkSession, path: str) -> "Rulebook":
-        """A rulebook from a JSON or YAML file with ``settings`` and the rule tables as its keys."""
+        """``from_dict`` with the content of a JSON or YAML file."""
         text = files.read_text(spark, path)
-        manifest = (json.loads(text) if path.lower().endswith(".json") else _load_yaml(text)) or {}
-        return cls.of(Settings.from_dict(manifest.pop("settings", {})), **manifest)
+        manifest = json.loads(text) if path.lower().endswith(".json") else _load_yaml(text)
+        return cls.from_dict(spark, manifest or {})
+
+    @classmethod
+    def from_dict(cls, spark: SparkSession, manifest: Mapping[str, Any]) -> "Rulebook":
+        """A rulebook from a manifest, whose keys are ``settings`` and the rule tables.
+
+        Its key ``rule_tables`` may name a folder that supplies the tables which it leaves out.
+        """
+        tables = dict(manifest)
+        settings, folder = tables.pop("settings", {}), tables.pop("rule_tables", None)
+        own = cls.of(Settings.from_dict(settings), **tables)
+        stored = cls.from_tables(spark, folder) if folder else own
+        return cls(lambda name: (own if name in tables else stored).load(name), own.settings)
 
     def with_settings(self, **changes: Any) -> "Rulebook":
         return replace(self, settings=replace(self.settings, **changes))

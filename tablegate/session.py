@@ -38,6 +38,13 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(configured) if configured.isdigit() else 0, core_count(spark))
 
 
+def broadcast_budget(spark: SparkSession) -> int:
+    """The bytes that one broadcast may take: an eighth of the smallest heap that must hold it."""
+    context = spark.sparkContext
+    heaps = ["spark.driver.memory"] + ([] if context._jsc.isLocal() else ["spark.executor.memory"])
+    return min(context._jsc.getConf().getSizeAsMb(heap, "1g") for heap in heaps) * 2**20 // 8
+
+
 def one_row(spark: SparkSession) -> DataFrame:
     """A single row without columns, to select constants from."""
     return spark.range(0, 1, 1, 1).select()

@@ -27,6 +27,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def version_of(spark: SparkSession, path: str) -> tuple[int, int]:
+    """When a file or folder was last modified, and the bytes in and below it."""
+    system, location = _locate(spark, path)
+    modified_at = system.getFileStatus(location).getModificationTime()
+    return modified_at, system.getContentSummary(location).getLength()
+
+
 def row_group_count(spark: SparkSession, path: str) -> int:
     """Into how many pieces a Parquet file can be split, by its footer."""
     reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")

@@ -1,5 +1,8 @@
 """Suiting the number of tasks to the work, where the number of input splits does not."""
 
+from collections.abc import Iterable
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 
 from tablegate.session import core_count, shuffle_width
@@ -20,12 +23,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     if 2 * len(uris) >= n_cores:
         return rows
     paths = [files.from_uri(uri) for uri in uris]
-    if sum(files.size_in_bytes(spark, path) for path in paths) < _WORTH_SPREADING_BYTES:
+    if not _add_up_to(_WORTH_SPREADING_BYTES, (files.size_in_bytes(spark, p) for p in paths)):
         return rows
     pieces = (files.row_group_count(spark, p) if p.endswith(".parquet") else 1 for p in paths)
-    return rows.repartition(n_cores, *keys) if 2 * sum(pieces) < n_cores else rows
+    return rows if _add_up_to(n_cores / 2, pieces) else rows.repartition(n_cores, *keys)
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
     """Merge splits without a shuffle, since every task makes a sketch and one task merges them."""
     return rows.coalesce(2 * shuffle_width(rows.sparkSession))
+
+
+def _add_up_to(enough: float, amounts: Iterable[int]) -> bool:
+    """Each amount costs a call to the file system, so no more are asked for than needed."""
+    return any(total >= enough for total in accumulate(amounts))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.sources.files import discard_at_exit, unique_name
 
+OUTPUT_SETTING = "spark.tablegate.output.dir"
 _SETTING = "spark.checkpoint.dir"
 _choosing = threading.Lock()
 
@@ -32,8 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{unique_name(label)}"
+    """An unused path for a job's outputs: below ``OUTPUT_SETTING``, or in the shared folder."""
+    return f"{spark.conf.get(OUTPUT_SETTING, None) or shared_folder(spark)}/{unique_name(label)}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """``materialize`` as Parquet, for rows of which each reader needs few columns or partitions."""
-    path = new_folder(rows.sparkSession, "staged")
+    path = f"{shared_folder(rows.sparkSession)}/{unique_name('staged')}"
     rows.write.partitionBy(*partition_by).parquet(path)
     discard_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -71,56 +71,47 @@ class DailyViolations(Monitor):
 
 
 class RepeatedCodes(Monitor):
-    """Keeps for each code its lines, its uploads and its two earliest arrivals."""
+    """Stores the codes that have come on several lines: how often, in how many uploads, and when.
+
+    All counts live in the stream's state, so a batch costs the same however many went before.
+    """
 
     LINE_COLUMNS = (*_LINE_KEY, "received_at", "unit_code")
 
+    # A placeholder may fill a huge upload, whose lines are therefore thinned out in stretches.
+    _STRETCH_LINES = 100_000
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._codes = KeyedTable(spark, f"{path}/codes", ["code_key"])
-        self._sightings = KeyedTable(spark, f"{path}/sightings", ["code_key", "upload_id"])
 
     def result(self) -> DataFrame:
-        """The codes that have come on more than one line."""
-        return (
-            self._codes.read()
-            .where("n_lines > 1")
-            .withColumn("first_seen_at", F.get("arrivals", 0))
-            .withColumn("repeated_at", F.get("arrivals", 1))
-            .drop("arrivals")
-        )
+        return self._codes.read()
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
         code_key = without_white_space("unit_code").alias("code_key")
         coded = lines.where("unit_code IS NOT NULL").select(*_LINE_KEY, code_key, "received_at")
-        sink = upserting(self._codes, self._updated)
-        return coded.dropDuplicates(_LINE_KEY).writeStream.foreachBatch(sink)
-
-    def _updated(self, lines: DataFrame, batch_id: int) -> DataFrame:
-        """Add up, for the codes of a batch, its lines, its new sightings and what is stored."""
-        parts = lines.selectExpr("code_key", "1L AS n_lines", "0L AS n_uploads", "received_at")
-        sightings = self._store_new_sightings(lines, batch_id)
-        parts = parts.union(sightings.selectExpr("code_key", "0L", "1L", "NULL"))
-        if self._codes.exists():
-            stored = self._codes.read(only_keys=lines.select("code_key").distinct())
-            earlier = stored.select("*", F.posexplode("arrivals")).selectExpr(
-                "code_key", "if(pos = 0, n_lines, 0)", "if(pos = 0, n_uploads, 0)", "col"
+        new_lines = coded.dropDuplicates(_LINE_KEY).drop("upload_id")
+        # A stream has no count of distinct values; the first sight of a code in an upload adds one.
+        new_uploads = (
+            coded.selectExpr("code_key", "upload_id", f"line_no DIV {self._STRETCH_LINES}")
+            .dropDuplicates()
+            .select("code_key", "upload_id")
+            .dropDuplicates()
+        )
+        arrivals = lowest_items("received_at", 2)
+        repeated = (
+            new_lines.unionByName(new_uploads, allowMissingColumns=True)
+            .groupBy("code_key")
+            .agg(
+                F.count("line_no").alias("n_lines"),
+                F.count("upload_id").alias("n_uploads"),
+                F.get(arrivals, 0).alias("first_seen_at"),
+                F.get(arrivals, 1).alias("repeated_at"),
             )
-            parts = parts.union(earlier)
-        return parts.groupBy("code_key").agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.sum("n_uploads").alias("n_uploads"),
-            lowest_items("received_at", 2).alias("arrivals"),
+            .where("n_lines > 1")
         )
-
-    def _store_new_sightings(self, lines: DataFrame, batch_id: int) -> DataFrame:
-        """The pairs of code and upload that no earlier batch had, so that no code keeps a set."""
-        pair = self._sightings.keys
-        sightings = lines.select(pair).distinct()
-        if self._sightings.exists():
-            sightings = sightings.join(self._sightings.read(only_keys=sightings), pair, "left_anti")
-        self._sightings.upsert(sightings, batch_id)
-        return self._sightings.read_batch(batch_id)
+        return repeated.writeStream.outputMode("update").foreachBatch(upserting(self._codes))
 
 
 class UploadCompleteness(Monitor):

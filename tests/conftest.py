@@ -5,10 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from tablegate.queries import catalog
 from tablegate.rulebook import Rulebook
 from tablegate.session import get_session
 from tests import odd_tables
-from tests.support import DATA_TABLES, all_queries
+from tests.support import DATA_TABLES
 
 
 @pytest.fixture(scope="session")
@@ -83,7 +84,7 @@ def outcome_of(request, spark):
     """
     selected = (item for item in request.session.items if item.module is request.module)
     names = list(dict.fromkeys(item.callspec.params["name"] for item in selected))
-    pool, queries = ThreadPoolExecutor(4), all_queries()
+    pool, queries = ThreadPoolExecutor(4), catalog()
 
     def run(name, data_dir):
         result = queries[name](spark, data_dir)
