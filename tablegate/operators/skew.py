@@ -177,13 +177,14 @@ def _into_tiles(
     """Deal the rows out along the axis that is their ``own``, and copy them along the other."""
     other = "column" if own == "row" else "row"
     own_count, other_count = (F.coalesce(f"_n_{axis}", F.lit(1)) for axis in (own, other))
-    place = ["_row", "_column"]
+    # An int and a bigint hash differently, and both sides have to arrive at the same tile.
+    place = [F.col(name).cast("bigint") for name in ("_row", "_column")]
     tile = F.xxhash64(key, *([F.least(*place), F.greatest(*place)] if mirrored else place))
     return (
         side.join(tilings, F.col(key) == F.col("_bucket"), "left")
-        .withColumn(f"_{own}", F.pmod(_content_hash(side), own_count).cast("int"))
+        .withColumn(f"_{own}", F.pmod(_content_hash(side), own_count))
         .withColumn(f"_{other}", F.explode(F.sequence(F.lit(0), other_count - 1)))
-        .select(*side.columns, *place, tile.alias("tile"))
+        .select(*side.columns, "_row", "_column", tile.alias("tile"))
     )
 
 
