@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablegate.checks.dataset import Dataset
 from tablegate.checks.rules import Grade, RowRule, Rule, TableRule, tally
-from tablegate.functions.columns import literal, once
+from tablegate.functions.columns import literal, once, unfused
 from tablegate.operators.ranking import lowest_items
 from tablegate.operators.skew import attach
 from tablegate.sources.splits import spread
@@ -59,7 +59,7 @@ def offenders(data: Dataset, rules: Sequence[Rule], limit: int) -> DataFrame:
     entries = F.array(*blamed).cast("array<struct<rule_no: int, value: string>>")
     values = (
         spread(data.rows, *data.row_key)
-        .select(*data.row_key, F.inline(entries))
+        .select(*data.row_key, F.inline(unfused(entries)))
         .where("rule_no IS NOT NULL")
         .groupBy(*data.by, "rule_no", "value")
         .agg(F.count("*").alias("n"), F.min(data.id_column).alias("first_id"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablegate.checks.dataset import Dataset
 from tablegate.checks.rules import Grade, RowRule
-from tablegate.functions.columns import as_column
+from tablegate.functions.columns import as_column, unfused
 from tablegate.functions.text import matches_at_start
 from tablegate.rulebook import FieldRule
 
@@ -66,4 +66,4 @@ def format_violations(data: Dataset, rules: Sequence[FieldRule]) -> DataFrame:
     applicable = (rule for rule in rules if rule.column_name in data.text_columns)
     usable = (rule for rule in applicable if not regex_error(data.rows.sparkSession, rule.regex))
     verdicts = F.array(*map(verdict, usable)).cast(f"array<{_VIOLATION}>")
-    return data.rows.select(*data.row_key, F.inline(verdicts)).where("reason IS NOT NULL")
+    return data.rows.select(*data.row_key, F.inline(unfused(verdicts))).where("reason IS NOT NULL")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.checks.dataset import Dataset
-from tablegate.functions.columns import literal
+from tablegate.functions.columns import literal, unfused
 from tablegate.functions.headers import header_problems
 from tablegate.operators.cells import cells_of
 from tablegate.operators.quantiles import outlying_cells
@@ -124,8 +124,11 @@ class ScanRule(Rule, ABC):
     def measure(cls, data: Dataset, rules: Mapping[int, "ScanRule"]) -> DataFrame:
         parts = {number: rule.aggregates(data, number) for number, rule in rules.items()}
         inputs = {name: value for part in parts.values() for name, value in part.inputs.items()}
-        rows = spread(data.rows, *data.row_key).withColumns(inputs) if inputs else data.rows
-        return _aggregated(rows, data.by, parts)
+        if not inputs:
+            return _aggregated(data.rows, data.by, parts)
+        first = next(iter(inputs))
+        inputs[first] = unfused(inputs[first])
+        return _aggregated(spread(data.rows, *data.row_key).withColumns(inputs), data.by, parts)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -175,7 +178,7 @@ class RowRule(ScanRule):
         numbers = F.array(*(F.when(rule.broken, number) for number, rule in rules.items()))
         return (
             spread(data.rows, *data.row_key)
-            .select(*data.row_key, F.explode(numbers).alias("rule_no"))
+            .select(*data.row_key, F.explode(unfused(numbers)).alias("rule_no"))
             .where("rule_no IS NOT NULL")
         )
 

@@ -49,3 +49,12 @@ def once(value: Column) -> Column:
     generator. A select can hold one of these.
     """
     return F.explode(F.array(value))
+
+
+def unfused(value: Column) -> Column:
+    """A value that keeps the select which holds it out of whole-stage code generation.
+
+    That would fuse dozens of text expressions into one method too large for the JVM to compile, and
+    so halve their speed. For a select with a lambda in it, Spark generates small methods instead.
+    """
+    return F.when(F.expr("exists(array(true), x -> x)"), value)

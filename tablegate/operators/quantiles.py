@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.functions.numbers import nan_as_null
+from tablegate.operators.ordering import total, with_folds
 from tablegate.operators.skew import attach, hottest
+from tablegate.session import shuffle_width
 from tablegate.sources.splits import for_sketching
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
@@ -16,6 +18,9 @@ QUARTILES = {"q1": 0.25, "q3": 0.75}
 _ACCURACY = 10_000
 _SKETCH_FROM = 10_000
 _MARGIN = 0.0005
+_SLABS_PER_BRACKET = 4096
+
+_Brackets = Sequence[tuple[Column, Column]]
 
 
 def exact_quantiles(
@@ -26,23 +31,19 @@ def exact_quantiles(
     They are interpolated linearly, and null and NaN are left out. Spark's ``percentile`` holds a
     whole group in the memory of one task. Here a sketch first brackets each quantile of a large
     group, and the values between the brackets are moved onto their ends. No value crosses a
-    quantile, but all except about a thousandth per bracket collapse before the shuffle.
+    quantile, but all except about a thousandth per bracket collapse before the shuffle. On a
+    cluster so wide that even those are more than one task's share, they are ranked in slabs.
     """
     keys = [*by, "column_name"]
     values = cells.where(nan_as_null("value").isNotNull()).select(*keys, "value")
-    counts = (
-        values.join(_brackets(values, by, probabilities.values()), keys, "left")
-        .groupBy(*keys, _onto_brackets(len(probabilities)).alias("value"))
-        .count()
-    )
-    ascending = Window.partitionBy(keys).orderBy("value")
-    start, end = Window.unboundedPreceding, Window.unboundedFollowing
-    ranked = counts.withColumns(
-        {
-            "_up_to": F.sum("count").over(ascending.rowsBetween(start, Window.currentRow)),
-            "n_values": F.sum("count").over(ascending.rowsBetween(start, end)),
-        }
-    )
+    bracketed = values.join(_brackets(values, by, probabilities.values()), keys, "left")
+    ends = [F.get("_ends", i) for i in range(2 * len(probabilities))]
+    brackets = list(zip(ends[::2], ends[1::2]))
+    moved = bracketed.withColumn("value", _onto_brackets(brackets))
+    if 2 * _MARGIN * len(brackets) * shuffle_width(cells.sparkSession) > 1:
+        ranked = _ranked_in_slabs(moved, keys, brackets)
+    else:
+        ranked = _ranked(moved, keys)
     quantiles = (_interpolated(p).alias(name) for name, p in probabilities.items())
     return ranked.groupBy(*keys, "n_values").agg(*quantiles)
 
@@ -60,15 +61,41 @@ def _brackets(values: DataFrame, by: Sequence[str], probabilities: Iterable[floa
     return hottest(sketches, F.col("_n"), _SKETCH_FROM)
 
 
-def _onto_brackets(n_brackets: int) -> Column:
+def _onto_brackets(brackets: _Brackets) -> Column:
     """The value, or the end of the last bracket below it. ``least`` passes over null ends."""
-    value, ends = F.col("value"), [F.get("_ends", i) for i in range(2 * n_brackets)]
-    moved = F.least(F.greatest(value, ends[0]), ends[1])
-    for low, high in zip(ends[2::2], ends[3::2]):
+    value, (low, high) = F.col("value"), brackets[0]
+    moved = F.least(F.greatest(value, low), high)
+    for low, high in brackets[1:]:
         moved = F.when(value >= low, F.least(value, high)).otherwise(moved)
     return moved
 
 
+def _ranked(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct value with its group's ``n_values``, and how many are ``_up_to`` it."""
+    ascending = Window.partitionBy(*keys).orderBy("value")
+    start, end = Window.unboundedPreceding, Window.unboundedFollowing
+    ranks = {
+        "_up_to": F.sum("count").over(ascending.rowsBetween(start, Window.currentRow)),
+        "n_values": F.sum("count").over(ascending.rowsBetween(start, end)),
+    }
+    return values.groupBy(*keys, "value").count().withColumns(ranks)
+
+
+def _ranked_in_slabs(values: DataFrame, keys: Sequence[str], brackets: _Brackets) -> DataFrame:
+    """``_ranked``, with each bracket cut into ranges of equal width."""
+
+    def slabs_passed(low: Column, high: Column) -> Column:
+        # Halving keeps the difference of two huge values finite.
+        inside = F.least(F.greatest("value", low), high)
+        share = nan_as_null(F.try_divide(inside / 2 - low / 2, high / 2 - low / 2))
+        return F.zeroifnull(F.floor(share * _SLABS_PER_BRACKET))
+
+    slab = sum(slabs_passed(*bracket) for bracket in brackets).alias("slab")
+    counts, n = values.groupBy(*keys, slab, "value").count(), total(F.col("count"))
+    ranked = with_folds(counts, keys, ["value"], before={"_below": n}, overall={"n_values": n})
+    return ranked.withColumn("_up_to", F.col("_below") + F.col("count"))
+
+
 def _interpolated(probability: float) -> Column:
     rank = (F.col("n_values") - 1) * probability
     below = F.min(F.when(F.col("_up_to") > F.floor(rank), F.col("value")))

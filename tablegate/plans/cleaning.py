@@ -6,15 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate import register
-from tablegate.functions.columns import literal, lookup, names_where
+from tablegate.functions.columns import literal, lookup, names_where, unfused
 from tablegate.functions.geo import Box
 from tablegate.functions.numbers import nan_as_null
 from tablegate.functions.text import (
-    blank_as_null,
     folded,
     has_special_character,
     is_blank,
-    nfc,
+    is_padded,
     trimmed,
     without_special_characters,
     without_white_space,
@@ -72,12 +71,11 @@ def deduplicate(release: DataFrame, output: str) -> DataFrame:
 def repaired(release: DataFrame, box: Box) -> DataFrame:
     """The release with tidy text, placeholder codes emptied, and swapped coordinates put right."""
     texts = [name for name in register.TEXT_COLUMNS if name in release.columns]
-    tidy = {name: blank_as_null(without_special_characters(name)) for name in texts}
     is_placeholder = F.col("unit_code").startswith(_PLACEHOLDER_PREFIX)
     swapped = ~box.holds() & box.holds("lon", "lat")
     return (
-        release.withColumns(tidy)
-        .withColumns({name: nfc(name) for name in texts})
+        release.withColumns({name: without_special_characters(name) for name in texts})
+        .transform(register.with_tidy_text)
         .withColumns(
             {
                 "unit_code": F.when(~is_placeholder, without_white_space("unit_code")),
@@ -96,20 +94,21 @@ def repair_and_recheck(release: DataFrame, box: Box, output: str) -> DataFrame:
     texts = [name for name in register.TEXT_COLUMNS if name in release.columns]
     located = nan_as_null("lat").isNotNull() & nan_as_null("lon").isNotNull()
     flaws = {
-        "padded_text": F.array(*texts) != F.array(*map(trimmed, texts)),
+        "padded_text": F.array_contains(F.array(*map(is_padded, texts)), True),
         "special_characters": has_special_character(*texts),
         "code_format": ~F.col("unit_code").rlike(register.SEVEN_DIGITS),
         "code_missing": F.isnull("unit_code"),
         "out_of_bounds": located & ~box.holds(),
     }
-    mended = repaired(release.withColumn("flaws_before", names_where(flaws)), box)
+    mended = repaired(release.withColumn("flaws_before", unfused(names_where(flaws))), box)
     stored = ReplacedTable(release.sparkSession, output).replace(mended)
 
     def counts(name: str) -> Column:
-        before, after = F.array_contains("flaws_before", name), F.col(name).eqNullSafe(True)
+        before, after = (F.array_contains(found, name) for found in ("flaws_before", "flaws_after"))
         return F.struct(F.lit(name), *map(F.count_if, (before, after, before & ~after)))
 
-    totals = stored.withColumns(flaws).agg(F.array(*map(counts, flaws)).alias("rules"))
+    rechecked = stored.withColumn("flaws_after", unfused(names_where(flaws)))
+    totals = rechecked.agg(F.array(*map(counts, flaws)).alias("rules"))
     return totals.select(F.inline("rules").alias("rule_name", "n_before", "n_after", "n_fixed"))
 
 

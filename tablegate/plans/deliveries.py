@@ -15,7 +15,7 @@ from tablegate.checks import CONTENT_CHECKS
 from tablegate.checks.dataset import Dataset
 from tablegate.checks.evaluation import passed
 from tablegate.checks.strict import StrictProfile
-from tablegate.functions.columns import literal, lookup, once
+from tablegate.functions.columns import literal, lookup, once, unfused
 from tablegate.functions.headers import (
     LAT_NAMES,
     LON_NAMES,
@@ -25,7 +25,7 @@ from tablegate.functions.headers import (
     resolved_names,
 )
 from tablegate.functions.numbers import is_number_text
-from tablegate.functions.text import blank_as_null, is_blank, nfc
+from tablegate.functions.text import blank_as_null, is_blank
 from tablegate.operators.cells import cells_of
 from tablegate.operators.ordering import highest, with_folds, with_slabs
 from tablegate.plans.suite import Suite
@@ -99,10 +99,9 @@ def normalize(lines: DataFrame, output: str) -> DataFrame:
     n_unparsed = sum(is_unparsed(name).cast("int") for name in register.COORDINATES)
     normalized = (
         register.distinct_lines(lines, *register.COLUMNS)
-        .withColumn("n_unparsed", n_unparsed)
+        .withColumn("n_unparsed", unfused(n_unparsed))
         .transform(register.with_parsed_coordinates)
-        .withColumns({name: blank_as_null(name) for name in register.TEXT_COLUMNS})
-        .withColumns({name: nfc(name) for name in register.TEXT_COLUMNS})
+        .transform(register.with_tidy_text)
     )
     return ReplacedTable(spark, f"{output}/normalized").replace(normalized)
 
@@ -125,9 +124,11 @@ def missing_rates(lines: DataFrame, uploads: DataFrame, limits: Mapping[str, flo
     )
     rate = F.col("n_missing") / F.col("n_rows")
     limit = F.coalesce(lookup(limits, "column_name", "double"), F.lit(1.0))
+    names = literal(register.COLUMNS, "array<string>")
+    counts = F.map_from_arrays(names, F.array(*register.COLUMNS))
     return (
-        cells_of(per_sender, register.COLUMNS, ["sender", "n_rows"])
-        .selectExpr("sender", "column_name", "n_rows", "value AS n_missing")
+        per_sender.select("sender", "n_rows", F.explode(counts).alias("column_name", "n_missing"))
+        .select("sender", "column_name", "n_rows", "n_missing")
         .withColumns({"missing_rate": rate, "max_rate": limit, "exceeded": rate > limit})
     )
 

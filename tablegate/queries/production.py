@@ -49,12 +49,17 @@ def upsert_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_daily_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily history of the deliveries, built in two runs: the second resumes the first."""
+    """The daily history of the deliveries, built by runs that each resume the one before.
+
+    The first run stops halfway, the second finishes, and the third finds nothing left to do.
+    """
     tables, output = Tables(spark, data_dir, light=True), new_folder(spark, "daily_history")
     first_run = monitoring.DailyHistory(spark, output, tables.rulebook)
     first_run.catch_up(tables.lines, max_days=len(first_run.pending_days(tables.lines)) // 2)
     restart = monitoring.DailyHistory(spark, output, tables.rulebook)
     restart.catch_up(tables.lines)
+    if days := restart.catch_up(tables.lines):
+        raise RuntimeError(f"a finished history still took in {len(days)} days")
     return restart.read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablegate.functions.columns import ColumnOrName
 from tablegate.functions.geo import Box
 from tablegate.functions.numbers import nan_as_null, parse_number
-from tablegate.functions.text import trimmed, without_white_space
+from tablegate.functions.text import nfc, trimmed, without_white_space
 from tablegate.rulebook import Rulebook
 
 COLUMNS = (
@@ -56,6 +56,13 @@ def with_parsed_coordinates(lines: DataFrame) -> DataFrame:
     return lines.withColumns({name: nan_as_null(parse_number(name)) for name in COORDINATES})
 
 
+def with_tidy_text(rows: DataFrame) -> DataFrame:
+    """The rows with their text columns trimmed and in form NFC; empty text becomes null."""
+    names = [name for name in TEXT_COLUMNS if name in rows.columns]
+    bare = rows.withColumns({name: trimmed(name) for name in names})
+    return bare.withColumns({name: F.when(F.col(name) != "", nfc(name)) for name in names})
+
+
 def admission_failures(
     rulebook: Rulebook, lat: ColumnOrName = "lat", lon: ColumnOrName = "lon"
 ) -> dict[str, Column]:

@@ -1,7 +1,10 @@
 """Comparing results, and reading the tables without Spark."""
 
+import io
 import math
+import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -69,6 +72,13 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_generated_method(result: DataFrame) -> int:
+    """In bytes of JVM code. Adaptive execution must be off, as it generates code only later."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", text.getvalue())))
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [(math.isnan(v), v) for v in row if isinstance(v, float)]

@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 
 from tablegate import cli
+from tablegate.queries import catalog, deliveries
 from tablegate.reports.analysis import summaries
 from tablegate.reports.stored import parse_reports, read_report_files
+from tests.support import assert_same_rows
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 CLINICS = [f"{EXAMPLES}/clinics.csv", "--rules", f"{EXAMPLES}/rules.yaml"]
@@ -66,6 +68,32 @@ def test_a_report_is_reused_only_for_its_own_checks_and_input(main, tmp_path, ca
     assert main("gate", str(other), "--reuse", str(earlier)) == 1
 
 
+def test_a_report_is_not_reused_once_the_input_has_changed(main, tmp_path, caplog):
+    release = tmp_path / "release.csv"
+    release.write_bytes((EXAMPLES / "clinics.csv").read_bytes())
+    command = ["gate", str(release), *CLINICS[1:], *PASSING]
+    assert main(*command) == 0
+    [earlier] = tmp_path.rglob("report.json")
+    release.write_bytes(release.read_bytes().replace(b"Dois", b"Duzentos"))
+    assert main(*command, "--reuse", str(earlier)) == 1
+    assert "have changed" in caplog.text
+
+
+def test_a_job_keeps_its_result_beside_its_other_outputs(spark, main, odd_dir, tmp_path):
+    assert main("job", "ingest_csv_files", odd_dir) == 0
+    [folder] = tmp_path.glob("new/reports/run-*")
+    expected = deliveries.ingest_csv_files(spark, odd_dir).collect()
+    assert_same_rows(spark.read.parquet(f"{folder}/result"), expected)
+    assert len(list(folder.glob("ingest_csv_files-*/refused"))) == 1
+
+
+def test_the_help_says_what_every_job_is_for(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main(["job", "--help"])
+    shown = capsys.readouterr().out
+    assert all(job.__doc__ and name in shown for name, job in catalog().items())
+
+
 def test_a_release_must_equal_its_pin(spark, main, tmp_path):
     pin, edited = f"{tmp_path}/pin.json", tmp_path / "edited.csv"
     edited.write_bytes((EXAMPLES / "clinics.csv").read_bytes().replace(b"Dois", b"Doze"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablegate.functions import text
-from tablegate.functions.columns import lookup, names_where
+from tablegate.functions.columns import as_column, lookup, names_where
 from tablegate.functions.geo import WORLD, distance_km
 from tablegate.functions.numbers import parse_number
 from tablegate.register import valid_code
@@ -36,6 +36,7 @@ def or_null(function):
     ("function", "expected"),
     [
         (text.trimmed, plain.trim),
+        (lambda name: text.trimmed(as_column(name)), plain.trim),
         (text.without_white_space, plain.squeeze),
         (text.folded, plain.fold),
         (text.nfc, or_null(lambda s: unicodedata.normalize("NFC", s))),
@@ -87,6 +88,5 @@ def test_nan_lies_in_no_box(spark):
 
 
 def test_empty_constants(spark):
-    assert tuple(
-        spark.range(1).select(lookup({}, F.lit("a")), names_where({})).first()
-    ) == (None, [])
+    constants = spark.range(1).select(lookup({}, F.lit("a")), names_where({}))
+    assert_same_rows(constants, [(None, [])])

@@ -116,8 +116,7 @@ def test_the_linker_needs_no_codes_and_reports_its_accuracy(spark, small_dir):
     )
     linker = Linker.train(prior.drop("unit_code"), current.drop("unit_code"))
     records = register.with_parsed_coordinates(lines.drop("unit_code").distinct())
-    accuracy = (
-        accuracy_on_coded_lines(linker.link(records, register.LINE_KEY), lines, current).first()
-    )
+    links = linker.link(records, register.LINE_KEY)
+    accuracy = accuracy_on_coded_lines(links, lines, current).first()
     assert accuracy.n_known > 100 and accuracy.right_share > 0.9 and accuracy.wrong_share < 0.05
     assert linker.weights["name"][-1] > linker.weights["name"][1]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablegate.operators import components, diff, skew, spatial
+from tablegate.operators import components, diff, quantiles, skew, spatial
 from tablegate.operators.fingerprints import column_digests, fingerprints
 from tablegate.operators.keys import require_unique
 from tablegate.operators.ordering import (
@@ -24,7 +24,7 @@ from tablegate.operators.profile import frequent_values
 from tablegate.operators.quantiles import exact_quantiles, outlying_cells
 from tablegate.operators.ranking import lowest_items, repeatable_sample
 from tests import plain
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, physical_plan
 
 
 @pytest.fixture(autouse=True)
@@ -59,6 +59,20 @@ class TestSkew:
         assert_same_rows(joined, expected)
         assert largest_share_of_a_task(joined) < 0.25
 
+    @pytest.mark.parametrize("keep_unmatched", [False, True])
+    @pytest.mark.parametrize("facts_fit", [False, True])
+    def test_rows_stay_in_place_only_for_facts_that_fit(
+        self, spark, shuffles_only, monkeypatch, rows, facts_fit, keep_unmatched
+    ):
+        monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 10_000 if facts_fit else 1_000)
+        table = frame(spark, rows, "id long, key long")
+        facts = table.groupBy("key").count().where("key IS DISTINCT FROM 7")
+        joined = skew.attach_in_place(table, facts, ["key"], "count", keep_unmatched)
+        counts = Counter(key for _, key in rows if key not in (None, 7))
+        expected = [(i, key, counts.get(key)) for i, key in rows if keep_unmatched or key in counts]
+        assert_same_rows(joined, expected)
+        assert ("hashpartitioning" not in physical_plan(joined)) == facts_fit
+
     def test_tiled_join_is_a_balanced_join(self, spark, shuffles_only, rows):
         left, right = rows[:400], rows[400:600]
         joined = skew.tiled_join(
@@ -130,13 +144,16 @@ class TestRanking:
 
 
 class TestQuantiles:
+    @pytest.mark.parametrize("n_tasks", [8, 20_000])
     @pytest.mark.parametrize("by", [[], ["g"]])
-    def test_large_and_small_groups_are_exact(self, spark, rng, by):
+    def test_large_and_small_groups_are_exact(self, spark, monkeypatch, rng, by, n_tasks):
+        monkeypatch.setattr(quantiles, "shuffle_width", lambda spark: n_tasks)
         groups = {
             "large": [rng.lognormvariate(0, 3) for _ in range(40_002)],
             "sorted": [float(i) for i in range(10_000)],
             "tied": [rng.choice([1.0, 1.0, rng.random() * 2]) for _ in range(15_000)],
             "two values": [0.0] * 7_500 + [1.0] * 7_500,
+            "huge": [rng.choice([-1, 1]) * rng.uniform(1e307, 8e307) for _ in range(10_001)],
             "small": [3.0, 1.0, 2.0, 10.0],
             "single": [5.0],
         }
@@ -150,9 +167,7 @@ class TestQuantiles:
         assert_same_rows(found, expected)
 
     def test_infinite_quartiles_make_no_outliers(self, spark):
-        rows = (
-            [("a", v) for v in [math.inf] * 9 + [1.0]] + [("b", v) for v in [1.0] * 9 + [math.inf]]
-        )
+        rows = [("a", math.inf), ("b", 1.0)] * 9 + [("a", 1.0), ("b", math.inf)]
         found = outlying_cells(frame(spark, rows, "column_name string, value double"))
         assert_same_rows(found.select("column_name", "value"), [("b", math.inf)])
 

@@ -37,9 +37,8 @@ def test_markdown_pages(spark, data_dir):
         results = expected[report_id]
         assert len({page.file_name for page in pages[report_id]}) == 1 + len(results)
         assert ("Status: **FAILED**" in summary.markdown) == any(r["errors"] for r in results)
-        assert len(
-            re.findall(r"^\| .* \| (?:PASSED|FAILED) \|", summary.markdown, re.M)
-        ) == len(results)
+        check_rows = re.findall(r"^\| .* \| (?:PASSED|FAILED) \|", summary.markdown, re.M)
+        assert len(check_rows) == len(results)
         for page, result in zip(checks, results, strict=True):
             findings = result["errors"] + result["warnings"] + result["info"]
             messages = [

@@ -23,9 +23,7 @@ def deliver_badly(monitor, folder, *tables):
         streams = []
         for number, (rows, may_repeat) in enumerate(tables):
             early = F.xxhash64(*rows.columns[:2]) % 2 == 0
-            chosen = rows.where(early) if share == "half" else rows.where(
-                ~early | F.lit(may_repeat)
-            )
+            chosen = rows.where(early if share == "half" else ~early | F.lit(may_repeat))
             chosen.write.parquet(f"{folder}/inbox{number}/{share}")
             streams.append(inbox_stream(monitor.spark, f"{folder}/inbox{number}", rows.schema))
         monitor.start(*streams).awaitTermination()
@@ -59,7 +57,8 @@ def test_daily_violations(spark, odd, odd_dir, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_repeated_codes(spark, odd, odd_dir, tmp_path):
+def test_repeated_codes(spark, odd, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(RepeatedCodes, "_STRETCH_LINES", 7)
     codes = deliver_badly(RepeatedCodes(spark, str(tmp_path)), tmp_path, (odd.upload_rows, True))
     assert_as_in_one_batch(codes, odd_dir, "stream_repeated_codes")
 

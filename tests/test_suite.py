@@ -1,5 +1,7 @@
 """Rules, grades, settings and the isolation of checks that cannot run."""
 
+import json
+import math
 import re
 
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from tablegate import Dataset, Grade, LookupRule, RowRule, Rulebook, Settings, Suite, TableRule
 from tablegate.checks.reproducibility import pin_of
 from tablegate.rulebook import FieldRule, Pin
-from tests.support import assert_same_rows, frame, physical_plan
+from tests.support import assert_same_rows, frame, largest_generated_method, physical_plan
 
 
 def outcome(rows, check, rulebook=None, **settings) -> dict:
@@ -18,12 +20,9 @@ def outcome(rows, check, rulebook=None, **settings) -> dict:
 
 class TestGrades:
     def severities(self, rows, check, rule_name) -> dict:
-        findings = Suite(Rulebook.of()).only(check).findings(
-            Dataset(rows, "id", ["n_bad"]), samples=False
-        )
-        return dict(
-            findings.where(F.col("rule_name") == rule_name).select("n_bad", "severity").collect()
-        )
+        suite, data = Suite(Rulebook.of()).only(check), Dataset(rows, "id", ["n_bad"])
+        findings = suite.findings(data, samples=False).where(F.col("rule_name") == rule_name)
+        return dict(findings.select("n_bad", "severity").collect())
 
     @pytest.fixture
     def tables(self, spark):
@@ -106,6 +105,12 @@ class TestSettings:
         assert found["row_count_differs"] == ("error", "MINOR", 10)
         assert (found["columns_missing"][2], found["columns_extra"][2]) == (1, 3)
 
+    def test_a_manifest_takes_the_tables_that_it_lacks_from_a_folder(self, spark, odd, odd_dir):
+        manifest = {"rule_tables": odd_dir, "vocabularies": [], "settings": {"list_tolerance": 2}}
+        rulebook = Rulebook.from_dict(spark, manifest)
+        assert (rulebook.vocabularies, rulebook.settings.list_tolerance) == ([], 2)
+        assert rulebook.state_names == odd.rulebook.state_names
+
     def test_mistakes_are_refused(self):
         with pytest.raises(ValueError, match="max_mising"):
             Settings.from_dict({"max_mising": {}})
@@ -154,10 +159,53 @@ def test_samples_are_the_lowest_violating_rows(spark, odd_dir):
         assert len(finding.sample_ids) >= min(finding.n, 20)
 
 
-def test_row_and_table_rules_share_one_scan(spark, small_dir, rulebook):
+class TestDetails:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def details(cls, spark):
+        # The names are made up, and their odd characters are there on purpose.
+        values = [
+            (1, "7", "a\xa0b", -10.5, -50.5),
+            (2, "5", "a\u2013b", -10.5, -50.5),
+            (3, " 5", None, 80.5, -50.5),
+            (4, "7", None, 80.5, 10.5),
+            (5, "9", None, None, 10.5),
+            (6, "9", None, None, math.nan),
+            (7, "9 ", None, -11.5, -50.5),
+            (8, "1\u200b", None, -12.5, -50.5),
+        ]
+        schema = "row_id int, unit_code string, town string, lat double, lon double"
+        findings = Suite(Rulebook.of()).run(Dataset(frame(spark, values, schema)))
+        return {finding.rule_name: json.loads(finding.details or "{}") for finding in findings}
+
+    def test_the_most_repeated_keys_by_count_and_then_by_first_row(self, details):
+        top_keys = [{"key": ["9"], "n": 3}, {"key": ["7"], "n": 2}, {"key": ["5"], "n": 2}]
+        assert details["key_repeated"] == {"n_repeated_keys": 3, "top_keys": top_keys}
+        assert details["repeated_points"]["top_keys"] == [{"key": ["-10.5", "-50.5"], "n": 2}]
+
+    def test_which_coordinate_is_at_fault(self, details):
+        assert details["missing_coordinates"] == {"n_without_lat": 2, "n_without_lon": 1}
+        assert details["out_of_bounds"] == {"n_lat_outside": 2, "n_lon_outside": 1}
+
+    def test_which_column_holds_which_characters(self, details):
+        characters = {"town": ["nbsp", "en_dash"], "unit_code": ["zero_width"]}
+        assert details["special_characters"]["characters"] == characters
+        assert details["padded_text"] == {"column_names": ["unit_code"]}
+
+    def test_the_share_of_missing_cells(self, details):
+        assert details["profile"]["missing_percent"] == 100 * 9 / 32
+
+
+@pytest.mark.parametrize("samples", [False, True])
+def test_row_and_table_rules_share_one_scan(spark, small_dir, rulebook, samples):
     data = Dataset(spark.read.parquet(f"{small_dir}/facilities.parquet"))
     suite = Suite(rulebook).without("geospatial", "uniqueness")
-    assert physical_plan(suite.findings(data, samples=False)).count("FileScan") == 1
+    assert physical_plan(suite.findings(data, samples)).count("FileScan") == 1
+
+
+def test_no_generated_method_is_too_large_to_be_compiled(spark, shuffles_only, small_dir, rulebook):
+    data = Dataset(spark.read.parquet(f"{small_dir}/facilities.parquet"))
+    assert largest_generated_method(Suite(rulebook).findings(data)) <= 8000
 
 
 def test_a_check_reads_only_its_own_column_and_that_once(spark, small_dir, rulebook):
