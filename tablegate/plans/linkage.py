@@ -54,7 +54,11 @@ class Linker:
         keys = _match_keys(entries, ["row_id"])
         holders = materialize(keys.groupBy("key").agg(F.min("row_id").alias("matched_row_id")))
 
-        pairs = _compared(materialize(_records(prior, ["row_id"])), ["row_id"], entries, holders)
+        # Copies of a record all find the first of them. Counted one by one, a large group of copies
+        # would teach the model that perfect agreement is a bad sign.
+        records = _records(prior, ["row_id"])
+        examples = records.groupBy(records.columns[1:]).agg(F.min("row_id").alias("row_id"))
+        pairs = _compared(materialize(examples), ["row_id"], entries, holders)
         # There are only a few thousand combinations of levels, and they are all the fit needs.
         n_true = F.count_if(F.col("row_id") == F.col("matched_row_id"))
         patterns = pairs.groupBy(*_LEVELS).agg(F.count("*"), n_true).collect()

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tablegate.operators.ordering import with_slabs
 from tablegate.plans import cleaning, imports, monitoring
 from tablegate.queries.tables import Tables
+from tablegate.register import LINE_KEY
+from tablegate.sources.splits import spread
 from tablegate.sources.workspace import new_folder, stage
 
 _MERGE_BATCHES = 3
@@ -38,10 +40,11 @@ def gated_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register after all delivered lines were merged into it, in batches by their arrival."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, light=True)
     merged = imports.MergedRegister(spark, new_folder(spark, "upsert_register"))
     merged.start_from(tables.release)
-    lines = stage(with_slabs(tables.lines, ["received_at"], _MERGE_BATCHES, "batch"), ["batch"])
+    lines = spread(tables.lines, *LINE_KEY)
+    lines = stage(with_slabs(lines, ["received_at"], _MERGE_BATCHES, "batch"), ["batch"])
     for number in range(_MERGE_BATCHES):
         merged.merge(lines.where(lines["batch"] == number), batch_id=number + 1)
     shown = ["unit_name", "state_code", "phone", "lat", "lon"]

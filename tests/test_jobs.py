@@ -109,11 +109,15 @@ def test_the_daily_history_resumes_after_a_crash(spark, odd, odd_dir, tmp_path,
     assert_agrees_with_sql(history().read(), connect(odd_dir), "resume_daily_validation")
 
 
-def test_the_linker_needs_no_codes_and_reports_its_accuracy(spark, small_dir):
+@pytest.mark.parametrize("n_copies", [0, 5_000])
+def test_the_linker_needs_no_codes_and_is_not_misled_by_copies(spark, small_dir, n_copies):
     prior, current, lines = (
         spark.read.parquet(f"{small_dir}/{name}.parquet")
         for name in ("facilities_prior", "facilities", "upload_rows")
     )
+    new_ids = F.expr(f"explode(slice(sequence(-1L, -5000L), 1, {n_copies}))")
+    copies = current.dropna().orderBy("row_id").limit(1).withColumn("row_id", new_ids)
+    prior, current = prior.unionByName(copies.drop("address")), current.unionByName(copies)
     linker = Linker.train(prior.drop("unit_code"), current.drop("unit_code"))
     records = register.with_parsed_coordinates(lines.drop("unit_code").distinct())
     links = linker.link(records, register.LINE_KEY)
