@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablegate.checks.dataset import Dataset
 from tablegate.checks.rules import Grade, RowRule, Rule, TableRule, tally
 from tablegate.functions.columns import literal, once, unfused
-from tablegate.operators.ranking import lowest_items
+from tablegate.operators.ranking import lowest_items, lowest_of_lists
 from tablegate.operators.skew import attach
 from tablegate.sources.splits import spread
 from tablegate.sources.workspace import materialize
@@ -25,13 +25,15 @@ _OPTIONAL_MEASURES = {"subject": "string", "sample_ids": "array<bigint>", "detai
 _ROW_COUNT = -1
 
 
-def findings(data: Dataset, rules: Sequence[Rule], samples: bool) -> DataFrame:
+def findings(data: Dataset, rules: Sequence[Rule], samples: bool, top_values: int) -> DataFrame:
     """One row per table and rule that fired."""
-    numbered = _row_count()
-    for number, rule in enumerate(rules):
-        numbered[number] = rule if samples else rule.without_samples()
-    measures = _union(kind.measure(data, members) for kind, members in _passes(numbered))
-    return _graded(data, rules, measures).drop("rule_no")
+    numbered = {no: rule if samples else rule.without_samples() for no, rule in enumerate(rules)}
+    by_value = _blaming_values(numbered) if top_values else {}
+    others = {number: rule for number, rule in numbered.items() if number not in by_value}
+    measures = [kind.measure(data, members) for kind, members in _passes(_row_count() | others)]
+    if by_value:
+        measures.append(_values_as_details(_measure_by_value(data, by_value, top_values)))
+    return _graded(data, rules, _union(measures)).drop("rule_no")
 
 
 def violations(data: Dataset, rules: Sequence[Rule]) -> DataFrame:
@@ -51,28 +53,9 @@ def violations(data: Dataset, rules: Sequence[Rule]) -> DataFrame:
 
 def offenders(data: Dataset, rules: Sequence[Rule], limit: int) -> DataFrame:
     """Per table and row rule, the values that break it most often."""
-    blamed = [
-        F.when(rule.broken, F.struct(F.lit(number).alias("rule_no"), rule.value.alias("value")))
-        for number, rule in enumerate(rules)
-        if isinstance(rule, RowRule) and rule.value is not None
-    ]
-    entries = F.array(*blamed).cast("array<struct<rule_no: int, value: string>>")
-    values = (
-        spread(data.rows, *data.row_key)
-        .select(*data.row_key, F.inline(unfused(entries)))
-        .where("rule_no IS NOT NULL")
-        .groupBy(*data.by, "rule_no", "value")
-        .agg(F.count("*").alias("n"), F.min(data.id_column).alias("first_id"))
-    )
-    ranked = F.expr("struct(-n, first_id, struct(value, n, first_id) AS entry)")
     labels = ["rule.check_name", "rule.rule_name", "rule.column_name"]
     return (
-        values.groupBy(*data.by, "rule_no")
-        .agg(
-            F.sum("n").alias("n"),
-            F.count("*").alias("n_distinct"),
-            lowest_items(ranked, limit)["entry"].alias("top_values"),
-        )
+        _measure_by_value(data, _blaming_values(dict(enumerate(rules))), limit)
         .withColumn("rule", _description(rules))
         .select(*data.by, *labels, "n", "n_distinct", "top_values")
     )
@@ -111,6 +94,43 @@ def _passes(rules: Mapping[int, Rule]) -> list[tuple[type[Rule], dict[int, Rule]
     return [(type(next(iter(members.values()))), members) for members in together.values()]
 
 
+def _blaming_values(rules: Mapping[int, Rule]) -> dict[int, RowRule]:
+    return {no: r for no, r in rules.items() if isinstance(r, RowRule) and r.value is not None}
+
+
+def _measure_by_value(data: Dataset, rules: Mapping[int, RowRule], limit: int) -> DataFrame:
+    """Measure row rules by counting each blamed value, which adds n_distinct and top_values."""
+    blamed = (F.when(rule.broken, F.struct(F.lit(no), rule.value)) for no, rule in rules.items())
+    shape = "struct<rule_no: int, value: string>"
+    entries = F.array(*(entry.cast(shape) for entry in blamed)).cast(f"array<{shape}>")
+    samples = max([1, *(rule.samples for rule in rules.values())])
+    ranked = F.expr("struct(-n, first_id, struct(value, n, first_id) AS entry)")
+    return (
+        spread(data.rows, *data.row_key)
+        .select(*data.row_key, F.inline(unfused(entries)))
+        .where("rule_no IS NOT NULL")
+        .groupBy(*data.by, "rule_no", "value")
+        .agg(
+            F.count("*").alias("n"),
+            F.min(data.row_id).alias("first_id"),
+            lowest_items(data.row_id, samples).alias("first_ids"),
+        )
+        .groupBy(*data.by, "rule_no")
+        .agg(
+            F.sum("n").alias("n"),
+            lowest_of_lists("first_ids", samples).alias("sample_ids"),
+            F.count("*").alias("n_distinct"),
+            lowest_items(ranked, limit)["entry"].alias("top_values"),
+        )
+    )
+
+
+def _values_as_details(measures: DataFrame) -> DataFrame:
+    listed = F.expr("transform(top_values, entry -> struct(entry.value, entry.n)) AS top_values")
+    details = F.to_json(F.struct("n_distinct", listed), {"ignoreNullFields": "false"})
+    return measures.withColumn("details", details).drop("n_distinct", "top_values")
+
+
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 

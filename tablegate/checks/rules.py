@@ -18,7 +18,7 @@ from tablegate.functions.columns import literal, unfused
 from tablegate.functions.headers import header_problems
 from tablegate.operators.cells import cells_of
 from tablegate.operators.quantiles import outlying_cells
-from tablegate.operators.ranking import lowest_items
+from tablegate.operators.ranking import lowest_items, lowest_of_lists
 from tablegate.operators.skew import attach, look_up
 from tablegate.rulebook import ColumnSpec
 from tablegate.sources.splits import spread
@@ -149,7 +149,10 @@ class TableRule(ScanRule):
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class RowRule(ScanRule):
-    """A rule whose n counts the rows where ``broken`` is true. ``value`` is the text to blame."""
+    """A rule whose n counts the rows where ``broken`` is true.
+
+    ``value`` is the text to blame. If the commonest ones are asked for, they are the details.
+    """
 
     broken: Column
     value: Column | None = None
@@ -255,9 +258,7 @@ class KeyRule(Rule):
             ranked = F.when(n > 1, F.struct(-n, "first_id", entry.alias("entry")))
             details.append(lowest_items(ranked, self.top_keys)["entry"].alias("top_keys"))
         if self.samples:
-            # The k lowest holders all belong to the k repeated values whose first holder is lowest.
-            earliest = lowest_items(F.when(n > 1, F.col("first_ids")), self.samples)
-            sample_ids = F.slice(F.sort_array(F.flatten(earliest)), 1, self.samples)
+            sample_ids = lowest_of_lists(F.when(n > 1, F.col("first_ids")), self.samples)
         return Aggregates(self.aggregate, sample_ids, F.struct(*details))
 
 

@@ -68,14 +68,14 @@ def compare_by_position(old: DataFrame, new: DataFrame, order: str) -> DataFrame
     columns = _shared_columns(old, new, order)
     names_old, names_new = ([c for c in rows.columns if c != order] for rows in (old, new))
     sides = _side(old, order, columns, "_old"), _side(new, order, columns, "_new")
-    pairs = paired_by_position(*sides, order)
+    pairs = paired_by_position(*sides, order, how="full")
 
-    cell_pairs = _cell_pairs(columns).values()
+    paired, cell_pairs = F.expr("_present_old AND _present_new"), _cell_pairs(columns).values()
     n_equal = sum((F.count_if(a == b) for a, b in cell_pairs), F.lit(0))
-    n_given = sum((F.count(F.coalesce(a, b)) for a, b in cell_pairs), F.lit(0))
-    n_cells = F.count("*") * len(columns)
+    n_given = sum((F.count(F.when(paired, F.coalesce(a, b))) for a, b in cell_pairs), F.lit(0))
+    n_cells = F.count_if(paired) * len(columns)
     return pairs.agg(
-        F.lit(new.count() - old.count()).cast("bigint").alias("rows_added"),
+        F.expr("count(_present_new) - count(_present_old) AS rows_added"),
         F.lit(names_old == names_new).alias("columns_match"),
         literal(sorted(set(names_new) - set(names_old)), "array<string>").alias("columns_added"),
         literal(sorted(set(names_old) - set(names_new)), "array<string>").alias("columns_removed"),

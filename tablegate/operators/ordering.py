@@ -124,15 +124,17 @@ def with_folds(
     return rows.join(from_other_slabs, [*by, "slab"]).withColumns(completed).drop("slab")
 
 
-def paired_by_position(first: DataFrame, second: DataFrame, order: str) -> DataFrame:
-    """The k-th rows of two tables side by side, for every k that both have.
+def paired_by_position(
+    first: DataFrame, second: DataFrame, order: str, how: str = "inner"
+) -> DataFrame:
+    """The k-th rows of two tables side by side; ``how="full"`` keeps the longer table's rest.
 
     The tables share only the column ``order``, which has no ties within either. Each task pairs one
     range of positions and is sent the slabs that reach into it, so the rows are shuffled only once.
     """
     slabs = Slabs(first.select(order).union(second.select(order)), [order])
     tables = slabs.assign(first), slabs.assign(second)
-    starts = [_slab_starts(rows, slabs.count) for rows in tables]
+    starts = _slab_starts(*tables, slabs.count)
     n_tasks = slabs.count // _SLABS_PER_TASK
     per_task = -(-max(starts[0][-1], starts[1][-1], 1) // n_tasks)
 
@@ -151,10 +153,13 @@ def paired_by_position(first: DataFrame, second: DataFrame, order: str) -> DataF
         )
 
     left, right = map(positioned, tables, starts)
-    return left.hint("merge").join(right, ["task", "position"]).drop("task")
+    return left.hint("merge").join(right, ["task", "position"], how).drop("task")
 
 
-def _slab_starts(rows: DataFrame, n_slabs: int) -> list[int]:
-    """How many rows come before each slab, and last how many there are in all."""
-    sizes = dict(rows.groupBy("slab").count().collect())
-    return [0, *accumulate(sizes.get(slab, 0) for slab in range(n_slabs))]
+def _slab_starts(first: DataFrame, second: DataFrame, n_slabs: int) -> list[list[int]]:
+    """For both tables, how many rows come before each slab, and last how many there are in all."""
+    both = first.selectExpr("0 AS side", "slab").union(second.selectExpr("1", "slab"))
+    sizes = [[0] * n_slabs, [0] * n_slabs]
+    for side, slab, count in both.groupBy("side", "slab").count().collect():
+        sizes[side][slab] = count
+    return [[0, *accumulate(own)] for own in sizes]

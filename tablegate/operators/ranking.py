@@ -19,6 +19,12 @@ def lowest_items(item: ColumnOrName, limit: int) -> Column:
     return InternalFunction.collect_top_k(as_column(item), limit, reverse=True)
 
 
+def lowest_of_lists(items: ColumnOrName, limit: int) -> Column:
+    """The aggregate that merges the ``lowest_items`` of subgroups into those of their group."""
+    # The k lowest items all lie in the k lists that start lowest.
+    return F.slice(F.sort_array(F.flatten(lowest_items(items, limit))), 1, limit)
+
+
 def first_rows(
     rows: DataFrame, order: Sequence[ColumnOrName], limit: int, by: Sequence[str] = ()
 ) -> DataFrame:

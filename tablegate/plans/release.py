@@ -2,7 +2,6 @@
 
 import json
 import time
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
@@ -71,12 +70,9 @@ def validate(
     results = {r["category"]: r for r in (reuse.results if reuse else ()) if _could_run(r)}
 
     remaining = suite.only(*(check for check in suite.check_names if check not in results))
-    findings = remaining.run(data) if remaining.checks else []
-    sound = remaining.without(*(f.check_name for f in findings if f.rule_name == FAILED_CHECK))
-    worst = _worst_values(data, sound, top_values) if top_values and sound.checks else {}
+    findings = remaining.run(data, top_values=top_values) if remaining.checks else []
     for check in remaining.checks:
-        own = [finding for finding in findings if finding.check_name == check]
-        results[check] = result_of(check, own, worst.get(check, {}))
+        results[check] = result_of(check, [row for row in findings if row.check_name == check])
 
     counted = findings[0] if findings else reuse
     return RunReport(
@@ -123,11 +119,3 @@ def write_reports(
 
 def _could_run(result: dict) -> bool:
     return all(error["rule"] != FAILED_CHECK for error in result["errors"])
-
-
-def _worst_values(data: Dataset, suite: Suite, limit: int) -> dict[str, dict[str, dict]]:
-    worst = defaultdict(dict)
-    for row in suite.offenders(data, limit).collect():
-        values = [{"value": entry.value, "n": entry.n} for entry in row.top_values]
-        worst[row.check_name][row.rule_name] = {"n_distinct": row.n_distinct, "top_values": values}
-    return worst

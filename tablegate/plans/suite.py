@@ -48,20 +48,23 @@ class Suite:
         build = check if callable(check) else lambda data, rulebook: check
         return replace(self, checks={**self.checks, name: build})
 
-    def findings(self, data: Dataset, samples: bool = True) -> DataFrame:
+    def findings(self, data: Dataset, samples: bool = True, top_values: int = 0) -> DataFrame:
         """One row per table and rule that fired.
 
         After the dataset's ``by`` columns come check_name, rule_name, channel, severity, n, n_rows
-        (of the table), column_name, message, sample_ids and details (JSON).
+        (of the table), column_name, message, sample_ids and details (JSON). With ``top_values``,
+        which costs one more scan, the details name that many of the values that break a rule most.
         """
-        return self._isolating(data, lambda rules: evaluation.findings(data, rules, samples))
+        return self._isolating(
+            data, lambda rules: evaluation.findings(data, rules, samples, top_values)
+        )
 
-    def run(self, data: Dataset, samples: bool = True) -> list[Row]:
+    def run(self, data: Dataset, samples: bool = True, top_values: int = 0) -> list[Row]:
         """The ``findings`` of one table, computed now. This also contains failures at run time."""
         if data.by:
             raise ValueError("the findings of many tables belong in a DataFrame: use findings()")
         return self._isolating(
-            data, lambda rules: evaluation.findings(data, rules, samples).collect()
+            data, lambda rules: evaluation.findings(data, rules, samples, top_values).collect()
         )
 
     def violations(self, data: Dataset, ignoring: Sequence[str] = ()) -> DataFrame:

@@ -152,10 +152,8 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns with values outside their vocabulary: how many rows, and how many values."""
     tables = Tables(spark, data_dir, light=True)
-    data, suite = Dataset(tables.release), Suite(tables.rulebook).only("vocab")
-    distinct = suite.offenders(data, limit=1).select("rule_name", "n_distinct")
-    findings = suite.findings(data).join(distinct, "rule_name")
-    return findings.select(*_FINDING, "n_distinct", "sample_ids")
+    findings = Suite(tables.rulebook).only("vocab").findings(Dataset(tables.release), top_values=1)
+    return findings.select(*_FINDING, detail("n_distinct", "bigint"), "sample_ids")
 
 
 def check_coherence(spark: SparkSession, data_dir: str) -> DataFrame:

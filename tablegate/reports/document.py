@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,11 +12,11 @@ from tablegate.checks.rules import SEVERITIES
 from tablegate.reports.stored import CHANNEL_LISTS
 
 
-def result_of(check: str, findings: Sequence[Row], more_details: Mapping[str, dict]) -> dict:
-    """One check's part of a report, from its rows of ``Suite.run`` and further details by rule."""
+def result_of(check: str, findings: Sequence[Row]) -> dict:
+    """One check's part of a report, from its rows of ``Suite.run``."""
     lists = {name: [] for name in CHANNEL_LISTS.values()}
     for finding in findings:
-        details = json.loads(finding.details or "{}") | more_details.get(finding.rule_name, {})
+        details = json.loads(finding.details or "{}")
         lists[CHANNEL_LISTS[finding.channel]].append(
             {
                 "rule": finding.rule_name,
