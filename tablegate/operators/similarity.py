@@ -28,6 +28,13 @@ SHARPNESS = ((200_000_000, 8), (2_000_000, 4), (2_000, 2))
 # With more slack than this, unrelated texts share signatures so often that these save nothing.
 _MAX_SIGNED_SLACK = Fraction(1, 7)
 
+# From this many texts on each side of a block, it pays to search at a stricter threshold first.
+CLOSE_FIRST_FROM = 200_000
+_CLOSE_THRESHOLD = 0.9
+
+# Among texts to match, the entries have an id and the probes that equal no entry have none.
+_SMALLER_SIDE = "least(count(id), count(*) - count(id))"
+
 TILE_ROWS = 8_000
 _ALPHABET_SAMPLE = 2_000
 
@@ -117,27 +124,14 @@ def best_matches(
         .groupBy(keys)
         .agg(F.min("id").alias("id"), F.sum("n_probes").alias("n_probes"))
     )
-
-    is_open = F.isnull("id")
-    smaller_side = F.least(F.count_if(is_open), F.count("id"))
-    signed = _with_edit_signatures(texts, measure, block, n_partners=smaller_side)
-    sides = signed.where(is_open), signed.where(~is_open)
-    nearest = (
-        _scored(_close_pairs(*sides, ["id", *keys], measure.budget.between), measure)
-        .groupBy(*(F.col(f"{name}_b").alias(name) for name in block), F.col("text_a").alias("text"))
-        .agg(
-            F.min_by("id_b", F.struct(-F.col("similarity"), "id_b")).alias("nearest_id"),
-            F.max("similarity").alias("similarity"),
-        )
-    )
     answers = (
         texts.where("n_probes > 0")
-        .join(nearest, keys, "left")
+        .join(_closest_first(texts, measure, block), keys, "left")
         .select(
             *keys,
             "n_probes",
             F.coalesce("id", "nearest_id").alias("matched_id"),
-            F.when(is_open, F.col("similarity")).otherwise(1.0).alias("similarity"),
+            F.when(F.isnull("id"), F.col("similarity")).otherwise(1.0).alias("similarity"),
         )
     )
     answered = attach(probes, materialize(answers), keys, "n_probes", keep_unmatched=True)
@@ -178,6 +172,34 @@ def similar_trigram_pairs(texts: DataFrame, threshold: float, recall: float = 0.
     )
 
 
+def _closest_first(texts: DataFrame, measure: Measure, block: Sequence[str]) -> DataFrame:
+    """``_nearest_entries``, sparing the search without signatures as many probes as possible.
+
+    A probe with a close match needs no wider search, and the fuller a block the more have one.
+    """
+    sizes = texts.groupBy(*block).agg(F.expr(_SMALLER_SIDE).alias("n"))
+    has_signatures = measure.budget.slack <= _MAX_SIGNED_SLACK
+    if has_signatures or sizes.where(F.col("n") >= CLOSE_FIRST_FROM).isEmpty():
+        return _nearest_entries(texts, measure, block)
+    close = materialize(_nearest_entries(texts, type(measure)(_CLOSE_THRESHOLD), block))
+    rest = materialize(texts.join(close, [*block, "text"], "left_anti"))
+    return close.union(_nearest_entries(rest, measure, block))
+
+
+def _nearest_entries(texts: DataFrame, measure: Measure, block: Sequence[str]) -> DataFrame:
+    """The block and text of each probe that matches, with its nearest_id and similarity."""
+    signed = _with_edit_signatures(texts, measure, block, n_partners=F.expr(_SMALLER_SIDE))
+    sides = signed.where("id IS NULL"), signed.where("id IS NOT NULL")
+    return (
+        _scored(_close_pairs(*sides, ["id", *block, "text"], measure.budget.between), measure)
+        .groupBy(*(F.col(f"{name}_b").alias(name) for name in block), F.col("text_a").alias("text"))
+        .agg(
+            F.min_by("id_b", F.struct(-F.col("similarity"), "id_b")).alias("nearest_id"),
+            F.max("similarity").alias("similarity"),
+        )
+    )
+
+
 def _with_edit_signatures(
     texts: DataFrame, measure: Measure, block: Sequence[str], n_partners: Column
 ) -> DataFrame:

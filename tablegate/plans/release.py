@@ -22,6 +22,11 @@ from tablegate.sources.tables import ReadOptions, read_table, with_proper_names
 
 REPORT_FORMATS = ("json", "markdown", "junit")
 
+_SUMMARY_SCHEMA = (
+    "metadata struct<row_count: bigint>, summary struct<total_checks: bigint, passed: bigint,"
+    " by_channel: map<string, bigint>, errors_by_severity: map<string, bigint>>"
+)
+
 
 def open_release(
     spark: SparkSession, path: str, rulebook: Rulebook, options: ReadOptions = ReadOptions()
@@ -90,6 +95,23 @@ def read_report(spark: SparkSession, path: str) -> RunReport:
     return RunReport.from_json(files.read_text(spark, path))
 
 
+def read_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``report_path`` and the counts of every run that was written below a folder."""
+    options = {"multiLine": True, "recursiveFileLookup": True, "pathGlobFilter": "report.json"}
+    return spark.read.json(folder, _SUMMARY_SCHEMA, **options).selectExpr(
+        "_metadata.file_path AS report_path",
+        "metadata.row_count AS n_rows",
+        "summary.total_checks AS n_checks",
+        "summary.passed AS n_passed",
+        "summary.by_channel.error AS n_errors",
+        "summary.by_channel.warning AS n_warnings",
+        "summary.by_channel.info AS n_info",
+        "summary.errors_by_severity.BLOCKER AS n_blocker",
+        "summary.errors_by_severity.MAJOR AS n_major",
+        "summary.errors_by_severity.MINOR AS n_minor",
+    )
+
+
 def write_reports(
     spark: SparkSession,
     report: RunReport,

@@ -1,6 +1,5 @@
 """The standard suite and each of its checks, on the current release."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +9,7 @@ from tablegate.checks.evaluation import detail, passed
 from tablegate.checks.formats import format_violations
 from tablegate.checks.rules import RowRule
 from tablegate.checks.schema import header_findings
+from tablegate.functions.columns import lookup
 from tablegate.functions.text import is_blank
 from tablegate.operators.ranking import repeatable_sample
 from tablegate.plans import release
@@ -28,8 +28,7 @@ _FINDING = ["rule_name", "channel", "severity", "n"]
 _DESCRIPTIVE_RULES = ("code_special", "phone_empty", "repeated_points")
 
 _HEAVY = ["constraints", "vocab", "coherence", "geospatial", "uniqueness", "reproducibility"]
-_GATE_RUNS = {
-    "full": ["--format", "both"],
+_PARTIAL_RUNS = {
     "quick": ["--skip", "perf", "reproducibility"],
     "light": ["--skip", *_HEAVY],
     "light_strict": ["--skip", *_HEAVY, "--fail-on-warning"],
@@ -79,31 +78,18 @@ def validate_command_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     command = ["gate", tables.path("facilities"), "--rules", str(data_dir), "--format", "json"]
     command += ["--pin", _pin_prior_release(tables, output), "--quiet"]
 
-    def report_path(name: str) -> str:
-        [run] = files.child_names(spark, f"{output}/{name}")
-        return f"{output}/{name}/{run}/report.json"
-
-    def gate(name: str, options: list[str]) -> dict:
-        reuse = [] if name == "full" else ["--reuse", report_path("full")]
-        exit_code = cli.main([*command, *options, *reuse, "--output", f"{output}/{name}"], spark)
-        report = release.read_report(spark, report_path(name))
-        summary = report.summary()
-        return {
-            "run_name": name,
-            "n_rows": report.n_rows,
-            "n_checks": summary["total_checks"],
-            "n_passed": summary["passed"],
-            "n_errors": summary["by_channel"]["error"],
-            "n_warnings": summary["by_channel"]["warning"],
-            "n_info": summary["by_channel"]["info"],
-            "n_blocker": summary["errors_by_severity"]["BLOCKER"],
-            "n_major": summary["errors_by_severity"]["MAJOR"],
-            "n_minor": summary["errors_by_severity"]["MINOR"],
-            "exit_code": exit_code,
-        }
-
-    runs = pa.Table.from_pylist([gate(name, options) for name, options in _GATE_RUNS.items()])
-    return spark.createDataFrame(runs).withColumn("exit_code", F.col("exit_code").cast("int"))
+    def gate(name: str, *options: str) -> int:
+        return cli.main([*command, *options, "--output", f"{output}/{name}"], spark)
+
+    exit_codes = {"full": gate("full", "--format", "both")}
+    [full_run] = files.child_names(spark, f"{output}/full")
+    for name, options in _PARTIAL_RUNS.items():
+        exit_codes[name] = gate(name, *options, "--reuse", f"{output}/full/{full_run}/report.json")
+
+    run_name = F.split_part("report_path", F.lit("/"), F.lit(-3))
+    exit_code = lookup(exit_codes, run_name, "int").alias("exit_code")
+    summaries = release.read_summaries(spark, output)
+    return summaries.select(run_name.alias("run_name"), "*", exit_code).drop("report_path")
 
 
 def validate_by_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

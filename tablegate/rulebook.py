@@ -92,6 +92,7 @@ class Pin:
 class Settings:
     """Which column plays which part in the standard checks, and the limits that they apply."""
 
+    # The formats of a facility code and a phone number, and the words accepted in their place.
     code_column: str = "unit_code"
     code_pattern: str = r"^\d{7}$"
     code_placeholders: Sequence[str] = ("Not informed", "Not informed1-4")
@@ -99,6 +100,7 @@ class Settings:
     phone_pattern: str = r"^\(?\d{2}\)?\s?\d{4,5}-?\d{4}$"
     phone_placeholders: Sequence[str] = ()
     formats: Sequence[FieldRule] = ()
+    # The share of a column's values that may be missing.
     max_missing: Mapping[str, float] = field(
         default_factory=lambda: {"lat": 0.05, "lon": 0.05, "unit_code": 0.01}
     )
@@ -110,6 +112,7 @@ class Settings:
     list_separator: str = ","
     list_tolerance: int = 0
 
+    # The country's southern, northern, western and eastern extremes.
     box: Box = Box(-33.75, 5.27, -73.99, -32.39)
     point_decimals: int | None = None
     outlier_factor: float = 3.0
@@ -120,6 +123,7 @@ class Settings:
     pin: Pin = Pin()
     stable_columns: Sequence[str] | None = None
 
+    # The sizes from which a table is too large for its consumers.
     warn_mib: float = 500
     error_mib: float = 2000
     many_rows: int = 1_000_000

@@ -47,9 +47,8 @@ class _CommittedFolder:
 
     def _write(self, rows: DataFrame, number: int, audit: Audit | None = None) -> DataFrame:
         marker = {
-            "folder": files.unique_name(f"{number:06d}"),
+            "folder": files.unique_name(f"write={number:06d}"),
             "format": self.file_format,
-            "partitioned": bool(self.partition_by),
             "schema": rows.schema.jsonValue(),
         }
         writer = rows.write.format(self.file_format).partitionBy(self.partition_by)
@@ -70,10 +69,9 @@ class _CommittedFolder:
         latest, folders = markers[-1], [f"{self.path}/{marker['folder']}" for marker in markers]
         schema = StructType.fromJson(latest["schema"])
         reader = self.spark.read.format(latest["format"]).schema(schema)
-        if not latest["partitioned"]:
-            return reader.load(folders)
-        columns = [quoted(name) for name in schema.names]
-        return reduce(DataFrame.union, (reader.load(folder).select(columns) for folder in folders))
+        # The subfolders are named like partitions, so that any number of them make one scan.
+        rows = reader.option("basePath", self.path).load(folders)
+        return rows.select([quoted(name) for name in schema.names])
 
     def _marker(self, number: int) -> str:
         return f"{self.path}/_commits/{number}.json"

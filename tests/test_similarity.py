@@ -60,6 +60,16 @@ def test_all_pairs_by_sequence_ratio(spark, sharpness, names):
 
 
 def test_best_matches_by_levenshtein(spark, sharpness, names):
+    assert_best_matches_are_found(spark, names, Fraction(9, 10))
+
+
+def test_searching_for_close_matches_first_changes_no_match(spark, monkeypatch, names):
+    monkeypatch.setattr(similarity, "CLOSE_FIRST_FROM", 1)
+    monkeypatch.setattr(similarity, "SHARPNESS", ((1, 2),))
+    assert_best_matches_are_found(spark, names, Fraction(4, 5))
+
+
+def assert_best_matches_are_found(spark, names, threshold: Fraction):
     entries = [(i, i % 2, name) for i, name in enumerate(names) if i % 3]
     probes = [(block, name) for name in [*names, None] for block in (0, 5, None)]
     expected = []
@@ -69,12 +79,12 @@ def test_best_matches_by_levenshtein(spark, sharpness, names):
             for i, b, text in entries
             if b == block and name is not None
         ]
-        good = [(i, float(score)) for i, score in scores if score >= Fraction(9, 10)]
+        good = [(i, float(score)) for i, score in scores if score >= threshold]
         expected.append((block, name, *max(good, key=lambda pair: pair[1], default=(None, None))))
     found = similarity.best_matches(
         frame(spark, probes, "block long, text string"),
         frame(spark, entries, "id long, block long, text string"),
-        Levenshtein(0.9),
+        Levenshtein(float(threshold)),
         ["block"],
     )
     assert_same_rows(found, expected)
