@@ -168,12 +168,13 @@ class RowRule(ScanRule):
         )
 
     def aggregates(self, data: Dataset, rule_no: int) -> Aggregates:
-        hit = f"_hit_{rule_no}"
+        flag = f"_breaks_{rule_no}"
+        culprit = F.when(F.col(flag), data.row_id)
         return Aggregates(
-            n=F.count(hit),
-            sample_ids=lowest_items(hit, self.samples) if self.samples else None,
+            n=F.count_if(flag),
+            sample_ids=lowest_items(culprit, self.samples) if self.samples else None,
             details=self.details,
-            inputs={hit: F.when(self.broken, data.row_id)},
+            inputs={flag: self.broken},
         )
 
     @classmethod

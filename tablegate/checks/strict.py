@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tablegate.checks.dataset import Dataset
 from tablegate.checks.rules import Grade, RowRule, Rule
 from tablegate.functions.geo import WORLD, Box
-from tablegate.functions.text import digits_only
-from tablegate.register import PLAUSIBLE_BOX, SEVEN_DIGITS
+from tablegate.functions.numbers import nan_as_null, parse_number
+from tablegate.functions.text import blank_as_null, digits_only, is_blank
+from tablegate.register import COORDINATES, PLAUSIBLE_BOX, SEVEN_DIGITS
 from tablegate.rulebook import Rulebook
 
 
@@ -38,11 +39,16 @@ class StrictProfile:
     phone_digits: tuple[int, int] = (8, 15)
     box: Box = PLAUSIBLE_BOX
 
-    @property
-    def columns(self) -> list[str]:
-        """The columns that the rules read."""
+    def parsed_columns(self) -> list[Column]:
+        """What the rules need of a raw line. Blank text, NaN and unreadable numbers become null.
+
+        A column of which only the presence matters shrinks to true or null.
+        """
         paired = (name for pair in self.required_if for name in pair)
-        return list(dict.fromkeys([*self.required, *paired, "unit_code", "phone", "lat", "lon"]))
+        parsed = {name: F.when(~is_blank(name), True) for name in (*self.required, *paired)}
+        parsed |= {name: blank_as_null(name) for name in ("unit_code", "phone")}
+        parsed |= {name: nan_as_null(parse_number(name)) for name in COORDINATES}
+        return [value.alias(name) for name, value in parsed.items()]
 
     def rules(self, data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
         yield _rule("code_format", "BLOCKER", ~F.col("unit_code").rlike(self.code_pattern))

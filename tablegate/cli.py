@@ -141,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--id-column", default="row_id", help="the whole number that identifies a row")
     add("--delimiter", default=",", help="of a CSV file")
     add("--encoding", default="UTF-8", help="of a CSV file")
-    add("--one-line-records", action="store_true", help="no CSV field spans lines: split the files")
+    add("--one-line-records", action="store_true", help="no CSV field spans lines: read faster")
     add("--sheet", default="0", help="of a workbook: its name, or its position from 0")
 
     checking = _Parser(add_help=False, parents=[reading])

@@ -27,7 +27,7 @@ def trimmed(text: ColumnOrName) -> Column:
     """The text without white space at both ends."""
     if isinstance(text, Column):
         return F.btrim(text, F.lit(WHITE_SPACE))
-    cell = quoted(text)
+    cell = f"string({quoted(text)})"
     return F.expr(f"if({_has_plain_ends(cell)}, {cell}, btrim({cell}, '{WHITE_SPACE}'))")
 
 
@@ -38,7 +38,8 @@ def blank_as_null(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """True for null, empty and white-space-only text."""
-    text = as_column(text)
+    text = as_column(text).cast("string")
+    # Text that starts with visible ASCII is spared the regular expression.
     return ~(text.between("!", "~") | text.rlike(r"(?U)\S")).eqNullSafe(True)
 
 

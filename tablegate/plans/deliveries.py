@@ -25,7 +25,7 @@ from tablegate.functions.headers import (
     resolved_names,
 )
 from tablegate.functions.numbers import is_number_text
-from tablegate.functions.text import blank_as_null, is_blank
+from tablegate.functions.text import is_blank
 from tablegate.operators.cells import cells_of
 from tablegate.operators.ordering import highest, with_folds, with_slabs
 from tablegate.plans.suite import Suite
@@ -72,9 +72,7 @@ def validate_strictly(
     lines: DataFrame, output: str, profile: StrictProfile = StrictProfile()
 ) -> GateResult:
     """Parse all lines as one table, hold it to the profile and store a JSON ``summary``."""
-    texts = {name: blank_as_null(name) for name in profile.columns if name in register.TEXT_COLUMNS}
-    parsed = register.with_parsed_coordinates(register.distinct_lines(lines, *profile.columns))
-    data = Dataset(parsed.withColumns(texts), "line_no")
+    data = Dataset(register.as_one_table(register.distinct_lines(lines, *profile.parsed_columns())))
     findings = Suite(Rulebook.of(), {"strict": profile.rules}).findings(data, samples=False)
     gate = passed("check_name").alias("gate_passed")
     summary = findings.select("rule_name", "severity", "n", gate)

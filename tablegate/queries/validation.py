@@ -120,14 +120,14 @@ def check_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     suite = Suite(tables.rulebook).only("parsing")
     columns = F.coalesce(detail("column_names", "array<string>"), F.array("column_name"))
 
-    def findings(name: str, rows: DataFrame, id_column: str) -> DataFrame:
-        data = Dataset(rows.select(id_column, *register.COLUMNS), id_column)
+    def findings(name: str, rows: DataFrame) -> DataFrame:
+        data = Dataset(rows.select("row_id", *register.COLUMNS))
         return suite.findings(data, samples=False).select(
             F.lit(name).alias("table_name"), *_FINDING, columns.alias("column_names")
         )
 
-    of_release = findings("facilities", tables.release, "row_id")
-    return of_release.union(findings("upload_rows", tables.lines, "line_no"))
+    lines = register.as_one_table(tables.lines)
+    return findings("facilities", tables.release).union(findings("upload_rows", lines))
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,11 @@ def distinct_lines(lines: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return lines.select(*LINE_KEY, *columns).distinct()
 
 
+def as_one_table(lines: DataFrame) -> DataFrame:
+    """The lines of all uploads with a ``row_id`` hashed from their key, in place of that key."""
+    return lines.withColumn("row_id", F.xxhash64(*LINE_KEY)).drop(*LINE_KEY)
+
+
 def with_parsed_coordinates(lines: DataFrame) -> DataFrame:
     """Delivered lines with lat and lon as doubles; NaN and unreadable text become null."""
     return lines.withColumns({name: nan_as_null(parse_number(name)) for name in COORDINATES})

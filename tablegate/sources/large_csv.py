@@ -1,0 +1,62 @@
+"""Reading a huge CSV file with many tasks, although its quoted fields may span lines.
+
+Spark's reader gives such a file to one task, because a split cannot know whether it starts inside
+quotes. Under RFC 4180 that follows from the number of quotes before it, which is a running total.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablegate.functions.columns import quoted
+from tablegate.operators.ordering import total, with_folds
+
+
+def read_in_splits(
+    spark: SparkSession, path: str, columns: Sequence[str], delimiter: str, position: str
+) -> DataFrame:
+    """The records below each UTF-8 file's header, with a ``position`` that rises along the file."""
+    schema = ", ".join(f"{quoted(name)} string" for name in columns)
+    fields = F.from_csv("text", schema, {"sep": delimiter, "escape": '"'})
+    return (
+        _records(spark, path, delimiter)
+        .withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+        .where("lines_before > 0 AND text != ''")
+        .select(fields.alias("fields"), "line_id")
+        .select("fields.*", F.col("line_id").alias(position))
+    )
+
+
+def _records(spark: SparkSession, path: str, delimiter: str) -> DataFrame:
+    """Each record's ``text``, its first ``line_id`` and the non-empty ``lines_before`` it."""
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS slab",
+        "monotonically_increasing_id() AS line_id",
+        "value AS text",
+        """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS odd""",
+    )
+    is_filled = ~F.col("text").isin("", "\r")
+    counts = {"odd_before": total(F.col("odd")), "lines_before": total(is_filled.cast("int"))}
+    counted = with_folds(lines, ["file"], ["line_id"], before=counts)
+
+    # The lines with an odd number of quotes open and close, in turn, the records that span lines.
+    is_whole = F.expr("odd = 0 AND odd_before % 2 = 0")
+    pieces = counted.where(~is_whole).transform(_refusing_stray_quotes, delimiter)
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "text")))["text"]
+    joined = pieces.groupBy("file", F.expr("odd_before DIV 2")).agg(
+        F.array_join(in_order, "\n").alias("text"),
+        F.min("line_id").alias("line_id"),
+        F.min("lines_before").alias("lines_before"),
+    )
+    record = ["text", "line_id", "lines_before"]
+    return counted.where(is_whole).select(record).union(joined.select(record))
+
+
+def _refusing_stray_quotes(pieces: DataFrame, delimiter: str) -> DataFrame:
+    """A quote that opens no field would silently glue unrelated lines together."""
+    opens_a_field = F.col("text").rlike(rf'(?:\A|\Q{delimiter}\E)"(?:[^"]++|"")*+\z')
+    refusal = F.raise_error(F.concat(F.lit("stray quote in CSV line: "), "text"))
+    is_sound = F.expr("odd_before % 2 = 1") | opens_a_field
+    return pieces.withColumn("text", F.when(is_sound, F.col("text")).otherwise(refusal))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablegate.functions.columns import quoted
+from tablegate.functions.columns import as_column, quoted
 from tablegate.sources import files
 
 Audit = Callable[[DataFrame], None]
@@ -47,7 +47,7 @@ class _CommittedFolder:
 
     def _write(self, rows: DataFrame, number: int, audit: Audit | None = None) -> DataFrame:
         marker = {
-            "folder": files.unique_name(f"write={number:06d}"),
+            "folder": files.unique_name(f"tablegate_write={number:06d}"),
             "format": self.file_format,
             "schema": rows.schema.jsonValue(),
         }
@@ -163,6 +163,10 @@ class KeyedTable:
         """The current rows, or those of them whose key, or part of it, is in ``only_keys``."""
         rows = self._versions()
         if only_keys is not None:
+            # Keys that arrive together tend to be close, so their range lets a scan skip most data.
+            leading = as_column(only_keys.columns[0])
+            low, high = only_keys.agg(F.min(leading), F.max(leading)).first()
+            rows = rows.where(leading.between(low, high))
             rows = rows.join(only_keys, only_keys.columns, "left_semi")
         return (self._winners(rows) if self._changes().exists() else rows).drop("_batch_id")
 

@@ -63,6 +63,11 @@ def test_a_valid_code_is_seven_ascii_digits(spark):
     assert_same_rows(applied(spark, valid_code, values), [(s, plain.valid_code(s)) for s in values])
 
 
+def test_a_code_that_was_stored_as_a_number_is_taken_as_text(spark):
+    cleaned = spark.range(7, 8).select(text.blank_as_null("id"), text.is_blank("id"))
+    assert_same_rows(cleaned, [("7", False)])
+
+
 def test_lists_may_have_any_separator(spark):
     items = applied(spark, lambda name: text.list_items(name, "]"), ["a,b] ]c"])
     assert items.first()[1] == ["a,b", "c"]

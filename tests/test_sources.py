@@ -1,15 +1,19 @@
 """Reading files, and the tables that jobs store."""
 
+import csv
 import io
+import random
 import zipfile
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablegate import Rulebook, Suite, rulebook as rulebooks
+from tablegate import Dataset, Rulebook, Suite
+from tablegate import rulebook as rulebooks
 from tablegate.plans.raw_files import validate_workbooks
-from tablegate.sources import files
+from tablegate.plans.release import open_release
+from tablegate.sources import files, tables
 from tablegate.sources.csv_text import csv_records, read_csv_files
 from tablegate.sources.splits import spread
 from tablegate.sources.store import AppendedTable, KeyedTable, ReplacedTable
@@ -60,6 +64,14 @@ class TestReading:
         rows = read_table(spark, str(path), options, numeric_columns=["lat", "lon"])
         assert_same_rows(rows, [("007", 1.5, "2,5", 'São "A";\nB', 0), ("008", None, "3", None, 1)])
 
+    def test_a_release_has_the_same_findings_as_csv(self, spark, small_dir, rulebook, tmp_path):
+        # CSV cannot tell empty text from no text.
+        rows = spark.read.parquet(f"{small_dir}/facilities.parquet").replace("", None)
+        verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        rows.repartition(3).write.csv(f"{tmp_path}/parts.csv", header=True, escape='"', **verbatim)
+        suite, from_csv = Suite(rulebook), open_release(spark, f"{tmp_path}/parts.csv", rulebook)
+        assert_same_rows(suite.run(from_csv), suite.run(Dataset(rows)))
+
     @pytest.mark.parametrize("sheet", ["units", 1])
     def test_a_sheet_by_name_or_position(self, spark, tmp_path, sheet):
         (tmp_path / "a.xlsx").write_bytes(workbook())
@@ -104,6 +116,43 @@ class TestReading:
             assert Rulebook.from_tables(spark, small_dir).state_names
 
 
+class TestLargeCsv:
+    @pytest.fixture(autouse=True)
+    def tiny_splits(self, spark, monkeypatch):
+        monkeypatch.setattr(tables, "MAX_CSV_BYTES_PER_TASK", 10)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", 500)
+        yield
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    @pytest.mark.parametrize(("delimiter", "line_end"), [(",", "\n"), ("|", "\r\n")])
+    @pytest.mark.parametrize("bytes_per_task", [10, 10**9])
+    def test_records_come_back_whole_from_many_tasks_as_from_one(
+        self, spark, tmp_path, monkeypatch, delimiter, line_end, bytes_per_task
+    ):
+        monkeypatch.setattr(tables, "MAX_CSV_BYTES_PER_TASK", bytes_per_task)
+        cells = [None, "a", " é ", "#", '"', '"\n"', "a,|b", "\n\n", 'x\n"y"\n,z', "long\n" * 250]
+        rng = random.Random(2)
+        rows = [rng.choices(cells, [40] * 9 + [1], k=3) for _ in range(400)]
+        with (tmp_path / "a.csv").open("w", encoding="utf-8-sig", newline="") as file:
+            writer = csv.writer(file, delimiter=delimiter, lineterminator=line_end)
+            writer.writerows([["one", "t\nwo", "th.ree"], *rows[:9], [], *rows[9:]])
+        found = read_table(spark, f"{tmp_path}/a.csv", ReadOptions(delimiter=delimiter))
+        assert found.columns == ["one", "t\nwo", "th.ree", "row_id"]
+        assert [list(row[:3]) for row in found.orderBy("row_id").collect()] == rows
+
+    def test_every_file_of_a_folder_has_its_own_header(self, spark, tmp_path):
+        (tmp_path / "a.csv").mkdir()
+        for number in (1, 2):
+            (tmp_path / "a.csv" / f"{number}.csv").write_text(f'row_id,text\n{number},"x\ny"\n')
+        assert_same_rows(read_table(spark, f"{tmp_path}/a.csv"), [(1, "x\ny"), (2, "x\ny")])
+
+    def test_a_stray_quote_is_refused(self, spark, tmp_path):
+        # The quoting is broken on purpose.
+        (tmp_path / "a.csv").write_text('name,size\npipe,5"\nrod,7\nbar,2"\n')
+        with pytest.raises(Exception, match="stray quote in CSV line: pipe"):
+            read_table(spark, f"{tmp_path}/a.csv")
+
+
 class TestStore:
     def test_a_failed_or_refused_write_leaves_the_last_good_one(self, spark, tmp_path):
         def refuse(stored):

@@ -129,6 +129,11 @@ class TestOwnChecks:
         assert_same_rows(suite.findings(Dataset(rows)).select("n", "sample_ids"), [(10, [8, 18])])
         assert_same_rows(suite.violations(Dataset(rows)).select("row_id"), zip(range(8, 100, 10)))
 
+    def test_a_row_without_an_id_is_counted_though_it_cannot_be_listed(self, spark):
+        rows = frame(spark, [(None, -1), (4, -1), (5, 1)], "row_id long, beds int")
+        suite = Suite(Rulebook.of(), {}).with_check("mine", [RowRule.requiring("r", "beds > 0")])
+        assert_same_rows(suite.findings(Dataset(rows)).select("n", "sample_ids"), [(2, [4])])
+
     def test_checks_that_cannot_run_stop_no_other(self, spark):
         def unbuildable(data, rulebook):
             raise KeyError("a mistake in the check")
