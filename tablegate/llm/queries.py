@@ -10,7 +10,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.llm import language, licenses, packing, quality, repeats, sharding, tokens
+from tablegate.llm import (
+    decontamination,
+    language,
+    licenses,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    repeats,
+    sharding,
+    tokens,
+)
 from tablegate.sources.splits import spread
 
 SEQUENCE_TOKENS = 4096
@@ -39,6 +50,27 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document, with counts and a digest of what the patterns found."""
+    found = pii.find_personal_data(read_documents(spark, data_dir), pii.starter_tagger())
+    by_pattern = F.filter("spans", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        own = F.filter(by_pattern, lambda span: span["kind"] == kind)
+        return F.size(own).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *map(count, pii.PATTERN_KINDS),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of 20 words or more that occur earlier."""
     cut = repeats.remove_repeats(read_documents(spark, data_dir), window=20)
@@ -55,6 +87,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies: five-word shingles with a similarity of 0.75 or more."""
+    return near_duplicates.duplicate_classes(read_documents(spark, data_dir))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
     docs = read_documents(spark, data_dir)
@@ -62,6 +99,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, which ones, and how closely at best."""
+    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    return decontamination.find_contamination(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("matches").cast("bigint").alias("n_items"),
+        F.array_min("matches.edits").alias("fewest_edits"),
+        F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("items"),
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of equal row counts; equal texts lie together."""
     text = F.ifnull("text", F.lit(""))
