@@ -26,10 +26,11 @@ class Symbols(NamedTuple):
 
 
 def anchors(names: np.ndarray, window: int) -> np.ndarray:
-    """For each word, the longest symbol whose context lies in the ``window`` words from it on.
+    """For each word, the best symbol whose context lies in the ``window`` words from it on.
 
-    This depends on those words alone, so equal windows always have the same anchor, while
-    neighbouring windows mostly share theirs. The top byte of an anchor is its length in words.
+    This depends on those words alone, so equal windows always have the same anchor. A longer symbol
+    is better, up to a quarter of the window, as it recurs less by chance. Next a narrower context
+    is, as more neighbouring windows can then share the anchor.
     """
     # A symbol that looks beyond either end takes in padding, which no window holds.
     padded = np.pad(names, window)
@@ -43,9 +44,12 @@ def anchors(names: np.ndarray, window: int) -> np.ndarray:
         made.append([field[new] for field in level])
 
     symbols = Symbols(*map(np.concatenate, zip(*made)))
-    ranks = np.minimum(symbols.n_words, 255).astype(np.uint64) << 56 | symbols.name >> 8
+    slack = window - (symbols.until - symbols.since)
+    merit = np.minimum(symbols.n_words, -(-window // 4)) * window + slack
+    merit_bits = (window * window).bit_length()
+    ranks = merit.astype(np.uint64) << 64 - merit_bits | symbols.name >> merit_bits
     best = _highest_cover(symbols.until - window, symbols.since + 1, ranks, len(padded))
-    return np.maximum(best, padded >> 8)[window:-window]
+    return np.maximum(best, padded >> merit_bits)[window:-window]
 
 
 def _name_runs(level: Symbols) -> tuple[Symbols, np.ndarray]:
