@@ -6,9 +6,10 @@ sequence packing without cross-contamination", 2021). The fit runs on classes of
 which keeps it small for long sequences, and each pattern is then made up from exact lengths.
 """
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -32,8 +33,7 @@ def plan_layouts(histogram: Mapping[int, int], capacity: int, max_pieces: int =
     """
     stock, layouts = _Stock(histogram, capacity), []
     for pattern, repeats in fit_patterns(histogram, capacity, max_pieces):
-        # The last piece is whichever fits best, which evens out the classes' coarseness.
-        while repeats and (layout := stock.take(pattern[:-1] or pattern, repeats)):
+        while repeats and (layout := stock.take(pattern, repeats)):
             layouts.append(layout)
             repeats -= layout.repeats
     while layout := stock.take((), sum(histogram.values())):
@@ -102,14 +102,18 @@ class _Stock:
     def take(self, classes: Sequence[int], at_most: int) -> Layout | None:
         """A piece of each class and the best fits for the rest, as often as the stock allows."""
         pieces, room = Counter(), self._capacity
-        for own in classes:
-            in_class = bisect_right(self._lengths, own, key=self._class_of)
-            length = self._longest(min(in_class, bisect_right(self._lengths, room)), pieces)
-            if not length or self._class_of(length) != own:
+        members = [self._members(own) for own in classes]
+        if not all(members):
+            return None
+        # Each piece is as long as leaves room for the shortest pieces of the remaining classes.
+        reserved = sum(lengths[0] for lengths in members)
+        for lengths in members:
+            reserved -= lengths[0]
+            if not (length := self._best_fit(lengths, room - reserved, pieces)):
                 return None
             pieces[length] += 1
             room -= length
-        while length := self._longest(bisect_right(self._lengths, room), pieces):
+        while length := self._best_fit(self._lengths, room, pieces):
             n_pieces = min(room // length, self._counts[length] - pieces[length])
             pieces[length] += n_pieces
             room -= n_pieces * length
@@ -123,10 +127,12 @@ class _Stock:
                 del self._lengths[bisect_right(self._lengths, length) - 1]
         return Layout(pieces, repeats)
 
-    def _class_of(self, length: int) -> int:
-        return _class_of(length, self._capacity)
+    def _members(self, own: int) -> list[int]:
+        key = partial(_class_of, capacity=self._capacity)
+        since, until = (find(self._lengths, own, key=key) for find in (bisect_left, bisect_right))
+        return self._lengths[since:until]
 
-    def _longest(self, n_shortest: int, taken: Counter) -> int | None:
-        """Among the n shortest lengths, the longest with a piece beyond those taken."""
-        lengths = (self._lengths[index] for index in reversed(range(n_shortest)))
-        return next((length for length in lengths if self._counts[length] > taken[length]), None)
+    def _best_fit(self, lengths: Sequence[int], room: int, taken: Counter) -> int | None:
+        """The longest of some ascending lengths that fits and has a piece beyond those taken."""
+        fitting = (lengths[index] for index in reversed(range(bisect_right(lengths, room))))
+        return next((length for length in fitting if self._counts[length] > taken[length]), None)
