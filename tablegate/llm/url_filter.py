@@ -12,8 +12,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.functions.columns import literal
-
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
 
@@ -34,22 +32,26 @@ class UrlRule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """A weight for each hash bucket, and a bias."""
+    """A weight between -99 and 99 for each hash bucket, and a bias."""
 
     weights: Sequence[float]
     bias: float
 
     def block_probability(self) -> Column:
         """For rows with a ``host`` and a ``path``."""
-        weights, logit = literal(list(self.weights), "array<double>"), F.lit(self.bias)
-        for buckets in _features(len(self.weights)):
-            # The count is folded along with the sum so that the n-grams are cut only once.
-            logit += F.aggregate(
-                buckets,
-                F.array(F.lit(0.0), F.lit(0.0)),
-                lambda sums, bucket: F.array(sums[0] + weights[bucket], sums[1] + 1),
-                lambda sums: sums[0] / F.sqrt(F.greatest(sums[1], F.lit(1.0))),
-            )
+        # Spark makes an array constant anew wherever it fails to fold it, but never a binary one.
+        table = F.lit(b"".join(b"%6d" % round(1_000 * weight) for weight in self.weights))
+
+        def add(sums: Column, bucket: Column) -> Column:
+            thousandths = F.substring(table, 6 * bucket + 1, 6).cast("string").cast("bigint")
+            return F.array(sums[0] + thousandths, sums[1] + 1)
+
+        def scaled(sums: Column) -> Column:
+            return sums[0] / 1_000 / F.sqrt(F.greatest(sums[1], F.lit(1)))
+
+        # The n-grams are counted along with their sum, so that they are cut only once.
+        nothing, fields = F.expr("array(0L, 0L)"), _features(len(self.weights))
+        logit = self.bias + sum(F.aggregate(buckets, nothing, add, scaled) for buckets in fields)
         return 1 / (1 + F.exp(-logit))
 
 
@@ -90,7 +92,7 @@ def train_url_model(
         errors = ((1 + np.tanh(logits / 2)) / 2 - labels) / len(labels)
         velocity = 0.95 * velocity - np.bincount(columns, errors[rows] * values) - l2 * weights
         weights = weights + 2 * velocity
-    return UrlModel(weights[:-1].round(4).tolist(), round(float(weights[-1]), 4))
+    return UrlModel(weights[:-1].clip(-99, 99).tolist(), float(weights[-1]))
 
 
 def filter_urls(
