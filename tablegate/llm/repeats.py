@@ -6,8 +6,8 @@ form a *stretch*. Two rounds of shuffling then settle every window:
 
 1. Stretches meet by anchor. One that equals the anchor's first stretch is a repeat as a whole. If
    all are equal, the first is original as a whole; this is the usual case, a stretch on its own.
-2. Where different stretches share an anchor, as at the ends of a repeat, their windows are compared
-   one by one.
+2. Where different stretches share an anchor, as at the ends of a repeat, or a stretch repeats
+   itself, the windows are compared one by one.
 
 Passages are taken as equal if their anchors and a 64-bit hash agree, or two 64-bit hashes do.
 """
@@ -116,9 +116,18 @@ def _stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         begins[words.first[words.counts > 0]] = True
         heads = np.flatnonzero(begins[at])
         n_windows = np.diff(heads, append=len(at))
-        places = ranges(np.zeros_like(heads), n_windows).view(np.uint64)
-        names = np.add.reduceat(mix(words.fingerprints(at, window) + places * GOLDEN), heads)
-        yield _occurrences(docs, words, anchor[at[heads]], names, at[heads], n_windows)
+        prints, places = words.fingerprints(at, window), ranges(np.zeros_like(heads), n_windows)
+        names = np.add.reduceat(mix(prints + places.view(np.uint64) * GOLDEN), heads)
+        periodic = _holds_a_window_twice(prints, n_windows)
+        yield _occurrences(docs, words, anchor[at[heads]], names, at[heads], n_windows, periodic)
+
+
+def _holds_a_window_twice(prints: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
+    """For each stretch. It goes by half of each fingerprint, so it errs only on the safe side."""
+    stretch = np.repeat(np.arange(len(n_windows), dtype=np.uint64), n_windows)
+    keys = np.sort(stretch << 32 | prints >> 32)
+    twice = keys[1:][keys[1:] == keys[:-1]] >> 32
+    return np.bincount(twice.view(np.int64), minlength=len(n_windows)) > 0
 
 
 def _windows_in_doubt(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,6 +144,7 @@ def _occurrences(
     names: np.ndarray,
     at: np.ndarray,
     n_windows: np.ndarray,
+    periodic: np.ndarray | bool = False,
 ) -> pa.RecordBatch:
     """Rows for ``_settle``, which has been done already as far as this chunk can tell.
 
@@ -143,7 +153,7 @@ def _occurrences(
     """
     _, firsts, group = np.unique(keys, return_index=True, return_inverse=True)
     is_first, like_first = firsts[group] == np.arange(len(keys)), names == names[firsts[group]]
-    in_doubt = np.bincount(group, ~like_first)[group] > 0
+    in_doubt = np.bincount(group, ~like_first | periodic)[group] > 0
     state = np.select([like_first & ~is_first, in_doubt], [_REPEAT, _IN_DOUBT], _UNSETTLED)
 
     text = np.searchsorted(words.first, at, "right") - 1
