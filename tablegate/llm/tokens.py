@@ -1,6 +1,7 @@
 """Turning documents into token ids, in pieces that fit a training sequence."""
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import islice
 from pathlib import Path
 
@@ -18,9 +19,11 @@ _PIECES = pa.schema(
     {"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"}
 )
 
-# A task remembers the ids of this many words, which takes about 70 MB.
-_REMEMBERED_WORDS = 500_000
+# A Python worker remembers the ids of this many words, which takes about 50 MB.
+_REMEMBERED_WORDS = 340_000
 _LONGEST_REMEMBERED = 40
+_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[[:punct:]]*)$"
+_PROBE = " One  of THE\tfew,\r\n\n 12 3\vit\f's \u0301é Café?! (that's dogs' all)."
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
@@ -36,9 +39,9 @@ def tokenize(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _Encoder(definition), np.array([end_id], TOKEN_TYPE).tobytes()
+        encoder, end = _encoder(definition), np.array([end_id], TOKEN_TYPE).tobytes()
         for batch in batches:
-            for chunk in chunks(batch["text"], 4 * CHUNK_BYTES):
+            for chunk in chunks(batch["text"], 2 * CHUNK_BYTES):
                 encoded = encoder.encode(batch["text"][chunk])
                 documents = zip(batch["doc_id"][chunk].to_pylist(), encoded)
                 pieces = (_pieces(doc_id, ids + end, max_tokens) for doc_id, ids in documents)
@@ -56,42 +59,68 @@ def _pieces(doc_id: int | None, encoded: bytes, max_tokens: int) -> Iterator[tup
 
 
 class _Encoder:
-    """A tokenizer that encodes each distinct word only once, if white space means nothing to it."""
+    """A tokenizer that encodes each distinct word only once, if that gives the same ids.
+
+    It does for a tokenizer that ignores case and white space and parts letters from punctuation.
+    Any other is given the whole texts.
+    """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        probe = " One  of the\tfew,\r\n\n 12 3\vit\f's ́é "
-        self._by_word = self._whole(probe) == b"".join(self._each(probe.split()))
+        self._tokenizer, self._known = _load(definition), {}
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added, *map(str.upper, added)])
+        expected = self._ids(probe).tobytes()
+        # No word holds a line feed, so as a token of its own it can part many words in one call.
+        self._tokenizer.add_special_tokens(["\n"])
+        self._can_split = self._by_word(pa.array([probe])) == [expected]
+        if not self._can_split:
+            self._tokenizer = _load(definition)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self._by_word:
-            return [self._whole(text) for text in texts.to_pylist()]
+        if self._can_split:
+            return self._by_word(texts)
+        return [self._ids(text).tobytes() for text in texts.to_pylist()]
+
+    def _by_word(self, texts: pa.Array) -> list[bytes]:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
+        letters, marks = pc.extract_regex(coded.dictionary, _PLAIN_WORD).flatten()
+        stems = pc.coalesce(pc.ascii_lower(letters), coded.dictionary)
+        ids = pc.binary_join_element_wise(self._look_up(stems), self._look_up(marks.fill_null("")), b"")
+        in_order = pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices))
+        return pc.binary_join(in_order, b"").to_pylist()
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.array(list(map(self._known.get, distinct)), object)
+        ids = np.fromiter(map(self._known.get, distinct), object)
         new = np.flatnonzero(np.equal(ids, None))
-        ids[new] = np.array(self._each(distinct[new].tolist()), object)
-
+        ids[new] = np.fromiter(self._each(distinct[new].tolist()), object)
         short = ((w, i) for w, i in zip(distinct[new], ids[new]) if len(w) <= _LONGEST_REMEMBERED)
         self._known.update(islice(short, _REMEMBERED_WORDS - len(self._known)))
-        in_order = pa.array(ids, pa.binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, in_order), b"").to_pylist()
-
-    def _whole(self, text: str) -> bytes:
-        encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN_TYPE).tobytes()
+        return pa.array(ids, pa.binary()).take(coded.indices)
 
-    def _each(self, words: list[str], at_once: int = 256) -> list[bytes]:
-        encoded = []
+    def _each(self, words: list[str], at_once: int = 64) -> Iterator[bytes]:
+        line_feed, size = self._tokenizer.token_to_id("\n"), TOKEN_TYPE.itemsize
         for start in range(0, len(words), at_once):
-            own = words[start : start + at_once]
-            encoding = self._tokenizer.encode(own, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(encoding.ids, TOKEN_TYPE).tobytes()
-            cuts = np.searchsorted(encoding.word_ids, np.arange(len(own) + 1))
-            cuts = (cuts * TOKEN_TYPE.itemsize).tolist()
-            encoded += [data[since:until] for since, until in zip(cuts, cuts[1:])]
-        return encoded
+            ids = self._ids("\n".join(words[start : start + at_once]))
+            data = ids.tobytes()
+            cuts = [-size, *(size * np.flatnonzero(ids == line_feed)).tolist(), len(data)]
+            yield from (data[since + size : until] for since, until in zip(cuts, cuts[1:]))
+
+    def _ids(self, text: str) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_TYPE)
+
+
+def _load(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> _Encoder:
+    """Kept from task to task, along with the words that it knows."""
+    return _Encoder(definition)
