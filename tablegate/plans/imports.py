@@ -65,7 +65,7 @@ class MergedRegister:
     """The register with one row per valid code, in which the latest edit of a facility wins.
 
     The winner follows from the lines themselves, so batches may hold copies and old edits and may
-    be cut in any way. Rows without a valid code are kept in ``set_aside``.
+    be cut in any way. Rows without a valid code are kept in ``set_aside``, each once.
     """
 
     _PRECEDENCE = {
@@ -86,8 +86,9 @@ class MergedRegister:
         coded = self._set_uncoded_aside(release.withColumns(no_line | numbers), 0)
         self._table.upsert(first_rows(coded, ["row_id"], 1, by=["code_key"]).drop("place"), 0)
 
-    def merge(self, lines: DataFrame, batch_id: int) -> None:
+    def merge(self, lines: DataFrame, batch_id: int | None = None) -> None:
         """Apply a batch of delivered lines. Ids rise from 1, and a repeated one changes nothing."""
+        batch_id = self._table.next_batch_id() if batch_id is None else batch_id
         rows = register.with_parsed_coordinates(lines).selectExpr("*", "bigint(NULL) AS row_id")
         self._table.upsert(self._set_uncoded_aside(rows, batch_id), batch_id)
 
@@ -104,5 +105,9 @@ class MergedRegister:
         keyed = rows.select(
             register.valid_code().alias("code_key"), "row_id", *self._PRECEDENCE, *register.COLUMNS
         )
-        self.set_aside.append(keyed.where("code_key IS NULL").drop("code_key"), batch_id)
+        uncoded = keyed.where("code_key IS NULL").drop("code_key")
+        if self.set_aside.exists():
+            new = uncoded.join(self.set_aside.read(), list(register.LINE_KEY), "left_anti")
+            uncoded = new.select(uncoded.columns).distinct()
+        self.set_aside.append(uncoded, batch_id)
         return keyed.where("code_key IS NOT NULL")

@@ -1,9 +1,9 @@
 """Ready-made jobs on the facility register, as functions of ``(spark, data_dir)`` to a DataFrame.
 
 ``data_dir`` holds one ``<table>.parquet`` for each table that the README describes. Jobs that store
-something do so in a new folder below ``spark.tablegate.output.dir``, or else below
-``spark.checkpoint.dir``. To keep one output up to date from run to run, call the function from
-``tablegate.plans`` that the job calls.
+something do so in their own folder below ``spark.tablegate.output.dir``, where a second run
+replaces the outputs and resumes the state of the first. Without that setting every run starts
+afresh, in a new folder of Spark's warehouse.
 """
 
 import inspect

@@ -7,7 +7,7 @@ from tablegate.operators.fingerprints import changed_groups
 from tablegate.plans import resends
 from tablegate.queries.tables import Tables
 from tablegate.register import STABLE_COLUMNS
-from tablegate.sources.workspace import new_folder
+from tablegate.sources.workspace import output_folder
 
 
 def compare_releases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def stable_field_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored fingerprint of each delivered file, and the first file with the same content."""
-    output = new_folder(spark, "upload_fingerprints")
+    output = output_folder(spark, "upload_fingerprints")
     prints = resends.fingerprint_uploads(Tables(spark, data_dir).lines, output)
     return prints.select("upload_id", "n_rows", "first_equal_id", "digest")
 

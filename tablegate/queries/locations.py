@@ -10,7 +10,7 @@ from tablegate.operators.quantiles import approximate_fences, outlying_cells
 from tablegate.plans.cleaning import states_by_location
 from tablegate.queries.tables import Tables
 from tablegate.register import COORDINATES, PLAUSIBLE_BOX
-from tablegate.sources.workspace import new_folder
+from tablegate.sources.workspace import output_folder
 
 # Points this close are taken for one site.
 _SITE_RADIUS_KM = 0.1
@@ -83,7 +83,7 @@ def moved_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_from_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state that each located row lies in, as learned from the release before."""
-    tables, output = Tables(spark, data_dir, light=True), new_folder(spark, "state_agreement")
+    tables, output = Tables(spark, data_dir, light=True), output_folder(spark, "state_agreement")
     return states_by_location(tables.prior_release, tables.release, tables.rulebook, output)
 
 

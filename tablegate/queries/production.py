@@ -7,46 +7,46 @@ from tablegate.plans import cleaning, imports, monitoring
 from tablegate.queries.tables import Tables
 from tablegate.register import LINE_KEY
 from tablegate.sources.splits import spread
-from tablegate.sources.workspace import new_folder, stage
+from tablegate.sources.workspace import output_folder, stage
 
 _MERGE_BATCHES = 3
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release split into accepted rows and a quarantine, with the reasons for each row."""
-    tables, output = Tables(spark, data_dir), new_folder(spark, "quarantine_bad_rows")
+    tables, output = Tables(spark, data_dir), output_folder(spark, "quarantine_bad_rows")
     stored = cleaning.quarantine(tables.release, tables.rulebook, output)
     return stored.selectExpr("row_id", "outcome = 'accepted' AS accepted", "reasons")
 
 
 def deduplicate_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register reduced to the most complete row of each valid code."""
-    output = new_folder(spark, "deduplicate_by_code")
+    output = output_folder(spark, "deduplicate_by_code")
     kept = cleaning.deduplicate(Tables(spark, data_dir).release, output).where("outcome = 'kept'")
     return kept.selectExpr("row_id", "code_key", "unit_name", "n_missing", "n_holders AS n_merged")
 
 
 def clean_and_revalidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommended repairs applied to the release, and what each of them achieved."""
-    tables, output = Tables(spark, data_dir), new_folder(spark, "repaired_release")
+    tables, output = Tables(spark, data_dir), output_folder(spark, "repaired_release")
     return cleaning.repair_and_recheck(tables.release, tables.rulebook.settings.box, output)
 
 
 def gated_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision on every delivered file, after importing those that pass as a whole."""
-    tables, output = Tables(spark, data_dir), new_folder(spark, "gated_import")
+    tables, output = Tables(spark, data_dir), output_folder(spark, "gated_import")
     return imports.import_passing_uploads(tables.uploads, tables.lines, tables.rulebook, output)
 
 
 def upsert_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register after all delivered lines were merged into it, in batches by their arrival."""
     tables = Tables(spark, data_dir, light=True)
-    merged = imports.MergedRegister(spark, new_folder(spark, "upsert_register"))
+    merged = imports.MergedRegister(spark, output_folder(spark, "upsert_register"))
     merged.start_from(tables.release)
     lines = spread(tables.lines, *LINE_KEY)
     lines = stage(with_slabs(lines, ["received_at"], _MERGE_BATCHES, "batch"), ["batch"])
     for number in range(_MERGE_BATCHES):
-        merged.merge(lines.where(lines["batch"] == number), batch_id=number + 1)
+        merged.merge(lines.where(lines["batch"] == number))
     shown = ["unit_name", "state_code", "phone", "lat", "lon"]
     return merged.publish().select("code_key", "outcome", "upload_id", "line_no", *shown)
 
@@ -56,7 +56,7 @@ def resume_daily_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first run stops halfway, the second finishes, and the third finds nothing left to do.
     """
-    tables, output = Tables(spark, data_dir, light=True), new_folder(spark, "daily_history")
+    tables, output = Tables(spark, data_dir, light=True), output_folder(spark, "daily_history")
     first_run = monitoring.DailyHistory(spark, output, tables.rulebook)
     first_run.catch_up(tables.lines, max_days=len(first_run.pending_days(tables.lines)) // 2)
     restart = monitoring.DailyHistory(spark, output, tables.rulebook)

@@ -6,7 +6,7 @@ from tablegate.plans import archive
 from tablegate.queries.tables import Tables
 from tablegate.reports import analysis, pages
 from tablegate.reports.stored import FINDING_MEMBERS, parse_reports
-from tablegate.sources.workspace import new_folder
+from tablegate.sources.workspace import output_folder
 
 _LENIENT_POLICY = analysis.SeverityPolicy(
     failing=["BLOCKER", "MAJOR"],
@@ -22,13 +22,13 @@ _LENIENT_POLICY = analysis.SeverityPolicy(
 def merge_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reports merged into totals and one verdict, per dataset and overall."""
     reports = Tables(spark, data_dir).reports
-    return archive.merge_reports(reports, new_folder(spark, "merge_run_reports"))
+    return archive.merge_reports(reports, output_folder(spark, "merge_run_reports"))
 
 
 def load_run_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings of all readable reports as one flat table."""
     reports = Tables(spark, data_dir).reports
-    return archive.load_findings(reports, new_folder(spark, "load_run_findings"))
+    return archive.load_findings(reports, output_folder(spark, "load_run_findings"))
 
 
 def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.queries.tables import Tables
-from tablegate.sources.workspace import new_folder
+from tablegate.sources.workspace import output_folder
 from tablegate.streaming import lines, verdicts
 from tablegate.streaming.replay import replay
 
@@ -11,7 +11,7 @@ from tablegate.streaming.replay import replay
 def stream_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered line sent on or quarantined as it arrives, exactly once."""
     tables = Tables(spark, data_dir, light=True)
-    monitor = lines.RowQuarantine(spark, new_folder(spark, "row_quarantine"), tables.rulebook)
+    monitor = lines.RowQuarantine(spark, output_folder(spark, "row_quarantine"), tables.rulebook)
     stored = replay(monitor, (tables.lines, "received_at"))
     return stored.selectExpr("upload_id", "line_no", "outcome = 'accepted' AS accepted", "reasons")
 
@@ -19,26 +19,27 @@ def stream_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of violations per day of editing, with late lines counted apart."""
     tables = Tables(spark, data_dir, light=True)
-    monitor = lines.DailyViolations(spark, new_folder(spark, "daily_violations"), tables.rulebook)
+    output = output_folder(spark, "daily_violations")
+    monitor = lines.DailyViolations(spark, output, tables.rulebook)
     return replay(monitor, (tables.lines.select(*monitor.LINE_COLUMNS), "received_at"))
 
 
 def stream_repeated_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that have come more than once, within or across files."""
     tables = Tables(spark, data_dir, light=True)
-    monitor = lines.RepeatedCodes(spark, new_folder(spark, "repeated_codes"))
+    monitor = lines.RepeatedCodes(spark, output_folder(spark, "repeated_codes"))
     return replay(monitor, (tables.lines.select(*monitor.LINE_COLUMNS), "received_at"))
 
 
 def stream_upload_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and when each announced file has received all of its lines."""
     tables = Tables(spark, data_dir, light=True)
-    monitor = lines.UploadCompleteness(spark, new_folder(spark, "upload_completeness"))
+    monitor = lines.UploadCompleteness(spark, output_folder(spark, "upload_completeness"))
     arrivals = tables.lines.select(*monitor.LINE_COLUMNS)
     return replay(monitor, (tables.uploads, "received_at"), (arrivals, "received_at"))
 
 
 def stream_latest_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest verdict of every check on every dataset, kept current as reports arrive."""
-    monitor = verdicts.LatestVerdicts(spark, new_folder(spark, "latest_verdicts"))
+    monitor = verdicts.LatestVerdicts(spark, output_folder(spark, "latest_verdicts"))
     return replay(monitor, (Tables(spark, data_dir).reports, "report_id"))

@@ -27,13 +27,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
-def version_of(spark: SparkSession, path: str) -> tuple[int, int]:
-    """When a file or folder was last modified, and the bytes in and below it."""
-    system, location = _locate(spark, path)
-    modified_at = system.getFileStatus(location).getModificationTime()
-    return modified_at, system.getContentSummary(location).getLength()
-
-
 def row_group_count(spark: SparkSession, path: str) -> int:
     """Into how many pieces a Parquet file can be split, by its footer."""
     reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
@@ -61,7 +54,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new UTF-8 file, and its folder if need be. Readers see all of it or nothing."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file, and its folder if need be. Readers see all of it or nothing."""
     if exists(spark, path):
         raise FileExistsError(f"will not overwrite {path}")
     folder, slash, _ = path.rpartition("/")
@@ -69,7 +66,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)

@@ -1,9 +1,9 @@
 """Output tables that a job can be stopped in the middle of, and run again.
 
-Every write goes to a new subfolder of plain Parquet or JSON files and counts only once a small
-marker in ``_commits`` names it. Readers never see half a write, a failed run leaves the last good
-output in place, and nothing is ever overwritten or removed. Expiring subfolders that have been
-superseded is left to whoever owns the storage.
+A write goes to a hidden draft, counts once a small marker in ``_commits`` names it, and is then
+moved into view, after whatever it replaces has been moved to ``_superseded``. So any reader of the
+folder sees each row once and never half a write, a failed run leaves the last good output in place,
+and nothing is overwritten or removed. Expiring the hidden folders is left to the storage's owner.
 """
 
 import json
@@ -20,6 +20,8 @@ from tablegate.sources import files
 
 Audit = Callable[[DataFrame], None]
 
+_WRITE = "tablegate_write="
+
 
 class _CommittedFolder:
     def __init__(
@@ -47,30 +49,36 @@ class _CommittedFolder:
 
     def _write(self, rows: DataFrame, number: int, audit: Audit | None = None) -> DataFrame:
         marker = {
-            "folder": files.unique_name(f"tablegate_write={number:06d}"),
+            "folder": files.unique_name(f"{_WRITE}{number:06d}"),
             "format": self.file_format,
             "schema": rows.schema.jsonValue(),
         }
         writer = rows.write.format(self.file_format).partitionBy(self.partition_by)
-        writer.option("ignoreNullFields", False).save(f"{self.path}/{marker['folder']}")
-        stored = self._load([marker])
+        writer.option("ignoreNullFields", False).save(f"{self.path}/_drafts/{marker['folder']}")
         if audit:
-            audit(stored)
+            audit(self._load([marker], f"{self.path}/_drafts"))
         files.write_text(self.spark, self._marker(number), json.dumps(marker))
-        return stored
+        self._publish([marker["folder"]])
+        return self._load([marker], self.path)
 
     def _read(self, numbers: Sequence[int]) -> DataFrame:
         if not numbers:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        texts = (files.read_text(self.spark, self._marker(number)) for number in numbers)
-        return self._load([json.loads(text) for text in texts])
+        markers = [json.loads(files.read_text(self.spark, self._marker(n))) for n in numbers]
+        # A writer may have stopped between its marker and its moves.
+        self._publish([marker["folder"] for marker in markers])
+        return self._load(markers, self.path)
+
+    def _publish(self, folders: Sequence[str]) -> None:
+        for name in set(folders) & set(files.child_names(self.spark, f"{self.path}/_drafts")):
+            files.move(self.spark, f"{self.path}/_drafts/{name}", f"{self.path}/{name}")
 
-    def _load(self, markers: Sequence[dict]) -> DataFrame:
-        latest, folders = markers[-1], [f"{self.path}/{marker['folder']}" for marker in markers]
+    def _load(self, markers: Sequence[dict], base: str) -> DataFrame:
+        latest, folders = markers[-1], [f"{base}/{marker['folder']}" for marker in markers]
         schema = StructType.fromJson(latest["schema"])
         reader = self.spark.read.format(latest["format"]).schema(schema)
         # The subfolders are named like partitions, so that any number of them make one scan.
-        rows = reader.option("basePath", self.path).load(folders)
+        rows = reader.option("basePath", base).load(folders)
         return rows.select([quoted(name) for name in schema.names])
 
     def _marker(self, number: int) -> str:
@@ -92,6 +100,12 @@ class ReplacedTable(_CommittedFolder):
     def read(self) -> DataFrame:
         return self._read(self.numbers()[-1:])
 
+    def _publish(self, folders: Sequence[str]) -> None:
+        for name in files.child_names(self.spark, self.path):
+            if name.startswith(_WRITE) and name < folders[0]:
+                files.move(self.spark, f"{self.path}/{name}", f"{self.path}/_superseded/{name}")
+        super()._publish(folders)
+
 
 class AppendedTable(_CommittedFolder):
     """A table that grows by numbered batches, each of them stored wholly and once."""
@@ -118,7 +132,8 @@ class KeyedTable:
     Of the rows with one key the highest by ``precedence`` wins, nulls being lowest, and then the
     one from the later batch. A batch writes only its own rows, so its cost does not grow with the
     table; every ``compact_every`` batches they are folded into a new snapshot. Without a
-    precedence, a batch must hold each key once.
+    precedence, a batch must hold each key once. ``partition_by`` names keys with few values, so
+    that a filter on them skips the files of all others.
     """
 
     def __init__(
@@ -128,13 +143,15 @@ class KeyedTable:
         keys: Sequence[str],
         precedence: Sequence[str] = (),
         compact_every: int = 16,
+        partition_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.precedence = list(precedence)
         self.compact_every = compact_every
-        self._snapshot = ReplacedTable(spark, f"{path}/snapshot")
+        self.partition_by = partition_by
+        self._snapshot = ReplacedTable(spark, f"{path}/snapshot", partition_by=partition_by)
 
     def exists(self) -> bool:
         return self._changes(0).exists()
@@ -142,12 +159,15 @@ class KeyedTable:
     def has_batch(self, batch_id: int) -> bool:
         return self._changes(batch_id).has_batch(batch_id)
 
+    def next_batch_id(self) -> int:
+        return max(self._changes().next_number(), self._snapshot.next_number())
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch into the table; applying it again changes nothing."""
         if self.has_batch(batch_id):
             return
         changes = self._changes()
-        if batch_id < max(changes.next_number(), self._snapshot.next_number()):
+        if batch_id < self.next_batch_id():
             raise ValueError(f"batch {batch_id} is older than a batch that is stored already")
         batch = rows.withColumn("_batch_id", F.lit(batch_id).cast("long"))
         changes.append(self._winners(batch) if self.precedence else batch, batch_id)
@@ -177,7 +197,8 @@ class KeyedTable:
     def _changes(self, batch_id: float = math.inf) -> AppendedTable:
         """The batches between two snapshots that include this one; by default the newest."""
         folded = max((n for n in self._snapshot.numbers() if n < batch_id), default=-1)
-        return AppendedTable(self.spark, f"{self.path}/changes-from-{folded + 1}")
+        folder = f"{self.path}/changes-from-{folded + 1}"
+        return AppendedTable(self.spark, folder, partition_by=self.partition_by)
 
     def _versions(self) -> DataFrame:
         parts = [table for table in (self._snapshot, self._changes()) if table.exists()]

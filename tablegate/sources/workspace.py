@@ -1,17 +1,21 @@
-"""The shared folder for intermediate results, which outlive the loss of any executor."""
+"""Folders for outputs, and for intermediate results that outlive the loss of any executor."""
 
 import atexit
+import io
 import shutil
 import tempfile
 import threading
+import zipfile
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablegate.sources.files import discard_at_exit, unique_name
+from tablegate.sources.files import discard_at_exit, unique_name, write_bytes
 
 OUTPUT_SETTING = "spark.tablegate.output.dir"
 _SETTING = "spark.checkpoint.dir"
+_ARCHIVE = "tablegate-for-tasks.zip"
 _choosing = threading.Lock()
 
 
@@ -32,9 +36,16 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path for a job's outputs: below ``OUTPUT_SETTING``, or in the shared folder."""
-    return f"{spark.conf.get(OUTPUT_SETTING, None) or shared_folder(spark)}/{unique_name(label)}"
+def output_folder(spark: SparkSession, label: str) -> str:
+    """Where a job keeps its outputs and state, which outlive the application.
+
+    Below ``OUTPUT_SETTING`` it is the same folder on every run, so that the job replaces its
+    outputs and resumes its state. Without the setting each run gets a new folder in Spark's
+    warehouse.
+    """
+    if chosen := spark.conf.get(OUTPUT_SETTING, None):
+        return f"{chosen}/{label}"
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/tablegate/{unique_name(label)}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,6 +62,21 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the tasks import this package, by way of an archive in the shared folder."""
+    package, path = Path(__file__).parents[1], f"{shared_folder(spark)}/{_ARCHIVE}"
+    with _choosing:
+        # A package that is no folder was imported from an archive that the tasks have too.
+        if not package.is_dir() or any(_ARCHIVE in name for name in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+
+
 def _path_part(uri: str) -> str:
     return uri.rpartition(":")[2].strip("/") + "/"
 

@@ -18,18 +18,21 @@ def replay(monitor: Monitor, *tables: tuple[DataFrame, str], n_batches: int = 3)
     """Deliver each (table, arrival column) in order of arrival, and return the monitor's result.
 
     The monitor stops after every delivery and resumes from its checkpoint for the next, as it would
-    when it is run on a schedule.
+    when it is run on a schedule. Rows that an earlier replay has delivered are left out.
     """
-    spark = monitor.spark
+    spark, run = monitor.spark, files.unique_name("run")
     folders = [f"{monitor.path}/replay/{number}" for number in range(len(tables))]
     for folder, (rows, arrival) in zip(folders, tables):
+        if files.exists(spark, f"{folder}/inbox"):
+            earlier = spark.read.parquet(f"{folder}/inbox", recursiveFileLookup=True)
+            rows = rows.subtract(earlier.select(rows.columns))
         batched = with_slabs(rows, [arrival], n_batches, name="batch")
-        batched.write.partitionBy("batch").parquet(f"{folder}/waiting")
+        batched.write.partitionBy("batch").parquet(f"{folder}/{run}")
 
     for batch in range(n_batches):
         streams = []
         for folder, (rows, _) in zip(folders, tables):
-            waiting, delivered = f"{folder}/waiting/batch={batch}", f"{folder}/inbox/{batch}"
+            waiting, delivered = f"{folder}/{run}/batch={batch}", f"{folder}/inbox/{run}-{batch}"
             if files.exists(spark, waiting):
                 files.move(spark, waiting, delivered)
             else:
