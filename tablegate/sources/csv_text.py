@@ -14,10 +14,10 @@ from tablegate.functions.headers import field_indexes
 from tablegate.rulebook import ColumnSpec
 from tablegate.sources.splits import spread
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # The quantifiers are possessive, so that a field of any length matches without recursion.
-_RECORD = rf'(?!\A{_BYTE_ORDER_MARK})(?:[^"\r\n]++|"[^"]*+"|\r(?!\n)|")++'
+_RECORD = rf'(?!\A{BYTE_ORDER_MARK})(?:[^"\r\n]++|"[^"]*+"|\r(?!\n)|")++'
 _FIELD = r'((?:"(?:[^"]++|"")*+")?+[^\Q%1$s\E]*+)\Q%1$s\E'
 
 
@@ -46,7 +46,8 @@ def csv_records(
     more fields than its header cannot be aligned and comes with its text in ``overlong_record``.
     """
     split = F.when(has_csv_suffix(), F.regexp_extract_all("csv_text", F.lit(_RECORD), 0))
-    header = F.transform(_fields(F.get("records", 0)), _unquoted)
+    separator = F.when(F.length("field_sep") == 1, F.col("field_sep")).otherwise(",")
+    header = F.transform(fields_of(F.get("records", 0), separator), unquoted)
     layout = {"indexes": field_indexes(F.col("header"), columns, specs), "width": F.size("header")}
     records = (
         csv_files.withColumn("records", once(split))
@@ -54,12 +55,12 @@ def csv_records(
         .withColumns(layout)
         .selectExpr("file_id", "field_sep", *layout, "posexplode_outer(records) AS (pos, record)")
     )
-    values = F.transform("indexes", lambda index: _unquoted(F.get("fields", index)))
+    values = F.transform("indexes", lambda index: unquoted(F.get("fields", index)))
     return (
         spread(records, "file_id", "pos")
-        .withColumn("fields", once(_fields(F.col("record"))))
+        .withColumn("fields", once(fields_of(F.col("record"), separator)))
         .withColumn("values", once(values))
-        .withColumn("header", F.when(F.col("pos") == 0, F.transform("fields", _unquoted)))
+        .withColumn("header", F.when(F.col("pos") == 0, F.transform("fields", unquoted)))
         .selectExpr(
             "file_id",
             "coalesce(pos, 0L) AS record_no",
@@ -70,12 +71,13 @@ def csv_records(
     )
 
 
-def _fields(record: Column) -> Column:
+def fields_of(record: Column, separator: Column) -> Column:
     """The fields of a record, still quoted."""
-    separator = F.when(F.length("field_sep") == 1, F.col("field_sep")).otherwise(",")
     return F.regexp_extract_all(F.concat(record, separator), F.format_string(_FIELD, separator), 1)
 
 
-def _unquoted(field: Column) -> Column:
+def unquoted(field: Column) -> Column:
+    """Null if it is empty. A field with text after its closing quote stays as it is."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)

@@ -13,23 +13,17 @@ from tablegate.functions.numbers import is_number_text, parse_number
 from tablegate.rulebook import ColumnSpec
 from tablegate.session import one_row
 from tablegate.sources import files
-from tablegate.sources.large_csv import read_in_splits
-from tablegate.sources.splits import spread
+from tablegate.sources.csv_file import read_csv
 from tablegate.sources.workbooks import read_sheet
-from tablegate.sources.workspace import stage
-
-# A larger CSV file is shared among tasks, which costs a shuffle of its lines.
-MAX_CSV_BYTES_PER_TASK = 2**30
 
 
 @dataclass(frozen=True)
 class ReadOptions:
-    """How to read a release. CSV is read faster without ``multiline``, if no field spans lines."""
+    """How to read a release."""
 
     id_column: str = "row_id"
     delimiter: str = ","
     encoding: str = "UTF-8"
-    multiline: bool = True
     sheet: int | str = 0
 
 
@@ -51,9 +45,8 @@ def read_table(
         case ".parquet":
             return _with_id(spark.read.parquet(path), options.id_column)
         case ".csv":
-            # Parsed once and kept as Parquet, since most passes of a suite need only a few columns.
-            numbered = _with_id(_read_csv(spark, path, options), options.id_column)
-            return _with_numbers(stage(spread(numbered, options.id_column)), numeric_columns)
+            rows = read_csv(spark, path, options.delimiter, options.encoding, options.id_column)
+            return _with_numbers(_with_id(rows, options.id_column), numeric_columns)
         case ".xlsx":
             sheet = read_sheet(spark, path, options.sheet, options.id_column)
             return _with_numbers(_with_id(sheet, options.id_column), numeric_columns)
@@ -69,33 +62,6 @@ def with_proper_names(rows: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame
     return rows.toDF(*one_row(rows.sparkSession).select(resolved).first()[0])
 
 
-def _read_csv(spark: SparkSession, path: str, options: ReadOptions) -> DataFrame:
-    reader = spark.read.options(
-        header=True,
-        sep=options.delimiter,
-        encoding=options.encoding,
-        multiLine=options.multiline,
-        escape='"',
-    )
-    rows = reader.csv(path)
-    if rows.columns and rows.columns[-1].endswith("\r"):
-        # Spark goes by the first line break that it meets, even by one inside a quoted name.
-        rows = reader.csv(path, lineSep="\r\n")
-    if not _needs_splitting(spark, path, options):
-        return rows
-    records = read_in_splits(spark, path, rows.columns, options.delimiter, position="_position")
-    if options.id_column in rows.columns:
-        return records.drop("_position")
-    return records.withColumnRenamed("_position", options.id_column)
-
-
-def _needs_splitting(spark: SparkSession, path: str, options: ReadOptions) -> bool:
-    if not options.multiline or options.encoding.upper() not in ("UTF-8", "UTF8"):
-        return False
-    listing = spark.read.format("binaryFile").load(path)
-    return not listing.where(F.col("length") > MAX_CSV_BYTES_PER_TASK).isEmpty()
-
-
 def _with_id(rows: DataFrame, name: str) -> DataFrame:
     row_id = as_column(name) if name in rows.columns else F.monotonically_increasing_id()
     return rows.withColumn(name, row_id.cast("bigint"))
