@@ -1,97 +1,53 @@
-"""The cells of one sheet of an .xlsx workbook, which is a zip file of XML parts (ECMA-376)."""
+"""Taking the XML of one sheet out of an .xlsx workbook, which is a zip file of parts."""
 
 import io
 import posixpath
-import re
 import zipfile
 import zlib
-from collections.abc import Iterator
 from xml.etree import ElementTree
+from xml.parsers import expat
 
-UNREADABLE = (
+import pyarrow as pa
+
+PARTS_TYPE = "error string, sheet string, strings string"
+_DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    expat.ExpatError,
     ElementTree.ParseError,
     EOFError,
     LookupError,
     RuntimeError,
     ValueError,
 )
+_PARTS = pa.struct(dict.fromkeys(["error", "sheet", "strings"], pa.string()))
 
-# How a workbook spells the control characters that XML forbids, and an underscore before an x.
-_ESCAPE = re.compile("_x(00[0-9A-Fa-f]{2})_")
-
-
-def read_cells(content: bytes, sheet: int | str) -> tuple[list[dict], list[dict[int, str]]]:
-    """A sheet's header fields, and each non-empty row below them as text by column index.
-
-    The sheet is chosen by its position from 0 or by its name. A column that holds no text has the
-    field type float64, any other has object.
-    """
-    with zipfile.ZipFile(io.BytesIO(content)) as book:
-        rows = _rows(book, sheet)
-        if not (names := next(rows, ({}, set()))[0]):
-            raise ValueError("the sheet is empty")
-        records, with_text = [], set()
-        for cells, text_columns in rows:
-            records.append(cells)
-            with_text |= text_columns
-    header = [
-        {"field_name": names.get(i), "field_type": "object" if i in with_text else "float64"}
-        for i in range(max(names) + 1)
-    ]
-    return header, records
 
+def sheet_parts(contents: pa.Array, sheets: pa.Array) -> pa.Array:
+    """For each workbook its parts, or the error that makes it unreadable."""
 
-def _rows(book: zipfile.ZipFile, sheet: int | str) -> Iterator[tuple[dict[int, str], set[int]]]:
-    shared = []
-    if "xl/sharedStrings.xml" in book.namelist():
-        shared = [
-            _text(item) for item in ElementTree.parse(book.open("xl/sharedStrings.xml")).getroot()
-        ]
-    for _, row in ElementTree.iterparse(book.open(_sheet_part(book, sheet))):
-        if not row.tag.endswith("}row"):
-            continue
-        cells, text_columns, index = {}, set(), -1
-        for cell in row:
-            index = _column_index(cell.get("r")) if cell.get("r") else index + 1
-            kind = cell.get("t", "n")
-            stored = next((part for part in cell if part.tag.endswith(("}v", "}is"))), None)
-            if stored is None:
-                continue
-            value = _text(stored) if kind == "inlineStr" else stored.text
-            if value := shared[int(value)] if kind == "s" and value else value:
-                cells[index] = value
-                if kind != "n":
-                    text_columns.add(index)
-        row.clear()
-        if cells:
-            yield cells, text_columns
+    def parts(content: bytes | None, sheet: int | str | None) -> tuple:
+        try:
+            return None, *_unpack(content or b"", sheet or 0)
+        except _DAMAGE as error:
+            return f"{type(error).__name__}: {error}", None, None
 
+    return pa.array(list(map(parts, contents.to_pylist(), sheets.to_pylist())), _PARTS)
 
-def _sheet_part(book: zipfile.ZipFile, sheet: int | str) -> str:
-    sheets = ElementTree.parse(book.open("xl/workbook.xml")).findall("{*}sheets/{*}sheet")
-    chosen = [s for position, s in enumerate(sheets) if sheet in (position, s.get("name"))]
-    if not chosen:
-        raise ValueError(f"the workbook has no sheet {sheet!r}")
-    links = ElementTree.parse(book.open("xl/_rels/workbook.xml.rels")).getroot()
-    targets = {link.get("Id"): link.get("Target") for link in links}
-    [link_id] = [value for name, value in chosen[0].items() if name.endswith("}id")]
-    return posixpath.normpath(posixpath.join("/xl", targets[link_id])).lstrip("/")
 
-
-def _text(item: ElementTree.Element) -> str:
-    """A plain or rich string, without its phonetic hints and with its escapes decoded."""
-    text = "".join(
-        part.text or "" if part.tag.endswith("}t") else part.findtext("{*}t", "")
-        for part in item
-        if part.tag.endswith(("}t", "}r"))
-    )
-    return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
-
-
-def _column_index(cell_name: str) -> int:
-    number = 0
-    for letter in cell_name.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number - 1
+def _unpack(content: bytes, sheet: int | str) -> list[str]:
+    """The XML of a sheet and of the shared strings, each checked to be whole."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        tabs = ElementTree.parse(book.open("xl/workbook.xml")).findall("{*}sheets/{*}sheet")
+        chosen = [tab for position, tab in enumerate(tabs) if sheet in (position, tab.get("name"))]
+        if not chosen:
+            raise ValueError(f"the workbook has no sheet {sheet!r}")
+        links = ElementTree.parse(book.open("xl/_rels/workbook.xml.rels")).getroot()
+        targets = {link.get("Id"): link.get("Target", "") for link in links}
+        [link_id] = [value for name, value in chosen[0].items() if name.endswith("}id")]
+        part = posixpath.normpath(posixpath.join("/xl", targets[link_id])).lstrip("/")
+        strings = "xl/sharedStrings.xml"
+        parts = book.read(part), book.read(strings) if strings in book.namelist() else b"<sst/>"
+    for xml in parts:
+        expat.ParserCreate().Parse(xml, True)
+    return [xml.decode() for xml in parts]

@@ -9,11 +9,11 @@ from tablegate import register
 from tablegate.checks.dataset import Dataset
 from tablegate.checks.evaluation import passed
 from tablegate.functions.columns import literal
-from tablegate.functions.headers import first_present
+from tablegate.functions.headers import field_indexes, first_present
 from tablegate.functions.numbers import is_number_text
 from tablegate.functions.text import without_white_space
 from tablegate.plans.suite import Suite
-from tablegate.rulebook import ColumnSpec, spellings_of
+from tablegate.rulebook import ColumnSpec
 from tablegate.sources.csv_text import csv_records, has_csv_suffix
 from tablegate.sources.store import ReplacedTable
 from tablegate.sources.workbooks import sheet_records
@@ -66,20 +66,27 @@ def gate_csv(csv_files: DataFrame, specs: Sequence[ColumnSpec], output: str) ->
     return ReplacedTable(csv_files.sparkSession, f"{output}/results", "json").replace(results)
 
 
-def validate_workbooks(
-    workbooks: DataFrame, suite: Suite, key: str = "path", sheet: int | str = 0
-) -> DataFrame:
-    """Run the suite on one sheet of each workbook, given by its ``key`` and binary ``content``.
+def ingest_workbooks(workbooks: DataFrame, specs: Sequence[ColumnSpec], output: str) -> DataFrame:
+    """Read the chosen sheet of all workbooks into ``records`` with the register's columns.
 
-    Spark's ``binaryFile`` source reads a folder in this form. The schema check sees each header as
-    it was delivered, and the other checks see the columns under their proper names. Returns the
-    findings with ``workbook_passed``; a workbook that cannot be read has the one finding
-    ``unreadable`` and stops no other.
+    A workbook is a row of (file_id, file_name, sheet_name, content). One that cannot be read stops
+    no other, and is listed in ``unreadable`` with the reason.
     """
-    spellings = spellings_of(register.COLUMNS, suite.rulebook.column_specs)
-    cells = (f"values[{i}] AS {name}" for i, name in enumerate(register.COLUMNS))
-    sheets = sheet_records(workbooks, key, sheet, spellings)
-    records = stage(sheets.selectExpr("*", *cells).drop("values"))
+    spark, records = workbooks.sparkSession, _workbook_records(workbooks, specs)
+    reasons = records.where("error IS NOT NULL").selectExpr("file_id", "error AS reason")
+    ReplacedTable(spark, f"{output}/unreadable").replace(reasons)
+    rows = records.where("record_no > 0").select("file_id", "record_no", *register.COLUMNS)
+    return ReplacedTable(spark, f"{output}/records").replace(rows)
+
+
+def validate_workbooks(workbooks: DataFrame, suite: Suite) -> DataFrame:
+    """Run the suite on the whole chosen sheet of each workbook, given as for ``ingest_workbooks``.
+
+    The schema check sees each header as it was delivered, and the other checks see the columns
+    under their proper names. Returns the findings with ``workbook_passed``; a workbook that cannot
+    be read has the one finding ``unreadable`` and stops no other.
+    """
+    records, key = _workbook_records(workbooks, suite.rulebook.column_specs), "file_id"
     heads = records.where("record_no = 0")
     data = Dataset(
         records.where("record_no > 0").select(key, "record_no", *register.COLUMNS),
@@ -98,3 +105,19 @@ def validate_workbooks(
     )
     findings = suite.findings(data, samples=False).select(reading.columns)
     return findings.union(reading).withColumn("workbook_passed", passed(key))
+
+
+def _workbook_records(workbooks: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:
+    is_xlsx = F.col("file_name").rlike(r"(?i)\.xlsx\z").eqNullSafe(True)
+    refused = workbooks.where(~is_xlsx).selectExpr(
+        "file_id", "0L AS record_no", "'the name does not end in .xlsx' AS error"
+    )
+    records = sheet_records(
+        workbooks.where(is_xlsx),
+        "file_id",
+        F.col("sheet_name"),
+        pick=lambda header: field_indexes(header, register.COLUMNS, specs),
+    )
+    cells = (f"values[{place}] AS {name}" for place, name in enumerate(register.COLUMNS))
+    named = records.selectExpr("*", *cells).drop("values")
+    return stage(named.unionByName(refused, allowMissingColumns=True))

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.plans import deliveries, raw_files
+from tablegate.plans.suite import Suite
 from tablegate.queries.tables import Tables
-from tablegate.sources.workspace import new_folder
+from tablegate.sources.workspace import output_folder
 
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content checks on every delivered file at once, with findings and a verdict per file."""
-    tables, output = Tables(spark, data_dir), new_folder(spark, "validate_uploads")
+    tables, output = Tables(spark, data_dir), output_folder(spark, "validate_uploads")
     return deliveries.validate_each(tables.lines, tables.rulebook, output).select(
         "upload_id", "check_name", "rule_name", "channel", "severity", "n", "upload_passed"
     )
@@ -17,28 +18,40 @@ def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_strict_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delivered lines, parsed, against the strict rules; any breach closes the gate."""
-    output = new_folder(spark, "validate_strict_profile")
+    output = output_folder(spark, "validate_strict_profile")
     return deliveries.validate_strictly(Tables(spark, data_dir).lines, output).summary
 
 
 def normalize_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines as a clean table: trimmed text in form NFC, and numeric coordinates."""
-    output = new_folder(spark, "normalize_uploads")
+    output = output_folder(spark, "normalize_uploads")
     return deliveries.normalize(Tables(spark, data_dir).lines, output)
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV files with differing headers and separators as one table with the proper column names."""
-    tables, output = Tables(spark, data_dir), new_folder(spark, "ingest_csv_files")
+    tables, output = Tables(spark, data_dir), output_folder(spark, "ingest_csv_files")
     return raw_files.ingest_csv(tables.csv_files, tables.rulebook.column_specs, output)
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV file judged as unreadable, failed or passed, with an exit code and its faults."""
-    tables, output = Tables(spark, data_dir), new_folder(spark, "validate_csv_files")
+    tables, output = Tables(spark, data_dir), output_folder(spark, "validate_csv_files")
     return raw_files.gate_csv(tables.csv_files, tables.rulebook.column_specs, output)
 
 
+def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chosen sheet of every spreadsheet as one table with the proper column names."""
+    tables, output = Tables(spark, data_dir), output_folder(spark, "ingest_workbooks")
+    return raw_files.ingest_workbooks(tables.workbooks, tables.rulebook.column_specs, output)
+
+
+def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings of all nine checks on the chosen sheet of each spreadsheet, and its verdict."""
+    tables = Tables(spark, data_dir)
+    return raw_files.validate_workbooks(tables.workbooks, Suite(tables.rulebook))
+
+
 def missing_rates_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's share of missing values per column, against the declared limits."""
     tables = Tables(spark, data_dir, light=True)

@@ -45,6 +45,10 @@ class Tables:
     def csv_files(self) -> DataFrame:
         return self._read("csv_files", "file_id")
 
+    @cached_property
+    def workbooks(self) -> DataFrame:
+        return self._read("workbooks", "file_id")
+
     @cached_property
     def reports(self) -> DataFrame:
         return self._read("run_reports", "report_id")

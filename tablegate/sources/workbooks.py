@@ -1,63 +1,87 @@
-"""Spreadsheet workbooks as rows. Each is unpacked by one task; a sheet has at most 2**20 rows."""
+"""Spreadsheet workbooks (ECMA-376) as rows.
 
-from collections.abc import Iterator, Sequence
-from itertools import islice
+A workbook is a zip file of XML parts. Python only takes out the two parts that are needed; rows,
+cells and shared strings are read by Spark expressions. A zip file cannot be split, so each workbook
+is one task's work, and a sheet has at most 2**20 rows.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tablegate.functions.columns import quoted
-from tablegate.functions.headers import HEADER_TYPE
+from tablegate.functions.columns import once
 from tablegate.kernels import xlsx
 from tablegate.sources.workspace import stage
 
-_RECORD = f"record_no bigint, header_fields {HEADER_TYPE}, error string, values array<string>"
-_BATCH_ROWS = 10_000
+_MAX_ROWS, _MAX_COLUMNS = 2**20, 2**14
+_RICH_TEXT = "struct<t: string, r: array<struct<t: string>>>"
+_ROW = f"_r string, c array<struct<_r: string, _t: string, v: string, `is`: {_RICH_TEXT}>>"
+_VERBATIM = {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true"}
+
+
+def read_workbook_files(spark: SparkSession, path: str, sheet_name: str | None = None) -> DataFrame:
+    """The files below a path as (file_id, file_name, sheet_name, content); ids are hashed paths."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(
+        F.xxhash64("path").alias("file_id"),
+        F.col("path").alias("file_name"),
+        F.lit(sheet_name).cast("string").alias("sheet_name"),
+        "content",
+    )
 
 
 def sheet_records(
     workbooks: DataFrame,
     key: str,
-    sheet: int | str = 0,
-    spellings: Sequence[Sequence[str]] | None = None,
+    sheet: Column | int | str = 0,
+    pick: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """One sheet of each workbook, given as ``key`` and binary ``content``, record by record.
 
-    Record 0 has the ``header_fields``, or the ``error`` that makes the workbook unreadable. The
-    others have ``values``: all cells, or for each list of ``spellings`` the cell under the first of
-    those names that the header has.
+    The sheet is chosen by its position from 0 or by its name; a null or empty name is the first.
+    Record 0 has the ``header_fields`` of row 1, or the ``error`` that makes the workbook
+    unreadable. A field's type is float64 if its column holds no text, and otherwise object. The
+    rows from 2 to the last with a value are the records from 1, with ``values`` as text: one for
+    each field, or for each of the places from 0 that ``pick`` finds in the header's names.
     """
-    schema = StructType([workbooks.schema[key], *StructType.fromDDL(_RECORD)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def records(name: object, content: bytes | None) -> Iterator[dict]:
-        try:
-            header, rows = xlsx.read_cells(content or b"", sheet)
-        except xlsx.UNREADABLE as error:
-            yield {key: name, "record_no": 0, "error": f"{type(error).__name__}: {error}"}
-            return
-        yield {key: name, "record_no": 0, "header_fields": header}
-        names = [field["field_name"] for field in header]
-        indexes = range(len(names))
-        if spellings is not None:
-            indexes = [next((names.index(n) for n in s if n in names), None) for s in spellings]
-        for number, cells in enumerate(rows, 1):
-            yield {key: name, "record_no": number, "values": [cells.get(i) for i in indexes]}
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (pair for batch in batches for pair in zip(*batch.columns))
-        stream = (r for name, content in pairs for r in records(name.as_py(), content.as_py()))
-        while chunk := list(islice(stream, _BATCH_ROWS)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
-
-    return workbooks.select(key, "content").mapInArrow(unpack, schema)
+    unpack = F.arrow_udf(xlsx.sheet_parts, xlsx.PARTS_TYPE)
+    parts = workbooks.select(key, once(unpack("content", F.lit(sheet))).alias("parts"))
+    strings = F.transform(_elements("parts.strings", "si", _RICH_TEXT), _plain_text)
+    rows = _numbered(_elements("parts.sheet", "row", _ROW), lambda name: name.try_cast("int"))
+    filled = F.filter(
+        F.transform(rows, lambda row: row.withField("item", _cells(row["item"]["c"]))),
+        lambda row: (F.size(row["item"]) > 0) & row["no"].between(1, _MAX_ROWS),
+    )
+    first = F.expr("if(get(rows, 0).no = 1, rows[0].item, NULL)")
+    with_text = F.expr("filter(flatten(filter(rows, r -> r.no > 1).item), c -> c.is_text).no")
+
+    def field(name: Column, place: Column) -> Column:
+        kind = F.when(F.array_contains("with_text", place + 1), "object").otherwise("float64")
+        return F.struct(name.alias("field_name"), kind.alias("field_type"))
+
+    # A row also stands for the empty ones before it.
+    spans = F.expr("transform(rows, (r, i) -> struct(ifnull(get(rows, i - 1).no, 0) AS after, r))")
+    return (
+        parts.withColumn("strings", once(strings))
+        .select(key, "parts.error", once(filled).alias("rows"))
+        .withColumn("header", once(_texts_at(first, _places(F.array_max(first["no"])))))
+        .withColumn("picked", once(pick(F.col("header")) if pick else _places(F.size("header"))))
+        .withColumn("with_text", once(F.array_distinct(with_text)))
+        .select("*", F.inline_outer(F.when(F.isnotnull("header"), spans)))
+        .drop("rows")
+        .withColumn("no", F.expr("explode_outer(sequence(least(after + 1, r.no), r.no))"))
+        .select(
+            key,
+            F.expr("ifnull(no - 1L, 0) AS record_no"),
+            F.expr("nvl2(header, NULL, ifnull(error, 'row 1 of the sheet is empty')) AS error"),
+            F.when(F.col("no") == 1, F.transform("header", field)).alias("header_fields"),
+            F.when(F.expr("no = r.no"), _texts_at("r.item", F.col("picked"))).alias("values"),
+        )
+    )
 
 
 def read_sheet(spark: SparkSession, path: str, sheet: int | str, id_column: str) -> DataFrame:
-    """One sheet of one workbook as text columns, numbered in ``id_column`` unless it has that."""
+    """One sheet of one workbook as text columns, numbered from 0 unless it has ``id_column``."""
     workbook = spark.read.format("binaryFile").load(path)
     if len(workbook.inputFiles()) != 1:
         raise ValueError(f"{path} is not one workbook")
@@ -67,7 +91,88 @@ def read_sheet(spark: SparkSession, path: str, sheet: int | str, id_column: str)
         raise ValueError(f"cannot read {path}: {head['error']}")
 
     names = [field["field_name"] for field in head["header_fields"]]
-    columns = {name: f"values[{names.index(name)}]" for name in names if name}
-    columns.setdefault(id_column, "record_no")
-    cells = (f"{value} AS {quoted(name)}" for name, value in columns.items())
-    return records.where(F.col("record_no") > 0).selectExpr(*cells)
+    columns = {name: F.get("values", names.index(name)) for name in names if name}
+    columns.setdefault(id_column, F.col("record_no") - 1)
+    return records.where("record_no > 0").select([own.alias(name) for name, own in columns.items()])
+
+
+def _elements(xml: str, tag: str, schema: str) -> Column:
+    """Every element with the tag, parsed. Spark's reader is slow to build long arrays itself."""
+    name = rf"(?:\w+:)?{tag}"
+    texts = F.regexp_extract_all(xml, F.lit(rf"(?s)<{name}\b[^>]*?(?:/>|>.*?</{name}>)"), 0)
+    return F.transform(texts, lambda text: F.from_xml(text, schema, _VERBATIM))
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed only once."""
+    return F.transform(F.array(value), lambda own: use(own))[0]
+
+
+def _numbered(items: Column, number_of: Callable[[Column], Column]) -> Column:
+    """Rows or cells as (no, item). One without a reference follows the one before it."""
+
+    def stated(item: Column, place: Column) -> Column:
+        ahead = (number_of(item["_r"]) - place).alias("ahead")
+        return F.struct(place.alias("place"), ahead, item.alias("item"))
+
+    def completed(entries: Column, known: Column) -> Column:
+        def numbered(entry: Column) -> Column:
+            earlier = F.filter(known, lambda other: other["place"] < entry["place"])
+            ahead = F.coalesce(entry["ahead"], F.array_max(earlier["ahead"]), F.lit(1))
+            return F.struct((entry["place"] + ahead).alias("no"), entry["item"].alias("item"))
+
+        return F.transform(entries, numbered)
+
+    def with_known(entries: Column) -> Column:
+        known = F.filter(entries, lambda entry: entry["ahead"].isNotNull())
+        return _given(known, lambda own: completed(entries, own))
+
+    return _given(F.transform(items, stated), with_known)
+
+
+def _column_number(reference: Column) -> Column:
+    letters = F.lpad(F.btrim(reference, F.lit("0123456789")), 3, "@")
+    return sum((F.ascii(F.substring(letters, 3 - n, 1)) - 64) * 26**n for n in range(3))
+
+
+def _cells(cells: Column) -> Column:
+    """(no, text, is_text) for the cells that have a value; an error is none."""
+
+    def read(entry: Column) -> Column:
+        cell, kind = entry["item"], F.ifnull(entry["item"]["_t"], F.lit("n"))
+        text = (
+            F.when(kind == "s", F.get("strings", cell["v"].try_cast("int")))
+            .when(kind == "inlineStr", _plain_text(cell["is"]))
+            .when(kind != "e", _unescaped(cell["v"]))
+        )
+        return F.struct(entry["no"].alias("no"), text.alias("text"), (kind != "n").alias("is_text"))
+
+    read_cells = F.transform(_numbered(cells, _column_number), read)
+    return F.filter(read_cells, lambda c: (c["text"] != "") & c["no"].between(1, _MAX_COLUMNS))
+
+
+def _places(width: Column) -> Column:
+    return F.sequence(F.lit(0), width - 1)
+
+
+def _texts_at(cells: Column | str, places: Column) -> Column:
+    def text(place: Column) -> Column:
+        return F.get(F.filter(cells, lambda cell: cell["no"] == place + 1), 0)["text"]
+
+    return F.transform(places, text)
+
+
+def _plain_text(rich: Column) -> Column:
+    return _unescaped(F.concat_ws("", rich["t"], rich["r"]["t"]))
+
+
+def _unescaped(text: Column) -> Column:
+    """Workbooks spell control characters, and an underscore that would look like this, _x00HH_."""
+
+    def decoded(part: Column) -> Column:
+        code = F.conv(F.substring(part, 3, 4), 16, 10).cast("int")
+        return F.when(part.startswith("_x"), F.char(code)).otherwise(part)
+
+    parts = F.regexp_extract_all(text, F.lit(r"_x00\p{XDigit}{2}_|_|[^_]++"), 0)
+    plain = F.array_join(F.transform(parts, decoded), "")
+    return F.when(text.contains("_x00"), plain).otherwise(text)
