@@ -138,25 +138,29 @@ def best_matches(
     return answered.drop("n_probes")
 
 
-def similar_trigram_pairs(texts: DataFrame, threshold: float, recall: float = 0.98) -> DataFrame:
+def similar_trigram_pairs(
+    texts: DataFrame, threshold: float, recall: float = 0.98, band_size: int = 6
+) -> DataFrame:
     """Pairs id_a < id_b of distinct texts whose trigram sets have a Jaccard index of ``threshold``.
 
-    The ``similarity`` returned is exact. A pair just at the threshold is found with a chance of
-    about ``recall``, and closer pairs almost surely. Texts without a trigram are left out.
+    The ``similarity`` returned is exact. A pair just at the threshold is found with a chance of at
+    least ``recall``, and closer pairs almost surely; whether it is depends on its two texts alone.
+    Longer bands mean more signatures but fewer chance meetings, which suits billions of texts.
+    Texts without a trigram are left out.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall lie strictly between 0 and 1")
     texts = materialize(texts.select("id", "text")).where(F.length("text") >= 3)
-    # Longer bands hold down the chance meetings per text as the texts grow in number.
-    band_size = max(1, round(math.log(max(texts.count(), 10_000)) / (10 * -math.log(threshold))))
-    n_bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**band_size))
+    # The bands may lose nine tenths of what the recall allows, and the sketches the rest.
+    n_bands = math.ceil(math.log(0.9 * (1 - recall)) / math.log(1 - threshold**band_size))
+    bits, flips = strings.SKETCH_BITS, (1 - threshold) / 2
+    chances = [math.comb(bits, n) * flips**n * (1 - flips) ** (bits - n) for n in range(bits + 1)]
+    max_bits = int(np.searchsorted(np.cumsum(chances), 1 - 0.1 * (1 - recall)))
 
     @F.arrow_udf(strings.SIGNED_TYPE)
     def sign(text: pa.Array) -> pa.Array:
         return strings.minhash_signatures(text, n_bands, band_size)
 
-    expected_bits = strings.SKETCH_BITS * (1 - threshold) / 2
-    max_bits = int(expected_bits + 4 * math.sqrt(expected_bits))
     signed = materialize(_signed_by(texts, sign("text")).drop("text"))
     candidates = _close_pairs(signed, None, ["id"], lambda a, b: np.full_like(a + b, max_bits))
 

@@ -1,12 +1,14 @@
 """Linking records to the register without their codes, by a model learned from two releases.
 
-Each of a few match keys, from the whole record down to a single field, proposes the first register
-row that agrees in it. A record thus has a handful of candidates however common its name or its
-point is. A logistic model then weighs how well each field agrees.
+Each of a few match keys, from the whole record down to a single field, proposes every register row
+that agrees in it. A key that very many rows hold is narrowed by each further field in turn, and
+what is still crowded after that is joined in tiles. A logistic model then weighs how well each
+field agrees.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,20 +18,23 @@ from tablegate import register
 from tablegate.functions.columns import literal
 from tablegate.functions.geo import WORLD, distance_km
 from tablegate.functions.text import digits_only, folded, trimmed
-from tablegate.operators.skew import look_up, suffixed, tiled_join
+from tablegate.operators.skew import attach, look_up, suffixed, tiled_join
 from tablegate.sources.store import ReplacedTable
 from tablegate.sources.workspace import materialize
 
 _MATCH_KEYS = (
     ("record",),
-    ("name", "address", "lat", "lon"),
-    ("name", "lat", "lon"),
+    ("name", "address", "point"),
+    ("name", "point"),
     ("name", "town"),
     ("address", "town"),
     ("phone", "town"),
-    ("lat", "lon"),
+    ("point",),
     ("name",),
 )
+_NARROWING_FIELDS = ("name", "point", "town", "address", "phone", "services", "source")
+_NARROWINGS = 2
+CROWDED_HOLDERS = 20
 
 # The highest level of agreement of each field. Level 0 means that a side lacks the field.
 _LEVELS = {"name": 5, "point": 4, "town": 2, "address": 2, "phone": 2, "services": 2, "source": 2}
@@ -44,25 +49,29 @@ class Linker:
 
     entries: DataFrame
     holders: DataFrame
+    crowded: Sequence[DataFrame]
     bias: float
     weights: Mapping[str, Sequence[float]]
 
     @classmethod
     def train(cls, prior: DataFrame, current: DataFrame) -> "Linker":
         """Index the current release, and learn by linking the prior one, with row_id as truth."""
-        entries = materialize(_records(current, ["row_id"]))
-        keys = _match_keys(entries, ["row_id"])
-        holders = materialize(keys.groupBy("key").agg(F.min("row_id").alias("matched_row_id")))
+        entries = _distinct_records(current)
+        keys, crowded = _match_keys(entries, ["row_id"]), []
+        for _ in range(_NARROWINGS):
+            counts = keys.groupBy("key").count()
+            crowded.append(materialize(counts.where(F.col("count") > CROWDED_HOLDERS)))
+            keys = _narrowed(keys, crowded[-1])
+        holders = keys.selectExpr("key", "row_id AS matched_row_id")
 
         # Copies of a record all find the first of them. Counted one by one, a large group of copies
         # would teach the model that perfect agreement is a bad sign.
-        records = _records(prior, ["row_id"])
-        examples = records.groupBy(records.columns[1:]).agg(F.min("row_id").alias("row_id"))
-        pairs = _compared(materialize(examples), ["row_id"], entries, holders)
+        pairs = _compared(_distinct_records(prior), ["row_id"], entries, holders, crowded)
         # There are only a few thousand combinations of levels, and they are all the fit needs.
         n_true = F.count_if(F.col("row_id") == F.col("matched_row_id"))
         patterns = pairs.groupBy(*_LEVELS).agg(F.count("*"), n_true).collect()
-        return cls(entries, holders, *_fit(np.reshape(sorted(patterns), (-1, len(_LEVELS) + 2))))
+        fitted = _fit(np.reshape(sorted(patterns), (-1, len(_LEVELS) + 2)))
+        return cls(entries, holders, crowded, *fitted)
 
     def link(self, rows: DataFrame, ids: Sequence[str], min_confidence: float = 0.5) -> DataFrame:
         """The ``ids`` of each row with its matched_row_id and confidence, or nulls."""
@@ -70,7 +79,7 @@ class Linker:
         log_odds = sum(F.get(literal(w, "array<double>"), name) for name, w in self.weights.items())
         merit = F.struct("confidence", sum(map(F.col, _LEVELS)), -F.col("matched_row_id"))
         best = (
-            _compared(records, ids, self.entries, self.holders)
+            _compared(records, ids, self.entries, self.holders, self.crowded)
             .withColumn("confidence", 1 / (1 + F.exp(-log_odds - self.bias)))
             .groupBy(*ids)
             .agg(
@@ -132,23 +141,51 @@ def _records(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
     )
 
 
+def _distinct_records(release: DataFrame) -> DataFrame:
+    """Rows that the model cannot tell apart, each with the lowest of their ids."""
+    records = _records(release, ["row_id"])
+    return materialize(records.groupBy(records.columns[1:]).agg(F.min("row_id").alias("row_id")))
+
+
 def _match_keys(records: DataFrame, ids: Sequence[str]) -> DataFrame:
-    def key(number: int, fields: Sequence[str]) -> str:
-        given = " AND ".join(f"{name} IS NOT NULL" for name in fields)
-        return f"if({given}, xxhash64({number}, {', '.join(fields)}), NULL)"
+    """A ``key`` is the exclusive or of its fields' hashes, and ``spare`` has those of the rest."""
+
+    def hashed(field: str) -> str:
+        columns = ("lat", "lon") if field == "point" else (field,)
+        return f"nvl2({columns[0]}, xxhash64('{field}', {', '.join(columns)}), NULL)"
+
+    def key(fields: Sequence[str]) -> str:
+        spare = ", ".join(hashed(field) for field in _NARROWING_FIELDS if field not in fields)
+        return f"struct({' ^ '.join(map(hashed, fields))} AS key, array({spare}) AS spare)"
 
-    keys = ", ".join(key(number, fields) for number, fields in enumerate(_MATCH_KEYS))
     identifiable = records.where(
         "coalesce(name, string(lat), string(address), string(phone)) IS NOT NULL"
     )
-    return identifiable.selectExpr(*ids, f"explode(array({keys})) AS key").where("key IS NOT NULL")
+    keys = f"inline(array({', '.join(map(key, _MATCH_KEYS))}))"
+    return identifiable.selectExpr(*ids, keys).where("key IS NOT NULL")
+
+
+def _narrowed(keys: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Replace each crowded key by one for each of its spare fields."""
+    return materialize(
+        attach(keys, crowded, ["key"], "count", keep_unmatched=True)
+        .withColumn("part", F.expr("explode(nvl2(count, array_compact(spare), array(0L)))"))
+        .withColumns({"key": F.expr("key ^ part"), "spare": F.expr("array_remove(spare, part)")})
+        .select(keys.columns)
+        .distinct()
+    )
 
 
 def _compared(
-    records: DataFrame, ids: Sequence[str], entries: DataFrame, holders: DataFrame
+    records: DataFrame,
+    ids: Sequence[str],
+    entries: DataFrame,
+    holders: DataFrame,
+    crowded: Sequence[DataFrame],
 ) -> DataFrame:
     """Each record with each of its candidates, as the level to which every field agrees."""
-    proposed = tiled_join(_match_keys(records, ids), holders, "key")
+    keys = reduce(_narrowed, crowded, _match_keys(records, ids)).drop("spare")
+    proposed = tiled_join(keys, holders, "key")
     candidates = proposed.groupBy(*ids).agg(F.collect_set("matched_row_id").alias("candidates"))
     wanted = materialize(
         suffixed(records, "_a", ids)
