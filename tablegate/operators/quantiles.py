@@ -10,6 +10,7 @@ from tablegate.operators.ordering import total, with_folds
 from tablegate.operators.skew import attach, hottest
 from tablegate.session import shuffle_width
 from tablegate.sources.splits import for_sketching
+from tablegate.sources.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 
@@ -112,15 +113,22 @@ def with_fences(quartiles: DataFrame, factor: float) -> DataFrame:
     )
 
 
+def exact_fences(
+    cells: DataFrame, by: Sequence[str] = (), factor: float = 3.0, min_values: int = 10
+) -> DataFrame:
+    """n_values and the fences of each group and ``column_name`` that has enough values."""
+    quartiles = exact_quantiles(cells, by, QUARTILES).where(F.col("n_values") >= min_values)
+    return with_fences(quartiles, factor).drop("q1", "q3")
+
+
 def outlying_cells(
     cells: DataFrame, by: Sequence[str] = (), factor: float = 3.0, min_values: int = 10
 ) -> DataFrame:
     """The cells strictly outside the exact fences of their ``column_name`` within their group."""
-    keys = [*by, "column_name"]
-    quartiles = exact_quantiles(cells, by, QUARTILES).where(F.col("n_values") >= min_values)
-    fences = with_fences(quartiles, factor).drop("q1", "q3")
+    keys, fences = [*by, "column_name"], exact_fences(cells, by, factor, min_values)
     if by:
-        return attach(cells, fences, keys, "n_values").where(_is_outside())
+        # The join reads the fences twice, for the hot groups and for the rest.
+        return attach(cells, materialize(fences), keys, "n_values").where(_is_outside())
     # Without groups there is one row of fences for each column.
     return cells.join(F.broadcast(fences), keys).where(_is_outside())
 

@@ -20,7 +20,9 @@ def fingerprint_uploads(lines: DataFrame, output: str) -> DataFrame:
 
 def verify_resends(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     """For each upload that claims to repeat another, the rows that only one of the two has."""
-    members = _line_digests(lines).select("upload_id", F.unhex("row_digest")).toDF("id", "item")
+    concerned = _claims(uploads).selectExpr("explode(array(upload_id, resend_of)) AS upload_id")
+    digests = _line_digests(lines.join(concerned.distinct(), "upload_id", "left_semi"))
+    members = digests.select("upload_id", F.unhex("row_digest")).toDF("id", "item")
     return multiset_differences(members, _claims(uploads).toDF("id", "other_id")).selectExpr(
         "id AS upload_id",
         "other_id AS resend_of",

@@ -123,9 +123,14 @@ class UploadCompleteness(Monitor):
 
     LINE_COLUMNS = (*_LINE_KEY, "received_at")
 
+    # The history is stored in this many parts, which take turns with ranges of this many ids. A
+    # batch rereads only the parts that it touches.
+    _PARTS, _IDS_PER_RANGE = 1024, 4096
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._events = KeyedTable(spark, f"{path}/events", ["upload_id", "received_at", "batch"])
+        keys = ["part", "upload_id", "received_at", "batch"]
+        self._events = KeyedTable(spark, f"{path}/events", keys, partition_by=["part"])
         self._statuses = KeyedTable(spark, f"{path}/statuses", ["upload_id"])
 
     def result(self) -> DataFrame:
@@ -142,9 +147,10 @@ class UploadCompleteness(Monitor):
 
     def _updated(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's events, and judge the uploads that it touches from all of theirs."""
-        self._events.upsert(_per_moment(events).withColumn("batch", F.lit(batch_id)), batch_id)
-        touched = self._events.read_batch(batch_id).select("upload_id").distinct()
-        moments = _per_moment(self._events.read(only_keys=touched))
+        part = F.expr(f"pmod(upload_id DIV {self._IDS_PER_RANGE}, {self._PARTS})")
+        stored = _per_moment(events).withColumns({"part": part, "batch": F.lit(batch_id)})
+        self._events.upsert(stored, batch_id)
+        moments = _per_moment(self._history(batch_id))
         minute = F.expr("timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', received_at)")
         counted = with_folds(
             moments.withColumn("slab", minute),
@@ -171,6 +177,13 @@ class UploadCompleteness(Monitor):
             .drop("expected")
         )
 
+    def _history(self, batch_id: int) -> DataFrame:
+        """All stored events of the uploads that a batch has touched."""
+        batch = self._events.read_batch(batch_id)
+        parts = [row.part for row in batch.select("part").distinct().collect()]
+        events = self._events.read(only_keys=batch.select("upload_id").distinct())
+        return events.where(F.col("part").isin(parts))
+
 
 def _per_moment(events: DataFrame) -> DataFrame:
     return events.groupBy("upload_id", "received_at").agg(

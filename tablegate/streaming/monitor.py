@@ -22,6 +22,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = threading.Lock()
 
 
@@ -32,13 +33,20 @@ class Monitor(ABC):
         self.spark = spark
         self.path = path
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume: at an interval like "1 minute", or just for what has arrived by now."""
+    def start(
+        self, *streams: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume: at an interval like "1 minute", or just for what has arrived by now.
+
+        The first start fixes the number of ``state_partitions`` for good, so choose it for the keys
+        that will ever be seen. By default it is the session's shuffle partitions, if they are set,
+        or else its cores: each partition is a database, and they are never merged at run time.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(*streams).option("checkpointLocation", f"{self.path}/checkpoint")
-        # State partitions are never merged at run time, and each of them is a database.
-        width = {"spark.sql.shuffle.partitions": str(core_count(self.spark))}
-        with _starting, _unless_set(self.spark, _STATE_ON_DISK | width):
+        defaults = _STATE_ON_DISK | {_PARTITIONS: str(core_count(self.spark))}
+        chosen = {_PARTITIONS: str(state_partitions)} if state_partitions else {}
+        with _starting, _configured(self.spark, defaults, chosen):
             return writer.trigger(**trigger).start()
 
     @abstractmethod
@@ -83,13 +91,18 @@ def _unless_stored(is_stored: Callable[[int], bool], store: BatchSink) -> BatchS
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _configured(
+    spark: SparkSession, defaults: Mapping[str, str], chosen: Mapping[str, str]
+) -> Iterator[None]:
     """A query takes a copy of the settings when it starts, so the session gets its own back."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+    own = {key: spark.conf.get(key, None) for key in defaults}
+    for key, value in defaults.items():
+        spark.conf.set(key, chosen.get(key) or own[key] or value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in own.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
