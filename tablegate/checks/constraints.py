@@ -1,6 +1,7 @@
 """Do codes, phones and other declared columns have their format, and are few values missing?"""
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 from tablegate.checks.dataset import Dataset
 from tablegate.checks.formats import format_rule
@@ -20,26 +21,43 @@ def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
             yield format_rule(data, declared)
     for name, max_share in settings.max_missing.items():
         if data.has(name):
+            severity = settings.missing_severities.get(name, "INFO")
             yield RowRule(
                 name=f"missing_{name}",
-                grades=[Grade("info", "INFO", above_share=max_share)],
+                grades=[replace(Grade.of(severity), above_share=max_share)],
                 message=f"{{n}} values are missing, which is over {max_share:.1%} of the rows",
                 column=name,
                 broken=data.is_missing(name),
             )
+    for name, (low, high) in settings.ranges.items():
+        if data.has(name):
+            is_inside = data.number(name).between(low, high).eqNullSafe(True)
+            yield RowRule(
+                name=f"range_{name}",
+                grades=[Grade("error", "MAJOR")],
+                message="{n} values are no number in the declared range",
+                column=name,
+                broken=~data.is_missing(name) & ~is_inside,
+                samples=50,
+                expected=[str(low), str(high)],
+            )
 
 
 def _code_rules(data: Dataset, settings: Settings) -> Iterator[Rule]:
     code = data.text(settings.code_column)
     is_placeholder = code.isin(list(settings.code_placeholders))
+    cleaned = clean_code(code, settings.code_strip_chars)
+    # A malformed code is at least a warning, whatever its severity.
+    channel = "error" if Grade.of(settings.code_severity).channel == "error" else "warning"
     yield RowRule(
         name="code_format",
-        grades=[Grade("error", "MAJOR")],
+        grades=[Grade(channel, settings.code_severity)],
         message="{n} codes do not have the expected format",
         column=settings.code_column,
-        broken=~is_placeholder & ~matches_at_start(clean_code(code), settings.code_pattern),
+        broken=~is_placeholder & ~matches_at_start(cleaned, settings.code_pattern),
         value=code,
         samples=50,
+        expected=[settings.code_pattern],
     )
     yield RowRule(
         name="code_special",
@@ -62,6 +80,7 @@ def _phone_rules(data: Dataset, settings: Settings) -> Iterator[Rule]:
         broken=~matches_at_start(phone, settings.phone_pattern) & ~is_excused,
         value=phone,
         samples=30,
+        expected=[settings.phone_pattern],
     )
     yield RowRule(
         name="phone_empty",

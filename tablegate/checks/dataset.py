@@ -29,7 +29,8 @@ class Dataset:
     and verdict: a million delivered files are checked in the same few passes as one. The ``by``
     columns must not be null. ``headers`` gives each table's ``header_fields`` where those differ
     from the DataFrame's schema. Set ``staged`` if the rows are costly to compute; they are then
-    stored once and not computed for every pass.
+    stored once and not computed for every pass. The coordinates are the first of ``lat_names`` and
+    of ``lon_names`` that the rows have.
     """
 
     def __init__(
@@ -39,6 +40,8 @@ class Dataset:
         by: Sequence[str] = (),
         headers: DataFrame | None = None,
         staged: bool = False,
+        lat_names: Sequence[str] = LAT_NAMES,
+        lon_names: Sequence[str] = LON_NAMES,
     ):
         self.id_column = id_column
         self.by = list(by)
@@ -47,18 +50,20 @@ class Dataset:
             raise ValueError(f"the rows lack the identifying column {absent[0]}")
         self.row_id = as_column(id_column).cast("bigint")
         self.fields = {f.name: f for f in rows.schema if f.name not in self.row_key}
-        self.lat = next((name for name in LAT_NAMES if name in self.fields), None)
-        self.lon = next((name for name in LON_NAMES if name in self.fields), None)
+        self.lat = next((name for name in lat_names if name in self.fields), None)
+        self.lon = next((name for name in lon_names if name in self.fields), None)
         self._headers = headers
         self._numbers = {
             name: f"_{role}" for role, name in (("lat", self.lat), ("lon", self.lon)) if name
         }
-        parsed = {
-            alias: parse_number(name) if name in self.string_columns else F.col(name).cast("double")
-            for name, alias in self._numbers.items()
-        }
+        parsed = {alias: self._parsed(name) for name, alias in self._numbers.items()}
         self.rows = stage(rows.withColumns(parsed)) if staged else rows.withColumns(parsed)
 
+    def located_by(self, lat: str, lon: str) -> "Dataset":
+        """The same rows, with these two columns as their coordinates."""
+        rows = self.rows.drop(*self._numbers.values())
+        return Dataset(rows, self.id_column, self.by, self._headers, False, [lat], [lon])
+
     @property
     def string_columns(self) -> list[str]:
         return [name for name, f in self.fields.items() if isinstance(f.dataType, StringType)]
@@ -76,8 +81,11 @@ class Dataset:
         return as_column(name) if name in self.string_columns else as_column(name).cast("string")
 
     def number(self, name: str) -> Column:
-        """A coordinate as a double; null where it is text that is no number."""
-        return F.col(self._numbers[name])
+        """A column as a double; null where it is text that is no number."""
+        return F.col(self._numbers[name]) if name in self._numbers else self._parsed(name)
+
+    def _parsed(self, name: str) -> Column:
+        return parse_number(name) if name in self.string_columns else as_column(name).cast("double")
 
     def is_missing(self, name: str) -> Column:
         """True for null and NaN. Unreadable text is wrong, but it is not missing."""

@@ -4,21 +4,25 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.checks.dataset import Dataset
-from tablegate.checks.rules import Grade, RowRule, Rule, TableRule, tally
+from tablegate.checks.rules import Grade, RowRule, Rule, TableRule, rows_for, tally
 from tablegate.functions.columns import literal, once, unfused
 from tablegate.operators.ranking import lowest_items, lowest_of_lists
 from tablegate.operators.skew import attach
-from tablegate.sources.splits import spread
 from tablegate.sources.workspace import materialize
 
 _GRADES = "array<struct<channel: string, severity: string, above: bigint, above_share: double>>"
 _LABELS = "check_name: string, rule_name: string, column_name: string"
-_CATALOG = f"array<struct<{_LABELS}, message: string, samples: int, grades: {_GRADES}>>"
+_CATALOG = (
+    f"array<struct<{_LABELS}, message: string, samples: int, expected: array<string>,"
+    f" grades: {_GRADES}>>"
+)
+_FIRST_VALUES = 5
 _OPTIONAL_MEASURES = {"subject": "string", "sample_ids": "array<bigint>", "details": "string"}
 
 # The rule_no under which a table's rows are counted, for grades that go by share.
@@ -99,14 +103,21 @@ def _blaming_values(rules: Mapping[int, Rule]) -> dict[int, RowRule]:
 
 
 def _measure_by_value(data: Dataset, rules: Mapping[int, RowRule], limit: int) -> DataFrame:
-    """Measure row rules by counting each blamed value, which adds n_distinct and top_values."""
-    blamed = (F.when(rule.broken, F.struct(F.lit(no), rule.value)) for no, rule in rules.items())
-    shape = "struct<rule_no: int, value: string>"
-    entries = F.array(*(entry.cast(shape) for entry in blamed)).cast(f"array<{shape}>")
+    """Measure row rules by counting each blamed value, which adds n_distinct and top_values.
+
+    ``first_values`` are the untouched cells of the first few rows that break a rule.
+    """
+    shape = "struct<rule_no: int, value: string, cell: string>"
+
+    def blamed(number: int, rule: RowRule) -> Column:
+        cell = data.text(rule.column) if data.has(rule.column) else rule.value
+        return F.when(rule.broken, F.struct(F.lit(number), rule.value, cell)).cast(shape)
+
+    entries = F.array(*starmap(blamed, rules.items())).cast(f"array<{shape}>")
     samples = max([1, *(rule.samples for rule in rules.values())])
     ranked = F.expr("struct(-n, first_id, struct(value, n, first_id) AS entry)")
     return (
-        spread(data.rows, *data.row_key)
+        rows_for(data, rules.values())
         .select(*data.row_key, F.inline(unfused(entries)))
         .where("rule_no IS NOT NULL")
         .groupBy(*data.by, "rule_no", "value")
@@ -114,6 +125,7 @@ def _measure_by_value(data: Dataset, rules: Mapping[int, RowRule], limit: int) -
             F.count("*").alias("n"),
             F.min(data.row_id).alias("first_id"),
             lowest_items(data.row_id, samples).alias("first_ids"),
+            lowest_items(F.struct(data.row_id, "cell"), _FIRST_VALUES).alias("first_cells"),
         )
         .groupBy(*data.by, "rule_no")
         .agg(
@@ -121,14 +133,15 @@ def _measure_by_value(data: Dataset, rules: Mapping[int, RowRule], limit: int) -
             lowest_of_lists("first_ids", samples).alias("sample_ids"),
             F.count("*").alias("n_distinct"),
             lowest_items(ranked, limit)["entry"].alias("top_values"),
+            lowest_of_lists("first_cells", _FIRST_VALUES)["cell"].alias("first_values"),
         )
     )
 
 
 def _values_as_details(measures: DataFrame) -> DataFrame:
     listed = F.expr("transform(top_values, entry -> struct(entry.value, entry.n)) AS top_values")
-    details = F.to_json(F.struct("n_distinct", listed), {"ignoreNullFields": "false"})
-    return measures.withColumn("details", details).drop("n_distinct", "top_values")
+    details = F.to_json(F.struct("n_distinct", listed, "first_values"), {"ignoreNullFields": False})
+    return measures.withColumn("details", details).drop("n_distinct", "top_values", "first_values")
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
@@ -144,6 +157,7 @@ def _description(rules: Sequence[Rule]) -> Column:
             "column_name": rule.column,
             "message": rule.message,
             "samples": rule.samples,
+            "expected": list(rule.expected),
             "grades": [asdict(grade) for grade in rule.grades],
         }
         for rule in rules
@@ -184,5 +198,6 @@ def _graded(data: Dataset, rules: Sequence[Rule], measures: DataFrame) -> DataFr
             "replace(rule.message, '{n}', string(n)) AS message",
             "coalesce(slice(sample_ids, 1, rule.samples), array()) AS sample_ids",
             "details",
+            "rule.expected",
         )
     )

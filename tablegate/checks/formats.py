@@ -52,6 +52,7 @@ def format_rule(data: Dataset, rule: FieldRule) -> RowRule:
         broken=breach(rule).isNotNull(),
         value=as_column(rule.column_name),
         samples=50,
+        expected=[rule.regex] if rule.regex else [],
     )
 
 

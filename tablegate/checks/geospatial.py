@@ -1,6 +1,7 @@
 """Are the coordinates there, inside the country, and unlike defaults and typing errors?"""
 
 from collections.abc import Iterator
+from dataclasses import astuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,8 +18,11 @@ from tablegate.checks.rules import (
     Rule,
     TableRule,
 )
+from tablegate.operators.ranking import lowest_items
 from tablegate.rulebook import Rulebook
 
+_VALUES_SHOWN = 5
+
 
 def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
     if not data.has(data.lat, data.lon):
@@ -45,11 +49,12 @@ def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
         grades=[Grade("error", "MAJOR", above=10), Grade("error", "MINOR")],
         message="{n} points lie outside the national box",
         broken=~incomplete & ~settings.box.holds(lat, lon).eqNullSafe(True),
-        details=_counts(
-            n_lat_outside=~incomplete & ~settings.box.holds_lat(lat),
-            n_lon_outside=~incomplete & ~settings.box.holds_lon(lon),
+        details=F.struct(
+            *_outside(data, "lat", lat, ~incomplete & ~settings.box.holds_lat(lat)),
+            *_outside(data, "lon", lon, ~incomplete & ~settings.box.holds_lon(lon)),
         ),
         samples=50,
+        expected=[str(bound) for bound in astuple(settings.box)],
     )
     yield RowRule(
         name="whole_degrees",
@@ -62,12 +67,13 @@ def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
 
     decimals = settings.point_decimals
     point = [lat, lon] if decimals is None else [F.round(lat, decimals), F.round(lon, decimals)]
-    yield KeyRule.repeats(
-        Key(point, applies=~incomplete & lat.isNotNull() & lon.isNotNull()),
-        name="repeated_points",
-        grades=[NOTE],
-        message="{n} rows share their point with another row",
-    )
+    if settings.report_repeated_points:
+        yield KeyRule.repeats(
+            Key(point, applies=~incomplete & lat.isNotNull() & lon.isNotNull()),
+            name="repeated_points",
+            grades=[NOTE],
+            message="{n} rows share their point with another row",
+        )
     yield OutlierRule(
         name="outliers",
         grades=[Grade("warning", "MINOR")],
@@ -79,5 +85,13 @@ def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
     )
 
 
+def _outside(data: Dataset, axis: str, value: Column, is_outside: Column) -> Iterator[Column]:
+    """How many rows are outside on one axis and, for a single table, the values of the first."""
+    yield F.count_if(is_outside).alias(f"n_{axis}_outside")
+    if not data.by:
+        entry = F.when(is_outside, F.struct(data.row_id, value.alias("value")))
+        yield lowest_items(entry, _VALUES_SHOWN)["value"].alias(f"first_{axis}s")
+
+
 def _counts(**conditions: Column) -> Column:
     return F.struct(*(F.count_if(holds).alias(name) for name, holds in conditions.items()))

@@ -1,38 +1,36 @@
 """Is this the table that was pinned: the same content, number of rows and columns?"""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablegate.checks.dataset import Dataset
 from tablegate.checks.rules import ALWAYS_NOTE, Grade, Rule, TableRule
 from tablegate.functions.columns import literal
-from tablegate.operators.fingerprints import content_digest, fingerprints, row_digest
+from tablegate.operators.fingerprints import content_digest, keyed_column_digests, row_digest
 from tablegate.rulebook import Pin, Rulebook
 from tablegate.sources.splits import spread
 
 
 def pin_of(data: Dataset, stable_columns: Sequence[str] | None = None) -> Pin:
     """What a later release has to equal to pass this check."""
-    rows = spread(data.rows, *data.row_key)
-    measured = fingerprints(rows, stable_columns or list(data.fields)).first()
-    return Pin(measured["digest"], measured["n_rows"], list(data.fields))
+    inputs, digest, by_column = _digests(data, stable_columns)
+    rows = spread(data.rows, *data.row_key).withColumns(inputs)
+    measured = rows.agg(digest, F.count("*"), by_column).first()
+    return Pin(measured[0], measured[1], list(data.fields), measured[2])
 
 
 def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
-    pin = rulebook.settings.pin
-    hashed = rulebook.settings.stable_columns or list(data.fields)
-    inputs = {"_row_digest": row_digest(data.fields[name] for name in hashed)}
-    digest = content_digest("_row_digest", hashed)
-    n_rows = F.count("*")
-
+    pin, n_rows = rulebook.settings.pin, F.count("*")
+    inputs, digest, by_column = _digests(data, rulebook.settings.stable_columns)
     yield TableRule(
         name="fingerprint",
         grades=[ALWAYS_NOTE],
         message="{n} rows were fingerprinted",
         inputs=inputs,
         aggregate=n_rows,
-        details=F.struct(digest.alias("digest")),
+        details=F.struct(digest.alias("digest"), by_column.alias("column_digests")),
     )
     n_missing = sum((F.count_if(data.is_missing(name)) for name in data.fields), F.lit(0))
     types = {name: field.dataType.simpleString() for name, field in data.fields.items()}
@@ -55,7 +53,11 @@ def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
             message="the content differs from the pinned fingerprint",
             inputs=inputs,
             aggregate=F.when(digest != pin.digest, 1),
-            details=F.struct(F.lit(pin.digest).alias("expected"), digest.alias("actual")),
+            details=F.struct(
+                F.lit(pin.digest).alias("expected"),
+                digest.alias("actual"),
+                _changed(by_column, pin.column_digests).alias("changed_columns"),
+            ),
         )
     if pin.n_rows is not None:
         yield TableRule(
@@ -80,6 +82,21 @@ def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
         )
 
 
+def _digests(data: Dataset, stable_columns: Sequence[str] | None) -> tuple[dict, Column, Column]:
+    """What to compute for each row, and the aggregates for the table's and the columns' digests."""
+    names = stable_columns or list(data.fields)
+    inputs, by_column = keyed_column_digests(data.fields.values(), data.row_id)
+    inputs["_row_digest"] = row_digest(data.fields[name] for name in names)
+    return inputs, content_digest("_row_digest", names), by_column
+
+
+def _changed(digests: Column, pinned: Mapping[str, str] | None) -> Column:
+    """The columns that only one side has or whose digests differ; null if none were pinned."""
+    before = literal(pinned, "map<string, string>")
+    is_same = F.map_zip_with(digests, before, lambda _, now, then: now.eqNullSafe(then))
+    return F.map_keys(F.map_filter(is_same, lambda _, same: ~same))
+
+
 def _listing(names: set[str], **attributes) -> TableRule:
     details = F.struct(literal(sorted(names), "array<string>").alias("column_names"))
     return TableRule(aggregate=F.lit(len(names)), details=details, **attributes)

@@ -6,7 +6,7 @@ scan. Within a pass the rules are known by a ``rule_no``.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import ClassVar
 
@@ -55,7 +55,7 @@ class Rule:
     """What all rules have. The first grade that applies counts; with none there is no finding.
 
     ``{n}`` in the message stands for the measure. A finding lists the lowest ``samples`` ids of the
-    rows concerned. The suite fills in ``check``.
+    rows concerned, and what was ``expected``, such as a pattern. The suite fills in ``check``.
     """
 
     # Whether single rows are to blame, so that the rule has ``hits``.
@@ -66,6 +66,7 @@ class Rule:
     message: str = "{n} rows break this rule"
     column: str | None = None
     samples: int = 0
+    expected: Sequence[str] = ()
     check: str = ""
 
     @property
@@ -107,10 +108,12 @@ class Aggregates:
 class ScanRule(Rule, ABC):
     """A rule that aggregates the rows as they come. All of these share one scan of the data.
 
-    ``details`` is a struct of further aggregates to report.
+    ``details`` is a struct of further aggregates to report. ``prepare`` adds to the rows any
+    columns that the rule needs from another table.
     """
 
     details: Column | None = None
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def shared_pass(self) -> Hashable:
@@ -128,7 +131,15 @@ class ScanRule(Rule, ABC):
             return _aggregated(data.rows, data.by, parts)
         first = next(iter(inputs))
         inputs[first] = unfused(inputs[first])
-        return _aggregated(spread(data.rows, *data.row_key).withColumns(inputs), data.by, parts)
+        return _aggregated(rows_for(data, rules.values()).withColumns(inputs), data.by, parts)
+
+
+def rows_for(data: Dataset, rules: Iterable[ScanRule]) -> DataFrame:
+    """The rows, dealt out to all cores and prepared for the rules."""
+    rows = spread(data.rows, *data.row_key)
+    for rule in rules:
+        rows = rule.prepare(rows) if rule.prepare else rows
+    return rows
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -181,7 +192,7 @@ class RowRule(ScanRule):
     def hits(cls, data: Dataset, rules: Mapping[int, "RowRule"]) -> DataFrame:
         numbers = F.array(*(F.when(rule.broken, number) for number, rule in rules.items()))
         return (
-            spread(data.rows, *data.row_key)
+            rows_for(data, rules.values())
             .select(*data.row_key, F.explode(unfused(numbers)).alias("rule_no"))
             .where("rule_no IS NOT NULL")
         )

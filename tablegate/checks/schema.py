@@ -27,6 +27,11 @@ def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
         yield HeaderRule(name=name, grades=[grade], message=message, specs=specs)
 
 
+def column_faults(data: Dataset, specs: Sequence[ColumnSpec]) -> DataFrame:
+    """Only the errors and warnings about a table's columns. Its rows are not read."""
+    return header_findings(data.headers(), specs, data.by).where("channel != 'info'")
+
+
 def header_findings(
     headers: DataFrame, specs: Sequence[ColumnSpec], keep: Sequence[str]
 ) -> DataFrame:

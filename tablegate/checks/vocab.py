@@ -1,13 +1,16 @@
 """Do the columns with a controlled vocabulary keep to it?"""
 
 from collections.abc import Iterator
+from functools import partial
 
 from tablegate.checks.dataset import Dataset
 from tablegate.checks.rules import Grade, RowRule, Rule
 from tablegate.functions.text import trimmed
-from tablegate.operators.vocabulary import is_invalid
+from tablegate.operators.vocabulary import is_invalid, looked_up
 from tablegate.rulebook import Rulebook
 
+_ENTRIES_SHOWN = 10
+
 
 def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
     for vocabulary in rulebook.vocabularies:
@@ -21,4 +24,6 @@ def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
                 broken=is_invalid(value, vocabulary),
                 value=value,
                 samples=50,
+                expected=vocabulary.allowed[:_ENTRIES_SHOWN],
+                prepare=partial(looked_up, value=value, vocabulary=vocabulary),
             )

@@ -1,7 +1,6 @@
 """The command line: ``python -m tablegate``."""
 
 import argparse
-import hashlib
 import logging
 import sys
 from collections.abc import Sequence
@@ -10,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tablegate import __version__, queries
 from tablegate.checks import STANDARD_CHECKS
+from tablegate.checks.dataset import Dataset
 from tablegate.checks.rules import SEVERITIES
 from tablegate.plans import release
 from tablegate.plans.deliveries import validate_strictly
@@ -18,7 +18,7 @@ from tablegate.reports.document import RunReport
 from tablegate.reports.stored import CHANNEL_LISTS
 from tablegate.rulebook import Rulebook
 from tablegate.session import get_session
-from tablegate.sources import files
+from tablegate.sources.store import ReplacedTable
 from tablegate.sources.tables import ReadOptions
 from tablegate.sources.workspace import OUTPUT_SETTING
 
@@ -52,7 +52,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _pin(spark: SparkSession, arguments: argparse.Namespace) -> int:
     rulebook = _rulebook(spark, arguments.rules)
-    data = release.open_release(spark, arguments.input, rulebook, _read_options(arguments))
+    _, data = _open(spark, arguments, rulebook)
     print(release.write_pin(data, rulebook, arguments.to).digest)
     return 0
 
@@ -62,13 +62,13 @@ def _strict(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    folder = f"{arguments.output}/{files.unique_name('run')}"
-    spark.conf.set(OUTPUT_SETTING, folder)
+    spark.conf.set(OUTPUT_SETTING, arguments.output)
     try:
-        arguments.job(spark, arguments.data_dir).write.parquet(f"{folder}/result")
+        result = ReplacedTable(spark, f"{arguments.output}/results/{arguments.job.__name__}")
+        result.replace(arguments.job(spark, arguments.data_dir))
     finally:
         spark.conf.unset(OUTPUT_SETTING)
-    print(folder)
+    print(result.path)
     return 0
 
 
@@ -77,12 +77,10 @@ def _validate(spark: SparkSession, arguments: argparse.Namespace) -> RunReport:
     if arguments.pin:
         rulebook = rulebook.with_settings(pin=release.read_pin(spark, arguments.pin))
     suite = Suite(rulebook).without(*arguments.skip)
-    options = _read_options(arguments)
-    data = release.open_release(spark, arguments.input, rulebook, options)
-    reuse = release.read_report(spark, arguments.reuse) if arguments.reuse else None
-    basis = _basis(spark, arguments.input, arguments.rules, arguments.pin, options=options)
-    report = release.validate(data, suite, arguments.input, arguments.top_values, reuse, basis)
-    folder = release.write_reports(spark, report, arguments.output, _FORMATS[arguments.format])
+    path, data = _open(spark, arguments, rulebook)
+    report = release.validate(data, suite, path, arguments.top_values)
+    output = arguments.output or rulebook.settings.report_folder
+    folder = release.write_reports(spark, report, output, _FORMATS[arguments.format])
     if not arguments.quiet:
         _show(report, folder, arguments.verbose)
     return report
@@ -96,20 +94,17 @@ def _rulebook(spark: SparkSession, path: str | None) -> Rulebook:
     return Rulebook.from_tables(spark, path)
 
 
-def _read_options(arguments: argparse.Namespace) -> ReadOptions:
-    return ReadOptions(
-        id_column=arguments.id_column,
-        delimiter=arguments.delimiter,
-        encoding=arguments.encoding,
-        multiline=not arguments.one_line_records,
-        sheet=int(arguments.sheet) if arguments.sheet.isdigit() else arguments.sheet,
-    )
-
-
-def _basis(spark: SparkSession, *paths: str | None, options: ReadOptions) -> str:
-    """A short mark that changes when one of a run's files, or the way to read them, does."""
-    versions = [path and files.version_of(spark, path) for path in paths]
-    return hashlib.sha256(repr((paths, versions, options)).encode()).hexdigest()[:16]
+def _open(
+    spark: SparkSession, arguments: argparse.Namespace, rulebook: Rulebook
+) -> tuple[str, Dataset]:
+    """The release's path and rows. What the command line says goes before the manifest."""
+    if not (path := arguments.input or rulebook.settings.input_file):
+        raise ValueError("name a table to read, here or as input_file in the manifest")
+    sheet = rulebook.settings.input_sheet
+    if arguments.sheet:
+        sheet = int(arguments.sheet) if arguments.sheet.isdigit() else arguments.sheet
+    options = ReadOptions(arguments.id_column, arguments.delimiter, arguments.encoding, sheet)
+    return path, release.open_release(spark, path, rulebook, options)
 
 
 def _show(report: RunReport, folder: str, verbose: bool) -> None:
@@ -132,26 +127,24 @@ class _Parser(argparse.ArgumentParser):
 
 def _parser() -> argparse.ArgumentParser:
     common = _Parser(add_help=False)
-    common.add_argument("input", help="the table to read")
     common.add_argument("-v", "--verbose", action="store_true", help="show all findings and traces")
 
     reading = _Parser(add_help=False, parents=[common])
     add = reading.add_argument
+    add("input", nargs="?", help="the table to read, unless the manifest names it")
     add("-r", "--rules", help="a folder of rule tables, or a JSON or YAML manifest")
     add("--id-column", default="row_id", help="the whole number that identifies a row")
     add("--delimiter", default=",", help="of a CSV file")
     add("--encoding", default="UTF-8", help="of a CSV file")
-    add("--one-line-records", action="store_true", help="no CSV field spans lines: read faster")
-    add("--sheet", default="0", help="of a workbook: its name, or its position from 0")
+    add("--sheet", help="of a workbook: its name, or its position from 0")
 
     checking = _Parser(add_help=False, parents=[reading])
     add = checking.add_argument
-    add("-o", "--output", default="reports", help="each run adds a folder here")
+    add("-o", "--output", help="each run adds a folder here; by default as in the manifest")
     add("--format", choices=_FORMATS, default="both", help="both means json and markdown")
     add("--skip", nargs="+", default=[], choices=STANDARD_CHECKS, metavar="CHECK")
     add("--pin", help="a file from the pin command, to compare with")
-    add("--reuse", metavar="REPORT", help="take over the checks of a report.json on this input")
-    add("--top-values", type=int, default=0, metavar="N", help="list each rule's worst N values")
+    add("--top-values", type=int, default=release.TOP_VALUES, help="how many wrong values to list")
     add("-q", "--quiet", action="store_true", help="print no summary")
 
     parser = _Parser(prog="tablegate", description="Check the quality of a table with Spark.")
@@ -170,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command("pin", _pin, reading, "store a release's fingerprint, row count and columns")
     add("--to", required=True, help="the file to write")
     add = command("strict", _strict, common, "hold delivered lines to the strict profile")
+    add("input", help="the table to read")
     add("-o", "--output", default="reports", help="where the summary goes")
     _add_jobs(commands.add_parser("job", help="run a ready-made job; job --help lists them"))
     return parser
@@ -178,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_jobs(parser: argparse.ArgumentParser) -> None:
     common = _Parser(add_help=False)
     common.add_argument("data_dir", help="the folder with the tables")
-    common.add_argument("-o", "--output", default="outputs", help="each run adds a folder here")
+    common.add_argument("-o", "--output", default="outputs", help="a rerun resumes in this folder")
     common.add_argument("-v", "--verbose", action="store_true", help="show traces")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in queries.catalog().items():

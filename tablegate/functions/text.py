@@ -1,5 +1,7 @@
 """Unicode-aware cleaning of text. Spark's own ``trim`` and ``\\s`` know only ASCII."""
 
+import pyarrow as pa
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ SPECIAL_CHARACTERS = {
 _PLAIN_CHARACTERS = {"nbsp": " ", "zero_width": "", "en_dash": "-", "em_dash": "-"}
 
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
+_REPEATED_GROUP = regex.compile(r"\)[*+{]")
 
 
 def trimmed(text: ColumnOrName) -> Column:
@@ -96,8 +99,19 @@ def matches_at_start(text: ColumnOrName, pattern: str) -> Column:
     """True if the pattern matches at the start of the text; the end is free unless anchored.
 
     ``\\d`` and ``\\s`` are Unicode, and ``$`` also matches before a final line feed.
+
+    Java takes a stack frame for each turn of a repeated group, and an overflow on a long text ends
+    the whole executor. So such a pattern is matched in Python, whose engine does not recurse.
     """
-    return as_column(text).rlike(f"(?Ud)^(?:{pattern})")
+    if not _REPEATED_GROUP.search(regex.sub(r"(?s)\\.", "x", pattern)):
+        return as_column(text).rlike(f"(?Ud)^(?:{pattern})")
+    compiled = regex.compile(pattern)
+
+    def matches(texts: pa.Array) -> pa.Array:
+        found = [None if own is None else bool(compiled.match(own)) for own in texts.to_pylist()]
+        return pa.array(found, pa.bool_())
+
+    return F.arrow_udf(matches, "boolean")(as_column(text))
 
 
 def list_items(text: ColumnOrName, separator: str = ",") -> Column:

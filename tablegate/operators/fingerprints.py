@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablegate.functions.columns import as_column
+from tablegate.functions.columns import as_column, literal
 from tablegate.functions.numbers import comparable
 from tablegate.operators.cells import cells_of
 from tablegate.operators.skew import attach
@@ -95,6 +95,20 @@ def column_digests(
     return cells.groupBy(*by, "column_name").agg(digest.alias("digest"))
 
 
+def keyed_column_digests(fields: Iterable[T.StructField], row_id: Column) -> tuple[dict, Column]:
+    """Columns to add to each row, and the aggregate over them that maps column names to digests.
+
+    A digest covers the column's values, each tied to its row, and shares the scan of other
+    aggregates. The ids must be unique, since the hashes are combined by exclusive or.
+    """
+    fields = list(fields)
+    values = (_as_text(f) if "map<" in f.dataType.simpleString() else comparable(f) for f in fields)
+    inputs = {f"_cell_hash_{n}": F.xxhash64(row_id, value) for n, value in enumerate(values)}
+    digests = ", ".join(f"lpad(hex(ifnull(bit_xor({name}), 0)), 16, '0')" for name in inputs)
+    names = literal([field.name for field in fields], "array<string>")
+    return inputs, F.map_from_arrays(names, F.expr(f"cast(array({digests}) AS array<string>)"))
+
+
 def _sums_of_halves(digests: str) -> list[Column]:
     """Each half of the digests added up as 64 bits, which hashing gives faster than parsing."""
     halves = (F.substring(digests, start, 32) for start in (1, 33))

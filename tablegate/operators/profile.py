@@ -104,8 +104,10 @@ def approximate_cardinality(rows: DataFrame, columns: Sequence[str], period: str
         .groupBy("column_name", period)
         .agg(F.hll_sketch_agg(item, _HLL_LOG_REGISTERS).alias("sketch"))
     )
-    spans = sketches.groupingSets([["column_name", period], ["column_name"]], "column_name", period)
-    return spans.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"))
+    # Each sketch counts for its period and for the total, which every column has even without rows.
+    spans = sketches.withColumn(period, F.explode(F.array(period, F.lit(None))))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct")
+    return with_every_column(spans, columns).groupBy("column_name", period).agg(estimate)
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:

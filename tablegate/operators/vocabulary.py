@@ -1,20 +1,41 @@
 """Controlled vocabularies: what lies outside them, and what was probably meant."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.functions.columns import as_column, lookup
+from tablegate.functions.columns import as_column, literal, lookup
 from tablegate.functions.text import folded, matches_at_start, trimmed
-from tablegate.operators.similarity import Measure, SequenceRatio
+from tablegate.operators.similarity import Measure, SequenceRatio, best_matches
+from tablegate.operators.skew import attach_in_place
 from tablegate.rulebook import Vocabulary
+from tablegate.session import one_row
 
 _CELLS = "array<struct<column_name: string, value: string>>"
 
 
+def looked_up(rows: DataFrame, value: Column, vocabulary: Vocabulary) -> DataFrame:
+    """The rows with what ``is_listed`` needs to know about the value; nothing for a short list.
+
+    For a long one, the distinct values are joined with its entries. Only those that it lacks go
+    back to the rows, which stay in place if these values are measured to be few.
+    """
+    if vocabulary.entries is None:
+        return rows
+    form = as_column if vocabulary.case_sensitive else F.lower
+    rows, entries = rows.withColumn("_form", form(value)), vocabulary.entries.select(form("entry"))
+    counts = rows.groupBy("_form").agg(F.count("*").alias("_n"))
+    unlisted = counts.join(entries.toDF("_form"), "_form", "left_anti")
+    marked = attach_in_place(rows, unlisted, ["_form"], "_n", keep_unmatched=True)
+    return marked.withColumn(_mark(vocabulary), F.isnull("_n")).drop("_form", "_n")
+
+
 def is_listed(value: Column, vocabulary: Vocabulary) -> Column:
-    """True if the value, taken as it is, is an entry of the vocabulary."""
+    """On ``looked_up`` rows, true if a non-null value, as it is, is an entry of the vocabulary."""
+    if vocabulary.entries is not None:
+        return as_column(_mark(vocabulary))
     if vocabulary.case_sensitive:
         return value.isin(list(vocabulary.allowed))
     return F.lower(value).isin([entry.lower() for entry in vocabulary.allowed])
@@ -37,14 +58,13 @@ def unlisted_cells(
     rows: DataFrame, vocabularies: Sequence[Vocabulary], trim: bool, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The ``column_name`` and ``value`` of every non-null cell outside its vocabulary."""
-
-    def unlisted(vocabulary: Vocabulary) -> Column:
+    cells = []
+    for vocabulary in vocabularies:
         value = trimmed(vocabulary.column_name) if trim else as_column(vocabulary.column_name)
-        name = F.lit(vocabulary.column_name).alias("column_name")
-        return F.struct(name, F.when(is_invalid(value, vocabulary), value).alias("value"))
-
-    cells = F.array(*map(unlisted, vocabularies)).cast(_CELLS)
-    return rows.select(*keep, F.inline(cells)).where("value IS NOT NULL")
+        rows, name = looked_up(rows, value, vocabulary), F.lit(vocabulary.column_name)
+        unlisted = F.when(is_invalid(value, vocabulary), value)
+        cells.append(F.struct(name.alias("column_name"), unlisted.alias("value")))
+    return rows.select(*keep, F.inline(F.array(*cells).cast(_CELLS))).where("value IS NOT NULL")
 
 
 def suggestions(
@@ -55,27 +75,19 @@ def suggestions(
     Texts are scored without case and accents, and the earlier entry wins a tie. Only distinct
     values are scored, and only against the entries that pass a fast distance test.
     """
-    measure = measure or SequenceRatio(0.8)
-    allowed = {vocabulary.column_name: vocabulary.allowed for vocabulary in vocabularies}
-    entries = F.transform(
-        lookup(allowed, "column_name", "array<string>"),
-        lambda entry: F.struct(entry.alias("spelling"), folded(entry).alias("form")),
-    )
-    near = F.filter(entries, lambda entry: measure.may_hold(F.col("form"), entry["form"]))
-    preference = F.when(F.isnotnull("similarity"), F.struct("similarity", -F.col("entry_no")))
-    return (
-        unlisted_cells(rows, vocabularies, trim=True)
-        .distinct()
-        .withColumn("form", folded("value"))
-        .withColumn("near", near)
-        .select("*", F.posexplode_outer("near").alias("entry_no", "entry"))
-        .withColumn("similarity", measure.score("form", "entry.form"))
-        .groupBy("column_name", "value")
-        .agg(
-            F.max_by("entry.spelling", preference).alias("suggestion"),
-            F.max("similarity").alias("similarity"),
-        )
+    spark = rows.sparkSession
+    lists = (_entries(spark, vocabulary) for vocabulary in [Vocabulary(""), *vocabularies])
+    entries = reduce(DataFrame.union, lists).toDF("column_name", "id", "suggestion")
+    values = unlisted_cells(rows, vocabularies, trim=True).distinct()
+    matches = best_matches(
+        values.withColumn("text", folded("value")),
+        entries.withColumn("text", folded("suggestion")),
+        measure or SequenceRatio(0.8),
+        block=["column_name"],
     )
+    matches = matches.withColumnRenamed("matched_id", "id")
+    spelt = matches.join(entries, ["column_name", "id"], "left")
+    return spelt.select("column_name", "value", "suggestion", "similarity")
 
 
 def with_canonical_value(
@@ -93,9 +105,19 @@ def with_canonical_value(
         .when(fits_pattern(canonical, vocabulary), "pattern")
         .otherwise("invalid")
     )
-    return (
-        rows.withColumn("_meant", lookup(aliases, F.lower(value)))
-        .withColumns({"canonical": F.coalesce("_meant", value), "aliased": F.isnotnull("_meant")})
-        .withColumn("verdict", verdict)
-        .drop("_meant")
-    )
+    meant = lookup(aliases, F.lower(value))
+    rows = rows.withColumns({"canonical": F.coalesce(meant, value), "aliased": meant.isNotNull()})
+    judged = looked_up(rows, canonical, vocabulary).withColumn("verdict", verdict)
+    return judged.drop(_mark(vocabulary))
+
+
+def _mark(vocabulary: Vocabulary) -> str:
+    return f"_listed_{vocabulary.column_name}"
+
+
+def _entries(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
+    entries = vocabulary.entries
+    if entries is None:
+        listed = F.posexplode(literal(list(vocabulary.allowed), "array<string>"))
+        entries = one_row(spark).select(listed.alias("entry_no", "entry"))
+    return entries.select(F.lit(vocabulary.column_name), "entry_no", "entry")

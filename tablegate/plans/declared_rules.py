@@ -21,7 +21,7 @@ def apply_field_rules(data: Dataset, rulebook: Rulebook, output: str) -> DataFra
     """
     declared = {rule.column_name: rule for rule in rulebook.field_rules}
     checks = {name: _as_check(rule) for name, rule in declared.items() if name in data.text_columns}
-    findings = Suite(rulebook, checks).findings(data)
+    findings = Suite(rulebook, checks).findings(data, now=True)
 
     status = (
         F.when(~F.col("check_name").isin(list(checks)), "skipped")

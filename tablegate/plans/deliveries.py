@@ -58,7 +58,7 @@ def validate_each(lines: DataFrame, rulebook: Rulebook, output: str) -> DataFram
     data = Dataset(once_each, "line_no", by=["upload_id"], staged=True)
     findings = Suite(rulebook).only(*CONTENT_CHECKS).findings(data, samples=False)
     stored = ReplacedTable(spark, f"{output}/findings", "json", ["check_name"]).replace(
-        findings.drop("sample_ids").withColumn("upload_passed", passed("upload_id"))
+        findings.drop("sample_ids", "expected").withColumn("upload_passed", passed("upload_id"))
     )
     verdicts = stored.groupBy("upload_id", "upload_passed", "n_rows").agg(
         F.count_if(F.col("channel") == "error").alias("n_errors"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablegate.checks.dataset import Dataset
 from tablegate.checks.reproducibility import pin_of
-from tablegate.plans.suite import FAILED_CHECK, Suite
+from tablegate.plans.suite import Suite
 from tablegate.reports.document import RunReport, result_of
 from tablegate.reports.pages import junit_documents, markdown_pages
 from tablegate.reports.stored import FINDING_MEMBERS, parse_reports
@@ -21,6 +21,7 @@ from tablegate.sources import files
 from tablegate.sources.tables import ReadOptions, read_table, with_proper_names
 
 REPORT_FORMATS = ("json", "markdown", "junit")
+TOP_VALUES = 20
 
 _SUMMARY_SCHEMA = (
     "metadata struct<row_count: bigint>, summary struct<total_checks: bigint, passed: bigint,"
@@ -53,48 +54,23 @@ def read_pin(spark: SparkSession, path: str) -> Pin:
     return Pin(**json.loads(files.read_text(spark, path)))
 
 
-def validate(
-    data: Dataset,
-    suite: Suite,
-    name: str,
-    top_values: int = 0,
-    reuse: RunReport | None = None,
-    basis: str | None = None,
-) -> RunReport:
-    """Run the suite on one table. ``top_values`` costs a further pass to name the worst values.
-
-    The checks that ran for the report to ``reuse`` are not run again, so changing the selection of
-    checks or the gate costs no second scan. That report must have the same ``basis``, which is any
-    text that changes along with the table or the rules.
-    """
-    if reuse and reuse.data_file != name:
-        raise ValueError(f"the report to reuse is about {reuse.data_file} and not {name}")
-    if reuse and reuse.basis != basis:
-        raise ValueError(f"{name} or its rules have changed since the report to reuse was written")
+def validate(data: Dataset, suite: Suite, name: str, top_values: int = TOP_VALUES) -> RunReport:
+    """Run the suite on one table, naming each rule's commonest wrong values; 0 saves that pass."""
     started_at, clock = datetime.now(UTC), time.monotonic()
-    results = {r["category"]: r for r in (reuse.results if reuse else ()) if _could_run(r)}
-
-    remaining = suite.only(*(check for check in suite.check_names if check not in results))
-    findings = remaining.run(data, top_values=top_values) if remaining.checks else []
-    for check in remaining.checks:
-        results[check] = result_of(check, [row for row in findings if row.check_name == check])
-
-    counted = findings[0] if findings else reuse
+    findings = suite.run(data, top_values=top_values) if suite.check_names else []
     return RunReport(
         data_file=name,
-        basis=basis,
         started_at=started_at,
         seconds=time.monotonic() - clock,
-        n_rows=counted.n_rows if counted else data.rows.count(),
+        n_rows=findings[0].n_rows if findings else data.rows.count(),
         n_columns=len(data.fields),
-        results=[results[check] for check in suite.check_names],
+        results=[
+            result_of(check, [row for row in findings if row.check_name == check])
+            for check in suite.check_names
+        ],
     )
 
 
-def read_report(spark: SparkSession, path: str) -> RunReport:
-    return RunReport.from_json(files.read_text(spark, path))
-
-
 def read_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """The ``report_path`` and the counts of every run that was written below a folder."""
     options = {"multiLine": True, "recursiveFileLookup": True, "pathGlobFilter": "report.json"}
@@ -137,7 +113,3 @@ def write_reports(
     for file_name, text in documents.items():
         files.write_text(spark, f"{folder}/{file_name}", text)
     return folder
-
-
-def _could_run(result: dict) -> bool:
-    return all(error["rule"] != FAILED_CHECK for error in result["errors"])

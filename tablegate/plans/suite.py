@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tablegate.checks import STANDARD_CHECKS, Check, evaluation
 from tablegate.checks.dataset import Dataset
-from tablegate.checks.rules import Grade, Rule, TableRule
+from tablegate.checks.rules import Grade, RowRule, Rule, TableRule
 from tablegate.rulebook import Rulebook
+from tablegate.sources.workspace import materialize
 
 FAILED_CHECK = "check_failed"
 
@@ -48,27 +49,36 @@ class Suite:
         build = check if callable(check) else lambda data, rulebook: check
         return replace(self, checks={**self.checks, name: build})
 
-    def findings(self, data: Dataset, samples: bool = True, top_values: int = 0) -> DataFrame:
+    def findings(
+        self, data: Dataset, samples: bool = True, top_values: int = 0, now: bool = False
+    ) -> DataFrame:
         """One row per table and rule that fired.
 
         After the dataset's ``by`` columns come check_name, rule_name, channel, severity, n, n_rows
-        (of the table), column_name, message, sample_ids and details (JSON). With ``top_values``,
-        which costs one more scan, the details name that many of the values that break a rule most.
+        (of the table), column_name, message, sample_ids, details (JSON) and expected. With
+        ``top_values``, which costs one more scan, the details name that many of the values that
+        break a rule most. Computing them ``now`` also contains failures at run time.
         """
-        return self._isolating(
-            data, lambda rules: evaluation.findings(data, rules, samples, top_values)
-        )
+        data = self._located(data)
+
+        def evaluate(rules: list[Rule]) -> DataFrame:
+            found = evaluation.findings(data, rules, samples, top_values)
+            return materialize(found) if now else found
+
+        return self._isolating(data, evaluate)
 
     def run(self, data: Dataset, samples: bool = True, top_values: int = 0) -> list[Row]:
         """The ``findings`` of one table, computed now. This also contains failures at run time."""
         if data.by:
             raise ValueError("the findings of many tables belong in a DataFrame: use findings()")
+        data = self._located(data)
         return self._isolating(
             data, lambda rules: evaluation.findings(data, rules, samples, top_values).collect()
         )
 
     def violations(self, data: Dataset, ignoring: Sequence[str] = ()) -> DataFrame:
         """Each row's key with the check_name, rule_name, channel and severity of what it breaks."""
+        data = self._located(data)
         rules = [rule for rule in self._all_rules(data) if rule.name not in ignoring]
         return evaluation.violations(data, rules)
 
@@ -78,8 +88,17 @@ class Suite:
         Per table and rule: n, n_distinct, and ``top_values`` with at most ``limit`` entries of
         value, n and first_id, by falling count and then by first row.
         """
+        data = self._located(data)
         return evaluation.offenders(data, self._all_rules(data), limit)
 
+    def row_rule_names(self, data: Dataset) -> list[str]:
+        """The rules that a row keeps or breaks whatever the other rows hold."""
+        return [r.name for r in self._all_rules(self._located(data)) if isinstance(r, RowRule)]
+
+    def _located(self, data: Dataset) -> Dataset:
+        names = self.rulebook.settings.coordinate_columns
+        return data.located_by(*names) if names else data
+
     def _require(self, names: Iterable[str]) -> None:
         if unknown := [name for name in names if name not in self.checks]:
             raise ValueError(f"unknown check {unknown[0]}; there are {', '.join(self.checks)}")

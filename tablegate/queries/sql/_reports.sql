@@ -10,4 +10,12 @@ SELECT * EXCLUDE (document), CASE WHEN json_type(document, '$.results') = 'ARRAY
         '[{"category": "VARCHAR", "errors": ["JSON"], "warnings": ["JSON"], "info": ["JSON"]}]')
     IF r IS NOT NULL
 ] END AS results
-FROM (SELECT *, if(json_valid(report_json), report_json, NULL)::JSON AS document FROM run_reports)
+FROM (
+    -- DuckDB takes NaN and Infinity for numbers, which JSON does not.
+    SELECT *, if(
+        json_valid(report_json)
+            AND NOT regexp_matches(regexp_replace(report_json, '"(\\.|[^"\\])*"', '', 'g'), 'NaN|Inf'),
+        report_json, NULL
+    )::JSON AS document
+    FROM run_reports
+)

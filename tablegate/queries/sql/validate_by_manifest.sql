@@ -23,7 +23,7 @@ WITH marked AS (
         ('phone_format', 'constraints', 'warning', 'MINOR', 0),
         ('format_unit_name', 'constraints', 'error', 'MAJOR', 0),
         ('missing_phone', 'constraints', 'info', 'INFO', 0.6),
-        ('missing_serum_type', 'constraints', 'info', 'INFO', 0.25),
+        ('missing_serum_type', 'constraints', 'error', 'MAJOR', 0.25),
         ('list_lengths', 'coherence', 'warning', 'MINOR', 0),
         ('out_of_bounds', 'geospatial', 'error', 'MINOR', 0),
         ('key_repeated:state_code+town+unit_name', 'uniqueness', 'error', 'MAJOR', 0)

@@ -1,5 +1,7 @@
 """The standard suite and each of its checks, on the current release."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +14,16 @@ from tablegate.checks.schema import header_findings
 from tablegate.functions.columns import lookup
 from tablegate.functions.text import is_blank
 from tablegate.operators.ranking import repeatable_sample
-from tablegate.plans import release
+from tablegate.plans import drafting, release
 from tablegate.plans.declared_rules import apply_field_rules
 from tablegate.plans.suite import Suite
 from tablegate.queries.tables import Tables
+from tablegate.reports.evidence import evidence
 from tablegate.reports.stored import flat_findings, parse_reports, read_report_files
 from tablegate.rulebook import Rulebook
 from tablegate.sources import files
 from tablegate.sources.store import ReplacedTable
-from tablegate.sources.workspace import new_folder
+from tablegate.sources.workspace import output_folder
 
 _FINDING = ["rule_name", "channel", "severity", "n"]
 
@@ -28,7 +31,8 @@ _FINDING = ["rule_name", "channel", "severity", "n"]
 _DESCRIPTIVE_RULES = ("code_special", "phone_empty", "repeated_points")
 
 _HEAVY = ["constraints", "vocab", "coherence", "geospatial", "uniqueness", "reproducibility"]
-_PARTIAL_RUNS = {
+_GATE_RUNS = {
+    "full": ["--format", "both"],
     "quick": ["--skip", "perf", "reproducibility"],
     "light": ["--skip", *_HEAVY],
     "light_strict": ["--skip", *_HEAVY, "--fail-on-warning"],
@@ -42,6 +46,7 @@ _CONSUMER_SETTINGS = {
     "phone_placeholders": ["Sem contato"],
     "formats": [{"column_name": "unit_name", "min_length": 5, "max_length": 120}],
     "max_missing": {"phone": 0.6, "serum_type": 0.25},
+    "missing_severities": {"serum_type": "MAJOR"},
     "list_tolerance": 1,
     "box": {"lat_min": -34, "lat_max": 6, "lon_min": -74, "lon_max": -34},
     "extra_keys": [["state_code", "town", "unit_name"]],
@@ -51,13 +56,8 @@ _CONSUMER_SETTINGS = {
 
 def validate_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all nine checks, write the reports, and return the findings as the JSON has them."""
-    tables, output = Tables(spark, data_dir, light=True), new_folder(spark, "validate_release")
-    path = tables.path("facilities")
-    data = release.open_release(spark, path, tables.rulebook)
-    report = release.validate(data, _pinned_suite(tables, output), path)
-    folder = release.write_reports(spark, report, output)
-
-    stored = parse_reports(read_report_files(spark, folder), ["rule", "count", "severity"])
+    reports = _reported(spark, data_dir, output_folder(spark, "validate_release"))
+    stored = parse_reports(reports, ["rule", "count", "severity"])
     return flat_findings(stored, ["report_path"], keep_clean=True).select(
         "check_name",
         F.coalesce("rule", F.lit("none")).alias("rule_name"),
@@ -69,23 +69,21 @@ def validate_release(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validate_command_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call the ``gate`` command in four ways, as a scheduler would, and return what each found.
+def explain_release_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the written report: what each finding expected, and the values and columns to blame."""
+    return evidence(_reported(spark, data_dir, output_folder(spark, "explain_release_findings")))
 
-    The full run comes first, and the others take their checks over from its report.
-    """
-    tables, output = Tables(spark, data_dir, light=True), new_folder(spark, "command_gate")
+
+def validate_command_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call the ``gate`` command in four ways, as a scheduler would, and return what each found."""
+    tables = Tables(spark, data_dir, light=True)
+    output = f"{output_folder(spark, 'command_gate')}/{files.unique_name('runs')}"
     command = ["gate", tables.path("facilities"), "--rules", str(data_dir), "--format", "json"]
     command += ["--pin", _pin_prior_release(tables, output), "--quiet"]
-
-    def gate(name: str, *options: str) -> int:
-        return cli.main([*command, *options, "--output", f"{output}/{name}"], spark)
-
-    exit_codes = {"full": gate("full", "--format", "both")}
-    [full_run] = files.child_names(spark, f"{output}/full")
-    for name, options in _PARTIAL_RUNS.items():
-        exit_codes[name] = gate(name, *options, "--reuse", f"{output}/full/{full_run}/report.json")
-
+    exit_codes = {
+        name: cli.main([*command, *options, "--output", f"{output}/{name}"], spark)
+        for name, options in _GATE_RUNS.items()
+    }
     run_name = F.split_part("report_path", F.lit("/"), F.lit(-3))
     exit_code = lookup(exit_codes, run_name, "int").alias("exit_code")
     summaries = release.read_summaries(spark, output)
@@ -100,12 +98,27 @@ def validate_by_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.select("check_name", *_FINDING, passed("check_name").alias("check_passed"))
 
 
+def draft_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a manifest that the prior release would pass, and try it on the current one."""
+    tables = Tables(spark, data_dir)
+    path = f"{output_folder(spark, 'draft_manifest')}/{files.unique_name('manifest')}.json"
+    manifest = drafting.draft(Dataset(tables.prior_release))
+    files.write_text(spark, path, json.dumps(manifest, indent=2, ensure_ascii=False))
+    return drafting.try_out(Rulebook.from_manifest(spark, path), Dataset(tables.release))
+
+
 def smoke_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try the rules on a repeatable sample of 10,000 rows, before paying for a full run."""
+    """Try the rules on a repeatable sample of 10,000 rows, before paying for a full run.
+
+    The share of rows that break a rule on their own ``carries_over`` to the whole table. Repeats,
+    counts of columns and severities hold for the sample only.
+    """
     tables = Tables(spark, data_dir, light=True)
     sample = Dataset(repeatable_sample(tables.release, "row_id", 10_000), staged=True)
     suite = Suite(tables.rulebook).without("reproducibility", "perf")
-    return suite.findings(sample, samples=False).select("check_name", *_FINDING, "n_rows")
+    carries_over = F.col("rule_name").isin(suite.row_rule_names(sample)).alias("carries_over")
+    findings = suite.findings(sample, samples=False)
+    return findings.select("check_name", *_FINDING, "n_rows", carries_over)
 
 
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +177,7 @@ def check_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_reproducibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release against the fingerprint, row count and columns pinned from the one before."""
     tables = Tables(spark, data_dir, light=True)
-    suite = _pinned_suite(tables, new_folder(spark, "pins")).only("reproducibility")
+    suite = _pinned_suite(tables, output_folder(spark, "pins")).only("reproducibility")
     return suite.findings(Dataset(tables.release)).select(*_FINDING, detail("digest"))
 
 
@@ -180,8 +193,8 @@ def row_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     suite = Suite(tables.rulebook.with_settings(max_missing={}))
     suite = suite.only("constraints", "vocab", "coherence", "geospatial", "uniqueness")
     violations = suite.violations(Dataset(tables.release), ignoring=_DESCRIPTIVE_RULES)
-    output = ReplacedTable(spark, new_folder(spark, "row_violations"), partition_by=["check_name"])
-    return output.replace(violations)
+    output = output_folder(spark, "row_violations")
+    return ReplacedTable(spark, output, partition_by=["check_name"]).replace(violations)
 
 
 def top_offending_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +215,7 @@ def field_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result for each rule in field_rules; one that cannot run spoils no other."""
-    tables, output = Tables(spark, data_dir, light=True), new_folder(spark, "field_rule_results")
+    tables, output = Tables(spark, data_dir, light=True), output_folder(spark, "field_rule_results")
     return apply_field_rules(Dataset(tables.release), tables.rulebook, output).drop("message")
 
 
@@ -224,8 +237,17 @@ def _check(spark: SparkSession, data_dir: str, name: str, samples: bool = True)
     return Suite(tables.rulebook).only(name).findings(Dataset(tables.release), samples)
 
 
+def _reported(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Validate the release against the prior one's pin, and read the JSON report back."""
+    tables = Tables(spark, data_dir, light=True)
+    path = tables.path("facilities")
+    data = release.open_release(spark, path, tables.rulebook)
+    report = release.validate(data, _pinned_suite(tables, output), path)
+    return read_report_files(spark, release.write_reports(spark, report, output))
+
+
 def _pin_prior_release(tables: Tables, folder: str) -> str:
-    path = f"{folder}/pin.json"
+    path = f"{folder}/{files.unique_name('pin')}.json"
     release.write_pin(Dataset(tables.prior_release), tables.rulebook, path)
     return path
 

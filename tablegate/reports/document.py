@@ -26,7 +26,7 @@ def result_of(check: str, findings: Sequence[Row]) -> dict:
                 "message": finding.message,
                 "row_indices": finding.sample_ids,
                 "column": finding.column_name or None,
-                "expected": details.pop("expected", None),
+                "expected": details.pop("expected", finding.expected or None),
                 "actual": details.pop("actual", None),
                 "details": details or None,
             }
@@ -39,27 +39,12 @@ class RunReport:
     """``results`` has the ``result_of`` each check, in order."""
 
     data_file: str
-    basis: str | None
     started_at: datetime
     seconds: float
     n_rows: int
     n_columns: int
     results: Sequence[dict]
 
-    @classmethod
-    def from_json(cls, text: str) -> "RunReport":
-        document = json.loads(text)
-        metadata = document["metadata"]
-        return cls(
-            data_file=metadata["data_file"],
-            basis=metadata.get("basis"),
-            started_at=datetime.fromisoformat(metadata["timestamp"]),
-            seconds=metadata["duration_seconds"],
-            n_rows=metadata["row_count"],
-            n_columns=metadata["column_count"],
-            results=document["results"],
-        )
-
     @property
     def passed(self) -> bool:
         return not self.findings("error")
@@ -93,7 +78,6 @@ class RunReport:
         metadata = {
             "timestamp": self.started_at.isoformat(timespec="seconds"),
             "data_file": self.data_file,
-            "basis": self.basis,
             "row_count": self.n_rows,
             "column_count": self.n_columns,
             "duration_seconds": round(self.seconds, 3),

@@ -45,29 +45,31 @@ def parse_reports(reports: DataFrame, members: Sequence[str] = ("severity",)) ->
     lists = ", ".join(f"{name}: array<{finding}>" for name in CHANNEL_LISTS.values())
     result = f"struct<category: string, duration_seconds: string, {lists}>"
     metadata = "struct<" + ", ".join(f"{name}: string" for name in _METADATA) + ">"
-    report = f"struct<metadata: {metadata}, results: array<{result}>>"
-    schema = f"report {report}, whole boolean, fault string"
-
-    # from_json salvages cut-off text and ignores what follows the first value. Inside an envelope,
-    # the member after the report is reached only if the report is exactly one value.
-    envelope = F.concat(F.lit('{"report":'), "report_json", F.lit(',"whole":true}'))
-    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
+    report = f"struct<metadata: {metadata}, results: array<{result}>, _seal: bigint>"
+    schema = f"items array<{report}>, fault string"
+
+    # from_json salvages cut-off text and ignores what follows the first value. In an array, a seal
+    # that the text cannot forge comes second only if the text is exactly one value.
+    seal = F.xxhash64("report_json")
+    ending = F.format_string(',{"_seal":%d}]}', seal)
+    envelope = F.concat(F.lit('{"items":['), "report_json", ending)
+    options = dict.fromkeys(["allowSingleQuotes", "allowNonNumericNumbers"], "false")
+    options["columnNameOfCorruptRecord"] = "fault"
     tidy_lists = ", ".join(
         f"coalesce(array_compact(r.{name}), array()) AS {name}" for name in CHANNEL_LISTS.values()
     )
     tidy_results = F.expr(
-        "transform(array_compact(_json.report.results),"
+        "transform(array_compact(_json.items[0].results),"
         f" r -> struct(r.category, r.duration_seconds, {tidy_lists}))"
     )
-    readable = F.expr(
-        "_json.whole <=> true AND _json.fault IS NULL AND _json.report.results IS NOT NULL"
-    )
+    content, is_sealed = F.get("_json.items", 0), F.get("_json.items", 1)["_seal"].eqNullSafe(seal)
+    readable = is_sealed & F.isnull("_json.fault") & content["results"].isNotNull()
     return (
         reports.withColumn("_json", once(F.from_json(envelope, schema, options)))
         .withColumns(
             {
                 "readable": readable,
-                "metadata": F.col("_json.report.metadata"),
+                "metadata": content["metadata"],
                 "results": F.when(readable, tidy_results),
             }
         )

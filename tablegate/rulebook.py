@@ -6,14 +6,15 @@ from dataclasses import dataclass, field, replace
 from functools import cache
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablegate.functions.geo import Box
 from tablegate.sources import files
 
-# Rule tables become constants of the plan, so their size is checked on reading. A longer list of
-# accepted values stays a DataFrame and is joined: see ``checks.rules.LookupRule``.
-MAX_RULE_ENTRIES = 100_000
+# A vocabulary of up to this many entries becomes a constant of the plan. A longer one is joined,
+# with the same result.
+INLINE_ENTRIES = 1_000
 
 RULE_TABLES = {
     "column_specs": (
@@ -69,7 +70,11 @@ class FieldRule:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The values that a text column may hold: listed ones, and any that match a pattern."""
+    """The values that a text column may hold: listed ones, and any that match a pattern.
+
+    A list of any length can be given as ``entries`` (entry_no, entry). ``allowed`` then only has
+    the first few, to show in reports.
+    """
 
     column_name: str
     allowed: Sequence[str] = ()
@@ -77,6 +82,7 @@ class Vocabulary:
     allow_null: bool = False
     severity: str = "MAJOR"
     patterns: Sequence[str] = ()
+    entries: DataFrame | None = field(default=None, compare=False)
 
 
 @dataclass(frozen=True)
@@ -86,24 +92,35 @@ class Pin:
     digest: str | None = None
     n_rows: int | None = None
     columns: Sequence[str] | None = None
+    column_digests: Mapping[str, str] | None = None
 
 
 @dataclass(frozen=True)
 class Settings:
     """Which column plays which part in the standard checks, and the limits that they apply."""
 
+    # What the command line reads and where it writes, unless it is told otherwise.
+    input_file: str | None = None
+    input_sheet: int | str = 0
+    report_folder: str = "reports"
+
     # The formats of a facility code and a phone number, and the words accepted in their place.
     code_column: str = "unit_code"
     code_pattern: str = r"^\d{7}$"
     code_placeholders: Sequence[str] = ("Not informed", "Not informed1-4")
+    code_strip_chars: str = "\t \n"
+    code_severity: str = "MAJOR"
     phone_column: str = "phone"
     phone_pattern: str = r"^\(?\d{2}\)?\s?\d{4,5}-?\d{4}$"
     phone_placeholders: Sequence[str] = ()
     formats: Sequence[FieldRule] = ()
-    # The share of a column's values that may be missing.
+    # The lowest and the highest number that a column may hold.
+    ranges: Mapping[str, Sequence[float]] = field(default_factory=dict)
+    # The share of a column's values that may be missing, and the severity beyond it if not INFO.
     max_missing: Mapping[str, float] = field(
         default_factory=lambda: {"lat": 0.05, "lon": 0.05, "unit_code": 0.01}
     )
+    missing_severities: Mapping[str, str] = field(default_factory=dict)
 
     state_code_column: str = "state_code"
     state_name_column: str = "state_name"
@@ -112,8 +129,11 @@ class Settings:
     list_separator: str = ","
     list_tolerance: int = 0
 
+    # The latitude and the longitude, if they go by unusual names.
+    coordinate_columns: Sequence[str] | None = None
     # The country's southern, northern, western and eastern extremes.
     box: Box = Box(-33.75, 5.27, -73.99, -32.39)
+    report_repeated_points: bool = True
     point_decimals: int | None = None
     outlier_factor: float = 3.0
     outlier_min_values: int = 10
@@ -166,11 +186,9 @@ class Rulebook:
         @cache
         def load(name: str) -> list[dict]:
             table = spark.read.schema(RULE_TABLES[name]).parquet(f"{folder}/{name}.parquet")
-            rows = table.limit(MAX_RULE_ENTRIES + 1).collect()
-            lists = (value for row in rows for value in row if isinstance(value, list))
-            if len(rows) + sum(map(len, lists)) > MAX_RULE_ENTRIES:
-                raise ValueError(f"{name} is too large to be a constant; join it by a LookupRule")
-            return [row.asDict() for row in rows]
+            if name == "vocabularies":
+                return _load_vocabularies(table)
+            return [row.asDict() for row in table.collect()]
 
         return cls(load)
 
@@ -241,6 +259,18 @@ class Rulebook:
         ]
 
 
+def _load_vocabularies(table: DataFrame) -> list[dict]:
+    """A long list stays in its table, and only its beginning is fetched."""
+    beginning = F.slice(F.array_compact("allowed"), 1, INLINE_ENTRIES + 1)
+    beginnings = table.withColumn("allowed", beginning)
+    rows = [row.asDict() for row in beginnings.collect()]
+    for row in rows:
+        if len(row["allowed"] or ()) > INLINE_ENTRIES:
+            own = table.where(F.col("column_name") == row["column_name"])
+            row["entries"] = own.select(F.posexplode("allowed").alias("entry_no", "entry")).dropna()
+    return rows
+
+
 def _load_yaml(text: str) -> Any:
     try:
         import yaml
