@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tablegate.register import COLUMNS, TEXT_COLUMNS
+from tests.workbooks import ROWS, workbook
 
 NAN, INF = math.nan, math.inf
 START = datetime(2025, 1, 30, 23)
@@ -125,7 +126,22 @@ CSV_TEXTS = [
     ("h.csv", "%", 'unit_code%town\n"""%"%$1\n'),
 ]
 
+WORKBOOKS = [
+    ("good.XLSX", "units", workbook()),
+    ("header.xlsx", "units", workbook('<row><c t="s"><v>2</v></c></row>')),
+    ("empty.xlsx", "", workbook()),
+    ("unknown.xlsx", "Units", workbook()),
+    ("other.xlsx.bak", "units", workbook()),
+    ("cut.xlsx", "units", workbook()[:200]),
+    ("torn.xlsx", "units", workbook(ROWS + "<row>")),
+    ("headless.xlsx", "units", workbook('<row r="2"><c><v>1</v></c></row>')),
+    ("none.xlsx", None, None),
+]
+
 BROKEN_REPORTS = [
+    '{"results":[]},"x":{}',
+    '{"results":[]},{"results":[]}',
+    '{"results":[],"a":NaN}',
     None,
     "",
     "{}",
@@ -169,6 +185,7 @@ def _data(rng: random.Random) -> dict[str, list]:
         "uploads": uploads,
         "upload_rows": lines,
         "csv_files": [(file_id, *file) for file_id, file in enumerate(CSV_TEXTS)],
+        "workbooks": [(file_id, *file) for file_id, file in enumerate(WORKBOOKS)],
         "run_reports": _reports(rng),
     }
 

@@ -23,6 +23,7 @@ DATA_TABLES = (
     "uploads",
     "upload_rows",
     "csv_files",
+    "workbooks",
     "run_reports",
 )
 

@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from tablegate import cli
-from tablegate.queries import catalog, deliveries
+from tablegate import Settings, cli
+from tablegate.queries import catalog
 from tablegate.reports.analysis import summaries
 from tablegate.reports.stored import parse_reports, read_report_files
-from tests.support import assert_same_rows
+from tests.support import assert_agrees_with_sql, assert_same_rows, connect
+from tests.workbooks import workbook
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 CLINICS = [f"{EXAMPLES}/clinics.csv", "--rules", f"{EXAMPLES}/rules.yaml"]
@@ -24,7 +25,7 @@ def main(spark, tmp_path):
 
 
 def test_a_failing_run_writes_all_reports(main, tmp_path, capsys):
-    assert main("gate", *CLINICS, "--format", "all", "--top-values", "3") == 2
+    assert main("gate", *CLINICS, "--format", "all") == 2
     assert "FAILED: 8 of 9 checks passed" in capsys.readouterr().out
     [folder] = tmp_path.glob("new/reports/run-*")
     assert len(list(folder.glob("check_*.md"))) == 9
@@ -42,6 +43,12 @@ def test_a_failing_run_writes_all_reports(main, tmp_path, capsys):
     [error] = [error for result in report["results"] for error in result["errors"]]
     assert error["row_indices"] == [2]
     assert error["details"]["top_values"] == [{"value": "TR -> Upland", "n": 1}]
+    assert "TR -> Upland" in (folder / "check_5_coherence.md").read_text("utf-8")
+    [phone] = report["results"][2]["warnings"]
+    assert phone["expected"] == [Settings().phone_pattern]
+    page = (folder / "check_3_constraints.md").read_text("utf-8")
+    assert "- Expected: " in page and phone["details"]["first_values"][0] in page
+    assert len(report["results"][7]["info"][0]["details"]["column_digests"]) == 8
 
 
 def test_exit_codes_and_earlier_reports_stay(spark, main, tmp_path):
@@ -54,37 +61,34 @@ def test_exit_codes_and_earlier_reports_stay(spark, main, tmp_path):
     assert [run.passed for run in sorted(runs.collect())] == [False, True, True, True]
 
 
-def test_a_report_is_reused_only_for_its_own_checks_and_input(main, tmp_path, capsys):
-    assert main("gate", *CLINICS, *PASSING) == 0
-    [earlier] = tmp_path.rglob("report.json")
-    marked = tmp_path / "marked.json"
-    marked.write_bytes(earlier.read_bytes().replace(b"phone numbers", b"taken over"))
-    assert main("gate", *CLINICS, "--reuse", str(marked), "--format", "json", "--verbose") == 2
-    shown = capsys.readouterr().out
-    assert "1 taken over" in shown and "coherence/region_mismatch" in shown
-
-    other = tmp_path / "other.csv"
-    other.write_text("Code\n1\n")
-    assert main("gate", str(other), "--reuse", str(earlier)) == 1
-
-
-def test_a_report_is_not_reused_once_the_input_has_changed(main, tmp_path, caplog):
-    release = tmp_path / "release.csv"
-    release.write_bytes((EXAMPLES / "clinics.csv").read_bytes())
-    command = ["gate", str(release), *CLINICS[1:], *PASSING]
-    assert main(*command) == 0
-    [earlier] = tmp_path.rglob("report.json")
-    release.write_bytes(release.read_bytes().replace(b"Dois", b"Duzentos"))
-    assert main(*command, "--reuse", str(earlier)) == 1
-    assert "have changed" in caplog.text
-
-
-def test_a_job_keeps_its_result_beside_its_other_outputs(spark, main, odd_dir, tmp_path):
-    assert main("job", "ingest_csv_files", odd_dir) == 0
-    [folder] = tmp_path.glob("new/reports/run-*")
-    expected = deliveries.ingest_csv_files(spark, odd_dir).collect()
-    assert_same_rows(spark.read.parquet(f"{folder}/result"), expected)
-    assert len(list(folder.glob("ingest_csv_files-*/refused"))) == 1
+def test_a_manifest_can_name_the_input_and_the_report_folder(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(workbook())
+    settings = {"input_file": f"{tmp_path}/a.xlsx", "input_sheet": "units"}
+    settings["report_folder"] = f"{tmp_path}/mine"
+    (tmp_path / "rules.json").write_text(json.dumps({"settings": settings}))
+    assert cli.main(["gate", "--rules", f"{tmp_path}/rules.json", *PASSING], spark) == 2
+    [report] = tmp_path.glob("mine/*/report.json")
+    assert json.loads(report.read_text("utf-8"))["metadata"]["row_count"] == 5
+    assert cli.main(["gate"], spark) == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "state"),
+    [
+        ("gated_import", "gated_import/production"),
+        ("upsert_register", "upsert_register/set_aside"),
+        ("stream_latest_verdicts", "latest_verdicts/quarantine"),
+    ],
+)
+def test_a_second_call_of_a_job_doubles_nothing(spark, main, odd_dir, tmp_path, job, state):
+    def stored(folder: str):
+        return spark.read.parquet(f"{tmp_path}/new/reports/{folder}").drop("tablegate_write")
+
+    assert main("job", job, odd_dir) == 0
+    after_first = stored(state).collect()
+    assert after_first and main("job", job, odd_dir) == 0
+    assert_same_rows(stored(state), after_first)
+    assert_agrees_with_sql(stored(f"results/{job}"), connect(odd_dir), job)
 
 
 def test_the_help_says_what_every_job_is_for(capsys):
@@ -100,6 +104,9 @@ def test_a_release_must_equal_its_pin(spark, main, tmp_path):
     assert cli.main(["pin", *CLINICS, "--to", pin], spark) == 0
     assert main("gate", *CLINICS, *PASSING, "--pin", pin) == 0
     assert main("gate", str(edited), *CLINICS[1:], *PASSING, "--pin", pin) == 2
+    report = json.loads(max(tmp_path.rglob("report.json")).read_text("utf-8"))
+    [error] = [error for result in report["results"] for error in result["errors"]]
+    assert error["details"]["changed_columns"] == ["Name"]
 
 
 def test_the_strict_gate(spark, main, small_dir, tmp_path):

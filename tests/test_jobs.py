@@ -4,12 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablegate import register
-from tablegate.plans import archive, cleaning, deliveries, imports, raw_files
+from tablegate.plans import archive, cleaning, deliveries, imports, linkage, raw_files, resends
 from tablegate.plans.linkage import Linker, accuracy_on_coded_lines
 from tablegate.plans.monitoring import DailyHistory
 from tablegate.sources.store import AppendedTable, ReplacedTable
 from tests import odd_tables
-from tests.support import assert_agrees_with_sql, assert_same_rows, connect
+from tests.support import assert_agrees_with_sql, assert_same_rows, connect, frame
 
 
 def test_a_rerun_replaces_the_findings_of_uploads(spark, odd, tmp_path):
@@ -18,7 +18,8 @@ def test_a_rerun_replaces_the_findings_of_uploads(spark, odd, tmp_path):
         odd.upload_rows.where("upload_id > 16"), odd.rulebook, str(tmp_path)
     )
     assert_same_rows(ReplacedTable(spark, f"{tmp_path}/findings").read(), again.collect())
-    verdicts = ReplacedTable(spark, f"{tmp_path}/verdicts").read()
+    assert spark.read.json(f"{tmp_path}/findings").count() == again.count()
+    verdicts = spark.read.json(f"{tmp_path}/verdicts")
     assert sorted(row.upload_id for row in verdicts.collect()) == [17, 18, 19]
     assert list(tmp_path.glob("findings/*/check_name=uniqueness/*.json"))
 
@@ -44,10 +45,17 @@ def test_refused_files_and_overlong_records_are_listed(spark, odd, tmp_path):
     assert_same_rows(held.select("file_id", "record_no", "overlong_record"), expected)
 
 
+def test_unreadable_workbooks_are_listed_with_their_reasons(spark, odd, tmp_path):
+    raw_files.ingest_workbooks(odd.workbooks, odd.rulebook.column_specs, str(tmp_path))
+    reasons = dict(ReplacedTable(spark, f"{tmp_path}/unreadable").read().collect())
+    hints = ["row 1", "no sheet 'Units'", ".xlsx", "BadZip", "ExpatError", "row 1", "BadZip"]
+    assert len(reasons) == 7 and all(hint in reasons[n] for n, hint in enumerate(hints, 2))
+
+
 def test_the_quarantine_and_the_accepted_rows_add_up_to_the_input(spark, odd, tmp_path):
     for _ in range(2):
         cleaning.quarantine(odd.facilities, odd.rulebook, str(tmp_path))
-    stored = ReplacedTable(spark, str(tmp_path)).read()
+    stored = spark.read.parquet(str(tmp_path))
     assert_same_rows(stored.select(odd.facilities.columns), odd.facilities.collect())
     assert {path.name for path in tmp_path.glob("*/outcome=*")} == {
         "outcome=accepted",
@@ -124,3 +132,74 @@ def test_the_linker_needs_no_codes_and_is_not_misled_by_copies(spark, small_dir,
     accuracy = accuracy_on_coded_lines(links, lines, current).first()
     assert accuracy.n_known > 100 and accuracy.right_share > 0.9 and accuracy.wrong_share < 0.05
     assert linker.weights["name"][-1] > linker.weights["name"][1]
+
+
+def register_rows(spark, like, rows: list[dict]):
+    values = [[row.get(name) for name in like.columns] for row in rows]
+    return frame(spark, values, like.schema.toDDL())
+
+
+@pytest.mark.parametrize("crowded_holders", [1, 20])
+def test_the_linker_picks_the_better_of_rows_that_share_every_key(
+    spark, small_dir, odd, tmp_path, monkeypatch, crowded_holders
+):
+    monkeypatch.setattr(linkage, "CROWDED_HOLDERS", crowded_holders)
+    # The twins are made up for the test.
+    twin = {"unit_name": "Posto Gêmeo", "town": "Duplas", "lat": -9.25, "lon": -45.25}
+    first = twin | {"row_id": -2, "unit_code": "0000001", "services": "a", "source_path": "a.pdf"}
+    second = twin | {"row_id": -1, "unit_code": "0000002", "services": "b", "source_path": "b.pdf"}
+    twins = register_rows(spark, odd.facilities, [first, second])
+    current = spark.read.parquet(f"{small_dir}/facilities.parquet").union(twins)
+    prior = spark.read.parquet(f"{small_dir}/facilities_prior.parquet").union(twins.drop("address"))
+    line = second | {"upload_id": 1, "line_no": 1, "lat": "-9.25", "lon": "-45.25", "phone": "1"}
+    lines = register_rows(spark, odd.upload_rows, [line])
+    assert linkage.link_lines(lines, prior, current, str(tmp_path)).first().matched_row_id == -1
+    accuracy = spark.read.json(f"{tmp_path}/accuracy").drop("tablegate_write")
+    assert_same_rows(accuracy, [(1, 1.0, 0.0)])
+
+
+def test_uncoded_rows_and_lines_are_set_aside(spark, odd, tmp_path):
+    release = [{"row_id": 1, "unit_code": "1234567"}, {"row_id": 2, "unit_code": "123"}]
+    lines = [{"upload_id": 5, "line_no": 1, "unit_code": "7654321"}, {"upload_id": 5, "line_no": 2}]
+    merged = imports.MergedRegister(spark, str(tmp_path))
+    merged.start_from(register_rows(spark, odd.facilities, release))
+    merged.merge(register_rows(spark, odd.upload_rows, lines * 2))
+    stored = spark.read.parquet(f"{tmp_path}/set_aside").select("row_id", "line_no", "unit_code")
+    assert_same_rows(stored, [(2, None, "123"), (None, 2, None)])
+
+
+def test_fingerprints_of_uploads_are_stored(spark, odd, tmp_path):
+    towns = {1: "ab", 2: "ba", 3: "a"}
+    lines = [
+        {"upload_id": upload_id, "line_no": line_no, "town": town}
+        for upload_id, own in towns.items()
+        for line_no, town in enumerate(own)
+    ]
+    resends.fingerprint_uploads(register_rows(spark, odd.upload_rows, lines), str(tmp_path))
+    one, two, three = spark.read.parquet(str(tmp_path)).orderBy("upload_id").collect()
+    assert (one.n_rows, two.n_rows, three.n_rows) == (2, 2, 1)
+    assert one.digest == two.digest != three.digest
+
+
+def test_the_agreement_of_states_on_new_rows_is_stored(spark, odd, tmp_path):
+    def release(*rows):
+        named = [dict(zip(("row_id", "state_code", "lat"), row), lon=-50.5) for row in rows]
+        return register_rows(spark, odd.facilities, named)
+
+    known = (1, "AA", -2.5), (2, "NA", -30.5)
+    new = (3, "AA", -2.5), (4, "NA", -30.5), (5, "NA", -30.5), (6, "NA", -2.5)
+    cleaning.states_by_location(release(*known), release(*known, *new), odd.rulebook, str(tmp_path))
+    assert_same_rows(spark.read.json(str(tmp_path)).select("n_new_rows", "agreement"), [(4, 0.75)])
+
+
+def test_uploads_that_no_resend_concerns_are_not_hashed(spark, odd, odd_dir, monkeypatch):
+    claims = odd.uploads.where("resend_of IS NOT NULL").select("upload_id", "resend_of").collect()
+    concerned = F.col("upload_id").isin([upload_id for claim in claims for upload_id in claim])
+    row_digest = resends.fingerprints.row_digest
+
+    def guarded(fields):
+        return F.when(concerned, row_digest(fields)).otherwise(F.raise_error("hashed in vain"))
+
+    monkeypatch.setattr(resends.fingerprints, "row_digest", guarded)
+    found = resends.verify_resends(odd.upload_rows, odd.uploads)
+    assert_agrees_with_sql(found, connect(odd_dir), "verify_resent_uploads")

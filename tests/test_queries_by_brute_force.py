@@ -4,6 +4,7 @@ import csv
 import io
 import math
 import re
+import shutil
 from collections import Counter
 from itertools import combinations
 
@@ -20,7 +21,8 @@ from tablegate.queries import (
     values,
 )
 from tablegate.register import COLUMNS, STABLE_COLUMNS, TEXT_COLUMNS
-from tests import plain
+from tablegate.rulebook import RULE_TABLES
+from tests import plain, workbooks
 from tests.support import assert_same_rows, distinct_lines, records
 
 
@@ -368,11 +370,39 @@ class TestApproximations:
         assert_same_rows(sample, [[row[name] for name in sample.columns] for row in rows])
 
     def test_a_smoke_run_on_a_small_table_is_a_full_run(self, spark, small_dir):
-        smoke = validation.smoke_validation(spark, small_dir).drop("n_rows")
+        smoke = validation.smoke_validation(spark, small_dir).drop("n_rows", "carries_over")
         full = validation.validate_release(spark, small_dir).select(smoke.columns)
         comparable = "check_name NOT IN ('reproducibility', 'perf') AND rule_name != 'none'"
         assert_same_rows(smoke, full.where(comparable).collect())
 
+    def test_smoke_jobs_on_a_table_larger_than_their_sample(self, spark, small_dir, tmp_path):
+        for name in RULE_TABLES:
+            shutil.copy(f"{small_dir}/{name}.parquet", tmp_path)
+        like = spark.read.parquet(f"{small_dir}/facilities.parquet").limit(0)
+        rows = spark.range(40_000).selectExpr("id AS row_id", "if(id < 10000, 'x', NULL) unit_code")
+        like.unionByName(rows, True).write.parquet(f"{tmp_path}/facilities.parquet")
+        ids = {row.row_id for row in profiles.smoke_sample(spark, str(tmp_path)).collect()}
+        n_coded = sum(row_id < 10_000 for row_id in ids)
+        assert len(ids) == 10_000 and 2_350 < n_coded < 2_650
+        found = validation.smoke_validation(spark, str(tmp_path)).where("channel = 'error'")
+        found = found.where("check_name != 'vocab'").select("rule_name", "n", "carries_over")
+        assert_same_rows(found, [("code_format", n_coded, True), ("key_repeated", n_coded, False)])
+
+
+def test_workbooks_are_ingested_cell_for_cell(spark, data_dir):
+    aliases = {s["column_name"]: entries(s["aliases"]) for s in records(data_dir, "column_specs")}
+    expected = []
+    for file in records(data_dir, "workbooks"):
+        cells = workbooks.cells_of(file["content"], file["sheet_name"])
+        header = {text: column for (row, column), text in sorted(cells.items())[::-1] if row == 1}
+        if header and file["file_name"].lower().endswith(".xlsx"):
+            spellings = ([name, *aliases.get(name, ())] for name in COLUMNS)
+            places = [next((header[n] for n in own if n in header), 0) for own in spellings]
+            for row in range(2, max(cells)[0] + 1):
+                expected.append((file["file_id"], row - 1, *(cells.get((row, c)) for c in places)))
+    assert expected
+    assert_same_rows(deliveries.ingest_workbooks(spark, data_dir), expected)
+
 
 class TestModels:
     def test_states_of_new_rows_are_predicted(self, spark, usual_dir):

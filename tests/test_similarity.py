@@ -113,6 +113,17 @@ def test_similar_texts_always_share_a_signature(text, edits, slack, substitutes,
     assert apart <= budget.between(np.array(len(text)), np.array(len(other)))
 
 
+def test_unrelated_texts_do_not_change_the_approximate_pairs(spark, names):
+    texts = frame(spark, enumerate(names), "id long, text string")
+    unrelated = spark.range(1_000, 41_000).selectExpr("id", "upper(md5(string(id)))")
+    alone, among_others = (
+        similarity.similar_trigram_pairs(own, threshold=0.6, recall=0.3).collect()
+        for own in (texts, texts.union(unrelated))
+    )
+    assert alone
+    assert_same_rows(among_others, alone)
+
+
 @pytest.mark.parametrize("threshold", [0, 1.1])
 def test_a_threshold_must_be_a_share(threshold):
     with pytest.raises(ValueError):

@@ -1,57 +1,24 @@
 """Reading files, and the tables that jobs store."""
 
 import csv
-import io
 import random
-import zipfile
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablegate import Dataset, Rulebook, Suite
-from tablegate import rulebook as rulebooks
+from tablegate import Dataset, Suite
 from tablegate.plans.raw_files import validate_workbooks
 from tablegate.plans.release import open_release
-from tablegate.sources import files, tables
+from tablegate.sources import files
 from tablegate.sources.csv_text import csv_records, read_csv_files
 from tablegate.sources.splits import spread
 from tablegate.sources.store import AppendedTable, KeyedTable, ReplacedTable
 from tablegate.sources.tables import ReadOptions, read_table
-from tablegate.sources.workspace import shared_folder
+from tablegate.sources.workbooks import read_workbook_files
+from tablegate.sources.workspace import output_folder, shared_folder
 from tests.support import assert_same_rows, frame
-
-_NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-_SHEET = """
-<row r="2"><c r="A2" t="s"><v>0</v></c><c r="C2" t="s"><v>1</v></c>
-<c r="AB2" t="s"><v>2</v></c></row>
-<row><c t="inlineStr"><is><t>0012345</t></is></c><c/><c><v>-10.5</v></c>
-<c r="AB3" t="s"><v>3</v></c></row>
-<row><c r="A4" s="1"/></row>
-<row><c r="A5" t="str"><f>A3</f><v>12</v></c></row>
-"""
-_STRINGS = """
-<si><t>unit_code</t></si><si><r><t>Lati</t></r><r><t>tude</t></r></si><si><t>town</t></si>
-<si><t>São &amp;_x000D_ Co</t><rPh><t>hint</t></rPh></si>
-"""
-
-
-def workbook() -> bytes:
-    """A workbook with an empty first sheet, shared and rich strings, gaps and a formula."""
-    parts = {
-        "xl/workbook.xml": f'<workbook {_NS} xmlns:r="r"><sheets><sheet name="cover" r:id="b"/>'
-        '<sheet name="units" r:id="a"/></sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": '<Relationships><Relationship Id="a" Target="/xl/one.xml"/>'
-        '<Relationship Id="b" Target="two.xml"/></Relationships>',
-        "xl/one.xml": f"<worksheet {_NS}><sheetData>{_SHEET}</sheetData></worksheet>",
-        "xl/two.xml": f"<worksheet {_NS}><sheetData/></worksheet>",
-        "xl/sharedStrings.xml": f"<sst {_NS}>{_STRINGS}</sst>",
-    }
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as book:
-        for name, text in parts.items():
-            book.writestr(name, text)
-    return content.getvalue()
+from tests.workbooks import workbook
 
 
 class TestReading:
@@ -77,7 +44,9 @@ class TestReading:
         (tmp_path / "a.xlsx").write_bytes(workbook())
         rows = read_table(spark, f"{tmp_path}/a.xlsx", ReadOptions(sheet=sheet), ["Latitude"])
         assert rows.columns == ["unit_code", "Latitude", "town", "row_id"]
-        assert_same_rows(rows, [("0012345", -10.5, "São &\r Co", 1), ("12", None, None, 2)])
+        filled = [("0012345", -10.5, "São &\r Co_x0041_", 0), ("12", None, None, 2)]
+        blank = [(None, None, None, 1), (None, None, " \n", 3), (None, None, None, 4)]
+        assert_same_rows(rows, filled + blank)
 
     def test_what_cannot_be_read_is_refused(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError):
@@ -96,13 +65,22 @@ class TestReading:
     def test_an_unreadable_workbook_stops_no_other(self, spark, tmp_path, rulebook):
         (tmp_path / "good.xlsx").write_bytes(workbook())
         (tmp_path / "cut.xlsx").write_bytes(workbook()[:200])
-        folder = spark.read.format("binaryFile").load(str(tmp_path))
-        suite = Suite(rulebook).only("schema", "constraints")
-        findings = validate_workbooks(folder, suite, sheet="units").collect()
-        found = {(f.path.rpartition("/")[2], f.rule_name): f.n for f in findings}
+        folder = read_workbook_files(spark, str(tmp_path), "units")
+        findings = validate_workbooks(folder, Suite(rulebook).only("schema", "constraints"))
+        named = findings.join(folder, "file_id").collect()
+        found = {(f.file_name.rpartition("/")[2], f.rule_name): f.n for f in named}
         assert [rule for name, rule in found if name == "cut.xlsx"] == ["unreadable"]
-        assert found["good.xlsx", "found_by_alias:lat"] == found["good.xlsx", "missing_lat"] == 1
-        assert found["good.xlsx", "code_format"] == 1
+        assert found["good.xlsx", "found_by_alias:lat"] == found["good.xlsx", "code_format"] == 1
+        assert found["good.xlsx", "missing_lat"] == 4
+
+    def test_a_long_workbook_is_judged_whole(self, spark, tmp_path, rulebook):
+        codes = (1_000_001 if line == 5_999 else 1_000_000 + line for line in range(1, 6_001))
+        rows = "".join(f"<row><c><v>{code}</v></c></row>" for code in codes)
+        (tmp_path / "long.xlsx").write_bytes(workbook('<row><c t="s"><v>0</v></c></row>' + rows))
+        folder = read_workbook_files(spark, str(tmp_path), "units")
+        findings = validate_workbooks(folder, Suite(rulebook).only("uniqueness"))
+        expected = [("key_repeated", 2, False), ("readable", 1, False)]
+        assert_same_rows(findings.select("rule_name", "n", "workbook_passed"), expected)
 
     def test_only_tables_in_few_pieces_are_spread(self, spark, tmp_path):
         rows = spark.range(100_000).select(F.xxhash64("id").alias("id"))
@@ -110,47 +88,56 @@ class TestReading:
         many = spark.read.parquet(f"{tmp_path}/many")
         assert spread(many, "id") is many
 
-    def test_an_oversized_rule_table_is_refused(self, spark, small_dir, monkeypatch):
-        monkeypatch.setattr(rulebooks, "MAX_RULE_ENTRIES", 3)
-        with pytest.raises(ValueError, match="LookupRule"):
-            assert Rulebook.from_tables(spark, small_dir).state_names
-
 
-class TestLargeCsv:
-    @pytest.fixture(autouse=True)
-    def tiny_splits(self, spark, monkeypatch):
-        monkeypatch.setattr(tables, "MAX_CSV_BYTES_PER_TASK", 10)
-        spark.conf.set("spark.sql.files.maxPartitionBytes", 500)
+class TestCsvInSplits:
+    @pytest.fixture(params=[500, 2**27], autouse=True)
+    def split_bytes(self, request, spark):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", request.param)
         yield
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
-    @pytest.mark.parametrize(("delimiter", "line_end"), [(",", "\n"), ("|", "\r\n")])
-    @pytest.mark.parametrize("bytes_per_task", [10, 10**9])
-    def test_records_come_back_whole_from_many_tasks_as_from_one(
-        self, spark, tmp_path, monkeypatch, delimiter, line_end, bytes_per_task
+    @pytest.mark.parametrize(
+        ("delimiter", "line_end", "written_as", "encoding"),
+        [(",", "\n", "utf-8-sig", "UTF-8"), ("|", "\r\n", "utf-16", "UTF-16")],
+    )
+    def test_rows_and_ids_are_the_same_from_many_tasks_as_from_one(
+        self, spark, tmp_path, delimiter, line_end, written_as, encoding
     ):
-        monkeypatch.setattr(tables, "MAX_CSV_BYTES_PER_TASK", bytes_per_task)
-        cells = [None, "a", " é ", "#", '"', '"\n"', "a,|b", "\n\n", 'x\n"y"\n,z', "long\n" * 250]
+        cells = [None, "a", " é ", "#", '"', '"\n"', "a,|b", "\n\r\n", 'x\n"y"\n,z', "long\n" * 250]
         rng = random.Random(2)
         rows = [rng.choices(cells, [40] * 9 + [1], k=3) for _ in range(400)]
-        with (tmp_path / "a.csv").open("w", encoding="utf-8-sig", newline="") as file:
+        with (tmp_path / "a.csv").open("w", encoding=written_as, newline="") as file:
             writer = csv.writer(file, delimiter=delimiter, lineterminator=line_end)
-            writer.writerows([["one", "t\nwo", "th.ree"], *rows[:9], [], *rows[9:]])
-        found = read_table(spark, f"{tmp_path}/a.csv", ReadOptions(delimiter=delimiter))
-        assert found.columns == ["one", "t\nwo", "th.ree", "row_id"]
-        assert [list(row[:3]) for row in found.orderBy("row_id").collect()] == rows
+            writer.writerows([["t\nwo", "one", "th.ree"], *rows[:9], []])
+            file.write(f'pipe{delimiter}5"{line_end}')
+            writer.writerows(rows[9:])
+        rows.insert(9, ["pipe", '5"', None])
+        options = ReadOptions(delimiter=delimiter, encoding=encoding)
+        found = read_table(spark, f"{tmp_path}/a.csv", options)
+        assert found.columns == ["t\nwo", "one", "th.ree", "row_id"]
+        assert_same_rows(found, [(*row, number) for number, row in enumerate(rows)])
 
     def test_every_file_of_a_folder_has_its_own_header(self, spark, tmp_path):
         (tmp_path / "a.csv").mkdir()
         for number in (1, 2):
-            (tmp_path / "a.csv" / f"{number}.csv").write_text(f'row_id,text\n{number},"x\ny"\n')
-        assert_same_rows(read_table(spark, f"{tmp_path}/a.csv"), [(1, "x\ny"), (2, "x\ny")])
-
-    def test_a_stray_quote_is_refused(self, spark, tmp_path):
-        # The quoting is broken on purpose.
-        (tmp_path / "a.csv").write_text('name,size\npipe,5"\nrod,7\nbar,2"\n')
-        with pytest.raises(Exception, match="stray quote in CSV line: pipe"):
-            read_table(spark, f"{tmp_path}/a.csv")
+            (tmp_path / "a.csv" / f"{number}.csv").write_text(f'no,text\n{number},"x\ny"\n')
+        expected = [("1", "x\ny", 0), ("2", "x\ny", 1)]
+        assert_same_rows(read_table(spark, f"{tmp_path}/a.csv"), expected)
+
+
+@pytest.mark.parametrize(
+    ("text", "reason"),
+    [
+        # These files are broken on purpose.
+        ("a,b\n1,2\n3,4,LOST\n", "1 records have more fields than the header, first record 1"),
+        ('a,b\n1,"2\n3,4\n', "never closed"),
+        ("\n", "no header"),
+    ],
+)
+def test_a_csv_file_that_would_lose_data_is_refused(spark, tmp_path, text, reason):
+    (tmp_path / "a.csv").write_text(text)
+    with pytest.raises(ValueError, match=reason):
+        read_table(spark, f"{tmp_path}/a.csv")
 
 
 class TestStore:
@@ -167,8 +154,22 @@ class TestStore:
             )
         with pytest.raises(ValueError, match="7 rows"):
             table.replace(spark.range(7), audit=refuse)
+        assert_same_rows(spark.read.parquet(str(tmp_path)).select("id"), [(0,), (1,)])
         assert_same_rows(table.read(), [(0,), (1,)])
 
+    def test_a_write_that_stops_after_its_marker_is_completed(self, spark, tmp_path, monkeypatch):
+        def stop(folders):
+            raise OSError("stopped before the moves")
+
+        stopping = ReplacedTable(spark, str(tmp_path))
+        stopping.replace(spark.range(5))
+        monkeypatch.setattr(stopping, "_publish", stop)
+        with pytest.raises(OSError):
+            stopping.replace(spark.range(2))
+        assert spark.read.parquet(str(tmp_path)).count() == 5
+        assert ReplacedTable(spark, str(tmp_path)).read().count() == 2
+        assert spark.read.parquet(str(tmp_path)).count() == 2
+
     def test_a_batch_is_appended_once(self, spark, tmp_path):
         table = AppendedTable(spark, str(tmp_path), partition_by=["part"])
         for batch_id, size in ((0, 2), (0, 2), (1, 0), (2, 1)):
@@ -208,6 +209,9 @@ class TestSharedFolder:
         session = self.cluster({"spark.checkpoint.dir": "hdfs:///shared"})
         assert shared_folder(session) == "hdfs:///shared"
 
+    def test_outputs_do_not_go_with_the_scratch_data(self, spark):
+        assert output_folder(spark, "job").startswith(spark.conf.get("spark.sql.warehouse.dir"))
+
     def test_a_cluster_gets_no_local_folder(self):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             shared_folder(self.cluster({}))

@@ -69,6 +69,25 @@ def test_upload_completeness(spark, odd, odd_dir, tmp_path):
     assert_as_in_one_batch(statuses, odd_dir, "stream_upload_completeness")
 
 
+def test_a_late_line_rereads_only_its_own_part_of_the_history(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(UploadCompleteness, "_IDS_PER_RANGE", 10)
+    monitor, ids = UploadCompleteness(spark, str(tmp_path)), spark.range(50).toDF("upload_id")
+    odd.uploads.limit(0).write.parquet(f"{tmp_path}/uploads")
+    for line_no, chosen in enumerate((ids, ids.where("upload_id IN (3, 48)"))):
+        time = "TIMESTAMP_NTZ '2025-01-01' AS received_at"
+        lines = chosen.selectExpr("upload_id", f"{line_no}L AS line_no", time)
+        lines.write.parquet(f"{tmp_path}/lines/{line_no}")
+        uploads = inbox_stream(spark, f"{tmp_path}/uploads", odd.uploads.schema)
+        arrivals = inbox_stream(spark, f"{tmp_path}/lines", lines.schema)
+        monitor.start(uploads, arrivals, state_partitions=3).awaitTermination()
+        for untouched in tmp_path.glob("events/*/*/part=2/*.parquet"):
+            untouched.write_text("made unreadable for the test")
+    assert_same_rows(monitor.result().where("n_rows = 2").select("upload_id"), [(3,), (48,)])
+    assert list(tmp_path.glob("events/*/*/part=2"))
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_latest_verdicts(spark, odd, odd_dir, tmp_path):
     monitor = LatestVerdicts(spark, str(tmp_path))
     verdicts = deliver_badly(monitor, tmp_path, (odd.run_reports, False))

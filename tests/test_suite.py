@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from tablegate import Dataset, Grade, LookupRule, RowRule, Rulebook, Settings, Suite, TableRule
 from tablegate.checks.reproducibility import pin_of
-from tablegate.rulebook import FieldRule, Pin
+from tablegate.checks.schema import column_faults
+from tablegate.operators import vocabulary as vocabularies
+from tablegate.plans.declared_rules import apply_field_rules
+from tablegate.queries import locations
+from tablegate.rulebook import ColumnSpec, FieldRule, Pin
 from tests.support import assert_same_rows, frame, largest_generated_method, physical_plan
 
 
@@ -82,6 +86,27 @@ class TestSettings:
         )
         assert found == {"format_odd.name": ("error", "MAJOR", 1), "format_b": ("info", "MINOR", 2)}
 
+    def test_a_configured_severity_chooses_the_channel(self, rows):
+        limits = {"max_missing": {"b": 0.5}, "missing_severities": {"b": "MAJOR"}}
+        assert outcome(rows, "constraints", **limits) == {"missing_b": ("error", "MAJOR", 2)}
+        codes = {"code_column": "p", "code_pattern": "xy$", "code_strip_chars": ";"}
+        found = outcome(rows, "constraints", **codes, code_severity="INFO")
+        assert found == {"code_format": ("warning", "INFO", 2)}
+
+    def test_coordinates_by_other_names_and_numeric_ranges(self, spark):
+        rows = frame(spark, [(n, "80,5", -50.5) for n in (1, 2)], "row_id int, y string, x double")
+        named = {"coordinate_columns": ["y", "x"]}
+        assert outcome(rows, "geospatial", **named).keys() == {"out_of_bounds", "repeated_points"}
+        found = outcome(rows, "geospatial", **named, report_repeated_points=False)
+        assert found == {"out_of_bounds": ("error", "MINOR", 2)}
+        found = outcome(rows, "constraints", ranges={"y": [0, 80], "x": [-50.5, 0]})
+        assert found == {"range_y": ("error", "MAJOR", 2)}
+
+    def test_only_the_faults_of_the_columns(self, rows):
+        specs = [ColumnSpec("b", "float"), ColumnSpec("gone"), ColumnSpec("z", is_required=False)]
+        faults = column_faults(Dataset(rows), specs).select("rule_name", "column_name")
+        assert_same_rows(faults, [("type_differs", "b"), ("required_absent", "gone")])
+
     def test_a_vocabulary_may_have_patterns(self, rows):
         vocabulary = {"column_name": "odd.name", "allowed": ["b"], "patterns": [r"B\d$"]}
         found = outcome(rows, "vocab", Rulebook.of(vocabularies=[vocabulary]))
@@ -152,6 +177,37 @@ class TestOwnChecks:
         assert "a mistake in the check" in found["unbuildable"].message
 
 
+def test_a_repeated_group_on_a_long_cell_spoils_no_rule(spark, tmp_path):
+    values = [(1, "a " * 50_000, "x"), (2, "ab" * 5_000 + "  c", "xy"), (3, None, "x")]
+    rows = frame(spark, values, "row_id long, address string, town string")
+    declared = [
+        {"column_name": "address", "regex": r"^([^\s]\s?)*$", "allow_empty": True},
+        {"column_name": "town", "min_length": 2},
+    ]
+    results = apply_field_rules(Dataset(rows), Rulebook.of(field_rules=declared), str(tmp_path))
+    expected = [("address", "fired", [2]), ("town", "fired", [1, 3])]
+    assert_same_rows(results.select("column_name", "status", "sample_ids"), expected)
+
+
+def test_a_vocabulary_of_any_length_has_the_same_meaning(spark, tmp_path):
+    spark.range(1).selectExpr(
+        "'town' AS column_name",
+        "transform(sequence(1, 200000), n -> 'Town ' || nullif(n, 5)) AS allowed",
+        "false AS case_sensitive",
+        "false AS allow_null",
+        "'MINOR' AS severity",
+    ).write.parquet(f"{tmp_path}/vocabularies.parquet")
+    towns = [" TOWN 199999", "town 1", "Town 5", None, "Tovn 123456", "Tovn 123456 "]
+    rows = frame(spark, enumerate(towns), "row_id long, town string")
+    rulebook = Rulebook.from_tables(spark, str(tmp_path))
+    suite = Suite(rulebook).only("vocab")
+    assert outcome(rows, "vocab", rulebook) == {"vocab_town": ("warning", "MINOR", 4)}
+    assert_same_rows(suite.violations(Dataset(rows)).select("row_id"), zip(range(2, 6)))
+    assert suite.offenders(Dataset(rows), 1).first().top_values == [("Tovn 123456", 2, 4)]
+    suggested = vocabularies.suggestions(rows.where("row_id > 2"), rulebook.vocabularies)
+    assert_same_rows(suggested, [("town", "Tovn 123456", "Town 123456", 10 / 11)])
+
+
 def test_samples_are_the_lowest_violating_rows(spark, odd_dir):
     suite = Suite(Rulebook.from_tables(spark, odd_dir))
     data = Dataset(spark.read.parquet(f"{odd_dir}/facilities.parquet"))
@@ -190,7 +246,12 @@ class TestDetails:
 
     def test_which_coordinate_is_at_fault(self, details):
         assert details["missing_coordinates"] == {"n_without_lat": 2, "n_without_lon": 1}
-        assert details["out_of_bounds"] == {"n_lat_outside": 2, "n_lon_outside": 1}
+        assert details["out_of_bounds"] == {
+            "n_lat_outside": 2,
+            "first_lats": [80.5, 80.5],
+            "n_lon_outside": 1,
+            "first_lons": [10.5],
+        }
 
     def test_which_column_holds_which_characters(self, details):
         characters = {"town": ["nbsp", "en_dash"], "unit_code": ["zero_width"]}
@@ -208,6 +269,14 @@ def test_row_and_table_rules_share_one_scan(spark, small_dir, rulebook, samples)
     assert physical_plan(suite.findings(data, samples)).count("FileScan") == 1
 
 
+def test_fences_of_groups_are_computed_once_and_not_in_every_branch(spark, small_dir, rulebook):
+    lines, by = spark.read.parquet(f"{small_dir}/upload_rows.parquet"), ["upload_id"]
+    per_upload = Suite(rulebook).without("schema").findings(Dataset(lines, "line_no", by))
+    assert physical_plan(per_upload).count("FileScan") == 4
+    by_state = locations.coordinate_outliers_by_state(spark, small_dir)
+    assert physical_plan(by_state).count("FileScan") == 1
+
+
 def test_no_generated_method_is_too_large_to_be_compiled(spark, shuffles_only, small_dir, rulebook):
     data = Dataset(spark.read.parquet(f"{small_dir}/facilities.parquet"))
     assert largest_generated_method(Suite(rulebook).findings(data)) <= 8000
