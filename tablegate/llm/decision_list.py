@@ -87,7 +87,9 @@ def _grow(features: Features, wanted: np.ndarray, rows: np.ndarray) -> tuple[Thr
         rule, rows = (*rule, threshold), rows & threshold.holds(features)
 
 
-def _best_split(name: str, values: np.ndarray, wanted: np.ndarray) -> tuple[float, Threshold | None]:
+def _best_split(
+    name: str, values: np.ndarray, wanted: np.ndarray
+) -> tuple[float, Threshold | None]:
     """The threshold on one feature with the highest FOIL gain, and that gain."""
     distinct, index = np.unique(values, return_inverse=True)
     if len(distinct) < 2:

@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.llm.edit_search import GroupIndex, ItemGroup, calibrated, fewest_edits
-from tablegate.llm.frames import boxed, per_text, unboxed
+from tablegate.llm.frames import CHUNK_BYTES, boxed, per_text, unboxed
 
 # The most item text that is sent to the tasks.
 MAX_BENCHMARK_BYTES = 2**27
-# A task indexes this much item text at a time, in some tens of megabytes, and keeps four indexes.
+# A task indexes this much item text at a time, in up to 100 MB, and keeps a few such indexes. If
+# there are more, it builds each in turn for a chunk of documents that is large enough to repay
+# that.
 GROUP_BYTES = 2**16
+_KEPT_INDEXES = 3
 # The items of a group differ in length by less than this factor.
 _LENGTH_SPREAD = 2.5
 
 _SEPARATORS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_index = lru_cache(maxsize=4)(GroupIndex)
+_index = lru_cache(maxsize=_KEPT_INDEXES)(GroupIndex)
 
 
 def find_contamination(
@@ -35,7 +38,8 @@ def find_contamination(
     white space. An item (item_id, text) matches if some substring of the document is within
     ``max_edit_rate`` times its length in edits. Every match is verified exactly. Unedited copies
     are always found, and edited ones with about the given recall, which is measured on the items
-    themselves and does not depend on the corpus. No documents are shuffled.
+    themselves and does not depend on the corpus. No documents are shuffled, and the work for each
+    grows in proportion to the benchmark beyond ``GROUP_BYTES``.
 
     Items that are null or shorter than ``min_item_bytes`` would match by chance, and are ignored.
     A repeated item row matches once, and items with one text all match. A null or empty document
@@ -50,6 +54,7 @@ def find_contamination(
     search = per_text(
         lambda texts: _search(*shared.value, max_edit_rate, texts),
         "array<struct<item_id: bigint, edits: int>>",
+        chunk_bytes=CHUNK_BYTES * (1 if len(groups) <= _KEPT_INDEXES else 32),
     )
     matched = docs.withColumn("matches", F.sort_array(search("text")))
     return matched.withColumn("contaminated", F.size("matches") > 0)
@@ -68,7 +73,7 @@ def normalise(text: bytes) -> bytes:
 
 def _item_ids(benchmark: DataFrame, min_bytes: int) -> dict[bytes, set[int | None]]:
     """The ids that each normalised text goes by."""
-    items = benchmark.select("item_id", F.col("text").cast("binary")).dropna(subset="text").distinct()
+    items = benchmark.selectExpr("item_id", "binary(text) AS text").dropna(subset="text").distinct()
     n_bytes = items.agg(F.zeroifnull(F.sum(F.length("text") + 8))).first()[0]
     if n_bytes > MAX_BENCHMARK_BYTES:
         raise ValueError(f"the benchmark has {n_bytes} bytes; the most is {MAX_BENCHMARK_BYTES}")

@@ -3,7 +3,8 @@
 The embedding of Chakraborty, Goldenberg and Koucký (2016) reads a string by a random walk, which at
 each step writes out the byte that it stands on and moves on or stays, as a hash of step and byte
 decides. Two walks that an edit has parted tend to fall back into step, so a small edit distance
-becomes a small Hamming distance. Sampling a few steps of the walk is then a locality-sensitive hash.
+becomes a small Hamming distance. Sampling a few steps of the walk is then a locality-sensitive
+hash.
 """
 
 import random
@@ -88,7 +89,7 @@ class GroupIndex:
     def candidates(
         self, texts: Sequence[bytes], walks: Sequence["_Walk"] | None = None
     ) -> dict[tuple[int, int], set[int]]:
-        """For the pairs of a text and an item that collide, where in the text their windows start."""
+        """For each text and item that collide, where in the text their windows start."""
         data, lengths = np.frombuffer(b"".join(texts), np.uint8), np.array(list(map(len, texts)))
         counts = np.maximum((lengths - self._width) // self._stride + 1, 0)
         owners = np.repeat(np.arange(len(texts)), counts)
@@ -110,7 +111,8 @@ class _Walk:
         draw, n_steps = np.random.default_rng([seed, self._width]), 2 * self._width
         self._factors = draw.integers(0, 256, n_steps, np.uint8) | 1
         self._shifts = draw.integers(0, 256, n_steps, np.uint8)
-        self._sampled = np.concatenate([draw.choice(n_steps, 8, n_steps < 8) for _ in range(_TABLES)])
+        tables = [draw.choice(n_steps, 8, replace=n_steps < 8) for _ in range(_TABLES)]
+        self._sampled = np.concatenate(tables)
         self._salts = draw.integers(0, 2**64, _TABLES, np.uint64) | 1
 
         self._samples = self._sample(windows.ravel(), np.arange(n_windows) * self._width)
@@ -123,7 +125,7 @@ class _Walk:
         self._present[keys >> self._low_bits] = True
 
     def collisions(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Pairs of a given and an indexed window that share a key and are close in Hamming space."""
+        """Pairs of a given and an indexed window with a shared key and a small Hamming distance."""
         samples = self._sample(data, starts)
         keys = self._keys_of(samples)
         likely = np.flatnonzero(self._present.take((keys >> self._low_bits).view(np.int64)))

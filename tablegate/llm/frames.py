@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from tablegate.operators.ordering import total, with_folds
+from tablegate.sources.workspace import ship_library
 
 # Array code needs some tens of bytes for each byte of text, so it takes about this much at a time.
 CHUNK_BYTES = 2**20
@@ -74,19 +75,23 @@ def batch_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 def map_batches(rows: DataFrame, function: Callable, schema: pa.Schema) -> DataFrame:
     """``mapInArrow`` with the schema in the form that the function itself needs."""
+    ship_library(rows.sparkSession)
     return rows.mapInArrow(function, from_arrow_schema(schema))
 
 
-def per_text(function: Callable[[list[bytes]], list], data_type: str) -> Callable[..., Column]:
+def per_text(
+    function: Callable[[list[bytes]], list], data_type: str, chunk_bytes: int = CHUNK_BYTES
+) -> Callable[..., Column]:
     """A column function from one that maps a chunk of ``as_bytes`` texts to a value for each.
 
     It is marked as non-deterministic only so that Spark never copies it into a filter.
     """
+    ship_library(SparkSession.active())
     spark_type = DataType.fromDDL(data_type)
     arrow_type = to_arrow_type(spark_type)
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        values = (function(as_bytes(texts[chunk])) for chunk in chunks(texts))
+        values = (function(as_bytes(texts[chunk])) for chunk in chunks(texts, chunk_bytes))
         return pa.concat_arrays([pa.array(chunk, arrow_type) for chunk in values])
 
     return F.arrow_udf(in_chunks, spark_type).asNondeterministic()

@@ -13,7 +13,8 @@ _GRANT = f"(?:{_UNDER}|{_TAG})"
 def _gnu(name: str, short: str, version: str) -> str:
     """A grant of a GNU licence, by its full or its short name."""
     by = "(?: as published by the free software foundation)?(?: either)?"
-    return f"{_GRANT}(?:gnu )?(?:{name} license(?: {short})?|{short}){by} ?(?:version |v ?)?{version}"
+    named = f"(?:gnu )?(?:{name} license(?: {short})?|{short})"
+    return f"{_GRANT}{named}{by} ?(?:version |v ?)?{version}"
 
 
 def _creative_commons(*terms: str) -> str:

@@ -20,11 +20,11 @@ _SENTENCE_END = r"\.\s++(?![0-9])"
 
 
 def scan_licenses(docs: DataFrame, max_gap: int = 2) -> DataFrame:
-    """Add ``license_sentences``, the distinct ``licenses`` and their strictest ``license_category``.
+    """Add ``license_sentences``, the distinct ``licenses`` and the strictest ``license_category``.
 
-    Both lists are in the order of the text, which is read whole. The sentences of a rule must follow
-    each other with at most ``max_gap`` unknown sentences in between. To mention a licence is not to
-    grant it, and neither is "not licensed under".
+    Both lists are in the order of the text, which is read whole. The sentences of a rule must
+    follow each other with at most ``max_gap`` unknown sentences in between. To mention a licence is
+    not to grant it, and neither is "not licensed under".
 
     A null or empty text, like any without a notice, has empty lists and a null category. Rows are
     judged one by one, without a shuffle, so ids and repeats do not matter.

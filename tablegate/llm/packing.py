@@ -13,7 +13,7 @@ from tablegate.sources.workspace import stage
 
 
 class _Slots(NamedTuple):
-    """Where ``n_pieces`` of one length go, from ``first_rank`` on: side by side in each sequence."""
+    """Where ``n_pieces`` of one length go, from ``first_rank`` on: side by side in a sequence."""
 
     length: int
     first_rank: int

@@ -1,7 +1,8 @@
 """Finding and masking personal data, by validated patterns and a character-level tagger.
 
-The patterns find the standard forms for certain. The tagger reads every character too, and adds what
-they cannot state: national phone numbers, disguised addresses, IPv6, mistyped cards and secrets.
+The patterns find the standard forms for certain. The tagger reads every character too, and adds
+what they cannot state: national phone numbers, disguised addresses, IPv6, mistyped cards and
+secrets.
 """
 
 import re
@@ -50,8 +51,8 @@ PATTERN_KINDS = tuple(_PATTERNS)
 def train_tagger(labelled: DataFrame, max_chars: int = 5_000_000, **settings) -> SpanTagger:
     """Fit a tagger to texts and their ``spans`` (kind, start, end), which must be complete.
 
-    It learns from the texts that hash lowest, up to ``max_chars`` in all. A null text is ignored, as
-    is a span with a null in it, and a null list is empty. The settings are those of ``fit``.
+    It learns from the texts that hash lowest, up to ``max_chars`` in all. A null text is ignored,
+    as is a span with a null in it, and a null list is empty. The settings are those of ``fit``.
     """
     texts = labelled.select("text", "spans").where(F.length("text").between(1, max_chars))
     mean_length = texts.agg(F.avg(F.length("text"))).first()[0] or 1

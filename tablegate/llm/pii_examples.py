@@ -22,7 +22,12 @@ _CLASSES = {
 }
 
 _USERS = ("<l2-14>", "<l1-9>.<l2-9>", "<l1-14>.<d1-4>", "<l2-9><d1-4>", "<l1-8>_<l2-8>")
-_HOSTS = ("<l3-10>.<l2-3>", "<l2-8>.<l3-8>.<l2-3>", "<l2-6><d1>.<l3-8>.<l3>", "<l2-6>-<l3-7>.<l2-3>")
+_HOSTS = (
+    "<l3-10>.<l2-3>",
+    "<l2-8>.<l3-8>.<l2-3>",
+    "<l2-6><d1>.<l3-8>.<l3>",
+    "<l2-6>-<l3-7>.<l2-3>",
+)
 PERSONAL = {
     "email": (
         *(f"{user}@{host}" for user in _USERS for host in _HOSTS),

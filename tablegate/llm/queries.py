@@ -84,11 +84,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     rules = quality.learn_quality_rules(docs, read_table(spark, data_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return quality.judge_quality(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
+    judged = quality.judge_quality(docs, rules)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near copies: five-word shingles with a similarity of 0.75 or more."""
+    """Each document's class of near copies, by five-word shingles and a similarity from 0.75."""
     return near_duplicates.duplicate_classes(read_documents(spark, data_dir))
 
 

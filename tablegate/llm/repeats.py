@@ -27,7 +27,11 @@ from tablegate.llm.words import GOLDEN, Words, mix, ranges
 from tablegate.sources.workspace import stage
 
 _UNSETTLED, _IN_DOUBT, _REPEAT = range(3)
-_OCCURRENCES = "key bigint, name bigint, id bigint, variant int, start int, n int, state tinyint"
+_OCCURRENCES = pa.schema(
+    dict.fromkeys(["key", "name", "id"], "int64")
+    | dict.fromkeys(["variant", "start", "n"], "int32")
+    | {"state": "int8"}
+)
 _RESULT = pa.schema(
     {
         "doc_id": "int64",
@@ -55,11 +59,11 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     the most common passage sends one row per megabyte to its task, however often it occurs.
     """
     texts = docs.select("doc_id", "text")
-    stretches = _identified(texts).mapInArrow(partial(_stretches, window), _OCCURRENCES)
+    stretches = map_batches(_identified(texts), partial(_stretches, window), _OCCURRENCES)
     settled = stage(_by_document(_settle(stretches, "key"), "stretches"))
 
     marked = _with_marks(texts, settled)
-    doubts = _identified(marked).mapInArrow(partial(_windows_in_doubt, window), _OCCURRENCES)
+    doubts = map_batches(_identified(marked), partial(_windows_in_doubt, window), _OCCURRENCES)
     marked = _with_marks(marked, _by_document(_settle(doubts, "key", "name"), "windows"))
     marks = F.flatten(F.array_compact(F.array("stretches", "windows"))).alias("marks")
     return map_batches(marked.select("doc_id", "text", marks), partial(_cut_out, window), _RESULT)
@@ -85,7 +89,7 @@ def _by_document(marks: DataFrame, name: str) -> DataFrame:
 
 
 def _settle(occurrences: DataFrame, *keys: str) -> DataFrame:
-    """The occurrences that repeat the first with their keys, or share the keys with another name."""
+    """The occurrences that repeat the first with their keys, or share them with another name."""
     in_order = Window.partitionBy(*keys).orderBy("id", "variant", "start")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     name, state = F.col("name"), F.col("state")
@@ -160,17 +164,8 @@ def _occurrences(
     ids, variants = (docs[name].to_numpy()[text] for name in ("id", "variant"))
     start = at - words.first[text]
     own_keys = mix(mix(ids.view(np.uint64)) + (variants + start).view(np.uint64))
-    return pa.record_batch(
-        {
-            "key": np.where(is_first, keys, own_keys).view(np.int64),
-            "name": names.view(np.int64),
-            "id": ids,
-            "variant": variants,
-            "start": start.astype(np.int32),
-            "n": n_windows.astype(np.int32),
-            "state": state.astype(np.int8),
-        }
-    )
+    hashes = np.where(is_first, keys, own_keys).view(np.int64), names.view(np.int64)
+    return pa.record_batch([*hashes, ids, variants, start, n_windows, state], _OCCURRENCES)
 
 
 def _marked_windows(marks: pa.ListArray, words: Words, state: int) -> np.ndarray:

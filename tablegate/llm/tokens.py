@@ -86,7 +86,7 @@ class _Encoder:
         coded = words.flatten().dictionary_encode()
         letters, marks = pc.extract_regex(coded.dictionary, _PLAIN_WORD).flatten()
         stems = pc.coalesce(pc.ascii_lower(letters), coded.dictionary)
-        ids = pc.binary_join_element_wise(self._look_up(stems), self._look_up(marks.fill_null("")), b"")
+        ids = pc.binary_join_element_wise(*map(self._look_up, (stems, marks.fill_null(""))), b"")
         in_order = pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices))
         return pc.binary_join(in_order, b"").to_pylist()
 

@@ -58,7 +58,8 @@ class UrlModel:
 def with_host_and_path(pages: DataFrame) -> DataFrame:
     """Add the ``host`` after the first ``://`` of ``url``, with A-Z lowered, and the ``path``.
 
-    Both end before a query or fragment, and both are empty for a url that is null or has no ``://``.
+    Both end before a query or fragment, and both are empty for a url that is null or has no
+    ``://``.
     """
     host, path = (F.regexp_extract(F.ifnull("url", F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
     lowered = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)

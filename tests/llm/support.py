@@ -63,7 +63,7 @@ def cluttered(rows: DataFrame) -> DataFrame:
 
 
 def assert_clutter_survives(result: DataFrame, *replaced: str) -> None:
-    """Every name occurs once, and the caller's columns are intact unless a result took their name."""
+    """Every name occurs once, and the caller's columns are intact unless they were replaced."""
     assert len({name.lower() for name in result.columns}) == len(result.columns)
     row = result.first()
     assert all(row[name] == "mine" for name in CLASHING if name.lower() not in replaced)

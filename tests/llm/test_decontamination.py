@@ -83,7 +83,7 @@ def test_awkward_rows_and_items(spark):
     docs = cluttered(documents(spark, AWKWARD))
     result = find_contamination(docs, cluttered(items))
     assert_clutter_survives(result, "matches")
-    found = sorted((r.doc_id, [m.item_id for m in r.matches]) for r in result.collect() if r.matches)
+    found = sorted(result.where("contaminated").select("doc_id", "matches.item_id").collect())
     assert found == [(7, [6]), (9, [1]), (12, [None, 2]), (12, [None, 2])]
     clean = drop_contaminated(docs, items)
     assert clean.columns == docs.columns and clean.count() == len(AWKWARD) - 4

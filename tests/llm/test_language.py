@@ -49,7 +49,7 @@ def test_the_whole_text_decides_and_an_unknown_script_is_rejected(spark, diction
     late_greek = prose(2_000, 1) + " " + prose(20_000, 2).translate(TO_GREEK)
     rows = [(1, late_greek), (2, prose(50, 3).upper() + "!!!"), (3, "漢字仮名交じり文" * 5)]
     found = judged(spark, rows, dictionaries)
-    assert [(found[n].lang_pred, found[n].rejected) for n in (1, 2)] == [("el", False), ("la", False)]
+    assert [found[n].lang_pred for n in (1, 2) if not found[n].rejected] == ["el", "la"]
     assert (found[3].lang_pred, found[3].score, found[3].rejected) == ("el", 0.0, True)
 
 

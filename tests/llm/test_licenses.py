@@ -16,10 +16,11 @@ BSD = """/* Copyright (c) 2020 Some Holder. All rights reserved.
 ADVERTISING = " All advertising materials mentioning features or use of this software must say so."
 ENDORSEMENT = " No name may be used to endorse or promote products derived from this software."
 PERMISSION = "Permission is hereby granted, free of charge, to any person obtaining a copy of it. "
-CONDITION = "The above copyright notice and this permission notice shall be included in all copies. "
+CONDITION = "The above copyright notice and this permission notice shall be included in copies. "
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
-GNU = """# This program is free software: you can redistribute it and/or modify it under the terms of
-# the GNU {} License as published by the Free Software Foundation; either version {} of the License"""
+GNU = """# This program is free software: you can redistribute it and/or modify it under
+# the terms of the GNU {} License as published by
+# the Free Software Foundation; either version {} of the License"""
 
 CASES = [
     (BSD, ["BSD-2-Clause"], "permissive"),

@@ -13,7 +13,8 @@ from tests.llm.support import AWKWARD, cluttered, documents
 from tests.support import assert_same_rows, frame, records
 
 PIECES = "doc_id bigint, piece int, length bigint"
-ODD_TEXTS = ["a<|endoftext|>b <|startoftext|>", "ΟΔΟΣ it 's \u0301x\u2003y\u200b", "\u00a0", " a\r\nb "]
+ODD_TEXTS = ["a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|>", "ΟΔΟΣ it 's ́x y​"]
+ODD_TEXTS += [" ", " a\r\nb ", "Ça' ÉTÉ!? x_ it'S ß.̸ a≮"]
 
 
 def plain_pieces(rows, tokenizer_file: str, capacity: int) -> list[tuple]:
@@ -71,7 +72,8 @@ def test_the_job_has_the_tokenizers_ids_in_nearly_the_fewest_sequences(spark, us
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_awkward_rows_come_back_from_their_sequences(spark, name):
-    rows, path = [*AWKWARD, *enumerate(ODD_TEXTS, 20)], os.path.join(os.environ["TOKENIZER_DIR"], name)
+    rows = [*AWKWARD, *enumerate(ODD_TEXTS, 20)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     packed = packing.pack(tokens.tokenize(cluttered(documents(spark, rows)), path, 500, 1), 500)
     sequences = {row.sequence_id: bytes(row.ids) for row in packing.assemble(packed).collect()}
     pieces = packed.collect()

@@ -83,7 +83,10 @@ def test_transitions_bridge_a_weak_step():
 
 def test_held_out_examples_are_tagged_to_the_character(tagger):
     texts, spans = zip(*made_up_examples(600, seed=1))
-    wanted, found = ({(n, s) for n, own in enumerate(x) for s in own} for x in (spans, tagger.tag(texts)))
+    wanted, found = (
+        {(number, span) for number, own in enumerate(lists) for span in own}
+        for lists in (spans, tagger.tag(texts))
+    )
     assert len(wanted & found) >= 0.97 * max(len(wanted), len(found))
 
 

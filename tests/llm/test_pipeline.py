@@ -5,7 +5,14 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tablegate.llm import queries
-from tests.llm.support import AWKWARD, assert_clutter_survives, cluttered, documents, prose, reworded
+from tests.llm.support import (
+    AWKWARD,
+    assert_clutter_survives,
+    cluttered,
+    documents,
+    prose,
+    reworded,
+)
 from tests.support import frame
 
 ITEM = prose(40, 900)

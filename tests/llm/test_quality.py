@@ -51,7 +51,7 @@ def test_covering_recovers_conjunctions_and_prunes_noise_away(spark):
     learned = learn_decision_list(features, ~is_bad ^ (draw.random(6_000) < 0.03))
     assert len(learned.rules) <= 4 and max(map(len, learned.rules)) <= 4
 
-    unseen = frame(spark, draw.random((2_000, 4)).tolist(), "a double, b double, c double, d double")
+    unseen = frame(spark, draw.random((2_000, 4)), "a double, b double, c double, d double")
     agrees = learned.verdict() != F.expr("a > 0.9 OR b <= 0.3 AND c > 0.6")
     assert unseen.where(agrees).count() >= 1_960
 

@@ -42,7 +42,8 @@ def test_equal_windows_have_equal_anchors_in_any_surroundings(before, middle, be
     for own in (sequence, middle):
         found = anchors(Words([" ".join(own).encode()]).names, size)
         for start in range(len(own) - size + 1):
-            assert anchor_of.setdefault(tuple(own[start : start + size]), found[start]) == found[start]
+            window = tuple(own[start : start + size])
+            assert anchor_of.setdefault(window, found[start]) == found[start]
 
 
 def test_neighbouring_windows_mostly_share_their_anchor():
@@ -53,7 +54,8 @@ def test_neighbouring_windows_mostly_share_their_anchor():
 def test_the_job_agrees_with_sql(spark, usual_dir):
     connection = duckdb.connect()
     connection.read_parquet(f"{usual_dir}/documents.parquet").create("documents")
-    expected, result = connection.sql(sql.REPEATED_PASSAGES), queries.repeated_passages(spark, usual_dir)
+    expected = connection.sql(sql.REPEATED_PASSAGES)
+    result = queries.repeated_passages(spark, usual_dir)
     assert result.columns == expected.columns
     assert_same_rows(result, expected.fetchall())
 

@@ -37,7 +37,8 @@ def test_the_job_balances_rows_and_keeps_equal_texts_together(spark, usual_dir):
 @pytest.mark.parametrize("slack, most", [(0, 1_286), (0.1, 1_415)])
 def test_a_key_with_a_third_of_the_rows_overflows_clockwise(spark, slack, most, shuffles_only):
     rows = spark.range(9_001).selectExpr("id AS doc_id", "if(id % 3 = 0, NULL, id) AS source")
-    first, second = (assign_shards(rows.repartition(n), 7, "source", slack).collect() for n in (1, 5))
+    stored = rows.repartition(1), rows.repartition(5)
+    first, second = (assign_shards(own, 7, "source", slack).collect() for own in stored)
     assert_same_rows(first, second)
     assert gapless_loads(first, 7)[-1] == most
 
