@@ -14,8 +14,8 @@ from tablegate.sources.workspace import stage
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that no language of the corpus claims by a clear margin.
 
-    The languages are learned from the rows that have a ``lang``; the others are judged all the same.
-    A null text or one without a letter goes. So does every text if no row has a language.
+    The languages are learned from the rows that have a ``lang``; the others are judged all the
+    same. A null text or one without a letter goes. So does every text if no row has a language.
     """
     dictionaries = language.train_dictionaries(docs)
     judged = language.identify_language(boxed(docs, text=F.col("text")), dictionaries)
@@ -36,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and count ``n_chars`` anew. Every row stays, and a null text stays null."""
+    """Mask personal data and count ``n_chars`` anew. Every row stays, and null stays null."""
     masked = pii.mask_personal_data(docs, pii.starter_tagger())
     return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
