@@ -16,6 +16,7 @@ ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_STEPS, _RATE, _MOMENTUM = 400, 6.0, 0.98
 
 
 class UrlRule(NamedTuple):
@@ -67,33 +68,33 @@ def with_host_and_path(pages: DataFrame) -> DataFrame:
 
 
 def train_url_model(
-    labelled: DataFrame, max_examples: int = 20_000, n_buckets: int = 2**15, l2: float = 1e-4
+    labelled: DataFrame, max_examples: int = 20_000, n_buckets: int = 2**15, l2: float = 1e-5
 ) -> UrlModel:
     """Fit the boolean ``blocked`` of each ``url``, on at most ``max_examples`` drawn by hash.
 
-    Rows with a null are ignored and repeated rows count once. Without any, every url gets
-    probability one half.
+    The bias is fixed at the share of blocked examples, which is thus the probability of a url with
+    no known n-gram. Rows with a null are ignored and repeated rows count once. Without any, every
+    url gets probability one half.
     """
     distinct = labelled.select("url", "blocked").dropna().distinct()
     drawn = distinct.orderBy(F.xxhash64("url"), "blocked").limit(max_examples)
     examples = with_host_and_path(drawn).select("blocked", F.array(_features(n_buckets))).collect()
-    if not examples:
-        return UrlModel([0.0], 0.0)
+    labels = np.array([row.blocked for row in examples], float)
+    bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+    if not (fields := [(n, own) for n, row in enumerate(examples) for own in row[1] if own]):
+        return UrlModel([0.0], bias)
 
-    # A sparse matrix, with the bias as one more bucket.
-    fields = [(n, own) for n, row in enumerate(examples) for own in (*row[1], [n_buckets]) if own]
     sizes = np.array([len(own) for _, own in fields])
     rows = np.repeat([n for n, _ in fields], sizes)
     columns, values = np.concatenate([own for _, own in fields]), np.repeat(sizes**-0.5, sizes)
-    labels = np.array([row.blocked for row in examples], float)
-
-    weights, velocity = np.zeros((2, n_buckets + 1))
-    for _ in range(600):
-        logits = np.bincount(rows, weights[columns] * values)
+    weights, velocity = np.zeros((2, n_buckets))
+    for _ in range(_STEPS):
+        logits = bias + np.bincount(rows, weights[columns] * values, len(labels))
         errors = ((1 + np.tanh(logits / 2)) / 2 - labels) / len(labels)
-        velocity = 0.95 * velocity - np.bincount(columns, errors[rows] * values) - l2 * weights
-        weights = weights + 2 * velocity
-    return UrlModel(weights[:-1].clip(-99, 99).tolist(), float(weights[-1]))
+        gradient = np.bincount(columns, errors[rows] * values, n_buckets) + l2 * weights
+        velocity = _MOMENTUM * velocity - _RATE * gradient
+        weights = weights + velocity
+    return UrlModel(weights.clip(-99, 99).tolist(), bias)
 
 
 def filter_urls(
