@@ -54,7 +54,7 @@ def duplicate_classes(
     links = _confirm(texts, materialize(candidate_groups(sets, forest)), compare)
     lowest = _lowest_reachable(links.union(copies.select("id_a", "doc_id")))
     # Rows without an id find no partner either way, but this spreads them over the tasks.
-    rows = sketches.withColumn("node", F.coalesce("doc_id", "ref")).join(lowest, "node", "left")
+    rows = sketches.withColumn("id", F.coalesce("doc_id", "ref")).join(lowest, "id", "left")
     component = F.when(F.isnotnull("doc_id"), F.coalesce("lowest", "doc_id"))
     kept = component.eqNullSafe(F.col("doc_id"))
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
@@ -152,5 +152,5 @@ def _link_within_tiles(
 
 def _lowest_reachable(links: DataFrame) -> DataFrame:
     labels = connected_components(links)
-    classes = labels.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("n"))
-    return attach(labels, materialize(classes), ["component"], "n").select("node", "lowest")
+    classes = labels.groupBy("component").agg(F.expr("min(node) lowest"), F.expr("count(*) n"))
+    return attach(labels, materialize(classes), ["component"], "n").selectExpr("node id", "lowest")
