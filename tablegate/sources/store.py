@@ -71,7 +71,15 @@ class _CommittedFolder:
 
     def _publish(self, folders: Sequence[str]) -> None:
         for name in set(folders) & set(files.child_names(self.spark, f"{self.path}/_drafts")):
-            files.move(self.spark, f"{self.path}/_drafts/{name}", f"{self.path}/{name}")
+            self._move(f"_drafts/{name}", name)
+
+    def _move(self, source: str, target: str) -> None:
+        """A reader and the writer may both be at it, and then one finds it done."""
+        try:
+            files.move(self.spark, f"{self.path}/{source}", f"{self.path}/{target}")
+        except OSError:
+            if not files.exists(self.spark, f"{self.path}/{target}"):
+                raise
 
     def _load(self, markers: Sequence[dict], base: str) -> DataFrame:
         latest, folders = markers[-1], [f"{base}/{marker['folder']}" for marker in markers]
@@ -103,7 +111,7 @@ class ReplacedTable(_CommittedFolder):
     def _publish(self, folders: Sequence[str]) -> None:
         for name in files.child_names(self.spark, self.path):
             if name.startswith(_WRITE) and name < folders[0]:
-                files.move(self.spark, f"{self.path}/{name}", f"{self.path}/_superseded/{name}")
+                self._move(name, f"_superseded/{name}")
         super()._publish(folders)
 
 

@@ -14,7 +14,8 @@ def stored_results(data_dir) -> dict[int, list[dict]]:
     found = {}
     for row in records(data_dir, "run_reports"):
         try:
-            results = json.loads(row["report_json"])["results"]
+            # int refuses NaN and Infinity, as JSON does.
+            results = json.loads(row["report_json"], parse_constant=int)["results"]
         except (ValueError, TypeError, KeyError):
             continue
         if isinstance(results, list):
