@@ -65,7 +65,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``duplicate_classes`` keeps; of rows with the same id and text, only one."""
     dropped = duplicate_classes(docs, forest, shingle_words).where("NOT kept")
-    key = F.coalesce("doc_id", F.xxhash64("text"))
+    # Rows without an id are spread by a hash, which for nothing but a null would be a small number.
+    key = F.coalesce("doc_id", F.xxhash64("text", F.lit("no id")))
     rows = boxed(docs, key=key, content=F.xxhash64("doc_id", "text"))
     kept = rows.join(dropped.select(F.col("doc_id").alias("key")), "key", "left_anti")
     return unboxed(first_rows(kept, ["content"], 1, by=["key", "content"]))

@@ -66,13 +66,13 @@ def test_crowded_nodes_and_groups_of_many_blocks_lose_no_link(spark, monkeypatch
 
 
 def test_awkward_rows(spark):
-    rows = [*AWKWARD, (20, "ONE"), (21, prose(60, seed=14)), (None, prose(60, seed=12))]
+    rows = [*AWKWARD, (42, "ONE"), (21, prose(60, seed=14)), (None, prose(60, seed=12))]
     docs = cluttered(documents(spark, rows))
     assert_same_rows(duplicate_classes(docs), by_brute_force(rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_clutter_survives(kept)
-    assert_same_rows(kept.select("doc_id", "text"), {r for r in rows if r[0] not in (11, 20, 21)})
+    assert_same_rows(kept.select("doc_id", "text"), {r for r in rows if r[0] not in (11, 21, 42)})
 
 
 def test_no_rows(spark):
