@@ -20,6 +20,7 @@ from tablegate.operators.skew import attach
 from tablegate.sources.workspace import materialize
 
 _MAX_TREES = 1_000
+_SLAB_MEMBERS = 512
 
 
 @dataclass(frozen=True)
@@ -64,31 +65,32 @@ class Forest:
 def candidate_groups(sets: DataFrame, forest: Forest) -> DataFrame:
     """(group, ref) for sets (ref, tokens, planes), such that similar sets share a group.
 
-    No pairs are made. Each level of all trees is one count and one join of (node, ref) rows, in
-    which the members of a large node are scattered. A node that is still large at the last level
-    is nearly always a large family of near copies, and becomes a group as it is.
+    No pairs are made. Each level of all trees is a count and a join of (node, ref) rows, in which
+    the members of a large node are scattered. A large node becomes a group as it is if branching
+    cannot shrink it, because it is one family of near copies, or if it is at the last level.
     """
     roots = F.sequence(F.lit(1).cast("bigint"), F.lit(forest.n_trees))
-    active, leaves = sets.select("ref", "tokens", roots.alias("nodes")), []
+    active, leaves, groups = sets.select("ref", "tokens", "planes", roots.alias("nodes")), [], []
     for depth in range(1, forest.max_depth + 1):
-        children = _branch(active, 1 / forest.threshold)
-        nodes = children.groupBy("node").agg(F.count("*").alias("size"), F.min("ref").alias("group"))
-        placed = materialize(attach(children, materialize(nodes.where("size > 1")), ["node"], "size"))
+        placed = _with_sizes(materialize(_branch(active, 1 / forest.threshold)))
         leaves.append(placed.where(F.col("size") <= forest.leaf_size))
         crowded = placed.where(F.col("size") > forest.leaf_size)
         if depth == forest.max_depth or crowded.isEmpty():
             break
-        going_on = crowded.groupBy("ref").agg(F.collect_list("node").alias("nodes"))
-        active = materialize(active.drop("nodes").join(going_on, "ref"))
+        judged = materialize(_stop_in_families(crowded, active.drop("nodes"), forest))
+        groups.append(judged.select(F.explode("families").alias("group"), "ref"))
+        active = judged.where(F.size("nodes") > 0).drop("families")
 
-    compared = _compare_in_leaves(reduce(DataFrame.union, leaves), sets, forest.max_differences)
-    return _merge_overlapping(compared.union(crowded.select("group", "ref")))
+    groups.append(crowded.select("group", "ref"))
+    groups.append(_compare_in_leaves(reduce(DataFrame.union, leaves), sets, forest.max_differences))
+    return _merge_overlapping(reduce(DataFrame.union, groups))
 
 
 def _binomial(chance: float) -> np.ndarray:
     """The probability that 0, 1, 2 ... of the tokens do what each does with this chance."""
-    counts = range(N_TOKENS + 1)
-    return np.array([math.comb(N_TOKENS, n) * chance**n * (1 - chance) ** (N_TOKENS - n) for n in counts])
+    counts = np.arange(N_TOKENS + 1)
+    ways = np.array([math.comb(N_TOKENS, n) for n in counts], float)
+    return ways * chance**counts * (1 - chance) ** counts[::-1]
 
 
 def _branch(active: DataFrame, n_places: float) -> DataFrame:
@@ -103,12 +105,50 @@ def _branch(active: DataFrame, n_places: float) -> DataFrame:
     )
 
 
+def _with_sizes(members: DataFrame) -> DataFrame:
+    """Those who are not alone, with their node's ``size`` and its lowest ref as ``group``."""
+    nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("ref").alias("group"))
+    return materialize(attach(members, materialize(nodes.where("size > 1")), ["node"], "size"))
+
+
+def _n_differences(a: Column, b: Column) -> Column:
+    """In how many tokens two sets are seen to differ, given their planes."""
+    planes = (a[n].bitwiseXOR(b[n]) for n in range(N_PLANES))
+    return F.bit_count(reduce(lambda x, y: x.bitwiseOR(y), planes))
+
+
+def _stop_in_families(crowded: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
+    """The sets of crowded nodes, with the ``families`` that they end in and the other ``nodes``.
+
+    A node is a family if all but a few members are at least half as similar as the threshold to a
+    random one. Each slab of a huge node draws its own.
+    """
+    slab = F.pmod("ref", F.ceil(F.col("size") / _SLAB_MEMBERS))
+    drawn = F.min_by("planes", "ref").over(Window.partitionBy("node", slab))
+    tolerated = N_TOKENS * (1 - forest.threshold / 2) * (1 - 2.0**-N_PLANES)
+    n_unlike = F.count_if(_n_differences(F.col("planes"), F.col("drawn")) > tolerated)
+    nodes = (
+        crowded.join(sets.select("ref", "planes"), "ref")
+        .withColumn("drawn", drawn)
+        .groupBy("node", "size")
+        .agg((n_unlike <= F.least(F.col("size") / 8, F.lit(forest.leaf_size))).alias("is_family"))
+    )
+    return (
+        attach(crowded.drop("size"), materialize(nodes), ["node"], "size")
+        .groupBy("ref")
+        .agg(
+            F.expr("collect_set(group) FILTER (WHERE is_family) AS families"),
+            F.expr("collect_list(node) FILTER (WHERE NOT is_family) AS nodes"),
+        )
+        .join(sets, "ref")
+    )
+
+
 def _compare_in_leaves(leaves: DataFrame, sets: DataFrame, max_differences: int) -> DataFrame:
     """Of each leaf, the members whose sketch is close to that of another, named by the lowest."""
 
     def are_close(a: Column, b: Column) -> Column:
-        planes = (a["planes"][n].bitwiseXOR(b["planes"][n]) for n in range(N_PLANES))
-        n_differences = F.bit_count(reduce(lambda x, y: x.bitwiseOR(y), planes))
+        n_differences = _n_differences(a["planes"], b["planes"])
         return (a["ref"] != b["ref"]) & (n_differences <= max_differences)
 
     partnered = F.filter("members", lambda a: F.exists("members", lambda b: are_close(a, b)))
