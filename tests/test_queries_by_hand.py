@@ -75,7 +75,8 @@ def test_a_skipped_check_or_an_invalid_report_does_not_end_a_streak(spark, folde
         for n, text in enumerate(texts, 1)
     ]
     expected = [("a", "vocab", 1, day(1), 2, day(5)), ("a", "vocab", 6, day(6), 1, None)]
-    assert_same_rows(reports.failing_check_streaks(spark, folder_with(run_reports=stored)), expected)
+    streaks = reports.failing_check_streaks(spark, folder_with(run_reports=stored))
+    assert_same_rows(streaks, expected)
 
 
 def test_a_state_is_found_by_code_or_else_by_an_unambiguous_name(spark, folder_with):
