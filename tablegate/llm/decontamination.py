@@ -3,26 +3,24 @@
 import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.llm import workers
 from tablegate.llm.edit_search import GroupIndex, ItemGroup, calibrated, fewest_edits
 from tablegate.llm.frames import CHUNK_BYTES, boxed, per_text, unboxed
 
 # The most item text that is sent to the tasks.
 MAX_BENCHMARK_BYTES = 2**27
-# A task indexes this much item text at a time, in up to 100 MB, and keeps a few such indexes. If
-# there are more, it builds each in turn for a chunk of documents that is large enough to repay
-# that.
+# A task indexes this much item text at a time, in up to 100 MB, and keeps a few such indexes. Any
+# others are built anew for each batch of documents, which larger Arrow batches then make cheaper.
 GROUP_BYTES = 2**16
 _KEPT_INDEXES = 3
 # The items of a group differ in length by less than this factor.
 _LENGTH_SPREAD = 2.5
 
 _SEPARATORS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_index = lru_cache(maxsize=_KEPT_INDEXES)(GroupIndex)
 
 
 def find_contamination(
@@ -101,7 +99,8 @@ def _search(
 ) -> list[list[tuple]]:
     texts, matches = [normalise(text) for text in texts], [[] for _ in texts]
     for group in groups:
-        for (number, place), starts in _index(group).candidates(texts).items():
+        index = workers.kept(GroupIndex, group) if group in groups[:_KEPT_INDEXES] else None
+        for (number, place), starts in (index or GroupIndex(group)).candidates(texts).items():
             item, text = group.texts[place], texts[number]
             n_allowed = int(max_edit_rate * len(item))
             regions = _regions(starts, group.width, len(item) + n_allowed)

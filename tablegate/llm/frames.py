@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from tablegate.llm import workers
 from tablegate.operators.ordering import total, with_folds
-from tablegate.sources.workspace import ship_library
 
 # Array code needs some tens of bytes for each byte of text, so it takes about this much at a time.
 CHUNK_BYTES = 2**20
@@ -74,9 +74,15 @@ def batch_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def map_batches(rows: DataFrame, function: Callable, schema: pa.Schema) -> DataFrame:
-    """``mapInArrow`` with the schema in the form that the function itself needs."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, from_arrow_schema(schema))
+    """Apply a function that yields batches of the given schema for one batch of the rows."""
+
+    def tidily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from function(batch)
+            workers.end_batch()
+
+    workers.prepare(rows.sparkSession)
+    return rows.mapInArrow(tidily, from_arrow_schema(schema))
 
 
 def per_text(
@@ -86,12 +92,14 @@ def per_text(
 
     It is marked as non-deterministic only so that Spark never copies it into a filter.
     """
-    ship_library(SparkSession.active())
+    workers.prepare(SparkSession.active())
     spark_type = DataType.fromDDL(data_type)
     arrow_type = to_arrow_type(spark_type)
 
     def in_chunks(texts: pa.Array) -> pa.Array:
         values = (function(as_bytes(texts[chunk])) for chunk in chunks(texts, chunk_bytes))
-        return pa.concat_arrays([pa.array(chunk, arrow_type) for chunk in values])
+        result = pa.concat_arrays([pa.array(chunk, arrow_type) for chunk in values])
+        workers.end_batch()
+        return result
 
     return F.arrow_udf(in_chunks, spark_type).asNondeterministic()

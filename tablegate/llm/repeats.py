@@ -101,17 +101,16 @@ def _settle(occurrences: DataFrame, *keys: str) -> DataFrame:
     return occurrences.withColumn("state", verdict).where(F.isnotnull("state"))
 
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+def _documents(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Words]]:
     """Chunks of distinct documents, each chunk with its earliest document first."""
-    for batch in batches:
-        for chunk in chunks(batch["text"]):
-            identities = np.stack([batch[name][chunk].to_numpy() for name in ("id", "variant")], 1)
-            docs = batch[chunk].take(np.unique(identities, axis=0, return_index=True)[1])
-            yield docs, Words(as_bytes(docs["text"]))
+    for chunk in chunks(batch["text"]):
+        identities = np.stack([batch[name][chunk].to_numpy() for name in ("id", "variant")], 1)
+        docs = batch[chunk].take(np.unique(identities, axis=0, return_index=True)[1])
+        yield docs, Words(as_bytes(docs["text"]))
 
 
-def _stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs, words in _documents(batches):
+def _stretches(window: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for docs, words in _documents(batch):
         _, at = words.windows(window)
         if not len(at):
             continue
@@ -134,8 +133,8 @@ def _holds_a_window_twice(prints: np.ndarray, n_windows: np.ndarray) -> np.ndarr
     return np.bincount(twice.view(np.int64), minlength=len(n_windows)) > 0
 
 
-def _windows_in_doubt(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs, words in _documents(batches):
+def _windows_in_doubt(window: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for docs, words in _documents(batch):
         at = _marked_windows(docs["stretches"], words, _IN_DOUBT)
         keys, names = (words.fingerprints(at, window, seed) for seed in (0, 1))
         yield _occurrences(docs, words, keys, names, at, np.ones_like(at))
@@ -176,8 +175,8 @@ def _marked_windows(marks: pa.ListArray, words: Words, state: int) -> np.ndarray
     return np.sort(ranges((words.first[text] + start)[own], n_windows[own]))
 
 
-def _cut_out(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
+def _cut_out(window: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for docs in (batch[chunk] for chunk in chunks(batch["text"])):
         texts = docs["text"].cast(pa.large_binary()).to_pylist()
         words = Words([text or b"" for text in texts])
         at = _marked_windows(docs["marks"], words, _REPEAT)

@@ -1,7 +1,6 @@
 """Turning documents into token ids, in pieces that fit a training sequence."""
 
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import islice
 from pathlib import Path
 
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tablegate.llm import workers
 from tablegate.llm.frames import CHUNK_BYTES, batch_of, chunks, map_batches
 
 TOKEN_TYPE = np.dtype("<u4")
@@ -38,14 +38,13 @@ def tokenize(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int)
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(definition), np.array([end_id], TOKEN_TYPE).tobytes()
-        for batch in batches:
-            for chunk in chunks(batch["text"], 2 * CHUNK_BYTES):
-                encoded = encoder.encode(batch["text"][chunk])
-                documents = zip(batch["doc_id"][chunk].to_pylist(), encoded)
-                pieces = (_pieces(doc_id, ids + end, max_tokens) for doc_id, ids in documents)
-                yield batch_of([piece for own in pieces for piece in own], _PIECES)
+    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        encoder, end = workers.kept(_Encoder, definition), np.array([end_id], TOKEN_TYPE).tobytes()
+        for chunk in chunks(batch["text"], 2 * CHUNK_BYTES):
+            encoded = encoder.encode(batch["text"][chunk])
+            documents = zip(batch["doc_id"][chunk].to_pylist(), encoded)
+            pieces = (_pieces(doc_id, ids + end, max_tokens) for doc_id, ids in documents)
+            yield batch_of([piece for own in pieces for piece in own], _PIECES)
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return map_batches(texts, cut, _PIECES)
@@ -118,9 +117,3 @@ def _load(definition: str) -> Tokenizer:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    """Kept from task to task, along with the words that it knows."""
-    return _Encoder(definition)
