@@ -9,10 +9,14 @@ form a *stretch*. Two rounds of shuffling then settle every window:
 2. Where different stretches share an anchor, as at the ends of a repeat, or a stretch repeats
    itself, the windows are compared one by one.
 
+A common anchor or window would gather in one task. So a sample of the documents first supplies a
+*witness* for each: whatever equals the witness and comes after it is a repeat, and need not meet
+the others. The sample decides only where the work is done, never the result.
+
 Passages are taken as equal if their anchors and a 64-bit hash agree, or two 64-bit hashes do.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -26,6 +30,10 @@ from tablegate.llm.recompression import anchors
 from tablegate.llm.words import GOLDEN, Words, mix, ranges
 from tablegate.sources.workspace import stage
 
+# One document in this many is sampled, so about this many occurrences come before a witness.
+SAMPLE_ONE_IN = 256
+MAX_WITNESSES = 2**20
+
 _UNSETTLED, _IN_DOUBT, _REPEAT = range(3)
 _OCCURRENCES = pa.schema(
     dict.fromkeys(["key", "name", "id"], "int64")
@@ -55,20 +63,58 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     A null text stays null and has no words. Rows with the same id and text are one document, and
     get the same result. A null id comes last, and texts that share an id go by their hash.
 
-    A task passes on only the first occurrence of an anchor or window in each megabyte of text, so
-    the most common passage sends one row per megabyte to its task, however often it occurs.
+    However often a common passage occurs, only some hundred of its occurrences meet in one task.
     """
+
+    def settled(find: Callable, rows: DataFrame, sampled: DataFrame, *keys: str) -> DataFrame:
+        occurrences, seen = (
+            map_batches(_identified(own), partial(find, window), _OCCURRENCES)
+            for own in (rows, sampled)
+        )
+        return _settle(settle_by_witnesses(occurrences, seen, *keys), *keys)
+
     texts = docs.select("doc_id", "text")
-    stretches = map_batches(_identified(texts), partial(_stretches, window), _OCCURRENCES)
-    settled = stage(_by_document(_settle(stretches, "key"), "stretches"))
+    is_sampled = F.pmod(F.xxhash64(*_identity()), F.lit(SAMPLE_ONE_IN)) == 0
+    sample = stage(_identified(texts).where(is_sampled).select(texts.columns))
+    stretches = stage(_by_document(settled(_stretches, texts, sample, "key"), "stretches"))
 
-    marked = _with_marks(texts, settled)
-    doubts = map_batches(_identified(marked), partial(_windows_in_doubt, window), _OCCURRENCES)
-    marked = _with_marks(marked, _by_document(_settle(doubts, "key", "name"), "windows"))
+    marked, sample = _with_marks(texts, stretches), _with_marks(sample, stretches.where(is_sampled))
+    windows = settled(_windows_in_doubt, marked, sample, "key", "name")
+    marked = _with_marks(marked, _by_document(windows, "windows"))
     marks = F.flatten(F.array_compact(F.array("stretches", "windows"))).alias("marks")
     return map_batches(marked.select("doc_id", "text", marks), partial(_cut_out, window), _RESULT)
 
 
+def settle_by_witnesses(occurrences: DataFrame, sampled: DataFrame, *keys: str) -> DataFrame:
+    """The occurrences, with a state and a key of their own wherever the sampled ones tell it.
+
+    If those of a key already differ, all that do not repeat the witness are in doubt. Otherwise an
+    occurrence that knows of a doubt keeps its key, so that the others learn of it. Only keys with
+    over 1 / ``MAX_WITNESSES`` of the sample get a witness, which bounds the broadcast.
+    """
+    place, name, state = F.struct("id", "variant", "start"), F.col("name"), F.col("state")
+    seen = stage(
+        sampled.groupBy(*keys).agg(
+            F.count("*").alias("n_seen"),
+            F.min(place).alias("witness"),
+            F.min_by(name, place).alias("witness_name"),
+            ((F.min(name) != F.max(name)) | F.bool_or(state == _IN_DOUBT)).alias("differ"),
+        )
+    )
+    n_sampled = seen.agg(F.zeroifnull(F.sum("n_seen"))).first()[0]
+    witnesses = seen.where(F.col("n_seen") > max(n_sampled // MAX_WITNESSES, 1))
+
+    follows = (name == F.col("witness_name")) & (place > F.col("witness"))
+    repeats = (state == _REPEAT) | (follows & (F.col("differ") | (state != _IN_DOUBT)))
+    verdict = F.when(repeats, _REPEAT).when(F.col("differ"), _IN_DOUBT).cast("tinyint")
+    key = F.when(verdict.isNull(), F.col("key")).otherwise(F.xxhash64(place))
+    return (
+        occurrences.join(F.broadcast(witnesses), list(keys), "left")
+        .withColumns({"key": key, "state": F.coalesce(verdict, state)})
+        .select(occurrences.columns)
+    )
+
+
 def _identity() -> dict:
     return {"id": F.coalesce("doc_id", F.lit(2**63 - 1)), "variant": F.hash("text")}
 

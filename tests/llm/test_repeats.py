@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablegate.llm import queries, sql
+from tablegate.llm import queries, repeats, sql
 from tablegate.llm.recompression import anchors
 from tablegate.llm.repeats import remove_repeats
 from tablegate.llm.words import Words
@@ -60,8 +60,11 @@ def test_the_job_agrees_with_sql(spark, usual_dir):
     assert_same_rows(result, expected.fetchall())
 
 
-@pytest.mark.parametrize("window", [3, 20])
-def test_periodic_texts_copies_and_passages_around_the_window_size(spark, window, shuffles_only):
+@pytest.mark.parametrize(("window", "one_in"), [(3, 256), (20, 256), (3, 2), (20, 3), (8, 1)])
+def test_periodic_texts_copies_and_passages_around_the_window_size(
+    spark, monkeypatch, window, one_in, shuffles_only
+):
+    monkeypatch.setattr(repeats, "SAMPLE_ONE_IN", one_in)
     draw, source = random.Random(window), words(prose(300, 0))
     texts = [" ".join(draw.choices("ab", [9, 1], k=draw.randrange(120))) for _ in range(40)]
     texts += ["p q r " * n for n in (6, 7, 8, 50)] + [prose(100, 1)] * 30
@@ -75,6 +78,15 @@ def test_periodic_texts_copies_and_passages_around_the_window_size(spark, window
     assert_exact(documents(spark, rows, n_partitions=7), rows, window)
 
 
+@pytest.mark.parametrize("name", ["7L", "id"])
+def test_few_occurrences_of_a_common_anchor_meet(spark, name):
+    columns = ["5L AS key", f"{name} AS name", "id", "0 AS variant", "0 AS start", "0Y AS state"]
+    occurrences = spark.range(100_000).selectExpr(*columns)
+    settled = repeats.settle_by_witnesses(occurrences, occurrences.where("id % 100 = 99"), "key")
+    sizes = settled.groupBy("key").count().selectExpr("max(count) <= 100", "sum(count)")
+    assert sizes.first() == (True, 100_000)
+
+
 def test_layout_is_kept_and_null_stays_null(spark):
     rows = [(1, "a b c"), (2, " x\ty\n\na  b\nc z\n"), (3, None), (4, "a b c")]
     left = dict(remove_repeats(documents(spark, rows), 3).select("doc_id", "text").collect())
