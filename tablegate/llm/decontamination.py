@@ -3,20 +3,25 @@
 import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.llm import workers
 from tablegate.llm.edit_search import GroupIndex, ItemGroup, calibrated, fewest_edits
 from tablegate.llm.frames import CHUNK_BYTES, boxed, per_text, unboxed
+from tablegate.sources.workspace import materialize
 
-# The most item text that is sent to the tasks.
+# The most item text that is sent to the tasks at a time. A larger benchmark is hashed into slabs,
+# and ranges of them are applied in turn.
 MAX_BENCHMARK_BYTES = 2**27
-# A task indexes this much item text at a time, in up to 100 MB, and keeps a few such indexes. Any
-# others are built anew for each batch of documents, which larger Arrow batches then make cheaper.
-GROUP_BYTES = 2**16
-_KEPT_INDEXES = 3
+_SLABS = 2**16
+# A task indexes this much item text at a time, and keeps indexes of this size in all. Any others
+# are built anew for each batch of documents, which larger Arrow batches then make cheaper.
+GROUP_BYTES = 2**17
+KEPT_INDEX_BYTES = 2**28
 # The items of a group differ in length by less than this factor.
 _LENGTH_SPREAD = 2.5
 
@@ -35,26 +40,27 @@ def find_contamination(
     Texts are compared as UTF-8 in lower case, with one space for every run of ASCII punctuation and
     white space. An item (item_id, text) matches if some substring of the document is within
     ``max_edit_rate`` times its length in edits. Every match is verified exactly. Unedited copies
-    are always found, and edited ones with about the given recall, which is measured on the items
-    themselves and does not depend on the corpus. No documents are shuffled, and the work for each
-    grows in proportion to the benchmark beyond ``GROUP_BYTES``.
+    are always found, and those with the most edits allowed with about the given recall, which is
+    measured on the items themselves and does not depend on the corpus. No documents are shuffled,
+    and the work for each grows in proportion to the benchmark beyond ``GROUP_BYTES``.
 
     Items that are null or shorter than ``min_item_bytes`` would match by chance, and are ignored.
     A repeated item row matches once, and items with one text all match. A null or empty document
     has no matches, nor has any if the benchmark is empty. A benchmark of over
-    ``MAX_BENCHMARK_BYTES`` is refused; apply its parts one after the other.
+    ``MAX_BENCHMARK_BYTES`` is applied in parts, with the rows stored after each.
     """
     if not 0 <= max_edit_rate < 1 / 3:
         raise ValueError("the edit rate must be at least 0 and under a third")
-    ids = _item_ids(benchmark, max(min_item_bytes, 1))
-    groups = [calibrated(group, max_edit_rate, recall) for group in _groups(ids)]
-    shared = docs.sparkSession.sparkContext.broadcast((ids, groups))
-    search = per_text(
-        lambda texts: _search(*shared.value, max_edit_rate, texts),
-        "array<struct<item_id: bigint, edits: int>>",
-        chunk_bytes=CHUNK_BYTES * (1 if len(groups) <= _KEPT_INDEXES else 32),
-    )
-    matched = docs.withColumn("matches", F.sort_array(search("text")))
+    matched, shared = docs.withColumn("matches", F.array()), None
+    for part in _parts(benchmark):
+        if shared:
+            matched = materialize(matched)
+            shared.destroy()
+        ids = _item_ids(part, max(min_item_bytes, 1))
+        groups = [calibrated(group, max_edit_rate, recall) for group in _groups(ids)]
+        shared = docs.sparkSession.sparkContext.broadcast((ids, groups))
+        found = F.array_union("matches", _matches(shared, groups, max_edit_rate))
+        matched = matched.withColumn("matches", F.sort_array(found))
     return matched.withColumn("contaminated", F.size("matches") > 0)
 
 
@@ -69,12 +75,23 @@ def normalise(text: bytes) -> bytes:
     return b" ".join(lowered.translate(_SEPARATORS).split())
 
 
-def _item_ids(benchmark: DataFrame, min_bytes: int) -> dict[bytes, set[int | None]]:
-    """The ids that each normalised text goes by."""
+def _parts(benchmark: DataFrame) -> Iterator[DataFrame]:
+    """The distinct items in at least one part, each measured to fit ``MAX_BENCHMARK_BYTES``."""
     items = benchmark.selectExpr("item_id", "binary(text) AS text").dropna(subset="text").distinct()
-    n_bytes = items.agg(F.zeroifnull(F.sum(F.length("text") + 8))).first()[0]
-    if n_bytes > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {n_bytes} bytes; the most is {MAX_BENCHMARK_BYTES}")
+    slab = F.pmod(F.xxhash64("item_id", "text"), F.lit(_SLABS))
+    first, held = 0, 0
+    for number, n_bytes in sorted(items.groupBy(slab).agg(F.sum(F.length("text") + 8)).collect()):
+        if n_bytes > MAX_BENCHMARK_BYTES:
+            raise ValueError(f"the benchmark has {n_bytes} bytes that cannot be applied in parts")
+        if held + n_bytes > MAX_BENCHMARK_BYTES:
+            yield items.where(slab.between(first, number - 1))
+            first, held = number, 0
+        held += n_bytes
+    yield items.where(slab >= first)
+
+
+def _item_ids(items: DataFrame, min_bytes: int) -> dict[bytes, set[int | None]]:
+    """The ids that each normalised text goes by."""
     ids = defaultdict(set)
     for item_id, text in items.collect():
         ids[normalise(bytes(text))].add(item_id)
@@ -94,13 +111,24 @@ def _groups(texts: Iterable[bytes]) -> Iterator[ItemGroup]:
         yield ItemGroup(tuple(members))
 
 
+def _matches(shared: Broadcast, groups: list[ItemGroup], max_edit_rate: float) -> Column:
+    sizes = accumulate(group.index_bytes for group in groups)
+    n_kept = sum(size <= KEPT_INDEX_BYTES for size in sizes)
+    search = per_text(
+        lambda texts: _search(*shared.value, n_kept, max_edit_rate, texts),
+        "array<struct<item_id: bigint, edits: int>>",
+        chunk_bytes=CHUNK_BYTES * (1 if n_kept == len(groups) else 32),
+    )
+    return search("text")
+
+
 def _search(
-    ids: dict[bytes, set], groups: list[ItemGroup], max_edit_rate: float, texts: list[bytes]
+    ids: dict, groups: list[ItemGroup], n_kept: int, max_edit_rate: float, texts: list[bytes]
 ) -> list[list[tuple]]:
     texts, matches = [normalise(text) for text in texts], [[] for _ in texts]
-    for group in groups:
-        index = workers.kept(GroupIndex, group) if group in groups[:_KEPT_INDEXES] else None
-        for (number, place), starts in (index or GroupIndex(group)).candidates(texts).items():
+    for rank, group in enumerate(groups):
+        index = workers.kept(GroupIndex, group) if rank < n_kept else GroupIndex(group)
+        for (number, place), starts in index.candidates(texts).items():
             item, text = group.texts[place], texts[number]
             n_allowed = int(max_edit_rate * len(item))
             regions = _regions(starts, group.width, len(item) + n_allowed)

@@ -19,7 +19,9 @@ from tablegate.llm.words import ranges
 # Each walk is sampled for this many hash tables, at eight steps for each.
 _TABLES = 32
 # Unrelated windows agree in about a tenth of their steps, and collide now and then all the same.
-_MIN_AGREEMENT = 0.55
+_MIN_AGREEMENT, _COMPARED_STEPS = 0.5, 96
+# An entry of a table is one integer: the top of the key, and in these bits the window's number.
+_OWNER = np.uint64(2**24 - 1)
 _WINDOWS_AT_ONCE = 8_000
 _TRIALS, _MAX_WALKS = 1_000, 64
 
@@ -44,17 +46,23 @@ class ItemGroup:
     def stride(self) -> int:
         return len(self.texts[0]) - self.width + 1
 
+    @property
+    def index_bytes(self) -> int:
+        """About the most memory that the group's index takes."""
+        n_windows = sum(len(text) - self.width + 1 for text in self.texts)
+        return self.n_walks * n_windows * (12 * _TABLES + _COMPARED_STEPS)
+
 
 def calibrated(group: ItemGroup, max_edit_rate: float, recall: float) -> ItemGroup:
     """The group with as many walks as it takes to find that share of randomly edited copies.
 
-    The copies have anything from one edit to the most allowed, all equally often.
+    The copies have the most edits allowed, so closer ones are found more often still.
     """
     draw, alphabet = random.Random(0), b"".join(group.texts)
 
     def edited(item: bytes) -> bytes:
-        copy, n_allowed = bytearray(item), int(max_edit_rate * len(item))
-        for _ in range(draw.randint(min(1, n_allowed), n_allowed)):
+        copy = bytearray(item)
+        for _ in range(int(max_edit_rate * len(item))):
             at, (n_out, n_in) = draw.randrange(len(copy)), draw.choice([(0, 1), (1, 0), (1, 1)])
             copy[at : at + n_out] = draw.choices(alphabet, k=n_in)
         before, after = (draw.choices(alphabet, k=draw.randrange(group.stride)) for _ in range(2))
@@ -76,15 +84,18 @@ class GroupIndex:
 
     def __init__(self, group: ItemGroup):
         self._width, self._stride, holders = group.width, group.stride, defaultdict(dict)
+        offset = 0
         for item, text in enumerate(group.texts):
             for start in range(len(text) - self._width + 1):
-                holders[text[start : start + self._width]][item] = None
-        self._windows = np.frombuffer(b"".join(holders), np.uint8).reshape(-1, self._width)
+                holders[text[start : start + self._width]][item] = offset + start
+            offset += len(text)
+        self._data = np.frombuffer(b"".join(group.texts), np.uint8)
+        self._starts = np.array([min(starts.values()) for starts in holders.values()])
         self._holders = [tuple(items) for items in holders.values()]
         self._walks = [self.walk(seed) for seed in range(group.n_walks)]
 
     def walk(self, seed: int) -> "_Walk":
-        return _Walk(self._windows, seed)
+        return _Walk(self._data, self._starts, self._width, seed)
 
     def candidates(
         self, texts: Sequence[bytes], walks: Sequence["_Walk"] | None = None
@@ -106,8 +117,8 @@ class GroupIndex:
 class _Walk:
     """One random embedding, the steps sampled from it, and the keys that it gives some windows."""
 
-    def __init__(self, windows: np.ndarray, seed: int):
-        n_windows, self._width = windows.shape
+    def __init__(self, data: np.ndarray, starts: np.ndarray, width: int, seed: int):
+        self._width = width
         draw, n_steps = np.random.default_rng([seed, self._width]), 2 * self._width
         self._factors = draw.integers(0, 256, n_steps, np.uint8) | 1
         self._shifts = draw.integers(0, 256, n_steps, np.uint8)
@@ -115,27 +126,33 @@ class _Walk:
         self._sampled = np.concatenate(tables)
         self._salts = draw.integers(0, 2**64, _TABLES, np.uint64) | 1
 
-        self._samples = self._sample(windows.ravel(), np.arange(n_windows) * self._width)
-        keys = self._keys_of(self._samples)
-        order = np.argsort(keys)
-        self._keys, self._owners = keys[order], (order // _TABLES).astype(np.int32)
-        # Nearly all keys that are looked up are absent, which their top bits mostly tell.
+        samples = self._sample(data, starts)
+        keys, self._samples = self._keys_of(samples), samples[:, :_COMPARED_STEPS].copy()
+        self._entries = np.sort(keys & ~_OWNER | np.arange(len(keys), dtype=np.uint64) // _TABLES)
+        # Nearly all keys that are looked up are absent, which a bit for their top mostly tells.
         self._low_bits = 64 - (len(keys).bit_length() + 4)
-        self._present = np.zeros(2 ** (64 - self._low_bits), bool)
-        self._present[keys >> self._low_bits] = True
+        present = np.zeros(2 ** (64 - self._low_bits), bool)
+        present[keys >> self._low_bits] = True
+        self._present = np.packbits(present, bitorder="little")
 
     def collisions(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
         """Pairs of a given and an indexed window with a shared key and a small Hamming distance."""
         samples = self._sample(data, starts)
         keys = self._keys_of(samples)
-        likely = np.flatnonzero(self._present.take((keys >> self._low_bits).view(np.int64)))
-        since = np.searchsorted(self._keys, keys[likely])
-        present = self._keys.take(since, mode="clip") == keys[likely]
+        tops = (keys >> self._low_bits).view(np.int64)
+        bits = self._present.take(tops >> 3) >> (tops.astype(np.uint8) & 7) & 1
+        likely = np.flatnonzero(bits.view(bool))
+        # Keys in ascending order are found several times faster.
+        likely = likely[np.argsort(keys[likely])]
+        since = np.searchsorted(self._entries, keys[likely] & ~_OWNER)
+        present = self._entries.take(since, mode="clip") ^ keys[likely] <= _OWNER
         hits, since = likely[present], since[present]
-        n_equal = np.searchsorted(self._keys, keys[hits], "right") - since
-        pairs = np.repeat(hits // _TABLES, n_equal) << 32 | self._owners[ranges(since, n_equal)]
+        n_equal = np.searchsorted(self._entries, keys[hits] | _OWNER, "right") - since
+        owners = (self._entries[ranges(since, n_equal)] & _OWNER).view(np.int64)
+        pairs = np.repeat(hits // _TABLES, n_equal) << 32 | owners
         own, indexed = np.divmod(np.unique(pairs), 2**32)
-        close = (samples[own] == self._samples[indexed]).mean(axis=1) >= _MIN_AGREEMENT
+        agreement = (samples[own, :_COMPARED_STEPS] == self._samples[indexed]).mean(axis=1)
+        close = agreement >= _MIN_AGREEMENT
         return zip(own[close].tolist(), indexed[close].tolist())
 
     def _sample(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -58,6 +58,7 @@ def test_the_job_finds_every_verbatim_item_and_reports_only_true_matches(spark,
 
 def test_unedited_copies_are_found_at_every_offset_also_in_many_groups(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "GROUP_BYTES", 1_000)
+    monkeypatch.setattr(decontamination, "KEPT_INDEX_BYTES", 2**20)
     restyled = [text.upper().replace(" ", ",\n  ") for _, text in ITEMS]
     rows = [(n, "z" * (n // 5) + restyled[n % 25]) for n in range(1_000)]
     assert matches(spark, rows, ITEMS) == {n: {n % 25: 0} for n in range(1_000)}
@@ -76,6 +77,27 @@ def test_edited_copies_reach_the_target_recall_with_exact_distances(spark):
     assert sum(map(len, found.values())) >= 0.93 * sum(map(len, truth.values()))
 
 
+def test_the_target_recall_holds_at_the_most_edits_allowed(spark):
+    draw, rows = random.Random(2), []
+    for n in range(1_000):
+        item = ITEMS[n % 25][1]
+        copy = corrupted(item, len(item) // 10, draw)
+        text = f"{prose(n % 30, 1000 + n)} {copy} {prose(n % 20, 2000 + n)}"
+        if 10 * fewest_edits(item.encode(), normalise(text.encode())) <= len(item):
+            rows.append((n, text))
+    found = matches(spark, rows, ITEMS, recall=0.95)
+    assert sum(n % 25 in found[n] for n, _ in rows) >= 0.93 * len(rows) > 700
+
+
+def test_a_benchmark_too_large_to_send_at_once_is_applied_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_BYTES", 300)
+    items = [*ITEMS[:6], (0, ITEMS[0][1].upper())]
+    rows = [(1, " ".join(text for _, text in ITEMS[:6])), (2, ITEMS[3][1]), (3, None)]
+    result = find_contamination(cluttered(documents(spark, rows)), benchmark(spark, items))
+    found = dict(result.select("doc_id", "matches.item_id").collect())
+    assert found == {1: [0, 1, 2, 3, 4, 5], 2: [3], 3: []}
+
+
 def test_awkward_rows_and_items(spark):
     at_the_end, twice = prose(200_000, seed=9)[-200:], prose(60, seed=12)[:100]
     items = [(1, at_the_end), (2, twice), (2, twice), (None, twice), (3, None), (4, ""), (5, "one")]
@@ -89,7 +111,7 @@ def test_awkward_rows_and_items(spark):
     assert clean.columns == docs.columns and clean.count() == len(AWKWARD) - 4
 
 
-def test_empty_tables_and_an_oversized_benchmark(spark, monkeypatch):
+def test_empty_tables_and_an_oversized_item(spark, monkeypatch):
     assert matches(spark, [], ITEMS[:1]) == {}
     assert matches(spark, ITEMS[:1], []) == {0: {}}
     monkeypatch.setattr(decontamination, "MAX_BENCHMARK_BYTES", 100)
