@@ -20,7 +20,7 @@ MAX_BENCHMARK_BYTES = 2**27
 _SLABS = 2**16
 # A task indexes this much item text at a time, and keeps indexes of this size in all. Any others
 # are built anew for each batch of documents, which larger Arrow batches then make cheaper.
-GROUP_BYTES = 2**17
+GROUP_BYTES = 2**16
 KEPT_INDEX_BYTES = 2**28
 # The items of a group differ in length by less than this factor.
 _LENGTH_SPREAD = 2.5

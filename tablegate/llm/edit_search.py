@@ -19,9 +19,11 @@ from tablegate.llm.words import ranges
 # Each walk is sampled for this many hash tables, at eight steps for each.
 _TABLES = 32
 # Unrelated windows agree in about a tenth of their steps, and collide now and then all the same.
-_MIN_AGREEMENT, _COMPARED_STEPS = 0.5, 96
+_MIN_AGREEMENT = 0.55
 # An entry of a table is one integer: the top of the key, and in these bits the window's number.
 _OWNER = np.uint64(2**24 - 1)
+# With its sampled steps and its share of the bits that tell which keys are present.
+_ENTRY_BYTES = 20
 _WINDOWS_AT_ONCE = 8_000
 _TRIALS, _MAX_WALKS = 1_000, 64
 
@@ -50,7 +52,7 @@ class ItemGroup:
     def index_bytes(self) -> int:
         """About the most memory that the group's index takes."""
         n_windows = sum(len(text) - self.width + 1 for text in self.texts)
-        return self.n_walks * n_windows * (12 * _TABLES + _COMPARED_STEPS)
+        return self.n_walks * n_windows * _TABLES * _ENTRY_BYTES
 
 
 def calibrated(group: ItemGroup, max_edit_rate: float, recall: float) -> ItemGroup:
@@ -126,8 +128,8 @@ class _Walk:
         self._sampled = np.concatenate(tables)
         self._salts = draw.integers(0, 2**64, _TABLES, np.uint64) | 1
 
-        samples = self._sample(data, starts)
-        keys, self._samples = self._keys_of(samples), samples[:, :_COMPARED_STEPS].copy()
+        self._samples = self._sample(data, starts)
+        keys = self._keys_of(self._samples)
         self._entries = np.sort(keys & ~_OWNER | np.arange(len(keys), dtype=np.uint64) // _TABLES)
         # Nearly all keys that are looked up are absent, which a bit for their top mostly tells.
         self._low_bits = 64 - (len(keys).bit_length() + 4)
@@ -151,8 +153,7 @@ class _Walk:
         owners = (self._entries[ranges(since, n_equal)] & _OWNER).view(np.int64)
         pairs = np.repeat(hits // _TABLES, n_equal) << 32 | owners
         own, indexed = np.divmod(np.unique(pairs), 2**32)
-        agreement = (samples[own, :_COMPARED_STEPS] == self._samples[indexed]).mean(axis=1)
-        close = agreement >= _MIN_AGREEMENT
+        close = (samples[own] == self._samples[indexed]).mean(axis=1) >= _MIN_AGREEMENT
         return zip(own[close].tolist(), indexed[close].tolist())
 
     def _sample(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
