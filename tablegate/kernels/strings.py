@@ -21,23 +21,12 @@ class EditBudget:
     """How many insertions and deletions can part two texts whose similarity is at least 1 - slack.
 
     The slack is a share of both lengths together, or, if a ``substitutes`` measure counts changing
-    a character as one edit, of the longer length. The arithmetic is in whole numbers, so that a
-    pair exactly at the threshold is kept.
+    a character as one edit, of the longer length.
     """
 
     slack: Fraction
     substitutes: bool
 
-    def between(self, length_a: np.ndarray, length_b: np.ndarray) -> np.ndarray:
-        """The budget for two lengths; -1 if their difference alone exceeds it."""
-        top, bottom = self.slack.as_integer_ratio()
-        gap = abs(length_a - length_b)
-        if self.substitutes:
-            edits = np.maximum(length_a, length_b) * top // bottom * 2 - gap
-        else:
-            edits = (length_a + length_b) * top // bottom
-        return np.where(edits >= gap, edits, -1)
-
     def levels(self, length: int) -> list[int]:
         """Budgets such that any two similar texts have one in common that covers their edits."""
         shortest = length if self.substitutes else length / (1 + self.slack)

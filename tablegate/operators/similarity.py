@@ -6,18 +6,17 @@ share of the pairs for a search that also suits long texts.
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tablegate.functions.columns import ColumnOrName, once
-from tablegate.kernels import sketches, strings
-from tablegate.operators.skew import attach, suffixed, tiled_sides
+from tablegate.kernels import strings
+from tablegate.operators.skew import attach, suffixed, tiled_join
 from tablegate.session import shuffle_width
 from tablegate.sources.workspace import materialize
 
@@ -35,7 +34,6 @@ _CLOSE_THRESHOLD = 0.9
 # Among texts to match, the entries have an id and the probes that equal no entry have none.
 _SMALLER_SIDE = "least(count(id), count(*) - count(id))"
 
-TILE_ROWS = 8_000
 _ALPHABET_SAMPLE = 2_000
 
 
@@ -56,13 +54,20 @@ class Measure(ABC):
 
     def may_hold(self, a: ColumnOrName, b: ColumnOrName) -> Column:
         """A fast test that every similar pair passes."""
-        return F.call_function("levenshtein", a, b, self._max_distance(a, b)) >= 0
+        limit = self.max_distance(F.length(a), F.length(b))
+        return F.call_function("levenshtein", a, b, limit) >= 0
 
-    def _max_distance(self, a: ColumnOrName, b: ColumnOrName) -> Column:
-        a, b = F.length(a).cast("bigint"), F.length(b)
+    def max_distance(self, length_a: Column, length_b: Column) -> Column:
+        """How many of the measure's edits can part similar texts of these lengths."""
+        whole = F.greatest(length_a, length_b) if self.substitutes else length_a + length_b
+        # In whole numbers, so that a pair exactly at the threshold is kept.
         top, bottom = self.budget.slack.as_integer_ratio()
-        scaled = (F.greatest(a, b) if self.substitutes else a + b) * top
-        return F.call_function("div", scaled, F.lit(bottom)).cast("int")
+        return F.call_function("div", whole.cast("bigint") * top, F.lit(bottom)).cast("int")
+
+    def max_flips(self, length_a: Column, length_b: Column) -> Column:
+        """In how many bits their sketches can differ; -1 if the lengths alone rule the pair out."""
+        edits, gap = self.max_distance(length_a, length_b), F.abs(length_a - length_b)
+        return F.when(gap > edits, -1).otherwise(2 * edits - gap if self.substitutes else edits)
 
 
 class SequenceRatio(Measure):
@@ -89,7 +94,7 @@ class Levenshtein(Measure):
     def score(self, a: ColumnOrName, b: ColumnOrName) -> Column:
         distance = F.levenshtein(a, b)
         similarity = 1 - distance / F.greatest(F.length(a), F.length(b), F.lit(1))
-        return F.when(distance <= self._max_distance(a, b), similarity)
+        return F.when(distance <= self.max_distance(F.length(a), F.length(b)), similarity)
 
 
 def similar_pairs(texts: DataFrame, measure: Measure, block: Sequence[str] = ()) -> DataFrame:
@@ -99,7 +104,7 @@ def similar_pairs(texts: DataFrame, measure: Measure, block: Sequence[str] = ())
     """
     texts = materialize(texts.select("id", "text", *block)).where("text IS NOT NULL")
     signed = _with_edit_signatures(texts, measure, block, n_partners=F.count("*") - 1)
-    pairs = _pairs_of_texts(_close_pairs(signed, None, ["id"], measure.budget.between), texts)
+    pairs = _pairs_of_texts(signed, texts, measure.max_flips)
     for name in block:
         pairs = pairs.where(F.col(f"{name}_a") == F.col(f"{name}_b"))
     return _scored(pairs.select("id_a", "id_b", "text_a", "text_b"), measure)
@@ -162,14 +167,13 @@ def similar_trigram_pairs(
         return strings.minhash_signatures(text, n_bands, band_size)
 
     signed = materialize(_signed_by(texts, sign("text")).drop("text"))
-    candidates = _close_pairs(signed, None, ["id"], lambda a, b: np.full_like(a + b, max_bits))
 
     def trigrams(text: str) -> Column:
         return F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1)
 
     jaccard = "size(array_intersect(a, b)) / size(array_union(a, b))"
     return (
-        _pairs_of_texts(candidates, texts)
+        _pairs_of_texts(signed, texts, lambda a, b: F.lit(max_bits))
         .select("id_a", "id_b", trigrams("text_a").alias("a"), trigrams("text_b").alias("b"))
         .select("id_a", "id_b", once(F.expr(jaccard)).alias("similarity"))
         .where(F.col("similarity") >= threshold)
@@ -195,7 +199,7 @@ def _nearest_entries(texts: DataFrame, measure: Measure, block: Sequence[str]) -
     signed = _with_edit_signatures(texts, measure, block, n_partners=F.expr(_SMALLER_SIDE))
     sides = signed.where("id IS NULL"), signed.where("id IS NOT NULL")
     return (
-        _scored(_close_pairs(*sides, ["id", *block, "text"], measure.budget.between), measure)
+        _scored(_close_pairs(*sides, ["id", *block, "text"], measure.max_flips), measure)
         .groupBy(*(F.col(f"{name}_b").alias(name) for name in block), F.col("text_a").alias("text"))
         .agg(
             F.min_by("id_b", F.struct(-F.col("similarity"), "id_b")).alias("nearest_id"),
@@ -243,33 +247,33 @@ def _signed_by(texts: DataFrame, sign: Column, block: Sequence[str] = ()) -> Dat
 
 
 def _close_pairs(
-    left: DataFrame, right: DataFrame | None, payload: list[str], limit: sketches.BitLimit
+    left: DataFrame, right: DataFrame, payload: list[str], max_flips: Callable[..., Column]
 ) -> DataFrame:
     """The payloads (_a, _b) of rows with close sketches, once for each signature that they share.
 
-    Nearly all rows that share a signature do so by chance. Sifting them tile by tile with array
-    operations takes a nanosecond or two per pair, some thirty times less than a join condition.
+    Nearly all rows that share a signature do so by chance. The join's condition drops them by
+    counting the bits in which their sketches differ, of which their lengths allow ``max_flips``.
     """
 
-    def bucketed(signed: DataFrame) -> DataFrame:
+    def bucketed(signed: DataFrame, suffix: str) -> DataFrame:
         bucket = F.xxhash64("block_key", "signature").alias("bucket")
         rows = signed.withColumn("signature", F.explode("signatures"))
-        return rows.select(*payload, "length", "sketch_low", "sketch_high", bucket)
+        own = rows.select(*payload, "length", "sketch_low", "sketch_high", bucket)
+        return suffixed(own, suffix, keep=["bucket"])
 
-    carried = left.select(payload)
-    schema = StructType([*suffixed(carried, "_a").schema, *suffixed(carried, "_b").schema])
-    return (
-        tiled_sides(bucketed(left), None if right is None else bucketed(right), "bucket", TILE_ROWS)
-        .repartition(shuffle_width(left.sparkSession), "tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(
-            lambda batches: sketches.close_pairs(batches, limit, payload), schema.toNullable()
-        )
-    )
+    flips = "bit_count(sketch_low_a ^ sketch_low_b) + bit_count(sketch_high_a ^ sketch_high_b)"
+    are_close = F.expr(flips) <= max_flips(F.col("length_a"), F.col("length_b"))
+    pairs = tiled_join(bucketed(left, "_a"), bucketed(right, "_b"), "bucket", are_close)
+    # This keeps the callers' costly filters from being moved in front of the cheap condition.
+    carried = F.struct(*(name + suffix for suffix in ("_a", "_b") for name in payload))
+    return pairs.select(once(carried).alias("pair")).select("pair.*")
 
 
-def _pairs_of_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    ordered = candidates.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
+def _pairs_of_texts(
+    signed: DataFrame, texts: DataFrame, max_flips: Callable[..., Column]
+) -> DataFrame:
+    """The ``_close_pairs`` of a table with itself, each once and with both texts."""
+    ordered = _close_pairs(signed, signed, ["id"], max_flips).where("id_a < id_b")
     # Pairs are small but costly to score, so their partitions must not be merged by size.
     dealt = ordered.repartition(shuffle_width(texts.sparkSession), "id_a", "id_b")
     with_first = dealt.distinct().join(suffixed(texts, "_a"), "id_a")

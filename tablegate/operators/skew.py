@@ -102,11 +102,11 @@ def tiled_join(
     join, except that ``how="left_semi"`` may repeat a row. Apart from the key the sides must share
     no column name. Both are read once more, to find the crowded buckets from a sample.
     """
-    tilings = _tilings(key, left, right, TILE_ROWS)
+    tilings = _tilings(key, left, right)
     on = [F.col(key) == F.col("_other_key")]
     if tilings is not None:
-        left = _into_tiles(left, key, tilings, "row").drop("_row", "_column")
-        right = _into_tiles(right, key, tilings, "column").drop("_row", "_column")
+        left = _into_tiles(left, key, tilings, "row")
+        right = _into_tiles(right, key, tilings, "column")
         on.append(F.col("tile") == F.col("_other_tile"))
     right = right.withColumnsRenamed({key: "_other_key", "tile": "_other_tile"})
     # The sides are usually exploded, which Spark's size estimate overlooks: never broadcast them.
@@ -114,44 +114,20 @@ def tiled_join(
     return joined.drop("_other_key", "tile", "_other_tile")
 
 
-def tiled_sides(left: DataFrame, right: DataFrame | None, key: str, tile_rows: int) -> DataFrame:
-    """Two sides with the same columns as one table with ``tile``, ``is_left`` and ``is_right``.
-
-    This is the layout of ``tiled_join`` for code that pairs the rows of a tile itself. Without a
-    right side the left one meets itself, and of two mirrored tiles only one is made.
-    """
-    tilings = _tilings(key, left, right, tile_rows)
-    kept = [name for name in left.columns if name != key]
-
-    def placed(side: DataFrame, axis: str, is_left: str, is_right: str) -> DataFrame:
-        if tilings is None:
-            tiled = side.selectExpr("*", f"{key} AS tile", "0 AS _row", "0 AS _column")
-        else:
-            tiled = _into_tiles(side, key, tilings, axis, mirrored=right is None)
-        return tiled.selectExpr(*kept, "tile", f"{is_left} AS is_left", f"{is_right} AS is_right")
-
-    if right is None:
-        return placed(left, "row", "_row <= _column", "_row >= _column")
-    return placed(left, "row", "true", "false").union(placed(right, "column", "false", "true"))
-
-
 def suffixed(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
     """The rows with a suffix on every column name but those to keep: one side of a pair."""
     return rows.toDF(*(name if name in keep else name + suffix for name in rows.columns))
 
 
-def _tilings(
-    key: str, left: DataFrame, right: DataFrame | None, tile_rows: int
-) -> DataFrame | None:
+def _tilings(key: str, left: DataFrame, right: DataFrame) -> DataFrame | None:
     """Into how many rows and columns of tiles to cut each crowded bucket; None if there is none."""
     spark = left.sparkSession
-    fraction = min(1.0, _SAMPLES_PER_TILE / tile_rows)
-    marked = left.select(key, F.lit(True).alias("is_left"), F.lit(right is None).alias("is_right"))
-    if right is not None:
-        marked = marked.union(right.select(key, F.lit(False), F.lit(True)))
+    fraction = min(1.0, _SAMPLES_PER_TILE / TILE_ROWS)
+    marked = left.selectExpr(key, "true AS is_left", "false AS is_right")
+    marked = marked.union(right.select(key, F.lit(False), F.lit(True)))
 
     def wanted(side: str) -> Column:
-        return F.greatest(F.count_if(side) / (fraction * tile_rows), F.lit(1.0))
+        return F.greatest(F.count_if(side) / (fraction * TILE_ROWS), F.lit(1.0))
 
     crowded = (
         marked.sample(fraction, seed=1)
@@ -171,20 +147,17 @@ def _tilings(
     return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(table))) if table else None
 
 
-def _into_tiles(
-    side: DataFrame, key: str, tilings: DataFrame, own: str, mirrored: bool = False
-) -> DataFrame:
+def _into_tiles(side: DataFrame, key: str, tilings: DataFrame, own: str) -> DataFrame:
     """Deal the rows out along the axis that is their ``own``, and copy them along the other."""
     other = "column" if own == "row" else "row"
     own_count, other_count = (F.coalesce(f"_n_{axis}", F.lit(1)) for axis in (own, other))
     # An int and a bigint hash differently, and both sides have to arrive at the same tile.
-    place = [F.col(name).cast("bigint") for name in ("_row", "_column")]
-    tile = F.xxhash64(key, *([F.least(*place), F.greatest(*place)] if mirrored else place))
+    tile = F.xxhash64(key, *(F.col(name).cast("bigint") for name in ("_row", "_column")))
     return (
         side.join(tilings, F.col(key) == F.col("_bucket"), "left")
         .withColumn(f"_{own}", F.pmod(_content_hash(side), own_count))
         .withColumn(f"_{other}", F.explode(F.sequence(F.lit(0), other_count - 1)))
-        .select(*side.columns, "_row", "_column", tile.alias("tile"))
+        .select(*side.columns, tile.alias("tile"))
     )
 
 

@@ -1,21 +1,21 @@
 """The similarity joins miss no pair. The misspelt names are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablegate.kernels import strings
-from tablegate.operators import similarity
+from tablegate.operators import similarity, skew
 from tablegate.operators.similarity import Levenshtein, SequenceRatio
 from tests import plain
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, physical_plan
 
 LETTERS = "aaeeiosrnltbcdmã \U0001f691"
 
@@ -43,7 +43,7 @@ def names():
 def sharpness(request, monkeypatch, spark):
     """Signatures of each kind, on tiles and batches of a few rows."""
     monkeypatch.setattr(similarity, "SHARPNESS", ((1, request.param),))
-    monkeypatch.setattr(similarity, "TILE_ROWS", 4 if request.param else 50)
+    monkeypatch.setattr(skew, "TILE_ROWS", 4 if request.param else 50)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
     yield
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
@@ -69,6 +69,17 @@ def test_searching_for_close_matches_first_changes_no_match(spark, monkeypatch,
     assert_best_matches_are_found(spark, names, Fraction(4, 5))
 
 
+def test_a_wide_search_without_signatures_finds_the_best_matches(spark, names):
+    assert_best_matches_are_found(spark, names, Fraction(4, 5))
+
+
+def test_candidates_come_from_an_equi_join_that_compares_sketches(spark, names):
+    texts = frame(spark, enumerate(names), "id long, text string")
+    plan = physical_plan(similarity.similar_pairs(texts, Levenshtein(0.9)))
+    assert re.search("SortMergeJoin.*bit_count", plan)
+    assert not re.search("Arrow|Python|NestedLoop|Cartesian", plan)
+
+
 def assert_best_matches_are_found(spark, names, threshold: Fraction):
     entries = [(i, i % 2, name) for i, name in enumerate(names) if i % 3]
     probes = [(block, name) for name in [*names, None] for block in (0, 5, None)]
@@ -110,7 +121,9 @@ def test_similar_texts_always_share_a_signature(text, edits, slack, substitutes,
     ).to_pylist()
     apart = sum(((a[half] ^ b[half]) % 2**64).bit_count() for half in ("sketch_low", "sketch_high"))
     assert set(a["signatures"]) & set(b["signatures"])
-    assert apart <= budget.between(np.array(len(text)), np.array(len(other)))
+    short, long = sorted(map(len, (text, other)))
+    allowed = 2 * int(slack * long) - (long - short) if substitutes else slack * (short + long)
+    assert apart <= allowed
 
 
 def test_unrelated_texts_do_not_change_the_approximate_pairs(spark, names):
