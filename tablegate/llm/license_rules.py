@@ -38,6 +38,19 @@ SENTENCES = {
     "bsd_advertising": "all advertising materials mentioning features or use of this software",
     "bsd_endorsement": "be used to endorse or promote products derived from this software",
     "unlicense": "this is free and unencumbered software released into the public domain",
+    "zlib_permission": "permission is granted to anyone to use this software for any purpose",
+    "zlib_origin": "the origin of this software must not be misrepresented",
+    "boost_title": "boost software license version 1 0 august 17th 2003",
+    "boost_permission": "permission is hereby granted free of charge to any person or organization",
+    "apache2_title": "apache license version 2 0 january 2004",
+    "apache_terms": "terms and conditions for use reproduction and distribution",
+    "agpl3_title": "gnu affero general public license version 3 19 november 2007",
+    "lgpl3_title": "gnu lesser general public license version 3 29 june 2007",
+    "lgpl21_title": "gnu lesser general public license version 2 1 february 1999",
+    "gpl3_title": "gnu general public license version 3 29 june 2007",
+    "gpl2_title": "gnu general public license version 2 june 1991",
+    "gnu_verbatim": "everyone is permitted to copy and distribute verbatim copies",
+    "end_of_terms": "end of terms and conditions",
     "mit_grant": f"{_GRANT}mit",
     "isc_grant": f"{_GRANT}isc",
     "bsd3_grant": f"{_GRANT}(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd)",
@@ -61,7 +74,7 @@ SENTENCES = {
     "rights_reserved": "all rights reserved",
 }
 
-# A text without any of these has none of the sentences above, and is not cut into sentences.
+# A text without any of these can match no rule, and is not cut into sentences.
 CUES = ("licen", "under", "permission", "software", "redistribution", "subject", "reserved")
 
 # From the least to the most restrictive.
@@ -69,16 +82,28 @@ CATEGORIES = ("public_domain", "permissive", "copyleft", "unknown", "restricted"
 
 
 class LicenseRule(NamedTuple):
-    """A licence and the sentences that make it up, in order."""
+    """A licence and the sentences that make it up, in order.
+
+    If the ``closing`` sentence follows, all before it is the licence's own text and grants nothing.
+    """
 
     name: str
     category: str
     sentences: str
+    closing: str | None = None
 
 
 # Rules are tried in this order and use up the sentences that they match, so a longer text comes
 # before one that it contains. Names are SPDX identifiers, without versions for Creative Commons.
 RULES = (
+    LicenseRule("Apache-2.0", "permissive", "apache2_title apache_terms", "end_of_terms"),
+    LicenseRule("AGPL-3.0", "copyleft", "agpl3_title gnu_verbatim", "end_of_terms"),
+    LicenseRule("LGPL-3.0", "copyleft", "lgpl3_title gnu_verbatim"),
+    LicenseRule("LGPL-2.1", "copyleft", "lgpl21_title gnu_verbatim", "end_of_terms"),
+    LicenseRule("GPL-3.0", "copyleft", "gpl3_title gnu_verbatim", "end_of_terms"),
+    LicenseRule("GPL-2.0", "copyleft", "gpl2_title gnu_verbatim", "end_of_terms"),
+    LicenseRule("BSL-1.0", "permissive", "boost_title boost_permission"),
+    LicenseRule("Zlib", "permissive", "zlib_permission zlib_origin"),
     LicenseRule(
         "BSD-4-Clause",
         "permissive",

@@ -17,6 +17,8 @@ UNKNOWN_SENTENCE = "?"
 
 # A full stop before a digit is inside "v. 2.0". Line breaks end nothing, as notices are wrapped.
 _SENTENCE_END = r"\.\s++(?![0-9])"
+# The body of a full licence text reaches neither into a match nor past the next licence's title.
+_BODY = "(?:(?!_title)[^<])*?"
 
 
 def scan_licenses(docs: DataFrame, max_gap: int = 2) -> DataFrame:
@@ -41,7 +43,7 @@ def scan_licenses(docs: DataFrame, max_gap: int = 2) -> DataFrame:
 
 
 def sentence_identifiers(text: Column) -> Column:
-    """The identifiers of a text's sentences in order; empty if it cannot hold a known one."""
+    """The identifiers of a text's sentences in order; empty if it cannot match a rule."""
     lowered = F.lower(text)
     has_cue = F.exists(F.array(lowered), lambda own: reduce(operator.or_, map(own.contains, CUES)))
     identifiers = F.flatten(F.transform(F.split(lowered, _SENTENCE_END), _identify))
@@ -67,5 +69,7 @@ def _match_rules(identifiers: Column, max_gap: int) -> Column:
     sequence = F.array_join(identifiers, " ")
     for rule in RULES:
         pattern = rf"\b(?:{OPENING} )?{gap.join(rule.sentences.split())}\b"
+        if rule.closing:
+            pattern += f"(?:{_BODY} {rule.closing})?"
         sequence = F.regexp_replace(sequence, pattern, f"<{rule.name}>")
     return F.array_distinct(F.regexp_extract_all(sequence, F.lit("<([^>]+)>")))

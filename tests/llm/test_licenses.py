@@ -21,8 +21,28 @@ AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 GNU = """# This program is free software: you can redistribute it and/or modify it under
 # the terms of the GNU {} License as published by
 # the Free Software Foundation; either version {} of the License"""
+GNU_TEXT = """GNU {}
+Copyright (C) Some Holder, Inc. Everyone is permitted to copy and distribute verbatim copies. You
+may combine it with a work licensed under other terms. One. Two. Three. END OF TERMS AND CONDITIONS
+"""
+GPL3_TEXT = GNU_TEXT.format("GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007")
+LGPL_TEXT = GNU_TEXT.format("LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999")
+APACHE_TITLE = "Apache License\n Version 2.0, January 2004\n"
+APACHE_TERMS = "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"
+ZLIB = """Permission is granted to anyone to use this software for any purpose:
+1. The origin of this software must not be misrepresented."""
+BOOST = """Boost Software License - Version 1.0 - August 17th, 2003
+Permission is hereby granted, free of charge, to any person or organization obtaining a copy"""
 
 CASES = [
+    (GPL3_TEXT, ["GPL-3.0"], "copyleft"),
+    (GPL3_TEXT + "Parts are released under MIT. " + GPL3_TEXT, ["GPL-3.0", "MIT"], "copyleft"),
+    (LGPL_TEXT, ["LGPL-2.1"], "copyleft"),
+    (APACHE_TITLE + APACHE_TERMS, ["Apache-2.0"], "permissive"),
+    (f"{APACHE_TITLE}{APACHE_TERMS}. {GPL3_TEXT}", ["Apache-2.0", "GPL-3.0"], "copyleft"),
+    (APACHE_TITLE, [], None),
+    (ZLIB, ["Zlib"], "permissive"),
+    (BOOST, ["BSL-1.0"], "permissive"),
     (BSD, ["BSD-2-Clause"], "permissive"),
     (BSD + ENDORSEMENT, ["BSD-3-Clause"], "permissive"),
     (BSD + ADVERTISING + ENDORSEMENT, ["BSD-4-Clause"], "permissive"),
@@ -54,7 +74,13 @@ def test_notices_are_recognised_by_their_sequence_of_sentences(spark):
 
 
 def test_every_sentence_of_a_rule_is_known():
-    assert {name for rule in RULES for name in rule.sentences.split()} == set(SENTENCES)
+    closings = {rule.closing for rule in RULES if rule.closing}
+    assert {name for rule in RULES for name in rule.sentences.split()} | closings == set(SENTENCES)
+
+
+def test_the_body_of_a_licence_may_be_of_any_length(spark):
+    text = GPL3_TEXT.replace("One. ", "One. " * 30_000)
+    assert scan_licenses(documents(spark, [(1, text)])).first().licenses == ["GPL-3.0"]
 
 
 def test_the_job_finds_every_licence_line_without_python(spark, usual_dir):
