@@ -86,8 +86,11 @@ def vocabulary_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_serum_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each serum type with its long name replaced by the code, judged by list and by pattern."""
     tables = Tables(spark, data_dir)
-    allowed = {entry.column_name: entry.allowed for entry in tables.rulebook.vocabularies}
-    serums = Vocabulary("serum_type", allowed.get("serum_type", ()), patterns=[_SERUM_PATTERN])
+    by_column = {entry.column_name: entry for entry in tables.rulebook.vocabularies}
+    stored = by_column.get("serum_type", Vocabulary("serum_type"))
+    serums = Vocabulary(
+        "serum_type", stored.allowed, patterns=[_SERUM_PATTERN], entries=stored.entries
+    )
     judged = vocabulary.with_canonical_value(tables.release, serums, tables.rulebook.serum_aliases)
     return judged.select("row_id", "canonical", "aliased", "verdict")
 

@@ -109,3 +109,23 @@ def test_a_drafted_manifest_is_tried_on_the_next_release(spark, folder_with):
 def test_a_table_without_rows_has_no_distinct_values(spark, empty_dir):
     expected = [(name, "all", 0) for name in COLUMNS]
     assert_same_rows(profiles.approx_column_cardinality(spark, empty_dir), expected)
+
+
+def test_a_serum_type_is_listed_wherever_it_stands_in_a_long_vocabulary(spark, folder_with):
+    allowed = [*(f"type {n}" for n in range(1_500)), "SAB"]
+    cells = ["type 0", "type 1499", "SAB", "Long Name", "TYPE 1499", "SAC", None]
+    folder = folder_with(
+        vocabularies=[{"column_name": "serum_type", "allowed": allowed, "case_sensitive": False}],
+        serum_aliases=[{"long_name": "long name", "serum_type": "SAB"}],
+        facilities=[{"row_id": n, "serum_type": cell} for n, cell in enumerate(cells)],
+    )
+    expected = [
+        (0, "type 0", False, "listed"),
+        (1, "type 1499", False, "listed"),
+        (2, "SAB", False, "listed"),
+        (3, "SAB", True, "listed"),
+        (4, "TYPE 1499", False, "invalid"),
+        (5, "SAC", False, "pattern"),
+        (6, None, False, "missing"),
+    ]
+    assert_same_rows(values.canonical_serum_types(spark, folder), expected)
