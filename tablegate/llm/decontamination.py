@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablegate.llm import workers
 from tablegate.llm.edit_search import GroupIndex, ItemGroup, calibrated, fewest_edits
 from tablegate.llm.frames import CHUNK_BYTES, boxed, per_text, unboxed
+from tablegate.llm.phrase_search import PhraseIndex
 from tablegate.sources.workspace import materialize
 
 # The most item text that is sent to the tasks at a time. A larger benchmark is hashed into slabs,
@@ -44,7 +45,8 @@ def find_contamination(
     measured on the items themselves and does not depend on the corpus. No documents are shuffled,
     and the work for each grows in proportion to the benchmark beyond ``GROUP_BYTES``.
 
-    Items that are null or shorter than ``min_item_bytes`` would match by chance, and are ignored.
+    Items shorter than ``min_item_bytes`` would match by chance with edits or within a word, so they
+    match only unedited and as whole words. One that is null or normalises to nothing never matches.
     A repeated item row matches once, and items with one text all match. A null or empty document
     has no matches, nor has any if the benchmark is empty. A benchmark of over
     ``MAX_BENCHMARK_BYTES`` is applied in parts, with the rows stored after each.
@@ -56,9 +58,11 @@ def find_contamination(
         if shared:
             matched = materialize(matched)
             shared.destroy()
-        ids = _item_ids(part, max(min_item_bytes, 1))
-        groups = [calibrated(group, max_edit_rate, recall) for group in _groups(ids)]
-        shared = docs.sparkSession.sparkContext.broadcast((ids, groups))
+        ids = _item_ids(part)
+        long = (text for text in ids if len(text) >= min_item_bytes)
+        groups = [calibrated(group, max_edit_rate, recall) for group in _groups(long)]
+        short = frozenset(text for text in ids if len(text) < min_item_bytes)
+        shared = docs.sparkSession.sparkContext.broadcast((ids, short, groups))
         found = F.array_union("matches", _matches(shared, groups, max_edit_rate))
         matched = matched.withColumn("matches", F.sort_array(found))
     return matched.withColumn("contaminated", F.size("matches") > 0)
@@ -90,12 +94,12 @@ def _parts(benchmark: DataFrame) -> Iterator[DataFrame]:
     yield items.where(slab >= first)
 
 
-def _item_ids(items: DataFrame, min_bytes: int) -> dict[bytes, set[int | None]]:
+def _item_ids(items: DataFrame) -> dict[bytes, set[int | None]]:
     """The ids that each normalised text goes by."""
     ids = defaultdict(set)
     for item_id, text in items.collect():
         ids[normalise(bytes(text))].add(item_id)
-    return {text: own for text, own in ids.items() if len(text) >= min_bytes}
+    return {text: own for text, own in ids.items() if text}
 
 
 def _groups(texts: Iterable[bytes]) -> Iterator[ItemGroup]:
@@ -123,9 +127,17 @@ def _matches(shared: Broadcast, groups: list[ItemGroup], max_edit_rate: float) -
 
 
 def _search(
-    ids: dict, groups: list[ItemGroup], n_kept: int, max_edit_rate: float, texts: list[bytes]
+    ids: dict,
+    short: frozenset[bytes],
+    groups: list[ItemGroup],
+    n_kept: int,
+    max_edit_rate: float,
+    texts: list[bytes],
 ) -> list[list[tuple]]:
-    texts, matches = [normalise(text) for text in texts], [[] for _ in texts]
+    texts, phrases = [normalise(text) for text in texts], workers.kept(PhraseIndex, short)
+    matches = [
+        [(item_id, 0) for item in phrases.found_in(text) for item_id in ids[item]] for text in texts
+    ]
     for rank, group in enumerate(groups):
         index = workers.kept(GroupIndex, group) if rank < n_kept else GroupIndex(group)
         for (number, place), starts in index.candidates(texts).items():

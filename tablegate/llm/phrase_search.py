@@ -1,0 +1,32 @@
+"""Finding short items in texts exactly, and only as whole words."""
+
+from collections import defaultdict
+from collections.abc import Iterable
+
+import regex
+
+# In scripts that are written without spaces, a word may begin or end at any character.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Line_Break=Complex_Context}"
+_TOKEN = regex.compile(rf"[\w--[{_UNSPACED}]]+|.", regex.V1 | regex.DOTALL)
+
+
+class PhraseIndex:
+    """Non-empty UTF-8 phrases by their first word, so that a search does not try each of them."""
+
+    def __init__(self, phrases: Iterable[bytes]):
+        self._phrases, self._sizes = set(phrases), defaultdict(set)
+        for phrase in self._phrases:
+            tokens = _TOKEN.findall(phrase.decode())
+            self._sizes[tokens[0]].add(len(tokens))
+
+    def found_in(self, text: bytes) -> set[bytes]:
+        """The phrases that stand in the text, neither beginning nor ending within a word."""
+        if not self._phrases:
+            return set()
+        tokens = _TOKEN.findall(text.decode())
+        return self._phrases.intersection(
+            "".join(tokens[at : at + size]).encode()
+            for at, token in enumerate(tokens)
+            if token in self._sizes
+            for size in self._sizes[token]
+        )

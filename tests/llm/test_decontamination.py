@@ -89,6 +89,23 @@ def test_the_target_recall_holds_at_the_most_edits_allowed(spark):
     assert sum(n % 25 in found[n] for n, _ in rows) >= 0.93 * len(rows) > 700
 
 
+def test_short_items_match_unedited_and_as_whole_words(spark):
+    items = [(1, "Who wrote Emma?"), (2, "who"), (3, "WHO"), (4, "漢字"), (5, "?!"), ITEMS[6]]
+    cases = {
+        "Who wrote Emma?": [1, 2, 3],
+        f"{ITEMS[6][1]} and WHO,\n wrote emma": [1, 2, 3, 6],
+        "they asked “who wrote Emma” twice": [1, 2, 3],
+        "who wrote Emmanuel": [2, 3],
+        "who wrote Elma": [2, 3],
+        "這是漢字嗎": [4],
+        "the whole of it ?!": [],
+        "": [],
+    }
+    expected = {n: dict.fromkeys(ids, 0) for n, ids in enumerate(cases.values())}
+    assert matches(spark, list(enumerate(cases)), items) == expected
+    assert matches(spark, [(1, "guess who")], [(2, "who")]) == {1: {2: 0}}
+
+
 def test_a_benchmark_too_large_to_send_at_once_is_applied_in_parts(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_BENCHMARK_BYTES", 300)
     items = [*ITEMS[:6], (0, ITEMS[0][1].upper())]
@@ -106,9 +123,9 @@ def test_awkward_rows_and_items(spark):
     result = find_contamination(docs, cluttered(items))
     assert_clutter_survives(result, "matches")
     found = sorted(result.where("contaminated").select("doc_id", "matches.item_id").collect())
-    assert found == [(7, [6]), (9, [1]), (12, [None, 2]), (12, [None, 2])]
+    assert found == [(4, [5]), (7, [6]), (9, [1]), (12, [None, 2]), (12, [None, 2])]
     clean = drop_contaminated(docs, items)
-    assert clean.columns == docs.columns and clean.count() == len(AWKWARD) - 4
+    assert clean.columns == docs.columns and clean.count() == len(AWKWARD) - 5
 
 
 def test_empty_tables_and_an_oversized_item(spark, monkeypatch):
