@@ -1,17 +1,17 @@
 """Benchmark decontamination: finding documents that hold a test item, even slightly edited."""
 
 import string
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.llm import workers
 from tablegate.llm.edit_search import GroupIndex, ItemGroup, calibrated, fewest_edits
-from tablegate.llm.frames import CHUNK_BYTES, boxed, per_text, unboxed
+from tablegate.llm.frames import CHUNK_BYTES, boxed, per_text, small_table, unboxed, with_rank
 from tablegate.llm.phrase_search import PhraseIndex
 from tablegate.sources.workspace import materialize
 
@@ -58,10 +58,7 @@ def find_contamination(
         if shared:
             matched = materialize(matched)
             shared.destroy()
-        ids = _item_ids(part)
-        long = (text for text in ids if len(text) >= min_item_bytes)
-        groups = [calibrated(group, max_edit_rate, recall) for group in _groups(long)]
-        short = frozenset(text for text in ids if len(text) < min_item_bytes)
+        ids, short, groups = _prepared(part, max_edit_rate, recall, min_item_bytes)
         shared = docs.sparkSession.sparkContext.broadcast((ids, short, groups))
         found = F.array_union("matches", _matches(shared, groups, max_edit_rate))
         matched = matched.withColumn("matches", F.sort_array(found))
@@ -94,25 +91,53 @@ def _parts(benchmark: DataFrame) -> Iterator[DataFrame]:
     yield items.where(slab >= first)
 
 
-def _item_ids(items: DataFrame) -> dict[bytes, set[int | None]]:
-    """The ids that each normalised text goes by."""
-    ids = defaultdict(set)
-    for item_id, text in items.collect():
-        ids[normalise(bytes(text))].add(item_id)
-    return {text: own for text, own in ids.items() if text}
-
-
-def _groups(texts: Iterable[bytes]) -> Iterator[ItemGroup]:
-    members, n_bytes = [], 0
-    for text in sorted(texts, key=lambda text: (len(text), text)):
-        is_full = n_bytes + len(text) > GROUP_BYTES
-        if members and (is_full or len(text) >= _LENGTH_SPREAD * len(members[0])):
-            yield ItemGroup(tuple(members))
-            members, n_bytes = [], 0
-        members.append(text)
-        n_bytes += len(text)
-    if members:
-        yield ItemGroup(tuple(members))
+def _prepared(
+    part: DataFrame, max_edit_rate: float, recall: float, min_item_bytes: int
+) -> tuple[dict[bytes, list[int | None]], frozenset[bytes], list[ItemGroup]]:
+    """The ids of each normalised text, the short texts, and the calibrated groups of the others.
+
+    Tasks do the work. Its result is fetched only to be broadcast.
+    """
+
+    def calibrate(members: pa.Table) -> pa.Table:
+        texts = sorted(members["text"].to_pylist(), key=lambda text: (len(text), text))
+        n_walks = calibrated(ItemGroup(tuple(texts)), max_edit_rate, recall).n_walks
+        return pa.table({"number": members["number"][:1], "texts": [texts], "n_walks": [n_walks]})
+
+    items = materialize(_normalised(part))
+    grouped = _grouped(items.where(F.col("length") >= min_item_bytes)).groupBy("number")
+    rows = grouped.applyInArrow(calibrate, "number bigint, texts array<binary>, n_walks bigint")
+    groups = [ItemGroup(tuple(map(bytes, texts)), n) for _, texts, n in sorted(rows.collect())]
+    ids = {bytes(text): own for text, own in items.select("text", "ids").collect()}
+    return ids, frozenset(text for text in ids if len(text) < min_item_bytes), groups
+
+
+def _normalised(items: DataFrame) -> DataFrame:
+    """Each normalised ``text`` that is not empty, its ``length``, and the ``ids`` it goes by."""
+    normalised = per_text(lambda texts: [normalise(text) for text in texts], "binary")
+    # In a struct, a null id is collected like any other.
+    ids = F.collect_set(F.struct("item_id"))["item_id"]
+    texts = items.withColumn("text", normalised("text")).groupBy("text").agg(ids.alias("ids"))
+    return texts.withColumn("length", F.length("text")).where("length > 0")
+
+
+def _grouped(items: DataFrame) -> DataFrame:
+    """Each ``text`` with the ``number`` of its group, planned from the histogram of lengths."""
+    plan, number, shortest, held = [], -1, 0, 0
+    for length, n_items in sorted(items.groupBy("length").count().collect()):
+        if held + length > GROUP_BYTES or length >= _LENGTH_SPREAD * shortest:
+            number, shortest, held = number + 1, length, 0
+        # Items of one length fill up the open group, and then as many new ones as they need.
+        per_group, room = (max(free // length, 1) for free in (GROUP_BYTES, GROUP_BYTES - held))
+        plan.append((length, number, per_group - room, per_group))
+        n_new, last = divmod(per_group - room + n_items - 1, per_group)
+        if n_new:
+            number, shortest, held = number + n_new, length, (last + 1) * length
+        else:
+            held += n_items * length
+    starts = small_table(items.sparkSession, plan, ["length", "opened", "n_taken", "per_group"])
+    ranked = with_rank(items, "length", ["text"]).join(starts, "length")
+    return ranked.selectExpr("text", "opened + (n_taken + rank) DIV per_group AS number")
 
 
 def _matches(shared: Broadcast, groups: list[ItemGroup], max_edit_rate: float) -> Column:

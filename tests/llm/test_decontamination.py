@@ -3,6 +3,7 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from tablegate.llm import decontamination, queries
 from tablegate.llm.decontamination import drop_contaminated, find_contamination, normalise
@@ -106,6 +107,31 @@ def test_short_items_match_unedited_and_as_whole_words(spark):
     assert matches(spark, [(1, "guess who")], [(2, "who")]) == {1: {2: 0}}
 
 
+def test_items_are_normalised_and_calibrated_in_tasks(spark, monkeypatch):
+    def only_in_tasks(function):
+        def checked(*arguments):
+            assert TaskContext.get()
+            return function(*arguments)
+
+        return checked
+
+    for name in ("normalise", "calibrated"):
+        monkeypatch.setattr(decontamination, name, only_in_tasks(getattr(decontamination, name)))
+    assert matches(spark, ITEMS[:2], ITEMS[:6]) == {0: {0: 0}, 1: {1: 0}}
+
+
+def test_groups_hold_every_item_once_and_stay_small_however_common_a_length(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "GROUP_BYTES", 200)
+    lengths = [20] * 3 + [30] * 25 + [31, 80, 90, 90, 90, 500, 500]
+    texts = [f"{n:0{length}}" for n, length in enumerate(lengths)]
+    items = frame(spark, list(zip(texts, lengths)), "text string, length int")
+    rows = decontamination._grouped(items).collect()
+    assert sorted(row.text for row in rows) == sorted(texts)
+    groups = [sorted(len(row.text) for row in rows if row.number == n) for n in range(9)]
+    common = [[20] * 3 + [30] * 4, *[[30] * 6] * 3, [30, 30, 30, 31]]
+    assert groups == [*common, [80, 90], [90, 90], [500], [500]]
+
+
 def test_a_benchmark_too_large_to_send_at_once_is_applied_in_parts(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_BENCHMARK_BYTES", 300)
     items = [*ITEMS[:6], (0, ITEMS[0][1].upper())]
