@@ -17,9 +17,6 @@ from tablegate.llm.frames import per_text
 from tablegate.llm.pii_examples import made_up_examples
 from tablegate.llm.span_tagger import Span, SpanTagger
 
-# A tagged span counts if it has this many characters that no pattern covers.
-MIN_TAGGED_CHARS = 7
-
 
 def _digits(match: re.Match) -> list[int]:
     return [int(char) for char in match[0] if char.isdigit()]
@@ -77,8 +74,9 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
 
     They are ordered by start, and then as in ``PATTERN_KINDS`` with tagged spans last. Matches of
     one pattern are leftmost and do not overlap, and one that fails its test is dropped and not
-    tried again. A null or empty text has no spans. Rows are judged one by one, without a shuffle,
-    so ids and repeats do not matter.
+    tried again. A tagged span counts, however short, unless the patterns cover all of it. A null or
+    empty text has no spans. Rows are judged one by one, without a shuffle, so ids and repeats do
+    not matter.
     """
     spans = "array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>"
     return docs.withColumn("spans", per_text(partial(_find, tagger), spans)("text"))
@@ -115,7 +113,7 @@ def _combine(text: str, tagged: Sequence[Span]) -> list[tuple]:
     for kind, start, end in tagged:
         value = text[start:end]
         start, end = end - len(value.lstrip()), start + len(value.rstrip())
-        if is_free[start:end].sum() >= MIN_TAGGED_CHARS:
+        if is_free[start:end].any():
             spans.append((kind, start, end, False))
     return sorted(spans, key=lambda span: span[1])
 

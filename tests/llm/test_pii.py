@@ -136,6 +136,18 @@ def test_a_tagger_learns_a_new_kind_from_a_table(spark):
     assert pii.train_tagger(frame(spark, [], LABELLED)).tag(["#9876/X"]) == [[]]
 
 
+def test_short_tagged_values_are_reported_and_masked(spark):
+    rows = []
+    for n in range(200):
+        before = prose(n % 9, n) + " "
+        span = ("postcode", len(before), len(before) + 5)
+        rows.append((f"{before}{n * 37:05} {prose(3, n)}", [span]))
+    learned = pii.train_tagger(frame(spark, rows, LABELLED), n_steps=120)
+    docs = documents(spark, [(1, "send it to 98765 today")])
+    assert pii.find_personal_data(docs, learned).first().spans == [("postcode", 11, 16, False)]
+    assert pii.mask_personal_data(docs, learned).first().text == "send it to <POSTCODE> today"
+
+
 def test_awkward_rows(spark, tagger):
     long_runs = [(20, "7" * 200_000 + ".1.1.1"), (21, "@ " + "a" * 200_000), (22, "1 " * 100_000)]
     result = pii.find_personal_data(cluttered(documents(spark, AWKWARD + long_runs)), tagger)
