@@ -22,7 +22,9 @@ from tablegate.llm import (
     sharding,
     tokens,
 )
+from tablegate.sources.files import unique_name
 from tablegate.sources.splits import spread
+from tablegate.sources.workspace import output_folder
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -97,7 +99,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
     docs = read_documents(spark, data_dir)
     pieces = tokens.tokenize(docs, tokenizer_file(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    packed = packing.pack(pieces, SEQUENCE_TOKENS)
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,17 +116,21 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in eight shards of equal row counts; equal texts lie together."""
+    """Each document's place in eight shards of equal row counts; equal texts lie together.
+
+    Each run writes the shards to a new folder among the job's outputs, and reports what they hold.
+    """
     text = F.ifnull("text", F.lit(""))
-    docs = read_table(spark, data_dir, "documents").select(
-        "doc_id",
-        (F.octet_length(text).cast("bigint") + 1).alias("size"),
-        _crc32(text).alias("text_crc32"),
-        F.lit("rows").alias("law"),
-    )
-    sharded = sharding.assign_shards(docs, N_SHARDS, key=F.struct("size", "text_crc32"))
+    size = (F.octet_length(text).cast("bigint") + 1).alias("size")
+    digest = _crc32(text).alias("text_crc32")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    sharded = sharding.assign_shards(docs, N_SHARDS, key=F.struct(size, digest))
+    path = f"{output_folder(spark, 'document_shards')}/{unique_name('shards')}"
+    sharding.write_shards(sharded, path)
+    stored = spark.read.schema(sharded.schema).parquet(path)
+    places = stored.select("doc_id", size, digest, F.lit("rows").alias("law"), "shard", "slot")
     # A bounded load depends on all rows, so a row alone does not decide its place in a larger ring.
-    return sharded.withColumn("grown_shard", F.lit(None).cast("int"))
+    return places.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,20 @@ def test_the_job_has_the_tokenizers_ids_in_nearly_the_fewest_sequences(spark, us
     assert count_gapless_sequences(rows, 4096) <= 1.005 * sum(r.length for r in rows) / 4096 + 1
 
 
+def test_the_job_takes_its_digests_from_the_packed_ids(spark, tmp_path, monkeypatch):
+    pack, packed = packing.pack, []
+
+    def recording(*arguments):
+        packed.append(pack(*arguments))
+        return packed[-1]
+
+    monkeypatch.setattr(packing, "pack", recording)
+    documents(spark, AWKWARD[:6]).write.parquet(str(tmp_path / "documents.parquet"))
+    reported = queries.packed_sequences(spark, str(tmp_path))
+    expected = [(p.sequence_id, p.offset, zlib.crc32(p["ids"])) for p in packed[0].collect()]
+    assert_same_rows(reported.select("sequence_id", "offset", "ids_crc32"), expected)
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_awkward_rows_come_back_from_their_sequences(spark, name):
     rows = [*AWKWARD, *enumerate(ODD_TEXTS, 20)]

@@ -5,6 +5,7 @@ import pytest
 
 from tablegate.llm import queries
 from tablegate.llm.sharding import assign_shards, write_shards
+from tablegate.sources.workspace import OUTPUT_SETTING
 from tests.llm.support import AWKWARD, assert_clutter_survives, cluttered, documents
 from tests.support import assert_same_rows, records
 
@@ -34,6 +35,22 @@ def test_the_job_balances_rows_and_keeps_equal_texts_together(spark, usual_dir):
     assert sum(len(own) - 1 for own in shards.values()) < 8
 
 
+@pytest.mark.parametrize("rows", [AWKWARD, []])
+def test_the_job_stores_the_texts_where_it_reports_them(spark, tmp_path, rows):
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.conf.set(OUTPUT_SETTING, str(tmp_path / "outputs"))
+    try:
+        reported = queries.document_shards(spark, str(tmp_path))
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)
+    (folder,) = tmp_path.glob("outputs/document_shards/*")
+    schema = "doc_id bigint, text string, slot bigint, shard int"
+    stored = spark.read.schema(schema).parquet(str(folder)).collect()
+    assert_same_rows([row[:2] for row in stored], rows)
+    expected = [(r.doc_id, zlib.crc32((r.text or "").encode()), r.shard, r.slot) for r in stored]
+    assert_same_rows(reported.select("doc_id", "text_crc32", "shard", "slot"), expected)
+
+
 @pytest.mark.parametrize("slack, most", [(0, 1_286), (0.1, 1_415)])
 def test_a_key_with_a_third_of_the_rows_overflows_clockwise(spark, slack, most, shuffles_only):
     rows = spark.range(9_001).selectExpr("id AS doc_id", "if(id % 3 = 0, NULL, id) AS source")
