@@ -15,8 +15,12 @@ def lowest_items(item: ColumnOrName, limit: int) -> Column:
     Each task keeps a heap of that size and passes on no more, however large the group. Unlike a
     ranking window, it can share its scan and its shuffle with other aggregates.
     """
-    # Spark 4.1 ships this aggregate for its own libraries but not yet in pyspark.sql.functions.
-    return InternalFunction.collect_top_k(as_column(item), limit, reverse=True)
+    return _top_items(item, limit, reverse=True)
+
+
+def highest_items(item: ColumnOrName, limit: int) -> Column:
+    """Like ``lowest_items``, but the highest, descending."""
+    return _top_items(item, limit, reverse=False)
 
 
 def lowest_of_lists(items: ColumnOrName, limit: int) -> Column:
@@ -57,3 +61,8 @@ def repeatable_sample(rows: DataFrame, id_column: str, size: int, seed: int = 0)
             return entrants.orderBy(ticket, id_column).limit(size)
         share *= 2
     return rows if n_rows <= size else rows.orderBy(ticket, id_column).limit(size)
+
+
+def _top_items(item: ColumnOrName, limit: int, reverse: bool) -> Column:
+    # Spark 4.1 ships this aggregate for its own libraries but not yet in pyspark.sql.functions.
+    return InternalFunction.collect_top_k(as_column(item), limit, reverse)
