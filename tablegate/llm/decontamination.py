@@ -1,8 +1,6 @@
 """Benchmark decontamination: finding documents that hold a test item, even slightly edited."""
 
 import string
-from collections.abc import Iterable, Iterator
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -10,21 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.llm import workers
-from tablegate.llm.edit_search import GroupIndex, ItemGroup, calibrated, fewest_edits
-from tablegate.llm.frames import CHUNK_BYTES, boxed, per_text, small_table, unboxed, with_rank
-from tablegate.llm.phrase_search import PhraseIndex
+from tablegate.llm.edit_search import INDEX_BYTES_PER_WALK, ItemIndex, Items, layout, walks_needed
+from tablegate.llm.frames import boxed, in_parts, per_text, unboxed, with_fields
+from tablegate.operators.ranking import first_rows
 from tablegate.sources.workspace import materialize
 
-# The most item text that is sent to the tasks at a time. A larger benchmark is hashed into slabs,
-# and ranges of them are applied in turn.
-MAX_BENCHMARK_BYTES = 2**27
-_SLABS = 2**16
-# A task indexes this much item text at a time, and keeps indexes of this size in all. Any others
-# are built anew for each batch of documents, which larger Arrow batches then make cheaper.
-GROUP_BYTES = 2**16
-KEPT_INDEX_BYTES = 2**28
-# The items of a group differ in length by less than this factor.
-_LENGTH_SPREAD = 2.5
+# The most memory that a task's index takes, beside that for its longest item. It holds about 5 MB
+# of items; a larger benchmark is applied in parts.
+MAX_INDEX_BYTES = 3 * 2**27
 
 _SEPARATORS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -34,33 +25,37 @@ def find_contamination(
     benchmark: DataFrame,
     max_edit_rate: float = 0.1,
     recall: float = 0.95,
-    min_item_bytes: int = 20,
+    calibration_items: int = 64,
 ) -> DataFrame:
     """Add the ``matches`` (item_id, edits) of each whole text, and whether it is ``contaminated``.
 
     Texts are compared as UTF-8 in lower case, with one space for every run of ASCII punctuation and
     white space. An item (item_id, text) matches if some substring of the document is within
     ``max_edit_rate`` times its length in edits. Every match is verified exactly. Unedited copies
-    are always found, and those with the most edits allowed with about the given recall, which is
-    measured on the items themselves and does not depend on the corpus. No documents are shuffled,
-    and the work for each grows in proportion to the benchmark beyond ``GROUP_BYTES``.
-
-    Items shorter than ``min_item_bytes`` would match by chance with edits or within a word, so they
-    match only unedited and as whole words. One that is null or normalises to nothing never matches.
-    A repeated item row matches once, and items with one text all match. A null or empty document
-    has no matches, nor has any if the benchmark is empty. A benchmark of over
-    ``MAX_BENCHMARK_BYTES`` is applied in parts, with the rows stored after each.
+    are always found, and those with the most edits allowed with about the given recall, whatever
+    kind the edits are. It is measured on ``calibration_items`` items of each range of lengths, and
+    does not depend on the corpus. No documents are shuffled.
+
+    Items and documents may be of any length, so leave out items short enough to occur by chance.
+    One that is null or normalises to nothing never matches. A repeated item row matches once, and
+    items with one text all match. Documents are judged one by one, so ids and repeats do not
+    matter. A null or empty one has no matches, nor has any if the benchmark is empty. No documents
+    give no rows.
     """
     if not 0 <= max_edit_rate < 1 / 3:
         raise ValueError("the edit rate must be at least 0 and under a third")
+    items = _calibrated(_normalised(benchmark), max_edit_rate, recall, calibration_items)
+    per_byte = F.col("n_walks") * INDEX_BYTES_PER_WALK
+    size = F.length("text") * per_byte + F.size("ids") * 40
     matched, shared = docs.withColumn("matches", F.array()), None
-    for part in _parts(benchmark):
+    for part in in_parts(items, F.xxhash64("text"), size, MAX_INDEX_BYTES):
         if shared:
             matched = materialize(matched)
             shared.destroy()
-        ids, short, groups = _prepared(part, max_edit_rate, recall, min_item_bytes)
-        shared = docs.sparkSession.sparkContext.broadcast((ids, short, groups))
-        found = F.array_union("matches", _matches(shared, groups, max_edit_rate))
+        texts, ids, n_walks = part.select("text", "ids", "n_walks").toArrow().to_pydict().values()
+        wanted = Items(texts, list(map(range, n_walks)), max_edit_rate)
+        shared = docs.sparkSession.sparkContext.broadcast((wanted, ids))
+        found = F.array_union("matches", _matches(shared))
         matched = matched.withColumn("matches", F.sort_array(found))
     return matched.withColumn("contaminated", F.size("matches") > 0)
 
@@ -76,112 +71,41 @@ def normalise(text: bytes) -> bytes:
     return b" ".join(lowered.translate(_SEPARATORS).split())
 
 
-def _parts(benchmark: DataFrame) -> Iterator[DataFrame]:
-    """The distinct items in at least one part, each measured to fit ``MAX_BENCHMARK_BYTES``."""
-    items = benchmark.selectExpr("item_id", "binary(text) AS text").dropna(subset="text").distinct()
-    slab = F.pmod(F.xxhash64("item_id", "text"), F.lit(_SLABS))
-    first, held = 0, 0
-    for number, n_bytes in sorted(items.groupBy(slab).agg(F.sum(F.length("text") + 8)).collect()):
-        if n_bytes > MAX_BENCHMARK_BYTES:
-            raise ValueError(f"the benchmark has {n_bytes} bytes that cannot be applied in parts")
-        if held + n_bytes > MAX_BENCHMARK_BYTES:
-            yield items.where(slab.between(first, number - 1))
-            first, held = number, 0
-        held += n_bytes
-    yield items.where(slab >= first)
-
-
-def _prepared(
-    part: DataFrame, max_edit_rate: float, recall: float, min_item_bytes: int
-) -> tuple[dict[bytes, list[int | None]], frozenset[bytes], list[ItemGroup]]:
-    """The ids of each normalised text, the short texts, and the calibrated groups of the others.
-
-    Tasks do the work. Its result is fetched only to be broadcast.
-    """
+def _normalised(benchmark: DataFrame) -> DataFrame:
+    """Each normalised ``text`` that is not empty, and the ``ids`` that it goes by."""
+    normalised = per_text(lambda texts: [normalise(text) for text in texts], "binary")
+    items = benchmark.select(F.col("item_id").cast("bigint"), normalised("text").alias("text"))
+    # In a struct, a null id is collected like any other.
+    ids = F.collect_set(F.struct("item_id"))["item_id"]
+    return items.groupBy("text").agg(ids.alias("ids")).where("length(text) > 0")
 
-    def calibrate(members: pa.Table) -> pa.Table:
-        texts = sorted(members["text"].to_pylist(), key=lambda text: (len(text), text))
-        n_walks = calibrated(ItemGroup(tuple(texts)), max_edit_rate, recall).n_walks
-        return pa.table({"number": members["number"][:1], "texts": [texts], "n_walks": [n_walks]})
 
-    items = materialize(_normalised(part))
-    grouped = _grouped(items.where(F.col("length") >= min_item_bytes)).groupBy("number")
-    rows = grouped.applyInArrow(calibrate, "number bigint, texts array<binary>, n_walks bigint")
-    groups = [ItemGroup(tuple(map(bytes, texts)), n) for _, texts, n in sorted(rows.collect())]
-    ids = {bytes(text): own for text, own in items.select("text", "ids").collect()}
-    return ids, frozenset(text for text in ids if len(text) < min_item_bytes), groups
+def _calibrated(items: DataFrame, max_edit_rate: float, recall: float, n_tried: int) -> DataFrame:
+    """Add the ``n_walks`` that each item needs, which a task finds out for each layout."""
 
+    def calibrate(tried: pa.Table) -> pa.Table:
+        texts = sorted(tried["text"].to_pylist())
+        n_walks = walks_needed(texts, max_edit_rate, recall)
+        return tried.select(["width", "n_windows"])[:1].append_column("n_walks", [[n_walks]])
 
-def _normalised(items: DataFrame) -> DataFrame:
-    """Each normalised ``text`` that is not empty, its ``length``, and the ``ids`` it goes by."""
-    normalised = per_text(lambda texts: [normalise(text) for text in texts], "binary")
-    # In a struct, a null id is collected like any other.
-    ids = F.collect_set(F.struct("item_id"))["item_id"]
-    texts = items.withColumn("text", normalised("text")).groupBy("text").agg(ids.alias("ids"))
-    return texts.withColumn("length", F.length("text")).where("length > 0")
-
-
-def _grouped(items: DataFrame) -> DataFrame:
-    """Each ``text`` with the ``number`` of its group, planned from the histogram of lengths."""
-    plan, number, shortest, held = [], -1, 0, 0
-    for length, n_items in sorted(items.groupBy("length").count().collect()):
-        if held + length > GROUP_BYTES or length >= _LENGTH_SPREAD * shortest:
-            number, shortest, held = number + 1, length, 0
-        # Items of one length fill up the open group, and then as many new ones as they need.
-        per_group, room = (max(free // length, 1) for free in (GROUP_BYTES, GROUP_BYTES - held))
-        plan.append((length, number, per_group - room, per_group))
-        n_new, last = divmod(per_group - room + n_items - 1, per_group)
-        if n_new:
-            number, shortest, held = number + n_new, length, (last + 1) * length
-        else:
-            held += n_items * length
-    starts = small_table(items.sparkSession, plan, ["length", "opened", "n_taken", "per_group"])
-    ranked = with_rank(items, "length", ["text"]).join(starts, "length")
-    return ranked.selectExpr("text", "opened + (n_taken + rank) DIV per_group AS number")
-
-
-def _matches(shared: Broadcast, groups: list[ItemGroup], max_edit_rate: float) -> Column:
-    sizes = accumulate(group.index_bytes for group in groups)
-    n_kept = sum(size <= KEPT_INDEX_BYTES for size in sizes)
-    search = per_text(
-        lambda texts: _search(*shared.value, n_kept, max_edit_rate, texts),
-        "array<struct<item_id: bigint, edits: int>>",
-        chunk_bytes=CHUNK_BYTES * (1 if n_kept == len(groups) else 32),
+    keys = ["width", "n_windows"]
+    layouts = per_text(
+        lambda texts: [layout(len(text), max_edit_rate) for text in texts],
+        "width int, n_windows int",
     )
-    return search("text")
-
-
-def _search(
-    ids: dict,
-    short: frozenset[bytes],
-    groups: list[ItemGroup],
-    n_kept: int,
-    max_edit_rate: float,
-    texts: list[bytes],
-) -> list[list[tuple]]:
-    texts, phrases = [normalise(text) for text in texts], workers.kept(PhraseIndex, short)
-    matches = [
-        [(item_id, 0) for item in phrases.found_in(text) for item_id in ids[item]] for text in texts
-    ]
-    for rank, group in enumerate(groups):
-        index = workers.kept(GroupIndex, group) if rank < n_kept else GroupIndex(group)
-        for (number, place), starts in index.candidates(texts).items():
-            item, text = group.texts[place], texts[number]
-            n_allowed = int(max_edit_rate * len(item))
-            regions = _regions(starts, group.width, len(item) + n_allowed)
-            edits = min(fewest_edits(item, text[region]) for region in regions)
-            if edits <= n_allowed:
-                matches[number] += [(item_id, edits) for item_id in ids[item]]
-    return matches
-
-
-def _regions(starts: Iterable[int], width: int, longest: int) -> list[slice]:
-    """Disjoint ranges that hold every substring of up to ``longest`` bytes around the windows."""
-    regions = []
-    for start in sorted(starts):
-        # A window may stick out of a match, but not by half.
-        since, until = max(start + width // 2 - longest, 0), start + width // 2 + longest
-        if regions and since <= regions[-1].stop:
-            since = regions.pop().start
-        regions.append(slice(since, until))
-    return regions
+    items = materialize(with_fields(items, layouts("text")))
+    tried = first_rows(items, [F.xxhash64("text")], n_tried, by=keys).select(*keys, "text")
+    needs = tried.groupBy(keys).applyInArrow(calibrate, "width int, n_windows int, n_walks bigint")
+    # There are fewer than a hundred layouts.
+    return materialize(items.join(F.broadcast(needs), keys))
+
+
+def _matches(shared: Broadcast) -> Column:
+    def search(texts: list[bytes]) -> list[list[tuple]]:
+        (items, ids), matches = shared.value, [[] for _ in texts]
+        found = workers.kept(ItemIndex, items).matches([normalise(text) for text in texts])
+        for number, item, edits in found:
+            matches[number] += [(item_id, edits) for item_id in ids[item]]
+        return matches
+
+    return per_text(search, "array<struct<item_id: bigint, edits: int>>")("text")

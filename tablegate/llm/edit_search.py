@@ -5,170 +5,221 @@ each step writes out the byte that it stands on and moves on or stays, as a hash
 decides. Two walks that an edit has parted tend to fall back into step, so a small edit distance
 becomes a small Hamming distance. Sampling a few steps of the walk is then a locality-sensitive
 hash.
+
+Walks drift apart over a long string, so an item is looked for by its pieces: one of them has no
+more than its share of the edits. Items are indexed by a window at every offset, and texts are read
+by windows that overlap by half. So some window of an exact copy is one of the item's, and that copy
+is certain to be found. Texts are embedded once for each width, however many items there are.
 """
 
+import math
 import random
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import count, product
 
 import numpy as np
 
 from tablegate.llm.words import ranges
 
-# Each walk is sampled for this many hash tables, at eight steps for each.
-_TABLES = 32
-# Unrelated windows agree in about a tenth of their steps, and collide now and then all the same.
-_MIN_AGREEMENT = 0.55
-# An entry of a table is one integer: the top of the key, and in these bits the window's number.
-_OWNER = np.uint64(2**24 - 1)
-# With its sampled steps and its share of the bits that tell which keys are present.
-_ENTRY_BYTES = 20
+# An item gets the widest of these windows of which its shortest copy is sure to hold so many.
+_WIDTHS = {32: 6, 16: 3, 8: 1, 4: 1, 2: 1, 1: 1}
+# Items are calibrated as if their copies held only as many windows as the last of these steps.
+_WINDOW_STEPS = (1, 2, 3, 6, 12, 24, 48)
+
+# Each walk is sampled for this many hash tables, at this many steps for each.
+_TABLES, _SAMPLES = 4, 12
+# Later walks sample one step fewer each, down to none, which lets every window collide.
+_FULL_WALKS = 32
+# An entry of a table, with its share of the bits that tell which keys are present.
+INDEX_BYTES_PER_WALK = 10 * _TABLES
+
 _WINDOWS_AT_ONCE = 8_000
-_TRIALS, _MAX_WALKS = 1_000, 64
+_COLLISIONS_AT_ONCE = 2**14
+_PIECE_BYTES = 64
+_TRIALS = 300
+# How many bytes an insertion, a deletion and a substitution take out and put in.
+_EDITS = ((0, 1), (1, 0), (1, 1))
+
+
+@dataclass(frozen=True, eq=False)
+class Items:
+    """Non-empty texts to look for, and the walks by which each is indexed."""
 
+    texts: Sequence[bytes]
+    walks: Sequence[range]
+    max_edit_rate: float
 
-@dataclass(frozen=True)
-class ItemGroup:
-    """Items of similar length, shortest first, that are looked for with one size of window.
 
-    A window has two thirds of the shortest length, and the last third is the stride between the
-    windows of a text. Items are indexed from every offset, so wherever an exact copy lies, one of
-    the text's windows is one of the item's, and the copy is certain to be found.
+def layout(length: int, max_edit_rate: float) -> tuple[int, int]:
+    """The width of an item's windows and how many a copy holds. Such items need as many walks."""
+    shortest = length - int(max_edit_rate * length)
+    held = ((width, (shortest - width + 1) // _stride(width)) for width in _WIDTHS)
+    width, n = next((width, n) for width, n in held if n >= _WIDTHS[width])
+    return width, max(step for step in _WINDOW_STEPS if step <= n)
+
+
+def walks_needed(texts: Sequence[bytes], max_edit_rate: float, recall: float) -> int:
+    """How many walks it takes to find that share of edited copies of items with one layout.
+
+    The copies have the most edits allowed, all of one kind, at random places or evenly spread. The
+    worst of these six cases counts.
     """
+    width, n_windows = layout(len(texts[0]), max_edit_rate)
+    longest = int(((n_windows + 1) * _stride(width) + width - 2) / (1 - max_edit_rate))
+    draw, texts = random.Random(0), [text[:longest] for text in texts]
+    alphabet = b"".join(texts) + b"ab"
 
-    texts: tuple[bytes, ...]
-    n_walks: int = 0
+    def trial(n_out: int, n_in: int, evenly: bool) -> tuple[int, bytes]:
+        copy = bytearray(texts[item := draw.randrange(len(texts))])
+        n, phase = int(max_edit_rate * len(copy)), draw.random()
+        even = (int((nth + phase) * len(copy) / n) for nth in range(n))
+        for at in sorted(even if evenly else draw.sample(range(len(copy)), n), reverse=True):
+            other = draw.choice(alphabet)
+            copy[at : at + n_out] = [other ^ (other == copy[at])] * n_in
+        before, after = (draw.choices(alphabet, k=draw.randrange(max(_WIDTHS))) for _ in range(2))
+        return item, bytes([*before, *copy, *after])
 
-    @property
-    def width(self) -> int:
-        return -(-2 * len(self.texts[0]) // 3)
+    kinds = product(_EDITS, (False, True))
+    missed = [[trial(*edit, evenly) for _ in range(_TRIALS)] for edit, evenly in kinds]
+    for walk in count():
+        index = ItemIndex(Items(texts, [range(walk, walk + 1)] * len(texts), max_edit_rate))
+        for trials in missed:
+            found = index.candidates([copy for _, copy in trials])
+            trials[:] = [own for n, own in enumerate(trials) if (n, own[0]) not in found]
+        if max(map(len, missed)) <= (1 - recall) * _TRIALS or not _n_samples(walk):
+            return walk + 1
 
-    @property
-    def stride(self) -> int:
-        return len(self.texts[0]) - self.width + 1
 
-    @property
-    def index_bytes(self) -> int:
-        """About the most memory that the group's index takes."""
-        n_windows = sum(len(text) - self.width + 1 for text in self.texts)
-        return self.n_walks * n_windows * _TABLES * _ENTRY_BYTES
+class ItemIndex:
+    """The hash tables of all windows of some items, in memory proportional to their text."""
 
+    def __init__(self, items: Items):
+        self._texts, self._rate = items.texts, items.max_edit_rate
+        self._data, self._starts, self._lengths = _joined(items.texts)
+        windows = defaultdict(list)
+        for text, start, walks in zip(items.texts, self._starts, items.walks):
+            width = layout(len(text), self._rate)[0]
+            # A piece that an item repeats is indexed once.
+            offsets = {text[at : at + _PIECE_BYTES]: at for at in range(len(text) - width + 1)}
+            own = start + np.fromiter(offsets.values(), np.int64)
+            for walk in walks:
+                windows[width, walk].append(own)
+        self._walks = defaultdict(list)
+        for (width, walk), own in windows.items():
+            self._walks[width].append(_Walk(self._data, np.concatenate(own), width, walk))
 
-def calibrated(group: ItemGroup, max_edit_rate: float, recall: float) -> ItemGroup:
-    """The group with as many walks as it takes to find that share of randomly edited copies.
+    def matches(self, texts: Sequence[bytes]) -> Iterator[tuple[int, int, int]]:
+        """The numbers of a text and of an item that it holds, and the exact edits between them."""
+        for (number, item), places in self.candidates(texts).items():
+            wanted, text = self._texts[item], texts[number]
+            n_allowed = int(self._rate * len(wanted))
+            regions = _regions(places, _cell(len(wanted)), len(wanted) + n_allowed)
+            fitting = (text[own] for own in regions if len(text) >= len(wanted) - n_allowed)
+            edits = min((fewest_edits(wanted, own) for own in fitting), default=math.inf)
+            if edits <= n_allowed:
+                yield number, item, edits
 
-    The copies have the most edits allowed, so closer ones are found more often still.
-    """
-    draw, alphabet = random.Random(0), b"".join(group.texts)
-
-    def edited(item: bytes) -> bytes:
-        copy = bytearray(item)
-        for _ in range(int(max_edit_rate * len(item))):
-            at, (n_out, n_in) = draw.randrange(len(copy)), draw.choice([(0, 1), (1, 0), (1, 1)])
-            copy[at : at + n_out] = draw.choices(alphabet, k=n_in)
-        before, after = (draw.choices(alphabet, k=draw.randrange(group.stride)) for _ in range(2))
-        return bytes([*before, *copy, *after])
-
-    index = GroupIndex(group)
-    originals = draw.choices(range(len(group.texts)), k=_TRIALS)
-    missed = [(item, edited(group.texts[item])) for item in originals]
-    for seed in range(_MAX_WALKS):
-        found = index.candidates([copy for _, copy in missed], [index.walk(seed)])
-        missed = [trial for n, trial in enumerate(missed) if (n, trial[0]) not in found]
-        if len(missed) <= (1 - recall) * _TRIALS:
-            return replace(group, n_walks=seed + 1)
-    raise ValueError(f"{_MAX_WALKS} walks do not reach a recall of {recall} at this edit rate")
-
-
-class GroupIndex:
-    """The hash tables of all windows of a group's items."""
-
-    def __init__(self, group: ItemGroup):
-        self._width, self._stride, holders = group.width, group.stride, defaultdict(dict)
-        offset = 0
-        for item, text in enumerate(group.texts):
-            for start in range(len(text) - self._width + 1):
-                holders[text[start : start + self._width]][item] = offset + start
-            offset += len(text)
-        self._data = np.frombuffer(b"".join(group.texts), np.uint8)
-        self._starts = np.array([min(starts.values()) for starts in holders.values()])
-        self._holders = [tuple(items) for items in holders.values()]
-        self._walks = [self.walk(seed) for seed in range(group.n_walks)]
-
-    def walk(self, seed: int) -> "_Walk":
-        return _Walk(self._data, self._starts, self._width, seed)
-
-    def candidates(
-        self, texts: Sequence[bytes], walks: Sequence["_Walk"] | None = None
-    ) -> dict[tuple[int, int], set[int]]:
-        """For each text and item that collide, where in the text their windows start."""
-        data, lengths = np.frombuffer(b"".join(texts), np.uint8), np.array(list(map(len, texts)))
-        counts = np.maximum((lengths - self._width) // self._stride + 1, 0)
-        owners = np.repeat(np.arange(len(texts)), counts)
-        places = ranges(np.zeros_like(counts), counts) * self._stride
-        starts, found = (np.cumsum(lengths) - lengths)[owners] + places, defaultdict(set)
-        for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-            for walk in walks or self._walks:
-                for own, indexed in walk.collisions(data, starts[first : first + _WINDOWS_AT_ONCE]):
-                    for item in self._holders[indexed]:
-                        found[int(owners[first + own]), item].add(int(places[first + own]))
+    def candidates(self, texts: Sequence[bytes]) -> dict[tuple[int, int], list[int]]:
+        """For each text and item, the starts of the cells in which they have a similar piece."""
+        data, starts, lengths = _joined(texts)
+        accepted, found = np.empty(0, np.int64), defaultdict(list)
+        for own, indexed in _batched(self._collisions(data, starts, lengths)):
+            item = np.searchsorted(self._starts, indexed, "right") - 1
+            place = own - starts[np.searchsorted(starts, own, "right") - 1]
+            cells = own - place % _cell(self._lengths[item]) << 32 | item
+            if (new := ~np.isin(cells, accepted)).any():
+                similar = self._is_similar(data, own[new], item[new], indexed[new])
+                accepted = np.union1d(accepted, cells[new][similar])
+        places, items = np.divmod(accepted, 2**32)
+        numbers = np.searchsorted(starts, places, "right") - 1
+        for *pair, place in np.column_stack([numbers, items, places - starts[numbers]]).tolist():
+            found[tuple(pair)].append(place)
         return found
 
+    def _collisions(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator:
+        for width, walks in self._walks.items():
+            counts = np.maximum((lengths - width) // _stride(width) + 1, 0)
+            windows = np.repeat(starts, counts) + ranges(0 * counts, counts) * _stride(width)
+            for first, walk in product(range(0, len(windows), _WINDOWS_AT_ONCE), walks):
+                yield from walk.collisions(data, windows[first : first + _WINDOWS_AT_ONCE])
+
+    def _is_similar(
+        self, data: np.ndarray, at: np.ndarray, item: np.ndarray, indexed: np.ndarray
+    ) -> np.ndarray:
+        """Whether the item's piece at each window has at most twice its share of the edits."""
+        lengths, offset = self._lengths[item], indexed - self._starts[item]
+        sizes = np.minimum(lengths, _PIECE_BYTES)
+        since = np.minimum(offset, lengths - sizes)
+        allowed = (self._rate * np.minimum(lengths, 2 * _PIECE_BYTES)).astype(int)
+        pieces = _rows(self._data, self._starts[item] + since, sizes.max())
+        regions = _rows(data, at - offset + since - allowed, (sizes + 2 * allowed).max())
+        return _fewest_edits_each(pieces, sizes, regions) <= allowed
+
 
 class _Walk:
     """One random embedding, the steps sampled from it, and the keys that it gives some windows."""
 
-    def __init__(self, data: np.ndarray, starts: np.ndarray, width: int, seed: int):
+    def __init__(self, data: np.ndarray, windows: np.ndarray, width: int, number: int):
+        draw, n_steps = np.random.default_rng([number, width]), 2 * width
         self._width = width
-        draw, n_steps = np.random.default_rng([seed, self._width]), 2 * self._width
         self._factors = draw.integers(0, 256, n_steps, np.uint8) | 1
         self._shifts = draw.integers(0, 256, n_steps, np.uint8)
-        tables = [draw.choice(n_steps, 8, replace=n_steps < 8) for _ in range(_TABLES)]
-        self._sampled = np.concatenate(tables)
-        self._salts = draw.integers(0, 2**64, _TABLES, np.uint64) | 1
+        tables = [draw.permutation(n_steps)[: _n_samples(number)] for _ in range(_TABLES)]
+        self._sampled = np.array(tables).T
+        self._salts = draw.integers(0, 2**64, (_TABLES, 1), np.uint64) | 1
 
-        self._samples = self._sample(data, starts)
-        keys = self._keys_of(self._samples)
-        self._entries = np.sort(keys & ~_OWNER | np.arange(len(keys), dtype=np.uint64) // _TABLES)
+        # An entry is one integer: the top of the key, and in these bits where the window starts.
+        self._owner = np.uint64(2 ** len(data).bit_length() - 1)
         # Nearly all keys that are looked up are absent, which a bit for their top mostly tells.
-        self._low_bits = 64 - (len(keys).bit_length() + 4)
-        present = np.zeros(2 ** (64 - self._low_bits), bool)
-        present[keys >> self._low_bits] = True
-        self._present = np.packbits(present, bitorder="little")
-
-    def collisions(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Pairs of a given and an indexed window with a shared key and a small Hamming distance."""
-        samples = self._sample(data, starts)
-        keys = self._keys_of(samples)
-        tops = (keys >> self._low_bits).view(np.int64)
-        bits = self._present.take(tops >> 3) >> (tops.astype(np.uint8) & 7) & 1
-        likely = np.flatnonzero(bits.view(bool))
+        n_bits = max((_TABLES * len(windows)).bit_length() + 3, 22)
+        self._low_bits, self._present = 64 - n_bits, np.zeros(2**n_bits // 8, np.uint8)
+        entries = np.empty((_TABLES, len(windows)), np.uint64)
+        for first in range(0, len(windows), _WINDOWS_AT_ONCE):
+            own = slice(first, first + _WINDOWS_AT_ONCE)
+            keys = self._keys(data, windows[own])
+            np.bitwise_or.at(self._present, *self._bits(keys.ravel()))
+            entries[:, own] = keys & ~self._owner | windows[own].view(np.uint64)
+        self._entries = entries.ravel()
+        self._entries.sort()
+
+    def collisions(self, data: np.ndarray, windows: np.ndarray) -> Iterator[np.ndarray]:
+        """Where given and indexed windows with a shared key start, a bounded number at a time."""
+        keys = self._keys(data, windows).ravel()
+        byte, bit = self._bits(keys)
+        likely = np.flatnonzero(self._present.take(byte) & bit != 0)
         # Keys in ascending order are found several times faster.
         likely = likely[np.argsort(keys[likely])]
-        since = np.searchsorted(self._entries, keys[likely] & ~_OWNER)
-        present = self._entries.take(since, mode="clip") ^ keys[likely] <= _OWNER
+        since = np.searchsorted(self._entries, keys[likely] & ~self._owner)
+        present = self._entries.take(since, mode="clip") ^ keys[likely] <= self._owner
         hits, since = likely[present], since[present]
-        n_equal = np.searchsorted(self._entries, keys[hits] | _OWNER, "right") - since
-        owners = (self._entries[ranges(since, n_equal)] & _OWNER).view(np.int64)
-        pairs = np.repeat(hits // _TABLES, n_equal) << 32 | owners
-        own, indexed = np.divmod(np.unique(pairs), 2**32)
-        close = (samples[own] == self._samples[indexed]).mean(axis=1) >= _MIN_AGREEMENT
-        return zip(own[close].tolist(), indexed[close].tolist())
-
-    def _sample(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The sampled steps of the walk over the window at each start, one row for each."""
-        at, last = starts.copy(), starts + self._width - 1
-        embedded = np.empty((2 * self._width, len(starts)), np.uint8)
+        until = np.searchsorted(self._entries, keys[hits] | self._owner, "right")
+        ends = np.cumsum(until - since)
+        for first in range(0, ends.max(initial=0), _COLLISIONS_AT_ONCE):
+            nth = np.arange(first, min(first + _COLLISIONS_AT_ONCE, ends[-1]))
+            hit = np.searchsorted(ends, nth, "right")
+            indexed = self._entries[until[hit] - ends[hit] + nth] & self._owner
+            yield np.stack([windows[hits[hit] % len(windows)], indexed.view(np.int64)])
+
+    def _keys(self, data: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """For each table, a hash of the sampled steps of the walk over each window."""
+        at, last = windows.copy(), windows + self._width - 1
+        embedded = np.empty((2 * self._width, len(windows)), np.uint8)
         for step, (read, factor, shift) in enumerate(zip(embedded, self._factors, self._shifts)):
             if step >= self._width:
                 np.minimum(at, last, out=at)
             data.take(at, out=read, mode="wrap")
             at += read * factor + shift > 127
-        return np.ascontiguousarray(embedded[self._sampled].T)
+        keys = np.repeat(self._salts, len(windows), axis=1)
+        for steps in self._sampled:
+            keys += embedded[steps]
+            keys *= self._salts
+        return keys
 
-    def _keys_of(self, samples: np.ndarray) -> np.ndarray:
-        return (samples.view(np.uint64) * self._salts).ravel()
+    def _bits(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        tops = (keys >> self._low_bits).view(np.int64)
+        return tops >> 3, 1 << (tops.astype(np.uint8) & 7)
 
 
 def fewest_edits(item: bytes, text: bytes) -> int:
@@ -190,3 +241,65 @@ def fewest_edits(item: bytes, text: bytes) -> int:
         rises = (losses << 1 | ~(diagonal | gains << 1)) & everything
         falls = diagonal & gains << 1 & everything
     return best
+
+
+def _fewest_edits_each(pieces: np.ndarray, sizes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """At most ``fewest_edits`` for columns of up to 64 bytes, told apart by their low 5 bits."""
+    own, places = 32 * np.arange(len(sizes)), np.zeros(32 * len(sizes), np.uint64)
+    for place, row in enumerate(pieces & 31):
+        places[own + row] |= np.uint64(1 << place)
+    last, distance = (sizes - 1).astype(np.uint64), sizes.astype(np.uint64)
+    rises, falls, best = ~np.zeros_like(last), np.zeros_like(last), distance.copy()
+    for row in texts & 31:
+        equal = places[own + row] | falls
+        diagonal = ((equal & rises) + rises) ^ rises | equal
+        gains, losses = falls | ~(diagonal | rises), rises & diagonal
+        distance += (gains >> last & 1) - (losses >> last & 1)
+        np.minimum(best, distance, out=best)
+        gains <<= 1
+        rises, falls = losses << 1 | ~(diagonal | gains), diagonal & gains
+    return best
+
+
+def _stride(width: int) -> int:
+    return max(width // 2, 1)
+
+
+def _cell(length):
+    """How closely an item's place in a text is remembered."""
+    return length // 4 + 1
+
+
+def _n_samples(walk: int) -> int:
+    return _SAMPLES - max(walk - _FULL_WALKS, 0)
+
+
+def _joined(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    lengths = np.array(list(map(len, texts)), np.int64)
+    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum(lengths) - lengths, lengths
+
+
+def _rows(data: np.ndarray, starts: np.ndarray, n_bytes: int) -> np.ndarray:
+    return data.take(starts + np.arange(n_bytes)[:, None], mode="clip")
+
+
+def _batched(collisions: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Pairs without repeats, gathered until they are worth the array code's while."""
+    held = np.empty(0, np.int64)
+    for own, indexed in collisions:
+        if len(held := np.append(held, own << 32 | indexed)) >= _COLLISIONS_AT_ONCE:
+            yield np.divmod(np.unique(held), 2**32)
+            held = held[:0]
+    if len(held):
+        yield np.divmod(np.unique(held), 2**32)
+
+
+def _regions(starts: Iterable[int], length: int, margin: int) -> list[slice]:
+    """Disjoint ranges that hold that many bytes from each start, and a margin on both sides."""
+    regions = []
+    for start in sorted(starts):
+        since = max(start - margin, 0)
+        if regions and since <= regions[-1].stop:
+            since = regions.pop().start
+        regions.append(slice(since, start + length + margin))
+    return regions

@@ -18,6 +18,7 @@ CHUNK_BYTES = 2**20
 
 # Fixed, so that ranks do not depend on the size of the cluster.
 _RANK_SLABS = 512
+_PART_SLABS = 2**16
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -57,6 +58,24 @@ def with_rank(rows: DataFrame, group: str, identity: Sequence[str]) -> DataFrame
     return ranked.select(*rows.columns, "rank")
 
 
+def in_parts(rows: DataFrame, ticket: Column, size: Column, limit: int) -> Iterator[DataFrame]:
+    """Stored rows in at least one part, each measured to fit the limit beside its largest row.
+
+    ``ticket`` is a hash of the row. The rows are cut into a fixed number of slabs by it, and each
+    part is a range of those.
+    """
+    slab, first, held = F.pmod(ticket, F.lit(_PART_SLABS)), 0, 0
+    slabs = rows.groupBy(slab).agg(F.sum(size), F.max(size))
+    for number, whole, largest in sorted(slabs.collect()):
+        if whole - largest > limit:
+            raise ValueError(f"the rows do not fit in {_PART_SLABS} parts of size {limit}")
+        if held and held + whole > limit:
+            yield rows.where(slab.between(first, number - 1))
+            first, held = number, 0
+        held += whole
+    yield rows.where(slab >= first)
+
+
 def chunks(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts, each with at most ``n_bytes`` beside its last text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 1

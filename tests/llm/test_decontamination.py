@@ -1,14 +1,15 @@
 import random
+import tracemalloc
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 
 from tablegate.llm import decontamination, queries
 from tablegate.llm.decontamination import drop_contaminated, find_contamination, normalise
-from tablegate.llm.edit_search import fewest_edits
+from tablegate.llm.edit_search import ItemIndex, Items, fewest_edits, layout, walks_needed
 from tests.llm.support import AWKWARD, assert_clutter_survives, cluttered, documents, prose
+from tests.plain import grouped
 from tests.support import frame, records
 
 ITEMS = [(n, prose(8 + 3 * n, 500 + n)) for n in range(25)]
@@ -43,6 +44,40 @@ def test_bit_parallel_distance_equals_dynamic_programming(item, text):
     assert fewest_edits(item.encode(), text.encode()) == min(row)
 
 
+def edited(item: bytes, kind: str, evenly: bool, draw: random.Random) -> bytes:
+    """The item with a tenth of its length in edits of one kind, made up for the test."""
+    n, copy = len(item) // 10, bytearray(item)
+    first = draw.randrange(10)
+    places = range(first, 10 * n, 10) if evenly else sorted(draw.sample(range(len(item)), n))
+    for at in reversed(places):
+        copy[at : at + (kind != "insert")] = draw.choices(b"jqxz07", k=kind != "delete")
+    return bytes(copy)
+
+
+def by_exhaustive_search(text: bytes, items: dict[int, bytes]) -> dict[int, int]:
+    """With k edits, one of k + 1 pieces of an item is intact, so only such items are scored."""
+    found = {}
+    for n, item in items.items():
+        k = len(item) // 10
+        size = len(item) // (k + 1)
+        if size and any(item[at : at + size] in text for at in range(0, size * (k + 1), size)):
+            found |= {n: edits} if (edits := fewest_edits(item, text)) <= k else {}
+    return found
+
+
+def test_the_job_equals_an_exhaustive_edit_search(spark, small_dir):
+    docs, items = (
+        {row[key]: normalise(row["text"].encode()) for row in records(small_dir, table)}
+        for table, key in (("documents", "doc_id"), ("benchmark", "item_id"))
+    )
+    rows = queries.benchmark_contamination(spark, small_dir).collect()
+    assert len(rows) == len(docs) and any(row.contaminated for row in rows)
+    for row in rows:
+        found = by_exhaustive_search(docs[row.doc_id], items)
+        listed = ",".join(map(str, sorted(found)))
+        assert row[1:] == (bool(found), len(found), min(found.values(), default=None), listed)
+
+
 def test_the_job_finds_every_verbatim_item_and_reports_only_true_matches(spark, usual_dir):
     docs, items = (
         {row[key]: normalise(row["text"].encode()) for row in records(usual_dir, table)}
@@ -57,9 +92,7 @@ def test_the_job_finds_every_verbatim_item_and_reports_only_true_matches(spark,
         assert row.contaminated == bool(found)
 
 
-def test_unedited_copies_are_found_at_every_offset_also_in_many_groups(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "GROUP_BYTES", 1_000)
-    monkeypatch.setattr(decontamination, "KEPT_INDEX_BYTES", 2**20)
+def test_unedited_copies_are_found_at_every_offset(spark):
     restyled = [text.upper().replace(" ", ",\n  ") for _, text in ITEMS]
     rows = [(n, "z" * (n // 5) + restyled[n % 25]) for n in range(1_000)]
     assert matches(spark, rows, ITEMS) == {n: {n % 25: 0} for n in range(1_000)}
@@ -90,21 +123,59 @@ def test_the_target_recall_holds_at_the_most_edits_allowed(spark):
     assert sum(n % 25 in found[n] for n, _ in rows) >= 0.93 * len(rows) > 700
 
 
-def test_short_items_match_unedited_and_as_whole_words(spark):
+def test_the_recall_holds_for_each_kind_of_edit_alone(usual_dir):
+    items = [normalise(row["text"].encode()) for row in records(usual_dir, "benchmark")]
+    items += [prose(30, n).encode()[:length] for n, length in enumerate([12, 19, 30, 45, 60] * 4)]
+    layouts = grouped(items, lambda item: layout(len(item), 0.1))
+    needs = {own: range(walks_needed(texts, 0.1, 0.95)) for own, texts in layouts.items()}
+    index = ItemIndex(Items(items, [needs[layout(len(item), 0.1)] for item in items], 0.1))
+    draw = random.Random(3)
+    for kind in ("insert", "delete", "substitute"):
+        for evenly in (False, True):
+            copies = [edited(item, kind, evenly, draw) for item in items * 8]
+            texts = [b"-" * draw.randrange(40) + copy + b"-" * 9 for copy in copies]
+            n_found = sum(n % len(items) == item for n, item, _ in index.matches(texts))
+            assert n_found >= 0.93 * len(texts), (kind, evenly)
+
+
+def test_items_of_any_length_are_found_verbatim_and_edited(spark):
+    draw, lengths = random.Random(4), [12, 2_000, 100_000]
+    items = [(n, normalise(prose(n, n).encode()[: n - 1] + b"x")) for n in lengths]
+    rows = [(n, f"before {item.decode()} after") for n, item in items]
+    rows += [(-n, f"before {edited(item, 'substitute', True, draw).decode()}") for n, item in items]
+    rows += [(0, items[-1][1][:50_000].decode())]
+    found = matches(spark, rows, [(n, item.decode()) for n, item in items])
+    assert found.pop(0) == {} and all(found[n] == {n: 0} for n in lengths)
+    assert all(0.09 * n - 1 < found[-n][n] <= n // 10 for n in lengths)
+
+
+def test_the_index_takes_memory_in_proportion_to_its_text():
+    item = prose(20_000, 1).encode()
+    tracemalloc.start()
+    ItemIndex(Items([item], [range(1)], 0.1))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 * len(item)
+
+
+def test_calibration_ends_at_the_highest_edit_rate():
+    assert walks_needed([prose(12, n).encode()[:40] for n in range(8)], 0.33, 0.95) > 1
+
+
+def test_short_items_are_held_to_the_same_rule_as_long_ones(spark):
     items = [(1, "Who wrote Emma?"), (2, "who"), (3, "WHO"), (4, "漢字"), (5, "?!"), ITEMS[6]]
     cases = {
-        "Who wrote Emma?": [1, 2, 3],
-        f"{ITEMS[6][1]} and WHO,\n wrote emma": [1, 2, 3, 6],
-        "they asked “who wrote Emma” twice": [1, 2, 3],
-        "who wrote Emmanuel": [2, 3],
-        "who wrote Elma": [2, 3],
-        "這是漢字嗎": [4],
-        "the whole of it ?!": [],
-        "": [],
+        "Who wrote Emma?": {1: 0, 2: 0, 3: 0},
+        f"{ITEMS[6][1]} and WHO,\n wrote emma": {1: 0, 2: 0, 3: 0, 6: 0},
+        "they asked “who wrote Emma” twice": {1: 0, 2: 0, 3: 0},
+        "who wrote Elma": {1: 1, 2: 0, 3: 0},
+        "who wrote Elsa": {2: 0, 3: 0},
+        "這是漢字嗎": {4: 0},
+        "the whole of it ?!": {2: 0, 3: 0},
+        "": {},
     }
-    expected = {n: dict.fromkeys(ids, 0) for n, ids in enumerate(cases.values())}
-    assert matches(spark, list(enumerate(cases)), items) == expected
-    assert matches(spark, [(1, "guess who")], [(2, "who")]) == {1: {2: 0}}
+    assert matches(spark, list(enumerate(cases)), items) == dict(enumerate(cases.values()))
+    assert matches(spark, [(1, "guess who"), (2, "w")], [(2, "w")]) == {1: {2: 0}, 2: {2: 0}}
 
 
 def test_items_are_normalised_and_calibrated_in_tasks(spark, monkeypatch):
@@ -115,25 +186,13 @@ def test_items_are_normalised_and_calibrated_in_tasks(spark, monkeypatch):
 
         return checked
 
-    for name in ("normalise", "calibrated"):
+    for name in ("normalise", "walks_needed"):
         monkeypatch.setattr(decontamination, name, only_in_tasks(getattr(decontamination, name)))
     assert matches(spark, ITEMS[:2], ITEMS[:6]) == {0: {0: 0}, 1: {1: 0}}
 
 
-def test_groups_hold_every_item_once_and_stay_small_however_common_a_length(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "GROUP_BYTES", 200)
-    lengths = [20] * 3 + [30] * 25 + [31, 80, 90, 90, 90, 500, 500]
-    texts = [f"{n:0{length}}" for n, length in enumerate(lengths)]
-    items = frame(spark, list(zip(texts, lengths)), "text string, length int")
-    rows = decontamination._grouped(items).collect()
-    assert sorted(row.text for row in rows) == sorted(texts)
-    groups = [sorted(len(row.text) for row in rows if row.number == n) for n in range(9)]
-    common = [[20] * 3 + [30] * 4, *[[30] * 6] * 3, [30, 30, 30, 31]]
-    assert groups == [*common, [80, 90], [90, 90], [500], [500]]
-
-
 def test_a_benchmark_too_large_to_send_at_once_is_applied_in_parts(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_BYTES", 300)
+    monkeypatch.setattr(decontamination, "MAX_INDEX_BYTES", 15_000)
     items = [*ITEMS[:6], (0, ITEMS[0][1].upper())]
     rows = [(1, " ".join(text for _, text in ITEMS[:6])), (2, ITEMS[3][1]), (3, None)]
     result = find_contamination(cluttered(documents(spark, rows)), benchmark(spark, items))
@@ -154,9 +213,8 @@ def test_awkward_rows_and_items(spark):
     assert clean.columns == docs.columns and clean.count() == len(AWKWARD) - 5
 
 
-def test_empty_tables_and_an_oversized_item(spark, monkeypatch):
+def test_empty_tables_and_items_that_each_fill_a_part(spark, monkeypatch):
     assert matches(spark, [], ITEMS[:1]) == {}
     assert matches(spark, ITEMS[:1], []) == {0: {}}
-    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_BYTES", 100)
-    with pytest.raises(ValueError, match="the benchmark has"):
-        matches(spark, [], ITEMS)
+    monkeypatch.setattr(decontamination, "MAX_INDEX_BYTES", 100)
+    assert matches(spark, ITEMS[:2], ITEMS[:2]) == {0: {0: 0}, 1: {1: 0}}
