@@ -16,31 +16,35 @@ from tablegate.llm.frames import per_text, with_fields
 from tablegate.operators.ranking import lowest_items
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 # Lower levels overlook too many matches in the dictionary to tell languages apart.
 _LEVEL = 6
 # A long text soon finds its matches in itself, so it is encoded in pieces that start afresh.
 _PIECE_BYTES = 2048
-_EXCERPT_CHARS = 192
 _NO_EVIDENCE = (string.punctuation + string.digits).encode()
 
 
-def train_dictionaries(labelled: DataFrame, excerpts_per_language: int = 512) -> dict[str, bytes]:
+def train_dictionaries(
+    labelled: DataFrame,
+    excerpts_per_language: int = 512,
+    excerpt_chars: int = 192,
+    max_languages: int = 256,
+) -> dict[str, bytes]:
     """A dictionary for each ``lang``, from a sample of ``excerpts_per_language`` documents.
 
-    The sample is drawn by hash, so it does not depend on how the rows are stored. Rows without a
-    language or without a letter teach nothing. More than ``MAX_LANGUAGES`` are refused, which
+    Each gives ``excerpt_chars`` characters from anywhere in its text. The sample is drawn by hash,
+    so it does not depend on how the rows are stored. Rows without a language or without a letter
+    teach nothing, and no rows give no dictionary. More than ``max_languages`` are refused, which
     bounds what is sent to the tasks.
     """
     ticket = F.xxhash64("doc_id", "text")
-    start = F.pmod(ticket, F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))).cast("int")
-    excerpt = F.substring("text", start + 1, _EXCERPT_CHARS).cast("binary")
+    start = F.pmod(ticket, F.greatest(F.length("text") - excerpt_chars, F.lit(1))).cast("int")
+    excerpt = F.substring("text", start + 1, excerpt_chars).cast("binary")
     drawn = lowest_items(F.struct(ticket, excerpt.alias("excerpt")), excerpts_per_language)
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    samples = usable.groupBy("lang").agg(drawn["excerpt"]).take(MAX_LANGUAGES + 1)
-    if len(samples) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    samples = usable.groupBy("lang").agg(drawn["excerpt"]).take(max_languages + 1)
+    if len(samples) > max_languages:
+        raise ValueError(f"more than {max_languages} languages: raise max_languages")
     return {lang: _fold(b" ".join(excerpts)) for lang, excerpts in sorted(samples)}
 
 
@@ -55,7 +59,8 @@ def identify_language(
     best guess. A tie goes to the language that sorts first, with score 0.
 
     A text that is null or has no letter is ``und`` with score 0, and rejected; so is every text if
-    there is no dictionary. Rows are judged one by one, so ids and repeats do not matter.
+    there is no dictionary. Rows are judged one by one, so ids and repeats do not matter, and no
+    rows give none.
     """
     judge = per_text(
         partial(_judge, dict(dictionaries), min_margin),
