@@ -1,8 +1,9 @@
 """Ready-made corpus jobs, as functions of ``(spark, data_dir)`` to a DataFrame.
 
 ``data_dir`` holds ``documents.parquet`` (doc_id, text, lang) and, for the jobs that need them,
-``labels.parquet`` (doc_id, quality) and ``benchmark.parquet`` (item_id, text). Where an operator
-makes texts or tokens, its job reports digests of them, which are cheap to store and compare.
+``labels.parquet`` (doc_id, quality), ``benchmark.parquet`` (item_id, text) and ``pages.parquet``
+(page_id, url, html). Where an operator makes texts or tokens, its job reports digests of them,
+which are cheap to store and compare.
 """
 
 import os
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tablegate.llm import (
     decontamination,
     language,
+    lexical_search,
     licenses,
     near_duplicates,
     packing,
@@ -21,6 +23,7 @@ from tablegate.llm import (
     repeats,
     sharding,
     tokens,
+    warc,
 )
 from tablegate.sources.files import unique_name
 from tablegate.sources.splits import spread
@@ -139,5 +142,24 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", "licenses", "license_category", "license_sentences")
 
 
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by BM25."""
+    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    return lexical_search.search(docs, benchmark, k=50)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is stored in the web archives or revisits an equal one, and which.
+
+    Each run writes the archives to a new folder among the job's outputs, and reads them back.
+    """
+    folder = f"{output_folder(spark, 'archived_pages')}/{unique_name('archives')}"
+    pages = spread(read_table(spark, data_dir, "pages"), "page_id")
+    warc.write_archives(warc.captures_of(pages), folder)
+    records = warc.resolve_revisits(warc.read_records(spark, folder, payloads=False))
+    digest = F.substring_index("payload_digest", ":", -1).alias("payload_digest")
+    return records.select("page_id", "payload_bytes", digest, "record_type", "refers_to")
+
+
 def _crc32(value: Column) -> Column:
     return F.crc32(value.cast("string").cast("binary"))

@@ -1,4 +1,4 @@
-"""What two of the jobs must return, stated by brute force in DuckDB SQL over ``documents``."""
+"""What some of the jobs must return, stated by brute force in DuckDB SQL over their tables."""
 
 REPEATED_PASSAGES = r"""
 WITH split AS (
@@ -62,3 +62,52 @@ SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) A
 FROM reach JOIN sizes USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+BEST_DOCUMENTS = r"""
+WITH terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT true, item_id, text FROM benchmark
+    )
+), counts AS MATERIALIZED (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS n
+    FROM terms WHERE NOT is_item
+    GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM counts
+), parts AS (
+    SELECT doc_id, term,
+        floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT
+        * ((1000000000 * tf) // (1000 * tf + 20 * (50 + (50 * n * n_docs) // n_terms))) AS part
+    FROM counts, corpus
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(part)::BIGINT AS score
+    FROM (SELECT DISTINCT id, term FROM terms WHERE is_item) JOIN parts USING (term)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 50
+"""
+
+ARCHIVED_PAGES = r"""
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, sha1(coalesce(html, '')) AS digest,
+        max(page_id) OVER (PARTITION BY coalesce(html, '')) AS response
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string([
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+            1 + (('0x' || substr(digest, 1 + n // 4 * 5, 5))::INT >> (15 - n % 4 * 5) & 31)
+        ] FOR n IN range(32)
+    ], '') AS payload_digest,
+    if(page_id = response, 'response', 'revisit') AS record_type,
+    nullif(response, page_id) AS refers_to
+FROM payloads
+"""
