@@ -7,18 +7,24 @@ number of cells, so only their row counts are needed to work out where each over
 
 import math
 from bisect import bisect_left
-from collections import deque
-from collections.abc import Mapping
+from collections import defaultdict, deque
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.functions.columns import ColumnOrName, as_column
-from tablegate.llm.frames import boxed, small_table, unboxed, with_rank
+from tablegate.llm.frames import boxed, small_table, unboxed
+from tablegate.session import shuffle_width
 
 _CELL_BITS = 16
+# A slab holds about one in this many of all rows, at most. It is fixed, so that slots do not depend
+# on the size of the cluster.
+_SLABS = 2**15
+_TASKS_PER_PARTITION = 2
+LEAST_TASK_ROWS = 128
 
 
 class Placement(NamedTuple):
@@ -31,6 +37,17 @@ class Placement(NamedTuple):
     first_slot: int
 
 
+class _Share(NamedTuple):
+    """A slab's part of a placement. A slab in which a shard fills up goes to both their tasks."""
+
+    slab: int
+    n_skipped: int
+    n_rows: int
+    shard: int
+    first_slot: int
+    task: int
+
+
 def assign_shards(
     docs: DataFrame,
     n_shards: int,
@@ -44,31 +61,42 @@ def assign_shards(
     more than that share, rounded up, and fewer rows move when rows or shards are added. Rows with
     equal keys share a shard unless it fills up among them, so a key may hold any number of rows.
 
-    Null is a key like any other. Repeated rows get a slot each. The result does not depend on how
-    the rows are stored. They are read three times, and only once with all their columns.
+    Null is a key like any other, and texts may be null, empty or of any length. Repeated rows get
+    a slot each, and no rows give none. The result does not depend on how the rows are stored. They
+    are shuffled once, after which each partition holds consecutive slots of one shard.
     """
     if n_shards < 1 or slack < 0:
         raise ValueError("need at least one shard, and no negative slack")
+    spark = docs.sparkSession
     rows = boxed(docs, id=F.col("doc_id"), point=F.xxhash64(as_column(key)))
     rows = rows.withColumn("cell", F.shiftrightunsigned("point", 64 - _CELL_BITS))
     loads = dict(rows.groupBy("cell").count().collect())
+    rows, slab_loads = _in_slabs(rows, loads)
     placements = place_cells(loads, n_shards, slack, virtual_nodes)
+    task_rows = sum(loads.values()) // (_TASKS_PER_PARTITION * shuffle_width(spark))
+    shares = list(_shares(placements, slab_loads, max(task_rows, LEAST_TASK_ROWS)))
 
-    within = F.col("rank") - F.col("first_rank")
+    in_slab = Window.partitionBy("task", "slab").orderBy("point", "id")
+    within = F.row_number().over(in_slab) - 1 - F.col("n_skipped")
     placed = (
-        with_rank(rows, "cell", ["point", "id"])
-        .join(small_table(docs.sparkSession, placements, Placement._fields), "cell")
-        .where((within >= 0) & (within < F.col("n_rows")))
-        .withColumns({"shard": F.col("shard").cast("int"), "slot": F.col("first_slot") + within})
+        rows.join(small_table(spark, shares, _Share._fields), "slab")
+        .withColumns({name: F.col(name).cast("int") for name in ("task", "shard")})
+        .repartitionById(shares[-1].task + 1 if shares else 1, "task")
+        .withColumn("within", within)
+        .where("within >= 0 AND within < n_rows")
+        .withColumn("slot", F.col("first_slot") + F.col("within"))
     )
     return unboxed(placed, "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
-    """Write a new Parquet folder for each shard, with files of consecutive slots in order."""
-    file = F.floor(F.col("slot") / rows_per_file)
-    dealt = sharded.repartition("shard", file).sortWithinPartitions("shard", "slot")
-    dealt.write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(path)
+    """Write a new Parquet folder for each shard that has rows, without moving them again.
+
+    Each file is in the order of its slots, which are consecutive if the rows come straight from
+    ``assign_shards``. Rows are written as they are, whether null or repeated.
+    """
+    in_order = sharded.sortWithinPartitions("shard", "slot")
+    in_order.write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(path)
 
 
 def place_cells(
@@ -95,6 +123,35 @@ def place_cells(
     return placements
 
 
+def _in_slabs(rows: DataFrame, loads: Mapping[int, int]) -> tuple[DataFrame, dict[int, int]]:
+    """Add each row's ``slab``, and count the rows of each. A crowded cell has many, others one."""
+    limit = sum(loads.values()) // _SLABS + LEAST_TASK_ROWS
+    crowded = [(cell, math.ceil(load / limit)) for cell, load in loads.items() if load > limit]
+    counts = {cell * _SLABS: load for cell, load in loads.items() if load <= limit}
+    rows = rows.join(small_table(rows.sparkSession, crowded, ["cell", "n_slabs"]), "cell", "left")
+    within = F.zeroifnull(F.pmod(F.xxhash64("point", "id"), "n_slabs"))
+    rows = rows.withColumn("slab", F.col("cell") * _SLABS + within)
+    if crowded:
+        counts |= dict(rows.where("n_slabs IS NOT NULL").groupBy("slab").count().collect())
+    return rows, counts
+
+
+def _shares(
+    placements: Sequence[Placement], slab_loads: Mapping[int, int], task_rows: int
+) -> Iterator[_Share]:
+    """The placements slab by slab, in the order of their slots. A task takes a range of those."""
+    slabs, tasks = defaultdict(list), {}
+    for slab in sorted(slab_loads):
+        slabs[slab // _SLABS].append(slab)
+    for cell, rank, n_rows, shard, slot in sorted(placements, key=lambda own: own[-2:]):
+        for slab in slabs[cell]:
+            if (n_taken := min(slab_loads[slab] - rank, n_rows)) > 0:
+                task = tasks.setdefault((shard, slot // task_rows), len(tasks))
+                yield _Share(slab, rank, n_taken, shard, slot, task)
+                n_rows, slot = n_rows - n_taken, slot + n_taken
+            rank = max(rank - slab_loads[slab], 0)
+
+
 def _capacities(n_rows: int, n_shards: int, slack: float) -> list[int]:
     if slack:
         return [math.ceil((1 + slack) * n_rows / n_shards)] * n_shards

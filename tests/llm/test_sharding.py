@@ -1,13 +1,15 @@
 import zlib
-from collections import defaultdict
+from bisect import bisect_left
+from collections import Counter, defaultdict
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from tablegate.llm import queries
 from tablegate.llm.sharding import assign_shards, write_shards
 from tablegate.sources.workspace import OUTPUT_SETTING
 from tests.llm.support import AWKWARD, assert_clutter_survives, cluttered, documents
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, physical_plan, records
 
 
 def gapless_loads(rows, n_shards: int) -> list[int]:
@@ -60,6 +62,26 @@ def test_a_key_with_a_third_of_the_rows_overflows_clockwise(spark, slack, most,
     assert gapless_loads(first, 7)[-1] == most
 
 
+def test_the_shards_are_those_of_a_plain_clockwise_walk(spark):
+    rows = spark.range(3_001).selectExpr("id AS doc_id", "if(id % 3 = 0, 0, id % 700) AS source")
+    sharded = assign_shards(rows, 5, "source", virtual_nodes=4)
+    found = sharded.selectExpr("shiftrightunsigned(xxhash64(source), 48)", "shard").collect()
+    assert physical_plan(sharded).count(" Exchange") == 1
+
+    ring = sorted((xxh64_intdigest(f"{n // 4}/{n % 4}".encode()), n // 4) for n in range(20))
+    cells = sorted((cell for cell, _ in found), key=lambda own: xxh64_intdigest(str(own).encode()))
+    walking = [(cell, bisect_left(ring, (cell << 48,))) for cell in cells]
+    room, expected = [601, 600, 600, 600, 600], Counter()
+    # Row by row: whoever finds its shard full queues up again for the next node.
+    for cell, node in walking:
+        if room[shard := ring[node % len(ring)][1]]:
+            room[shard] -= 1
+            expected[cell, shard] += 1
+        else:
+            walking.append((cell, node + 1))
+    assert Counter(map(tuple, found)) == expected
+
+
 def test_few_rows_move_when_a_shard_or_some_rows_are_added(spark):
     before = shard_of(spark, 20_000, 8, slack=0)
     grown, refilled = shard_of(spark, 20_000, 9, slack=0), shard_of(spark, 21_000, 8, slack=0)
