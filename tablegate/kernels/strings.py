@@ -1,37 +1,62 @@
 """Join keys for similar texts, and the exact score of a candidate pair."""
 
-from collections.abc import Mapping
+import math
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+
+from tablegate.kernels.ragged import SKETCH_BITS, Texts, places_in_runs, ranges
 
 SIGNED_TYPE = "struct<sketch_low: bigint, sketch_high: bigint, signatures: array<bigint>>"
-SKETCH_BITS = 128
+
+# From this level on, the edits can touch nearly every class of characters that a text has, so no
+# view of it is safe. Such long texts are signed by their q-grams.
+LONG_LEVEL = 8
 
 _N_CLASSES = 64
+_MAX_GRAM = 8
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class EditBudget:
-    """How many insertions and deletions can part two texts whose similarity is at least 1 - slack.
+    """How many edits can part two texts whose similarity is at least 1 - slack.
 
     The slack is a share of both lengths together, or, if a ``substitutes`` measure counts changing
-    a character as one edit, of the longer length.
+    a character as one edit, of the longer length. A pair's level is the slack's share of its mean
+    or longer length, rounded down; from ``LONG_LEVEL`` on it is rounded to two binary digits.
     """
 
     slack: Fraction
     substitutes: bool
 
+    def edits(self, lengths_a: np.ndarray, lengths_b: np.ndarray) -> np.ndarray:
+        whole = np.maximum(lengths_a, lengths_b) if self.substitutes else lengths_a + lengths_b
+        return (whole * float(self.slack) + 1e-6).astype(np.int64)
+
     def levels(self, length: int) -> list[int]:
-        """Budgets such that any two similar texts have one in common that covers their edits."""
+        """The levels of the similar pairs that a text of this length can be in."""
         shortest = length if self.substitutes else length / (1 + self.slack)
-        halves = range(int(self.slack * shortest), int(self.slack * length / (1 - self.slack)) + 1)
-        return [2 * half + (not self.substitutes) for half in halves]
+        exact = range(int(self.slack * shortest), int(self.slack * length / (1 - self.slack)) + 1)
+        return sorted({n if n < LONG_LEVEL else n & (3 << n.bit_length() - 2) for n in exact})
+
+    def indels(self, level: int) -> int:
+        """The most insertions and deletions between a pair of a level below ``LONG_LEVEL``."""
+        return 2 * level + (not self.substitutes)
+
+    def shared_grams(self, level: int) -> tuple[int, int]:
+        """A length q that leaves a quarter of the q-grams unedited, and how many a pair shares."""
+
+        def unedited(q: int) -> Fraction:
+            return 1 - self.slack * (q if self.substitutes else 2 * q - 1)
+
+        q = max((q for q in range(2, _MAX_GRAM + 1) if unedited(q) >= 0.25), default=1)
+        return q, math.ceil(level / self.slack * unedited(q)) - (q - 1)
 
 
 class Alphabet:
@@ -60,22 +85,21 @@ class Alphabet:
                 table[code_point] = rank
         return table[code_points]
 
-    def views(self, edits: int, sharpness: int) -> np.ndarray:
+    def views(self, edits: int, sharpness: int, seed: int) -> np.ndarray:
         """A class-by-view matrix. Sharper views are more in number, but each keeps more text."""
-        if not sharpness or edits >= _N_CLASSES // 2:
-            return np.zeros((_N_CLASSES, 1), dtype=bool)
-        if (edits, sharpness) not in self._views:
-            self._views[edits, sharpness] = self._balanced(_covering_code(edits, sharpness))
-        return self._views[edits, sharpness]
-
-    def _balanced(self, code: np.ndarray) -> np.ndarray:
-        """Give each class, commonest first, the code word that best fills the emptiest views."""
+        if (key := (edits, sharpness, seed)) not in self._views:
+            self._views[key] = self._balanced(_covering_code(edits, sharpness), seed)
+        return self._views[key]
+
+    def _balanced(self, code: np.ndarray, seed: int) -> np.ndarray:
+        """Give each class, the commoner ones first, the code word that fills the emptiest views."""
+        jitter = _scrambled(np.arange(_N_CLASSES, dtype=np.uint64) + np.uint64(seed << 8)) % 100
         filled = np.zeros(code.shape[1])
-        words = []
-        for weight in self._weights:
-            words.append(code[np.argmax(code @ np.exp(-25 * filled))])
-            filled += weight * words[-1]
-        return np.array(words)
+        words = np.zeros((_N_CLASSES, code.shape[1]), dtype=bool)
+        for own in np.argsort(-self._weights * (jitter + 50), kind="stable"):
+            words[own] = code[np.argmax(np.round(code @ np.exp(-25 * filled), 12))]
+            filled += self._weights[own] * words[own]
+        return words
 
 
 def _covering_code(edits: int, sharpness: int) -> np.ndarray:
@@ -92,48 +116,103 @@ def _covering_code(edits: int, sharpness: int) -> np.ndarray:
     )
 
 
-def edit_signatures(
-    texts: pa.Array, sharpness: pa.Array, alphabet: Alphabet, budget: EditBudget
-) -> pa.Array:
-    """For each text a sketch of its characters, and one hash per view of each of its levels.
+def level_signatures(texts: pa.Array, budget: EditBudget) -> pa.Array:
+    """For each text a sketch of its characters, and its levels as the coarsest signatures."""
+    flat = Texts(texts)
+    lengths, kinds = np.unique(flat.lengths, return_inverse=True)
+    levels = pa.array(map(budget.levels, lengths.tolist()), pa.list_(pa.int64()))
+    return _signed(flat.sketches(), levels.take(kinds))
 
-    Texts within the budget and of equal sharpness share a signature, and their sketches differ in
-    at most one bit per insertion or deletion. Sharpness 0 gives all texts one signature.
+
+class Signer:
+    """Signatures of which every similar pair shares one, at its level and any sharpness and seed.
+
+    The sample only tells which characters and q-grams are common.
     """
-    code_points, starts, lengths = _code_points(texts)
-    classes = alphabet.classes(code_points)
-    kinds, kind_of = np.unique(np.column_stack([lengths, sharpness]), axis=0, return_inverse=True)
-    parts = []
-    for kind, (length, sharp) in enumerate(kinds.tolist()):
-        members = np.flatnonzero(kind_of.ravel() == kind)
-        grid = classes[starts[members, None] + np.arange(length)]
-        levels = budget.levels(length) if sharp else [0]
-        views = {edits: alphabet.views(edits, sharp) for edits in levels}
-        parts.append(_signed(_character_sketch(grid), _view_hashes(grid, views)))
-    return pa.concat_arrays(parts).take(np.argsort(np.argsort(kind_of.ravel(), kind="stable")))
-
-
-def _view_hashes(grid: np.ndarray, views: Mapping[int, np.ndarray]) -> np.ndarray:
-    keeps = np.hstack(list(views.values()))
-    names = [edits << 32 | i for edits, matrix in views.items() for i in range(matrix.shape[1])]
-    factors = np.where(keeps, _MIX, np.uint64(1))
-    terms = keeps * _scrambled(np.arange(1, _N_CLASSES + 1, dtype=np.uint64))[:, None]
-    hashes = np.tile(_scrambled(np.array(names, dtype=np.uint64) + _MIX), (len(grid), 1))
-    for classes in grid.T if keeps.any() else ():
-        hashes *= factors[classes]
-        hashes += terms[classes]
-    return hashes
-
-
-def _character_sketch(grid: np.ndarray) -> np.ndarray:
-    """Bits toggled once for each (class, occurrence), so that one edit flips exactly one."""
-    in_order = np.sort(grid, axis=1).astype(np.int64)
-    place = np.arange(grid.shape[1])
-    is_first = np.diff(in_order, axis=1, prepend=-1) != 0
-    occurrence = place - np.maximum.accumulate(is_first * place, axis=1)
-    bits = (in_order + 37 * occurrence) % SKETCH_BITS + SKETCH_BITS * np.arange(len(grid))[:, None]
-    toggles = np.bincount(bits.ravel(), minlength=SKETCH_BITS * len(grid))
-    return (toggles & 1).reshape(-1, SKETCH_BITS)
+
+    def __init__(self, budget: EditBudget, sample: Sequence[str]):
+        self._budget, self._alphabet = budget, Alphabet(Counter("".join(sample)))
+        self._sample = pa.array(sample, pa.string())
+
+    def signatures(
+        self, texts: pa.Array, levels: np.ndarray, sharpness: np.ndarray, seed: int
+    ) -> pa.Array:
+        settings = np.column_stack([levels, sharpness])
+        kinds, kind_of = np.unique(settings, axis=0, return_inverse=True)
+        parts = []
+        for kind, (level, sharp) in enumerate(kinds.tolist()):
+            own = Texts(texts.filter(kind_of.ravel() == kind))
+            if level < LONG_LEVEL:
+                parts.append(self._by_views(own, level, sharp, seed))
+            else:
+                parts.append(self._by_grams(own, level, max(2, 1 + sharp // 2), seed))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(kind_of.ravel(), kind="stable")))
+
+    def _by_views(self, texts: Texts, level: int, sharpness: int, seed: int) -> pa.Array:
+        """A hash of each text as seen through each view."""
+        keeps = self._alphabet.views(self._budget.indels(level), sharpness, seed)
+        factors = np.where(keeps, _MIX, np.uint64(1))
+        terms = keeps * _scrambled(np.arange(1, _N_CLASSES + 1, dtype=np.uint64))[:, None]
+        names = _scrambled(np.arange(keeps.shape[1], dtype=np.uint64) + _MIX)
+
+        longest_first = np.argsort(-texts.lengths)
+        starts, classes = texts.starts[longest_first], self._alphabet.classes(texts.code_points)
+        hashes = np.tile(names, (len(starts), 1))
+        for place in range(texts.lengths.max()):
+            own = classes[starts[: np.count_nonzero(texts.lengths > place)] + place]
+            hashes[: len(own)] *= factors[own]
+            hashes[: len(own)] += terms[own]
+        return _lists(hashes[np.argsort(longest_first)].ravel(), np.full(len(starts), len(names)))
+
+    def _by_grams(self, texts: Texts, level: int, size: int, seed: int) -> pa.Array:
+        """A hash of every ``size`` of a text's rarer q-grams that fall into the same group.
+
+        There are so few groups that the grams which a similar pair shares cannot all be spread
+        over them with fewer than ``size`` in each.
+        """
+        q, n_shared = self._budget.shared_grams(level)
+        n_dropped = n_shared // 2
+        size = min(size, n_shared - n_dropped)
+        if size < 2:
+            return _lists(np.zeros(len(texts.lengths), np.uint64), np.ones_like(texts.lengths))
+        n_groups = (n_shared - n_dropped - 1) // (size - 1)
+        rows, grams = self._rarer_grams(texts, q, n_dropped, seed)
+        groups = rows * n_groups + (grams % np.uint64(n_groups)).astype(np.int64)
+        order = np.lexsort((grams, groups))
+        grams, n_later = grams[order], places_in_runs(groups[order][::-1])[::-1]
+
+        last, hashes = np.arange(len(grams)), grams
+        for still_wanted in reversed(range(size - 1)):
+            choices = np.maximum(n_later[last] - still_wanted, 0)
+            last = ranges(last + 1, choices)
+            hashes = hashes.repeat(choices) * _MIX + grams[last]
+        return _lists(hashes, np.bincount(rows[last], minlength=len(texts.lengths)))
+
+    def _rarer_grams(
+        self, texts: Texts, q: int, n_dropped: int, seed: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's grams without its commonest, which costs a pair as many shared ones at most.
+
+        The repeats of a gram within a text hash differently.
+        """
+        known = np.sort(_grams(Texts(self._sample), q)[1])
+        rows, grams = _grams(texts, q)
+        grams = grams[np.lexsort((grams, rows))]
+        counts = np.searchsorted(known, grams, "right") - np.searchsorted(known, grams)
+        repeats = (places_in_runs(rows, grams) << 8 | seed).astype(np.uint64)
+        grams = _scrambled(grams * _MIX + repeats)
+        is_kept = places_in_runs(rows) >= n_dropped
+        return rows[is_kept], grams[np.lexsort((grams, -counts, rows))][is_kept]
+
+
+def _grams(texts: Texts, q: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and a hash of each q-gram."""
+    counts = np.maximum(texts.lengths - (q - 1), 0)
+    starts = ranges(texts.starts, counts)
+    grams = np.zeros(len(starts), dtype=np.uint64)
+    for offset in range(q):
+        grams = grams * _MIX + texts.code_points[starts + offset]
+    return np.arange(len(counts)).repeat(counts), grams
 
 
 def minhash_signatures(texts: pa.Array, n_bands: int, band_size: int) -> pa.Array:
@@ -141,8 +220,8 @@ def minhash_signatures(texts: pa.Array, n_bands: int, band_size: int) -> pa.Arra
 
     Two sketches differ in each bit with a chance of half the texts' Jaccard distance.
     """
-    code_points, starts, lengths = _code_points(texts)
-    wide = code_points.astype(np.uint64)
+    flat = Texts(texts)
+    wide, starts = flat.code_points.astype(np.uint64), flat.starts
     trigrams = wide[:-2] << np.uint64(42) | wide[1:-1] << np.uint64(21) | wide[2:]
     straddling = np.concatenate([starts[1:] - 2, starts[1:] - 1])
     hashes = _scrambled(np.delete(trigrams, straddling)).astype(np.uint32)
@@ -151,10 +230,12 @@ def minhash_signatures(texts: pa.Array, n_bands: int, band_size: int) -> pa.Arra
     n_hashes = max(n_bands * band_size, SKETCH_BITS)
     factors = _scrambled(np.arange(1, n_hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
     minima = np.array([np.minimum.reduceat(hashes * factor, firsts) for factor in factors])
-    bands = np.tile(np.arange(n_bands, dtype=np.uint64)[:, None], len(lengths))
+    bands = np.tile(np.arange(n_bands, dtype=np.uint64)[:, None], len(starts))
     for layer in minima[: n_bands * band_size].reshape(band_size, n_bands, -1):
         bands = _scrambled(bands * _MIX + layer)
-    return _signed((minima[-SKETCH_BITS:].T >> 12) & 1, bands.T)
+    bits = (minima[-SKETCH_BITS:].T >> 12) & 1
+    sketches = np.ascontiguousarray(np.packbits(bits.astype(np.uint8), axis=1)).view(np.uint64).T
+    return _signed(sketches, _lists(bands.T.ravel(), np.full(len(starts), n_bands)))
 
 
 def matching_characters(texts_a: pa.Array, texts_b: pa.Array) -> pa.Array:
@@ -168,23 +249,18 @@ def matching_characters(texts_a: pa.Array, texts_b: pa.Array) -> pa.Array:
     return pa.array([None if None in pair else matched(*pair) for pair in pairs], pa.int32())
 
 
-def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
-    joined = "".join(texts.to_pylist()).encode("utf-32-le")
-    return np.frombuffer(joined, dtype="<u4"), np.cumsum(lengths) - lengths, lengths
-
-
 def _scrambled(values: np.ndarray) -> np.ndarray:
     for _ in range(2):
         values = (values ^ values >> np.uint64(31)) * _MIX
     return values ^ values >> np.uint64(32)
 
 
-def _signed(sketch_bits: np.ndarray, signatures: np.ndarray) -> pa.StructArray:
-    packed = np.ascontiguousarray(np.packbits(sketch_bits.astype(np.uint8), axis=1))
-    low, high = packed.view(np.int64).T
-    offsets = np.arange(len(signatures) + 1, dtype=np.int32) * signatures.shape[1]
-    lists = pa.ListArray.from_arrays(offsets, signatures.ravel().view(np.int64))
+def _lists(hashes: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    offsets = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
+    return pa.ListArray.from_arrays(offsets, hashes.view(np.int64))
+
+
+def _signed(sketches: np.ndarray, signatures: pa.ListArray) -> pa.StructArray:
     return pa.StructArray.from_arrays(
-        [low, high, lists], ["sketch_low", "sketch_high", "signatures"]
+        [*sketches.view(np.int64), signatures], ["sketch_low", "sketch_high", "signatures"]
     )

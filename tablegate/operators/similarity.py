@@ -1,40 +1,36 @@
-"""Joins on similar text. Candidates come from equi-joins on signatures and are then scored exactly.
+"""Joins on similar text. Candidates come from signatures or from tries, and are scored exactly.
 
 ``similar_pairs`` and ``best_matches`` miss nothing. ``similar_trigram_pairs`` trades a small, known
-share of the pairs for a search that also suits long texts.
+share of the pairs for a search that costs the same for texts of any length.
 """
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.functions.columns import ColumnOrName, once
+from tablegate.functions.columns import ColumnOrName, as_column, once
 from tablegate.kernels import strings
+from tablegate.operators.buckets import refined
 from tablegate.operators.skew import attach, suffixed, tiled_join
+from tablegate.operators.text_index import TextIndex, sample_of
 from tablegate.session import shuffle_width
 from tablegate.sources.workspace import materialize
 
-# Chance meetings grow with the square of a block, so larger blocks get sharper signatures:
-# (from this many texts on each side, this sharpness). Smaller blocks are sifted by sketch alone.
-SHARPNESS = ((200_000_000, 8), (2_000_000, 4), (2_000, 2))
+# Chance meetings grow with the square of a bucket, so larger ones are split by sharper signatures:
+# (from this many texts, this sharpness).
+SHARPNESS = ((2_000_000, 8), (100_000, 6), (3_000, 4), (0, 2))
 
-# With more slack than this, unrelated texts share signatures so often that these save nothing.
-_MAX_SIGNED_SLACK = Fraction(1, 7)
+# Probes are searched within these edits first. A match found there spares them any wider search.
+NARROW_SEARCHES = (1, 3)
 
-# From this many texts on each side of a block, it pays to search at a stricter threshold first.
-CLOSE_FIRST_FROM = 200_000
-_CLOSE_THRESHOLD = 0.9
-
-# Among texts to match, the entries have an id and the probes that equal no entry have none.
-_SMALLER_SIDE = "least(count(id), count(*) - count(id))"
-
-_ALPHABET_SAMPLE = 2_000
+_CHARACTERS_SIGNED_AT_ONCE = 2**17
 
 
 class Measure(ABC):
@@ -64,6 +60,11 @@ class Measure(ABC):
         top, bottom = self.budget.slack.as_integer_ratio()
         return F.call_function("div", whole.cast("bigint") * top, F.lit(bottom)).cast("int")
 
+    def reach(self, length: Column, similarity: Column) -> Column:
+        """Within how many edits of a text of this length all lie that have such a similarity."""
+        edits = length * (1 - similarity) / similarity * (1 if self.substitutes else 2)
+        return F.floor(edits + 1e-6).cast("int")
+
     def max_flips(self, length_a: Column, length_b: Column) -> Column:
         """In how many bits their sketches can differ; -1 if the lengths alone rule the pair out."""
         edits, gap = self.max_distance(length_a, length_b), F.abs(length_a - length_b)
@@ -102,9 +103,17 @@ def similar_pairs(texts: DataFrame, measure: Measure, block: Sequence[str] = ())
 
     Returns id_a < id_b, text_a, text_b and similarity.
     """
-    texts = materialize(texts.select("id", "text", *block)).where("text IS NOT NULL")
-    signed = _with_edit_signatures(texts, measure, block, n_partners=F.count("*") - 1)
-    pairs = _pairs_of_texts(signed, texts, measure.max_flips)
+
+    @F.arrow_udf(strings.SIGNED_TYPE)
+    def by_level(text: pa.Array) -> pa.Array:
+        return strings.level_signatures(text, budget)
+
+    budget, texts = measure.budget, texts.select("id", "text", *block).where("text IS NOT NULL")
+    signed = materialize(_signed_by(texts, by_level("text"), block))
+    signer = strings.Signer(budget, sample_of(signed))
+    levels = _bucketed(signed, "text").withColumnRenamed("signature", "level")
+    members, largest = refined(levels, partial(_with_edit_signatures, signer))
+    pairs = _pairs_of_texts(members, signed.select(texts.columns), measure.max_flips, largest)
     for name in block:
         pairs = pairs.where(F.col(f"{name}_a") == F.col(f"{name}_b"))
     return _scored(pairs.select("id_a", "id_b", "text_a", "text_b"), measure)
@@ -116,8 +125,8 @@ def best_matches(
     """Add to each probe the ``matched_id`` and ``similarity`` of the most similar entry.
 
     Probes have ``text``, entries ``id`` and ``text``, and a match agrees in the ``block`` columns.
-    The lowest id wins a tie; null matches nothing. Equal texts are searched for once, and only if
-    no entry has exactly that text.
+    The lowest id wins a tie; null matches nothing. Equal texts are searched for once, in a
+    ``TextIndex``, and only if no entry has exactly that text.
     """
     keys = [*block, "text"]
     probes = materialize(probes)
@@ -128,10 +137,12 @@ def best_matches(
         both.dropna(subset=keys)
         .groupBy(keys)
         .agg(F.min("id").alias("id"), F.sum("n_probes").alias("n_probes"))
+        .withColumn("_block", F.to_json(F.array(*(as_column(b).cast("string") for b in block))))
     )
+    nearest = _nearest_entries(texts.selectExpr("_block AS block", "text", "id"), measure)
     answers = (
         texts.where("n_probes > 0")
-        .join(_closest_first(texts, measure, block), keys, "left")
+        .join(nearest.withColumnRenamed("block", "_block"), ["_block", "text"], "left")
         .select(
             *keys,
             "n_probes",
@@ -173,68 +184,54 @@ def similar_trigram_pairs(
 
     jaccard = "size(array_intersect(a, b)) / size(array_union(a, b))"
     return (
-        _pairs_of_texts(signed, texts, lambda a, b: F.lit(max_bits))
+        _pairs_of_texts(_bucketed(signed), texts, lambda a, b: F.lit(max_bits))
         .select("id_a", "id_b", trigrams("text_a").alias("a"), trigrams("text_b").alias("b"))
         .select("id_a", "id_b", once(F.expr(jaccard)).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
 
 
-def _closest_first(texts: DataFrame, measure: Measure, block: Sequence[str]) -> DataFrame:
-    """``_nearest_entries``, sparing the search without signatures as many probes as possible.
+def _nearest_entries(texts: DataFrame, measure: Measure) -> DataFrame:
+    """The block and text of each row without an id, with its nearest_id and similarity or nulls.
 
-    A probe with a close match needs no wider search, and the fuller a block the more have one.
+    The searches widen step by step, while the best match so far shrinks the reach that is needed.
     """
-    sizes = texts.groupBy(*block).agg(F.expr(_SMALLER_SIDE).alias("n"))
-    has_signatures = measure.budget.slack <= _MAX_SIGNED_SLACK
-    if has_signatures or sizes.where(F.col("n") >= CLOSE_FIRST_FROM).isEmpty():
-        return _nearest_entries(texts, measure, block)
-    close = materialize(_nearest_entries(texts, type(measure)(_CLOSE_THRESHOLD), block))
-    rest = materialize(texts.join(close, [*block, "text"], "left_anti"))
-    return close.union(_nearest_entries(rest, measure, block))
-
-
-def _nearest_entries(texts: DataFrame, measure: Measure, block: Sequence[str]) -> DataFrame:
-    """The block and text of each probe that matches, with its nearest_id and similarity."""
-    signed = _with_edit_signatures(texts, measure, block, n_partners=F.expr(_SMALLER_SIDE))
-    sides = signed.where("id IS NULL"), signed.where("id IS NOT NULL")
-    return (
-        _scored(_close_pairs(*sides, ["id", *block, "text"], measure.max_flips), measure)
-        .groupBy(*(F.col(f"{name}_b").alias(name) for name in block), F.col("text_a").alias("text"))
-        .agg(
-            F.min_by("id_b", F.struct(-F.col("similarity"), "id_b")).alias("nearest_id"),
-            F.max("similarity").alias("similarity"),
+    index = TextIndex.of(texts.where("id IS NOT NULL"))
+    unmatched = ["block", "text", "id AS nearest_id", "double(NULL) AS similarity"]
+    searching, settled = texts.where("id IS NULL").selectExpr(*unmatched), []
+    to_beat = F.coalesce("similarity", F.lit(measure.threshold))
+    reach = measure.reach(F.length("text"), to_beat)
+    merit = F.when(F.isnotnull("similarity"), F.struct(-F.col("similarity"), "nearest_id"))
+    for limit in [*map(F.lit, NARROW_SEARCHES), reach]:
+        probes = searching.withColumn("edits", F.least(reach, limit)).where("edits > 0")
+        if probes.isEmpty():
+            break
+        found = _scored(index.candidates(probes, measure.budget), measure)
+        best = materialize(
+            searching.union(found.select("block", "text_a", "id_b", "similarity"))
+            .groupBy("block", "text")
+            .agg(F.min_by("nearest_id", merit), F.max("similarity"))
+            .toDF(*searching.columns)
         )
-    )
-
-
-def _with_edit_signatures(
-    texts: DataFrame, measure: Measure, block: Sequence[str], n_partners: Column
-) -> DataFrame:
-    """Sign the texts of the blocks for which the aggregate ``n_partners`` is positive."""
-    alphabet, budget = strings.Alphabet(_character_counts(texts)), measure.budget
+        settled.append(best.where(reach <= limit))
+        searching = best.where(reach > limit)
+    return reduce(DataFrame.union, settled, searching)
 
-    @F.arrow_udf(strings.SIGNED_TYPE)
-    def sign(text: pa.Array, sharpness: pa.Array) -> pa.Array:
-        return strings.edit_signatures(text, sharpness, alphabet, budget)
 
-    sizes = texts.groupBy(*block).agg(F.count("*").alias("n"), n_partners.alias("n_partners"))
-    if block:
-        sized = attach(texts, sizes, block, "n")
-    else:
-        sized = texts.withColumn("n_partners", F.lit(sizes.first()["n_partners"]))
-    sharpness = F.when(F.lit(budget.slack > _MAX_SIGNED_SLACK), 0)
-    for size, value in SHARPNESS:
-        sharpness = sharpness.when(F.col("n_partners") >= size, value)
-    signed = _signed_by(sized.where("n_partners > 0"), sign("text", sharpness.otherwise(0)), block)
-    return materialize(signed.drop("n", "n_partners"))
+def _with_edit_signatures(signer: strings.Signer, members: DataFrame, depth: int) -> DataFrame:
+    """Add ``signatures`` for each text's level, as sharp as its bucket's ``size`` calls for."""
+    sizes, values = zip(*SHARPNESS)
 
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shares = np.cumsum(batch["length"].to_numpy()) // _CHARACTERS_SIGNED_AT_ONCE
+            for rows in (batch.filter(shares == share) for share in np.unique(shares)):
+                sharpness = np.select([rows["size"].to_numpy() >= n for n in sizes], values)
+                found = signer.signatures(rows["text"], rows["level"].to_numpy(), sharpness, depth)
+                yield rows.append_column("signatures", found)
 
-def _character_counts(texts: DataFrame) -> dict[str, int]:
-    """The commonest characters in a sample. They steer the speed of a join, never its result."""
-    sample = texts.sample(min(1.0, _ALPHABET_SAMPLE / max(texts.count(), 1)), seed=1)
-    counts = sample.select(F.explode(F.split("text", "")).alias("c")).groupBy("c").count()
-    return dict(counts.where("length(c) = 1").orderBy(F.desc("count")).take(64))
+    schema = members.withColumn("signatures", F.lit(None).cast("array<bigint>")).schema
+    return members.mapInArrow(sign, schema)
 
 
 def _signed_by(texts: DataFrame, sign: Column, block: Sequence[str] = ()) -> DataFrame:
@@ -246,34 +243,30 @@ def _signed_by(texts: DataFrame, sign: Column, block: Sequence[str] = ()) -> Dat
     )
 
 
-def _close_pairs(
-    left: DataFrame, right: DataFrame, payload: list[str], max_flips: Callable[..., Column]
+def _bucketed(signed: DataFrame, *keep: str) -> DataFrame:
+    """Each text once for every ``signature``, which within its block makes a ``bucket``."""
+    bucket = F.xxhash64("block_key", "signature").alias("bucket")
+    rows = signed.withColumn("signature", F.explode("signatures"))
+    return rows.select("id", "length", "sketch_low", "sketch_high", *keep, "signature", bucket)
+
+
+def _pairs_of_texts(
+    members: DataFrame,
+    texts: DataFrame,
+    max_flips: Callable[..., Column],
+    largest_bucket: float = math.inf,
 ) -> DataFrame:
-    """The payloads (_a, _b) of rows with close sketches, once for each signature that they share.
+    """Each pair with close sketches that shares a bucket, once and with both texts.
 
-    Nearly all rows that share a signature do so by chance. The join's condition drops them by
+    Nearly all rows that share a bucket do so by chance. The join's condition drops them by
     counting the bits in which their sketches differ, of which their lengths allow ``max_flips``.
     """
-
-    def bucketed(signed: DataFrame, suffix: str) -> DataFrame:
-        bucket = F.xxhash64("block_key", "signature").alias("bucket")
-        rows = signed.withColumn("signature", F.explode("signatures"))
-        own = rows.select(*payload, "length", "sketch_low", "sketch_high", bucket)
-        return suffixed(own, suffix, keep=["bucket"])
-
+    sketched = members.select("bucket", "id", "length", "sketch_low", "sketch_high")
     flips = "bit_count(sketch_low_a ^ sketch_low_b) + bit_count(sketch_high_a ^ sketch_high_b)"
     are_close = F.expr(flips) <= max_flips(F.col("length_a"), F.col("length_b"))
-    pairs = tiled_join(bucketed(left, "_a"), bucketed(right, "_b"), "bucket", are_close)
-    # This keeps the callers' costly filters from being moved in front of the cheap condition.
-    carried = F.struct(*(name + suffix for suffix in ("_a", "_b") for name in payload))
-    return pairs.select(once(carried).alias("pair")).select("pair.*")
-
-
-def _pairs_of_texts(
-    signed: DataFrame, texts: DataFrame, max_flips: Callable[..., Column]
-) -> DataFrame:
-    """The ``_close_pairs`` of a table with itself, each once and with both texts."""
-    ordered = _close_pairs(signed, signed, ["id"], max_flips).where("id_a < id_b")
+    sides = (suffixed(sketched, suffix, keep=["bucket"]) for suffix in ("_a", "_b"))
+    condition = F.expr("id_a < id_b") & are_close
+    ordered = tiled_join(*sides, "bucket", condition, largest=largest_bucket).select("id_a", "id_b")
     # Pairs are small but costly to score, so their partitions must not be merged by size.
     dealt = ordered.repartition(shuffle_width(texts.sparkSession), "id_a", "id_b")
     with_first = dealt.distinct().join(suffixed(texts, "_a"), "id_a")

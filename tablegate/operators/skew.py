@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.functions.columns import as_column, quoted
@@ -74,14 +74,34 @@ def attach_in_place(
     The facts are computed and measured first, and are broadcast only if they fit.
     """
     facts = materialize(facts)
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASHED_ROW_OVERHEAD
-    n_bytes = facts.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
-    if n_bytes > min(broadcast_budget(rows.sparkSession), MAX_BROADCAST_BYTES):
+    return attach_measured(rows, facts, keys, size, hashed_bytes(facts), keep_unmatched)
+
+
+def attach_measured(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    n_bytes: int,
+    keep_unmatched: bool = False,
+) -> DataFrame:
+    """``attach_in_place`` for facts that are known to take at most ``n_bytes``."""
+    if not fits_broadcast(rows.sparkSession, n_bytes):
         return attach(rows, facts, keys, size, keep_unmatched)
     joined = rows.join(F.broadcast(facts), list(keys), "left" if keep_unmatched else "inner")
     return joined.select([quoted(name) for name in dict.fromkeys(rows.columns + facts.columns)])
 
 
+def hashed_bytes(rows: DataFrame) -> int:
+    """Measure the memory that the rows would take in a broadcast, erring on the high side."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASHED_ROW_OVERHEAD
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+
+
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    return n_bytes <= min(broadcast_budget(spark), MAX_BROADCAST_BYTES)
+
+
 def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left ``attach`` of facts that do not know their rows; these are read once more to count."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
@@ -95,14 +115,16 @@ def tiled_join(
     key: str,
     condition: Column | None = None,
     how: str = "inner",
+    largest: float = math.inf,
 ) -> DataFrame:
     """Join on a bigint bucket key, cutting crowded buckets into tiles that run side by side.
 
     Every pair of rows with equal keys meets in exactly one tile, so the result is that of the plain
     join, except that ``how="left_semi"`` may repeat a row. Apart from the key the sides must share
-    no column name. Both are read once more, to find the crowded buckets from a sample.
+    no column name. Both are read once more, to find the crowded buckets from a sample, unless the
+    ``largest`` is known to fit one tile.
     """
-    tilings = _tilings(key, left, right)
+    tilings = _tilings(key, left, right) if largest > TILE_ROWS else None
     on = [F.col(key) == F.col("_other_key")]
     if tilings is not None:
         left = _into_tiles(left, key, tilings, "row")

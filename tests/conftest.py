@@ -1,4 +1,5 @@
 import os
+import random
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from types import SimpleNamespace
@@ -9,7 +10,7 @@ from tablegate.queries import catalog
 from tablegate.rulebook import Rulebook
 from tablegate.session import get_session
 from tests import odd_tables
-from tests.support import DATA_TABLES
+from tests.support import DATA_TABLES, records
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +37,14 @@ def usual_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def many_names() -> list[str]:
+    """Over 40,000 distinct facility names, in a random order."""
+    rows = records(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "facilities")
+    names = sorted({row["unit_name"] for row in rows if row["unit_name"]})
+    return random.Random(1).sample(names, len(names))
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory, small_dir) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("odd"), like=small_dir)

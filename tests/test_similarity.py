@@ -5,17 +5,19 @@ import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablegate.kernels import strings
-from tablegate.operators import similarity, skew
+from tablegate.operators import buckets, similarity, skew, text_index
 from tablegate.operators.similarity import Levenshtein, SequenceRatio
 from tests import plain
-from tests.support import assert_same_rows, frame, physical_plan
+from tests.support import assert_same_rows, frame, physical_plan, records
 
 LETTERS = "aaeeiosrnltbcdmã \U0001f691"
 
@@ -39,10 +41,13 @@ def names():
     return ["", *sorted(found - {""})]
 
 
-@pytest.fixture(params=[0, 2, 4])
+@pytest.fixture(params=[None, 2, 4])
 def sharpness(request, monkeypatch, spark):
-    """Signatures of each kind, on tiles and batches of a few rows."""
-    monkeypatch.setattr(similarity, "SHARPNESS", ((1, request.param),))
+    """No signatures or those of each kind, on buckets, tiles and batches of a few rows."""
+    if request.param:
+        monkeypatch.setattr(similarity, "SHARPNESS", ((0, request.param),))
+        monkeypatch.setattr(buckets, "CROWDED_ROWS", 3)
+        monkeypatch.setattr(buckets, "TOLERATED_PAIRS", 0)
     monkeypatch.setattr(skew, "TILE_ROWS", 4 if request.param else 50)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
     yield
@@ -59,17 +64,94 @@ def test_all_pairs_by_sequence_ratio(spark, sharpness, names):
     assert_same_rows(found.drop("text_a", "text_b"), [pair for pair in scored if pair[2] >= 0.9])
 
 
-def test_best_matches_by_levenshtein(spark, sharpness, names):
-    assert_best_matches_are_found(spark, names, Fraction(9, 10))
+@pytest.fixture
+def splits(monkeypatch):
+    """The rows that ``similar_pairs`` signs at each depth, and the sizes of its last buckets."""
+    seen = SimpleNamespace(signed=[], buckets=None)
+
+    def refined(members, sign):
+        def watched(rows, depth):
+            seen.signed.append(sign(rows, depth))
+            return seen.signed[-1]
+
+        seen.signed.clear()
+        result = buckets.refined(members, watched)
+        seen.buckets = result.members.groupBy("bucket").count()
+        return result
+
+    monkeypatch.setattr(similarity, "refined", refined)
+    return seen
+
+
+def pairs_in(sizes) -> int:
+    return sizes.selectExpr("sum(count * (count - 1) DIV 2)").first()[0]
+
+
+def test_buckets_that_are_split_again_lose_no_pair(spark, monkeypatch, splits):
+    # These names differ in so few letters that many views cannot tell them apart.
+    rng = random.Random(3)
+    stems = ["Hospital Distrital " + "".join(rng.choices("bcefgmnu", k=12)) for _ in range(250)]
+    texts = sorted({misspelt(rng, stem, edits) for stem in stems for edits in (0, 3)})
+    monkeypatch.setattr(buckets, "CROWDED_ROWS", 3)
+    monkeypatch.setattr(buckets, "TOLERATED_PAIRS", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(similarity, "SHARPNESS", ((200, 4), (0, 2)))
+    found = similarity.similar_pairs(
+        frame(spark, enumerate(texts), "id long, text string"), SequenceRatio(0.9)
+    )
+    assert_same_rows(found.drop("text_a", "text_b"), pairs_by_brute_force(texts))
+    assert len(splits.signed) > 1
+
+
+def test_long_names_are_signed_too(spark, splits, usual_dir):
+    rng = random.Random(4)
+    rows = records(usual_dir, "facilities")
+    words = sorted({word for row in rows for word in (row["unit_name"] or "").split()})
+    stems = [" ".join(rng.choices(words, k=rng.choice([11, 20]))) for _ in range(700)]
+    texts = stems + [misspelt(rng, stem, len(stem) // rng.randrange(7, 12)) for stem in stems[:40]]
+    found = similarity.similar_pairs(
+        frame(spark, enumerate(texts), "id long, text string"), SequenceRatio(0.9)
+    )
+    expected = pairs_by_brute_force(texts)
+    assert len(expected) > 20
+    assert_same_rows(found.drop("text_a", "text_b"), expected)
+    assert splits.buckets.selectExpr("max(count)").first()[0] < len(texts) / 10
+
+
+def pairs_by_brute_force(texts: list[str]) -> list[tuple]:
+    """Every pair is tried, first by the characters that it has in common in any order."""
+    letters = list(map(Counter, texts))
+    scored = (
+        (i, j, plain.sequence_ratio(a, b))
+        for (i, a), (j, b) in combinations(enumerate(texts), 2)
+        if 20 * (letters[i] & letters[j]).total() >= 9 * (len(a) + len(b))
+    )
+    return [pair for pair in scored if pair[2] >= 0.9]
+
+
+def test_the_work_for_a_name_less_than_doubles_among_four_times_as_many(spark, splits, many_names):
+    work = []
+    for n in (2_500, 10_000, 40_000):
+        texts = frame(spark, enumerate(many_names[:n]), "id long, text string")
+        similarity.similar_pairs(texts, SequenceRatio(0.9))
+        signatures = (rows.selectExpr("sum(size(signatures))").first()[0] for rows in splits.signed)
+        work.append((sum(signatures) + 2 * pairs_in(splits.buckets)) / n)
+    assert work[1] < 2 * work[0] and work[2] < 2 * work[1], work
+
+
+@pytest.mark.parametrize("threshold", [Fraction(9, 10), Fraction(4, 5), Fraction(2, 5)])
+def test_best_matches_by_levenshtein(spark, names, threshold):
+    assert_best_matches_are_found(spark, names, threshold)
 
 
 def test_searching_for_close_matches_first_changes_no_match(spark, monkeypatch, names):
-    monkeypatch.setattr(similarity, "CLOSE_FIRST_FROM", 1)
-    monkeypatch.setattr(similarity, "SHARPNESS", ((1, 2),))
+    monkeypatch.setattr(similarity, "NARROW_SEARCHES", ())
     assert_best_matches_are_found(spark, names, Fraction(4, 5))
 
 
-def test_a_wide_search_without_signatures_finds_the_best_matches(spark, names):
+def test_a_block_over_many_pages_has_the_same_best_matches(spark, monkeypatch, names):
+    monkeypatch.setattr(text_index, "PAGE_ROWS", 12)
+    monkeypatch.setattr(text_index, "MIN_SEARCHES", 5)
     assert_best_matches_are_found(spark, names, Fraction(4, 5))
 
 
@@ -101,10 +183,10 @@ def assert_best_matches_are_found(spark, names, threshold: Fraction):
     assert_same_rows(found, expected)
 
 
-@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@settings(max_examples=600, deadline=None, derandomize=True, database=None)
 @given(
-    text=st.text(LETTERS, min_size=8, max_size=80),
-    edits=st.integers(0, 8),
+    text=st.text(LETTERS, min_size=8, max_size=80) | st.text(LETTERS, min_size=90, max_size=400),
+    edits=st.integers(0, 8) | st.integers(9, 40),
     slack=st.sampled_from([Fraction(0), Fraction(1, 10), Fraction(3, 10)]),
     substitutes=st.booleans(),
     sharp=st.integers(1, 5),
@@ -115,12 +197,15 @@ def test_similar_texts_always_share_a_signature(text, edits, slack, substitutes,
     score = edit_similarity if substitutes else plain.sequence_ratio
     if float(score(text, other)) < float(1 - slack):
         return
-    budget, alphabet = strings.EditBudget(slack, substitutes), strings.Alphabet(Counter(text[:5]))
-    a, b = strings.edit_signatures(
-        pa.array([text, other]), pa.array([sharp] * 2), alphabet, budget
-    ).to_pylist()
+    budget, both = strings.EditBudget(slack, substitutes), pa.array([text, other])
+    a, b = strings.level_signatures(both, budget).to_pylist()
+    signer, sharpness = strings.Signer(budget, [text[:30]]), np.full(2, sharp)
+    by_level = (
+        signer.signatures(both, np.full(2, level), sharpness, seed % 4).to_pylist()
+        for level in set(a["signatures"]) & set(b["signatures"])
+    )
+    assert any(set(own) & set(others) for own, others in by_level)
     apart = sum(((a[half] ^ b[half]) % 2**64).bit_count() for half in ("sketch_low", "sketch_high"))
-    assert set(a["signatures"]) & set(b["signatures"])
     short, long = sorted(map(len, (text, other)))
     allowed = 2 * int(slack * long) - (long - short) if substitutes else slack * (short + long)
     assert apart <= allowed
