@@ -45,9 +45,15 @@ def _unpack(content: bytes, sheet: int | str) -> list[str]:
         links = ElementTree.parse(book.open("xl/_rels/workbook.xml.rels")).getroot()
         targets = {link.get("Id"): link.get("Target", "") for link in links}
         [link_id] = [value for name, value in chosen[0].items() if name.endswith("}id")]
-        part = posixpath.normpath(posixpath.join("/xl", targets[link_id])).lstrip("/")
-        strings = "xl/sharedStrings.xml"
+        part = _part_name(targets[link_id])
+        of_strings = (link for link in links if link.get("Type", "").endswith("/sharedStrings"))
+        strings = _part_name(next(of_strings, {}).get("Target", "sharedStrings.xml"))
         parts = book.read(part), book.read(strings) if strings in book.namelist() else b"<sst/>"
     for xml in parts:
         expat.ParserCreate().Parse(xml, True)
     return [xml.decode() for xml in parts]
+
+
+def _part_name(target: str) -> str:
+    """The member of the zip file that one of the workbook's relationships points to."""
+    return posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")

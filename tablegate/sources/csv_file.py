@@ -1,20 +1,26 @@
 """Reading a CSV release of any size with many tasks, although its quoted fields may span lines.
 
 Spark's reader gives such a file to one task, because a split cannot know whether it starts inside
-quotes. But a line does one of two things to that state: it sets it, whatever it was, or it keeps or
-flips it. So does a whole split, and a running total over the splits tells each how it starts.
+quotes. Here a first scan sums up each split for both cases, in one row. These rows tell every split
+how it starts and how many records come before it, so a second scan can parse, number and store the
+records where they lie. Only the few that straddle a split or a batch are shuffled, to be joined.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
+from itertools import groupby
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.functions.columns import once
-from tablegate.operators.ordering import highest, total, with_folds
-from tablegate.sources.csv_text import BYTE_ORDER_MARK, fields_of, unquoted
-from tablegate.sources.splits import spread
+from tablegate.kernels import csv_lines
+from tablegate.session import core_count
+from tablegate.sources import files
 from tablegate.sources.workspace import stage
 
-_QUOTED = '"(?:[^"]++|"")*+'
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def read_csv(
@@ -29,115 +35,114 @@ def read_csv(
     """
     if len(delimiter) != 1:
         raise ValueError(f"the delimiter must be one character, not {delimiter!r}")
-    lines = _with_quote_state(_lines(spark, path, encoding), delimiter)
-    fields = F.transform(fields_of(F.col("text"), F.lit(delimiter)), unquoted)
-    records = stage(_records(lines).select("number", "is_header", once(fields).alias("fields")))
-
-    headers = records.where("is_header").select("fields").distinct().take(2)
-    if len(headers) != 1:
-        fault = "differing headers" if headers else "no header"
-        raise ValueError(f"cannot read {path}: it has {fault}")
-    names = _distinct_names(headers[0]["fields"])
-    overlong = records.where(F.size("fields") > len(names)).agg(F.count("*"), F.min("number"))
-    if (found := overlong.first())[0]:
-        raise ValueError(
-            f"cannot read {path}: {found[0]} records have more fields than the header,"
-            f" first record {found[1]}"
-        )
-    columns = {name: F.get("fields", place) for place, name in enumerate(names)}
-    columns.setdefault(id_column, F.col("number"))
-    # Stored by column, since most passes of a suite need only a few.
-    rows = spread(records, "number").where("NOT is_header")
-    return stage(rows.select([value.alias(name) for name, value in columns.items()]))
+    with _fixed_splits(spark):
+        lines = _lines(spark, path, encoding)
+        summarize = partial(csv_lines.summaries, delimiter)
+        # One row for each split: less than Spark's driver holds already, to plan the scan.
+        summaries = lines.mapInArrow(summarize, csv_lines.SUMMARY_TYPE).collect()
+        entries = spark.sparkContext.broadcast(_entries(summaries))
+
+        def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return csv_lines.pieces(delimiter, entries.value, batches)
+
+        text = _any_header(summaries, lines.mapInArrow(assemble, csv_lines.PIECE_TYPE), path)
+        [header] = csv_lines.fields_of(pa.array([text]), delimiter).to_pylist()
+        store = partial(_stored, path, delimiter, header)
+        parsed, n_cut = store(lines.drop("file"), assemble)
+
+    if n_cut:
+        parsed = parsed.union(store(_joined(parsed.where("place IS NOT NULL")), iter)[0])
+    columns = dict(zip(_distinct_names(header), map(F.col, _cell_names(header))))
+    columns.setdefault(id_column, F.col("ordinal") - F.col("file_no"))
+    rows = parsed.where("place IS NULL AND NOT is_header")
+    return rows.select([value.alias(name) for name, value in columns.items()])
+
+
+@contextmanager
+def _fixed_splits(spark: SparkSession) -> Iterator[None]:
+    """Spark sizes splits by the cores at hand, which may change between two scans."""
+    if spark.conf.get(_MIN_SPLITS, None) is not None:
+        yield
+        return
+    spark.conf.set(_MIN_SPLITS, core_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_MIN_SPLITS)
 
 
 def _lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """Each line's ``text``, its split as ``slab``, and a ``line_id`` that rises within that."""
+    """Each line's ``text`` in order, with the name, file and start of its ``split``."""
     raw = F.col("value").cast("binary")
     if encoding.upper() == "UTF-16":
         marks = spark.read.text(path).select(F.hex(F.substring(raw, 1, 2))).take(1)
         encoding = "UTF-16LE" if marks and marks[0][0] == "FFFE" else "UTF-16BE"
-    return spark.read.options(encoding=encoding, lineSep="\n").text(path).select(
-        F.expr("struct(_metadata.file_path AS file, _metadata.file_block_start + 0 AS start) slab"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.decode(raw, encoding).alias("text"),
-    )
-
-
-def _with_quote_state(lines: DataFrame, delimiter: str) -> DataFrame:
-    """Add whether each line ``continues`` a quoted field, and the ``file_no`` from 1."""
-    separator = rf"\x{{{ord(delimiter):x}}}"
-    field = f'(?:{_QUOTED}"|(?!"))[^{separator}]*+'
-
-    def ends_in_quotes(text: Column) -> Column:
-        return text.rlike(rf"\A(?:{field}{separator})*+{_QUOTED}\z")
-
-    opens_file = (F.col("slab.start") == 0) & (F.row_number().over(_in_split()) == 1)
-    without_mark = F.regexp_replace("text", f"^{BYTE_ORDER_MARK}", "")
-    unmarked = F.when(opens_file, without_mark).otherwise(F.col("text"))
-    from_outside, from_inside = map(ends_in_quotes, (F.col("text"), F.concat(F.lit('"'), "text")))
-    lines = lines.withColumn("text", unmarked).withColumn("flips", from_outside.cast("int"))
-    lines = lines.withColumn("sets", F.col("flips") == from_inside.cast("int"))
-    lines = stage(_accumulated(lines, _in_split()))
-
-    last = F.max_by(F.struct("sets", "flips"), "line_id").alias("last")
-    splits = lines.groupBy("slab").agg(last).select("slab", "slab.file", "last.*")
-    # One task takes the splits' summaries, which are a row for each hundred megabytes or so.
-    splits = _accumulated(splits, Window.partitionBy("file").orderBy("slab"))
-    splits = splits.withColumn("file_no", F.dense_rank().over(Window.orderBy("file")))
-    ends = splits.groupBy("file").agg(F.max_by("flips", "slab").alias("in_quotes"))
-    if unclosed := ends.where("in_quotes = 1").first():
-        raise ValueError(f"cannot read {unclosed['file']}: a quote is never closed")
-
-    starts = splits.selectExpr("slab", "file_no", "flipped_before AS at_start")
-    continues = F.expr("(flipped_before + if(set_before, 0, at_start)) % 2 = 1").alias("continues")
-    return lines.join(starts, "slab").select("slab", "line_id", "text", "file_no", continues)
-
-
-def _in_split() -> WindowSpec:
-    return Window.partitionBy("slab").orderBy("line_id")
-
-
-def _accumulated(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Turn each step's ``sets`` and ``flips`` into those of all steps up to it, and before it."""
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    undone = F.max(F.expr("if(sets, n_flips - flips, NULL)")).over(so_far)
-    earlier = {"set_before": F.lag("sets", 1, False), "flipped_before": F.lag("flips", 1, 0)}
-    return (
-        steps.withColumn("n_flips", F.sum("flips").over(so_far))
-        .withColumn("n_undone", undone)
-        .withColumn("sets", F.isnotnull("n_undone"))
-        .withColumn("flips", F.expr("(n_flips - zeroifnull(n_undone)) % 2"))
-        .withColumns({name: value.over(in_order) for name, value in earlier.items()})
-        .drop("n_flips", "n_undone")
+    extent = [f"_metadata.file_{name}" for name in ("path", "block_start", "block_length")]
+    lines = spark.read.options(encoding=encoding, lineSep="\n").text(path)
+    described = lines.select(F.xxhash64(*extent), *extent[:2], F.decode(raw, encoding))
+    return described.toDF("split", "file", "start", "text")
+
+
+def _entries(summaries: Sequence[Row]) -> dict[int, csv_lines.Entry]:
+    """How each split begins, by following the quotes through each file."""
+    in_order = sorted(summaries, key=lambda split: (files.from_uri(split.file), split.start))
+    entries, n_before, file_no = {}, 0, 1
+    for file, splits in groupby(in_order, key=lambda split: split.file):
+        is_open, header_ordinal = False, n_before
+        for split in splits:
+            entries[split["split"]] = is_open, n_before, file_no, header_ordinal
+            n_before += split.n_records[is_open]
+            is_open = split.ends_open[is_open]
+        if is_open:
+            raise ValueError(f"cannot read {file}: a quote is never closed")
+        file_no += n_before > header_ordinal
+    return entries
+
+
+def _any_header(summaries: Sequence[Row], pieces: DataFrame, path: str) -> str:
+    """One file's header, which takes a scan of its own only if none is a file's first line."""
+    if text := next((split.header for split in summaries if split.header), None):
+        return text
+    if found := _joined(pieces.where("is_header")).first():
+        return found["text"]
+    raise ValueError(f"cannot read {path}: it has no header")
+
+
+def _joined(pieces: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))
+    text = F.array_join(in_order["text"], "\n").alias("text")
+    return pieces.groupBy("ordinal", "file_no", "is_header").agg(F.expr("bigint(NULL) place"), text)
+
+
+def _stored(
+    path: str, delimiter: str, header: list[str | None], rows: DataFrame, as_pieces: Callable
+) -> tuple[DataFrame, int]:
+    """Store records as cells and pieces as text, auditing them on the way. Count the pieces."""
+    cells, audit = _cell_names(header), Observation()
+    parse = partial(csv_lines.with_cells, delimiter, cells)
+    schema = ", ".join([csv_lines.PIECE_TYPE, "width int", *(f"{name} string" for name in cells)])
+    same_cells = F.array(cells) == F.lit(header).cast("array<string>")
+    is_like_header = (F.col("width") == len(header)) & same_cells
+    parsed = rows.mapInArrow(lambda batches: map(parse, as_pieces(batches)), schema).observe(
+        audit,
+        F.count("place").alias("n_cut"),
+        F.bool_or(F.col("is_header") & F.isnull("place") & ~is_like_header).alias("headers_differ"),
+        F.expr(f"count_if(width > {len(header)}) AS n_overlong"),
+        F.expr(f"min(if(width > {len(header)}, ordinal - file_no, NULL)) AS first_overlong"),
     )
+    stored, found = stage(parsed), audit.get
+    if found["headers_differ"]:
+        raise ValueError(f"cannot read {path}: it has differing headers")
+    if found["n_overlong"]:
+        raise ValueError(
+            f"cannot read {path}: {found['n_overlong']} records have more fields than the header,"
+            f" first record {found['first_overlong']}"
+        )
+    return stored, found["n_cut"]
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Each record's ``text``, whether it ``is_header``, and otherwise its ``number``."""
-    filled = lines.where(F.col("continues") | ~F.col("text").isin("", "\r"))
-    goes_on = F.lead("continues", 1, True).over(_in_split())
-    marked = filled.withColumns(
-        {"line": F.struct("slab", "line_id", "text"), "is_whole": ~F.col("continues") & ~goes_on}
-    )
-    folds = {"n_before": total(F.expr("int(NOT continues)")), "last": highest(F.col("file_no"))}
-    placed = with_folds(marked, [], ["line_id"], before=folds).selectExpr(
-        "file_no",
-        "n_before - int(continues) - file_no AS number",
-        "NOT last <=> file_no AS is_header",
-        "line",
-        "is_whole",
-    )
-    joined = (
-        placed.where("NOT is_whole")
-        .groupBy("file_no", "number")
-        .agg(
-            F.bool_or("is_header").alias("is_header"),
-            F.array_join(F.sort_array(F.collect_list("line"))["text"], "\n").alias("text"),
-        )
-    )
-    whole = placed.where("is_whole").select("file_no", "number", "is_header", "line.text")
-    return joined.union(whole).withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+def _cell_names(header: Sequence[str | None]) -> list[str]:
+    return [f"cell_{place}" for place in range(len(header))]
 
 
 def _distinct_names(header: list[str | None]) -> list[str]:

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablegate.functions.columns import as_column, literal
 from tablegate.functions.headers import resolved_names
 from tablegate.functions.numbers import is_number_text, parse_number
+from tablegate.operators.skew import attach_in_place
 from tablegate.rulebook import ColumnSpec
 from tablegate.session import one_row
 from tablegate.sources import files
@@ -37,13 +38,15 @@ def read_table(
 
     CSV and workbook cells stay text, so that codes keep their leading zeros; only those
     ``numeric_columns`` that hold nothing but numbers become doubles. A table without the id column
-    gets one that rises in file order.
+    gets one that counts its rows from 0, file after file in the order of their paths.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no such file: {path}")
     match PurePosixPath(path).suffix.lower():
         case ".parquet":
-            return _with_id(spark.read.parquet(path), options.id_column)
+            rows = spark.read.parquet(path)
+            number = _with_id if options.id_column in rows.columns else _with_position
+            return number(rows, options.id_column)
         case ".csv":
             rows = read_csv(spark, path, options.delimiter, options.encoding, options.id_column)
             return _with_numbers(_with_id(rows, options.id_column), numeric_columns)
@@ -63,8 +66,21 @@ def with_proper_names(rows: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame
 
 
 def _with_id(rows: DataFrame, name: str) -> DataFrame:
-    row_id = as_column(name) if name in rows.columns else F.monotonically_increasing_id()
-    return rows.withColumn(name, row_id.cast("bigint"))
+    return rows.withColumn(name, as_column(name).cast("bigint"))
+
+
+def _with_position(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a Parquet scan by their place in their file and the files before it.
+
+    Counting a file's rows reads none of its columns, and no id depends on how it is split.
+    """
+    source = rows.metadataColumn("_metadata")
+    placed = rows.withColumns({"_file": source["file_path"], name: source["row_index"]})
+    by_path = Window.orderBy(F.expr("url_decode(replace(_file, '+', '%2B'))"))
+    sizes = placed.groupBy("_file").agg(F.count("*").alias("_n"))
+    starts = sizes.withColumn("_start", F.sum("_n").over(by_path) - F.col("_n"))
+    started = attach_in_place(placed, starts, ["_file"], "_n", keep_unmatched=True)
+    return started.withColumn(name, F.col("_start") + as_column(name)).drop("_file", "_n", "_start")
 
 
 def _with_numbers(rows: DataFrame, candidates: Sequence[str]) -> DataFrame:

@@ -19,6 +19,21 @@ _RICH_TEXT = "struct<t: string, r: array<struct<t: string>>>"
 _ROW = f"_r string, c array<struct<_r: string, _t: string, v: string, `is`: {_RICH_TEXT}>>"
 _VERBATIM = {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true"}
 
+# A character spelled as its one or two UTF-16 units, each as _xHHHH_.
+_ESCAPE = (
+    r"_x(?![Dd][89A-Fa-f])\p{XDigit}{4}_"
+    r"|_x[Dd][89ABab]\p{XDigit}{2}__x[Dd][C-Fc-f]\p{XDigit}{2}_"
+)
+
+# What makes a sheet unreadable although its XML is whole: reading on would lose values.
+_LOSS = f"""CASE
+    WHEN exists(rows, r -> r.no NOT BETWEEN 1 AND {_MAX_ROWS})
+        OR exists(rows, r -> exists(r.item, c -> c.no NOT BETWEEN 1 AND {_MAX_COLUMNS}))
+        THEN 'a value lies beyond the {_MAX_ROWS} rows and {_MAX_COLUMNS} columns of a sheet'
+    WHEN exists(rows, r -> exists(r.item, c -> c.text IS NULL))
+        THEN 'a cell refers to a shared string that does not exist'
+END"""
+
 
 def read_workbook_files(spark: SparkSession, path: str, sheet_name: str | None = None) -> DataFrame:
     """The files below a path as (file_id, file_name, sheet_name, content); ids are hashed paths."""
@@ -47,10 +62,10 @@ def sheet_records(
     unpack = F.arrow_udf(xlsx.sheet_parts, xlsx.PARTS_TYPE)
     parts = workbooks.select(key, once(unpack("content", F.lit(sheet))).alias("parts"))
     strings = F.transform(_elements("parts.strings", "si", _RICH_TEXT), _plain_text)
-    rows = _numbered(_elements("parts.sheet", "row", _ROW), lambda name: name.try_cast("int"))
+    rows = _numbered(_elements("parts.sheet", "row", _ROW), _row_number)
     filled = F.filter(
         F.transform(rows, lambda row: row.withField("item", _cells(row["item"]["c"]))),
-        lambda row: (F.size(row["item"]) > 0) & row["no"].between(1, _MAX_ROWS),
+        lambda row: F.size(row["item"]) > 0,
     )
     first = F.expr("if(get(rows, 0).no = 1, rows[0].item, NULL)")
     with_text = F.expr("filter(flatten(filter(rows, r -> r.no > 1).item), c -> c.is_text).no")
@@ -64,6 +79,8 @@ def sheet_records(
     return (
         parts.withColumn("strings", once(strings))
         .select(key, "parts.error", once(filled).alias("rows"))
+        .withColumn("error", once(F.ifnull("error", F.expr(_LOSS))))
+        .withColumn("rows", once(F.expr("nvl2(error, NULL, rows)")))
         .withColumn("header", once(_texts_at(first, _places(F.array_max(first["no"])))))
         .withColumn("picked", once(pick(F.col("header")) if pick else _places(F.size("header"))))
         .withColumn("with_text", once(F.array_distinct(with_text)))
@@ -130,25 +147,33 @@ def _numbered(items: Column, number_of: Callable[[Column], Column]) -> Column:
     return _given(F.transform(items, stated), with_known)
 
 
+def _row_number(reference: Column) -> Column:
+    return F.when(reference.isNotNull(), F.least(reference.try_cast("int"), F.lit(_MAX_ROWS + 1)))
+
+
 def _column_number(reference: Column) -> Column:
-    letters = F.lpad(F.btrim(reference, F.lit("0123456789")), 3, "@")
-    return sum((F.ascii(F.substring(letters, 3 - n, 1)) - 64) * 26**n for n in range(3))
+    letters = F.lpad(F.btrim(reference, F.lit("0123456789")), 4, "@")
+    return sum((F.ascii(F.substring(letters, 4 - n, 1)) - 64) * 26**n for n in range(4))
 
 
 def _cells(cells: Column) -> Column:
-    """(no, text, is_text) for the cells that have a value; an error is none."""
+    """(no, text, is_text) for the cells that have a value; an error is none.
+
+    The text is null only for a shared string that does not exist.
+    """
 
     def read(entry: Column) -> Column:
         cell, kind = entry["item"], F.ifnull(entry["item"]["_t"], F.lit("n"))
         text = (
-            F.when(kind == "s", F.get("strings", cell["v"].try_cast("int")))
-            .when(kind == "inlineStr", _plain_text(cell["is"]))
-            .when(kind != "e", _unescaped(cell["v"]))
+            F.when(kind == "inlineStr", _plain_text(cell["is"]))
+            .when((kind == "e") | (F.ifnull(cell["v"], F.lit("")) == ""), "")
+            .when(kind == "s", F.get("strings", cell["v"].try_cast("int")))
+            .otherwise(_unescaped(cell["v"]))
         )
         return F.struct(entry["no"].alias("no"), text.alias("text"), (kind != "n").alias("is_text"))
 
     read_cells = F.transform(_numbered(cells, _column_number), read)
-    return F.filter(read_cells, lambda c: (c["text"] != "") & c["no"].between(1, _MAX_COLUMNS))
+    return F.filter(read_cells, lambda cell: ~cell["text"].eqNullSafe(""))
 
 
 def _places(width: Column) -> Column:
@@ -167,12 +192,12 @@ def _plain_text(rich: Column) -> Column:
 
 
 def _unescaped(text: Column) -> Column:
-    """Workbooks spell control characters, and an underscore that would look like this, _x00HH_."""
+    """Workbooks may spell any character _xHHHH_, and so an underscore that would look like that."""
 
     def decoded(part: Column) -> Column:
-        code = F.conv(F.substring(part, 3, 4), 16, 10).cast("int")
-        return F.when(part.startswith("_x"), F.char(code)).otherwise(part)
+        units = F.unhex(F.translate(part, "_x", ""))
+        return F.when(part.startswith("_x"), F.decode(units, "UTF-16BE")).otherwise(part)
 
-    parts = F.regexp_extract_all(text, F.lit(r"_x00\p{XDigit}{2}_|_|[^_]++"), 0)
+    parts = F.regexp_extract_all(text, F.lit(f"{_ESCAPE}|_|[^_]++"), 0)
     plain = F.array_join(F.transform(parts, decoded), "")
-    return F.when(text.contains("_x00"), plain).otherwise(text)
+    return F.when(text.contains("_x"), plain).otherwise(text)

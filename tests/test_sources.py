@@ -1,23 +1,30 @@
 """Reading files, and the tables that jobs store."""
 
 import csv
+import io
 import random
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablegate import Dataset, Suite
+from tablegate.kernels.csv_lines import Lines
+from tablegate.operators import skew
 from tablegate.plans.raw_files import validate_workbooks
 from tablegate.plans.release import open_release
-from tablegate.sources import files
+from tablegate.sources import csv_file, files
 from tablegate.sources.csv_text import csv_records, read_csv_files
 from tablegate.sources.splits import spread
 from tablegate.sources.store import AppendedTable, KeyedTable, ReplacedTable
 from tablegate.sources.tables import ReadOptions, read_table
-from tablegate.sources.workbooks import read_workbook_files
-from tablegate.sources.workspace import output_folder, shared_folder
-from tests.support import assert_same_rows, frame
+from tablegate.sources.workbooks import read_workbook_files, sheet_records
+from tablegate.sources.workspace import output_folder, shared_folder, stage
+from tests.support import assert_same_rows, frame, physical_plan
 from tests.workbooks import workbook
 
 
@@ -48,6 +55,46 @@ class TestReading:
         blank = [(None, None, None, 1), (None, None, " \n", 3), (None, None, None, 4)]
         assert_same_rows(rows, filled + blank)
 
+    def test_shared_strings_are_found_by_their_link_and_wholly_decoded(self, spark, tmp_path):
+        strings = "<si><t>name</t></si><si><t>a_x2013_b _xD83D__xde91_ _xD83D_ _x20_</t></si>"
+        rows = "".join(f'<row><c t="s"><v>{index}</v></c><c t="s"/></row>' for index in (0, 1))
+        (tmp_path / "a.xlsx").write_bytes(workbook(rows, strings, strings_part="texts/all.xml"))
+        expected = [("a\u2013b \U0001f691 _xD83D_ _x20_", 0)]
+        assert_same_rows(read_table(spark, f"{tmp_path}/a.xlsx", ReadOptions(sheet=1)), expected)
+
+    def test_a_sheet_that_would_lose_values_is_unreadable(self, spark):
+        # These sheets are broken on purpose.
+        faults = [
+            ('<row><c t="s"><v>99</v></c></row>', "does not exist"),
+            ('<row r="1048577"><c><v>1</v></c></row>', "lies beyond"),
+            ('<row r="99999999999"><c><v>1</v></c></row>', "lies beyond"),
+            ('<row><c r="XFE2"><v>1</v></c></row>', "lies beyond"),
+            ('<row><c r="AAAA2"><v>1</v></c></row>', "lies beyond"),
+        ]
+        header = '<row><c t="s"><v>0</v></c></row>'
+        books = [(reason, workbook(header + row)) for row, reason in faults]
+        found = sheet_records(frame(spark, books, "reason string, content binary"), "reason", 1)
+        assert [row.reason in row.error for row in found.collect()] == [True] * len(faults)
+
+    @pytest.mark.parametrize(("split_bytes", "broadcast_bytes"), [(2**27, 2**20), (9_000, 0)])
+    def test_parquet_rows_are_numbered_in_file_order(
+        self, spark, tmp_path, monkeypatch, split_bytes, broadcast_bytes
+    ):
+        (folder := tmp_path / "release.parquet").mkdir()
+        bounds = {"a b": (0, 10), "a!": (10, 5_010), "a+": (5_010, 5_010), "b": (5_010, 5_310)}
+        for name, (start, stop) in bounds.items():
+            places = pa.table({"place": pa.array(range(start, stop), pa.int64())})
+            pq.write_table(places, folder / f"{name}.parquet", row_group_size=700)
+        monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        try:
+            rows = read_table(spark, str(folder))
+            assert rows.columns == ["place", "row_id"]
+            assert_same_rows(rows, [(place, place) for place in range(5_310)])
+            assert_same_rows(rows.where("place = 4000"), [(4_000, 4_000)])
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
     def test_what_cannot_be_read_is_refused(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError):
             read_table(spark, f"{tmp_path}/absent.csv")
@@ -93,7 +140,7 @@ class TestCsvInSplits:
     @pytest.fixture(params=[500, 2**27], autouse=True)
     def split_bytes(self, request, spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", request.param)
-        yield
+        yield request.param
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
     @pytest.mark.parametrize(
@@ -124,6 +171,45 @@ class TestCsvInSplits:
         expected = [("1", "x\ny", 0), ("2", "x\ny", 1)]
         assert_same_rows(read_table(spark, f"{tmp_path}/a.csv"), expected)
 
+    def test_a_header_may_be_cut_and_come_after_empty_lines_and_files(self, spark, tmp_path):
+        (folder := tmp_path / "a.csv").mkdir()
+        name = "long\n" * 300
+        for number, text in enumerate(["\n\r\n", "\n" * 900 + f'"{name}",b\n1,2\n3']):
+            (folder / f"{number}.csv").write_text(text)
+        rows = read_table(spark, str(folder))
+        assert rows.columns == [name, "b", "row_id"]
+        assert_same_rows(rows, [("1", "2", 0), ("3", None, 1)])
+        (folder / "other.csv").write_text("a,b\n")
+        with pytest.raises(ValueError, match="differing headers"):
+            read_table(spark, str(folder))
+
+    def test_rows_are_stored_once_and_only_cut_ones_move(
+        self, spark, tmp_path, monkeypatch, split_bytes
+    ):
+        def watched(rows):
+            stored.append(("Exchange" in physical_plan(rows), result := stage(rows)))
+            return result
+
+        stored, text = [], "no,text\n" + "".join(f'{n},"x\ny"\n' for n in range(1_000))
+        (tmp_path / "a.csv").write_text(text)
+        monkeypatch.setattr(csv_file, "stage", watched)
+        assert read_table(spark, f"{tmp_path}/a.csv").count() == 1_000
+        assert [is_shuffled for is_shuffled, _ in stored] in ([False], [False, True])
+        assert sum(rows.count() for _, rows in stored[1:]) <= len(text) // split_bytes
+
+
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(text=st.text('",a\n', max_size=30), cut=st.integers(0, 8))
+def test_records_start_at_the_lines_where_pythons_reader_starts_them(text, cut):
+    reader, lines, expected = csv.reader(io.StringIO(text)), text.split("\n"), []
+    while (start := reader.line_num) < len(lines) and (record := next(reader, None)) is not None:
+        expected += [start] * bool(record)
+    is_open, found = False, []
+    for part in filter(None, (lines[:cut], lines[cut:])):
+        starts, _, is_open = Lines(pa.array(part), ",").follow(is_open)
+        found += list(starts)
+    assert [number for number, starts in enumerate(found) if starts] == expected
+
 
 @pytest.mark.parametrize(
     ("text", "reason"),

@@ -25,16 +25,17 @@ STRINGS = """
 """
 
 
-def workbook(rows: str = ROWS) -> bytes:
+def workbook(rows: str = ROWS, strings: str = STRINGS, strings_part: str | None = None) -> bytes:
     """A workbook whose first sheet, cover, is empty, and whose second, units, has the rows."""
+    link = f'<Relationship Id="c" Type="kinds/sharedStrings" Target="{strings_part}"/>'
     parts = {
         "xl/workbook.xml": f'<workbook {_NS} xmlns:r="r"><sheets><sheet name="cover" r:id="b"/>'
         '<sheet name="units" r:id="a"/></sheets></workbook>',
         "xl/_rels/workbook.xml.rels": '<Relationships><Relationship Id="a" Target="/xl/one.xml"/>'
-        '<Relationship Id="b" Target="two.xml"/></Relationships>',
+        f'<Relationship Id="b" Target="two.xml"/>{link if strings_part else ""}</Relationships>',
         "xl/one.xml": f"<worksheet {_NS}><sheetData>{rows}</sheetData></worksheet>",
         "xl/two.xml": f"<worksheet {_NS}><sheetData/></worksheet>",
-        "xl/sharedStrings.xml": f"<sst {_NS}>{STRINGS}</sst>",
+        f"xl/{strings_part or 'sharedStrings.xml'}": f"<sst {_NS}>{strings}</sst>",
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as book:
