@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablegate.checks import STANDARD_CHECKS, Check, evaluation
 from tablegate.checks.dataset import Dataset
 from tablegate.checks.rules import Grade, RowRule, Rule, TableRule
+from tablegate.plans import failures
 from tablegate.rulebook import Rulebook
 from tablegate.sources.workspace import materialize
 
@@ -25,7 +26,8 @@ class Suite:
     """Named checks and the rulebook that they go by.
 
     Among findings, a check that cannot run does not stop the others. It gets the BLOCKER error
-    ``check_failed``, whose message says why.
+    ``check_failed``, whose message says why. A fault of the cluster or of its storage is no
+    finding about the data, and is raised.
     """
 
     rulebook: Rulebook
@@ -117,27 +119,30 @@ class Suite:
         return [rule for check in self.check_names for rule in self._rules(check, data)]
 
     def _isolating(self, data: Dataset, evaluate: Callable[[list[Rule]], _Result]) -> _Result:
-        """Evaluate all checks at once; if that fails, find the culprits by trying each alone."""
+        """Evaluate all checks at once. Each time that fails, bisect them to set one aside."""
+        rules, results, suspects = {}, [], []
 
-        def usable_rules(trial: Callable[[list[Rule]], object]) -> list[Rule]:
-            usable = []
-            for check in self.check_names:
-                try:
-                    trial(rules := self._rules(check, data))
-                except Exception as error:
-                    rules = [_failure(check, error)]
-                usable += rules
-            return usable
+        def build(check: str) -> None:
+            rules[check] = self._rules(check, data)
+            suspects.append(check)
 
-        try:
-            return evaluate(usable_rules(trial=lambda rules: None))
-        except Exception:
-            _log.warning("the checks failed together and are now tried one by one")
-        return evaluate(usable_rules(trial=evaluate))
+        def trial(checks: Sequence[str]) -> None:
+            results.append(evaluate([rule for check in checks for rule in rules[check]]))
+
+        for check in self.check_names:
+            if error := failures.own_fault(build, check):
+                rules[check] = [_failure(check, error)]
+        while joint_error := failures.own_fault(trial, self.check_names):
+            if not (found := failures.culprit(suspects, trial)):
+                raise joint_error
+            place, error = found
+            rules[suspects[place]] = [_failure(suspects[place], error)]
+            del suspects[: place + 1]
+        return results[-1]
 
 
 def _failure(check: str, error: Exception) -> Rule:
-    reason = f"{type(error).__name__}: " + str(error).strip().partition("\n")[0]
+    reason = failures.reason(error)
     _log.warning("check %s could not run: %s", check, reason)
     _log.debug("where check %s failed", check, exc_info=error)
     return TableRule(
