@@ -1,9 +1,11 @@
 """Linking records to the register without their codes, by a model learned from two releases.
 
 Each of a few match keys, from the whole record down to a single field, proposes every register row
-that agrees in it. A key that very many rows hold is narrowed by each further field in turn, and
-what is still crowded after that is joined in tiles. A logistic model then weighs how well each
-field agrees.
+that agrees in it. A logistic model then weighs how well each field agrees.
+
+A key that many rows hold is narrowed by each further field in turn, which finds the holders that
+agree in more. The model bounds what the other holders can score. Unless a record has a better match
+already, it is compared with them all, in tiles; so the result is that of scoring every holder.
 """
 
 from collections.abc import Mapping, Sequence
@@ -38,7 +40,9 @@ CROWDED_HOLDERS = 20
 
 # The highest level of agreement of each field. Level 0 means that a side lacks the field.
 _LEVELS = {"name": 5, "point": 4, "town": 2, "address": 2, "phone": 2, "services": 2, "source": 2}
+_EQUAL_FROM = {"name": 4}
 _RIDGE = 1.0
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -50,6 +54,7 @@ class Linker:
     entries: DataFrame
     holders: DataFrame
     crowded: Sequence[DataFrame]
+    crowds: DataFrame
     bias: float
     weights: Mapping[str, Sequence[float]]
 
@@ -57,10 +62,11 @@ class Linker:
     def train(cls, prior: DataFrame, current: DataFrame) -> "Linker":
         """Index the current release, and learn by linking the prior one, with row_id as truth."""
         entries = _distinct_records(current)
-        keys, crowded = _match_keys(entries, ["row_id"]), []
+        keys, crowded, crowds = _match_keys(entries, ["row_id"]), [], []
         for _ in range(_NARROWINGS):
             counts = keys.groupBy("key").count()
             crowded.append(materialize(counts.where(F.col("count") > CROWDED_HOLDERS)))
+            crowds.append(attach(keys.drop("spare"), crowded[-1], ["key"], "count").drop("count"))
             keys = _narrowed(keys, crowded[-1])
         holders = keys.selectExpr("key", "row_id AS matched_row_id")
 
@@ -71,24 +77,58 @@ class Linker:
         n_true = F.count_if(F.col("row_id") == F.col("matched_row_id"))
         patterns = pairs.groupBy(*_LEVELS).agg(F.count("*"), n_true).collect()
         fitted = _fit(np.reshape(sorted(patterns), (-1, len(_LEVELS) + 2)))
-        return cls(entries, holders, crowded, *fitted)
+        return cls(entries, holders, crowded, reduce(DataFrame.union, crowds).distinct(), *fitted)
 
     def link(self, rows: DataFrame, ids: Sequence[str], min_confidence: float = 0.5) -> DataFrame:
         """The ``ids`` of each row with its matched_row_id and confidence, or nulls."""
         records = materialize(_records(rows, ids))
-        log_odds = sum(F.get(literal(w, "array<double>"), name) for name, w in self.weights.items())
-        merit = F.struct("confidence", sum(map(F.col, _LEVELS)), -F.col("matched_row_id"))
-        best = (
-            _compared(records, ids, self.entries, self.holders, self.crowded)
-            .withColumn("confidence", 1 / (1 + F.exp(-log_odds - self.bias)))
-            .groupBy(*ids)
-            .agg(
-                F.max_by("matched_row_id", merit).alias("matched_row_id"),
-                F.max("confidence").alias("confidence"),
-            )
-            .where(F.col("confidence") >= min_confidence)
+        pairs = _compared(records, ids, self.entries, self.holders, self.crowded)
+        so_far = materialize(records.join(self._best(pairs, ids), list(ids), "left"))
+
+        to_beat = F.greatest("merit.confidence", F.lit(min_confidence)) - _ROUNDING
+        hopeful = so_far.select("*", F.inline(self._bounds())).where(F.col("bound") >= to_beat)
+        wanted = suffixed(hopeful.where("key IS NOT NULL").drop("merit"), "_a", [*ids, "key"])
+        offered = _as_offered(self.crowds.join(self.entries, "row_id"))
+        among_crowds = self._best(_graded(tiled_join(wanted, offered, "key"), ids), ids)
+
+        best = so_far.select(*ids, "merit").union(among_crowds).groupBy(*ids)
+        merit = F.max(F.when(F.col("merit.confidence") >= min_confidence, F.col("merit")))
+        return best.agg(merit["matched_row_id"], merit["confidence"]).toDF(
+            *ids, "matched_row_id", "confidence"
+        )
+
+    def _best(self, pairs: DataFrame, ids: Sequence[str]) -> DataFrame:
+        """Each record's highest ``merit``: by confidence, then by agreement, then by lowest id."""
+        weights = (F.get(literal(own, "array<double>"), name) for name, own in self.weights.items())
+        merit = F.struct(
+            self._confidence(sum(weights)).alias("confidence"),
+            sum(map(F.col, _LEVELS)).alias("agreement"),
+            (-F.col("matched_row_id")).alias("earliness"),
+            "matched_row_id",
         )
-        return records.select(*ids).join(best, list(ids), "left")
+        return pairs.groupBy(*ids).agg(F.max(merit).alias("merit"))
+
+    def _bounds(self) -> Column:
+        """A record's keys that may be crowded, each with the ``bound`` of agreeing in no more."""
+
+        def best_weight(name: str, is_equal: bool) -> str:
+            own, first_equal = self.weights[name], _EQUAL_FROM.get(name, _LEVELS[name])
+            best = max(own[first_equal:] if is_equal else own[:first_equal])
+            return f"nvl2({_columns_of(name)[0]}, {best!r}D, 0)"
+
+        def bounded(fields: Sequence[str]) -> Column:
+            weight = " + ".join(best_weight(name, name in fields) for name in _LEVELS)
+            bound = self._confidence(F.expr(weight)).alias("bound")
+            return F.struct(F.expr(_key_of(fields)).alias("key"), bound)
+
+        # No two entries hold the same whole record.
+        keys = {frozenset(fields) for fields in _MATCH_KEYS if "record" not in fields}
+        for _ in range(_NARROWINGS - 1):
+            keys |= {fields | {further} for fields in keys for further in _NARROWING_FIELDS}
+        return F.array(*map(bounded, sorted(map(sorted, keys))))
+
+    def _confidence(self, weight: Column) -> Column:
+        return 1 / (1 + F.exp(-weight - self.bias))
 
 
 def link_lines(lines: DataFrame, prior: DataFrame, current: DataFrame, output: str) -> DataFrame:
@@ -150,13 +190,9 @@ def _distinct_records(release: DataFrame) -> DataFrame:
 def _match_keys(records: DataFrame, ids: Sequence[str]) -> DataFrame:
     """A ``key`` is the exclusive or of its fields' hashes, and ``spare`` has those of the rest."""
 
-    def hashed(field: str) -> str:
-        columns = ("lat", "lon") if field == "point" else (field,)
-        return f"nvl2({columns[0]}, xxhash64('{field}', {', '.join(columns)}), NULL)"
-
     def key(fields: Sequence[str]) -> str:
-        spare = ", ".join(hashed(field) for field in _NARROWING_FIELDS if field not in fields)
-        return f"struct({' ^ '.join(map(hashed, fields))} AS key, array({spare}) AS spare)"
+        spare = ", ".join(_key_of([field]) for field in _NARROWING_FIELDS if field not in fields)
+        return f"struct({_key_of(fields)} AS key, array({spare}) AS spare)"
 
     identifiable = records.where(
         "coalesce(name, string(lat), string(address), string(phone)) IS NOT NULL"
@@ -165,6 +201,19 @@ def _match_keys(records: DataFrame, ids: Sequence[str]) -> DataFrame:
     return identifiable.selectExpr(*ids, keys).where("key IS NOT NULL")
 
 
+def _key_of(fields: Sequence[str]) -> str:
+    """SQL for the key of a record's fields, which is null if it lacks one of them."""
+    columns = {field: _columns_of(field) for field in fields}
+    return " ^ ".join(
+        f"nvl2({own[0]}, xxhash64('{field}', {', '.join(own)}), NULL)"
+        for field, own in columns.items()
+    )
+
+
+def _columns_of(field: str) -> Sequence[str]:
+    return ("lat", "lon") if field == "point" else (field,)
+
+
 def _narrowed(keys: DataFrame, crowded: DataFrame) -> DataFrame:
     """Replace each crowded key by one for each of its spare fields."""
     return materialize(
@@ -183,7 +232,7 @@ def _compared(
     holders: DataFrame,
     crowded: Sequence[DataFrame],
 ) -> DataFrame:
-    """Each record with each of its candidates, as the level to which every field agrees."""
+    """Each record with each holder of its narrowed keys, ``_graded``."""
     keys = reduce(_narrowed, crowded, _match_keys(records, ids)).drop("spare")
     proposed = tiled_join(keys, holders, "key")
     candidates = proposed.groupBy(*ids).agg(F.collect_set("matched_row_id").alias("candidates"))
@@ -193,7 +242,15 @@ def _compared(
         .withColumn("matched_row_id", F.explode("candidates"))
         .drop("candidates")
     )
-    offered = suffixed(entries, "_b").withColumnRenamed("row_id_b", "matched_row_id")
+    return _graded(tiled_join(wanted, _as_offered(entries), "matched_row_id"), ids)
+
+
+def _as_offered(entries: DataFrame) -> DataFrame:
+    return suffixed(entries, "_b", ["key"]).withColumnRenamed("row_id_b", "matched_row_id")
+
+
+def _graded(pairs: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Pairs of a record (_a) and an entry (_b), as the level to which every field agrees."""
 
     def level(name: str, *tests: Column) -> Column:
         """Level 1 for a pair that passes no test, and one more for each; the strictest is last."""
@@ -214,7 +271,6 @@ def _compared(
         "point": level("lat", apart_km <= 20, apart_km <= 0.5, equal("lat") & equal("lon")),
     }
     levels = [graded[name] if name in graded else level(name, equal(name)) for name in _LEVELS]
-    pairs = tiled_join(wanted, offered, "matched_row_id")
     return pairs.select(*ids, "matched_row_id", *levels).toDF(*ids, "matched_row_id", *_LEVELS)
 
 
