@@ -1,5 +1,7 @@
 """Unicode-aware cleaning of text. Spark's own ``trim`` and ``\\s`` know only ASCII."""
 
+from collections import defaultdict
+
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
@@ -61,9 +63,16 @@ def has_special_character(*names: str) -> Column:
 
 def special_character_bits(name: str) -> Column:
     """One bit for each of ``SPECIAL_CHARACTERS`` in the named column's text, for ``bit_or``."""
-    characters = enumerate(SPECIAL_CHARACTERS.values())
-    bits = (f"if(contains({quoted(name)}, '{c}'), {2**i}, 0)" for i, c in characters)
-    return F.expr(" | ".join(bits))
+    cell, bits = quoted(name), defaultdict(list)
+    for place, char in enumerate(SPECIAL_CHARACTERS.values()):
+        bits[char.encode()[:2]].append(f"if(contains({cell}, '{char}'), {2**place}, 0)")
+    # Most of them begin with the same two bytes, so one search rules them out together. Unlike a
+    # test for ASCII, that also spares the many cells with accents.
+    guarded = (
+        f"if(contains({cell}, string(X'{lead.hex()}')), {' | '.join(own)}, 0)"
+        for lead, own in bits.items()
+    )
+    return F.expr(" | ".join(guarded))
 
 
 def special_character_names(bits: Column) -> Column:
