@@ -2,17 +2,20 @@
 
 from tablegate.checks.dataset import Dataset
 from tablegate.checks.rules import Grade, Key, KeyRule, LookupRule, OutlierRule, RowRule, TableRule
+from tablegate.operators.mappings import MappingTable
 from tablegate.plans.suite import Suite
-from tablegate.rulebook import Rulebook, Settings
+from tablegate.rulebook import CrossFieldRule, Rulebook, Settings
 
 __version__ = "0.1.0"
 
 __all__ = [
+    "CrossFieldRule",
     "Dataset",
     "Grade",
     "Key",
     "KeyRule",
     "LookupRule",
+    "MappingTable",
     "OutlierRule",
     "RowRule",
     "Rulebook",

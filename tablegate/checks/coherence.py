@@ -1,87 +1,86 @@
-"""Do the columns of a row agree with each other: state code, name and region, and the two lists?"""
+"""Do the columns of a row agree with each other?
+
+State code, name and region and the two lists have rules of their own. A manifest may declare any
+number of further ones under ``cross_fields``.
+"""
 
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.checks.cross_fields import compiled
 from tablegate.checks.dataset import Dataset
-from tablegate.checks.rules import Grade, RowRule, Rule
-from tablegate.functions.columns import lookup
-from tablegate.functions.text import list_length
+from tablegate.checks.rules import Rule, rows_for
 from tablegate.operators.ranking import first_rows
-from tablegate.rulebook import Rulebook
+from tablegate.rulebook import CrossFieldRule, Rulebook
+from tablegate.sources.workspace import materialize
 
 
 def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
     settings = rulebook.settings
-    if data.has(settings.state_code_column, settings.state_name_column):
-        yield state_name_rule(data, rulebook)
-    if data.has(settings.state_code_column, settings.region_column):
-        yield region_rule(data, rulebook)
-    if data.has(*settings.list_columns):
-        first, second = (
-            list_length(data.text(name), settings.list_separator) for name in settings.list_columns
-        )
-        yield RowRule(
+    declared = list(_state_rules(data, rulebook))
+    if settings.list_columns:
+        lists = CrossFieldRule(
             name="list_lengths",
-            grades=[Grade("warning", "MINOR")],
+            kind="list_lengths",
+            columns=settings.list_columns,
+            severity="MINOR",
             message="{n} rows have parallel lists of different lengths",
-            column=settings.list_columns[1],
-            broken=F.abs(first - second) > settings.list_tolerance,
-            samples=30,
+            separator=settings.list_separator,
+            tolerance=settings.list_tolerance,
         )
-
-
-def state_name_rule(data: Dataset, rulebook: Rulebook) -> RowRule:
-    """The name must be an accepted one of the code, so an unknown code breaks this rule."""
-    code = data.text(rulebook.settings.state_code_column)
-    name = data.text(rulebook.settings.state_name_column)
-    is_accepted = F.array_contains(lookup(rulebook.state_names, code, "array<string>"), name)
-    return RowRule(
-        name="state_name_mismatch",
-        grades=[Grade("error", "MAJOR")],
-        message="{n} state names do not belong to their state code",
-        column=rulebook.settings.state_name_column,
-        broken=code.isNotNull() & name.isNotNull() & ~is_accepted.eqNullSafe(True),
-        value=F.concat_ws(" -> ", code, name),
-        samples=50,
-    )
-
-
-def region_rule(data: Dataset, rulebook: Rulebook) -> RowRule:
-    """The region must be that of the code. An unknown code is left to the rule on names."""
-    code = data.text(rulebook.settings.state_code_column)
-    region = data.text(rulebook.settings.region_column)
-    return RowRule(
-        name="region_mismatch",
-        grades=[Grade("error", "MAJOR")],
-        message="{n} regions are not that of their state code",
-        column=rulebook.settings.region_column,
-        broken=region != lookup(rulebook.state_regions, code),
-        value=F.concat_ws(" -> ", code, region),
-        samples=50,
-    )
+        declared.append(lists)
+    for rule in [*declared, *settings.cross_fields]:
+        if data.has(*rule.columns):
+            yield compiled(data, rule)
 
 
 def commonest_mismatches(data: Dataset, rulebook: Rulebook, limit: int) -> DataFrame:
     """For the two rules on state codes, the wrong pairs on most rows and the value expected."""
     code = data.text(rulebook.settings.state_code_column)
-    expectations = {
-        state_name_rule(data, rulebook): rulebook.proper_state_names,
-        region_rule(data, rulebook): rulebook.state_regions,
-    }
+    mappings = {compiled(data, rule): rule.mapping for rule in _state_rules(data, rulebook)}
+    shape = "struct<rule_name: string, state_code: string, found_value: string>"
     mismatches = (
-        F.when(rule.broken, F.struct(F.lit(rule.name), code, rule.column, lookup(expected, code)))
-        for rule, expected in expectations.items()
+        F.when(rule.broken, F.struct(F.lit(rule.name), code, data.text(rule.column))).cast(shape)
+        for rule in mappings
     )
-    pair = ["state_code", "found_value", "expected_value"]
-    shape = "struct<" + ", ".join(f"{name}: string" for name in ("rule_name", *pair)) + ">"
     pairs = (
-        data.rows.select(*data.row_key, F.inline(F.array(*(m.cast(shape) for m in mismatches))))
+        rows_for(data, mappings)
+        .select(*data.row_key, F.inline(F.array(*mismatches)))
         .where("rule_name IS NOT NULL")
-        .groupBy(*data.by, "rule_name", *pair)
+        .groupBy(*data.by, "rule_name", "state_code", "found_value")
         .agg(F.count("*").alias("n"), F.min(data.id_column).alias("first_id"))
     )
-    ranked = first_rows(pairs, [-F.col("n"), "first_id"], limit, by=[*data.by, "rule_name"])
-    return ranked.select(*data.by, "rule_name", "place", *pair, "n")
+    by = [*data.by, "rule_name"]
+    ranked = materialize(first_rows(pairs, [-F.col("n"), "first_id"], limit, by))
+    completed = (
+        mapping.with_value(ranked.where(F.col("rule_name") == rule.name), "state_code", "expected")
+        for rule, mapping in mappings.items()
+    )
+    return reduce(DataFrame.union, completed).selectExpr(
+        *by, "place", "state_code", "found_value", "expected AS expected_value", "n"
+    )
+
+
+def _state_rules(data: Dataset, rulebook: Rulebook) -> Iterator[CrossFieldRule]:
+    """An unknown code breaks the rule on names, and is not held against the region as well."""
+    settings = rulebook.settings
+    if data.has(settings.state_code_column, settings.state_name_column):
+        yield CrossFieldRule(
+            name="state_name_mismatch",
+            kind="mapping",
+            columns=(settings.state_code_column, settings.state_name_column),
+            message="{n} state names do not belong to their state code",
+            mapping=rulebook.state_names,
+        )
+    if data.has(settings.state_code_column, settings.region_column):
+        yield CrossFieldRule(
+            name="region_mismatch",
+            kind="mapping",
+            columns=(settings.state_code_column, settings.region_column),
+            message="{n} regions are not that of their state code",
+            mapping=rulebook.state_regions,
+            unknown_keys_pass=True,
+        )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.checks.dataset import Dataset
-from tablegate.checks.rules import Grade, RowRule, Rule, TableRule, rows_for, tally
+from tablegate.checks.rules import Grade, RowRule, Rule, ScanRule, TableRule, rows_for, tally
 from tablegate.functions.columns import literal, once, unfused
 from tablegate.operators.ranking import lowest_items, lowest_of_lists
 from tablegate.operators.skew import attach
@@ -28,13 +28,16 @@ _OPTIONAL_MEASURES = {"subject": "string", "sample_ids": "array<bigint>", "detai
 # The rule_no under which a table's rows are counted, for grades that go by share.
 _ROW_COUNT = -1
 
+# A rule's scout is measured under this number less the rule's own.
+_SCOUTS = -2
+
 
 def findings(data: Dataset, rules: Sequence[Rule], samples: bool, top_values: int) -> DataFrame:
     """One row per table and rule that fired."""
     numbered = {no: rule if samples else rule.without_samples() for no, rule in enumerate(rules)}
     by_value = _blaming_values(numbered) if top_values else {}
     others = {number: rule for number, rule in numbered.items() if number not in by_value}
-    measures = [kind.measure(data, members) for kind, members in _passes(_row_count() | others)]
+    measures = _measures(data, _row_count() | others)
     if by_value:
         measures.append(_values_as_details(_measure_by_value(data, by_value, top_values)))
     return _graded(data, rules, _union(measures)).drop("rule_no")
@@ -91,6 +94,20 @@ def _row_count() -> dict[int, Rule]:
     return {_ROW_COUNT: TableRule(name="n_rows", grades=[], aggregate=F.count("*"))}
 
 
+def _measures(data: Dataset, rules: Mapping[int, Rule]) -> list[DataFrame]:
+    """One DataFrame for each pass. The scouts join the shared scan, under numbers of their own."""
+    scouts = {no: scout for no, rule in rules.items() if (scout := rule.scout(data))}
+    scanning = {no: rule for no, rule in rules.items() if rule.shared_pass is ScanRule}
+    apart = {no: rule for no, rule in rules.items() if no not in scanning and no not in scouts}
+    scanned = ScanRule.measure(data, scanning | {_SCOUTS - no: own for no, own in scouts.items()})
+    measures = [scanned, *(kind.measure(data, members) for kind, members in _passes(apart))]
+    for number in scouts:
+        gathered = scanned.where(F.col("rule_no") == _SCOUTS - number)
+        hits = rules[number].scouted_hits(data, gathered).withColumn("rule_no", F.lit(number))
+        measures.append(tally(data, hits, rules[number].samples))
+    return measures
+
+
 def _passes(rules: Mapping[int, Rule]) -> list[tuple[type[Rule], dict[int, Rule]]]:
     together = defaultdict(dict)
     for number, rule in rules.items():

@@ -22,6 +22,7 @@ from tablegate.operators.ranking import lowest_items
 from tablegate.rulebook import Rulebook
 
 _VALUES_SHOWN = 5
+_POINTS_SHOWN = 10
 
 
 def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
@@ -41,7 +42,7 @@ def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
         grades=[Grade("warning", "MAJOR", above_share=0.05), Grade("warning", "MINOR")],
         message="{n} rows lack a coordinate",
         broken=incomplete,
-        details=_counts(n_without_lat=no_lat, n_without_lon=no_lon),
+        details=_gaps(F.count_if(no_lat), F.count_if(no_lon)),
         samples=50,
     )
     yield RowRule(
@@ -73,6 +74,8 @@ def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
             name="repeated_points",
             grades=[NOTE],
             message="{n} rows share their point with another row",
+            top_keys=0,
+            first_keys=_POINTS_SHOWN,
         )
     yield OutlierRule(
         name="outliers",
@@ -93,5 +96,8 @@ def _outside(data: Dataset, axis: str, value: Column, is_outside: Column) -> Ite
         yield lowest_items(entry, _VALUES_SHOWN)["value"].alias(f"first_{axis}s")
 
 
-def _counts(**conditions: Column) -> Column:
-    return F.struct(*(F.count_if(holds).alias(name) for name, holds in conditions.items()))
+def _gaps(n_without_lat: Column, n_without_lon: Column) -> Column:
+    """The missing cells of each axis, and their share of all coordinate cells."""
+    percent = F.try_divide(100 * (n_without_lat + n_without_lon), 2 * F.count("*"))
+    counts = n_without_lat.alias("n_without_lat"), n_without_lon.alias("n_without_lon")
+    return F.struct(*counts, percent.alias("missing_percent"))

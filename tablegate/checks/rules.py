@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 from tablegate.checks.dataset import Dataset
 from tablegate.functions.columns import literal, unfused
 from tablegate.functions.headers import header_problems
+from tablegate.operators import quantiles
 from tablegate.operators.cells import cells_of
-from tablegate.operators.quantiles import outlying_cells
 from tablegate.operators.ranking import lowest_items, lowest_of_lists
 from tablegate.operators.skew import attach, look_up
 from tablegate.rulebook import ColumnSpec
-from tablegate.sources.splits import spread
-
-SEVERITIES = ("BLOCKER", "MAJOR", "MINOR", "INFO")
+from tablegate.sources.splits import for_sketching, spread
 
 
 @dataclass(frozen=True)
@@ -77,6 +75,14 @@ class Rule:
         """The same measure in its cheapest form."""
         return replace(self, samples=0)
 
+    def scout(self, data: Dataset) -> "TableRule | None":
+        """What the shared scan should gather for this rule, to save it scans of its own."""
+        return None
+
+    def scouted_hits(self, data: Dataset, gathered: DataFrame) -> DataFrame:
+        """The key of each row that breaks the rule, given the ``details`` of its ``scout``."""
+        raise NotImplementedError(f"a {type(self).__name__} has no scout")
+
     @classmethod
     def hits(cls, data: Dataset, rules: Mapping[int, "Rule"]) -> DataFrame:
         """The key of each row with the ``rule_no`` that it breaks."""
@@ -222,13 +228,14 @@ class KeyRule(Rule):
 
     The rows to which the key does not apply make one more value, without holders. A rule that
     ``marks_rows`` is broken by every holder of a repeated value. Its details count those values
-    and name the ``top_keys`` most repeated ones.
+    and name the ``top_keys`` most repeated ones, or the ``first_keys`` that sort lowest.
     """
 
     key: Key
     aggregate: Column
     marks_rows: bool = False
     top_keys: int = 0
+    first_keys: int = 0
 
     @classmethod
     def repeats(cls, key: Key, top_keys: int = 10, **attributes) -> "KeyRule":
@@ -241,7 +248,7 @@ class KeyRule(Rule):
         return self.key
 
     def without_samples(self) -> "KeyRule":
-        return replace(self, samples=0, top_keys=0)
+        return replace(self, samples=0, top_keys=0, first_keys=0)
 
     @classmethod
     def hits(cls, data: Dataset, rules: Mapping[int, "KeyRule"]) -> DataFrame:
@@ -265,10 +272,13 @@ class KeyRule(Rule):
             return Aggregates(self.aggregate)
         n, sample_ids = F.col("n_holders"), None
         details = [F.count_if(n > 1).alias("n_repeated_keys")]
+        entry = F.struct(self.key.as_texts().alias("key"), n.alias("n")).alias("entry")
         if self.top_keys:
-            entry = F.struct(self.key.as_texts().alias("key"), n.alias("n"))
-            ranked = F.when(n > 1, F.struct(-n, "first_id", entry.alias("entry")))
+            ranked = F.when(n > 1, F.struct(-n, "first_id", entry))
             details.append(lowest_items(ranked, self.top_keys)["entry"].alias("top_keys"))
+        if self.first_keys:
+            ranked = F.when(n > 1, F.struct("_key", entry))
+            details.append(lowest_items(ranked, self.first_keys)["entry"].alias("first_keys"))
         if self.samples:
             sample_ids = lowest_of_lists(F.when(n > 1, F.col("first_ids")), self.samples)
         return Aggregates(self.aggregate, sample_ids, F.struct(*details))
@@ -282,11 +292,34 @@ class OutlierRule(Rule):
     factor: float = 3.0
     min_values: int = 10
 
+    def scout(self, data: Dataset) -> "TableRule | None":
+        """Brackets of the quartiles. Among many tables only the large ones are worth a sketch."""
+        if data.by:
+            return None
+        shares = quantiles.QUARTILES.values()
+        details = self._by_name(
+            quantiles.bracket_ends(value.cast("double"), shares) for value in self.values.values()
+        )
+        return TableRule(
+            name=self.name, grades=[], aggregate=F.lit(0), details=details, prepare=for_sketching
+        )
+
+    def scouted_hits(self, data: Dataset, gathered: DataFrame) -> DataFrame:
+        ends = gathered.select(F.explode(F.from_json("details", "map<string, array<double>>")))
+        # Spark does not take two copies of an unpivot for the same, and would scan for each.
+        values = self._by_name(value.cast("double") for value in self.values.values())
+        cells = data.rows.select(*data.row_key, F.explode(values).alias("column_name", "value"))
+        outliers = quantiles.outlying_cells_by_brackets(cells, ends, self.factor, self.min_values)
+        return outliers.select(data.row_key).distinct()
+
+    def _by_name(self, values: Iterable[Column]) -> Column:
+        return F.map_from_arrays(literal(list(self.values), "array<string>"), F.array(*values))
+
     @classmethod
     def hits(cls, data: Dataset, rules: Mapping[int, "OutlierRule"]) -> DataFrame:
         [(number, rule)] = rules.items()
         cells = cells_of(data.rows, rule.values, data.row_key)
-        outliers = outlying_cells(cells, data.by, rule.factor, rule.min_values)
+        outliers = quantiles.outlying_cells(cells, data.by, rule.factor, rule.min_values)
         return outliers.select(data.row_key).distinct().withColumn("rule_no", F.lit(number))
 
 

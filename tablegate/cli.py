@@ -10,13 +10,12 @@ from pyspark.sql import SparkSession
 from tablegate import __version__, queries
 from tablegate.checks import STANDARD_CHECKS
 from tablegate.checks.dataset import Dataset
-from tablegate.checks.rules import SEVERITIES
 from tablegate.plans import release
 from tablegate.plans.deliveries import validate_strictly
 from tablegate.plans.suite import Suite
 from tablegate.reports.document import RunReport
 from tablegate.reports.stored import CHANNEL_LISTS
-from tablegate.rulebook import Rulebook
+from tablegate.rulebook import SEVERITIES, Rulebook
 from tablegate.session import get_session
 from tablegate.sources.store import ReplacedTable
 from tablegate.sources.tables import ReadOptions

@@ -4,7 +4,7 @@ import json
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -51,6 +51,14 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def unpruned(rows: DataFrame) -> DataFrame:
+    """The rows for several readers within one plan, who then share the shuffle that made them.
+
+    Otherwise each reader's columns and filters would be pushed down, into a scan of its own.
+    """
+    return rows.select(F.inline(F.array(F.struct(*map(quoted, rows.columns)))))
+
+
 def unfused(value: Column) -> Column:
     """A value that keeps the select which holds it out of whole-stage code generation.
 

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablegate.functions.columns import quoted, unpruned
 from tablegate.functions.numbers import nan_as_null
 from tablegate.operators.ordering import total, with_folds
 from tablegate.operators.skew import attach, hottest
@@ -38,10 +39,23 @@ def exact_quantiles(
     keys = [*by, "column_name"]
     values = cells.where(nan_as_null("value").isNotNull()).select(*keys, "value")
     bracketed = values.join(_brackets(values, by, probabilities.values()), keys, "left")
-    ends = [F.get("_ends", i) for i in range(2 * len(probabilities))]
-    brackets = list(zip(ends[::2], ends[1::2]))
-    moved = bracketed.withColumn("value", _onto_brackets(brackets))
-    if 2 * _MARGIN * len(brackets) * shuffle_width(cells.sparkSession) > 1:
+    brackets = _paired([F.get("_ends", i) for i in range(2 * len(probabilities))])
+    moved = bracketed.withColumns({"value": _onto_brackets(brackets), "count": F.lit(1)})
+    return _quantiles(moved, keys, brackets, probabilities)
+
+
+def bracket_ends(value: Column, probabilities: Iterable[float]) -> Column:
+    """The aggregate for a value below and one above each quantile in turn; null for few values."""
+    ends = [min(max(p + d, 0.0), 1.0) for p in sorted(probabilities) for d in (-_MARGIN, _MARGIN)]
+    given = nan_as_null(value)
+    return F.when(F.count(given) >= _SKETCH_FROM, F.percentile_approx(given, ends, _ACCURACY))
+
+
+def _quantiles(
+    moved: DataFrame, keys: Sequence[str], brackets: _Brackets, probabilities: Mapping[str, float]
+) -> DataFrame:
+    """The quantiles of values that lie on or in their brackets, each ``count`` times."""
+    if 2 * _MARGIN * len(brackets) * shuffle_width(moved.sparkSession) > 1:
         ranked = _ranked_in_slabs(moved, keys, brackets)
     else:
         ranked = _ranked(moved, keys)
@@ -50,18 +64,21 @@ def exact_quantiles(
 
 
 def _brackets(values: DataFrame, by: Sequence[str], probabilities: Iterable[float]) -> DataFrame:
-    """For the large groups ``_ends``: a value below and one above each quantile, in turn."""
+    """The ``bracket_ends`` of the large groups, as ``_ends``."""
     keys = [*by, "column_name"]
     if by:
         # Counting first is much cheaper than a sketch for each of millions of small groups.
         large = hottest(values.groupBy(keys).count(), F.col("count"), _SKETCH_FROM)
         values = values.join(large, keys, "left_semi")
-    ends = [min(max(p + d, 0.0), 1.0) for p in sorted(probabilities) for d in (-_MARGIN, _MARGIN)]
-    sketch = F.percentile_approx("value", ends, _ACCURACY).alias("_ends")
+    sketch = bracket_ends(F.col("value"), probabilities).alias("_ends")
     sketches = for_sketching(values).groupBy(keys).agg(F.count("*").alias("_n"), sketch)
     return hottest(sketches, F.col("_n"), _SKETCH_FROM)
 
 
+def _paired(ends: Sequence[Column]) -> _Brackets:
+    return list(zip(ends[::2], ends[1::2]))
+
+
 def _onto_brackets(brackets: _Brackets) -> Column:
     """The value, or the end of the last bracket below it. ``least`` passes over null ends."""
     value, (low, high) = F.col("value"), brackets[0]
@@ -79,7 +96,7 @@ def _ranked(values: DataFrame, keys: Sequence[str]) -> DataFrame:
         "_up_to": F.sum("count").over(ascending.rowsBetween(start, Window.currentRow)),
         "n_values": F.sum("count").over(ascending.rowsBetween(start, end)),
     }
-    return values.groupBy(*keys, "value").count().withColumns(ranks)
+    return values.groupBy(*keys, "value").agg(F.sum("count").alias("count")).withColumns(ranks)
 
 
 def _ranked_in_slabs(values: DataFrame, keys: Sequence[str], brackets: _Brackets) -> DataFrame:
@@ -92,7 +109,8 @@ def _ranked_in_slabs(values: DataFrame, keys: Sequence[str], brackets: _Brackets
         return F.zeroifnull(F.floor(share * _SLABS_PER_BRACKET))
 
     slab = sum(slabs_passed(*bracket) for bracket in brackets).alias("slab")
-    counts, n = values.groupBy(*keys, slab, "value").count(), total(F.col("count"))
+    counts = values.groupBy(*keys, slab, "value").agg(F.sum("count").alias("count"))
+    n = total(F.col("count"))
     ranked = with_folds(counts, keys, ["value"], before={"_below": n}, overall={"n_values": n})
     return ranked.withColumn("_up_to", F.col("_below") + F.col("count"))
 
@@ -133,6 +151,37 @@ def outlying_cells(
     return cells.join(F.broadcast(fences), keys).where(_is_outside())
 
 
+def outlying_cells_by_brackets(
+    cells: DataFrame, ends: DataFrame, factor: float = 3.0, min_values: int = 10
+) -> DataFrame:
+    """The distinct ``outlying_cells`` of a single table, in one scan.
+
+    ``ends`` has each column_name and the ``bracket_ends`` of its ``QUARTILES``, which some other
+    scan has gathered. They bound the fences from within, so the pass that ranks the values near the
+    quartiles can set aside all that may be outliers, for the exact fences to judge.
+    """
+    names = ["_low_q1", "_high_q1", "_low_q3", "_high_q3"]
+    brackets = _paired(list(map(F.col, names)))
+    (_, highest_q1), (lowest_q3, _) = brackets
+    reach = (lowest_q3 - highest_q1) * factor
+    is_safe = F.col("value").between(*map(nan_as_null, (highest_q1 - reach, lowest_q3 + reach)))
+    suspect = F.when(~is_safe.eqNullSafe(True), F.struct(*map(quoted, cells.columns)))
+
+    listed = ends.toDF("column_name", "_ends")
+    flat = listed.select("column_name", *(F.get("_ends", i).alias(n) for i, n in enumerate(names)))
+    condensed = unpruned(
+        cells.where(nan_as_null("value").isNotNull())
+        .join(F.broadcast(flat), "column_name")
+        .withColumns({"_suspect": suspect, "value": _onto_brackets(brackets)})
+        .groupBy("column_name", *names, "value", "_suspect")
+        .count()
+    )
+    quartiles = _quantiles(condensed, ["column_name"], brackets, QUARTILES)
+    fences = with_fences(quartiles.where(F.col("n_values") >= min_values), factor).drop("q1", "q3")
+    suspects = condensed.select("_suspect.*")
+    return suspects.join(F.broadcast(fences), "column_name").where(_is_outside())
+
+
 def approximate_fences(cells: DataFrame, factor: float = 3.0, min_values: int = 10) -> DataFrame:
     """Per ``column_name`` the fences from sketched quartiles, and the exact count outside them."""
     sketch = F.percentile_approx("value", list(QUARTILES.values()), _ACCURACY)

@@ -1,13 +1,14 @@
 """Controlled vocabularies: what lies outside them, and what was probably meant."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.functions.columns import as_column, literal, lookup
+from tablegate.functions.columns import as_column, literal
 from tablegate.functions.text import folded, matches_at_start, trimmed
+from tablegate.operators.mappings import MappingTable
 from tablegate.operators.similarity import Measure, SequenceRatio, best_matches
 from tablegate.operators.skew import attach_in_place
 from tablegate.rulebook import Vocabulary
@@ -91,7 +92,7 @@ def suggestions(
 
 
 def with_canonical_value(
-    rows: DataFrame, vocabulary: Vocabulary, aliases: Mapping[str, str]
+    rows: DataFrame, vocabulary: Vocabulary, aliases: MappingTable
 ) -> DataFrame:
     """Add ``canonical`` (the trimmed value, or what its lower case is an alias of) and ``aliased``.
 
@@ -105,10 +106,10 @@ def with_canonical_value(
         .when(fits_pattern(canonical, vocabulary), "pattern")
         .otherwise("invalid")
     )
-    meant = lookup(aliases, F.lower(value))
+    rows, meant = aliases.with_value(rows, F.lower(value), "_meant"), F.col("_meant")
     rows = rows.withColumns({"canonical": F.coalesce(meant, value), "aliased": meant.isNotNull()})
     judged = looked_up(rows, canonical, vocabulary).withColumn("verdict", verdict)
-    return judged.drop(_mark(vocabulary))
+    return judged.drop("_meant", _mark(vocabulary))
 
 
 def _mark(vocabulary: Vocabulary) -> str:

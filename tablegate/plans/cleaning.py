@@ -1,12 +1,10 @@
 """Making a release fit for production: setting rows aside, repairing them and merging them."""
 
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate import register
-from tablegate.functions.columns import literal, lookup, names_where, unfused
+from tablegate.functions.columns import names_where, unfused
 from tablegate.functions.geo import Box
 from tablegate.functions.numbers import nan_as_null
 from tablegate.functions.text import (
@@ -19,9 +17,9 @@ from tablegate.functions.text import (
     without_white_space,
 )
 from tablegate.operators.keys import require_unique, with_survivor
+from tablegate.operators.mappings import MappingTable
 from tablegate.operators.territories import TerritoryMap
 from tablegate.rulebook import Rulebook
-from tablegate.session import one_row
 from tablegate.sources.store import ReplacedTable
 
 _PLACEHOLDER_PREFIX = "Not informed"
@@ -118,22 +116,24 @@ def with_agreeing_state(release: DataFrame, rulebook: Rulebook) -> DataFrame:
     Adds ``found_by`` (code, name or none) and ``changed``. The code decides if it is known; failing
     that, a name that fits exactly one state when case and accents are set aside.
     """
-    code = F.upper(trimmed("state_code"))
-    found = {
-        "_by_code": F.when(code.isin(list(rulebook.state_names)), code),
-        "_by_name": lookup(_states_by_folded_name(release, rulebook), folded("state_name")),
-    }
-    state = F.coalesce(*found)
+    code, names = F.upper(trimmed("state_code")), rulebook.state_names
+    state = F.coalesce("_by_code", "_by_name")
+    looked_up = (
+        release.withColumn("_by_code", F.when(names.has_key(code), code))
+        .transform(_states_by_folded_name(names).with_value, folded("state_name"), "_by_name")
+        .transform(names.with_value, state, "_name")
+        .transform(rulebook.state_regions.with_value, state, "_region")
+    )
     proper = {
         "state_code": F.coalesce(state, "state_code"),
-        "state_name": F.coalesce(lookup(rulebook.proper_state_names, state), "state_name"),
-        "region_name": F.coalesce(lookup(rulebook.state_regions, state), "region_name"),
+        "state_name": F.coalesce("_name", "state_name"),
+        "region_name": F.coalesce("_region", "region_name"),
     }
     marks = {
         "found_by": F.expr("nvl2(_by_code, 'code', nvl2(_by_name, 'name', 'none'))"),
         "changed": F.array(*proper.values()) != F.array(*proper),
     }
-    return release.withColumns(found).withColumns(proper | marks).drop(*found)
+    return looked_up.withColumns(proper | marks).drop("_by_code", "_by_name", "_name", "_region")
 
 
 def states_by_location(
@@ -145,7 +145,7 @@ def states_by_location(
     alone, and the agreement on the rows that are new since then is stored as a measure of it.
     """
     code = trimmed("state_code")
-    stated = F.when(code.isin(list(rulebook.state_names)), code)
+    stated = F.when(rulebook.state_names.has_key(code), code)
     prior, current = (release.withColumn("stated_code", stated) for release in (prior, current))
     territories = TerritoryMap.learn(prior, "stated_code", rulebook.settings.box)
     predictions = territories.predict(current, "predicted_code").selectExpr(
@@ -158,15 +158,8 @@ def states_by_location(
     return predictions
 
 
-def _states_by_folded_name(release: DataFrame, rulebook: Rulebook) -> dict[str, str]:
-    """Folded by Spark, so that these names and the rows' follow the same Unicode tables."""
-    names = literal(rulebook.state_names, "map<string, array<string>>")
-    spellings = (
-        one_row(release.sparkSession)
-        .select(F.explode(names).alias("code", "names"))
-        .select("code", F.explode("names").alias("name"))
-    )
-    codes = defaultdict(set)
-    for code, form in spellings.select("code", folded("name")).collect():
-        codes[form].add(code)
-    return {form: found.pop() for form, found in codes.items() if len(found) == 1}
+def _states_by_folded_name(names: MappingTable) -> MappingTable:
+    """The state of each name that fits only one, when case and accents are set aside."""
+    forms = names.pairs.select(folded("value").alias("form"), "key")
+    only_state = F.expr("if(min(key) = max(key), min(key), NULL) AS state")
+    return MappingTable.of(forms.groupBy("form").agg(only_state), "form", "state")

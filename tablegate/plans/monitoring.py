@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate import register
-from tablegate.functions.columns import literal, lookup, names_where
+from tablegate.functions.columns import literal, names_where
 from tablegate.functions.text import trimmed
 from tablegate.rulebook import Rulebook
 from tablegate.sources.store import AppendedTable
@@ -24,11 +24,11 @@ def scorecard(release: DataFrame, rulebook: Rulebook) -> DataFrame:
         .groupBy(state.alias("state"))
         .agg(*register.failure_counts(), F.count_if(~register.any_failure()).alias("n_clean"))
     )
-    region = F.coalesce(lookup(rulebook.state_regions, "state"), F.lit("unknown"))
     areas = F.expr("explode(map('state', state, 'region', region, 'all', 'all')) AS (scope, area)")
     counts = [name for name in per_state.columns if name not in ("state", "n_clean")]
     return (
-        per_state.withColumn("region", region)
+        rulebook.state_regions.with_value(per_state, "state", "region")
+        .fillna({"region": "unknown"})
         .select("*", areas)
         .groupBy("scope", "area")
         .agg(

@@ -16,9 +16,9 @@ from tablegate.functions.text import is_blank
 from tablegate.operators.ranking import repeatable_sample
 from tablegate.plans import drafting, release
 from tablegate.plans.declared_rules import apply_field_rules
-from tablegate.plans.suite import Suite
+from tablegate.plans.suite import FAILED_CHECK, Suite
 from tablegate.queries.tables import Tables
-from tablegate.reports.evidence import evidence
+from tablegate.reports.evidence import coordinate_evidence, cross_field_results, evidence
 from tablegate.reports.stored import flat_findings, parse_reports, read_report_files
 from tablegate.rulebook import Rulebook
 from tablegate.sources import files
@@ -74,6 +74,29 @@ def explain_release_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence(_reported(spark, data_dir, output_folder(spark, "explain_release_findings")))
 
 
+def explain_coordinate_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the written report: sample rows, gaps per axis and repeated points in their order."""
+    tables = Tables(spark, data_dir, light=True)
+    suite = Suite(tables.rulebook).only("geospatial")
+    report = release.validate(Dataset(tables.release), suite, tables.path("facilities"))
+    folder = release.write_reports(spark, report, output_folder(spark, "coordinate_findings"))
+    return coordinate_evidence(read_report_files(spark, folder))
+
+
+def validate_cross_field_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The release under a manifest of two-column rules, some mapped by the whole prior release."""
+    tables, output = Tables(spark, data_dir, light=True), output_folder(spark, "cross_field_rules")
+    path = f"{output}/{files.unique_name('manifest')}.json"
+    files.write_text(spark, path, json.dumps(_cross_field_manifest(tables), indent=2))
+    rulebook, data = Rulebook.from_manifest(spark, path), Dataset(tables.release)
+    report = release.validate(data, Suite(rulebook).only("coherence"), tables.path("facilities"))
+    written = read_report_files(spark, release.write_reports(spark, report, output))
+    for finding in report.findings("error"):
+        if finding["rule"] == FAILED_CHECK:
+            raise ValueError(f"no rule of {path} has a result, as {finding['message']}")
+    return cross_field_results(written, rulebook.settings.cross_fields, data)
+
+
 def validate_command_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call the ``gate`` command in four ways, as a scheduler would, and return what each found."""
     tables = Tables(spark, data_dir, light=True)
@@ -237,6 +260,31 @@ def _check(spark: SparkSession, data_dir: str, name: str, samples: bool = True)
     return Suite(tables.rulebook).only(name).findings(Dataset(tables.release), samples)
 
 
+def _cross_field_manifest(tables: Tables) -> dict:
+    """Coordinates come in pairs, and codes, names and towns stay together as they were before."""
+
+    def rule(name: str, kind: str, first: str, second: str, severity: str, **options) -> dict:
+        return dict(name=name, kind=kind, columns=[first, second], severity=severity, **options)
+
+    def mapping(table: str, key: str, value: str, **options) -> dict:
+        return dict(path=tables.path(table), key=key, value=value, **options)
+
+    names = mapping("state_names", "state_code", "accepted_names")
+    states = mapping("facilities_prior", "town", "state_code")
+    towns = mapping("facilities_prior", "unit_code", "town", order="row_id", latest_only=True)
+    known_codes = {"key_pattern": "[0-9]{7}", "unknown_keys_pass": True}
+    rules = [
+        rule("lat_lon_pair", "required_if", "lat", "lon", "BLOCKER"),
+        rule("lon_lat_pair", "required_if", "lon", "lat", "BLOCKER"),
+        rule("postal_pair", "required_if", "address", "postal_code", "MAJOR"),
+        rule("service_counts", "list_lengths", "services", "service_abbrs", "MINOR", tolerance=1),
+        rule("code_name", "mapping", "state_code", "state_name", "MAJOR", mapping=names),
+        rule("town_state", "mapping", "town", "state_code", "INFO", mapping=states),
+        rule("code_town", "mapping", "unit_code", "town", "MINOR", mapping=towns, **known_codes),
+    ]
+    return {"settings": {"state_code_column": None, "list_columns": None, "cross_fields": rules}}
+
+
 def _reported(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Validate the release against the prior one's pin, and read the JSON report back."""
     tables = Tables(spark, data_dir, light=True)

@@ -75,10 +75,9 @@ def admission_failures(
 
     A row needs a valid code, a known state and a point inside the national box.
     """
-    known_state = trimmed("state_code").isin(list(rulebook.state_names))
     return {
         "code": valid_code().isNull(),
-        "state": ~known_state.eqNullSafe(True),
+        "state": ~rulebook.state_names.has_key(trimmed("state_code")),
         "location": ~rulebook.settings.box.holds(lat, lon).eqNullSafe(True),
     }
 

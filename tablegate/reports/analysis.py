@@ -6,10 +6,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.checks.rules import SEVERITIES
 from tablegate.functions.columns import lookup
 from tablegate.operators.ordering import lowest, with_folds, with_slabs
 from tablegate.reports.stored import all_findings, check_outcomes, check_results
+from tablegate.rulebook import SEVERITIES
 from tablegate.sources.workspace import materialize
 
 

@@ -8,8 +8,8 @@ from datetime import datetime
 
 from pyspark.sql import Row
 
-from tablegate.checks.rules import SEVERITIES
 from tablegate.reports.stored import CHANNEL_LISTS
+from tablegate.rulebook import SEVERITIES
 
 
 def result_of(check: str, findings: Sequence[Row]) -> dict:

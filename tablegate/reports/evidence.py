@@ -1,9 +1,16 @@
 """What a report's findings expected and what they found, as a table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.checks.dataset import Dataset
+from tablegate.checks.rules import Grade
+from tablegate.functions.columns import literal
 from tablegate.reports.stored import flat_findings, parse_reports
+from tablegate.rulebook import CrossFieldRule
+from tablegate.session import one_row
 
 _DETAILS = """
     first_values array<string>, changed_columns array<string>,
@@ -11,6 +18,11 @@ _DETAILS = """
     top_keys array<struct<key: array<string>, n: bigint>>,
     n_lat_outside bigint, first_lats array<double>, n_lon_outside bigint, first_lons array<double>
 """
+_COORDINATE_DETAILS = """
+    n_without_lat bigint, n_without_lon bigint, missing_percent double,
+    n_repeated_keys bigint, first_keys array<struct<key: array<string>, n: bigint>>
+"""
+_DECLARED = "array<struct<rule_name: string, channel: string, severity: string, ran: boolean>>"
 _LISTS = dict(expected="string", found="string", found_counts="bigint", found_numbers="double")
 _PAIRS_SHOWN = 10
 
@@ -52,6 +64,65 @@ def evidence(reports: DataFrame) -> DataFrame:
     return findings.select("rule_name", F.inline(rows)).where("n > 0")
 
 
+def coordinate_evidence(reports: DataFrame) -> DataFrame:
+    """One row for each finding on coordinates, with its n and its sample_ids.
+
+    Missing coordinates are counted for each axis. Of the repeated points come their number, and
+    the first few from south to north with their rows.
+    """
+    findings = _findings_of(reports, "geospatial").where("n > 0")
+    return findings.withColumn("d", F.from_json("details", _COORDINATE_DETAILS)).selectExpr(
+        "rule_name",
+        "n",
+        "sample_ids",
+        "d.n_without_lat AS n_missing_lat",
+        "d.n_without_lon AS n_missing_lon",
+        "d.missing_percent",
+        "d.n_repeated_keys AS n_locations",
+        "transform(d.first_keys, point -> double(point.key[0])) AS point_lats",
+        "transform(d.first_keys, point -> double(point.key[1])) AS point_lons",
+        "d.first_keys.n AS point_counts",
+    )
+
+
+def cross_field_results(
+    report: DataFrame, rules: Sequence[CrossFieldRule], data: Dataset
+) -> DataFrame:
+    """What the report on a dataset says of each declared rule, including those that it leaves out.
+
+    The ``status`` is fired, clean, or skipped if the dataset lacks one of the rule's columns.
+    """
+    declared = [
+        {
+            "rule_name": rule.name,
+            "channel": Grade.of(rule.severity).channel,
+            "severity": rule.severity,
+            "ran": data.has(*rule.columns),
+        }
+        for rule in rules
+    ]
+    listed = one_row(report.sparkSession).select(F.inline(literal(declared, _DECLARED)))
+    return listed.join(_findings_of(report, "coherence"), "rule_name", "left").selectExpr(
+        "rule_name",
+        "CASE WHEN NOT ran THEN 'skipped' WHEN n > 0 THEN 'fired' ELSE 'clean' END AS status",
+        "channel",
+        "severity",
+        "zeroifnull(n) AS n",
+        "coalesce(sample_ids, array()) AS sample_ids",
+    )
+
+
+def _findings_of(reports: DataFrame, check: str) -> DataFrame:
+    members = ["rule", "count", "row_indices", "details"]
+    findings = flat_findings(parse_reports(reports, members), [])
+    return findings.where(F.col("check_name") == check).selectExpr(
+        "rule AS rule_name",
+        "bigint(count) AS n",
+        "cast(row_indices AS array<bigint>) AS sample_ids",
+        "details",
+    )
+
+
 def _rows(column: str = "subject", n: str = "n_rows", **lists: str) -> str:
     """SQL for an array of one row of evidence, in which the lists that are not given are empty."""
     lists = {"expected": "wanted"} | lists

@@ -9,13 +9,19 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablegate.functions.columns import literal
 from tablegate.functions.geo import Box
+from tablegate.operators.mappings import MappingTable
+from tablegate.session import one_row
 from tablegate.sources import files
 
 # A vocabulary of up to this many entries becomes a constant of the plan. A longer one is joined,
 # with the same result.
 INLINE_ENTRIES = 1_000
 
+SEVERITIES = ("BLOCKER", "MAJOR", "MINOR", "INFO")
+CROSS_FIELD_KINDS = ("required_if", "list_lengths", "mapping")
+
 RULE_TABLES = {
     "column_specs": (
         "column_name string, expected_type string, is_required boolean, aliases array<string>"
@@ -33,6 +39,13 @@ RULE_TABLES = {
     "serum_aliases": "long_name string, serum_type string",
 }
 
+# The rule tables that may be of any size, with the columns of their keys, values and order.
+_MAPPINGS = {
+    "state_names": ("state_code", "accepted_names"),
+    "region_states": ("region_name", "state_codes", "list_no"),
+    "serum_aliases": ("long_name", "serum_type"),
+}
+
 
 @dataclass(frozen=True)
 class ColumnSpec:
@@ -85,6 +98,85 @@ class Vocabulary:
     entries: DataFrame | None = field(default=None, compare=False)
 
 
+@dataclass(frozen=True)
+class MappingSource:
+    """Where a manifest's mapping comes from: two columns of a Parquet table, or ``entries``.
+
+    Either column may hold lists, and so may the entries' values. ``inverted`` maps the values to
+    their keys. With ``latest_only`` a key keeps just one value: that of its last row by the column
+    ``order``, or of its last entry.
+    """
+
+    path: str | None = None
+    key: str = "key"
+    value: str = "value"
+    order: str | None = None
+    entries: Mapping[str, str | Sequence[str]] | None = None
+    inverted: bool = False
+    latest_only: bool = False
+
+    def __post_init__(self):
+        if (self.path is None) == (self.entries is None):
+            raise ValueError("a mapping has either a path or entries")
+        if self.path and self.latest_only and not self.order:
+            raise ValueError(f"the latest rows of {self.path} need a column that gives their order")
+
+    def open(self, spark: SparkSession) -> MappingTable:
+        if self.path:
+            table = MappingTable.of(spark.read.parquet(self.path), self.key, self.value, self.order)
+        else:
+            rows = [
+                {"key": key, "value": own if isinstance(own, list | tuple) else [own]}
+                for key, own in self.entries.items()
+            ]
+            table = _listed_mapping(spark, rows, "key string, value array<string>", "key", "value")
+        table = table.inverted() if self.inverted else table
+        return table.leading() if self.latest_only else table
+
+
+@dataclass(frozen=True)
+class CrossFieldRule:
+    """A rule on two ``columns`` of each row, in which null and NaN are missing. Its kind is one of:
+
+    - ``required_if``: a row that has the first needs the second.
+    - ``list_lengths``: the numbers of items in both differ by at most the ``tolerance``.
+    - ``mapping``: the ``mapping`` pairs the first with the second. Keys that do not wholly match a
+      given ``key_pattern`` pass, and so may those for which the mapping has no value.
+
+    The last two pass the rows that miss either value. ``{n}`` in a message counts the broken rows.
+    """
+
+    name: str
+    kind: str
+    columns: Sequence[str]
+    severity: str = "MAJOR"
+    message: str | None = None
+    separator: str = ","
+    tolerance: int = 0
+    mapping: MappingSource | MappingTable | None = None
+    key_pattern: str | None = None
+    unknown_keys_pass: bool = False
+
+    def __post_init__(self):
+        mistakes = {
+            f"a kind among {', '.join(CROSS_FIELD_KINDS)}": self.kind not in CROSS_FIELD_KINDS,
+            f"a severity among {', '.join(SEVERITIES)}": self.severity not in SEVERITIES,
+            "two columns": isinstance(self.columns, str) or len(self.columns) != 2,
+            "a mapping just if of that kind": (self.kind == "mapping") == (self.mapping is None),
+        }
+        if wanted := [text for text, is_made in mistakes.items() if is_made]:
+            raise ValueError(f"the cross-field rule {self.name} needs {wanted[0]}")
+
+    @classmethod
+    def from_dict(cls, values: Mapping[str, Any]) -> "CrossFieldRule":
+        source = values.get("mapping")
+        return cls(**{**values, "mapping": None if source is None else MappingSource(**source)})
+
+    def mapping_table(self, spark: SparkSession) -> MappingTable:
+        """A source is opened anew each time, so every run sees its table as it is then."""
+        return self.mapping.open(spark) if isinstance(self.mapping, MappingSource) else self.mapping
+
+
 @dataclass(frozen=True)
 class Pin:
     """What a release is expected to equal. A part left at None is not compared."""
@@ -122,12 +214,14 @@ class Settings:
     )
     missing_severities: Mapping[str, str] = field(default_factory=dict)
 
-    state_code_column: str = "state_code"
-    state_name_column: str = "state_name"
-    region_column: str = "region_name"
-    list_columns: Sequence[str] = ("services", "service_abbrs")
+    # The columns of the standard rules on coherence, which None turns off, and further such rules.
+    state_code_column: str | None = "state_code"
+    state_name_column: str | None = "state_name"
+    region_column: str | None = "region_name"
+    list_columns: Sequence[str] | None = ("services", "service_abbrs")
     list_separator: str = ","
     list_tolerance: int = 0
+    cross_fields: Sequence[CrossFieldRule] = ()
 
     # The latitude and the longitude, if they go by unusual names.
     coordinate_columns: Sequence[str] | None = None
@@ -151,6 +245,11 @@ class Settings:
     disabled_checks: Sequence[str] = ()
     severity_overrides: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self):
+        names = [rule.name.lower() for rule in self.cross_fields]
+        if repeated := [name for name in names if names.count(name) > 1]:
+            raise ValueError(f"several cross-field rules are named {repeated[0]}")
+
     @classmethod
     def from_dict(cls, values: Mapping[str, Any]) -> "Settings":
         """Settings from plain data. An unknown key is an error and is never silently ignored."""
@@ -158,6 +257,7 @@ class Settings:
             "box": lambda box: Box(**box),
             "pin": lambda pin: Pin(**pin),
             "formats": lambda rules: [FieldRule(**rule) for rule in rules],
+            "cross_fields": lambda rules: list(map(CrossFieldRule.from_dict, rules)),
         }
         try:
             return cls(**{k: nested[k](v) if k in nested else v for k, v in values.items()})
@@ -167,9 +267,12 @@ class Settings:
 
 @dataclass(frozen=True)
 class Rulebook:
-    """The rule tables, each read when it is first needed, and the settings."""
+    """The rule tables, each read when it is first needed, and the settings.
+
+    The tables with a row for each column are fetched. The mappings stay tables.
+    """
 
-    load: Callable[[str], Sequence[Mapping[str, Any]]]
+    load: Callable[[str], Sequence[Mapping[str, Any]] | MappingTable]
     settings: Settings = field(default_factory=Settings)
 
     @classmethod
@@ -177,15 +280,25 @@ class Rulebook:
         """A rulebook from lists of dicts, named like ``RULE_TABLES``; other tables are empty."""
         if unknown := sorted(tables.keys() - RULE_TABLES.keys()):
             raise ValueError(f"unknown rule tables: {', '.join(unknown)}")
-        return cls(lambda name: tables.get(name, ()), settings or Settings())
+
+        @cache
+        def load(name: str) -> Sequence[Mapping] | MappingTable:
+            rows = tables.get(name, ())
+            if name not in _MAPPINGS:
+                return rows
+            return _listed_mapping(SparkSession.active(), rows, RULE_TABLES[name], *_MAPPINGS[name])
+
+        return cls(load, settings or Settings())
 
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str) -> "Rulebook":
         """A rulebook from a folder with one ``<name>.parquet`` for each of ``RULE_TABLES``."""
 
         @cache
-        def load(name: str) -> list[dict]:
+        def load(name: str) -> list[dict] | MappingTable:
             table = spark.read.schema(RULE_TABLES[name]).parquet(f"{folder}/{name}.parquet")
+            if name in _MAPPINGS:
+                return MappingTable.of(table, *_MAPPINGS[name])
             if name == "vocabularies":
                 return _load_vocabularies(table)
             return [row.asDict() for row in table.collect()]
@@ -227,25 +340,19 @@ class Rulebook:
         return [Vocabulary(**row) for row in self._rows("vocabularies")]
 
     @property
-    def state_names(self) -> dict[str, list[str]]:
-        """The accepted spellings of each state code, the proper one first."""
-        rows = self._rows("state_names")
-        return {row["state_code"]: row.get("accepted_names", []) for row in rows}
+    def state_names(self) -> MappingTable:
+        """The accepted spellings of each state code, of which the proper one leads."""
+        return self.load("state_names")
 
     @property
-    def proper_state_names(self) -> dict[str, str]:
-        return {code: names[0] for code, names in self.state_names.items() if names}
-
-    @property
-    def state_regions(self) -> dict[str, str]:
+    def state_regions(self) -> MappingTable:
         """The region of each state code; of several listings the last one counts."""
-        rows = sorted(self._rows("region_states"), key=lambda row: row.get("list_no", 0))
-        return {code: row["region_name"] for row in rows for code in row.get("state_codes", ())}
+        return self.load("region_states").inverted().leading()
 
     @property
-    def serum_aliases(self) -> dict[str, str]:
+    def serum_aliases(self) -> MappingTable:
         """The serum code that each lower-case long name stands for."""
-        return {row["long_name"]: row["serum_type"] for row in self._rows("serum_aliases")}
+        return self.load("serum_aliases")
 
     def _rows(self, name: str) -> list[dict]:
         """The rows without null members and null list entries, so that defaults apply."""
@@ -259,6 +366,15 @@ class Rulebook:
         ]
 
 
+def _listed_mapping(
+    spark: SparkSession, rows: Sequence[Mapping], schema: str, key: str, value: str, *order: str
+) -> MappingTable:
+    """A mapping that is spelled out. Rows that no ``order`` tells apart rank as they are listed."""
+    listed = one_row(spark).select(F.posexplode(literal(list(rows), f"array<struct<{schema}>>")))
+    listing = F.struct(*(F.zeroifnull(f"col.{name}") for name in order), "pos").alias("listing")
+    return MappingTable.of(listed.select("col.*", listing), key, value, "listing")
+
+
 def _load_vocabularies(table: DataFrame) -> list[dict]:
     """A long list stays in its table, and only its beginning is fetched."""
     beginning = F.slice(F.array_compact("allowed"), 1, INLINE_ENTRIES + 1)

@@ -134,7 +134,7 @@ class TestSettings:
         manifest = {"rule_tables": odd_dir, "vocabularies": [], "settings": {"list_tolerance": 2}}
         rulebook = Rulebook.from_dict(spark, manifest)
         assert (rulebook.vocabularies, rulebook.settings.list_tolerance) == ([], 2)
-        assert rulebook.state_names == odd.rulebook.state_names
+        assert_same_rows(rulebook.state_names.pairs, odd.rulebook.state_names.pairs.collect())
 
     def test_mistakes_are_refused(self):
         with pytest.raises(ValueError, match="max_mising"):
@@ -242,10 +242,11 @@ class TestDetails:
     def test_the_most_repeated_keys_by_count_and_then_by_first_row(self, details):
         top_keys = [{"key": ["9"], "n": 3}, {"key": ["7"], "n": 2}, {"key": ["5"], "n": 2}]
         assert details["key_repeated"] == {"n_repeated_keys": 3, "top_keys": top_keys}
-        assert details["repeated_points"]["top_keys"] == [{"key": ["-10.5", "-50.5"], "n": 2}]
+        assert details["repeated_points"]["first_keys"] == [{"key": ["-10.5", "-50.5"], "n": 2}]
 
     def test_which_coordinate_is_at_fault(self, details):
-        assert details["missing_coordinates"] == {"n_without_lat": 2, "n_without_lon": 1}
+        gaps = {"n_without_lat": 2, "n_without_lon": 1, "missing_percent": 100 * 3 / 16}
+        assert details["missing_coordinates"] == gaps
         assert details["out_of_bounds"] == {
             "n_lat_outside": 2,
             "first_lats": [80.5, 80.5],
