@@ -66,8 +66,8 @@ def candidate_groups(sets: DataFrame, forest: Forest) -> DataFrame:
     """(group, ref) for sets (ref, tokens, planes), such that similar sets share a group.
 
     No pairs are made. Each level of all trees is a count and a join of (node, ref) rows, in which
-    the members of a large node are scattered. A large node becomes a group as it is if branching
-    cannot shrink it, because it is one family of near copies, or if it is at the last level.
+    the members of a large node are scattered. A large node becomes a group as it is if minwise
+    tokens hardly shrink it, or if it is at the last level; ``rare_tokens`` branches those further.
     """
     roots = F.sequence(F.lit(1).cast("bigint"), F.lit(forest.n_trees))
     active, leaves, groups = sets.select("ref", "tokens", "planes", roots.alias("nodes")), [], []
@@ -86,6 +86,17 @@ def candidate_groups(sets: DataFrame, forest: Forest) -> DataFrame:
     return _merge_overlapping(reduce(DataFrame.union, groups))
 
 
+def merge_alike(members: DataFrame) -> DataFrame:
+    """Join each group (group, ref) to a lower one that holds most of its members, if there is one.
+
+    That spares the comparisons which both would make, and never chains small groups together.
+    """
+    members, lowest = _with_lowest_group(members)
+    votes = lowest.groupBy("group", "lowest").count()
+    into = F.expr("if(2 * max(count) > sum(count), max_by(lowest, count), group) AS into")
+    return _moved(members, votes.groupBy("group").agg(into, F.sum("count").alias("size")))
+
+
 def _binomial(chance: float) -> np.ndarray:
     """The probability that 0, 1, 2 ... of the tokens do what each does with this chance."""
     counts = np.arange(N_TOKENS + 1)
@@ -166,8 +177,17 @@ def _merge_overlapping(members: DataFrame) -> DataFrame:
 
     Every tree finds parts of the same family, whose texts would otherwise be fetched for each.
     """
-    members = materialize(members.repartition("ref").distinct())
-    lowest = members.withColumn("lowest", F.min("group").over(Window.partitionBy("ref")))
+    members, lowest = _with_lowest_group(members)
     merged = lowest.groupBy("group").agg(F.min("lowest").alias("into"), F.count("*").alias("size"))
+    return _moved(members, merged)
+
+
+def _with_lowest_group(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct members, and the same with the ``lowest`` group that each is in."""
+    members = materialize(members.repartition("ref").distinct())
+    return members, members.withColumn("lowest", F.min("group").over(Window.partitionBy("ref")))
+
+
+def _moved(members: DataFrame, merged: DataFrame) -> DataFrame:
     moved = attach(members, materialize(merged), ["group"], "size")
     return moved.select(F.col("into").alias("group"), "ref").distinct()

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.kernels.graph import label_components
-from tablegate.llm import shingles
-from tablegate.llm.chosen_path import Forest, candidate_groups
+from tablegate.llm import rare_tokens, shingles
+from tablegate.llm.chosen_path import Forest, candidate_groups, merge_alike
 from tablegate.llm.frames import as_bytes, boxed, per_text, unboxed, with_fields
 from tablegate.operators.components import connected_components, with_component
 from tablegate.operators.ranking import first_rows
@@ -36,7 +36,7 @@ def duplicate_classes(
 
     A text with fewer words than a shingle is one shingle. A null or blank text has none and is
     linked to nothing, nor is a row without an id; such rows are kept. Rows that share an id are one
-    document, with the links of all its texts.
+    document, with the links of all its texts. No rows give none.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("ref"))
     sketch = per_text(partial(shingles.sketch, shingle_words), shingles.SKETCH)
@@ -50,8 +50,8 @@ def duplicate_classes(
     copied = sets.where("n_copies > 1").select("digest", "n_copies", "id_a")
     copies = attach(linkable.select("doc_id", "digest"), copied, ["digest"], "n_copies")
 
-    compare = partial(_link_within_tiles, Fraction(str(forest.threshold)), shingle_words)
-    links = _confirm(texts, materialize(candidate_groups(sets, forest)), compare)
+    groups = materialize(candidate_groups(sets, forest))
+    links = _confirm(texts, groups, Fraction(str(forest.threshold)), shingle_words)
     lowest = _lowest_reachable(links.union(copies.select("id_a", "doc_id")))
     # Rows without an id find no partner either way, but this spreads them over the tasks.
     rows = sketches.withColumn("id", F.coalesce("doc_id", "ref")).join(lowest, "id", "left")
@@ -72,22 +72,33 @@ def drop_near_duplicates(
     return unboxed(first_rows(kept, ["content"], 1, by=["key", "content"]))
 
 
-def _confirm(texts: DataFrame, groups: DataFrame, compare) -> DataFrame:
+def _confirm(
+    texts: DataFrame, groups: DataFrame, threshold: Fraction, shingle_words: int
+) -> DataFrame:
     """Enough exact links (id_a, id_b) to connect all that is similar within a group.
 
-    Most groups are a single block. The blocks of a larger one share a few members, which joins most
-    of a family of near copies in linear time. Only members left outside its largest component are
-    then compared with every block, since no other link can change the components.
+    Most groups are a single block. The members of those with more are grouped anew by their rarest
+    shingles, which leaves together only real families of near copies. The blocks of such a family
+    share its shortest member and a few others, which joins most of it in linear time. Only members
+    left outside its largest component are then compared with every block, since no other link can
+    change the components.
     """
+    compare = partial(_link_within_tiles, threshold, shingle_words)
     wanted = texts.join(groups, "ref", "left_semi")
-    weight = F.greatest(F.octet_length("text") / BLOCK_BYTES, F.lit(1 / BLOCK_DOCUMENTS))
-    texts = stage(first_rows(wanted, ["doc_id"], 1, by=["ref"]).withColumn("weight", weight))
-
-    members = groups.join(texts.select("ref", "doc_id", "weight"), "ref")
-    sizes = members.groupBy("group").agg(_n_blocks().alias("n_blocks"), F.count("*").alias("size"))
-    members = materialize(attach(members, materialize(sizes), ["group"], "size"))
-
-    is_shared = F.pmod(F.xxhash64("ref"), F.col("n_blocks") * round(1 / _SHARED)) == 0
+    weight = F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_DOCUMENTS))
+    distinct = first_rows(wanted, ["doc_id"], 1, by=["ref"])
+    measured = distinct.withColumn("n_bytes", F.octet_length("text"))
+    texts = stage(measured.withColumn("weight", weight))
+
+    members = _sized(groups, texts)
+    is_crowded = F.col("size") > BLOCK_DOCUMENTS
+    if not (crowded := members.where(is_crowded)).isEmpty():
+        own_texts = stage(texts.join(crowded, "ref", "left_semi"))
+        finer = merge_alike(rare_tokens.regrouped(own_texts, threshold, shingle_words))
+        members = members.where(~is_crowded).union(_sized(finer, own_texts).where("size > 1"))
+
+    is_drawn = F.pmod(F.xxhash64("ref"), F.col("n_blocks") * round(1 / _SHARED)) == 0
+    is_shared = is_drawn | (F.col("ref") == F.col("shortest"))
     blocks = F.when(is_shared, _every("n_blocks")).otherwise(F.array(_own("n_blocks")))
     links = compare(members.select("ref", "group", F.explode(blocks).alias("tile")), texts)
 
@@ -98,6 +109,17 @@ def _confirm(texts: DataFrame, groups: DataFrame, compare) -> DataFrame:
     return links.union(compare(_tiles_for_strays(labelled), texts))
 
 
+def _sized(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """The members with their doc_id and weight, and their group's n_blocks, size and shortest."""
+    members = groups.join(texts.select("ref", "doc_id", "n_bytes", "weight"), "ref")
+    sizes = members.groupBy("group").agg(
+        _n_blocks().alias("n_blocks"),
+        F.count("*").alias("size"),
+        F.min(F.struct("n_bytes", "ref"))["ref"].alias("shortest"),
+    )
+    return materialize(attach(members, materialize(sizes), ["group"], "size"))
+
+
 def _n_blocks() -> Column:
     # Decimals add up the same in any order.
     return F.ceil(F.sum(F.least("weight", F.lit(1)).cast("decimal(10, 9)"))).cast("bigint")

@@ -1,9 +1,11 @@
+import random
+from fractions import Fraction
 from itertools import combinations
 
 import duckdb
 import pytest
 
-from tablegate.llm import near_duplicates, queries, sql
+from tablegate.llm import near_duplicates, queries, rare_tokens, sql
 from tablegate.llm.chosen_path import Forest
 from tablegate.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from tests.llm.support import (
@@ -65,6 +67,31 @@ def test_crowded_nodes_and_groups_of_many_blocks_lose_no_link(spark, monkeypatch
     assert_same_rows(result, by_brute_force(rows))
 
 
+def test_rarest_shingles_keep_every_similar_pair_together(spark):
+    draw, vocabulary = random.Random(1), words(prose(14, 1))
+    sets = [set(draw.choices(vocabulary, range(1, 15), k=draw.randint(1, 12))) for _ in range(300)]
+    texts = documents(spark, enumerate(map(" ".join, sets))).withColumnRenamed("doc_id", "ref")
+    groups = [set() for _ in sets]
+    for group, ref in rare_tokens.regrouped(texts, Fraction(3, 4), shingle_words=1).collect():
+        groups[ref].add(group)
+    pairs = combinations(enumerate(sets), 2)
+    similar = [(i, j) for (i, a), (j, b) in pairs if 4 * len(a & b) >= 3 * len(a | b)]
+    assert len(similar) > 300 and all(groups[i] & groups[j] for i, j in similar)
+
+
+def test_pages_of_one_template_are_compared_only_with_their_near_copies(spark, monkeypatch):
+    def counted(threshold, shingle_words, tiles, texts):
+        sizes.extend(row["count"] for row in tiles.groupBy("group", "tile").count().collect())
+        return link_within_tiles(threshold, shingle_words, tiles, texts)
+
+    sizes, link_within_tiles = [], near_duplicates._link_within_tiles
+    monkeypatch.setattr(near_duplicates, "_link_within_tiles", counted)
+    pages = [f"{prose(75, 0)} {prose(25, n)}" for n in range(1, 1_201)]
+    rows = list(enumerate(pages + [reworded(pages[n], 1 + n % 3, n) for n in range(100)]))
+    assert_same_rows(duplicate_classes(documents(spark, rows)), by_brute_force(rows))
+    assert sum(sizes) <= 2 * 100 and max(sizes) == 2
+
+
 def test_awkward_rows(spark):
     rows = [*AWKWARD, (42, "ONE"), (21, prose(60, seed=14)), (None, prose(60, seed=12))]
     docs = cluttered(documents(spark, rows))
