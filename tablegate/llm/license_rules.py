@@ -2,31 +2,26 @@
 
 from typing import NamedTuple
 
-_UNDER = (
-    r"(?<!not )(?<!never )(?:licensed|released|distributed|available|published|provided|modify it)"
-    r" under (?:the terms of )?(?:the |an? )?"
+# Every pattern here is a regular expression over normalised text: lower case, "licence" spelt
+# "license", and one space for everything but letters and digits.
+
+# The words that open a grant, and those among them that leave no doubt that a licence follows.
+TAG = "spdx license identifier"
+CERTAIN_GRANT = f"licensed under|{TAG}"
+GRANT = (
+    f"{CERTAIN_GRANT}|subject to(?= the)"
+    "|(?:released|distributed|available|published|provided|offered|modify it) under"
 )
-_TAG = "spdx license identifier "
-_GRANT = f"(?:{_UNDER}|{_TAG})"
 
+# What takes back the grant that it precedes, and what ends the list of licences in a grant.
+DENIAL = (
+    "(?:not(?! only)|cannot|[a-z]{2,6}n t|never|no longer|neither|nor|formerly|previously)"
+    "(?: (?:be|been|being|to|yet|is|it|[a-z]+ly)){0,3}"
+)
+END_OF_GRANT = "(?<!must )not|rather than|instead of|unlike|(?:in)?compatible"
 
-def _gnu(name: str, short: str, version: str) -> str:
-    """A grant of a GNU licence, by its full or its short name."""
-    by = "(?: as published by the free software foundation)?(?: either)?"
-    named = f"(?:gnu )?(?:{name} license(?: {short})?|{short})"
-    return f"{_GRANT}{named}{by} ?(?:version |v ?)?{version}"
-
-
-def _creative_commons(*terms: str) -> str:
-    return f"{_GRANT}(?:cc|creative commons) " + " ".join(f"(?:{term})" for term in terms)
-
-
-_BY, _NC = "by|attribution", "nc|non ?commercial"
-_SA, _ND = "sa|share ?alike", "nd|no ?deriv(?:ative)?s"
-
-# Each identifier with the wording that marks its sentence, as a regular expression over normalised
-# text: lower case, "licence" spelt "license", and one space for everything but letters and digits.
-# Of two wordings that start at the same word, the first listed counts.
+# Each identifier with the wording that marks its sentence. Of two wordings that start at the same
+# word, the first listed counts.
 SENTENCES = {
     "mit_permission": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_condition": "the above copyright notice and this permission notice shall be included",
@@ -51,29 +46,81 @@ SENTENCES = {
     "gpl2_title": "gnu general public license version 2 june 1991",
     "gnu_verbatim": "everyone is permitted to copy and distribute verbatim copies",
     "end_of_terms": "end of terms and conditions",
-    "mit_grant": f"{_GRANT}mit",
-    "isc_grant": f"{_GRANT}isc",
-    "bsd3_grant": f"{_GRANT}(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd)",
-    "bsd2_grant": f"{_GRANT}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
-    "apache2_grant": f"{_GRANT}apache (?:software )?(?:license )?(?:version |v ?)?2",
-    "mpl2_grant": f"(?:{_GRANT}|subject to the terms of the )"
-    "(?:mozilla public license|mpl) (?:version |v ?)?2",
-    "agpl3_grant": _gnu("affero general public", "agpl", "3"),
-    "lgpl3_grant": _gnu("lesser general public", "lgpl", "3"),
-    "lgpl21_grant": _gnu("lesser general public", "lgpl", "2 1"),
-    "gpl3_grant": _gnu("general public", "gpl", "3"),
-    "gpl2_grant": _gnu("general public", "gpl", "2"),
+    "mpl11_title": "mozilla public license version 1 1 1$",
+    "mpl11_definition": "commercial use means distribution or otherwise making the covered code",
+    "mpl11_last_note": "you should use the text of this exhibit a",
+    "mpl_developer": "the initial developer of the original code is",
+    "rights_reserved": "all rights reserved",
+}
+
+_VERSION = "(?: license)? ?(?:version |v ?)?"
+_BY, _NC = "by|attribution", "nc|non ?commercial"
+_SA, _ND = "sa|share ?alike", "nd|no ?deriv(?:ative)?s"
+_GPL, _AGPL = ("general public", "gpl"), ("affero (?:general public|gpl)", "agpl")
+_LGPL = "(?:lesser|library) (?:general public|gpl)", "lgpl"
+
+
+def _gnu(name: str, short: str, version: str = "") -> str:
+    """A GNU licence by its full or its short name, with the version before or after it."""
+    named = f"(?:gnu )?(?:{name}(?: license)?(?: {short})?|{short})"
+    by = "(?: as published by the free software foundation)?(?: either)?"
+    return f"{named}{by}{_VERSION}{version}|version {version} of the {named}" if version else named
+
+
+def _creative_commons(*terms: str) -> str:
+    return "(?:cc|creative commons) " + " ".join(f"(?:{term})" for term in terms)
+
+
+def _alone(name: str) -> str:
+    """A name that also belongs to other things, such as a publisher, where no such word follows."""
+    follows = "licenses?|style|open|software|terms|and|or|with|see|copyright|version|v?[0-9]+"
+    return rf"{name}(?= ?$| (?:{follows}|mit|isc|bsd|apache|[al]?gpl\w*)\b)"
+
+
+# Each identifier with the names that mark it inside a grant, in the same manner.
+GRANTS = {
+    "mit0_grant": "mit 0|mit no attribution",
+    "mit_grant": _alone("mit"),
+    "isc_grant": _alone("isc"),
+    "bsd0_grant": "0bsd",
+    "bsd4_grant": "bsd 4 clause|4 clause bsd|original bsd",
+    "bsd3_grant": "bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd",
+    "bsd2_grant": "bsd 2 clause|2 clause bsd|simplified bsd",
+    "bsd_grant": _alone("bsd") + "(?: style)?",
+    "apache2_grant": f"apache(?: software)?{_VERSION}2",
+    "boost_grant": "boost software license|bsl 1 0",
+    "zlib_grant": _alone("zlib"),
+    "unlicense_grant": "unlicense",
+    "mpl2_grant": f"(?:mozilla public|mpl){_VERSION}2",
+    "mpl11_grant": f"(?:mozilla public|mpl){_VERSION}1 1",
+    "epl_grant": f"eclipse public license|{_alone('epl')}",
+    "gfdl_grant": "gnu free documentation license|gfdl",
+    "agpl3_grant": _gnu(*_AGPL, "3"),
+    "lgpl3_grant": _gnu(*_LGPL, "3"),
+    "lgpl21_grant": _gnu(*_LGPL, "2 1"),
+    "gpl3_grant": _gnu(*_GPL, "3"),
+    "gpl2_grant": _gnu(*_GPL, "2"),
+    "agpl_grant": _gnu(*_AGPL) + "(?:v?[0-9])?",
+    "lgpl_grant": _gnu(*_LGPL) + "(?:v?[0-9])?",
+    "gpl_grant": _gnu(*_GPL) + "(?:v?[0-9])?",
     "cc_by_nc_sa_grant": _creative_commons(_BY, _NC, _SA),
     "cc_by_nc_nd_grant": _creative_commons(_BY, _NC, _ND),
     "cc_by_nc_grant": _creative_commons(_BY, _NC),
     "cc_by_sa_grant": _creative_commons(_BY, _SA),
     "cc_by_nd_grant": _creative_commons(_BY, _ND),
     "cc_by_grant": _creative_commons(_BY),
-    "cc0_grant": f"{_GRANT}(?:cc0|creative commons zero)",
-    "other_grant": f"(?<!not )(?<!never )licensed under|{_TAG.strip()}",
-    "rights_reserved": "all rights reserved",
+    "cc0_grant": "cc0|creative commons zero",
 }
 
+# A grant that names something else as well, or nothing known, also gets this identifier.
+OTHER_GRANT = "other_grant"
+
+# The words that may stand before "license" without naming one.
+NO_NAME = (
+    "the|this|that|an?|either|both|each|these|those|said|such|same|see|file|in|of|for|its|and|or"
+    "|full|following|accompanying|source|software|international|unported|universal|public|[0-9]+"
+)
+
 # A text without any of these can match no rule, and is not cut into sentences.
 CUES = ("licen", "under", "permission", "software", "redistribution", "subject", "reserved")
 
@@ -94,7 +141,7 @@ class LicenseRule(NamedTuple):
 
 
 # Rules are tried in this order and use up the sentences that they match, so a longer text comes
-# before one that it contains. Names are SPDX identifiers, without versions for Creative Commons.
+# before one that it contains. Names are SPDX identifiers, without a version where none is read.
 RULES = (
     LicenseRule("Apache-2.0", "permissive", "apache2_title apache_terms", "end_of_terms"),
     LicenseRule("AGPL-3.0", "copyleft", "agpl3_title gnu_verbatim", "end_of_terms"),
@@ -102,6 +149,8 @@ RULES = (
     LicenseRule("LGPL-2.1", "copyleft", "lgpl21_title gnu_verbatim", "end_of_terms"),
     LicenseRule("GPL-3.0", "copyleft", "gpl3_title gnu_verbatim", "end_of_terms"),
     LicenseRule("GPL-2.0", "copyleft", "gpl2_title gnu_verbatim", "end_of_terms"),
+    LicenseRule("MPL-1.1", "copyleft", "mpl11_title mpl11_definition", "mpl11_last_note"),
+    LicenseRule("MPL-1.1", "copyleft", "mpl_developer rights_reserved"),
     LicenseRule("BSL-1.0", "permissive", "boost_title boost_permission"),
     LicenseRule("Zlib", "permissive", "zlib_permission zlib_origin"),
     LicenseRule(
@@ -116,24 +165,37 @@ RULES = (
     LicenseRule("ISC", "permissive", "isc_permission as_is"),
     LicenseRule("Unlicense", "public_domain", "unlicense"),
     LicenseRule("CC0-1.0", "public_domain", "cc0_grant"),
+    LicenseRule("Unlicense", "public_domain", "unlicense_grant"),
     LicenseRule("MIT", "permissive", "mit_grant"),
+    LicenseRule("MIT-0", "permissive", "mit0_grant"),
+    LicenseRule("BSL-1.0", "permissive", "boost_grant"),
+    LicenseRule("Zlib", "permissive", "zlib_grant"),
     LicenseRule("ISC", "permissive", "isc_grant"),
+    LicenseRule("BSD-4-Clause", "permissive", "bsd4_grant"),
     LicenseRule("BSD-3-Clause", "permissive", "bsd3_grant"),
     LicenseRule("BSD-2-Clause", "permissive", "bsd2_grant"),
+    LicenseRule("0BSD", "permissive", "bsd0_grant"),
+    LicenseRule("BSD", "permissive", "bsd_grant"),
     LicenseRule("Apache-2.0", "permissive", "apache2_grant"),
     LicenseRule("CC-BY", "permissive", "cc_by_grant"),
     LicenseRule("MPL-2.0", "copyleft", "mpl2_grant"),
+    LicenseRule("MPL-1.1", "copyleft", "mpl11_grant"),
+    LicenseRule("EPL", "copyleft", "epl_grant"),
     LicenseRule("AGPL-3.0", "copyleft", "agpl3_grant"),
     LicenseRule("LGPL-3.0", "copyleft", "lgpl3_grant"),
     LicenseRule("LGPL-2.1", "copyleft", "lgpl21_grant"),
     LicenseRule("GPL-3.0", "copyleft", "gpl3_grant"),
     LicenseRule("GPL-2.0", "copyleft", "gpl2_grant"),
+    LicenseRule("AGPL", "copyleft", "agpl_grant"),
+    LicenseRule("LGPL", "copyleft", "lgpl_grant"),
+    LicenseRule("GPL", "copyleft", "gpl_grant"),
+    LicenseRule("GFDL", "copyleft", "gfdl_grant"),
     LicenseRule("CC-BY-SA", "copyleft", "cc_by_sa_grant"),
     LicenseRule("CC-BY-NC-SA", "restricted", "cc_by_nc_sa_grant"),
     LicenseRule("CC-BY-NC-ND", "restricted", "cc_by_nc_nd_grant"),
     LicenseRule("CC-BY-NC", "restricted", "cc_by_nc_grant"),
     LicenseRule("CC-BY-ND", "restricted", "cc_by_nd_grant"),
-    LicenseRule("Unrecognised", "unknown", "other_grant"),
+    LicenseRule("Unrecognised", "unknown", OTHER_GRANT),
     LicenseRule("All-Rights-Reserved", "proprietary", "rights_reserved"),
 )
 

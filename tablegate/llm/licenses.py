@@ -2,16 +2,21 @@
 
 A text is cut into sentences, each is normalised and mapped to the identifiers of known licence
 sentences, and ordered rules are matched against that sequence. All of it is Spark expressions.
+
+A sentence that grants licences by name has an identifier for each of them. It is read in clauses,
+so that a name counts only inside a grant that is not denied.
 """
 
 import operator
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.functions.columns import lookup
-from tablegate.llm.license_rules import CATEGORIES, CUES, OPENING, RULES, SENTENCES
+from tablegate.llm import license_rules as known
+from tablegate.llm.license_rules import CATEGORIES, CUES, OPENING, RULES
 
 UNKNOWN_SENTENCE = "?"
 
@@ -19,6 +24,8 @@ UNKNOWN_SENTENCE = "?"
 _SENTENCE_END = r"\.\s++(?![0-9])"
 # The body of a full licence text reaches neither into a match nor past the next licence's title.
 _BODY = "(?:(?!_title)[^<])*?"
+# An SPDX tag anywhere, or "License:" at the start of a line, is a sentence up to the line's end.
+_TAG_LINE = r"""(?m)(?:spdx-license-identifier|^[^\p{L}\n]{0,40}+licen[sc]es?)["']?\h*:(.*)"""
 
 
 def scan_licenses(docs: DataFrame, max_gap: int = 2) -> DataFrame:
@@ -26,10 +33,12 @@ def scan_licenses(docs: DataFrame, max_gap: int = 2) -> DataFrame:
 
     Both lists are in the order of the text, which is read whole. The sentences of a rule must
     follow each other with at most ``max_gap`` unknown sentences in between. To mention a licence is
-    not to grant it, and neither is "not licensed under".
+    not to grant it, and neither is "no longer licensed under". Every licence in a grant counts,
+    even if they are alternatives, and one that is not known counts as Unrecognised. So a filter on
+    the category errs on the strict side.
 
     A null or empty text, like any without a notice, has empty lists and a null category. Rows are
-    judged one by one, without a shuffle, so ids and repeats do not matter.
+    judged one by one, without a shuffle, so ids and repeats do not matter. No rows give none.
     """
     sequence = F.col("license_sentences")
     strictness = {rule.name: CATEGORIES.index(rule.category) for rule in RULES}
@@ -46,22 +55,55 @@ def sentence_identifiers(text: Column) -> Column:
     """The identifiers of a text's sentences in order; empty if it cannot match a rule."""
     lowered = F.lower(text)
     has_cue = F.exists(F.array(lowered), lambda own: reduce(operator.or_, map(own.contains, CUES)))
-    identifiers = F.flatten(F.transform(F.split(lowered, _SENTENCE_END), _identify))
-    return F.when(has_cue, identifiers).otherwise(F.array())
+    sentences = F.split(F.regexp_replace(lowered, _TAG_LINE, f". {known.TAG} $1. "), _SENTENCE_END)
+    return F.when(has_cue, F.flatten(F.transform(sentences, _identify))).otherwise(F.array())
 
 
 def _identify(sentence: Column) -> Column:
     """One identifier, or several where headings and clauses run on without full stops."""
     spaced = F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " ")
     normalised = F.replace(spaced, F.lit("licenc"), F.lit("licens"))
-    any_known = rf"\b(?:{'|'.join(SENTENCES.values())})\b"
+    may_be_known = _any_of([known.GRANT, *known.SENTENCES.values()])
+
+    def identifiers(own: Column) -> Column:
+        affirmed = F.regexp_replace(own, rf"\b{known.DENIAL} (?:{known.GRANT})\b", "not")
+        clauses = F.split(affirmed, rf" (?=(?:{known.GRANT}|{known.END_OF_GRANT})\b)")
+        found = F.array_join(F.flatten(F.transform(clauses, _identify_clause)), " ")
+        listed = F.when(own.rlike(may_be_known), found).otherwise("")
+        return F.split(F.regexp_replace(listed, "^$", UNKNOWN_SENTENCE), " ")
+
+    return F.transform(F.array(normalised), identifiers)[0]
+
+
+def _identify_clause(clause: Column) -> Column:
+    other = F.when(_grants_more(clause), F.array(F.lit(known.OTHER_GRANT))).otherwise(F.array())
+    granted = F.concat(_wordings(clause, known.SENTENCES | known.GRANTS), other)
+    is_grant = clause.rlike(rf"^(?:{known.GRANT})\b")
+    return F.when(is_grant, granted).otherwise(_wordings(clause, known.SENTENCES))
+
+
+def _wordings(clause: Column, wordings: Mapping[str, str]) -> Column:
+    """The identifiers of the wordings in the clause, in order."""
+
+    def identifier(found: Column) -> Column:
+        names = (F.when(found.rlike(f"^(?:{own})$"), name) for name, own in wordings.items())
+        return F.coalesce(*names)
+
+    found = F.regexp_extract_all(clause, F.lit(_any_of(wordings.values())), 0)
+    return F.transform(found, identifier)
+
+
+def _grants_more(grant: Column) -> Column:
+    """Whether a grant has an unknown licence: by name, in a tag's list, or as its only one."""
+    marked = F.regexp_replace(grant, _any_of(known.GRANTS.values()), "#")
+    named = rf"^(?!subject).* (?!(?:{known.NO_NAME}|#|under|spdx) )\S+ license\b"
+    in_tag = rf"^{known.TAG} .* (?:and|or) (?!#|later\b|any\b|at\b|the\b|or\b)\S"
+    only = rf"^(?:{known.CERTAIN_GRANT}) [^#]+$"
+    return marked.rlike(f"{named}|{in_tag}|{only}")
 
-    def identifier(wording: Column) -> Column:
-        known = (F.when(wording.rlike(f"^(?:{own})$"), name) for name, own in SENTENCES.items())
-        return F.coalesce(*known)
 
-    found = F.transform(F.regexp_extract_all(normalised, F.lit(any_known), 0), identifier)
-    return F.split(F.regexp_replace(F.array_join(found, " "), "^$", UNKNOWN_SENTENCE), " ")
+def _any_of(patterns: Iterable[str]) -> str:
+    return rf"\b(?:{'|'.join(patterns)})\b"
 
 
 def _match_rules(identifiers: Column, max_gap: int) -> Column:

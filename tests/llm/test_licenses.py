@@ -1,7 +1,9 @@
+import random
 import re
 
+from tablegate.llm import license_rules as known
 from tablegate.llm import queries
-from tablegate.llm.license_rules import RULES, SENTENCES
+from tablegate.llm.license_rules import GRANTS, OTHER_GRANT, RULES, SENTENCES
 from tablegate.llm.licenses import scan_licenses
 from tests.llm.support import AWKWARD, assert_clutter_survives, cluttered, documents, prose
 from tests.support import assert_same_rows, physical_plan, records
@@ -33,6 +35,13 @@ ZLIB = """Permission is granted to anyone to use this software for any purpose:
 1. The origin of this software must not be misrepresented."""
 BOOST = """Boost Software License - Version 1.0 - August 17th, 2003
 Permission is hereby granted, free of charge, to any person or organization obtaining a copy"""
+MPL_NOTICE = """The contents of this file are subject to the Mozilla Public License Version 1.1 (the
+"License"); you may not use this file otherwise. Software distributed under the License is as it is.
+The Initial Developer of the Original Code is Some Holder. Portions are theirs. All Rights Reserved.
+"""
+MPL_TEXT = f"""MOZILLA PUBLIC LICENSE Version 1.1 ----- 1. Definitions. 1.0.1. "Commercial Use"
+means distribution or otherwise making the Covered Code available. {MPL_NOTICE} You should use the
+text of this Exhibit A rather than the text found in the Original Code."""
 
 CASES = [
     (GPL3_TEXT, ["GPL-3.0"], "copyleft"),
@@ -65,6 +74,33 @@ CASES = [
     ("All rights reserved.", ["All-Rights-Reserved"], "proprietary"),
     ("This is not licensed under the MIT License.", [], None),
     ("We discuss the Apache License, Version 2.0 under the mitre.", [], None),
+    ("SPDX-License-Identifier: MIT AND GPL-3.0-only", ["MIT", "GPL-3.0"], "copyleft"),
+    ("SPDX-License-Identifier: (GPL-2.0-or-later OR 0BSD)", ["GPL-2.0", "0BSD"], "copyleft"),
+    ("SPDX-License-Identifier: MIT AND SSPL-1.0", ["MIT", "Unrecognised"], "unknown"),
+    ("# SPDX-License-Identifier: MIT\nimport gpl and more", ["MIT"], "permissive"),
+    ("Name: tool\nLicense: GPL-3.0\nAuthor: MIT", ["GPL-3.0"], "copyleft"),
+    ('{\n  "license": "ISC",\n}', ["ISC"], "permissive"),
+    ("Bring your driving license: it is checked.", [], None),
+    (
+        "Licensed under the MIT License and the GNU General Public License version 3",
+        ["MIT", "GPL-3.0"],
+        "copyleft",
+    ),
+    ("Released under MIT or the Acme Private License.", ["MIT", "Unrecognised"], "unknown"),
+    ("Licensed under the MIT License, not the GPL.", ["MIT"], "permissive"),
+    ("It is not released under the GPL but is available under MIT.", ["MIT"], "permissive"),
+    ("Not for sale, licensed under version 3 of the GNU LGPL.", ["LGPL-3.0"], "copyleft"),
+    ("Distributed under the GNU General Public License.", ["GPL"], "copyleft"),
+    (
+        'Licensed under the Apache License, Version 2.0 (the "License"); see the LICENSE file.',
+        ["Apache-2.0"],
+        "permissive",
+    ),
+    ("This isn't licensed under the MIT License.", [], None),
+    ("It is no longer available under the MIT license.", [], None),
+    ("It was published under the MIT Press imprint.", [], None),
+    (MPL_NOTICE, ["MPL-1.1"], "copyleft"),
+    (MPL_TEXT, ["MPL-1.1"], "copyleft"),
 ]
 
 
@@ -75,7 +111,75 @@ def test_notices_are_recognised_by_their_sequence_of_sentences(spark):
 
 def test_every_sentence_of_a_rule_is_known():
     closings = {rule.closing for rule in RULES if rule.closing}
-    assert {name for rule in RULES for name in rule.sentences.split()} | closings == set(SENTENCES)
+    used = {name for rule in RULES for name in rule.sentences.split()} | closings
+    assert used == {*SENTENCES, *GRANTS, OTHER_GRANT}
+
+
+def plain_identifiers(text: str) -> list[str]:
+    """Read each sentence word by word, keeping track of whether a grant is open."""
+    lines = []
+    for line in text.lower().replace("licenc", "licens").split("\n"):
+        tag = re.search(r"""(spdx-license-identifier|^[^a-z]*licenses?)["']? *:""", line)
+        lines.append(f"{line[: tag.start()]}. {known.TAG} {line[tag.end() :]}. " if tag else line)
+    found = []
+    for sentence in re.split(r"\.\s++(?![0-9])", "\n".join(lines)):
+        rest, granting, owed, own = " ".join(re.findall(r"[^\W_]+", sentence)), False, [], []
+        while rest:
+            wordings = (SENTENCES | GRANTS if granting else SENTENCES) | {
+                "closes": f"{known.DENIAL} (?:{known.GRANT})|{known.END_OF_GRANT}",
+                "opens": known.GRANT,
+                "word": r"\w+",
+            }
+            matches = ((name, re.match(rf"(?:{one})\b ?", rest)) for name, one in wordings.items())
+            name, match = next(pair for pair in matches if pair[1])
+            rest = rest[match.end() :]
+            if name in ("opens", "closes"):
+                granting, own = name == "opens", own + owed
+                owed = [OTHER_GRANT] if re.match(known.CERTAIN_GRANT, match[0]) else []
+            elif name != "word":
+                own, owed = [*own, name], [] if name in GRANTS else owed
+        found += own + owed or ["?"]
+    return found
+
+
+def plain_licenses(sequence: list[str]) -> list[str]:
+    """Try each rule at each place, and put the licence in place of the sentences that it uses."""
+
+    def end_of(rule, place: int) -> int | None:
+        first, *others = rule.sentences.split()
+        place += sequence[place : place + 2] == [known.OPENING, first]
+        if sequence[place] != first:
+            return None
+        for name in others:
+            ahead = [(n, own) for n, own in enumerate(sequence[place + 1 :][:3], 1) if own != "?"]
+            if not ahead or ahead[0][1] != name:
+                return None
+            place += ahead[0][0]
+        for later, own in enumerate(sequence[place + 1 :] if rule.closing else (), place + 1):
+            if own == rule.closing or own.endswith("_title") or own.startswith("<"):
+                return later if own == rule.closing else place
+        return place
+
+    sequence = list(sequence)
+    for rule in RULES:
+        for place, _ in enumerate(sequence):
+            if (end := end_of(rule, place)) is not None:
+                sequence[place : end + 1] = [f"<{rule.name}"]
+    return list(dict.fromkeys(own[1:] for own in sequence if own.startswith("<")))
+
+
+def test_mixed_notices_and_given_texts_agree_with_a_plain_matcher(spark, small_dir):
+    draw = random.Random(1)
+    notices = [text for text, licenses, _ in CASES if "Unrecognised" not in licenses]
+    texts = [".\n".join(draw.choices([*notices, prose(9, 1)], k=3)) for _ in range(150)]
+    texts += [row["text"] for row in records(small_dir, "documents")]
+    sequences = list(map(plain_identifiers, texts))
+    expected = [
+        (number, [name for name in own if name != "?"], plain_licenses(own))
+        for number, own in enumerate(sequences)
+    ]
+    scanned = scan_licenses(documents(spark, enumerate(texts)))
+    assert_same_rows(scanned.select("doc_id", "license_sentences", "licenses"), expected)
 
 
 def test_the_body_of_a_licence_may_be_of_any_length(spark):
