@@ -65,7 +65,7 @@ def train_tagger(labelled: DataFrame, max_chars: int = 5_000_000, **settings) ->
 
 @cache
 def starter_tagger() -> SpanTagger:
-    """The tagger of the made-up examples. It is trained on first use, in ten to twenty seconds."""
+    """The tagger of the made-up examples. It is trained on first use, in about half a minute."""
     return SpanTagger.fit(made_up_examples(6_000))
 
 
@@ -76,7 +76,7 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     one pattern are leftmost and do not overlap, and one that fails its test is dropped and not
     tried again. A tagged span counts, however short, unless the patterns cover all of it. A null or
     empty text has no spans. Rows are judged one by one, without a shuffle, so ids and repeats do
-    not matter.
+    not matter, and no rows give none.
     """
     spans = "array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>"
     return docs.withColumn("spans", per_text(partial(_find, tagger), spans)("text"))

@@ -1,13 +1,13 @@
 """Labelled spans to start from where nobody has labelled any: templates filled at random.
 
 Every value is made up. Beside personal data in many formats there are things that look like it
-but are harmless, such as dates, prices and versions.
+but are harmless, such as dates, prices, versions, book numbers and words in brackets.
 """
 
 import random
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from tablegate.llm.span_tagger import Span
 
@@ -16,9 +16,12 @@ _CLASSES = {
     "d": string.digits,
     "l": string.ascii_lowercase,
     "u": string.ascii_uppercase,
+    "w": string.ascii_lowercase + "aadeeeinnoorsttuéü",
+    "c": "3456",
+    "x": "x",
     "h": string.digits + "abcdef",
     "b": string.digits + string.ascii_letters,
-    "p": string.punctuation + "—“€",
+    "p": string.punctuation + "—“€😀",
 }
 
 _USERS = ("<l2-14>", "<l1-9>.<l2-9>", "<l1-14>.<d1-4>", "<l2-9><d1-4>", "<l1-8>_<l2-8>")
@@ -32,20 +35,29 @@ PERSONAL = {
     "email": (
         *(f"{user}@{host}" for user in _USERS for host in _HOSTS),
         *(f"{user} [at] <l3-10> [dot] <l2-3>" for user in _USERS),
+        *(f"{user} (at) <l3-10> (dot) <l2-3>" for user in _USERS),
         *(f"{user}(at)<l3-10>.<l2-3>" for user in _USERS),
+        *["<w2-9> [at] <w3-10> [dot] <w2-3>"] * 5,
     ),
     "ip": (
         *["<d1-3>.<d1-3>.<d1-3>.<d1-3>", "<d2-3>.<d2-3>.<d2-3>.<d2-3>"] * 2,
         "<h4>:<h3-4>:<h1-4>:<h1-4>:<h4>:<h4>:<h3-4>:<h4>",
         "<h4>:<h3-4>:<h4>::<h4>:<h3-4>",
     ),
-    "card": ("<d15-16>", "<d16>", "<d4> <d4> <d4> <d4>", "<d4>-<d4>-<d4>-<d4>", "<d4> <d6> <d5>"),
+    "card": (
+        "<d15-16>",
+        "<d16>",
+        "<c1><d3> <d4> <d4> <d4>",
+        "<c1><d3>-<d4>-<d4>-<d4>",
+        "<c1><d3> <d6> <d5>",
+    ),
     "phone": (
         "+<d1-2> (<d3>) <d3>-<d4>",
         "+<d2> <d2-3> <d3-4> <d4>",
         "+<d10-13>",
         "(<d2-3>) <d3-4>-<d4>",
         "<d3>-<d3>-<d4>",
+        "<d3>.<d3>.<d4>",
         "<d3> <d3-4> <d4>",
     ),
     "secret": ("<h32>", "<h40>", "<h32-64>", "<b28-48>", "<l2-4>_<b28-40>"),
@@ -80,16 +92,35 @@ HARMLESS = (
     "<l3-6><u1><l3-8><u1><l3-8>",
     "https://www.<l3-9>.<l3>/<l2-8>/<d1-4>",
     "<l15-45>",
+    "<x4-120>",
     "<u15-30>",
     "<p1-6>",
 )
-_WORDS = (*["<l1-4>", "<l2-12>"] * 4, "<u1><l1-12>", "<l8-20>")
+# These have the very shape of personal data, and differ from it only in their letters or digits.
+LOOKALIKES = (
+    *["<w2-9> [<w2-3>] <w3-10> [<w2-4>] <w2-4>", "<w2-9> (<w2-3>) <w3-10> (<w2-4>) <w2-4>"] * 2,
+    "<l2-9>(<l2>)<l3-10>.<l2-3>",
+    "19<d2> 19<d2> 19<d2> 19<d2>",
+    "20<d2> 20<d2> 20<d2> 20<d2> 20<d2>",
+    "1<d3> 1<d3> 2<d3>",
+    "978-<d1>-<d2>-<d6>-<d1>",
+    "ISBN 978-<d1>-<d3-4>-<d4-5>-<d1>",
+    "ISBN <d1>-<d3>-<d5>-<d1>",
+    "978<d10>",
+)
+_WORDS = (*["<w1-4>", "<w2-12>"] * 4, "<u1><w1-12>", "<w8-20>")
 _ENDINGS = (*[""] * 12, ".", ".", ",", ",", ":", ";", "?", "!")
 _AROUND = (*[("", "")] * 7, ('"', '"'), ('= "', '"'), ("(", ")"), ("<", ">"))
 
 
-def made_up_examples(n_examples: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
-    """Texts of two dozen words with their spans. Some are in capitals or littered with symbols."""
+def made_up_examples(
+    n_examples: int, seed: int = 0, background: Sequence[str] = ()
+) -> Iterator[tuple[str, list[Span]]]:
+    """Texts of two dozen words with their spans. Some are in capitals or littered with symbols.
+
+    The values are planted among random words, or in runs of the ``background`` words if any are
+    given, which should hold no personal data.
+    """
     draw = random.Random(seed)
 
     def fill(match: re.Match) -> str:
@@ -102,14 +133,16 @@ def made_up_examples(n_examples: int, seed: int = 0) -> Iterator[tuple[str, list
     for _ in range(n_examples):
         symbol = draw.choice("!#$%&*|~-=")
         litter = draw.choice([*[""] * 9, symbol * 2, symbol * 3, f" {symbol}"])
-        text, spans = "", []
-        for _ in range(24):
+        text, spans, first = "", [], draw.randrange(len(background) or 1)
+        for place in range(first, first + 24):
             if (chance := draw.random()) < 0.08:
                 kind, (before, after) = draw.choice(list(PERSONAL)), draw.choice(_AROUND)
                 start, value = len(text + before), one_of(PERSONAL[kind])
                 spans.append(Span(kind, start, start + len(value)))
                 text += before + value + after
+            elif chance < 0.27:
+                text += one_of(LOOKALIKES if chance < 0.13 else HARMLESS)
             else:
-                text += one_of(HARMLESS if chance < 0.25 else _WORDS)
+                text += background[place % len(background)] if background else one_of(_WORDS)
             text += draw.choice(_ENDINGS) + litter + ("\n" if draw.random() < 0.08 else " ")
         yield text.upper() if draw.random() < 0.1 else text, spans

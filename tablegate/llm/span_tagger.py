@@ -12,10 +12,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tablegate.llm.lstm_crf import Network, train
 
-# The network reads each character as one of these. Punctuation and line feeds stand for themselves,
-# and the others for small letters, capitals, digits, white space and all that remains.
-_SYMBOLS = "\n" + string.punctuation + "aA0 \0"
-_BY_CATEGORY = {"Lu": "A", "Lt": "A", "Ll": "a", "Lm": "a", "Lo": "a", "Mn": "a", "Nd": "0"}
+# The network reads each character as one of these. Visible ASCII and line feeds stand for
+# themselves, and the others for any other small letter, capital, white space and all that remains.
+_SYMBOLS = "\n" + string.punctuation + string.digits + string.ascii_letters + "éÉ \0"
+_BY_CATEGORY = {"Lu": "É", "Lt": "É", "Ll": "é", "Lm": "é", "Lo": "é", "Mn": "é"}
 
 WINDOW, OVERLAP = 448, 64
 _WINDOWS_AT_ONCE = 500
@@ -39,14 +39,18 @@ class SpanTagger:
     def fit(
         cls,
         examples: Iterable[tuple[str, Sequence[Span]]],
-        n_hidden: int = 8,
-        n_steps: int = 600,
+        n_features: int = 11,
+        n_hidden: int = 12,
+        n_steps: int = 900,
         seed: int = 0,
     ) -> "SpanTagger":
         """Learn from texts and all the spans in them. Without any span, nothing is ever tagged."""
         examples = list(examples)
         kinds = tuple(sorted({span[0] for _, spans in examples for span in spans}))
-        network = Network.random(len(_SYMBOLS), 7, n_hidden, len(kinds) + 1, seed)
+        network = Network.random(len(_SYMBOLS), n_features, n_hidden, len(kinds) + 1, seed)
+        # Characters of one kind start out alike, and part only as far as the examples call for.
+        for alike in (string.digits, string.ascii_lowercase + "é", string.ascii_uppercase + "É"):
+            network.embedding[_symbols(alike)] = network.embedding[_symbols(alike[0])]
         if not kinds:
             return cls(kinds, network)
 
@@ -119,6 +123,8 @@ def _symbol_table() -> np.ndarray:
     """The symbol of every character of the basic plane; its last entry serves all later ones."""
 
     def symbol(char: str) -> str:
+        if char.isdecimal():
+            return str(int(char))
         other = " " if char.isspace() else _BY_CATEGORY.get(unicodedata.category(char), "\0")
         return char if char in _SYMBOLS else other
 

@@ -90,6 +90,25 @@ def test_held_out_examples_are_tagged_to_the_character(tagger):
     assert len(wanted & found) >= 0.97 * max(len(wanted), len(found))
 
 
+def test_values_planted_in_given_prose_are_tagged_to_the_character(tagger, usual_dir):
+    texts = (row["text"] for row in records(usual_dir, "documents"))
+    background = " ".join(text for text in texts if not re.search("[0-9@]", text)).split()
+    texts, spans = zip(*made_up_examples(600, seed=2, background=background))
+    assert sum(own == found for own, found in zip(spans, tagger.tag(texts))) >= 0.95 * 600
+
+
+def test_letters_and_digits_tell_lookalikes_apart(tagger):
+    cases = {
+        "see array [of] things [for] you now": [],
+        "see array [at] things [dot] org now": ["email"],
+        "in 1990 1991 1992 1993 it rose": [],
+        "by 4990 1991 1992 1993 it rose": ["card"],
+        "ISBN 978-0-306-40615-7 is the book": [],
+        "call 555.123.4567 now": ["phone"],
+    }
+    assert [[span.kind for span in own] for own in tagger.tag(list(cases))] == list(cases.values())
+
+
 def test_spans_are_whole_wherever_the_windows_end(tagger):
     key, filler = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", prose(200, 1)
     texts = [f"{filler[:n]} {key} and so on" for n in range(2 * WINDOW)]
