@@ -33,6 +33,7 @@ def pack(pieces: DataFrame, capacity: int, max_pattern_pieces: int = 4) -> DataF
 
     Repeated rows and null ids get a slot each. A length that is null or outside 1 to ``capacity``
     is refused; ``tokenize`` makes none. The pieces are computed once and kept in the shared folder.
+    No pieces give no rows.
     """
     rows = stage(boxed(pieces, **{name: F.col(name) for name in ("doc_id", "piece", "length")}))
     valid = F.when(F.col("length").between(1, capacity), F.col("length"))
@@ -55,7 +56,11 @@ def pack(pieces: DataFrame, capacity: int, max_pattern_pieces: int = 4) -> DataF
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row for each sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row for each sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    Null and repeated ids are listed as they are, other columns are dropped, and no pieces give no
+    rows. A row is no larger than the capacity that the pieces were packed for.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(pieces.alias("pieces"))
     return sequences.select(

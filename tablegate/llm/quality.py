@@ -76,7 +76,7 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
 
     A text fails the base floors, and is never kept, with under 20 words or with over 30% of them
     in repeated windows; so does a null or empty one. The rules decide about all others. Rows are
-    judged one by one, without a shuffle, so ids and repeats do not matter.
+    judged one by one, without a shuffle, so ids and repeats do not matter, and no rows give none.
     """
     n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (n_words < MIN_WORDS) | (100 * n_repeated > MAX_REPEAT_PERCENT * n_words)

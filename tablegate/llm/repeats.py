@@ -58,7 +58,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     further up in the same one. Windows are judged on the input, not on what is left. The result has
     a row for each input row: ``doc_id``, the ``text`` that is left with its layout, ``n_words``
     before, ``n_removed``, and the ``removed`` ranges [start, stop) of words. Other columns are
-    dropped.
+    dropped, and no rows give none.
 
     A null text stays null and has no words. Rows with the same id and text are one document, and
     get the same result. A null id comes last, and texts that share an id go by their hash.

@@ -32,7 +32,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int)
     A document is the ids of its text and then ``end_id``, so a null or empty text is one token.
     Only a document of over ``max_tokens`` is cut, into pieces of that length and a last one.
     ``ids`` holds little-endian unsigned 32-bit integers, and ``start`` counts the document's ids
-    before them. Null and repeated ids are carried along as they are; other columns are dropped.
+    before them. Null and repeated ids are carried along as they are; other columns are dropped. No
+    documents give no pieces.
 
     ``tokenizer_file`` is a local JSON file of the tokenizers library. It is sent to the tasks.
     """

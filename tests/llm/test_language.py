@@ -1,10 +1,12 @@
+import re
 import zlib
 
 import pytest
+import zstandard
 
 from tablegate.llm import language, queries
 from tests.llm.support import AWKWARD, assert_clutter_survives, cluttered, documents, prose
-from tests.support import frame, records
+from tests.support import assert_same_rows, frame, records
 
 LABELLED = "doc_id bigint, text string, lang string"
 TO_GREEK = str.maketrans("bdfgklmnprstvzaeiou", "βδφγκλμνπρστωζαειου")
@@ -34,6 +36,22 @@ def test_held_out_documents_get_their_language_and_are_seldom_rejected(spark, us
     assert sum(row.rejected for row in held_out) <= 0.02 * len(held_out)
 
 
+def test_predictions_and_scores_follow_from_the_compressed_sizes(spark, dictionaries):
+    def size(text: str, content: bytes) -> int:
+        raw = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        data = " ".join(re.sub(r"[!-@\[-`{-~]", "", text.lower()).split()).encode()
+        pieces = re.findall(b"(?s).{1,2048}", data)
+        return sum(len(zstandard.ZstdCompressor(6, raw).compress(piece)) for piece in pieces)
+
+    texts = [f"{prose(n * 9, n).title()}, 7! {prose(99, n).translate(TO_GREEK)}" for n in range(60)]
+    expected = []
+    for number, text in enumerate(texts):
+        (best, lang), (rival, _) = sorted((size(text, own), n) for n, own in dictionaries.items())
+        expected.append((number, lang, 1 - best / rival, 1 - best / rival < 0.01))
+    found = language.identify_language(documents(spark, enumerate(texts)), dictionaries)
+    assert_same_rows(found.drop("text"), expected)
+
+
 def test_rows_without_language_or_letters_teach_nothing(spark, dictionaries):
     assert list(dictionaries) == ["el", "la"]
     assert language.train_dictionaries(frame(spark, [], LABELLED)) == {}
