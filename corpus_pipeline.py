@@ -16,6 +16,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The languages are learned from the rows that have a ``lang``; the others are judged all the
     same. A null text or one without a letter goes. So does every text if no row has a language.
+    Long texts are judged whole, extra columns pass through under any name, and no rows give none.
     """
     dictionaries = language.train_dictionaries(docs)
     judged = language.identify_language(boxed(docs, text=F.col("text")), dictionaries)
@@ -25,18 +26,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each class of near copies, and one of any repeated rows.
 
-    Rows without words or without an id are copies of nothing.
+    Rows without words or without an id are copies of nothing. Long texts are compared whole, extra
+    columns pass through under any name, and no rows give none.
     """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark``; null and empty texts hold none."""
+    """Drop the documents that hold an item of ``benchmark``; null and empty texts hold none.
+
+    Texts and items may be of any length. Repeated rows share their fate, extra columns pass through
+    under any name, and no rows give none.
+    """
     return decontamination.drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and count ``n_chars`` anew. Every row stays, and null stays null."""
+    """Mask personal data and count ``n_chars`` anew. Every row stays, and null stays null.
+
+    Long texts are read whole, extra columns pass through under any name, and no rows give none.
+    """
     masked = pii.mask_personal_data(docs, pii.starter_tagger())
     return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -44,7 +53,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each piece of each row, and its place in a training sequence.
 
-    A null or empty text is one piece that holds only the end of a document.
+    A null or empty text is one piece that holds only the end of a document, and a long one is as
+    many as it takes. Repeated rows are each packed, other columns are dropped, and no rows give
+    none.
     """
     length = queries.SEQUENCE_TOKENS
     pieces = tokens.tokenize(docs, queries.tokenizer_file(), length, queries.END_OF_DOCUMENT)
