@@ -4,16 +4,21 @@ Rounds replace runs of one symbol, and pairs of a "left" and a "right" symbol, b
 symbol's name is a hash of what it replaces, and a bit of the name puts it left or right, so all
 tasks agree on both without a dictionary. Each symbol also knows its *context*: the words that
 decided that it came about. Wherever those words stand, the same symbol arises.
+
+So a shared symbol reveals where passages may be equal. That they are is verified by recompressing
+each on its own, until one symbol is left that stands for all of it.
 """
 
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
-from tablegate.llm.words import GOLDEN, mix
+from tablegate.llm.words import GOLDEN, mix, ranges
 
 # A round of runs widens every context on both sides, so it is only one round in this many.
 _ROUNDS_PER_PHASE = 7
+_PASSAGES_AT_ONCE = 8_192
 
 
 class Symbols(NamedTuple):
@@ -52,6 +57,31 @@ def anchors(names: np.ndarray, window: int) -> np.ndarray:
     return np.maximum(best, padded >> merit_bits)[window:-window]
 
 
+def root_symbols(names: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The one symbol that each passage, of ``sizes`` words from its start, recompresses to."""
+    roots = np.zeros(len(starts), np.uint64)
+    for first in range(0, len(starts), _PASSAGES_AT_ONCE):
+        pending = np.arange(first, min(first + _PASSAGES_AT_ONCE, len(starts)))
+        symbols = names[ranges(starts[pending], sizes[pending])]
+        goes_on = np.ones(len(symbols), bool)
+        goes_on[np.cumsum(sizes[pending]) - 1] = False
+        for number in count():
+            if number % _ROUNDS_PER_PHASE:
+                is_left = symbols * (mix(np.array([number], np.uint64)) | 1) >= 2**63
+                joins_next = is_left[:-1] & ~is_left[1:]
+            else:
+                is_root = ~goes_on & np.append(True, ~goes_on[:-1])
+                is_done = is_root[~goes_on]
+                roots[pending[is_done]] = symbols[is_root]
+                if is_done.all():
+                    break
+                pending, symbols, goes_on = pending[~is_done], symbols[~is_root], goes_on[~is_root]
+                joins_next = symbols[1:] == symbols[:-1]
+            heads, tails = _groups(joins_next & goes_on[:-1])
+            symbols, goes_on = _renamed(symbols, heads, tails)[0], goes_on[tails]
+    return roots
+
+
 def _name_runs(level: Symbols) -> tuple[Symbols, np.ndarray]:
     heads, tails = _groups(level.name[1:] == level.name[:-1])
     return _merge(level, heads, tails, heads - 1, tails + 1)
@@ -74,15 +104,23 @@ def _merge(
     level: Symbols, heads: np.ndarray, tails: np.ndarray, seen_from: np.ndarray, seen_to: np.ndarray
 ) -> tuple[Symbols, np.ndarray]:
     """The next level, and which of its symbols are new."""
-    new = np.flatnonzero(tails > heads)
-    head, tail = heads[new], tails[new]
-    name, n_words = level.name[heads], level.n_words[heads]
-    name[new] = mix(level.name[head] * GOLDEN + level.name[tail] + (tail - head).view(np.uint64))
-    n_words[new] += (tail - head) * level.n_words[tail]
+    name, new = _renamed(level.name, heads, tails)
+    n_words = level.n_words[heads]
+    n_words[new] += (tails[new] - heads[new]) * level.n_words[tails[new]]
     since, until = level.since.take(seen_from, mode="clip"), level.until.take(seen_to, mode="clip")
     return Symbols(name, n_words, since, until), new
 
 
+def _renamed(
+    names: np.ndarray, heads: np.ndarray, tails: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The name of each run, pair or single symbol, and which of these names are new."""
+    new = np.flatnonzero(tails > heads)
+    head, tail, renamed = heads[new], tails[new], names[heads]
+    renamed[new] = mix(names[head] * GOLDEN + names[tail] + (tail - head).view(np.uint64))
+    return renamed, new
+
+
 def _highest_cover(starts: np.ndarray, stops: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     """For each of n places the highest value whose range [start, stop) holds it, or else 0.
 

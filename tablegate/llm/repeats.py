@@ -13,7 +13,8 @@ A common anchor or window would gather in one task. So a sample of the documents
 *witness* for each: whatever equals the witness and comes after it is a repeat, and need not meet
 the others. The sample decides only where the work is done, never the result.
 
-Passages are taken as equal if their anchors and a 64-bit hash agree, or two 64-bit hashes do.
+Stretches that meet by anchor, and windows that meet by a hash, are equal if they recompress to the
+same symbol, whose name has 64 bits.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,8 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.llm.frames import as_bytes, batch_of, chunks, map_batches
-from tablegate.llm.recompression import anchors
-from tablegate.llm.words import GOLDEN, Words, mix, ranges
+from tablegate.llm.recompression import anchors, root_symbols
+from tablegate.llm.words import Words, mix, ranges
 from tablegate.sources.workspace import stage
 
 # One document in this many is sampled, so about this many occurrences come before a witness.
@@ -165,9 +166,8 @@ def _stretches(window: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         begins[words.first[words.counts > 0]] = True
         heads = np.flatnonzero(begins[at])
         n_windows = np.diff(heads, append=len(at))
-        prints, places = words.fingerprints(at, window), ranges(np.zeros_like(heads), n_windows)
-        names = np.add.reduceat(mix(prints + places.view(np.uint64) * GOLDEN), heads)
-        periodic = _holds_a_window_twice(prints, n_windows)
+        names = root_symbols(words.names, at[heads], n_windows + window - 1)
+        periodic = _holds_a_window_twice(words.fingerprints(at, window), n_windows)
         yield _occurrences(docs, words, anchor[at[heads]], names, at[heads], n_windows, periodic)
 
 
@@ -182,8 +182,8 @@ def _holds_a_window_twice(prints: np.ndarray, n_windows: np.ndarray) -> np.ndarr
 def _windows_in_doubt(window: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for docs, words in _documents(batch):
         at = _marked_windows(docs["stretches"], words, _IN_DOUBT)
-        keys, names = (words.fingerprints(at, window, seed) for seed in (0, 1))
-        yield _occurrences(docs, words, keys, names, at, np.ones_like(at))
+        names = root_symbols(words.names, at, np.full_like(at, window))
+        yield _occurrences(docs, words, words.fingerprints(at, window), names, at, np.ones_like(at))
 
 
 def _occurrences(

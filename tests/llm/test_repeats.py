@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import duckdb
 import numpy as np
@@ -7,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablegate.llm import queries, repeats, sql
-from tablegate.llm.recompression import anchors
+from tablegate.llm.recompression import anchors, root_symbols
 from tablegate.llm.repeats import remove_repeats
 from tablegate.llm.words import Words
 from tests.llm.support import AWKWARD, cluttered, documents, prose, reworded, words
@@ -102,3 +103,10 @@ def test_awkward_rows(spark, n_partitions):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_words(spark, rows):
     assert_exact(documents(spark, rows), rows, 20)
+
+
+def test_passages_share_a_root_symbol_exactly_if_they_are_equal():
+    passages = [" ".join(own) for size in range(1, 9) for own in product("abc", repeat=size)] * 2
+    parsed = Words([passage.encode() for passage in passages])
+    roots = root_symbols(parsed.names, parsed.first, parsed.counts).tolist()
+    assert len(set(roots)) == len(set(passages)) == len(set(zip(roots, passages)))
