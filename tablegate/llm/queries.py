@@ -23,8 +23,11 @@ from tablegate.llm import (
     repeats,
     sharding,
     tokens,
+    url_filter,
     warc,
 )
+from tablegate.llm.url_examples import made_up_urls
+from tablegate.llm.url_filter import ALLOW, BLOCK, UrlRule
 from tablegate.sources.files import unique_name
 from tablegate.sources.splits import spread
 from tablegate.sources.workspace import output_folder
@@ -32,6 +35,13 @@ from tablegate.sources.workspace import output_folder
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 N_SHARDS = 8
+URL_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,6 +94,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule or else by the starter model."""
+    model = url_filter.train_url_model(made_up_urls(spark))
+    judged = url_filter.filter_urls(read_table(spark, data_dir, "pages"), URL_RULES, model)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is good enough to keep, and the learned rule that speaks against it."""
     docs = read_documents(spark, data_dir)

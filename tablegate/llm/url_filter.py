@@ -105,7 +105,7 @@ def filter_urls(
     Of the rules that fit, the one with the longest name decides; among equally long ones, the first
     listed. Where none fits, ``rule`` is null and a probability above the threshold blocks. A null,
     empty or malformed url has no n-grams, so the model's bias decides. Urls of any length are read
-    whole, and rows are judged one by one without a shuffle.
+    whole, and rows are judged one by one without a shuffle; no rows give none.
     """
     host, path = F.concat(F.lit("."), "host"), F.col("path")
     matches = (

@@ -1,12 +1,16 @@
 """All URLs here are made up for the tests."""
 
+import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tablegate.llm import queries
+from tablegate.llm.url_examples import made_up_urls
 from tablegate.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls, train_url_model
 from tests.llm.support import assert_clutter_survives, cluttered, prose
-from tests.support import assert_same_rows, frame, physical_plan
+from tests.support import assert_same_rows, frame, physical_plan, records
 
 LABELLED = "url string, blocked boolean"
 RULES = [
@@ -70,3 +74,58 @@ def test_empty_tables(spark):
     assert filter_urls(frame(spark, [], "url string"), RULES, untrained).collect() == []
     [row] = filter_urls(frame(spark, [("http://a.test/",)], "url string"), [], untrained).collect()
     assert (row.block_probability, row.verdict) == (0.5, ALLOW)
+
+
+@pytest.fixture(scope="module")
+def starter_model(spark):
+    return train_url_model(made_up_urls(spark))
+
+
+def test_the_probability_is_the_logistic_of_the_weights_of_all_n_grams(spark, starter_model):
+    def grams(field: str, text: str) -> list[tuple]:
+        marked = f"^{text}$"
+        return [(field, marked[i : i + n]) for n in (3, 4, 5) for i in range(len(marked) - n + 1)]
+
+    places = [("casino.test", "/a"), ("museum.test", "/pills/pills"), ("é😀", ""), ("", "")]
+    fields = {f"x://{h}{p}?poker": (grams("host", h), grams("path", p)) for h, p in places}
+    every = {gram for both in fields.values() for own in both for gram in own}
+    hashed = frame(spark, every, "field string, gram string").select("*", F.hash("*")).collect()
+    weights = starter_model.weights
+    weight = {row[:2]: round(1_000 * weights[row[2] % len(weights)]) / 1_000 for row in hashed}
+    logits = {
+        url: sum(sum(map(weight.get, own)) / math.sqrt(len(own)) for own in both if own)
+        for url, both in fields.items()
+    }
+    expected = [(url, 1 / (1 + math.exp(-starter_model.bias - own))) for url, own in logits.items()]
+    judged = filter_urls(frame(spark, zip(fields), "url string"), [], starter_model)
+    assert_same_rows(judged.select("url", "block_probability"), expected)
+
+
+def test_the_starter_model_is_right_on_new_urls_of_its_words(spark, starter_model):
+    judged = filter_urls(made_up_urls(spark, 1_000, seed=1), [], starter_model)
+    assert judged.where("blocked = (verdict = 'block')").count() >= 970
+
+
+def test_the_starter_model_allows_sites_whose_words_it_never_saw(spark, starter_model):
+    urls = [("https://{}-{}.example.net/{}".format(*prose(3, n).split()),) for n in range(500)]
+    judged = filter_urls(frame(spark, urls, "url string"), [], starter_model)
+    assert judged.where("verdict = 'allow'").count() >= 475
+
+
+def test_every_page_gets_the_verdict_of_its_longest_rule_or_else_of_the_model(spark, usual_dir):
+    pages = {row["page_id"]: row["url"] for row in records(usual_dir, "pages")}
+    rows = queries.url_verdicts(spark, usual_dir).collect()
+    assert len(rows) == len(pages)
+    for row in rows:
+        host, path = re.search("://([^/?#]*)([^?#]*)", pages[row.page_id]).groups()
+        fitting = [
+            (len(rule.name), rule.name, rule.verdict)
+            for rule in queries.URL_RULES
+            if f".{host.lower()}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        learned = 0, None, "block" if row.block_probability > 0.5 else "allow"
+        assert row[1:5] == (host.lower(), path, *max(fitting, default=learned)[1:])
+
+    is_spam = re.compile("casino|bets|pills|adult|spam|ads-").search
+    n_right = sum((row.block_probability > 0.5) == bool(is_spam(row.host)) for row in rows)
+    assert n_right >= 0.99 * len(rows)
