@@ -78,23 +78,16 @@ def header_problems(header: ColumnOrName, specs: Sequence[ColumnSpec]) -> Column
 def resolved_names(names: Column, specs: Sequence[ColumnSpec]) -> Column:
     """The names after each absent column has claimed the first of its aliases that is present.
 
-    Columns claim in the order of their names, and a field is renamed at most once.
+    Columns claim in the order of their names, each in the header as the earlier ones left it.
     """
 
-    def claim(resolved: Column, spec: Column) -> Column:
-        unclaimed = F.zip_with(names, resolved, lambda old, new: F.when(old == new, old))
-        alias = first_present(unclaimed, spec["aliases"])
-        place = _index_of(names, alias)
-        renamed = F.concat(
-            F.slice(resolved, 1, place),
-            F.array(spec["name"]),
-            F.slice(resolved, place + 2, F.size(names)),
-        )
-        return F.coalesce(renamed, resolved)
+    def claim(so_far: Column, spec: Column) -> Column:
+        spellings = F.concat(F.array(spec["name"]), spec["aliases"])
+        place = _index_of(so_far, first_present(so_far, spellings))
+        before, after = F.slice(so_far, 1, place), F.slice(so_far, place + 2, F.size(so_far))
+        return F.coalesce(F.concat(before, F.array(spec["name"]), after), so_far)
 
-    in_order = sorted(specs, key=lambda spec: spec.column_name)
-    absent = F.filter(_spec_table(in_order), lambda spec: ~F.array_contains(names, spec["name"]))
-    return F.aggregate(absent, names, claim)
+    return F.aggregate(_spec_table(sorted(specs, key=lambda spec: spec.column_name)), names, claim)
 
 
 def field_indexes(names: Column, columns: Sequence[str], specs: Sequence[ColumnSpec]) -> Column:

@@ -21,7 +21,8 @@ from tablegate.queries import (
     values,
 )
 from tablegate.register import COLUMNS, STABLE_COLUMNS, TEXT_COLUMNS
-from tablegate.rulebook import RULE_TABLES
+from tablegate.rulebook import RULE_TABLES, ColumnSpec
+from tablegate.sources.tables import with_proper_names
 from tests import plain, workbooks
 from tests.support import assert_same_rows, distinct_lines, records
 
@@ -154,20 +155,26 @@ def test_resolve_header_aliases(spark, data_dir):
         names = list(
             dict.fromkeys(entries(f["field_name"] for f in entries(upload["header_fields"])))
         )
-        renames = {}
+        resolved = list(names)
         for spec in specs:
-            free = [a for a in entries(spec["aliases"]) if a in names and a not in renames]
-            if free and spec["column_name"] not in names:
-                renames[free[0]] = spec["column_name"]
+            free = [alias for alias in entries(spec["aliases"]) if alias in resolved]
+            if free and spec["column_name"] not in resolved:
+                resolved[resolved.index(free[0])] = spec["column_name"]
         coordinates = [
             next((name for name in wanted.split() if name in names), None)
             for wanted in ("Lat lat latitude Latitude", "Lon lon longitude Longitude Lng lng")
         ]
-        resolved = [renames.get(name, name) for name in names]
-        expected.append((upload["upload_id"], resolved, len(renames), *coordinates))
+        n_renamed = sum(old != new for old, new in zip(names, resolved))
+        expected.append((upload["upload_id"], resolved, n_renamed, *coordinates))
     assert_same_rows(deliveries.resolve_header_aliases(spark, data_dir), expected)
 
 
+def test_each_column_claims_an_alias_in_the_header_as_the_earlier_ones_left_it(spark):
+    specs = [ColumnSpec("b", aliases=["x", "y"]), ColumnSpec("a", aliases=["b", "x"])]
+    assert with_proper_names(frame(spark, [], "y int, b int"), specs).columns == ["b", "a"]
+    assert with_proper_names(frame(spark, [], "y int, x int"), specs).columns == ["b", "a"]
+
+
 class TestSimilarText:
     def test_vocabulary_suggestions(self, spark, data_dir):
         rows, expected = records(data_dir, "facilities"), []
