@@ -20,6 +20,7 @@ def compiled(data: Dataset, declared: CrossFieldRule) -> RowRule:
         grades=[Grade.of(declared.severity)],
         message=declared.message or message,
         column=declared.columns[1],
+        needs=declared.columns,
         **attributes,
     )
 

@@ -1,6 +1,7 @@
 """The subject of a validation: one table, or many small ones that share a DataFrame."""
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,10 @@ class Dataset:
     from the DataFrame's schema. Set ``staged`` if the rows are costly to compute; they are then
     stored once and not computed for every pass. The coordinates are the first of ``lat_names`` and
     of ``lon_names`` that the rows have.
+
+    If the tables differ in their columns, ``lacking`` names a list, in both the rows and the
+    headers, of those that a table does not have and that are null in its rows. Each table is then
+    checked as if they were not there, and a header without rows counts as an empty table.
     """
 
     def __init__(
@@ -42,14 +47,18 @@ class Dataset:
         staged: bool = False,
         lat_names: Sequence[str] = LAT_NAMES,
         lon_names: Sequence[str] = LON_NAMES,
+        lacking: str | None = None,
     ):
+        if lacking and (headers is None or not by):
+            raise ValueError("tables that differ in their columns need by and headers")
+        self.lacking = lacking
         self.id_column = id_column
         self.by = list(by)
         self.row_key = [*by, id_column]
         if absent := [name for name in self.row_key if name not in rows.columns]:
             raise ValueError(f"the rows lack the identifying column {absent[0]}")
         self.row_id = as_column(id_column).cast("bigint")
-        self.fields = {f.name: f for f in rows.schema if f.name not in self.row_key}
+        self.fields = {f.name: f for f in rows.schema if f.name not in (*self.row_key, lacking)}
         self.lat = next((name for name in lat_names if name in self.fields), None)
         self.lon = next((name for name in lon_names if name in self.fields), None)
         self._headers = headers
@@ -62,7 +71,19 @@ class Dataset:
     def located_by(self, lat: str, lon: str) -> "Dataset":
         """The same rows, with these two columns as their coordinates."""
         rows = self.rows.drop(*self._numbers.values())
-        return Dataset(rows, self.id_column, self.by, self._headers, False, [lat], [lon])
+        options = {"lat_names": [lat], "lon_names": [lon], "lacking": self.lacking}
+        return Dataset(rows, self.id_column, self.by, self._headers, **options)
+
+    def emptied(self) -> "Dataset":
+        """A single table with the same columns and no rows."""
+        empty = copy(self)
+        empty.rows, empty.by, empty.row_key = self.rows.limit(0), [], [self.id_column]
+        return empty
+
+    @property
+    def n_lacking(self) -> Column:
+        """The aggregate for how many of the columns a table does not have."""
+        return F.zeroifnull(F.max(F.size(self.lacking))) if self.lacking else F.lit(0)
 
     @property
     def string_columns(self) -> list[str]:

@@ -10,7 +10,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.checks.dataset import Dataset
-from tablegate.checks.rules import Grade, RowRule, Rule, ScanRule, TableRule, rows_for, tally
+from tablegate.checks.rules import (
+    Grade,
+    KeyRule,
+    RowRule,
+    Rule,
+    ScanRule,
+    TableRule,
+    rows_for,
+    tally,
+)
 from tablegate.functions.columns import literal, once, unfused
 from tablegate.operators.ranking import lowest_items, lowest_of_lists
 from tablegate.operators.skew import attach
@@ -20,7 +29,7 @@ _GRADES = "array<struct<channel: string, severity: string, above: bigint, above_
 _LABELS = "check_name: string, rule_name: string, column_name: string"
 _CATALOG = (
     f"array<struct<{_LABELS}, message: string, samples: int, expected: array<string>,"
-    f" grades: {_GRADES}>>"
+    f" needs: array<string>, grades: {_GRADES}>>"
 )
 _FIRST_VALUES = 5
 _OPTIONAL_MEASURES = {"subject": "string", "sample_ids": "array<bigint>", "details": "string"}
@@ -38,6 +47,8 @@ def findings(data: Dataset, rules: Sequence[Rule], samples: bool, top_values: in
     by_value = _blaming_values(numbered) if top_values else {}
     others = {number: rule for number, rule in numbered.items() if number not in by_value}
     measures = _measures(data, _row_count() | others)
+    if data.lacking:
+        measures.append(_measures_of_empty_tables(data, _row_count() | others))
     if by_value:
         measures.append(_values_as_details(_measure_by_value(data, by_value, top_values)))
     return _graded(data, rules, _union(measures)).drop("rule_no")
@@ -108,6 +119,16 @@ def _measures(data: Dataset, rules: Mapping[int, Rule]) -> list[DataFrame]:
     return measures
 
 
+def _measures_of_empty_tables(data: Dataset, rules: Mapping[int, Rule]) -> DataFrame:
+    """They have no group in any pass over the rows, and all measure the same."""
+    aggregating = {no: rule for no, rule in rules.items() if isinstance(rule, TableRule | KeyRule)}
+    measures = _union(kind.measure(data.emptied(), own) for kind, own in _passes(aggregating))
+    listed = [row.asDict() for row in measures.collect()]
+    constant = literal(listed, f"array<{measures.schema.simpleString()}>")
+    empty = data.headers().join(data.rows.select(data.by).distinct(), data.by, "left_anti")
+    return empty.select(*data.by, F.inline(constant))
+
+
 def _passes(rules: Mapping[int, Rule]) -> list[tuple[type[Rule], dict[int, Rule]]]:
     together = defaultdict(dict)
     for number, rule in rules.items():
@@ -175,6 +196,7 @@ def _description(rules: Sequence[Rule]) -> Column:
             "message": rule.message,
             "samples": rule.samples,
             "expected": list(rule.expected),
+            "needs": list(filter(None, [rule.column, *rule.needs])),
             "grades": [asdict(grade) for grade in rule.grades],
         }
         for rule in rules
@@ -191,15 +213,22 @@ def _graded(data: Dataset, rules: Sequence[Rule], measures: DataFrame) -> DataFr
     n = F.col("n")
     # Most measures of most tables are 0, which fires only these rules and need not be shuffled.
     always = [i for i, rule in enumerate(rules) if any(grade.above < 0 for grade in rule.grades)]
-    return (
+    tables = (
         measures.where((n > 0) | F.col("rule_no").isin(_ROW_COUNT, *always))
         .groupBy(*data.by)
         .agg(
             F.max(F.when(F.col("rule_no") == _ROW_COUNT, n)).alias("n_rows"),
             F.collect_list(F.struct("rule_no", "n", *optional)).alias("measures"),
         )
-        .select(*data.by, "n_rows", F.inline(F.sort_array("measures")))
+    )
+    applies = F.lit(True)
+    if data.lacking:
+        tables = tables.join(data.headers().select(*data.by, data.lacking), data.by)
+        applies = ~F.arrays_overlap("rule.needs", data.lacking)
+    return (
+        tables.select("*", F.inline(F.sort_array("measures")))
         .withColumn("rule", _description(rules))
+        .where(applies)
         .withColumn("grade", once(grade_of(F.col("rule.grades"), n, F.col("n_rows"))))
         .where("grade IS NOT NULL")
         .selectExpr(

@@ -1,16 +1,16 @@
 """Are the coordinates there, inside the country, and unlike defaults and typing errors?"""
 
 from collections.abc import Iterator
-from dataclasses import astuple
+from dataclasses import astuple, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablegate.checks.dataset import Dataset
 from tablegate.checks.rules import (
-    ALWAYS_NOTE,
     NOTE,
     Grade,
+    HeaderCountRule,
     Key,
     KeyRule,
     OutlierRule,
@@ -19,21 +19,28 @@ from tablegate.checks.rules import (
     TableRule,
 )
 from tablegate.operators.ranking import lowest_items
-from tablegate.rulebook import Rulebook
+from tablegate.rulebook import Rulebook, Settings
 
 _VALUES_SHOWN = 5
 _POINTS_SHOWN = 10
 
 
 def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
+    absence = {
+        "name": "no_coordinates",
+        "grades": [NOTE],
+        "message": "the table has no coordinate columns",
+    }
     if not data.has(data.lat, data.lon):
-        message = "the table has no coordinate columns"
-        yield TableRule(
-            name="no_coordinates", grades=[ALWAYS_NOTE], message=message, aggregate=F.lit(0)
-        )
+        yield TableRule(**absence, aggregate=F.lit(1))
         return
+    both = [data.lat, data.lon]
+    if data.lacking:
+        yield HeaderCountRule(**absence, count=F.arrays_overlap(data.lacking, F.lit(both)))
+    yield from (replace(rule, needs=both) for rule in _coordinate_rules(data, rulebook.settings))
+
 
-    settings = rulebook.settings
+def _coordinate_rules(data: Dataset, settings: Settings) -> Iterator[Rule]:
     lat, lon = data.number(data.lat), data.number(data.lon)
     no_lat, no_lon = data.is_missing(data.lat), data.is_missing(data.lon)
     incomplete = no_lat | no_lon

@@ -40,7 +40,7 @@ def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
         name="shape",
         grades=[ALWAYS_NOTE],
         message="the table has {n} cells",
-        aggregate=F.count("*") * len(data.fields),
+        aggregate=F.count("*") * (len(data.fields) - data.n_lacking),
     )
     yield TableRule(
         name="many_rows",

@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablegate.checks.dataset import Dataset
-from tablegate.checks.rules import ALWAYS_NOTE, Grade, Rule, TableRule
+from tablegate.checks.rules import ALWAYS_NOTE, Grade, HeaderCountRule, Rule, TableRule
 from tablegate.functions.columns import literal
+from tablegate.functions.headers import field_names
 from tablegate.operators.fingerprints import content_digest, keyed_column_digests, row_digest
 from tablegate.rulebook import Pin, Rulebook
 from tablegate.sources.splits import spread
@@ -32,9 +33,10 @@ def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
         aggregate=n_rows,
         details=F.struct(digest.alias("digest"), by_column.alias("column_digests")),
     )
-    n_missing = sum((F.count_if(data.is_missing(name)) for name in data.fields), F.lit(0))
+    n_lacking = n_rows * data.n_lacking
+    n_missing = sum((F.count_if(data.is_missing(name)) for name in data.fields), -n_lacking)
     types = {name: field.dataType.simpleString() for name, field in data.fields.items()}
-    n_cells = n_rows * len(types)
+    n_cells = n_rows * len(types) - n_lacking
     yield TableRule(
         name="profile",
         grades=[ALWAYS_NOTE],
@@ -68,14 +70,18 @@ def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
             details=F.struct(F.lit(pin.n_rows).alias("expected"), n_rows.alias("actual")),
         )
     if pin.columns is not None:
+        pinned, own = (literal(list(of), "array<string>") for of in (pin.columns, data.fields))
+        own = field_names("header_fields") if data.lacking else own
         yield _listing(
-            set(pin.columns) - set(data.fields),
+            data,
+            F.array_except(pinned, own),
             name="columns_missing",
             grades=[Grade("error", "MAJOR")],
             message="{n} pinned columns are absent",
         )
         yield _listing(
-            set(data.fields) - set(pin.columns),
+            data,
+            F.array_except(own, pinned),
             name="columns_extra",
             grades=[Grade("warning", "MINOR")],
             message="{n} columns are not among the pinned ones",
@@ -97,6 +103,8 @@ def _changed(digests: Column, pinned: Mapping[str, str] | None) -> Column:
     return F.map_keys(F.map_filter(is_same, lambda _, same: ~same))
 
 
-def _listing(names: set[str], **attributes) -> TableRule:
-    details = F.struct(literal(sorted(names), "array<string>").alias("column_names"))
-    return TableRule(aggregate=F.lit(len(names)), details=details, **attributes)
+def _listing(data: Dataset, names: Column, **attributes) -> Rule:
+    details = F.struct(F.sort_array(names).alias("column_names"))
+    if data.lacking:
+        return HeaderCountRule(count=F.size(names), details=details, **attributes)
+    return TableRule(aggregate=F.size(names), details=details, **attributes)

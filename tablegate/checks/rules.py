@@ -8,6 +8,7 @@ scan. Within a pass the rules are known by a ``rule_no``.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import starmap
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -54,6 +55,7 @@ class Rule:
 
     ``{n}`` in the message stands for the measure. A finding lists the lowest ``samples`` ids of the
     rows concerned, and what was ``expected``, such as a pattern. The suite fills in ``check``.
+    A table that lacks the ``column``, or another that the rule ``needs``, gets no finding.
     """
 
     # Whether single rows are to blame, so that the rule has ``hits``.
@@ -63,6 +65,7 @@ class Rule:
     grades: Sequence[Grade]
     message: str = "{n} rows break this rule"
     column: str | None = None
+    needs: Sequence[str] = ()
     samples: int = 0
     expected: Sequence[str] = ()
     check: str = ""
@@ -371,6 +374,29 @@ class HeaderRule(Rule):
         )
 
 
+@dataclass(frozen=True, eq=False, kw_only=True)
+class HeaderCountRule(Rule):
+    """A rule whose n is a ``count`` over each table's row of the dataset's headers."""
+
+    marks_rows = False
+
+    count: Column
+    details: Column | None = None
+
+    @property
+    def shared_pass(self) -> Hashable:
+        return HeaderCountRule
+
+    @classmethod
+    def measure(cls, data: Dataset, rules: Mapping[int, "HeaderCountRule"]) -> DataFrame:
+        def entry(number: int, rule: HeaderCountRule) -> Column:
+            details = F.lit(None) if rule.details is None else F.to_json(rule.details)
+            shape = "struct<rule_no: int, n: bigint, details: string>"
+            return F.struct(F.lit(number), rule.count, details).cast(shape)
+
+        return data.headers().select(*data.by, F.inline(F.array(*starmap(entry, rules.items()))))
+
+
 def _aggregated(rows: DataFrame, by: Sequence[str], parts: Mapping[int, Aggregates]) -> DataFrame:
     """All the rules' aggregates in one grouping, turned into one row for each rule."""
     null = F.lit(None)

@@ -31,6 +31,7 @@ def rules(data: Dataset, rulebook: Rulebook) -> Iterator[Rule]:
                 name="key_repeated:" + "+".join(columns),
                 grades=[Grade("error", "MAJOR")],
                 message="{n} rows share this combination of columns with another row",
+                needs=columns,
                 samples=50,
             )
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tablegate import register
 from tablegate.checks.dataset import Dataset
-from tablegate.checks.evaluation import passed
-from tablegate.functions.columns import literal
+from tablegate.checks.evaluation import detail
+from tablegate.functions.columns import literal, names_where
 from tablegate.functions.headers import field_indexes, first_present
 from tablegate.functions.numbers import is_number_text
 from tablegate.functions.text import without_white_space
@@ -79,32 +79,48 @@ def ingest_workbooks(workbooks: DataFrame, specs: Sequence[ColumnSpec], output:
     return ReplacedTable(spark, f"{output}/records").replace(rows)
 
 
-def validate_workbooks(workbooks: DataFrame, suite: Suite) -> DataFrame:
+def validate_workbooks(workbooks: DataFrame, suite: Suite, output: str) -> DataFrame:
     """Run the suite on the whole chosen sheet of each workbook, given as for ``ingest_workbooks``.
 
-    The schema check sees each header as it was delivered, and the other checks see the columns
-    under their proper names. Returns the findings with ``workbook_passed``; a workbook that cannot
-    be read has the one finding ``unreadable`` and stops no other.
+    Expected and pinned columns are compared with each header as it was delivered. The other rules
+    see the columns that it has, under their proper names. One JSON record is stored for each file,
+    with its verdict, exit code, fingerprint and findings, or the reason why it cannot be read.
+
+    Returns the stored findings, with the rule ``none`` for a check that has none and the one rule
+    ``unreadable`` for a file that cannot be read.
     """
     records, key = _workbook_records(workbooks, suite.rulebook.column_specs), "file_id"
     heads = records.where("record_no = 0")
     data = Dataset(
-        records.where("record_no > 0").select(key, "record_no", *register.COLUMNS),
+        records.where("record_no > 0").select(key, "record_no", "lacking", *register.COLUMNS),
         "record_no",
         by=[key],
-        headers=heads.where("error IS NULL").select(key, "header_fields"),
+        headers=heads.where("error IS NULL").select(key, "header_fields", "lacking"),
+        lacking="lacking",
+    )
+    reported = ["check_name", "rule_name", "channel", "severity", "n"]
+    findings = suite.findings(data, samples=False).groupBy(key).agg(
+        F.max(F.when(F.col("rule_name") == "fingerprint", detail("digest"))).alias("fingerprint"),
+        F.sort_array(F.collect_list(F.struct(*reported, "message", "details"))).alias("findings"),
     )
-    reading = heads.selectExpr(
-        key,
-        "'reading' AS check_name",
-        "nvl2(error, 'unreadable', 'readable') AS rule_name",
-        "nvl2(error, 'error', 'info') AS channel",
-        "nvl2(error, 'BLOCKER', 'INFO') AS severity",
-        "1L AS n",
-        "coalesce(error, 'the sheet was read') AS message",
+    exit_code = F.expr("nvl2(reason, 1, if(array_contains(findings.channel, 'error'), 2, 0))")
+    verdict = F.get(F.lit(["passed", "unreadable", "failed"]), exit_code)
+    judged = heads.selectExpr(key, "error AS reason").join(findings, key, "left")
+    stored = ReplacedTable(workbooks.sparkSession, output, "json").replace(
+        judged.withColumns({"verdict": verdict, "exit_code": exit_code})
+    )
+
+    unread = F.isnotnull("reason")
+    checks = F.when(unread, F.lit(["load"])).otherwise(literal(suite.check_names, "array<string>"))
+    by_check = stored.withColumn("check", F.explode(checks)).selectExpr(
+        "*", "inline_outer(filter(findings, finding -> finding.check_name = check))"
     )
-    findings = suite.findings(data, samples=False).select(reading.columns)
-    return findings.union(reading).withColumn("workbook_passed", passed(key))
+    completed = {
+        "check_name": F.col("check"),
+        "rule_name": F.ifnull("rule_name", F.when(unread, "unreadable").otherwise("none")),
+        "n": F.zeroifnull("n"),
+    }
+    return by_check.withColumns(completed).select(key, *reported, "exit_code")
 
 
 def _workbook_records(workbooks: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:
@@ -119,5 +135,7 @@ def _workbook_records(workbooks: DataFrame, specs: Sequence[ColumnSpec]) -> Data
         pick=lambda header: field_indexes(header, register.COLUMNS, specs),
     )
     cells = (f"values[{place}] AS {name}" for place, name in enumerate(register.COLUMNS))
-    named = records.selectExpr("*", *cells).drop("values")
+    unpicked = {name: F.get("picked", at).isNull() for at, name in enumerate(register.COLUMNS)}
+    named = records.selectExpr("*", *cells).withColumn("lacking", names_where(unpicked))
+    named = named.drop("picked", "values")
     return stage(named.unionByName(refused, allowMissingColumns=True))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablegate.plans import deliveries, raw_files
 from tablegate.plans.suite import Suite
 from tablegate.queries.tables import Tables
+from tablegate.rulebook import Pin
 from tablegate.sources.workspace import output_folder
 
 
@@ -48,8 +49,10 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings of all nine checks on the chosen sheet of each spreadsheet, and its verdict."""
-    tables = Tables(spark, data_dir)
-    return raw_files.validate_workbooks(tables.workbooks, Suite(tables.rulebook))
+    tables, output = Tables(spark, data_dir), output_folder(spark, "validate_workbooks")
+    pin = Pin(columns=[spec.column_name for spec in tables.rulebook.column_specs])
+    suite = Suite(tables.rulebook.with_settings(pin=pin))
+    return raw_files.validate_workbooks(tables.workbooks, suite, output)
 
 
 def missing_rates_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,8 @@ def sheet_records(
     Record 0 has the ``header_fields`` of row 1, or the ``error`` that makes the workbook
     unreadable. A field's type is float64 if its column holds no text, and otherwise object. The
     rows from 2 to the last with a value are the records from 1, with ``values`` as text: one for
-    each field, or for each of the places from 0 that ``pick`` finds in the header's names.
+    each field, or for each of the places from 0 that ``pick`` finds in the header's names. Every
+    record has those places as ``picked``.
     """
     unpack = F.arrow_udf(xlsx.sheet_parts, xlsx.PARTS_TYPE)
     parts = workbooks.select(key, once(unpack("content", F.lit(sheet))).alias("parts"))
@@ -92,6 +93,7 @@ def sheet_records(
             F.expr("ifnull(no - 1L, 0) AS record_no"),
             F.expr("nvl2(header, NULL, ifnull(error, 'row 1 of the sheet is empty')) AS error"),
             F.when(F.col("no") == 1, F.transform("header", field)).alias("header_fields"),
+            "picked",
             F.when(F.expr("no = r.no"), _texts_at("r.item", F.col("picked"))).alias("values"),
         )
     )

@@ -113,7 +113,8 @@ class TestReading:
         (tmp_path / "good.xlsx").write_bytes(workbook())
         (tmp_path / "cut.xlsx").write_bytes(workbook()[:200])
         folder = read_workbook_files(spark, str(tmp_path), "units")
-        findings = validate_workbooks(folder, Suite(rulebook).only("schema", "constraints"))
+        suite = Suite(rulebook).only("schema", "constraints")
+        findings = validate_workbooks(folder, suite, f"{tmp_path}/results")
         named = findings.join(folder, "file_id").collect()
         found = {(f.file_name.rpartition("/")[2], f.rule_name): f.n for f in named}
         assert [rule for name, rule in found if name == "cut.xlsx"] == ["unreadable"]
@@ -125,9 +126,9 @@ class TestReading:
         rows = "".join(f"<row><c><v>{code}</v></c></row>" for code in codes)
         (tmp_path / "long.xlsx").write_bytes(workbook('<row><c t="s"><v>0</v></c></row>' + rows))
         folder = read_workbook_files(spark, str(tmp_path), "units")
-        findings = validate_workbooks(folder, Suite(rulebook).only("uniqueness"))
-        expected = [("key_repeated", 2, False), ("readable", 1, False)]
-        assert_same_rows(findings.select("rule_name", "n", "workbook_passed"), expected)
+        suite = Suite(rulebook).only("uniqueness")
+        findings = validate_workbooks(folder, suite, f"{tmp_path}/results")
+        assert_same_rows(findings.select("rule_name", "n", "exit_code"), [("key_repeated", 2, 2)])
 
     def test_only_tables_in_few_pieces_are_spread(self, spark, tmp_path):
         rows = spark.range(100_000).select(F.xxhash64("id").alias("id"))

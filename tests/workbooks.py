@@ -44,7 +44,9 @@ def workbook(rows: str = ROWS, strings: str = STRINGS, strings_part: str | None
     return content.getvalue()
 
 
-def cells_of(content: bytes | None, sheet_name: str | None) -> dict[tuple[int, int], str]:
+def cells_of(
+    content: bytes | None, sheet_name: str | None, numbers: bool = True
+) -> dict[tuple[int, int], str]:
     """The text at each (row, column) that has one; nothing if the sheet cannot be read."""
     try:
         book = zipfile.ZipFile(io.BytesIO(content or b""))
@@ -74,6 +76,6 @@ def cells_of(content: bytes | None, sheet_name: str | None) -> dict[tuple[int, i
                     found[row_no, column] = text(strings[int(index)])
                 case "inlineStr", _:
                     found[row_no, column] = text(cell.find("{*}is"))
-                case kind, value if kind != "e":
+                case kind, value if kind == "str" or (numbers and kind != "e"):
                     found[row_no, column] = value
     return {place: value for place, value in found.items() if value}
