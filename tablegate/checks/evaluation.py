@@ -41,12 +41,14 @@ _ROW_COUNT = -1
 _SCOUTS = -2
 
 
-def findings(data: Dataset, rules: Sequence[Rule], samples: bool, top_values: int) -> DataFrame:
-    """One row per table and rule that fired."""
+def findings(
+    data: Dataset, rules: Sequence[Rule], samples: bool, top_values: int, now: bool
+) -> DataFrame:
+    """One row per table and rule that fired. The shared scan may be run ``now``."""
     numbered = {no: rule if samples else rule.without_samples() for no, rule in enumerate(rules)}
     by_value = _blaming_values(numbered) if top_values else {}
     others = {number: rule for number, rule in numbered.items() if number not in by_value}
-    measures = _measures(data, _row_count() | others)
+    measures = _measures(data, _row_count() | others, now)
     if data.lacking:
         measures.append(_measures_of_empty_tables(data, _row_count() | others))
     if by_value:
@@ -105,12 +107,15 @@ def _row_count() -> dict[int, Rule]:
     return {_ROW_COUNT: TableRule(name="n_rows", grades=[], aggregate=F.count("*"))}
 
 
-def _measures(data: Dataset, rules: Mapping[int, Rule]) -> list[DataFrame]:
+def _measures(data: Dataset, rules: Mapping[int, Rule], now: bool) -> list[DataFrame]:
     """One DataFrame for each pass. The scouts join the shared scan, under numbers of their own."""
     scouts = {no: scout for no, rule in rules.items() if (scout := rule.scout(data))}
     scanning = {no: rule for no, rule in rules.items() if rule.shared_pass is ScanRule}
     apart = {no: rule for no, rule in rules.items() if no not in scanning and no not in scouts}
     scanned = ScanRule.measure(data, scanning | {_SCOUTS - no: own for no, own in scouts.items()})
+    if now and scouts:
+        # Spark would run it only once anyway, but would plan it anew for each of its readers.
+        scanned = materialize(scanned)
     measures = [scanned, *(kind.measure(data, members) for kind, members in _passes(apart))]
     for number in scouts:
         gathered = scanned.where(F.col("rule_no") == _SCOUTS - number)

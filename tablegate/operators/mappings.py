@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tablegate.functions.columns import ColumnOrName, as_column
+from tablegate.functions.columns import ColumnOrName, as_column, lookup
 from tablegate.functions.numbers import is_floating, nan_as_null
 from tablegate.operators.skew import attach_in_place, fits_broadcast, hashed_bytes, look_up
 
-# Up to this many keys become a constant of the plan. More are joined, with the same result.
-INLINE_KEYS = 1_000
+# Up to this many pairs become a constant of the plan. More are joined, with the same result.
+INLINE_PAIRS = 200
 
+_VALUES = "array<string>"
 _Join = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
 
 
@@ -65,14 +66,17 @@ class MappingTable:
 
     def has_key(self, key: ColumnOrName) -> Column:
         """True if the key is in the mapping, with a value or without; never null."""
-        if len(self._first_keys) <= INLINE_KEYS:
-            return as_column(key).isin(self._first_keys).eqNullSafe(True)
+        if self._constant is not None:
+            return as_column(key).isin(list(self._constant)).eqNullSafe(True)
         keys = self.pairs.select("key").distinct()
         return as_column(key).isin(F.broadcast(keys) if self._fits() else keys).eqNullSafe(True)
 
     def with_value(self, rows: DataFrame, key: ColumnOrName, name: str) -> DataFrame:
         """Add the leading value of each row's key as the column ``name``; null if it has none."""
-        values = self.leading().pairs.select("key", "value").toDF("_key", name)
+        leading = self.leading()
+        if self._constant is not None:
+            return rows.withColumn(name, F.get(lookup(leading._constant, key, _VALUES), 0))
+        values = leading.pairs.select("key", "value").toDF("_key", name)
         join = _broadcast_join if self._fits() else look_up
         return join(rows.withColumn("_key", as_column(key)), values, ["_key"]).drop("_key")
 
@@ -86,17 +90,24 @@ class MappingTable:
         """
         both = ["_key", "_value"]
 
+        def is_wrong(is_listed: Column, is_known: Column) -> Column:
+            counts = is_known.eqNullSafe(True) if unknown_keys_pass else F.isnotnull("_key")
+            return counts & F.isnotnull("_value") & ~is_listed.eqNullSafe(True)
+
         def judged(pairs: DataFrame, join: _Join) -> DataFrame:
             listed = self._given().selectExpr("key AS _key", "value AS _value", "true AS _listed")
             pairs = join(pairs, listed.distinct(), both)
-            is_wrong = F.expr("_key IS NOT NULL AND _value IS NOT NULL AND _listed IS NULL")
             if unknown_keys_pass:
                 known = listed.selectExpr("_key", "true AS _known").distinct()
                 pairs = join(pairs, known, ["_key"])
-                is_wrong &= F.isnotnull("_known")
-            return pairs.withColumn(name, is_wrong).drop("_listed", "_known")
+            verdict = is_wrong(F.col("_listed"), F.col("_known"))
+            return pairs.withColumn(name, verdict).drop("_listed", "_known")
 
         keyed = rows.withColumns({"_key": key, "_value": value})
+        if self._constant is not None:
+            values = lookup(self._constant, "_key", _VALUES)
+            verdict = is_wrong(F.array_contains(values, F.col("_value")), F.size(values) > 0)
+            return keyed.withColumn(name, verdict).drop(*both)
         if self._fits():
             return judged(keyed, _broadcast_join).drop(*both)
         distinct = keyed.groupBy(both).agg(F.count("*").alias("_n"))
@@ -105,8 +116,12 @@ class MappingTable:
         return marked.withColumn(name, F.isnotnull("_n")).drop(*both, "_n")
 
     @cached_property
-    def _first_keys(self) -> list[str]:
-        return [key for (key,) in self.pairs.select("key").take(INLINE_KEYS + 1)]
+    def _constant(self) -> dict[str, list[str]] | None:
+        """The values of each key, unless there are too many pairs to fetch."""
+        pairs = self.pairs.select("key", "value").take(INLINE_PAIRS + 1)
+        if len(pairs) > INLINE_PAIRS:
+            return None
+        return {key: [v for k, v in pairs if k == key and v is not None] for key, _ in pairs}
 
     def _given(self) -> DataFrame:
         return self.pairs.where("value IS NOT NULL")

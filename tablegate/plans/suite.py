@@ -64,7 +64,7 @@ class Suite:
         data = self._located(data)
 
         def evaluate(rules: list[Rule]) -> DataFrame:
-            found = evaluation.findings(data, rules, samples, top_values)
+            found = evaluation.findings(data, rules, samples, top_values, now)
             return materialize(found) if now else found
 
         return self._isolating(data, evaluate)
@@ -74,9 +74,11 @@ class Suite:
         if data.by:
             raise ValueError("the findings of many tables belong in a DataFrame: use findings()")
         data = self._located(data)
-        return self._isolating(
-            data, lambda rules: evaluation.findings(data, rules, samples, top_values).collect()
-        )
+
+        def evaluate(rules: list[Rule]) -> list[Row]:
+            return evaluation.findings(data, rules, samples, top_values, now=True).collect()
+
+        return self._isolating(data, evaluate)
 
     def violations(self, data: Dataset, ignoring: Sequence[str] = ()) -> DataFrame:
         """Each row's key with the check_name, rule_name, channel and severity of what it breaks."""

@@ -27,12 +27,13 @@ ROWS = [
 SCHEMA = "row_id long, code string, `the.name` string, y double, x double, p string, q string"
 
 
-@pytest.fixture(params=["broadcast", "shuffled"])
+@pytest.fixture(params=["constant", "broadcast", "shuffled"])
 def any_size(request, monkeypatch):
+    if request.param != "constant":
+        monkeypatch.setattr(mappings, "INLINE_PAIRS", 0)
     if request.param == "shuffled":
         monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
         monkeypatch.setattr(skew, "HOT_ROWS", 2)
-        monkeypatch.setattr(mappings, "INLINE_KEYS", 1)
 
 
 def pairs_of(table: MappingTable) -> set:
@@ -130,7 +131,7 @@ def test_mistaken_rules_are_refused(changes, reason):
 def test_a_million_codes_are_checked_without_being_fetched(spark, tmp_path, monkeypatch):
     def collect(rows):
         fetched = plain_collect(rows)
-        assert len(fetched) <= mappings.INLINE_KEYS + 1
+        assert len(fetched) <= mappings.INLINE_PAIRS + 1
         return fetched
 
     codes = spark.range(1_000_000).withColumn("state_code", F.expr("'S' || id"))
@@ -159,11 +160,12 @@ def test_a_million_codes_are_checked_without_being_fetched(spark, tmp_path, monk
     assert_same_rows(findings, [("state_name_mismatch", [2, 5]), ("region_mismatch", [3])])
 
 
-def test_state_fields_are_repaired_alike_by_mappings_of_any_size(odd, monkeypatch):
+def test_state_fields_are_repaired_alike_by_mappings_of_any_size(spark, odd, odd_dir, monkeypatch):
     def repaired():
-        return cleaning.with_agreeing_state(odd.facilities, odd.rulebook).collect()
+        rulebook = Rulebook.from_tables(spark, odd_dir)
+        return cleaning.with_agreeing_state(odd.facilities, rulebook).collect()
 
-    by_broadcast = repaired()
+    by_constants = repaired()
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(mappings, "INLINE_KEYS", 0)
-    assert_same_rows(repaired(), by_broadcast)
+    monkeypatch.setattr(mappings, "INLINE_PAIRS", 0)
+    assert_same_rows(repaired(), by_constants)

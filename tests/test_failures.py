@@ -38,9 +38,9 @@ def test_bisection_finds_the_first_culprit_in_four_trials(n_suspects):
 
 @pytest.mark.parametrize(("bad", "limit"), [({0}, 6), ({9}, 6), ({2, 3}, 11)])
 def test_a_bad_check_among_ten_costs_five_more_evaluations(data, monkeypatch, bad, limit):
-    def counted(*arguments):
+    def counted(*arguments, **options):
         evaluations.append(arguments)
-        return findings(*arguments)
+        return findings(*arguments, **options)
 
     evaluations, findings = [], evaluation.findings
     monkeypatch.setattr(evaluation, "findings", counted)

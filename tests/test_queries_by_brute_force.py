@@ -24,7 +24,7 @@ from tablegate.register import COLUMNS, STABLE_COLUMNS, TEXT_COLUMNS
 from tablegate.rulebook import RULE_TABLES, ColumnSpec
 from tablegate.sources.tables import with_proper_names
 from tests import plain, workbooks
-from tests.support import assert_same_rows, distinct_lines, records
+from tests.support import assert_same_rows, distinct_lines, frame, records
 
 
 def entries(items) -> list:
