@@ -9,6 +9,8 @@ from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark import errors
 from pyspark.errors.exceptions.captured import CapturedException, convert_exception
 
+from tablegate.sources.workspace import NoSharedFolder
+
 # The classes of SQLSTATE that fault a query or its data: unsupported feature, cardinality, data,
 # integrity, a user's routine and its call, syntax and names, program limits, and raised errors.
 _QUERY_STATES = ("0A", "21", "22", "23", "38", "39", "42", "54", "P0")
@@ -43,7 +45,7 @@ def is_own_fault(error: Exception) -> bool:
     if isinstance(error, CapturedException) and isinstance(error.__context__, Py4JJavaError):
         error = error.__context__
     if not isinstance(error, Py4JJavaError):
-        is_outside = isinstance(error, OSError | MemoryError | Py4JError)
+        is_outside = isinstance(error, OSError | MemoryError | Py4JError | NoSharedFolder)
         return isinstance(error, FileNotFoundError) or not is_outside
 
     causes = list(_causes(error.java_exception))

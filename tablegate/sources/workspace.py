@@ -19,6 +19,10 @@ _ARCHIVE = "tablegate-for-tasks.zip"
 _choosing = threading.Lock()
 
 
+class NoSharedFolder(RuntimeError):
+    """The cluster is not set up to keep intermediate results."""
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder, below the one named by ``spark.checkpoint.dir``.
 
@@ -83,7 +87,7 @@ def _path_part(uri: str) -> str:
 
 def _temporary_folder(master: str) -> str:
     if not master.startswith("local"):
-        raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
+        raise NoSharedFolder(f"set {_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="tablegate-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablegate import Dataset, RowRule, Rulebook, Suite
 from tablegate.checks import evaluation
 from tablegate.plans import failures
+from tablegate.sources.workspace import NoSharedFolder
 
 
 def suite_of(conditions: list) -> Suite:
@@ -79,7 +80,7 @@ def test_a_worker_without_memory_is_no_finding(data):
         suite_of([F.udf(exhausted, "boolean")("word")]).run(data)
 
 
-@pytest.mark.parametrize("fault", [Py4JNetworkError, ConnectionResetError, MemoryError])
+@pytest.mark.parametrize("fault", [Py4JNetworkError, TimeoutError, MemoryError, NoSharedFolder])
 def test_a_fault_while_rules_are_built_is_raised_at_once(data, fault):
     def check(data, rulebook):
         raise fault("made up for the test")
