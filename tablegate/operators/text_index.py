@@ -172,7 +172,7 @@ class _Splitter:
         """The cut and the edits allowed before it: all or -1 if only one trie is to be searched."""
         head, tail = _common_length(self._heads, text), _common_length(self._tails, text[::-1])
         own, head_edits = len(text) - head - tail, edits // 2
-        if own < 2 * edits:
+        if own < 3 * edits:
             # Neither part would stand out. The longer common end at least rules out other kinds.
             return (len(text), edits) if head >= tail else (0, -1)
         return head + round(own * (head_edits + 1) / (edits + 1)), head_edits

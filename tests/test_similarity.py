@@ -149,6 +149,20 @@ def test_searching_for_close_matches_first_changes_no_match(spark, monkeypatch,
     assert_best_matches_are_found(spark, names, Fraction(4, 5))
 
 
+def test_best_matches_by_sequence_ratio_without_blocks(spark, names):
+    entries, expected = list(enumerate(names))[::2], []
+    for name in names[1::2]:
+        scores = [(i, plain.sequence_ratio(name, text)) for i, text in entries]
+        best = max(scores, key=lambda pair: pair[1])
+        expected.append((name, *(best if best[1] >= 0.8 else (None, None))))
+    found = similarity.best_matches(
+        frame(spark, zip(names[1::2]), "text string"),
+        frame(spark, entries, "id int, text string"),
+        SequenceRatio(0.8),
+    )
+    assert_same_rows(found, expected)
+
+
 def test_a_block_over_many_pages_has_the_same_best_matches(spark, monkeypatch, names):
     monkeypatch.setattr(text_index, "PAGE_ROWS", 12)
     monkeypatch.setattr(text_index, "MIN_SEARCHES", 5)
