@@ -11,7 +11,7 @@ from tablegate.operators import mappings, skew
 from tablegate.plans import cleaning, release
 from tablegate.queries import validation
 from tablegate.rulebook import MappingSource
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, physical_plan
 
 ROWS = [
     (1, "a", "Alpha", 1.0, None, "x;y", "X"),
@@ -64,6 +64,7 @@ def test_keys_and_values_are_looked_up(spark, any_size):
     found = table.with_value(rows, "key", "name").select("key", "name", table.has_key("key"))
     others = [("c", None, True), ("z", None, False), (None, None, False)]
     assert_same_rows(found, [("a", "A", True)] * 3 + others)
+    assert "NestedLoop" not in physical_plan(found)
 
 
 def test_a_manifest_declares_any_number_of_each_kind(spark, tmp_path, any_size):
