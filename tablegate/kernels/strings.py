@@ -145,7 +145,7 @@ class Signer:
             if level < LONG_LEVEL:
                 parts.append(self._by_views(own, level, sharp, seed))
             else:
-                parts.append(self._by_grams(own, level, max(2, 1 + sharp // 2), seed))
+                parts.append(self._by_grams(own, level, max(2, sharp // 2), seed))
         return pa.concat_arrays(parts).take(np.argsort(np.argsort(kind_of.ravel(), kind="stable")))
 
     def _by_views(self, texts: Texts, level: int, sharpness: int, seed: int) -> pa.Array:

@@ -203,7 +203,7 @@ def assert_best_matches_are_found(spark, names, threshold: Fraction):
     edits=st.integers(0, 8) | st.integers(9, 40),
     slack=st.sampled_from([Fraction(0), Fraction(1, 10), Fraction(3, 10)]),
     substitutes=st.booleans(),
-    sharp=st.integers(1, 5),
+    sharp=st.integers(1, 6),
     seed=st.integers(),
 )
 def test_similar_texts_always_share_a_signature(text, edits, slack, substitutes, sharp, seed):
