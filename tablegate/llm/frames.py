@@ -16,8 +16,6 @@ from tablegate.operators.ordering import total, with_folds
 # Array code needs some tens of bytes for each byte of text, so it takes about this much at a time.
 CHUNK_BYTES = 2**20
 
-# Fixed, so that ranks do not depend on the size of the cluster.
-_RANK_SLABS = 512
 _PART_SLABS = 2**16
 
 
@@ -47,13 +45,13 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], names: Sequence[str]
     return F.broadcast(spark.createDataFrame(pa.table(dict(zip(names, columns)))))
 
 
-def with_rank(rows: DataFrame, group: str, identity: Sequence[str]) -> DataFrame:
+def with_rank(rows: DataFrame, group: str, identity: Sequence[str], n_slabs: Column) -> DataFrame:
     """Number the rows of each group from 0 in ``rank``, in an order that their identity fixes.
 
-    A group is numbered in hashed slabs by many tasks, so it may be of any size. The rows are read
-    twice. Rows of equal identity get consecutive ranks.
+    A group is numbered by many tasks, in its own number of hashed slabs, so it may be of any size.
+    The rows are read twice. Rows of equal identity get consecutive ranks.
     """
-    slabs = rows.withColumn("slab", F.pmod(F.xxhash64(*identity), F.lit(_RANK_SLABS)))
+    slabs = rows.withColumn("slab", F.pmod(F.xxhash64(*identity), n_slabs))
     ranked = with_folds(slabs, [group], identity, before={"rank": total(F.lit(1))})
     return ranked.select(*rows.columns, "rank")
 

@@ -1,5 +1,6 @@
 """Packing pieces of documents into training sequences with little padding and no further cuts."""
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -7,10 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.functions.columns import literal
 from tablegate.llm.frames import boxed, small_table, unboxed, with_rank
 from tablegate.llm.packing_plan import Layout, plan_layouts
 from tablegate.sources.workspace import stage
 
+FEWEST_SLABS = 512
+
 
 class _Slots(NamedTuple):
     """Where ``n_pieces`` of one length go, from ``first_rank`` on: side by side in a sequence."""
@@ -41,9 +45,11 @@ def pack(pieces: DataFrame, capacity: int, max_pattern_pieces: int = 4) -> DataF
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have 1 to {capacity} tokens")
     slots = list(_slots(plan_layouts(histogram, capacity, max_pattern_pieces)))
+    counts = [slab_count(length * histogram.get(length, 0)) for length in range(capacity + 1)]
+    n_slabs = F.get(literal(counts, "array<int>"), F.col("length").cast("int"))
 
     placed = (
-        with_rank(rows, "length", ["doc_id", "piece"])
+        with_rank(rows, "length", ["doc_id", "piece"], n_slabs)
         .join(small_table(pieces.sparkSession, slots, _Slots._fields), "length")
         .where("rank >= first_rank AND rank < first_rank + n_pieces")
         .selectExpr(
@@ -71,6 +77,14 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
+def slab_count(n_tokens: int) -> int:
+    """In how many slabs the pieces of one length are numbered, whatever the size of the cluster.
+
+    One task sorts a slab and one adds up the slabs' sizes, so both grow with the tokens' root.
+    """
+    return max(FEWEST_SLABS, math.isqrt(n_tokens) // 16)
+
+
 def _slots(layouts: Iterable[Layout]) -> Iterator[_Slots]:
     placed, sequence = Counter(), 0
     for pieces, repeats in layouts:

@@ -105,6 +105,16 @@ def test_a_hot_length_is_packed_alike_however_it_is_stored(spark, shuffles_only)
     assert count_gapless_sequences(first, 100) <= 1.03 * sum(row[2] for row in rows) / 100
 
 
+def test_commoner_lengths_are_numbered_in_more_slabs(spark, monkeypatch):
+    assert 10**13 / packing.slab_count(10**13) < 2**26
+    monkeypatch.setattr(packing, "FEWEST_SLABS", 1)
+    rows = [(n, 0, 1 + n * 37 % 4096 if n % 3 else 4096) for n in range(1_500)]
+    assert packing.slab_count(500 * 4096) > 20 * packing.slab_count(4096)
+    packed = packing.pack(frame(spark, rows, PIECES), 4096).collect()
+    assert_same_rows([row[:3] for row in packed], rows)
+    assert count_gapless_sequences(packed, 4096) <= 1.03 * sum(row[2] for row in rows) / 4096
+
+
 def test_no_pieces_and_impossible_ones(spark):
     nothing = tokens.tokenize(documents(spark, []), queries.tokenizer_file(), 10, 1)
     assert packing.pack(nothing, 10).collect() == []
