@@ -6,16 +6,17 @@ then tells each run which states it has, and the edits are those that one task w
 """
 
 import hashlib
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType
 
 from tablegate.functions.columns import lookup, once
 from tablegate.llm import turn_alignment, workers
@@ -36,6 +37,8 @@ _ORDER = ["turn", "role", "opening", "digest"]
 _OPENING_CHARS = 200
 _ROUTES = "array<struct<states: string, cost: bigint>>"
 _COUNTS = ("gaps", *FAULTS, "illegal", "cost")
+_MAX_COUNT = 2**63 - 1
+_LEGALLY_FOLLOWED = "[sa](?=u)|u(?=a)"
 
 
 def repair_conversations(turns: DataFrame) -> DataFrame:
@@ -76,44 +79,68 @@ def repair_report(repairs: DataFrame) -> DataFrame:
 
     ``gaps`` counts the numbers that its turns skip and ``illegal`` the neighbours whose roles may
     not follow each other. ``audit`` has the edits in order, and ``repaired_sha256`` is the digest
-    of the repaired lines "role:text". A digest is sequential, so each conversation streams through
-    one task, which holds on to nothing but its audit.
+    of the repaired lines "role:text". Each run is summed up where it lies. A digest is sequential,
+    so the summaries of a cut conversation then stream through one task, which keeps only its audit.
     """
-    counts = (f"{name} bigint" for name in _COUNTS)
-    fields = StructType.fromDDL(", ".join([*counts, "audit string, repaired_sha256 string"]))
-    schema = StructType([repairs.schema["conv_id"], *fields])
+    runs = _summaries(repairs)
+    digest = F.sha2("lines", 256).alias("repaired_sha256")
+    uncut = runs.where("NOT was_cut").select("conv_id", *_COUNTS, "audit", digest)
+    schema = to_arrow_schema(uncut.schema)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        reports = ((conv_id, *_summary(own)) for conv_id, own in groupby(rows, itemgetter(0)))
-        while some := list(islice(reports, 4_096)):
-            yield batch_of(some, to_arrow_schema(schema))
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for conv_id, own in groupby(rows, itemgetter("conv_id")):
+            yield batch_of([(conv_id, *_combined(own))], schema)
 
     workers.prepare(repairs.sparkSession)
-    cut = repairs.where("was_cut").repartition("conv_id").sortWithinPartitions("conv_id", "run")
-    in_order = repairs.where("NOT was_cut").union(cut).select("conv_id", F.inline("steps"))
-    line = F.concat("new_role", F.lit(":"), "text").cast("binary")
-    columns = in_order.select("conv_id", "turn", "role", "fault", "edit", "cost", line)
-    return columns.mapInArrow(report, schema)
+    cut = runs.where("was_cut").repartition("conv_id").sortWithinPartitions("conv_id", "run")
+    return uncut.union(cut.mapInArrow(report, uncut.schema))
+
+
+def _summaries(repairs: DataFrame) -> DataFrame:
+    """Each run's counts, audit and repaired lines, and the turns at which it meets other runs."""
+    first, last = F.array_min("steps.turn"), F.array_max("steps.turn")
+    n_numbers = F.size(F.array_distinct(F.array_compact("steps.turn")))
+    skipped = F.ifnull(F.try_subtract(last - (n_numbers - 1), first), F.lit(_MAX_COUNT))
+    # Joining leaves out nulls: the roles of inserted turns here, and the lines of deleted ones.
+    initials = F.array_join(F.transform("steps.role", lambda role: F.rpad(role, 1, OTHER_ROLE)), "")
+    lines = F.transform("steps", lambda step: F.concat(step["new_role"], F.lit(":"), step["text"]))
+    faults = F.array_join("steps.fault", " ")
+    counts = {
+        "gaps": F.when(first.isNull(), 0).otherwise(skipped),
+        **{name: F.regexp_count(faults, F.lit(name)) for name in FAULTS},
+        "illegal": F.length("initials") - 1 - F.regexp_count("initials", F.lit(_LEGALLY_FOLLOWED)),
+        "cost": F.aggregate("steps.cost", F.lit(0), lambda so_far, cost: so_far + cost),
+    }
+    return repairs.withColumn("initials", initials).select(
+        "conv_id",
+        "run",
+        "was_cut",
+        "initials",
+        first.alias("first_turn"),
+        last.alias("last_turn"),
+        *(count.cast("bigint").alias(name) for name, count in counts.items()),
+        F.array_join("steps.edit", "").alias("audit"),
+        F.array_join(lines, "\n").cast("binary").alias("lines"),
+    )
 
 
-def _summary(steps: Iterable[tuple]) -> tuple:
+def _combined(summaries: Iterable[dict]) -> tuple:
+    """The counts, audit and digest of consecutive runs."""
     counts, audit, digest = Counter(), bytearray(), hashlib.sha256()
     last_turn, last_initial, separator = None, None, b""
-    for _, turn, role, fault, edit, cost, line in steps:
-        audit.append(ord(edit))
-        counts[fault] += 1
-        counts["cost"] += cost
-        if edit != "I":
-            if last_turn is not None:
-                counts["gaps"] += max(turn - last_turn - 1, 0)
-            if last_initial is not None:
-                counts["illegal"] += last_initial + role[:1] not in ("su", "ua", "au")
-            last_turn, last_initial = turn, role[:1]
-        if edit != "D":
-            digest.update(separator + line)
+    for run in summaries:
+        counts.update({name: run[name] for name in _COUNTS})
+        if last_turn is not None:
+            counts["gaps"] += max(run["first_turn"] - last_turn - 1, 0)
+        if last_initial is not None:
+            counts["illegal"] += not re.match(_LEGALLY_FOLLOWED, last_initial + run["initials"])
+        last_turn, last_initial = run["last_turn"], run["initials"][-1]
+        audit += run["audit"].encode()
+        if run["lines"]:
+            digest.update(separator + run["lines"])
             separator = b"\n"
-    return *(min(counts[name], 2**63 - 1) for name in _COUNTS), audit.decode(), digest.hexdigest()
+    return *(min(counts[name], _MAX_COUNT) for name in _COUNTS), audit.decode(), digest.hexdigest()
 
 
 def _with_tie_breakers(rows: DataFrame) -> DataFrame:

@@ -135,6 +135,13 @@ def test_a_conversation_with_most_rows_is_repaired_in_runs(spark, monkeypatch, s
     assert_same_rows(repair_report(repairs.repartition(5)), reports)
 
 
+def test_more_gaps_than_a_bigint_holds_count_as_its_largest(spark):
+    rows = [(1, -(2**63), "user", "Hi?"), (1, 2**63 - 1, "assistant", "Hello.")]
+    rows += [(2, -1, "user", "Hi?"), (2, 0, "\n", "So."), (2, 2**63 - 1, "assistant", "Hello.")]
+    report = repair_report(repair_conversations(frame(spark, rows, SCHEMA)))
+    assert_same_rows(report.select("gaps", "illegal"), [(2**63 - 1, 0), (2**63 - 2, 2)])
+
+
 def test_no_turns(spark):
     assert repair_report(repair_conversations(frame(spark, [], SCHEMA))).collect() == []
 
