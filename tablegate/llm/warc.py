@@ -12,12 +12,13 @@ reaches, and a task that is run twice leaves one file.
 import uuid
 import zlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -35,6 +36,8 @@ _SUFFIX = ".warc.gz"
 _GZIP_LEVEL, _GZIP_FORMAT = 5, 31
 _PAGE_ID = "Page-Id"
 _CAPTURE = ["page_id", "url", "date"]
+_PAYLOAD = ["payload_digest", "payload_bytes", "payload"]
+_RENAMES_AT_ONCE = 32
 _RECORDS = pa.schema(
     {
         "file": pa.string(),
@@ -85,16 +88,15 @@ def write_archives(captures: DataFrame, folder: str, min_bytes: int = 0) -> None
     rows = rows.withColumn("payload", F.when(~F.col("is_revisit"), F.col("payload")))
     members = map_batches(rows, _gzip_members, pa.schema({"member": pa.binary()}))
     members.select(F.col("member").cast("string")).write.text(folder, "none", lineSep="\0")
-    spark = captures.sparkSession
-    for name in (name for name in files.child_names(spark, folder) if name.endswith(".txt")):
-        files.move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{_SUFFIX}")
+    _name_as_archives(captures.sparkSession, folder)
 
 
 def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """The responses and revisits in a folder's .warc.gz files, each streamed through one task.
+    """The responses and revisits in all .warc.gz files below a folder, each read by one task.
 
-    The ``payload_digest`` is as declared, or else computed. A revisit has null for ``payload`` and
-    ``payload_bytes``. A file that is cut off, or whose blocks belie their SHA-1, is refused.
+    The ``payload_digest`` is the declared one in upper-case base 32, or else computed. A revisit
+    has null for ``payload`` and ``payload_bytes``. A file that is cut off, or whose blocks belie
+    their SHA-1, is refused.
     """
     schema = _RECORDS if payloads else _RECORDS.remove(len(_RECORDS) - 1)
 
@@ -110,7 +112,8 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
         yield batch_of(rows, schema)
 
     workers.prepare(spark)
-    pieces = spark.read.text(folder, lineSep=VERSION_PREFIX.decode(), pathGlobFilter=f"*{_SUFFIX}")
+    reader = spark.read.options(pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup=True)
+    pieces = reader.text(folder, lineSep=VERSION_PREFIX.decode())
     pieces = pieces.select("_metadata.file_path", F.col("value").cast("binary"))
     return pieces.mapInArrow(parse, from_arrow_schema(schema))
 
@@ -118,21 +121,26 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the payload_bytes of its response, its payload, and its id as refers_to.
 
-    The response has the revisit's digest and, if the revisit names one, its record id. Of several
+    A revisit names its response by payload digest, by record id or by both. Of several that fit,
     that with the highest page_id counts; without any, the revisit keeps its nulls. Only revisits
     and the responses that they need are joined, and any number of them may need the same one.
     """
-    records, keys = stage(records), ["payload_digest", "named"]
-    restored = [name for name in ("payload_bytes", "payload") if name in records.columns]
+
+    def link(*names: str) -> Column:
+        return F.nullif(F.concat_ws(" ", *names), F.lit(""))
+
+    records, keys = stage(records), ["link"]
+    restored = [name for name in _PAYLOAD if name in records.columns]
     responses = records.where(F.col("record_type") == RESPONSE)
     revisits = records.where(F.col("record_type") == REVISIT)
-    revisits = revisits.withColumn("named", F.ifnull("refers_to_record", F.lit("")))
+    revisits = revisits.withColumn("link", link("payload_digest", "refers_to_record"))
 
-    named = responses.withColumn("named", F.explode(F.array("record_id", F.lit(""))))
+    links = F.array(link("payload_digest", "record_id"), link("payload_digest"), link("record_id"))
+    named = responses.withColumn("link", F.explode(links))
     needed = attach_in_place(named, revisits.groupBy(keys).count(), keys, "count")
     original = F.max(F.struct("page_id", "record_id", *restored)).alias("original")
     originals = materialize(needed.groupBy(*keys, "count").agg(original))
-    taken = {name: F.col("original")[name] for name in restored}
+    taken = {name: F.ifnull(F.col("original")[name], name) for name in restored}
     resolved = (
         attach(revisits, originals, keys, "count", keep_unmatched=True)
         .withColumns(taken | {"refers_to": F.col("original.page_id")})
@@ -172,6 +180,17 @@ def _with_originals(rows: DataFrame, min_bytes: int) -> DataFrame:
     return rows.where(~contends).union(settled.select(rows.columns))
 
 
+def _name_as_archives(spark: SparkSession, folder: str) -> None:
+    """Give the text writer's files their suffix. On an object store each rename is a long wait."""
+
+    def rename(name: str) -> None:
+        files.move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{_SUFFIX}")
+
+    written = (name for name in files.child_names(spark, folder) if name.endswith(".txt"))
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, written))
+
+
 def _gzip_members(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Each record as gzip, short of the zero byte with which the text writer will end it."""
 
@@ -216,7 +235,8 @@ def _records(file: str, pieces: Iterator[bytes]) -> Iterator[tuple]:
             if (kind := fields.get("warc-type")) not in (RESPONSE, REVISIT):
                 continue
             head, payload = warc_records.split_block(fields, block)
-            page_id, digest = fields.get(_PAGE_ID.lower()), fields.get("warc-payload-digest")
+            page_id, declared = fields.get(_PAGE_ID.lower()), fields.get("warc-payload-digest")
+            digest = warc_records.canonical_digest(declared) if declared else None
             if kind == RESPONSE and not digest:
                 digest = warc_records.digest_of(payload)
             yield (
@@ -226,7 +246,7 @@ def _records(file: str, pieces: Iterator[bytes]) -> Iterator[tuple]:
                 page_id and int(page_id),
                 fields.get("warc-target-uri", "").strip("<>"),
                 fields.get("warc-date"),
-                fields.get("warc-refers-to"),
+                fields.get("warc-refers-to") or None,
                 digest,
                 *((len(payload), head, payload) if kind == RESPONSE else (None, head, None)),
             )

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import re
+import string
 from collections.abc import Iterable, Iterator, Mapping
 from urllib.parse import quote
 
@@ -12,6 +13,8 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 _BLANK_LINE = b"\r\n\r\n"
 _HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n|\Z")
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f<>]")
+# How many hexadecimal digits each kind of digest has.
+_HEX_DIGITS = {"md5": 32, "sha1": 40, "sha256": 64, "sha512": 128}
 
 
 def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
@@ -61,12 +64,22 @@ def labelled(sha1: bytes) -> str:
     return "sha1:" + base64.b32encode(sha1).decode()
 
 
+def canonical_digest(declared: str) -> str:
+    """A digest spelt as ``labelled`` spells it. Tools differ in its label, case and base."""
+    label, _, value = declared.rpartition(":")
+    algorithm = label.lower().replace("-", "") or "sha1"
+    if len(value) == _HEX_DIGITS.get(algorithm) and not value.strip(string.hexdigits):
+        value = base64.b32encode(bytes.fromhex(value)).decode()
+    return f"{algorithm}:{value.upper().rstrip('=')}"
+
+
 def as_uri(url: str | None) -> str:
     """A URL that cannot break out of its line. Every record needs one."""
     return _UNSAFE_IN_URI.sub(lambda found: quote(found[0]), url) if url else "about:blank"
 
 
-def _verified(block: bytes, digest: str) -> bytes:
+def _verified(block: bytes, declared: str) -> bytes:
+    digest = canonical_digest(declared)
     if re.fullmatch("sha1:[A-Z2-7]{32}", digest) and digest != digest_of(block):
         raise ValueError("a block does not have the digest that its record declares")
     return block

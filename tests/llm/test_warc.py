@@ -135,6 +135,25 @@ def test_archives_of_other_tools_are_resolved_by_digest_and_deduplicated(spark,
         warc.restore_captures(alone).collect()
 
 
+def test_revisits_name_their_response_in_any_spelling_and_from_any_folder(spark, tmp_path):
+    text, named = b"the one payload", "WARC-Refers-To: <urn:test:1>"
+    in_hex = f"WARC-Payload-Digest: SHA-1:{hashlib.sha1(text).hexdigest()}"
+    ways = [[in_hex], [f"WARC-Payload-Digest: {sha1(text).lower()}"], [named], [in_hex, named]]
+    astray = [[], [in_hex, "WARC-Refers-To: <urn:test:2>"]]
+    responses = foreign("response", text, "WARC-Record-ID: <urn:test:1>", "Page-Id: 100")
+    responses += foreign("response", b"without a record id")
+    revisits = (foreign("revisit", b"", f"Page-Id: {n}", *w) for n, w in enumerate(ways + astray))
+    for crawl, content in {"may": responses, "june": b"".join(revisits)}.items():
+        (tmp_path / crawl).mkdir()
+        (tmp_path / crawl / "0.warc.gz").write_bytes(gzip.compress(content))
+
+    resolved = warc.resolve_revisits(warc.read_records(spark, str(tmp_path)))
+    found = resolved.where("record_type = 'revisit'")
+    expected = [(n, 100, sha1(text), text) for n in range(len(ways))]
+    expected += [(4, None, None, None), (5, None, sha1(text), None)]
+    assert_same_rows(found.select("page_id", "refers_to", "payload_digest", "payload"), expected)
+
+
 def test_no_pages(spark, tmp_path):
     warc.write_archives(warc.captures_of(frame(spark, [], PAGES)), str(tmp_path / "out"))
     assert outcome(spark, tmp_path / "out").collect() == []
