@@ -73,6 +73,23 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute the result, and count the rows that the shuffles of its plan write."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        is_shuffle, children = kind == "ShuffleExchangeExec", node.children()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_shuffle else 0
+        return own + sum(below(children.apply(i)) for i in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def largest_generated_method(result: DataFrame) -> int:
     """In bytes of JVM code. Adaptive execution must be off, as it generates code only later."""
     with redirect_stdout(io.StringIO()) as text:

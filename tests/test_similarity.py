@@ -13,11 +13,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablegate.kernels import strings
+from tablegate.kernels import mates, strings
 from tablegate.operators import buckets, similarity, skew, text_index
 from tablegate.operators.similarity import Levenshtein, SequenceRatio
 from tests import plain
-from tests.support import assert_same_rows, frame, physical_plan, records
+from tests.support import assert_same_rows, frame, physical_plan, records, shuffled_rows
 
 LETTERS = "aaeeiosrnltbcdmã \U0001f691"
 
@@ -103,6 +103,51 @@ def test_buckets_that_are_split_again_lose_no_pair(spark, monkeypatch, splits):
     assert len(splits.signed) > 1
 
 
+@pytest.mark.parametrize("substitutes", [False, True])
+def test_sifting_inside_tasks_loses_no_pair(spark, monkeypatch, names, substitutes):
+    monkeypatch.setattr(similarity, "JOINED_TEXTS", 5)
+    monkeypatch.setattr(similarity, "SIFTED_TEXTS", 6)
+    rng = random.Random(6)
+    over_64 = "".join(rng.choices(LETTERS, k=72))
+    texts = [*names, *sorted({misspelt(rng, over_64, edits) for edits in range(16)})]
+    rows = [(i, i % 5 == 0, text) for i, text in enumerate(texts)]
+    score = edit_similarity if substitutes else plain.sequence_ratio
+    scored = [
+        (i, j, float(score(a, b)))
+        for (i, block_a, a), (j, block_b, b) in combinations(rows, 2)
+        if block_a == block_b
+    ]
+    found = similarity.similar_pairs(
+        frame(spark, rows, "id long, block boolean, text string"),
+        (Levenshtein if substitutes else SequenceRatio)(0.9),
+        ["block"],
+    )
+    assert_same_rows(found.drop("text_a", "text_b"), [pair for pair in scored if pair[2] >= 0.9])
+
+
+@pytest.mark.parametrize("compared_rows", [10, 1_000])
+def test_a_task_finds_the_pairs_of_a_bucket_whether_or_not_it_signs_it(monkeypatch, compared_rows):
+    monkeypatch.setattr(mates, "COMPARED_ROWS", compared_rows)
+    rng, budget = random.Random(7), SequenceRatio(0.9).budget
+    stems = ["Hospital Distrital " + "".join(rng.choices(LETTERS, k=16)) for _ in range(100)]
+    texts = sorted({misspelt(rng, stem, edits) for stem in stems for edits in (0, 2, 4)})
+    low, high, _ = strings.level_signatures(pa.array(texts), budget).flatten()
+    columns = {"text": texts, "sketch": low.to_numpy() ^ high.to_numpy()}
+    rows = pa.table(columns | {"level": [3] * len(texts), "bucket": [1] * len(texts)})
+    pairs = mates.within_budget(rows, strings.Signer(budget, texts))
+    found = {tuple(sorted(pair)) for a, b in pairs for pair in zip(a, b)}
+    expected = {pair[:2] for pair in pairs_by_brute_force(texts)}
+    assert expected and expected <= found and len(found) < 1.1 * len(expected)
+
+
+def test_very_many_names_are_shuffled_a_few_times_each(spark, many_names):
+    halves = zip(many_names, many_names[1:], many_names[2:])
+    texts = sorted({a[:-6] + other[-6:] for a, *others in halves for other in (a, *others)})
+    rows = spark.createDataFrame(pa.table({"id": range(len(texts)), "text": texts}))
+    found = similarity.similar_pairs(rows.localCheckpoint(), SequenceRatio(0.9))
+    assert shuffled_rows(found) < 30 * len(texts)
+
+
 def test_long_names_are_signed_too(spark, splits, usual_dir):
     rng = random.Random(4)
     rows = records(usual_dir, "facilities")
