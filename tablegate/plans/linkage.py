@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate import register
-from tablegate.functions.columns import literal
+from tablegate.functions.columns import literal, once
 from tablegate.functions.geo import WORLD, distance_km
 from tablegate.functions.text import digits_only, folded, trimmed
-from tablegate.operators.skew import attach, look_up, suffixed, tiled_join
+from tablegate.operators.skew import attach_measured, look_up, suffixed, tiled_join
 from tablegate.sources.store import ReplacedTable
 from tablegate.sources.workspace import materialize
 
@@ -37,6 +37,16 @@ _MATCH_KEYS = (
 _NARROWING_FIELDS = ("name", "point", "town", "address", "phone", "services", "source")
 _NARROWINGS = 2
 CROWDED_HOLDERS = 20
+_BYTES_PER_KEY = 100
+
+# Whoever holds one of these keys also holds the key of that single field. So it proposes no further
+# row, and is left out, unless the single field's key is crowded.
+_IMPLIED_FIELDS = {
+    ("record",): "point",
+    ("name", "address", "point"): "name",
+    ("name", "point"): "name",
+    ("name", "town"): "name",
+}
 
 # The highest level of agreement of each field. Level 0 means that a side lacks the field.
 _LEVELS = {"name": 5, "point": 4, "town": 2, "address": 2, "phone": 2, "services": 2, "source": 2}
@@ -62,13 +72,20 @@ class Linker:
     def train(cls, prior: DataFrame, current: DataFrame) -> "Linker":
         """Index the current release, and learn by linking the prior one, with row_id as truth."""
         entries = _distinct_records(current)
-        keys, crowded, crowds = _match_keys(entries, ["row_id"]), [], []
-        for _ in range(_NARROWINGS):
-            counts = keys.groupBy("key").count()
-            crowded.append(materialize(counts.where(F.col("count") > CROWDED_HOLDERS)))
-            crowds.append(attach(keys.drop("spare"), crowded[-1], ["key"], "count").drop("count"))
-            keys = _narrowed(keys, crowded[-1])
-        holders = keys.selectExpr("key", "row_id AS matched_row_id")
+        keys = _match_keys(entries, ["row_id"])
+        common = _crowded(keys.where("implied IS NULL"))
+        dependent = _dependent(keys, common)
+        crowded = [common.union(_crowded(dependent))]
+        keys, settled, crowds = _with_independent(keys, dependent), [], []
+        for narrowing in range(_NARROWINGS):
+            if narrowing:
+                crowded.append(_crowded(keys))
+            roomy, packed = _divided(keys, crowded[-1])
+            settled.append(roomy)
+            crowds.append(packed.drop("spare"))
+            keys = _narrowed(packed)
+        holders = reduce(DataFrame.union, settled, keys.drop("spare"))
+        holders = holders.selectExpr("key", "row_id AS matched_row_id")
 
         # Copies of a record all find the first of them. Counted one by one, a large group of copies
         # would teach the model that perfect agreement is a bad sign.
@@ -83,21 +100,30 @@ class Linker:
         """The ``ids`` of each row with its matched_row_id and confidence, or nulls."""
         records = materialize(_records(rows, ids))
         pairs = _compared(records, ids, self.entries, self.holders, self.crowded)
-        so_far = materialize(records.join(self._best(pairs, ids), list(ids), "left"))
+        among_holders = self._best(pairs, ids, min_confidence)
+        so_far = materialize(records.join(among_holders, list(ids), "left"))
 
         to_beat = F.greatest("merit.confidence", F.lit(min_confidence)) - _ROUNDING
         hopeful = so_far.select("*", F.inline(self._bounds())).where(F.col("bound") >= to_beat)
         wanted = suffixed(hopeful.where("key IS NOT NULL").drop("merit"), "_a", [*ids, "key"])
-        offered = _as_offered(self.crowds.join(self.entries, "row_id"))
-        among_crowds = self._best(_graded(tiled_join(wanted, offered, "key"), ids), ids)
-
-        best = so_far.select(*ids, "merit").union(among_crowds).groupBy(*ids)
-        merit = F.max(F.when(F.col("merit.confidence") >= min_confidence, F.col("merit")))
-        return best.agg(merit["matched_row_id"], merit["confidence"]).toDF(
-            *ids, "matched_row_id", "confidence"
-        )
-
-    def _best(self, pairs: DataFrame, ids: Sequence[str]) -> DataFrame:
+        merits = so_far.select(*ids, "merit")
+        if wanted_crowds := self._wanted_crowds(wanted):
+            pairs = _graded(tiled_join(*wanted_crowds, "key"), ids)
+            merits = merits.union(self._best(pairs, ids, min_confidence))
+
+        merit = F.max("merit")
+        best = merits.groupBy(*ids).agg(merit["matched_row_id"], merit["confidence"])
+        return best.toDF(*ids, "matched_row_id", "confidence")
+
+    def _wanted_crowds(self, wanted: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+        """The wanted keys that are crowded, if there are any, and the entries with such keys."""
+        crowded = reduce(DataFrame.union, self.crowded).distinct()
+        in_crowds = materialize(_marked(wanted, crowded).drop("count"))
+        if in_crowds.isEmpty():
+            return None
+        return in_crowds, materialize(_as_offered(self.crowds.join(self.entries, "row_id")))
+
+    def _best(self, pairs: DataFrame, ids: Sequence[str], min_confidence: float) -> DataFrame:
         """Each record's highest ``merit``: by confidence, then by agreement, then by lowest id."""
         weights = (F.get(literal(own, "array<double>"), name) for name, own in self.weights.items())
         merit = F.struct(
@@ -106,7 +132,9 @@ class Linker:
             (-F.col("matched_row_id")).alias("earliness"),
             "matched_row_id",
         )
-        return pairs.groupBy(*ids).agg(F.max(merit).alias("merit"))
+        scored = pairs.select(*ids, once(merit).alias("merit"))
+        good = scored.where(F.col("merit.confidence") >= min_confidence)
+        return good.groupBy(*ids).agg(F.max("merit").alias("merit"))
 
     def _bounds(self) -> Column:
         """A record's keys that may be crowded, each with the ``bound`` of agreeing in no more."""
@@ -192,7 +220,8 @@ def _match_keys(records: DataFrame, ids: Sequence[str]) -> DataFrame:
 
     def key(fields: Sequence[str]) -> str:
         spare = ", ".join(_key_of([field]) for field in _NARROWING_FIELDS if field not in fields)
-        return f"struct({_key_of(fields)} AS key, array({spare}) AS spare)"
+        implied = _key_of([_IMPLIED_FIELDS[fields]]) if fields in _IMPLIED_FIELDS else "NULL"
+        return f"struct({_key_of(fields)} AS key, array({spare}) AS spare, {implied} AS implied)"
 
     identifiable = records.where(
         "coalesce(name, string(lat), string(address), string(phone)) IS NOT NULL"
@@ -214,11 +243,39 @@ def _columns_of(field: str) -> Sequence[str]:
     return ("lat", "lon") if field == "point" else (field,)
 
 
-def _narrowed(keys: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Replace each crowded key by one for each of its spare fields."""
+def _crowded(keys: DataFrame) -> DataFrame:
+    return materialize(keys.groupBy("key").count().where(F.col("count") > CROWDED_HOLDERS))
+
+
+def _marked(
+    rows: DataFrame, crowded: DataFrame, by: str = "key", keep_unmatched: bool = False
+) -> DataFrame:
+    """Add the ``count`` of crowded keys; without a shuffle if those are few enough to broadcast."""
+    n_bytes = crowded.count() * _BYTES_PER_KEY
+    return attach_measured(rows, crowded.toDF(by, "count"), [by], "count", n_bytes, keep_unmatched)
+
+
+def _dependent(keys: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The keys that are needed because the key which they imply is crowded."""
+    needed = _marked(keys.where("implied IS NOT NULL"), crowded, by="implied")
+    return materialize(needed.drop("implied", "count"))
+
+
+def _with_independent(keys: DataFrame, dependent: DataFrame) -> DataFrame:
+    return keys.where("implied IS NULL").drop("implied").union(dependent)
+
+
+def _divided(keys: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keys that are not crowded, which need no ``spare`` any more, and those that are."""
+    marked = _marked(keys, crowded, keep_unmatched=True)
+    packed = materialize(marked.where("count IS NOT NULL").drop("count"))
+    return marked.where("count IS NULL").drop("spare", "count"), packed
+
+
+def _narrowed(keys: DataFrame) -> DataFrame:
+    """Replace each key by one for each of its spare fields."""
     return materialize(
-        attach(keys, crowded, ["key"], "count", keep_unmatched=True)
-        .withColumn("part", F.expr("explode(nvl2(count, array_compact(spare), array(0L)))"))
+        keys.withColumn("part", F.expr("explode(array_compact(spare))"))
         .withColumns({"key": F.expr("key ^ part"), "spare": F.expr("array_remove(spare, part)")})
         .select(keys.columns)
         .distinct()
@@ -233,8 +290,13 @@ def _compared(
     crowded: Sequence[DataFrame],
 ) -> DataFrame:
     """Each record with each holder of its narrowed keys, ``_graded``."""
-    keys = reduce(_narrowed, crowded, _match_keys(records, ids)).drop("spare")
-    proposed = tiled_join(keys, holders, "key")
+    keys, settled = _match_keys(records, ids), []
+    keys = _with_independent(keys, _dependent(keys, crowded[0]))
+    for own in crowded:
+        roomy, packed = _divided(keys, own)
+        settled.append(roomy)
+        keys = _narrowed(packed)
+    proposed = tiled_join(reduce(DataFrame.union, settled, keys.drop("spare")), holders, "key")
     candidates = proposed.groupBy(*ids).agg(F.collect_set("matched_row_id").alias("candidates"))
     wanted = materialize(
         suffixed(records, "_a", ids)

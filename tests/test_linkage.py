@@ -31,3 +31,18 @@ def test_a_misspelt_name_is_found_among_any_number_of_rows_on_its_point(spark):
     lines = rows.where("row_id % 10000 = 17").withColumns(blanks | changes)
     links = linker.link(lines, ["row_id"]).select("row_id", "matched_row_id")
     assert_same_rows(links, [(10_000 * size + 17,) * 2 for size in (20, 21, 5_000)])
+
+
+def test_keys_that_imply_a_rare_name_or_point_are_left_out(spark):
+    rows = spark.range(200).selectExpr(
+        "id AS row_id",
+        "if(id < 30, 'common name', md5(string(id))) AS unit_name",
+        "id / -10 AS lat",
+        "-50.5D AS lon",
+        *(f"string(id) AS {name}" for name in ("town", "address", "phone", "source_path")),
+        "string(NULL) AS services",
+    )
+    linker = Linker.train(rows, rows)
+    assert linker.holders.where("matched_row_id >= 30").count() == 4 * 170
+    links = linker.link(rows, ["row_id"]).select("row_id", "matched_row_id")
+    assert_same_rows(links, [(number, number) for number in range(200)])
