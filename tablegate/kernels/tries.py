@@ -67,7 +67,7 @@ class Forest:
             yield from self._walk(tables, who, trees[who], leaf_rows)
 
     def candidates(self, searches: pa.Table, budget: EditBudget) -> _Pairs:
-        """The rows ``reached`` whose lengths and sketches fit the search's edits and the budget."""
+        """The rows ``reached`` whose lengths, sketches and alignments fit edits and budget."""
         wanted, edits = Texts(searches["key"]), searches["edits"].to_numpy()
         sketches = list(zip(wanted.sketches(), self._keys.sketches()))
         for who, row in self.reached(searches, budget, sifting=True):
@@ -78,6 +78,9 @@ class Forest:
             allowed, gap = np.minimum(edits[who], budget.edits(a, b)), np.abs(a - b)
             max_flips = 2 * allowed - gap if budget.substitutes else allowed
             close = (gap <= allowed) & (flips <= max_flips)
+            who, row, max_flips = who[close], row[close], max_flips[close]
+            reach = int(allowed[close].max(initial=0))
+            close = wanted.indels(who, self._keys, row, reach) <= max_flips
             yield who[close], row[close]
 
     def _walk(

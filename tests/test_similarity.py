@@ -214,6 +214,29 @@ def test_a_block_over_many_pages_has_the_same_best_matches(spark, monkeypatch, n
     assert_best_matches_are_found(spark, names, Fraction(4, 5))
 
 
+def test_among_many_texts_only_large_blocks_with_many_probes_are_indexed(spark, monkeypatch):
+    indexed, index_of = [], text_index.TextIndex.of
+
+    def watched(entries):
+        indexed.append(entries.count())
+        return index_of(entries)
+
+    monkeypatch.setattr(text_index.TextIndex, "of", watched)
+    block = "if(id < 1000, 0, id DIV 50) AS block"
+    entries = spark.range(60_000).selectExpr("id", block, "md5(string(id)) AS text")
+    wanted = entries.where("id % 20 = 0 AND id < 5000")
+    probes = wanted.selectExpr("id AS true_id", "block", "substr(text, 2) AS text")
+    found = similarity.best_matches(probes, entries, Levenshtein(0.8), ["block"])
+    assert_same_rows(found.drop("block", "text"), [(i, i, 31 / 32) for i in range(0, 5_000, 20)])
+    assert indexed == [1_000]
+
+
+def test_small_blocks_have_the_same_best_matches_without_the_index(spark, monkeypatch, names):
+    monkeypatch.setattr(similarity, "INDEXED_TEXTS", 0)
+    monkeypatch.setattr(similarity, "FEW_TEXTS", len(names))
+    assert_best_matches_are_found(spark, names, Fraction(4, 5))
+
+
 def test_candidates_come_from_an_equi_join_that_compares_sketches(spark, names):
     texts = frame(spark, enumerate(names), "id long, text string")
     plan = physical_plan(similarity.similar_pairs(texts, Levenshtein(0.9)))

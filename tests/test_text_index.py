@@ -114,3 +114,13 @@ def test_a_probe_goes_to_few_of_a_huge_towns_pages(spark, monkeypatch, many_name
     assert index.routed(index.searches(probes), A_FIFTH).count() < 300 * 8
     found = {row.id_b for row in index.candidates(probes, A_FIFTH).collect()}
     assert found >= {number for number, name in enumerate(many_names[:300]) if len(name) > 5}
+
+
+def test_the_same_letters_in_another_order_do_not_leave_the_page():
+    rng, name = random.Random(2), "bacedifogulamenipo"
+    keys = ["posto " + "".join(rng.sample(name, len(name))) for _ in range(100)]
+    forest = Forest(pa.table({"tree": [">"] * 101, "key": [*keys, f"posto {name[1:]}"]}))
+    search = {"tree": ">", "key": f"posto {name}", "edits": 7, "lead": 0, "lead_edits": 7}
+    pairs = forest.candidates(pa.Table.from_pylist([search]), A_FIFTH)
+    found = [key for _, row in pairs for key in forest.rows["key"].take(row).to_pylist()]
+    assert found == [f"posto {name[1:]}"]
