@@ -304,6 +304,22 @@ def test_unrelated_texts_do_not_change_the_approximate_pairs(spark, names):
     assert_same_rows(among_others, alone)
 
 
+def test_common_words_do_not_multiply_the_shuffled_bands(spark):
+    text = "'hospital distrital de santa maria, avenida central ' || left(md5(string(id)), 20)"
+    texts = spark.range(30_000).selectExpr("id", f"{text} AS text")
+    found = similarity.similar_trigram_pairs(texts, threshold=0.95)
+    # Four bands, the two joins that fetch the texts, and a few candidates.
+    assert shuffled_rows(found) < 7 * 30_000
+
+
+def test_cutting_buckets_into_tiles_changes_no_approximate_pair(spark, monkeypatch, names):
+    texts = frame(spark, enumerate(names), "id long, text string")
+    whole = similarity.similar_trigram_pairs(texts, threshold=0.6).collect()
+    monkeypatch.setattr(similarity, "SIFTED_SKETCHES", 2)
+    assert whole
+    assert_same_rows(similarity.similar_trigram_pairs(texts, threshold=0.6), whole)
+
+
 @pytest.mark.parametrize("threshold", [0, 1.1])
 def test_a_threshold_must_be_a_share(threshold):
     with pytest.raises(ValueError):
