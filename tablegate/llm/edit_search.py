@@ -101,9 +101,7 @@ class ItemIndex:
         windows = defaultdict(list)
         for text, start, walks in zip(items.texts, self._starts, items.walks):
             width = layout(len(text), self._rate)[0]
-            # A piece that an item repeats is indexed once.
-            offsets = {text[at : at + _PIECE_BYTES]: at for at in range(len(text) - width + 1)}
-            own = start + np.fromiter(offsets.values(), np.int64)
+            own = start + _distinct_pieces(text, width)
             for walk in walks:
                 windows[width, walk].append(own)
         self._walks = defaultdict(list)
@@ -222,6 +220,19 @@ class _Walk:
         return tops >> 3, 1 << (tops.astype(np.uint8) & 7)
 
 
+def _distinct_pieces(text: bytes, width: int) -> np.ndarray:
+    """The offsets of an item's windows. Of a piece that it repeats, only the last is indexed."""
+    n_whole = max(len(text) - _PIECE_BYTES + 1, 0)
+    is_kept = np.ones(len(text) - width + 1, bool)
+    if n_whole:
+        pieces = np.ndarray(n_whole, f"S{_PIECE_BYTES}", text, strides=(1,))
+        order = np.argsort(pieces, kind="stable")
+        for first in range(0, n_whole, _WINDOWS_AT_ONCE):
+            own = order[first : first + _WINDOWS_AT_ONCE + 1]
+            is_kept[own[:-1]] = pieces[own[:-1]] != pieces[own[1:]]
+    return np.flatnonzero(is_kept)
+
+
 def fewest_edits(item: bytes, text: bytes) -> int:
     """The edit distance from the item to the closest substring of the text (Myers, 1999)."""
     if item in text:
